@@ -2,3 +2,17 @@
 
 A query that stores something also takes ``output_dir``, and otherwise uses a new folder under ``spark.checkpoint.dir``.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+from touchline.queries import analytics, feeds, forecasts, log_upkeep, model, quality, releases, serving
+
+NAMED_QUERIES: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in (feeds, model, log_upkeep, quality, releases, serving, analytics, forecasts)
+    for name, function in getmembers(module, isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
