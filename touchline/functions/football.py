@@ -31,12 +31,12 @@ def winner_by_score() -> Column:
     return F.when(home > away, F.col("home_team_id")).when(away > home, F.col("away_team_id"))
 
 
-def points_for(goals_for: Column, goals_against: Column, rules: Rules) -> Column:
-    """The points that a result earns; null if a score is missing."""
-    return (
-        F.when(goals_for > goals_against, rules.points_for_win)
-        .when(goals_for == goals_against, rules.points_for_draw)
-        .when(goals_for < goals_against, rules.points_for_loss)
+def points_earned(rules: Rules) -> Column:
+    """In a row with a side's ``scored`` and ``conceded`` goals, its points; null if either is missing."""
+    return F.expr(
+        f"""CASE WHEN scored > conceded THEN {rules.points_for_win:d}
+                 WHEN scored = conceded THEN {rules.points_for_draw:d}
+                 WHEN scored < conceded THEN {rules.points_for_loss:d} END"""
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from touchline.functions.text import ColumnOrName, strip
+from touchline.functions.text import WHITE_SPACE, ColumnOrName
 from touchline.schemas import FLAG, TEXT, struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_malformed"}
@@ -44,18 +44,22 @@ def elements_at(value: ColumnOrName, path: Column | str) -> Column:
     return F.try_variant_get(value, path, "array<variant>")
 
 
-def text_at(value: ColumnOrName, path: str) -> Column:
+def text_at(column: str, path: str) -> Column:
     """The text, or the digits of the integer, at ``path`` in a variant; null for anything else."""
-    node = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(node).isin("STRING", "BIGINT"), node.cast("string"))
+    node = f"try_variant_get({column}, '{path}')"
+    return F.expr(f"CASE WHEN schema_of_variant({node}) IN ('STRING', 'BIGINT') THEN CAST({node} AS STRING) END")
 
 
-def integer_at(value: ColumnOrName, path: str) -> Column:
+def integer_at(column: str, path: str) -> Column:
     """The integer at ``path`` in a variant. A number is truncated, while text has to spell an integer."""
-    node = F.try_variant_get(value, path, "variant")
-    kind = F.schema_of_variant(node)
-    spelled = strip(node.cast("string")).try_cast("int")
-    return F.when(kind == "STRING", spelled).when(kind != "BOOLEAN", node.try_cast("int"))
+    node = f"try_variant_get({column}, '{path}')"
+    return F.expr(
+        f"""CASE schema_of_variant({node})
+                WHEN 'STRING' THEN try_cast(btrim(CAST({node} AS STRING), '{WHITE_SPACE}') AS INT)
+                WHEN 'BOOLEAN' THEN NULL
+                ELSE try_cast({node} AS INT)
+            END"""
+    )
 
 
 def json_type(value: ColumnOrName) -> Column:

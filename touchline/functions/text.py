@@ -14,9 +14,14 @@ WHITE_SPACE = (
 )
 
 
+def quoted(*texts: str) -> str:
+    """Texts as a comma-separated list of SQL literals."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
 def null_text() -> Column:
     """A null of type string."""
-    return F.lit(None).cast("string")
+    return F.expr("CAST(NULL AS STRING)")
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -39,25 +44,25 @@ def as_code(text: ColumnOrName) -> Column:
     return F.upper(strip(text))
 
 
-def tidy_id(text: ColumnOrName) -> Column:
+def tidy_id(column: str) -> Column:
     """Strip an id or a time stamp. Empty text and ``nan`` in any case become null."""
-    return _stripped_unless(text, "", "nan")
+    return _stripped_unless(column, "", "nan")
 
 
-def clean_text(text: ColumnOrName) -> Column:
+def clean_text(column: str) -> Column:
     """Strip a provider's value. Empty text and ``none``, ``nan`` or ``null`` in any case become null."""
-    return _stripped_unless(text, "", "none", "nan", "null")
+    return _stripped_unless(column, "", "none", "nan", "null")
 
 
-def _stripped_unless(text: ColumnOrName, *null_words: str) -> Column:
-    stripped = strip(text)
-    return F.when(~F.lower(stripped).isin(*null_words), stripped)
+def _stripped_unless(column: str, *null_words: str) -> Column:
+    stripped = f"btrim(`{column}`, '{WHITE_SPACE}')"
+    return F.expr(f"if(lower({stripped}) IN ({quoted(*null_words)}), NULL, {stripped})")
 
 
 def mapped(text: Column, mapping: Mapping[str, str]) -> Column:
     """Translate text through a small fixed table; null if the table lacks it."""
-    table = F.create_map(*[F.lit(part) for entry in mapping.items() for part in entry])
-    return F.try_element_at(table, text)
+    entries = ", ".join(quoted(*entry) for entry in mapping.items())
+    return F.try_element_at(F.expr(f"map({entries})"), text)
 
 
 def comparable(text: ColumnOrName) -> Column:

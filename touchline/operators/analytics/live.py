@@ -69,11 +69,12 @@ def score_reconciliation(events: DataFrame) -> DataFrame:
         F.count_if(by_away("GOAL_SCORED")).alias("counted_away"),
         _count_of("GOAL_SCORED").alias("goals"),
     )
-    verdict = (
-        F.when(F.expr("home_team_id IS NULL OR away_team_id IS NULL"), "no_teams")
-        .when(F.expr("reported_home IS NULL OR reported_away IS NULL"), "no_score")
-        .when(F.expr("counted_home = reported_home AND counted_away = reported_away AND unassigned_goals = 0"), "agrees")
-        .otherwise("differs")
+    verdict = F.expr(
+        """CASE WHEN home_team_id IS NULL OR away_team_id IS NULL THEN 'no_teams'
+                WHEN reported_home IS NULL OR reported_away IS NULL THEN 'no_score'
+                WHEN counted_home = reported_home AND counted_away = reported_away AND unassigned_goals = 0
+                    THEN 'agrees'
+                ELSE 'differs' END"""
     )
     return (
         counted.where("finish IS NOT NULL")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.functions.football import points_for
+from touchline.functions.football import points_earned
 from touchline.functions.text import empty_to_null
 from touchline.operators.core import running
 from touchline.operators.feeds.archive import current_rows
@@ -59,13 +59,8 @@ def head_to_head(results: DataFrame) -> DataFrame:
 
 def team_form(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each team's form going into each match, from its earlier matches only, across tournaments."""
-    scored, conceded = F.col("scored"), F.col("conceded")
     sides = match_sides(results).select(
-        "team_id",
-        "match_id",
-        "match_date",
-        points_for(scored, conceded, rules).alias("points"),
-        (scored - conceded).alias("margin"),
+        "team_id", "match_id", "match_date", points_earned(rules).alias("points"), F.expr("scored - conceded AS margin")
     )
     measures = {
         "earlier_matches": running.total(F.lit(1)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from touchline.functions.json_values import elements_at, integer_at, text_at, with_json
-from touchline.functions.text import clean_text, mapped
+from touchline.functions.text import clean_text, mapped, quoted
 from touchline.vocabulary import API_FOOTBALL, FOOTBALL_DATA, SCHEDULE
 
 ITEM_KEY = ("doc_id", "item_no")
@@ -27,7 +27,7 @@ LIST_PATHS = {
 
 def is_kind(source_name: str, doc_kind: str) -> Column:
     """Whether a row belongs to that source's documents of that kind."""
-    return (F.col("source_name") == source_name) & (F.col("doc_kind") == doc_kind)
+    return F.expr(f"source_name = {quoted(source_name)} AND doc_kind = {quoted(doc_kind)}")
 
 
 def list_path() -> Column:

@@ -39,11 +39,11 @@ def inspect_documents(documents: DataFrame) -> DataFrame:
         .when(~F.col("has_list"), "wrong_shape")
         .when(~is_object("item"), "not_object")
         .when(is_kind(API_FOOTBALL, "events") & in_match_event_type("type", "detail").isNull(), "unmapped_type")
-        .when(needs_id & clean_text(bare_id).isNull(), "missing_id")
+        .when(needs_id & clean_text("bare_id").isNull(), "missing_id")
     )
     raw_text = F.coalesce("body", F.to_json("item"), F.lit("null"))
     return (
-        with_texts(items, api_football.EVENT_TYPE_TEXTS)
+        with_texts(items.withColumn("bare_id", bare_id), api_football.EVENT_TYPE_TEXTS)
         .withColumns({"item_no": F.coalesce(F.col("position") + 1, F.lit(0)), "reason": reason})
         .withColumn("raw_text", F.when(F.col("reason").isNotNull(), raw_text))
         .select("doc_id", "item_no", "source_name", "doc_kind", "reason", "file_path", "raw_text")

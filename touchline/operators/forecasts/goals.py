@@ -88,7 +88,8 @@ class GoalsModel:
         """
         doubt = max(len(OUTCOMES) / (self.league.first().matches + len(OUTCOMES)), 0.001)
         means = self.expected_goals(matches).groupBy(*matches.columns).agg(
-            F.expr("max_by(expected_goals, is_home) AS home_mean"), F.expr("min_by(expected_goals, is_home) AS away_mean")
+            F.expr("max_by(expected_goals, is_home) AS home_mean"),
+            F.expr("min_by(expected_goals, is_home) AS away_mean"),
         )
         odds = means.withColumns({"home_odds": _goal_odds("home_mean"), "away_odds": _goal_odds("away_mean")})
         weights = odds.withColumns(
@@ -120,7 +121,7 @@ class GoalsModel:
         )
 
     def outcome_log_loss(self, predictions: DataFrame) -> DataFrame:
-        """The mean log loss of ``outcome_probabilities`` rows, next to that of always predicting the training shares."""
+        """The mean log loss of ``outcome_probabilities`` rows, next to that of predicting the training shares."""
         league = self.league.first()
 
         def log_loss(chances: list[Column]) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.functions.text import empty_to_null
+from touchline.functions.text import empty_to_null, quoted
 from touchline.operators.core.relational import first_per_key
 from touchline.operators.model.payloads import decode, decode_readable, precedence
 from touchline.schemas import FACT_MATCH, FACT_MATCH_EVENT, without
@@ -19,13 +19,13 @@ def match_reports(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     ``step`` is 0, 1 or 2 for those three. Within a source priority, a later step has ``precedence``.
     """
-    step = F.array_position(F.lit(list(LIFECYCLE_TYPES)), F.col("event_type")).cast("int") - 1
+    step = f"int(array_position(array({quoted(*LIFECYCLE_TYPES)}), event_type) - 1)"
     reports = decode_readable(
         log.where(F.col("event_type").isin(*LIFECYCLE_TYPES)),
         without(FACT_MATCH, "source_name"),
         "source_name",
-        step.alias("step"),
-        precedence(rules, preference=-step),
+        F.expr(f"{step} AS step"),
+        precedence(rules, preference=f"-{step}"),
     )
     return reports.withColumn("status", F.coalesce(empty_to_null("status"), F.lit("SCHEDULED")))
 
@@ -60,7 +60,7 @@ def merge_reports(reports: DataFrame) -> DataFrame:
         F.max("step").alias("step"),
         F.collect_list(F.when(F.expr("shape & ~known <> 0"), F.struct(*reports.columns))).alias("evidence"),
     )
-    status = F.when(F.col("step") == 2, "FINISHED").when(F.col("step") == 1, "LIVE").otherwise(F.col("status"))
+    status = F.expr("CASE step WHEN 2 THEN 'FINISHED' WHEN 1 THEN 'LIVE' ELSE status END")
     return merged.withColumn("status", status).drop("step")
 
 
@@ -77,14 +77,9 @@ def fact_match_event(log: DataFrame) -> DataFrame:
 
 def match_sides(matches: DataFrame) -> DataFrame:
     """Two rows per match, adding ``team_id``, ``opponent_id``, ``is_home``, ``scored`` and ``conceded``."""
-
-    def side(own: str, other: str) -> Column:
-        return F.struct(
-            F.col(f"{own}_team_id").alias("team_id"),
-            F.col(f"{other}_team_id").alias("opponent_id"),
-            F.lit(own == "home").alias("is_home"),
-            F.col(f"{own}_score").cast("long").alias("scored"),
-            F.col(f"{other}_score").cast("long").alias("conceded"),
-        )
-
-    return matches.select("*", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    return matches.selectExpr(
+        "*",
+        """stack(2, home_team_id, away_team_id, true, bigint(home_score), bigint(away_score),
+                    away_team_id, home_team_id, false, bigint(away_score), bigint(home_score))
+           AS (team_id, opponent_id, is_home, scored, conceded)""",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from touchline.config import Rules
 from touchline.functions.json_values import with_json
-from touchline.functions.text import ColumnOrName
+from touchline.functions.text import ColumnOrName, quoted
 from touchline.schemas import FLAG, INT, TEXT, struct_of
 
 # What a variant calls the JSON values that fill a column of each type.
@@ -38,23 +38,19 @@ def _typed(field: StructField) -> ColumnOrName:
     value = f"json.{field.name}"
     if field.dataType == TEXT:
         return value
-    fits = F.schema_of_variant(value) == _VARIANT_KINDS[field.dataType]
-    return F.when(fits, F.col(value).try_cast(field.dataType)).alias(field.name)
+    fits = f"schema_of_variant({value}) = '{_VARIANT_KINDS[field.dataType]}'"
+    return F.expr(f"CASE WHEN {fits} THEN try_cast({value} AS {field.dataType.simpleString()}) END AS {field.name}")
 
 
-def precedence(rules: Rules, preference: Column | None = None) -> Column:
+def precedence(rules: Rules, preference: str = "0") -> Column:
     """A sort key over log rows, named ``precedence``, whose smallest value is the event to believe.
 
-    It orders by source priority, then ``preference``, then source, type and entity, then newest first. The payload
-    settles the last ties, so that no result depends on the order of rows.
+    It orders by source priority, then the SQL expression ``preference``, then source, type and entity, then newest
+    first. The payload settles the last ties, so that no result depends on the order of rows.
     """
-    place = F.array_position(F.lit(list(rules.source_priority)).cast("array<string>"), F.col("source_name"))
-    return F.struct(
-        F.when(place > 0, place).otherwise(len(rules.source_priority) + 1).alias("priority"),
-        (F.lit(0) if preference is None else preference).alias("preference"),
-        "source_name",
-        "event_type",
-        "entity_id",
-        (-F.unix_micros("ingestion_timestamp")).alias("age"),
-        "payload_json",
-    ).alias("precedence")
+    ranked = f"CAST(array({quoted(*rules.source_priority)}) AS ARRAY<STRING>)"
+    priority = f"coalesce(nullif(array_position({ranked}, source_name), 0), {len(rules.source_priority) + 1})"
+    return F.expr(
+        f"""struct({priority} AS priority, {preference} AS preference, source_name, event_type, entity_id,
+                   -unix_micros(ingestion_timestamp) AS age, payload_json) AS precedence"""
+    )

@@ -22,7 +22,7 @@ def player_candidates(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         _PAYLOAD,
         "source_name",
         "event_type",
-        precedence(rules, preference=(~registered).cast("int")),
+        precedence(rules, preference="event_type <> 'PLAYER_REGISTERED'"),
     )
     main = _mention(F.col("player_id"), F.col("player_name"), is_related=False)
     related_name = F.coalesce(empty_to_null("related_player_name"), "related_player_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.functions.football import points_for
+from touchline.functions.football import points_earned
 from touchline.functions.text import as_code
 from touchline.operators.core.relational import join_on
 from touchline.operators.model.standings import (
@@ -44,7 +44,7 @@ def _head_to_head_points(standings: DataFrame, matches: DataFrame, rules: Rules)
         group_sides(matches)
         .where("played AND team_id <> opponent_id")
         .groupBy(*STANDING_KEY, "opponent_id")
-        .agg(F.sum(points_for(F.col("scored"), F.col("conceded"), rules)).alias("earned"))
+        .agg(F.sum(points_earned(rules)).alias("earned"))
     )
     records = standings.select(*STANDING_KEY, F.struct(*_RESULTS).alias("record"))
     opponents = records.withColumnsRenamed({"team_id": "opponent_id", "record": "opponent_record"})

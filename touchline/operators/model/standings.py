@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.functions.football import points_for
+from touchline.functions.football import points_earned
 from touchline.functions.text import as_code, strip
 from touchline.operators.core.relational import join_on
 from touchline.operators.model.matches import match_sides
@@ -24,7 +24,7 @@ def is_in_group() -> Column:
 
 def group_matches(matches: DataFrame) -> DataFrame:
     """The matches that name a real group and both teams. ``played`` marks the finished ones with both scores."""
-    has_scores = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    has_scores = F.expr("home_score IS NOT NULL AND away_score IS NOT NULL")
     return (
         matches.dropna(subset=[*GROUP_KEY, "home_team_id", "away_team_id"])
         .where(is_in_group())
@@ -40,26 +40,22 @@ def group_sides(matches: DataFrame) -> DataFrame:
 
 def tallies(rules: Rules) -> list[Column]:
     """The aggregates that turn match sides into ``TALLIES``. Sides without goals add nothing."""
-    scored, conceded = F.col("scored"), F.col("conceded")
-    amounts = {
-        "goals_for": scored,
-        "goals_against": conceded,
-        "goal_difference": scored - conceded,
-        "points": points_for(scored, conceded, rules),
-    }
     return [
-        F.count(scored).alias("matches_played"),
-        F.count_if(scored > conceded).alias("wins"),
-        F.count_if(scored == conceded).alias("draws"),
-        F.count_if(scored < conceded).alias("losses"),
-        *[F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items()],
+        F.expr("count(scored) AS matches_played"),
+        F.expr("count_if(scored > conceded) AS wins"),
+        F.expr("count_if(scored = conceded) AS draws"),
+        F.expr("count_if(scored < conceded) AS losses"),
+        F.expr("coalesce(sum(scored), 0) AS goals_for"),
+        F.expr("coalesce(sum(conceded), 0) AS goals_against"),
+        F.expr("coalesce(sum(scored - conceded), 0) AS goal_difference"),
+        F.coalesce(F.sum(points_earned(rules)), F.lit(0)).alias("points"),
     ]
 
 
 def with_team_names(rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Add each team's registered name, even a null one. A team that was never registered goes by its id."""
     names = teams.select("team_id", "team_name", F.lit(True).alias("registered"))
-    name = F.when(F.col("registered"), F.col("team_name")).otherwise(F.col("team_id"))
+    name = F.expr("if(registered, team_name, team_id)")
     return join_on(rows, names, ["team_id"]).withColumn("team_name", name).drop("registered")
 
 

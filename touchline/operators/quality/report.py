@@ -103,8 +103,8 @@ def check_results(violations: DataFrame) -> DataFrame:
         violations.sparkSession, [{"check_name": name} for name in CHECK_NAMES], struct_of(check_name=TEXT)
     )
     total = F.coalesce(F.sum("violations"), F.lit(0))
-    quoted = F.array_join(F.sort_array(F.collect_list("example")), ", ")
-    detail = F.when(total == 0, "No violations").otherwise(F.format_string("%d found, starting with: %s", total, quoted))
+    named = F.array_join(F.sort_array(F.collect_list("example")), ", ")
+    detail = F.when(total == 0, "No violations").otherwise(F.format_string("%d found, starting with: %s", total, named))
     return (
         union_all([names, counts, examples])
         .groupBy("check_name")

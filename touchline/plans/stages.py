@@ -68,7 +68,8 @@ def build_event_log(raw: RawTables, outputs: OutputFolder, batch: Batch, rules:
     """Write the log of all five sources, and set aside the records that have no id."""
     log, leftovers = log_and_leftovers(raw, batch, rules)
     # Readers select by type. Types are unchecked text, so they order the row groups instead of naming folders.
-    write_together(outputs, event_log=lambda: log.sortWithinPartitions("event_type"), unidentified_records=lambda: leftovers)
+    by_type = log.sortWithinPartitions("event_type")
+    write_together(outputs, event_log=lambda: by_type, unidentified_records=lambda: leftovers)
     return outputs.read("event_log")
 
 

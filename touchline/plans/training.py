@@ -1,4 +1,4 @@
-"""Training jobs. Each fits on the past, saves the model, predicts the rest from the saved copy and reports its error."""
+"""Training jobs. Each fits on the past, saves the model, predicts from the saved copy and reports its error."""
 
 from datetime import date, datetime
 

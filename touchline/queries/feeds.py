@@ -76,8 +76,8 @@ def provider_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 
 def live_feed_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The live feed's teams, fixtures and match events as log rows of a new batch."""
-    events = live_feed.feed_events(*read_tables(spark, data_dir, "feed_teams", "feed_fixtures", "feed_match_events"), rules)
-    return stamp(events.where(is_identified()), Batch.now()).drop("record_no")
+    feeds = read_tables(spark, data_dir, "feed_teams", "feed_fixtures", "feed_match_events")
+    return stamp(live_feed.feed_events(*feeds, rules).where(is_identified()), Batch.now()).drop("record_no")
 
 
 def current_match_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,4 +182,6 @@ def build_analytics_marts(
         outputs.read(name).select(F.lit(name).alias("mart_name"), *TOURNAMENT_KEY, F.expr(goals).alias("goals"))
         for name, goals in _MART_GOALS.items()
     )
-    return rows.groupBy("mart_name", *TOURNAMENT_KEY).agg(F.count("*").alias("row_count"), F.sum("goals").alias("goals"))
+    return rows.groupBy("mart_name", *TOURNAMENT_KEY).agg(
+        F.count("*").alias("row_count"), F.sum("goals").alias("goals")
+    )

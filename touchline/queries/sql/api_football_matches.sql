@@ -22,7 +22,8 @@ SELECT doc_id, item_no,
        source_name,
        source_entity_id
 FROM (
-    SELECT *, if(coalesce(integers['goals.home'], integers['goals.away']) IS NULL, 'score.fulltime', 'goals') AS score_node
+    SELECT *, if(coalesce(integers['goals.home'], integers['goals.away']) IS NULL, 'score.fulltime', 'goals')
+        AS score_node
     FROM provider_match_items WHERE source_name = 'api_football'
 )
 JOIN provider_round_labels ON round_label IS NOT DISTINCT FROM texts['league.round']

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import CatalogLayout
 from touchline.errors import OutputNotReady
+from touchline.functions.text import quoted
 from touchline.operators.core.relational import union_all
 from touchline.sources.filesystem import StoragePath
 
@@ -49,15 +50,15 @@ class Catalog:
         self._layout = layout
 
     def full_name(self, name: str) -> str:
-        return f"{self._schema_name(_LAYERS[name])}.{_quoted(self._layout.tables.get(name, name))}"
+        return f"{self._schema_name(_LAYERS[name])}.{_identifier(self._layout.tables.get(name, name))}"
 
     def _schema_name(self, layer: str) -> str:
         schema = self._layout.schema_prefix + self._layout.schemas.get(layer, layer)
-        return ".".join(_quoted(part) for part in (self._layout.catalog, schema) if part)
+        return ".".join(_identifier(part) for part in (self._layout.catalog, schema) if part)
 
     def create_schemas(self) -> None:
         for layer in dict.fromkeys(_LAYERS.values()):
-            location = f" LOCATION {_literal(self._location(layer))}" if self._layout.location else ""
+            location = f" LOCATION {quoted(self._location(layer))}" if self._layout.location else ""
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_name(layer)}{location}")
 
     def create_views(self) -> None:
@@ -95,9 +96,5 @@ class Catalog:
         )
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -50,8 +50,13 @@ def list_files(spark: SparkSession, root: str, spread_levels: int = _SPREAD_LEVE
                 for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
                     found = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
                     rows = [
-                        {"path": at.path, "is_folder": not at.is_file, "size_bytes": at.size, "modified_ns": at.mtime_ns}
-                        for at in found
+                        {
+                            "path": entry.path,
+                            "is_folder": not entry.is_file,
+                            "size_bytes": entry.size,
+                            "modified_ns": entry.mtime_ns,
+                        }
+                        for entry in found
                     ]
                     yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
 

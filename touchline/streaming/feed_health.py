@@ -27,7 +27,8 @@ class EventWindows(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         late = F.unix_micros("received_at") - F.unix_micros("event_time") > self._allowed_delay
         counts = (
-            arrivals.select("record_no", "event_type", "received_at", parse_instant("source_timestamp").alias("event_time"))
+            arrivals.withColumn("event_time", parse_instant("source_timestamp"))
+            .select("record_no", "event_type", "received_at", "event_time")
             .where("event_time IS NOT NULL")
             .dropDuplicates(["record_no"])
             .groupBy(F.window("event_time", "1 hour")["start"].alias("window_start"), "event_type")
