@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
 from touchline.session import build_session
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.scratch import SHARED_FOLDER_SETTING
@@ -48,6 +49,13 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("hostile")
+    write_odd_tables(small_dir, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def outputs(spark: SparkSession, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "outputs"))

@@ -2,20 +2,15 @@
 
 import pytest
 
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, run_sql
 from touchline.queries import NAMED_QUERIES, quality, sql
 
 STATED = sorted(set(NAMED_QUERIES) & set(sql.names()))
 
 
-@pytest.fixture(scope="module", params=["ordinary", "hostile"])
-def data_dir(request, small_dir, tmp_path_factory) -> str:
-    if request.param == "ordinary":
-        return small_dir
-    folder = tmp_path_factory.mktemp("hostile")
-    write_odd_tables(small_dir, folder)
-    return str(folder)
+@pytest.fixture(scope="module", params=["small_dir", "hostile_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("name", STATED)

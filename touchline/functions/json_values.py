@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from touchline.functions.text import WHITE_SPACE, ColumnOrName
 from touchline.schemas import FLAG, TEXT, struct_of
@@ -15,17 +15,17 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def with_json(rows: DataFrame, text: str, value_type: DataType) -> DataFrame:
     """Parse the column ``text`` into ``json``, and tell in ``is_json`` whether it was exactly one such value.
 
-    Spark's parsers stop after the first value and ignore what follows it. Parsing the text as a member of an
-    enclosing object makes them read to the end. The parse sits in a generator because the optimizer would otherwise
+    Spark's parsers stop after the first value and ignore what follows it. Parsing the text as the contents of a list
+    inside an object makes them read to the end. The parse sits in a generator because the optimizer would otherwise
     repeat it inside every filter on the result.
     """
-    enclosed = F.concat(F.lit('{"_value":'), text, F.lit(',"_closed":true}'))
-    parsed = F.from_json(enclosed, struct_of(_value=value_type, _closed=FLAG, _malformed=TEXT), _STRICT)
-    complete = F.expr("_closed IS NOT NULL AND _malformed IS NULL")
+    enclosed = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
+    parsed = F.from_json(enclosed, struct_of(_values=ArrayType(value_type), _closed=FLAG, _malformed=TEXT), _STRICT)
+    complete = "(_closed AND _malformed IS NULL AND size(_values) = 1) IS TRUE"
     return (
         rows.select("*", F.inline(F.array(parsed)))
-        .withColumns({"is_json": complete, "json": F.when(complete, F.col("_value"))})
-        .drop("_value", "_closed", "_malformed")
+        .selectExpr("*", f"{complete} AS is_json", f"CASE WHEN {complete} THEN get(_values, 0) END AS json")
+        .drop("_values", "_closed", "_malformed")
     )
 
 

@@ -1,5 +1,6 @@
 """Cleaning of text columns."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -15,8 +16,8 @@ WHITE_SPACE = (
 
 
 def quoted(*texts: str) -> str:
-    """Texts as a comma-separated list of SQL literals."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    """Texts as a comma-separated list of SQL literals. Braces are escaped so that Spark substitutes no variables."""
+    return ", ".join("'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'" for text in texts)
 
 
 def null_text() -> Column:

@@ -2,13 +2,13 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from touchline.functions.text import ColumnOrName
+from touchline.schemas import TEXT, struct_of
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -51,8 +51,15 @@ def repeat_rows(rows: DataFrame, times: Column, chunk_size: int = 10_000) -> Dat
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name. A column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    """Stack DataFrames by column name. A column that a part lacks is null there.
+
+    Each union analyzes everything below it again, so a long list is combined by halves instead of one by one.
+    """
+    first, *others = parts
+    if not others:
+        return first
+    half = len(others) // 2
+    return union_all([first, *others[:half]]).unionByName(union_all(others[half:]), allowMissingColumns=True)
 
 
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
@@ -65,3 +72,8 @@ def add_up(parts: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType) -> DataFrame:
     """A few fixed rows as part of the plan. ``createDataFrame`` would start Python workers to read them."""
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), ArrayType(schema))))
+
+
+def listed(spark: SparkSession, column: str, texts: Iterable[str]) -> DataFrame:
+    """One fixed row per text. Stacked with counts, it gives a row to the keys that have none."""
+    return constant_rows(spark, [{column: text} for text in texts], struct_of(**{column: TEXT}))

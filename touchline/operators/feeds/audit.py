@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.config import Batch
 from touchline.functions.text import mapped
-from touchline.operators.core.relational import add_up, constant_rows
-from touchline.schemas import INGESTION_RUNS, TEXT, struct_of
+from touchline.operators.core.relational import add_up, listed
+from touchline.schemas import INGESTION_RUNS
 from touchline.sources.raw import RawTables
 from touchline.vocabulary import ARCHIVE, NORMALIZATION_STEPS, PROVIDERS, SCHEDULE
 
@@ -78,8 +78,6 @@ def _step_counts(raw: RawTables, inspected: DataFrame) -> DataFrame:
             F.expr("count_if(reason = 'unparseable') AS unparseable"),
         )
     )
-    every_step = constant_rows(
-        inspected.sparkSession, [{"source_name": step} for step in STEPS], struct_of(source_name=TEXT)
-    )
+    every_step = listed(inspected.sparkSession, "source_name", STEPS)
     counts = [table.agg(F.lit(step).alias("source_name"), rows) for step, table in counted_whole]
     return add_up([every_step, *counts, fetched.groupBy("source_name").agg(rows), normalized], ["source_name"])

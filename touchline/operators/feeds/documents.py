@@ -56,9 +56,13 @@ def list_items(documents: DataFrame, source_name: str, doc_kind: str, **headings
 
 
 def with_texts(items: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Add a cleaned text column for each named path in ``item``."""
+    """Add a cleaned text column for each named path in ``item``.
+
+    The generator keeps later filters from reading and cleaning the same path again for every use of its column.
+    """
     written = items.withColumns({name: text_at("item", path) for name, path in paths.items()})
-    return written.withColumns({name: clean_text(name) for name in paths})
+    cleaned = F.inline(F.array(F.struct(*map(clean_text, paths)))).alias(*paths)
+    return written.select(*items.columns, cleaned)
 
 
 def with_integers(items: DataFrame, paths: Mapping[str, str]) -> DataFrame:

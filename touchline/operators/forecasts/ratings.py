@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.core.relational import join_on, union_all
 from touchline.operators.model.matches import match_sides
-from touchline.sources.scratch import checkpoint, materialize
+from touchline.sources.scratch import materialize
 
 AVERAGE_RATING = 1500.0
 
@@ -40,37 +40,30 @@ def elo_ratings(results: DataFrame, k_factor: float = 32.0) -> DataFrame:
     )
     pairings = materialize(pairings.hint("rebalance", "rating_year"), partition_by=["rating_year"])
     years = sorted(row.rating_year for row in pairings.select("rating_year").distinct().collect())
-    ratings = pairings.select("team_id", "rating_year", "matches_played", F.lit(AVERAGE_RATING).alias("rating")).limit(0)
+    ratings = pairings.selectExpr("team_id", "rating_year", "matches_played", "score AS rating").limit(0)
     year_ends = [ratings]
     for year in years:
-        ratings = checkpoint(_rate_year(pairings.where(f"rating_year = {year}"), ratings, k_factor))
-        year_ends.append(ratings.where("matches_played > 0").withColumn("rating_year", F.lit(year)))
-    return union_all(year_ends)
+        ratings = materialize(_rate_year(pairings.where(f"rating_year = {year}"), ratings, k_factor))
+        year_ends.append(ratings.selectExpr("*", f"{year} AS rating_year"))
+    return union_all(year_ends).where("matches_played > 0")
 
 
 def _rate_year(pairings: DataFrame, ratings: DataFrame, k_factor: float) -> DataFrame:
-    """The ratings after a year's pairings. An idle team keeps its rating, with no matches played."""
-    ratings = ratings.select("team_id", "rating")
-    return pairings.sparkSession.sql(
-        f"""
-        WITH pairs AS (
-            SELECT least(team_id, opponent_id) AS team_a, greatest(team_id, opponent_id) AS team_b,
-                   max(matches_played) AS matches,
-                   sum(if(team_id < opponent_id, score, 0)) AS score_of_a,
-                   sum(if(team_id < opponent_id, -1, 1) * coalesce(rating, {AVERAGE_RATING})) AS lead_of_b
-            FROM {{rated}} GROUP BY ALL
-        ), gains AS (
-            SELECT stack(2, team_a, gain, team_b, -gain) AS (team_id, gain), matches, NULL AS rating
-            FROM (SELECT *, score_of_a - matches / (1 + power(10, lead_of_b / {_SCALE})) AS gain FROM pairs)
+    """The ratings after a year's pairings. A new team starts as average, and an idle one keeps its rating."""
+    own = ratings.selectExpr("team_id", "rating")
+    opposing = ratings.selectExpr("team_id AS opponent_id", "rating AS opponent_rating")
+    deficit = f"coalesce(opponent_rating, {AVERAGE_RATING}) - coalesce(rating, {AVERAGE_RATING})"
+    surprises = join_on(join_on(pairings, own, ["team_id"]), opposing, ["opponent_id"]).selectExpr(
+        "team_id", "matches_played", f"score - matches_played / (1 + power(10, ({deficit}) / {_SCALE})) AS surprise"
+    )
+    change = f"{k_factor} * coalesce(sum(surprise), 0) / greatest(1, sum(matches_played) / {_FULL_YEAR_MATCHES})"
+    return (
+        union_all([own, surprises])
+        .groupBy("team_id")
+        .agg(
+            F.expr("sum(matches_played) AS matches_played"),
+            F.expr(f"coalesce(max(rating), {AVERAGE_RATING}) + {change} AS rating"),
         )
-        SELECT team_id, sum(matches) AS matches_played,
-               coalesce(max(rating), {AVERAGE_RATING})
-                   + {k_factor} * sum(gain) / greatest(1, sum(matches) / {_FULL_YEAR_MATCHES}) AS rating
-        FROM (FROM gains UNION ALL SELECT team_id, 0, 0, rating FROM {{ratings}})
-        GROUP BY team_id
-        """,
-        rated=join_on(pairings, ratings, ["team_id"]),
-        ratings=ratings,
     )
 
 
@@ -93,7 +86,7 @@ def opponent_adjusted_ratings(results: DataFrame, tolerance: float = 1e-6) -> Da
         .withColumns({"rating": F.lit(AVERAGE_RATING), "direction": F.expr("residual / weight")})
     )
     while True:
-        state = checkpoint(_with_opponent_sum(state, pairings, "direction"))
+        state = materialize(_with_opponent_sum(state, pairings, "direction"))
         state = state.withColumn("effect", F.expr("weight * direction - opponent_sum"))
         sums = state.selectExpr(
             "coalesce(max(abs(residual)), 0) AS worst",
@@ -117,13 +110,14 @@ def opponent_adjusted_ratings(results: DataFrame, tolerance: float = 1e-6) -> Da
 
 
 def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
-    residual = F.col("residual") - step * F.col("effect")
-    return state.select(
+    """Move the ratings along the direction, and turn the direction towards the residual that is left."""
+    residual = f"(residual - {step!r}D * effect)"
+    return state.selectExpr(
         "team_id",
         "weight",
-        residual.alias("residual"),
-        (F.col("rating") + step * F.col("direction")).alias("rating"),
-        (residual / F.col("weight") + momentum * F.col("direction")).alias("direction"),
+        f"{residual} AS residual",
+        f"rating + {step!r}D * direction AS rating",
+        f"{residual} / weight + {momentum!r}D * direction AS direction",
     )
 
 

@@ -1,5 +1,7 @@
 """What each source contributes, how its payloads are shaped, where it disagrees and how late it is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
@@ -7,7 +9,7 @@ from pyspark.sql.types import MapType, VariantType
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.json_values import json_type, with_json
 from touchline.functions.times import parse_instant, utc_month
-from touchline.operators.core.relational import add_up
+from touchline.operators.core.relational import add_up, listed
 from touchline.operators.model.matches import match_reports, ranked_reports
 from touchline.schemas import SOURCE_CONTRIBUTION, TEXT
 from touchline.vocabulary import IN_MATCH_TYPES
@@ -29,8 +31,13 @@ _COVERED = {"distinct_events": "event_id", "distinct_matches": "match_id", "dist
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
-def source_contribution(log: DataFrame, teams: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per source: its distinct events, and the teams and matches for which it was the one believed."""
+def source_contribution(
+    log: DataFrame, teams: DataFrame, matches: DataFrame, expected_sources: Sequence[str] = ()
+) -> DataFrame:
+    """Per source: its distinct events, and the teams and matches for which it was the one believed.
+
+    A source without events is left out, unless it is expected.
+    """
     events = (
         log.groupBy("source_name", "event_id")
         .agg(F.bool_or(F.col("event_type").isin(*IN_MATCH_TYPES)).alias("in_match"))
@@ -45,7 +52,8 @@ def source_contribution(log: DataFrame, teams: DataFrame, matches: DataFrame) ->
             for status in ("FINISHED", "SCHEDULED", "LIVE")
         ],
     )
-    return add_up([events, won_teams, won_matches], ["source_name"]).select(*SOURCE_CONTRIBUTION.names)
+    parts = [events, won_teams, won_matches, listed(log.sparkSession, "source_name", expected_sources)]
+    return add_up(parts, ["source_name"]).select(*SOURCE_CONTRIBUTION.names)
 
 
 def source_coverage(log: DataFrame) -> DataFrame:

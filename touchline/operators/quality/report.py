@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, MapType
 
 from touchline import schemas
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.operators.core.relational import add_up, constant_rows, union_all
+from touchline.operators.core.relational import add_up, constant_rows, listed, union_all
 from touchline.operators.model.standings import STANDING_KEY
 from touchline.operators.quality import checks
 from touchline.schemas import FLAG, LONG, TEXT, struct_of
@@ -99,9 +99,7 @@ def check_results(violations: DataFrame) -> DataFrame:
         .where(F.col("place") <= _VOCABULARY_EXAMPLES)
         .where(F.col("check_name").isin(*_VOCABULARY_CHECKS) | (F.col("place") <= _EXAMPLES))
     )
-    names = constant_rows(
-        violations.sparkSession, [{"check_name": name} for name in CHECK_NAMES], struct_of(check_name=TEXT)
-    )
+    names = listed(violations.sparkSession, "check_name", CHECK_NAMES)
     total = F.coalesce(F.sum("violations"), F.lit(0))
     named = F.array_join(F.sort_array(F.collect_list("example")), ", ")
     detail = F.when(total == 0, "No violations").otherwise(F.format_string("%d found, starting with: %s", total, named))

@@ -67,8 +67,3 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line with nulls spelled out, replacing what was there."""
     rows.write.mode("overwrite").options(**_TIMESTAMPS, ignoreNullFields=False).json(path)
-
-
-def read_json_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``write_json`` wrote."""
-    return spark.read.schema(schema).options(**_TIMESTAMPS, mode="FAILFAST").json(path)
