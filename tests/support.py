@@ -99,10 +99,14 @@ def values_of(rows: DataFrame, *columns: str) -> list:
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements."""
+    return run_statement(sql.statement(name), data_dir)
+
+
+def run_statement(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.sql(sql.statement(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:

@@ -8,25 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import START, arrow_table, assert_same_rows, frame, in_order, match_row, run_sql, team_row, values_of
 from touchline import Batch
+from touchline.operators.analytics.live import scoreboard
+from touchline.operators.feeds.live_feed import current_match_events
+from touchline.operators.feeds.providers import latest_matches, provider_matches
 from touchline.schemas import FEED_FIXTURES
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_table, read_tables
 from touchline.streaming.alerts import GoalsAfterRedCard
 from touchline.streaming.current_state import GroupStandings, LiveScoreboard, ProviderMatches
 from touchline.streaming.feed_health import EventWindows, FeedSessions
 from touchline.streaming.feed_log import FeedToLog
 
-# For each job, its input table and the statement of its final result.
-JOBS = {
-    FeedToLog: ("feed_match_events", "stream_feed_to_log"),
-    EventWindows: ("feed_match_events", "stream_event_windows"),
-    FeedSessions: ("feed_match_events", "stream_feed_sessions"),
-    GoalsAfterRedCard: ("feed_match_events", "stream_goals_after_red_card"),
-    LiveScoreboard: ("feed_match_events", "stream_live_scoreboard"),
-    ProviderMatches: ("landed_documents", "stream_provider_matches"),
-    GroupStandings: ("event_log", "group_standings"),
-}
-
 
 @pytest.fixture
 def deliver(tmp_path, outputs):
@@ -49,21 +41,49 @@ def _record(number, event_type, minute=0, **fields):
     return {"record_no": number, "event_type": event_type, "received_at": at, **defaults, **fields}
 
 
-@pytest.mark.parametrize("job_type", JOBS)
-def test_shuffled_hostile_increments_give_the_batch_answer(spark, hostile_dir, deliver, job_type):
-    table, statement = JOBS[job_type]
-    rows = pq.read_table(f"{hostile_dir}/{table}.parquet").to_pylist()
-    arguments = [read_table(spark, hostile_dir, "feed_fixtures")] if job_type is LiveScoreboard else []
-    for start in range(3):
-        job = deliver(job_type, rows[start::3], *arguments)
-    expected = run_sql(statement, hostile_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(job.result().select(*expected.column_names), expected)
-    if job_type is ProviderMatches:
-        assert_same_rows(job.rejects().drop("file_path", "raw_text"), run_sql("normalization_rejects", hostile_dir))
+def _deliver_in_thirds(deliver, job_type, table, *arguments):
+    rows = table.toArrow().to_pylist()
+    return [deliver(job_type, rows[start::3], *arguments) for start in range(3)][-1]
+
+
+def test_streamed_standings_equal_a_rebuild(spark, hostile_dir, deliver):
+    job = _deliver_in_thirds(deliver, GroupStandings, read_table(spark, hostile_dir, "event_log"))
+    assert_same_rows(job.result(), run_sql("group_standings", hostile_dir))
+
+
+def test_the_streamed_scoreboard_equals_the_batch_one(spark, hostile_dir, deliver):
+    events, fixtures = read_tables(spark, hostile_dir, "feed_match_events", "feed_fixtures")
+    job = _deliver_in_thirds(deliver, LiveScoreboard, events, fixtures)
+    assert_same_rows(job.result(), scoreboard(current_match_events(events, fixtures)))
+
+
+def test_streamed_documents_give_the_latest_matches_and_all_rejects(spark, hostile_dir, deliver):
+    landed = read_table(spark, hostile_dir, "landed_documents")
+    job = _deliver_in_thirds(deliver, ProviderMatches, landed)
+    assert_same_rows(job.result(), latest_matches(provider_matches(landed)).select(*job.result().columns))
+    assert_same_rows(job.rejects().drop("file_path", "raw_text"), run_sql("normalization_rejects", hostile_dir))
+
+
+def test_late_records_are_counted_once_in_the_hour_of_their_event(deliver):
+    def arrives(number, minute, delay):
+        return _record(number, None, minute, received_at=START + timedelta(minutes=minute) + delay)
+
+    limit = timedelta(minutes=10)
+    first = [arrives(1, 0, limit), arrives(2, 60, -limit), _record(3, None, source_timestamp="pending")]
+    deliver(EventWindows, first)
+    job = deliver(EventWindows, [first[0], arrives(4, 59, limit + timedelta.resolution), arrives(5, 1, timedelta(30))])
+    assert values_of(job.result()) == [(START, None, 1, 2), (START + timedelta(hours=1), None, 1, 0)]
+
+
+def test_a_card_is_paired_once_with_the_other_teams_goals_in_the_next_quarter_hour(deliver):
+    goals = [(1, 10, "B"), (2, 11, "B"), (3, 12, "A"), (4, 25, "B"), (5, 26, "B")]
+    deliver(GoalsAfterRedCard, [_record(number, "GOAL_SCORED", minute, team_id=team) for number, minute, team in goals])
+    job = deliver(GoalsAfterRedCard, [_record(6, "RED_CARD", 10, team_id=" A")] * 2)
+    assert values_of(job.result()) == [(6, 2, "M-1", "A", 60), (6, 4, "M-1", "A", 900)]
 
 
-def test_records_without_an_id_are_set_aside(deliver):
+def test_a_record_is_logged_once_or_set_aside(deliver):
+    deliver(FeedToLog, [_record(1, "RED_CARD"), _record(2, None)])
     job = deliver(FeedToLog, [_record(1, "RED_CARD"), _record(2, None), _record(3, "RED_CARD", source_event_id="")])
     assert values_of(job.set_aside(), "record_no", "is_valid") == [(2, False), (3, False)]
     [(logged_at, batch_id)] = in_order(job.result(), "ingestion_timestamp", "batch_id")

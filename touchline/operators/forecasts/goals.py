@@ -33,7 +33,7 @@ class GoalsModel:
     league: DataFrame
 
     @classmethod
-    def fit(cls, results: DataFrame, prior_goals: float = 8.0, sweeps: int = 3) -> GoalsModel:
+    def fit(cls, results: DataFrame, prior_goals: float = 8.0, sweeps: int = 2) -> GoalsModel:
         """Fit attack and defence in turn, each as goals seen over goals expected given the other.
 
         ``prior_goals`` is added to both, which keeps a team with few matches close to the average factor of 1.

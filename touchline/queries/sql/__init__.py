@@ -1,11 +1,10 @@
 """What the named queries return, stated a second time in DuckDB's SQL.
 
 The statements are written for plainness and not for speed, and the tests compare every query with its statement. A
-file names the other files that it builds on in a ``-- uses:`` line.
+statement names the files that it builds on in a ``-- uses:`` line.
 """
 
 import re
-from graphlib import TopologicalSorter
 from importlib.resources import files
 
 
@@ -15,16 +14,21 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement over the input tables, with its parts as common table expressions."""
-    parts = TopologicalSorter(_dependencies(name)).static_order()
-    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{_text(part)})" for part in parts)
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    """The named statement, ready to run over the input tables."""
+    return self_contained(_text(name))
+
+
+def self_contained(query: str) -> str:
+    """Put everything that a query uses in front of it, as common table expressions."""
+    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{_text(part)})" for part in dict.fromkeys(_parts(query)))
+    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query
 
 
 def _text(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _dependencies(name: str) -> dict[str, list[str]]:
-    used = [part for line in re.findall(r"^-- uses: (.+)$", _text(name), re.MULTILINE) for part in line.split(", ")]
-    return {name: used} | {key: value for part in used for key, value in _dependencies(part).items()}
+def _parts(query: str) -> list[str]:
+    """The statements that a query needs, each after those that it needs itself."""
+    used = [name for line in re.findall(r"^-- uses: (.+)$", query, re.MULTILINE) for name in line.split(", ")]
+    return [part for name in used for part in (*_parts(_text(name)), name)]
