@@ -2,7 +2,8 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
@@ -109,9 +110,15 @@ def run_statement(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def run_all(calls: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[pa.Table]]:
+    """Run small queries side by side, as each uses about one core. A failure is raised when its result is taken."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(lambda call: call().toArrow(), call) for name, call in calls.items()}
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows, repeats included, in any order."""
-    got, wanted = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert got.column_names == wanted.column_names
     got_rows, wanted_rows = _counted(got), _counted(wanted)
     unexpected, missing = list(got_rows - wanted_rows), list(wanted_rows - got_rows)

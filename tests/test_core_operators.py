@@ -10,7 +10,7 @@ from tests.support import frame, in_order, settings, values_of
 from touchline.operators.core import running
 from touchline.operators.core.edit_distance import near_pairs
 from touchline.operators.core.graphs import connected_components, shortest_paths
-from touchline.operators.core.relational import add_up, first_per_key, join_on, repeat_rows, union_all
+from touchline.operators.core.relational import add_up, expanding_join, first_per_key, join_on, repeat_rows, union_all
 
 
 def test_first_per_key_keeps_one_whole_row_even_for_the_null_key(spark):
@@ -26,6 +26,14 @@ def test_null_keys_join_only_on_request(spark):
     assert values_of(join_on(rows, table, ["key"], "left_anti")) == [None]
 
 
+def test_a_salted_join_loses_and_repeats_nothing(spark):
+    teams = [("large", n) for n in range(25)] + [("small", 1), ("idle", 1), (None, 1)]
+    days = [(key, day) for key in ("large", "small", "empty", None) for day in range(3)]
+    sides = frame(spark, "key string, team int", teams), frame(spark, "key string, day int", days)
+    expected = [(key, team, day) for key, team in teams[:26] for day in range(3)]
+    assert values_of(expanding_join(*sides, ["key"], piece_size=4)) == expected
+
+
 def test_repeat_rows_across_chunk_boundaries(spark):
     times = [0, 1, 3, 4, 7]
     repeated = repeat_rows(frame(spark, "n long", zip(times)), F.col("n"), chunk_size=3)

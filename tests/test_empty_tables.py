@@ -1,9 +1,11 @@
 """Every query runs on tables without rows."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table
+from tests.support import arrow_table, run_all
 from touchline.queries import NAMED_QUERIES
 from touchline.sources.tables import INPUT_SCHEMAS
 
@@ -12,13 +14,13 @@ FIXED_ROWS = {"quality_report": 23, "quality_gate": 1, "publish_tables": 15, "se
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
+def results(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in INPUT_SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
-    return str(folder)
+    return run_all({name: partial(query, spark, str(folder)) for name, query in NAMED_QUERIES.items()})
 
 
 @pytest.mark.parametrize("name", NAMED_QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert len(NAMED_QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_on_empty_tables(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)

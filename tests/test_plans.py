@@ -2,14 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import arrow_table, document, settings
 from touchline.operators import serving
 from touchline.operators.core.relational import first_per_key, join_on
 from touchline.queries import NAMED_QUERIES
+from touchline.schemas import LANDED_DOCUMENTS
 from touchline.sources.tables import read_table
 
 WIDE_QUERIES = [
@@ -70,3 +72,13 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan
 def test_a_year_written_as_a_decimal_still_reaches_the_scan(spark, tiny_dir, plan_of):
     fixtures = serving.filtered(read_table(spark, tiny_dir, "feed_fixtures"), competition_year=" 2026.0")
     assert "EqualTo(competition_year,2026)" in plan_of(fixtures)
+
+
+def test_only_a_large_unsplittable_file_is_dealt_out_before_parsing(spark, tmp_path, plan_of):
+    bodies = [document(n, "openfootball", "teams", f"{n:>{1 << 18}}") for n in range(32)]
+    for rows_per_group, is_dealt_out in [(32, spark.sparkContext.defaultParallelism > 2), (1, False)]:
+        path = tmp_path / "landed_documents.parquet"
+        pq.write_table(arrow_table(LANDED_DOCUMENTS, bodies), path, row_group_size=rows_per_group)
+        plan = plan_of(NAMED_QUERIES["schedule_team_events"](spark, str(tmp_path)))
+        assert ("Exchange" in plan) == is_dealt_out
+        assert "EqualTo(doc_kind,teams)" in plan

@@ -1,8 +1,10 @@
 """Every query that SQL can state is compared with its statement, on ordinary and on hostile tables."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_all, run_sql
 from touchline.queries import NAMED_QUERIES, quality, sql
 
 STATED = sorted(set(NAMED_QUERIES) & set(sql.names()))
@@ -13,9 +15,14 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return run_all({name: partial(NAMED_QUERIES[name], spark, data_dir) for name in STATED})
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_same_rows(NAMED_QUERIES[name](spark, data_dir), run_sql(name, data_dir))
+def test_query_equals_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(name, data_dir))
 
 
 def test_quality_report_counts_the_violations_of_every_check(spark, data_dir):

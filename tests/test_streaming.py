@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import START, arrow_table, assert_same_rows, frame, in_order, match_row, run_sql, team_row, values_of
 from touchline import Batch
+from touchline.errors import ConfigurationError
 from touchline.operators.analytics.live import scoreboard
 from touchline.operators.feeds.live_feed import current_match_events
 from touchline.operators.feeds.providers import latest_matches, provider_matches
@@ -121,3 +122,9 @@ def test_standings_follow_a_new_name_and_a_moved_match(deliver):
     assert values_of(renamed, "rank_in_group", "group_id", "team_name") == [(1, "A", "B"), (2, "A", "Zebras")]
     moved = deliver(GroupStandings, [match_row("M-1", "A", "B", (2, 1), day=1, group_id="C")]).result()
     assert values_of(moved, "rank_in_group", "group_id", "team_name") == [(1, "C", "Zebras"), (2, "C", "B")]
+
+
+def test_a_job_refuses_tables_that_have_lost_their_checkpoint(spark, outputs, deliver):
+    KeyedTable(spark, outputs.path(EventWindows.name), ["id"]).replace(spark.range(1))
+    with pytest.raises(ConfigurationError, match="use a new output folder"):
+        deliver(EventWindows, [_record(1, "RED_CARD")])

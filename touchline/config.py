@@ -44,6 +44,12 @@ class CatalogLayout:
     location: str | None = None
     table_format: str = "parquet"
 
+    def schema(self, layer: str) -> str:
+        return self.schema_prefix + self.schemas.get(layer, layer)
+
+    def table(self, name: str) -> str:
+        return self.tables.get(name, name)
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -13,6 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.core.relational import spread
+
 MAX_EDITS = 2
 _PIECES = 10
 
@@ -24,8 +26,7 @@ _ALIGNMENTS = ((0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """From distinct values of ``text``, give every ``(text_a, text_b, distance)`` with ``text_a < text_b``."""
-    # Few bytes go in and many rows come out, so adaptive execution alone would use too few tasks.
-    texts = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    texts = spread(texts, "text")
     indexed = _signatures(texts, _SAME_PLACES).withColumnRenamed("text", "other")
     return (
         _signatures(texts, _ALIGNMENTS)

@@ -38,13 +38,30 @@ def join_on(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal out rows that are about to be multiplied. Adaptive execution would size the tasks by their small input."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
+def expanding_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], piece_size: int = 256) -> DataFrame:
+    """An inner join in which both sides have many rows per key, salted so that no task writes a whole large key.
+
+    The rows of a key are hashed into pieces of about ``piece_size``, and its rows of ``table`` go to every piece.
+    """
+    pieces = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_size).alias("_pieces"))
+    left = join_on(rows, pieces, keys, "inner").withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), "_pieces"))
+    right = join_on(table, pieces, keys, "inner").withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
+    salted = [*keys, "_piece"]
+    return spread(left.drop("_pieces"), *salted).join(right.drop("_pieces"), salted).drop("_piece")
+
+
 def repeat_rows(rows: DataFrame, times: Column, chunk_size: int = 10_000) -> DataFrame:
     """Repeat each row a number of times. A large number is dealt out to several tasks in chunks."""
     chunks = (
         rows.withColumn("_times", times)
         .where("_times > 0")
         .withColumn("_from", F.explode(F.sequence(F.lit(1), "_times", F.lit(chunk_size))))
-        .repartition(*rows.columns, "_from")
+        .transform(spread, *rows.columns, "_from")
     )
     copies = F.sequence("_from", F.least("_times", F.col("_from") + chunk_size - 1))
     return chunks.withColumn("_copy", F.explode(copies)).select(*rows.columns)

@@ -52,15 +52,19 @@ def current_fixtures(fixtures: DataFrame) -> DataFrame:
     return first_per_key(fixtures.where("match_id IS NOT NULL"), ["match_id"], F.desc("record_no"))
 
 
+def fixture_sides(fixtures: DataFrame) -> DataFrame:
+    """Each match's tournament and sides, from its latest fixture."""
+    return current_fixtures(fixtures).select("match_id", "tournament_id", "home_team_id", "away_team_id")
+
+
 def latest_versions(match_events: DataFrame) -> DataFrame:
     """The latest record of each match event, unchanged: corrections replace, and redeliveries vanish."""
     return first_per_key(match_events.where(has_text("source_event_id")), ["source_event_id"], F.desc("record_no"))
 
 
-def with_fixtures(latest: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Tidy the ids of the latest event versions, parse their time, and add the tournament and sides of their match."""
+def with_sides(latest: DataFrame, sides: DataFrame) -> DataFrame:
+    """Tidy the ids of the latest event versions, parse their time, and add their match's ``fixture_sides``."""
     ids = {name: tidy_id(name) for name in ("match_id", "team_id", "player_id", "related_player_id")}
-    sides = current_fixtures(fixtures).select("match_id", "tournament_id", "home_team_id", "away_team_id")
     return join_on(latest.withColumns(ids).where("match_id IS NOT NULL"), sides, ["match_id"]).select(
         "source_event_id",
         "record_no",
@@ -78,4 +82,4 @@ def with_fixtures(latest: DataFrame, fixtures: DataFrame) -> DataFrame:
 
 def current_match_events(match_events: DataFrame, fixtures: DataFrame) -> DataFrame:
     """What the feed now says happened in each match. An event whose latest version names no match is left out."""
-    return with_fixtures(latest_versions(match_events), fixtures)
+    return with_sides(latest_versions(match_events), fixture_sides(fixtures))

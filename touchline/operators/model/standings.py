@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.football import points_earned
 from touchline.functions.text import as_code, strip
-from touchline.operators.core.relational import join_on
+from touchline.operators.core.relational import expanding_join, join_on
 from touchline.operators.model.matches import match_sides
 from touchline.schemas import GROUP_STANDINGS
+from touchline.sources.scratch import checkpoint
 from touchline.vocabulary import FINISHED_STATUSES, NO_GROUP_LABELS
 
 TOURNAMENT_KEY = ("tournament_id", "competition_year")
@@ -96,11 +97,11 @@ def standings_by_match_day(matches: DataFrame, teams: DataFrame, rules: Rules =
     """Every group's whole table at the end of each day on which one of its matches was played."""
     measures = ("matches_played", "goals_for", "goal_difference", "points")
     day = F.when(F.col("played"), F.regexp_substr("match_date", F.lit(r"^\d{4}-\d{2}-\d{2}")))
-    daily = group_sides(matches).groupBy(*STANDING_KEY, day.alias("match_day")).agg(*tallies(rules))
-    members = with_team_names(daily.select(*STANDING_KEY).distinct(), teams)
+    daily = checkpoint(group_sides(matches).groupBy(*STANDING_KEY, day.alias("match_day")).agg(*tallies(rules)))
+    members = checkpoint(with_team_names(daily.select(*STANDING_KEY).distinct(), teams))
     days = daily.select(*GROUP_KEY, "match_day").dropna().distinct()
     # One row per team and day of its group: exactly the rows of the result.
-    calendar = join_on(join_on(members, days, GROUP_KEY, "inner"), daily, [*STANDING_KEY, "match_day"])
+    calendar = join_on(expanding_join(members, days, GROUP_KEY), daily, [*STANDING_KEY, "match_day"])
     so_far = Window.partitionBy(*STANDING_KEY).orderBy("match_day")
     table = Window.partitionBy(*GROUP_KEY, "match_day").orderBy(*table_order())
     return (

@@ -36,10 +36,7 @@ _RAW_OUTPUTS = {
 
 def ingest(input_dir: str, outputs: OutputFolder, batch: Batch) -> DataFrame:
     """Store the sources' files as raw tables, so that they are parsed once, and return a fresh run log."""
-    delivered = RawTables.from_files(outputs.spark, input_dir)
-    tables = {name: getattr(delivered, name) for name in RawTables.names()}
-    # Each normalizer reads one kind of document, and skips the row groups of the others.
-    tables["landed_documents"] = tables["landed_documents"].sortWithinPartitions("source_name", "doc_kind")
+    tables = vars(RawTables.from_files(outputs.spark, input_dir))
     run_together(outputs.spark, *[partial(outputs.write, f"raw/{name}", rows) for name, rows in tables.items()])
     return audit_sources(ingested(outputs), outputs, batch, _RAW_OUTPUTS)
 

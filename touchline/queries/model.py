@@ -86,8 +86,7 @@ def mart_team_performance(spark: SparkSession, data_dir: str, rules: Rules = DEF
 
 def standings_by_match_day(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How every group's table developed, day by day."""
-    all_matches = checkpoint(group_stage_matches(spark, data_dir, rules))
-    return standings.standings_by_match_day(all_matches, dim_team(spark, data_dir, rules), rules)
+    return standings.standings_by_match_day(fact_match(spark, data_dir, rules), dim_team(spark, data_dir, rules), rules)
 
 
 def standings_full_tiebreak(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -50,11 +50,10 @@ class Catalog:
         self._layout = layout
 
     def full_name(self, name: str) -> str:
-        return f"{self._schema_name(_LAYERS[name])}.{_identifier(self._layout.tables.get(name, name))}"
+        return f"{self._schema_name(_LAYERS[name])}.{_identifier(self._layout.table(name))}"
 
     def _schema_name(self, layer: str) -> str:
-        schema = self._layout.schema_prefix + self._layout.schemas.get(layer, layer)
-        return ".".join(_identifier(part) for part in (self._layout.catalog, schema) if part)
+        return ".".join(_identifier(part) for part in (self._layout.catalog, self._layout.schema(layer)) if part)
 
     def create_schemas(self) -> None:
         for layer in dict.fromkeys(_LAYERS.values()):
@@ -70,12 +69,11 @@ class Catalog:
         """Publish a table. Overwriting replaces its schema as well as its rows."""
         writer = rows.write.format(self._layout.table_format).mode(mode).option("overwriteSchema", mode == "overwrite")
         if self._layout.location:
-            writer = writer.option("path", f"{self._location(_LAYERS[name])}/{self._layout.tables.get(name, name)}")
+            writer = writer.option("path", f"{self._location(_LAYERS[name])}/{self._layout.table(name)}")
         writer.saveAsTable(self.full_name(name))
 
     def _location(self, layer: str) -> str:
-        schema = self._layout.schema_prefix + self._layout.schemas.get(layer, layer)
-        return StoragePath(self.spark, f"{self._layout.location}/{schema}").qualified()
+        return StoragePath(self.spark, f"{self._layout.location}/{self._layout.schema(layer)}").qualified()
 
     def read(self, name: str) -> DataFrame:
         full_name = self.full_name(name)

@@ -1,4 +1,4 @@
-"""Markers and small control files, on whichever file system Spark itself reads and writes."""
+"""Markers, small control files and file metadata, on whichever file system Spark itself reads and writes."""
 
 from uuid import uuid4
 
@@ -25,6 +25,14 @@ class StoragePath:
         """Whether this is a file, or a folder of files, with at least one byte in it."""
         return self.exists() and self._fs.getContentSummary(self._path).getLength() > 0
 
+    def row_group_sizes(self, at_most: int) -> list[int]:
+        """The uncompressed bytes of the first row groups of a Parquet file; none if this is a folder."""
+        if not self._fs.isFile(self._path):
+            return []
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        groups = reader.readFooter(self._fs.getConf(), self._path).getBlocks()
+        return [groups.get(index).getTotalByteSize() for index in range(min(groups.size(), at_most))]
+
     def child_names(self) -> list[str]:
         """The sorted names in this folder, leaving out hidden ones; none if the folder is missing."""
         if not self.exists():

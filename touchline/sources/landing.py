@@ -24,6 +24,7 @@ _ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes long, modified_ns lo
 # Sources, their datasets, and the fetches of each dataset.
 _SPREAD_LEVELS = 3
 
+_FILES_IN_MEMORY = 64
 _DOCUMENT_NAME = r"(?i)/(fixtures|teams|standings|events|matches)(?:_raw)?\.json\z"
 
 
@@ -35,7 +36,7 @@ def open_storage(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
 
 
-def list_files(spark: SparkSession, root: str, spread_levels: int = _SPREAD_LEVELS) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``, at any depth: its relative ``file_path``, ``size_bytes`` and ``modified_at``.
 
     The first levels are listed one by one, and the folders found are dealt out to tasks again after each. The last
@@ -67,7 +68,7 @@ def list_files(spark: SparkSession, root: str, spread_levels: int = _SPREAD_LEVE
         F.lit(True).alias("is_folder"),
         *[F.lit(None).cast("long").alias(name) for name in ("size_bytes", "modified_ns")],
     )
-    for _ in range(spread_levels):
+    for _ in range(_SPREAD_LEVELS):
         entries = expand(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
     return (
         expand(entries, recursive=True)
@@ -128,10 +129,9 @@ def read_documents(manifest: DataFrame, root: str) -> DataFrame:
             except FileNotFoundError:
                 return None
 
-        files_in_memory = 64
         for batch in batches:
-            for start in range(0, batch.num_rows, files_in_memory):
-                part = batch.slice(start, files_in_memory)
+            for start in range(0, batch.num_rows, _FILES_IN_MEMORY):
+                part = batch.slice(start, _FILES_IN_MEMORY)
                 yield part.append_column("body", pa.array(map(body, part["file_path"].to_pylist()), pa.string()))
 
     return (
@@ -139,6 +139,8 @@ def read_documents(manifest: DataFrame, root: str) -> DataFrame:
         # A manifest cannot point outside the landing zone.
         .where(~F.array_contains(F.split("file_path", "/"), ".."))
         .repartition(spark.sparkContext.defaultParallelism, "file_path")
+        # Once stored, each normalizer can then skip the row groups of the other kinds.
+        .sortWithinPartitions("source_name", "doc_kind")
         .mapInArrow(read_bodies, LANDED_DOCUMENTS)
         .where("body IS NOT NULL")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
+from touchline.sources.filesystem import StoragePath
 
 INPUT_SCHEMAS = {
     "feed_teams": schemas.FEED_TEAMS,
@@ -16,10 +17,24 @@ INPUT_SCHEMAS = {
     "ingestion_runs": schemas.INGESTION_RUNS,
 }
 
+# For the tables that hold JSON, how much of it takes a task long enough to be worth a shuffle.
+_JSON_BYTES_PER_TASK = {"event_log": 16 << 20, "landed_documents": 1 << 20}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` with the table's declared schema.
+
+    Spark cannot split a row group. If a table of JSON is one file with far fewer row groups than there are cores, its
+    rows are dealt out before they are parsed. Filters and column pruning still reach the scan.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    if name not in _JSON_BYTES_PER_TASK:
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    row_groups = StoragePath(spark, path).row_group_sizes(at_most=cores)
+    tasks = min(cores, sum(row_groups) // _JSON_BYTES_PER_TASK[name])
+    return rows.repartition(tasks) if tasks > 2 * len(row_groups) else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -55,4 +55,4 @@ class GoalsAfterRedCard(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_ALERTS).parquet(self.outputs.path(self.name))
+        return self.read_appended(_ALERTS)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from touchline.errors import ConfigurationError, OutputNotReady
+from touchline.sources.filesystem import StoragePath
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import OutputFolder
 
@@ -30,6 +32,7 @@ class StreamJob(ABC):
         self.spark = outputs.spark
         self.outputs = outputs
         self.arrivals_dir = arrivals_dir
+        self.tables: list[KeyedTable] = []
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -41,20 +44,33 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None, max_files_per_batch: int = 1000) -> StreamingQuery:
         """Start from the checkpoint. With an ``interval`` such as ``30 seconds`` the query keeps running."""
+        checkpoint_dir = self.outputs.path(f"checkpoints/{self.name}")
+        if not StoragePath(self.spark, checkpoint_dir).exists() and any(table.version() >= 0 for table in self.tables):
+            # Batches would be numbered from 0 again, and the tables would skip them as already applied.
+            raise ConfigurationError(f"{checkpoint_dir} is missing but its tables are not; use a new output folder")
         source = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", max_files_per_batch)
         # By default Spark ignores a file that is a week older than the newest, such as one restored from a backup.
         arrivals = source.option("maxFileAge", "36500d").parquet(self.arrivals_dir)
-        writer = self.writer(arrivals).option("checkpointLocation", self.outputs.path(f"checkpoints/{self.name}"))
+        writer = self.writer(arrivals).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _defaults(self.spark, _ON_DISK_STATE):
             return writer.start()
 
-    def catch_up(self, max_files_per_batch: int = 1000) -> None:
+    def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
-        self.start(max_files_per_batch=max_files_per_batch).awaitTermination()
+        self.start().awaitTermination()
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.outputs.path(name), keys)
+        """Declare a table of this job, whose versions are the job's batch numbers."""
+        self.tables.append(KeyedTable(self.spark, self.outputs.path(name), keys))
+        return self.tables[-1]
+
+    def read_appended(self, schema: StructType) -> DataFrame:
+        """What a file sink at the job's own name has committed."""
+        path = self.outputs.path(self.name)
+        if not StoragePath(self.spark, path).exists():
+            raise OutputNotReady(f"{path} has not been written yet")
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def store_updates(table: KeyedTable, updates: DataFrame, batch_no: int) -> None:

@@ -11,25 +11,29 @@ from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.text import tidy_id
 from touchline.operators.analytics.live import scoreboard
 from touchline.operators.feeds.documents import ITEM_KEY
-from touchline.operators.feeds.live_feed import latest_versions, with_fixtures
+from touchline.operators.feeds.live_feed import fixture_sides, latest_versions, with_sides
 from touchline.operators.feeds.providers import latest_matches, provider_matches
 from touchline.operators.feeds.rejects import inspect_documents, provider_rejects
 from touchline.plans.concurrency import run_together
 from touchline.plans.incremental import IncrementalModel
 from touchline.schemas import EVENT_LOG, FACT_MATCH, FEED_MATCH_EVENTS, LANDED_DOCUMENTS
 from touchline.sources.outputs import OutputFolder
+from touchline.sources.scratch import materialize
 from touchline.streaming.base import StreamJob
 
 
 class LiveScoreboard(StreamJob):
-    """Keeps each match's status, goals and cards, withdrawing whatever a corrected event had counted."""
+    """Keeps each match's status, goals and cards, withdrawing whatever a corrected event had counted.
+
+    The fixtures are read once, when the job is created.
+    """
 
     name = "live_scoreboard"
     input_schema = FEED_MATCH_EVENTS
 
     def __init__(self, arrivals_dir: str, outputs: OutputFolder, fixtures: DataFrame):
         super().__init__(arrivals_dir, outputs)
-        self._fixtures = fixtures
+        self._sides = materialize(fixture_sides(fixtures))
         self._events = self.table("live_events", ["source_event_id"])
         self._board = self.table(self.name, ["match_id"])
 
@@ -42,7 +46,7 @@ class LiveScoreboard(StreamJob):
         self._board.refresh(
             before.unionByName(after),
             self._events.read(),
-            lambda events: scoreboard(with_fixtures(events, self._fixtures)),
+            lambda events: scoreboard(with_sides(events, self._sides)),
             batch_no,
         )
 
@@ -88,6 +92,7 @@ class GroupStandings(StreamJob):
     def __init__(self, arrivals_dir: str, outputs: OutputFolder, rules: Rules = DEFAULT_RULES):
         super().__init__(arrivals_dir, outputs)
         self._model = IncrementalModel(outputs, rules)
+        self.tables += [self._model.matches, self._model.teams, self._model.standings]
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._model.apply)

@@ -22,7 +22,7 @@ class FeedToLog(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         events = flag_unidentified(stamp_stream(in_match_events(arrivals.dropDuplicates(["record_no"]))))
         routed = events.withColumn("part", F.when(F.col("is_valid"), "log").otherwise("unidentified"))
-        return routed.writeStream.format("parquet").partitionBy("part").option("path", self.outputs.path("feed_log"))
+        return routed.writeStream.format("parquet").partitionBy("part").option("path", self.outputs.path(self.name))
 
     def result(self) -> DataFrame:
         return self._part("log")
@@ -32,6 +32,5 @@ class FeedToLog(StreamJob):
         return self._part("unidentified")
 
     def _part(self, part: str) -> DataFrame:
-        schema = struct_of(EVENT_LOG, record_no=LONG, part=TEXT)
-        written = self.spark.read.schema(schema).parquet(self.outputs.path("feed_log"))
+        written = self.read_appended(struct_of(EVENT_LOG, record_no=LONG, part=TEXT))
         return written.where(F.col("part") == part).drop("part")
