@@ -6,11 +6,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, settings, values_of
+from tests.support import frame, in_order, values_of
 from touchline.operators.core import running
 from touchline.operators.core.edit_distance import near_pairs
 from touchline.operators.core.graphs import connected_components, shortest_paths
 from touchline.operators.core.relational import add_up, expanding_join, first_per_key, join_on, repeat_rows, union_all
+from touchline.session import session_settings
 
 
 def test_first_per_key_keeps_one_whole_row_even_for_the_null_key(spark):
@@ -68,7 +69,7 @@ def test_running_measures_carry_across_many_small_slices(spark, include_current)
     }
     shuffled = frame(spark, "key string, n int, amount int", random.sample(rows, len(rows)))
     tiny_slices = {"spark.sql.shuffle.partitions": "37", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, tiny_slices):
+    with session_settings(spark, tiny_slices):
         result = running.with_running(shuffled, ["key"], ["n"], measures, include_current=include_current)
         assert values_of(result, "n", *measures) == expected
 

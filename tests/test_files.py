@@ -12,6 +12,7 @@ from touchline.errors import SourceError
 from touchline.schemas import FLAG, INSTANT, INT, TEXT, struct_of
 from touchline.sources import files, landing
 from touchline.sources.raw import RawTables
+from touchline.sources.tables import read_table
 
 RECORD = struct_of(name=TEXT, goals=INT)
 AWKWARD = ["NA", "null", "NaN", "1.0", " pad\t", '""', '"', "\\", '\\"', "a,b", "\r", "a\r\nb\n", "#x", "\0", "", None]
@@ -45,6 +46,14 @@ def test_csv_columns_are_picked_by_name(spark, tmp_path):
     assert (missing.schema, missing.count()) == (RECORD, 0)
 
 
+def test_an_input_table_may_be_a_csv_file(spark, tmp_path):
+    root = _write_tree(tmp_path, {"feed_fixtures.csv": "match_id,competition_year\nM-1,2026.0\nM-2,\n"})
+    fixtures = read_table(spark, root, "feed_fixtures")
+    assert values_of(fixtures, "match_id", "competition_year") == [("M-1", 2026), ("M-2", None)]
+    with pytest.raises(SourceError, match="event_log"):
+        read_table(spark, root, "event_log")
+
+
 def test_json_arrays_are_read_with_declared_types(spark, tmp_path):
     contents = {"a.json": '[\n {"name": "A", "goals": 2, "more": 1},\n {"goals": "-", "name": "B"}\n]', "b.json": "[]"}
     assert values_of(files.read_json_arrays(spark, _write_tree(tmp_path, contents), RECORD)) == [("A", 2), ("B", None)]

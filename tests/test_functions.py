@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from tests.support import frame, in_order, settings
+from tests.support import frame, in_order
 from touchline.functions import football, json_values, text, times
+from touchline.session import session_settings
 
 CASES = {
     "clean_text": (
@@ -74,7 +75,7 @@ CASES = {
 @pytest.mark.parametrize("name", CASES)
 def test_expression(spark, name, ansi):
     expression, cases = CASES[name]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         rows = frame(spark, "value string", [(value,) for value in cases])
         assert dict(in_order(rows.select("value", expression("value").alias("result")))) == cases
 

@@ -152,11 +152,18 @@ def test_a_named_query_takes_points_and_exports_its_result(spark, tiny_dir, tmp_
     assert all(row["points"] == 2 * row["wins"] + row["draws"] for row in rows)
 
 
+def test_arguments_are_read_as_their_declared_types(spark, built, capsys):
+    assert main(["show", "filter_options", "columns=status,group_id", "--output", built.root], spark) == 0
+    assert "|status     |FINISHED" in capsys.readouterr().out
+
+
 def test_mistakes_end_in_a_message_and_a_failure(spark, built, tmp_path, capsys):
     (tmp_path / "typo.toml").write_text("[rules]\npoints_for_wim = 2")
     mistakes = {
         "points_for_wim": ["marts", "--output", built.root, "--settings", str(tmp_path / "typo.toml")],
         "run the job that builds it": ["state", "--output", str(tmp_path)],
+        "does not exist": ["stream", "feed_to_log", "--input", str(tmp_path / "absent"), "--output", str(tmp_path)],
+        "yesterday": ["query", "expected_goals_model", "cutoff=yesterday", "--tables", str(tmp_path)],
         "match_id": ["show", "match", "--output", built.root],
     }
     for message, arguments in mistakes.items():

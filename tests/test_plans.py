@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, document, settings
+from tests.support import arrow_table, document
 from touchline.operators import serving
 from touchline.operators.core.relational import first_per_key, join_on
 from touchline.queries import NAMED_QUERIES
 from touchline.schemas import LANDED_DOCUMENTS
+from touchline.session import session_settings
 from touchline.sources.tables import read_table
 
 WIDE_QUERIES = [
@@ -63,7 +64,7 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
-    with settings(spark, small_cluster):
+    with session_settings(spark, small_cluster):
         joined = join_on(rows, table, ["key"]).groupBy("key").agg(F.max("text"), F.max("version"))
         joined.collect()
         assert "skew=true" in plan_of(joined)

@@ -8,8 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, settings, values_of
+from tests.support import frame, values_of
 from touchline.errors import ConfigurationError, OutputNotReady
+from touchline.session import session_settings
 from touchline.sources import scratch
 from touchline.sources.keyed_table import KeyedTable
 
@@ -77,8 +78,8 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):
             stored = scratch.materialize(_rows(spark, ("a", 1)))
     assert Path(stored.inputFiles()[0].removeprefix("file://")).is_relative_to(tmp_path)
 

@@ -30,7 +30,7 @@ def deliver(tmp_path, outputs):
     def land_and_run(job_type, rows, *arguments):
         pq.write_table(arrow_table(job_type.input_schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
         job = job_type(str(folder), outputs, *arguments)
-        job.catch_up()
+        job.catch_up(state_partitions=3)
         return job
 
     return land_and_run

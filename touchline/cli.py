@@ -5,10 +5,13 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import UTC, date, datetime
+from functools import partial
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.config import Batch, Settings
+from touchline.config import Batch, CatalogLayout, Settings
 from touchline.errors import ConfigurationError, TouchlineError
 from touchline.plans import publishing, stages
 from touchline.plans.lookups import Lookups
@@ -19,7 +22,6 @@ from touchline.sources import landing
 from touchline.sources.catalog import TABLE_LAYERS, Catalog
 from touchline.sources.files import write_csv, write_json
 from touchline.sources.outputs import OutputFolder, write_table
-from touchline.sources.raw import RawTables
 from touchline.sources.tables import read_table
 from touchline.streaming.alerts import GoalsAfterRedCard
 from touchline.streaming.current_state import GroupStandings, LiveScoreboard, ProviderMatches
@@ -54,11 +56,14 @@ class Commands:
         self._print(runs.select("source_name", "status", "detail").orderBy("source_name"))
 
     def event_log(self) -> None:
-        """Write the event log from --input, or else from the raw tables already ingested."""
-        outputs, batch, input_dir = self._outputs(), Batch.now(), self._options.input
-        raw = RawTables.from_files(self._spark, input_dir) if input_dir else stages.ingested(outputs)
-        stages.audit_sources(raw, outputs, batch)
-        print(f"{stages.build_event_log(raw, outputs, batch, self._rules).count()} events logged in {batch.batch_id}")
+        """Write the event log and the run log of a new batch, ingesting --input first if it is given."""
+        outputs, batch = self._outputs(), Batch.now()
+        if self._options.input:
+            stages.ingest(self._options.input, outputs, batch)
+        else:
+            stages.audit_sources(stages.ingested(outputs), outputs, batch)
+        log = stages.build_event_log(stages.ingested(outputs), outputs, batch, self._rules)
+        print(f"{log.count()} events logged in {batch.batch_id}")
 
     def canonical(self) -> None:
         """Replay the event log into teams, players, matches and match events."""
@@ -101,16 +106,17 @@ class Commands:
     def show(self) -> None:
         """Answer a serving query from the build in --output, or else from the catalog."""
         tables = self._outputs() if self._options.output else Catalog(self._spark, self._layout)
-        self._print(_call(getattr(Lookups(tables), self._options.name), **dict(self._options.filters)))
+        self._print(_call(getattr(Lookups(tables), self._options.name), self._options.filters))
 
     def query(self) -> None:
-        """Run a named query over a folder of Parquet tables."""
+        """Run a named query over a folder of tables."""
         options, query = self._options, NAMED_QUERIES[self._options.name]
         if options.format and not options.output:
             raise ConfigurationError("--format needs --output")
-        offered = {"rules": self._rules, "output_dir": options.output}
+        layout = None if self._layout == CatalogLayout() else self._layout
+        offered = {"rules": self._rules, "output_dir": options.output, "layout": layout}
         accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-        rows = _call(query, self._spark, options.tables, **accepted, **dict(options.filters))
+        rows = _call(partial(query, self._spark, options.tables, **accepted), options.filters)
         (self._export if options.format else self._print)(rows)
 
     def export(self) -> None:
@@ -154,19 +160,33 @@ class Commands:
         print(f"Wrote {path}")
 
 
-def _call(function: Callable[..., DataFrame], *arguments: object, **keywords: object) -> DataFrame:
+def _call(function: Callable[..., DataFrame], texts: Sequence[tuple[str, str]]) -> DataFrame:
+    """Call a function with NAME=VALUE arguments, each read as the type that the function declares for it."""
+    signature = inspect.signature(function)
+    declared = {name: parameter.annotation for name, parameter in signature.parameters.items()}
     try:
-        inspect.signature(function).bind(*arguments, **keywords)
-    except TypeError as error:
-        raise ConfigurationError(f"{function.__name__}: {error}") from error
-    return function(*arguments, **keywords)
+        keywords = {name: _typed(text, declared.get(name)) for name, text in texts}
+        signature.bind(**keywords)
+    except (TypeError, ValueError) as error:
+        raise ConfigurationError(f"Cannot use these arguments: {error}") from error
+    return function(**keywords)
 
 
-def _filter(text: str) -> tuple[str, str | None]:
+def _typed(text: str, declared: object) -> object:
+    """Lists are separated by commas, times are in UTC unless they say otherwise, and empty text is no value."""
+    if get_origin(declared) is Sequence:
+        return [_typed(part, get_args(declared)[0]) for part in text.split(",") if part]
+    if declared is datetime:
+        moment = datetime.fromisoformat(text)
+        return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return date.fromisoformat(text) if declared is date else text or None
+
+
+def _filter(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError(f"expected COLUMN=VALUE, got {text!r}")
-    return name, value or None
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -175,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "input": "folder of source files",
         "output": "folder that holds the build's tables",
-        "tables": "folder of existing Parquet tables, such as event_log.parquet and ingestion_runs.parquet",
+        "tables": "folder of existing tables, each as NAME.parquet or NAME.csv",
     }
 
     def add(run: Callable, needs: Sequence[str] = (), takes: Sequence[str] = ()) -> argparse.ArgumentParser:
@@ -201,10 +221,10 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.workflow, ["output"], ["input"]).add_argument("--task", choices=TASKS)
     show = add(Commands.show, takes=["output", "tables"])
     show.add_argument("name", choices=_LOOKUPS)
-    show.add_argument("filters", nargs="*", type=_filter, metavar="COLUMN=VALUE")
+    show.add_argument("filters", nargs="*", type=_filter, metavar="NAME=VALUE")
     query = add(Commands.query, ["tables"], ["output"])
     query.add_argument("name", choices=sorted(NAMED_QUERIES), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("filters", nargs="*", type=_filter, metavar="COLUMN=VALUE")
+    query.add_argument("filters", nargs="*", type=_filter, metavar="NAME=VALUE")
     query.add_argument("--format", choices=_WRITERS, help="export the result to the output folder instead of printing")
     export = add(Commands.export, ["output"])
     export.add_argument("name", choices=TABLE_LAYERS)

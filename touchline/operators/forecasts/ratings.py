@@ -39,6 +39,7 @@ def elo_ratings(results: DataFrame, k_factor: float = 32.0) -> DataFrame:
         .agg(F.count("*").alias("matches_played"), F.sum((_result() + 1) / 2).alias("score"))
     )
     pairings = materialize(pairings.hint("rebalance", "rating_year"), partition_by=["rating_year"])
+    # At most one row per four-digit year.
     years = sorted(row.rating_year for row in pairings.select("rating_year").distinct().collect())
     ratings = pairings.selectExpr("team_id", "rating_year", "matches_played", "score AS rating").limit(0)
     year_ends = [ratings]

@@ -7,8 +7,10 @@ from touchline.operators.model.matches import fact_match_event
 from touchline.operators.quality import checks, feed_checks, profiles
 from touchline.operators.quality.report import listed_checks
 from touchline.plans import stages
+from touchline.plans.concurrency import run_together
 from touchline.queries.model import dim_team, fact_match
 from touchline.sources.outputs import OutputFolder
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
 
@@ -89,6 +91,7 @@ def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Run all 23 checks, save the report, and return a row per check."""
-    inputs = stages.replay(_log(spark, data_dir), rules)
-    inputs["ingestion_runs"] = read_table(spark, data_dir, "ingestion_runs")
+    log = _log(spark, data_dir)
+    inputs, events = run_together(spark, lambda: stages.replay(log, rules), lambda: materialize(fact_match_event(log)))
+    inputs |= {"fact_match_event": events, "ingestion_runs": read_table(spark, data_dir, "ingestion_runs")}
     return listed_checks(stages.build_reports(OutputFolder(spark, output_dir, inputs), rules))

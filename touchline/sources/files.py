@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from touchline.functions.json_values import with_json
-from touchline.schemas import TEXT
+from touchline.functions.text import comparable
+from touchline.schemas import INT, LONG, TEXT
 from touchline.sources.filesystem import StoragePath
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -47,10 +48,13 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> Da
     else:
         text = spark.range(0).drop("id")
 
-    def written(name: str) -> Column:
-        return F.col(name) if name in text.columns else F.lit(None)
+    def written(field: StructField) -> Column:
+        if field.name not in text.columns:
+            return F.lit(None)
+        # Spreadsheets and pandas write 2 as 2.0 once a column has a gap.
+        return comparable(field.name) if field.dataType in (INT, LONG) else F.col(field.name)
 
-    return text.select(*[written(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+    return text.select(*[written(field).try_cast(field.dataType).alias(field.name) for field in schema])
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,8 +1,10 @@
-"""The input tables, as Parquet files or folders under one data folder."""
+"""The input tables, as files or folders of files under one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
+from touchline.errors import SourceError
+from touchline.sources.files import read_csv_by_header
 from touchline.sources.filesystem import StoragePath
 
 INPUT_SCHEMAS = {
@@ -22,21 +24,27 @@ _JSON_BYTES_PER_TASK = {"event_log": 16 << 20, "landed_documents": 1 << 20}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the table's declared schema.
-
-    Spark cannot split a row group. If a table of JSON is one file with far fewer row groups than there are cores, its
-    rows are dealt out before they are parsed. Filters and column pruning still reach the scan.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    if name not in _JSON_BYTES_PER_TASK:
-        return rows
-    cores = spark.sparkContext.defaultParallelism
-    row_groups = StoragePath(spark, path).row_group_sizes(at_most=cores)
-    tasks = min(cores, sum(row_groups) // _JSON_BYTES_PER_TASK[name])
-    return rows.repartition(tasks) if tasks > 2 * len(row_groups) else rows
+    """Read ``<data_dir>/<name>.parquet``, or else ``<name>.csv``, with the table's declared schema."""
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    if (stored := StoragePath(spark, parquet)).exists():
+        rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(parquet)
+        return _dealt_out(rows, stored, _JSON_BYTES_PER_TASK[name]) if name in _JSON_BYTES_PER_TASK else rows
+    if StoragePath(spark, csv).exists():
+        return read_csv_by_header(spark, csv, INPUT_SCHEMAS[name])
+    raise SourceError(f"{data_dir} has neither {name}.parquet nor {name}.csv")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def _dealt_out(rows: DataFrame, stored: StoragePath, bytes_per_task: int) -> DataFrame:
+    """Shuffle a single file that has far fewer row groups than there are cores, as Spark cannot split a row group.
+
+    Filters and column pruning still reach the scan. A folder of files is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    row_groups = stored.row_group_sizes(at_most=cores)
+    tasks = min(cores, sum(row_groups) // bytes_per_task)
+    return rows.repartition(tasks) if tasks > 2 * len(row_groups) else rows

@@ -1,23 +1,23 @@
 """What all streaming jobs share: their source, checkpoint and trigger."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from touchline.errors import ConfigurationError, OutputNotReady
+from touchline.errors import ConfigurationError, OutputNotReady, SourceError
+from touchline.session import SHUFFLE_PARTITIONS, session_settings
 from touchline.sources.filesystem import StoragePath
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import OutputFolder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State is never evicted, so unless the cluster has chosen a store, it goes on disk instead of on the heap.
 _ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -42,23 +42,37 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, interval: str | None = None, max_files_per_batch: int = 1000) -> StreamingQuery:
-        """Start from the checkpoint. With an ``interval`` such as ``30 seconds`` the query keeps running."""
-        checkpoint_dir = self.outputs.path(f"checkpoints/{self.name}")
-        if not StoragePath(self.spark, checkpoint_dir).exists() and any(table.version() >= 0 for table in self.tables):
-            # Batches would be numbered from 0 again, and the tables would skip them as already applied.
-            raise ConfigurationError(f"{checkpoint_dir} is missing but its tables are not; use a new output folder")
+    def start(
+        self, interval: str | None = None, max_files_per_batch: int = 1000, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start from the checkpoint. With an ``interval`` such as ``30 seconds`` the query keeps running.
+
+        ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by a job's first start.
+        """
+        if not StoragePath(self.spark, self.arrivals_dir).exists():
+            raise SourceError(f"The folder {self.arrivals_dir} does not exist")
         source = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", max_files_per_batch)
         # By default Spark ignores a file that is a week older than the newest, such as one restored from a backup.
         arrivals = source.option("maxFileAge", "36500d").parquet(self.arrivals_dir)
-        writer = self.writer(arrivals).option("checkpointLocation", checkpoint_dir)
+        writer = self.writer(arrivals).option("checkpointLocation", self._checkpoint_dir())
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _defaults(self.spark, _ON_DISK_STATE):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _ON_DISK_STATE.items()}
+        if state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(state_partitions)
+        with session_settings(self.spark, settings):
+            # The query copies the session's settings as it starts.
             return writer.start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, and stop."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
+
+    def _checkpoint_dir(self) -> str:
+        folder = self.outputs.path(f"checkpoints/{self.name}")
+        if not StoragePath(self.spark, folder).exists() and any(table.version() >= 0 for table in self.tables):
+            # Batches would be numbered from 0 again, and the tables would skip them as already applied.
+            raise ConfigurationError(f"{folder} is missing but its tables are not; use a new output folder")
+        return folder
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """Declare a table of this job, whose versions are the job's batch numbers."""
@@ -82,16 +96,3 @@ def store_updates(table: KeyedTable, updates: DataFrame, batch_no: int) -> None:
         updates.write.format("noop").mode("append").save()
     else:
         table.upsert(updates, version=batch_no)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a block. A query copies the session's settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
