@@ -44,10 +44,19 @@ def elements_at(value: ColumnOrName, path: Column | str) -> Column:
     return F.try_variant_get(value, path, "array<variant>")
 
 
+def values_at(column: str, paths: Iterable[str]) -> Column:
+    """An array of whatever lies at each of the paths in a variant."""
+    return F.array(*[F.expr(f"try_variant_get({column}, '{path}')") for path in paths])
+
+
+def as_text(value: Column) -> Column:
+    """A variant's text, or the digits of its integer; null for anything else."""
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string"))
+
+
 def text_at(column: str, path: str) -> Column:
-    """The text, or the digits of the integer, at ``path`` in a variant; null for anything else."""
-    node = f"try_variant_get({column}, '{path}')"
-    return F.expr(f"CASE WHEN schema_of_variant({node}) IN ('STRING', 'BIGINT') THEN CAST({node} AS STRING) END")
+    """``as_text`` of the value at ``path`` in a variant."""
+    return as_text(F.try_variant_get(column, path, "variant"))
 
 
 def integer_at(column: str, path: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from touchline.functions.json_values import elements_at, integer_at, text_at, with_json
+from touchline.functions.json_values import as_text, elements_at, integer_at, text_at, values_at, with_json
 from touchline.functions.text import clean_text, mapped, quoted
 from touchline.vocabulary import API_FOOTBALL, FOOTBALL_DATA, SCHEDULE
 
@@ -60,9 +60,9 @@ def with_texts(items: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
     The generator keeps later filters from reading and cleaning the same path again for every use of its column.
     """
-    written = items.withColumns({name: text_at("item", path) for name, path in paths.items()})
-    cleaned = F.inline(F.array(F.struct(*map(clean_text, paths)))).alias(*paths)
-    return written.select(*items.columns, cleaned)
+    texts = F.transform(F.transform(values_at("item", paths.values()), as_text), clean_text)
+    named = [f"_texts[{index}] AS {name}" for index, name in enumerate(paths)]
+    return items.withColumn("_texts", F.explode(F.array(texts))).selectExpr(*items.columns, *named)
 
 
 def with_integers(items: DataFrame, paths: Mapping[str, str]) -> DataFrame:

@@ -69,11 +69,15 @@ class StreamJob(ABC):
 
     def _checkpoint_dir(self) -> str:
         folder = self.outputs.path(f"checkpoints/{self.name}")
-        if not StoragePath(self.spark, folder).exists() and any(table.version() >= 0 for table in self.tables):
-            # Batches would be numbered from 0 again, and the tables would skip them as already applied.
+        if not StoragePath(self.spark, folder).exists() and self._has_output():
+            # Batches would be numbered from 0 again, and the sink would skip them as already applied.
             raise ConfigurationError(f"{folder} is missing but its tables are not; use a new output folder")
         return folder
 
+    def _has_output(self) -> bool:
+        appended = StoragePath(self.spark, self.outputs.path(self.name))
+        return appended.exists() or any(table.version() >= 0 for table in self.tables)
+
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """Declare a table of this job, whose versions are the job's batch numbers."""
         self.tables.append(KeyedTable(self.spark, self.outputs.path(name), keys))
