@@ -57,13 +57,9 @@ class Commands:
 
     def event_log(self) -> None:
         """Write the event log and the run log of a new batch, ingesting --input first if it is given."""
-        outputs, batch = self._outputs(), Batch.now()
-        if self._options.input:
-            stages.ingest(self._options.input, outputs, batch)
-        else:
-            stages.audit_sources(stages.ingested(outputs), outputs, batch)
-        log = stages.build_event_log(stages.ingested(outputs), outputs, batch, self._rules)
-        print(f"{log.count()} events logged in {batch.batch_id}")
+        outputs, input_dir = self._outputs(), self._options.input
+        raw = stages.store_sources(input_dir, outputs) if input_dir else stages.ingested(outputs)
+        print(f"{stages.build_audited_log(raw, outputs, self._rules, stages.RAW_OUTPUTS).count()} events logged")
 
     def canonical(self) -> None:
         """Replay the event log into teams, players, matches and match events."""

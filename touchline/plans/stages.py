@@ -25,7 +25,7 @@ from touchline.sources.scratch import checkpoint, materialize
 from touchline.vocabulary import ARCHIVE, NORMALIZATION_STEPS, PROVIDERS, SCHEDULE
 
 # Where ingestion keeps what each step of the run log has read.
-_RAW_OUTPUTS = {
+RAW_OUTPUTS = {
     "sample_teams": "raw/feed_teams",
     "sample_fixtures": "raw/feed_fixtures",
     "sample_match_events": "raw/feed_match_events",
@@ -34,15 +34,20 @@ _RAW_OUTPUTS = {
 }
 
 
-def ingest(input_dir: str, outputs: OutputFolder, batch: Batch) -> DataFrame:
-    """Store the sources' files as raw tables, so that they are parsed once, and return a fresh run log."""
+def store_sources(input_dir: str, outputs: OutputFolder) -> RawTables:
+    """Store the sources' files as raw tables, so that the files are read only once."""
     tables = vars(RawTables.from_files(outputs.spark, input_dir))
     run_together(outputs.spark, *[partial(outputs.write, f"raw/{name}", rows) for name, rows in tables.items()])
-    return audit_sources(ingested(outputs), outputs, batch, _RAW_OUTPUTS)
+    return ingested(outputs)
+
+
+def ingest(input_dir: str, outputs: OutputFolder, batch: Batch) -> DataFrame:
+    """Store the sources' files, and return a fresh run log."""
+    return audit_sources(store_sources(input_dir, outputs), outputs, batch, RAW_OUTPUTS)
 
 
 def ingested(outputs: OutputFolder) -> RawTables:
-    """The raw tables that ``ingest`` stored."""
+    """The raw tables that ``store_sources`` wrote."""
     return RawTables(**{name: outputs.read(f"raw/{name}") for name in RawTables.names()})
 
 
@@ -70,6 +75,19 @@ def build_event_log(raw: RawTables, outputs: OutputFolder, batch: Batch, rules:
     return outputs.read("event_log")
 
 
+def build_audited_log(
+    raw: RawTables, outputs: OutputFolder, rules: Rules = DEFAULT_RULES, stored_as: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Begin a batch, write its event log and its run log side by side, and return the event log."""
+    batch = Batch.now()
+    log, _ = run_together(
+        outputs.spark,
+        partial(build_event_log, raw, outputs, batch, rules),
+        partial(audit_sources, raw, outputs, batch, stored_as),
+    )
+    return log
+
+
 def build_canonical_model(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
     """Replay the log into teams, players, matches and match events."""
     log = outputs.read("event_log")
@@ -141,9 +159,7 @@ def build_from_log(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
 
 def build_all(input_dir: str, outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
     """Every stage, from the sources' files to the reports, as one batch."""
-    batch = Batch.now()
-    ingest(input_dir, outputs, batch)
-    build_event_log(ingested(outputs), outputs, batch, rules)
+    build_audited_log(store_sources(input_dir, outputs), outputs, rules, RAW_OUTPUTS)
     build_from_log(outputs, rules)
 
 

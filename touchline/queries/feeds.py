@@ -6,7 +6,6 @@ from touchline.config import DEFAULT_RULES, Batch, Rules
 from touchline.operators.feeds import api_football, archive, football_data, live_feed, providers, rejects, schedule
 from touchline.operators.feeds.envelope import is_identified, stamp
 from touchline.plans import stages
-from touchline.plans.concurrency import run_together
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.raw import RawTables
 from touchline.sources.scratch import checkpoint
@@ -121,10 +120,4 @@ def build_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the event log of all five sources, with its run log and rejects, and return it."""
-    raw, outputs, batch = RawTables.from_tables(spark, data_dir), OutputFolder(spark, output_dir), Batch.now()
-    log, _ = run_together(
-        spark,
-        lambda: stages.build_event_log(raw, outputs, batch, rules),
-        lambda: stages.audit_sources(raw, outputs, batch),
-    )
-    return log
+    return stages.build_audited_log(RawTables.from_tables(spark, data_dir), OutputFolder(spark, output_dir), rules)
