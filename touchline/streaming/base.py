@@ -21,6 +21,10 @@ _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted disk a plain rename is atomic. Spark's default starts several helper processes for every file instead.
+_RENAMING_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_MOUNTED_CHECKPOINTS = {"spark.sql.streaming.checkpointFileManagerClass": _RENAMING_MANAGER}
+
 
 class StreamJob(ABC):
     """A job that can be stopped at any point and started again, losing and repeating nothing."""
@@ -56,10 +60,7 @@ class StreamJob(ABC):
         arrivals = source.option("maxFileAge", "36500d").parquet(self.arrivals_dir)
         writer = self.writer(arrivals).option("checkpointLocation", self._checkpoint_dir())
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        settings = {key: self.spark.conf.get(key, value) for key, value in _ON_DISK_STATE.items()}
-        if state_partitions:
-            settings[SHUFFLE_PARTITIONS] = str(state_partitions)
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, self._settings(state_partitions)):
             # The query copies the session's settings as it starts.
             return writer.start()
 
@@ -67,6 +68,15 @@ class StreamJob(ABC):
         """Process everything that has arrived, and stop."""
         self.start(state_partitions=state_partitions).awaitTermination()
 
+    def _settings(self, state_partitions: int | None) -> dict[str, str]:
+        """The settings that the query starts with. What the session already sets wins over the defaults."""
+        is_mounted = StoragePath(self.spark, self.outputs.root).qualified().startswith("file:")
+        defaults = _ON_DISK_STATE | (_MOUNTED_CHECKPOINTS if is_mounted else {})
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        if state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(state_partitions)
+        return settings
+
     def _checkpoint_dir(self) -> str:
         folder = self.outputs.path(f"checkpoints/{self.name}")
         if not StoragePath(self.spark, folder).exists() and self._has_output():
