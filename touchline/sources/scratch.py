@@ -9,10 +9,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import ConfigurationError
-from touchline.session import is_single_machine
+from touchline.session import is_single_machine, session_settings
 from touchline.sources.filesystem import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,11 +47,44 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Unlike a checkpoint, the table can be pruned by column and partition, and the planner knows its true size.
     """
-    spark = rows.sparkSession
-    path = f"{_temporary_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _temporary_path(rows.sparkSession), partition_by)
+
+
+class Workspace:
+    """The intermediate tables of one job, each of which can be removed as soon as the job is done with it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like ``materialize``, but the table lasts no longer than the workspace."""
+        path = _temporary_path(self._spark)
+        table = _stored(rows, path, partition_by)
+        self._paths[table] = path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned."""
+        for table in tables:
+            StoragePath(self._spark, self._paths.pop(table)).remove()
+
+    def clear(self) -> None:
+        self.drop(*self._paths)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace for the length of a block. What has to outlast the block must be materialized inside it.
+
+    A stored table makes the shuffles behind it useless, so within the block Spark frees their disk space at once.
+    """
+    tables = Workspace(spark)
+    with session_settings(spark, _DROP_FINISHED_SHUFFLES):
+        try:
+            yield tables
+        finally:
+            tables.clear()
 
 
 @contextmanager
@@ -62,6 +96,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _temporary_path(spark: SparkSession) -> str:
+    return f"{_temporary_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
 @cache
 def _temporary_folder(spark: SparkSession, parent: str) -> str:
     return StoragePath(spark, parent).new_temporary_folder()
