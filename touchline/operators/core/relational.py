@@ -46,13 +46,22 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 def expanding_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], piece_size: int = 256) -> DataFrame:
     """An inner join in which both sides have many rows per key, salted so that no task writes a whole large key.
 
-    The rows of a key are hashed into pieces of about ``piece_size``, and its rows of ``table`` go to every piece.
+    On either side, the rows of a key are hashed into pieces of about ``piece_size``. Every two pieces meet separately.
     """
-    pieces = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_size).alias("_pieces"))
-    left = join_on(rows, pieces, keys, "inner").withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), "_pieces"))
-    right = join_on(table, pieces, keys, "inner").withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
-    salted = [*keys, "_piece"]
-    return spread(left.drop("_pieces"), *salted).join(right.drop("_pieces"), salted).drop("_piece")
+    tagged = rows.select(*keys, F.lit(True).alias("_is_left")).union(table.select(*keys, F.lit(False)))
+    pieces = tagged.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_is_left) / {piece_size}) AS _left"),
+        F.expr(f"ceil(count_if(NOT _is_left) / {piece_size}) AS _right"),
+    )
+
+    def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = join_on(side, pieces.where("_left > 0 AND _right > 0"), keys, "inner")
+        hashed = counted.withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        return hashed.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+
+    cell = [*keys, "_left", "_right"]
+    joined = spread(in_cells(rows, "_left", "_right"), *cell).join(in_cells(table, "_right", "_left"), cell)
+    return joined.drop("_left", "_right")
 
 
 def repeat_rows(rows: DataFrame, times: Column, chunk_size: int = 10_000) -> DataFrame:
