@@ -10,7 +10,9 @@ import operator
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,10 +61,12 @@ class RandomnessModel:
     min_bits: float = 10.0
     min_bits_per_character: float = 0.4
 
+    @cached_property
+    def _table(self) -> Column:
+        return F.lit(np.array(self.step_bits))
+
     def log_likelihood_ratio(self, token: Column) -> Column:
-        # One text constant that Spark folds into an array plans far quicker than thousands of literals.
-        bits = F.split(F.lit(",".join(map(repr, self.step_bits))), ",").cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + bits[step])
+        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + self._table[step])
 
     def is_random(self, token: Column) -> Column:
         needed = F.greatest(F.lit(self.min_bits), F.length(token) * self.min_bits_per_character)
