@@ -134,16 +134,17 @@ def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
     def run(batch: pa.RecordBatch) -> tuple:
         tokens, offsets = shingles(folded_words(batch["text"]), rules.shingle_words)
         found = []
-        for multiplier in multipliers:
+        for number, multiplier in enumerate(multipliers):
             hashes = tokens * multiplier
             row, node, start, end = compact_windows(hashes >> 32, offsets, rules.min_tokens)
             far, near = np.minimum(node - start, rules.min_tokens - 1), np.maximum(node + rules.min_tokens - end, 0)
-            found.append(np.stack([row, hashes[node].view(np.int64), node - offsets[row], far, near]))
+            signature = hashes[node].view(np.int64)
+            found.append(np.stack([row, np.full_like(row, number), signature, node - offsets[row], far, near]))
         found = np.concatenate(found, axis=1)
         row, *columns = found.take(np.argsort(found[0], kind="stable"), axis=1)
         return batch["doc_id"].take(row), *columns
 
-    return map_batches(rows, run, "doc_id long, signature long, place int, far int, near int")
+    return map_batches(rows, run, "doc_id long, hash_no int, signature long, place int, far int, near int")
 
 
 def _earliest_holders(windows: DataFrame) -> DataFrame:
@@ -160,13 +161,13 @@ def _wanted_blocks(matched: DataFrame, rules: PassageRules) -> DataFrame:
     """
     origins = matched.where("doc_id = source").groupBy("signature").agg(F.min("place").alias("origin"))
     matches = join_on(matched.where("doc_id > source"), origins, ["signature"], "inner").selectExpr(
-        "doc_id", "struct(place - far AS first, place - near AS last, source, origin - place AS shift) AS match"
+        "doc_id", "struct(place - far AS first, place - near AS last, source, origin - place AS shift, hash_no) AS match"
     )
     gathered = matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("match").alias("matches"))
 
     def run(batch: pa.RecordBatch) -> tuple:
         values, offsets = unlisted(batch["matches"])
-        first, last, source, shift = (column.to_numpy().astype(np.int64) for column in values.flatten())
+        first, last, source, shift, _ = (column.to_numpy().astype(np.int64) for column in values.flatten())
         row = owners(offsets)
         points, index = np.unique(np.concatenate([(row << 32) + first, (row << 32) + last + 1]), return_inverse=True)
         opens, closes = index.reshape(2, -1)
