@@ -112,6 +112,7 @@ def test_quoted_text_survives_as_a_sql_literal(spark):
 def test_only_one_complete_value_is_json(spark):
     valid = ['{"a": 1}', " [1] ", "null", "7"]
     invalid = ["", " ", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}}', '1, "b": 2', "{'a': 1}", "NaN", "<p>"]
+    invalid += ['1],"z":[1', '1],"_closed":true} junk', "1}} junk", '1},"_members":{"a":2', '1,"a']
     parsed = json_values.with_json(frame(spark, "body string", zip(valid + invalid)), "body", VariantType())
     assert in_order(parsed.where("is_json"), "body") == valid
 

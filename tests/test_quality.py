@@ -6,9 +6,12 @@ from datetime import UTC, timedelta
 
 import pytest
 
-from tests.support import event_log, frame, in_order, log_row, run_sql, values_of
+from tests.support import document, documents, event_log, frame, in_order, log_row, run_sql, values_of
 from touchline import Rules, schemas
+from touchline.operators.feeds.rejects import inspect_documents
+from touchline.operators.model.teams import dim_team
 from touchline.operators.quality import profiles, report
+from touchline.operators.quality.checks import validated_log
 from touchline.queries import quality
 from touchline.sources.tables import read_table
 
@@ -94,6 +97,37 @@ def test_each_fault_fails_its_own_check(spark):
     assert failed["team_id_exists_when_needed"].detail.endswith(", ".join(f"T{n:02d}" for n in range(10)))
 
 
+def test_every_invalid_type_is_named_however_many_there_are(spark):
+    types = [f"TYPE_{n:04d}" for n in range(1200)]
+    results = _results(spark, _tables(spark, event_log=[log_row(name, "E") for name in types]))
+    assert results.where("check_name = 'event_type_valid'").first().detail.endswith(", ".join(types))
+
+
+def test_text_that_closes_its_brackets_too_early_is_not_json(spark):
+    # Both texts are made up for the test.
+    forged = ['{"team_id":"X"}],"z":[1', '{"team_id":"X"}],"_closed":true} junk']
+    log = event_log(spark, [log_row("TEAM_REGISTERED", "X", text=text) for text in forged])
+    assert dim_team(log).isEmpty()
+    assert in_order(validated_log(log, dim_team(log)), "error_reason") == ["bad_payload"] * 2
+    landed = documents(spark, *[document(n, "api_football", "teams", text) for n, text in enumerate(forged)])
+    assert in_order(inspect_documents(landed), "reason") == ["unparseable"] * 2
+
+
+def test_the_profile_counts_a_row_once_per_key_whatever_repeats_inside_it(spark):
+    texts = [
+        '{"b":1,"n":{"k":1,"k":2}}', '{"a":1,"a":2}', '{"a":true,"a":"1","b":1e999,"\\"":[],"n":null}', "[1]", '{"a":"'
+    ]
+    profile = profiles.payload_profile(event_log(spark, [log_row("RED_CARD", "E", text=text) for text in texts]))
+    assert values_of(profile, "payload_key", "value_type", "row_count") == [
+        ('"', "array", 1),
+        ("a", "number", 1),
+        ("a", "string", 1),
+        ("b", "number", 2),
+        ("n", "null", 1),
+        ("n", "object", 1),
+    ]
+
+
 def test_a_missing_column_fails_its_check_without_stopping_the_others(spark):
     tables = {name: table.drop("source_name", "points") for name, table in _tables(spark).items()}
     results = dict(in_order(_results(spark, tables), "check_name", "violations"))

@@ -1,34 +1,94 @@
 """Strict JSON parsing, and tolerant reading of the values inside."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType, MapType
 
 from touchline.functions.text import WHITE_SPACE, ColumnOrName
-from touchline.schemas import FLAG, TEXT, struct_of
+from touchline.schemas import TEXT, struct_of
+
+MEMBERS = MapType(TEXT, TEXT)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_malformed"}
+_UNGUESSABLE_KEY = uuid4().hex[:12]
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
-def with_json(rows: DataFrame, text: str, value_type: DataType) -> DataFrame:
-    """Parse the column ``text`` into ``json``, and tell in ``is_json`` whether it was exactly one such value.
+def with_json(rows: DataFrame, text: ColumnOrName, value_type: DataType) -> DataFrame:
+    """Parse ``text`` into ``json``, and tell in ``is_json`` whether it was exactly one such value.
 
-    Spark's parsers stop after the first value and ignore what follows it. Parsing the text as the contents of a list
-    inside an object makes them read to the end. The parse sits in a generator because the optimizer would otherwise
-    repeat it inside every filter on the result.
+    Spark's parsers stop after the first value and ignore what follows it. So the text is parsed as the first of two
+    members of an object. Text that adds a member or closes the object changes the list of keys, and cannot restore
+    it, because the keys are drawn at random when the job starts. The parse sits in a generator because the optimizer
+    would otherwise repeat it inside every filter on the result.
     """
-    enclosed = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
-    parsed = F.from_json(enclosed, struct_of(_values=ArrayType(value_type), _closed=FLAG, _malformed=TEXT), _STRICT)
-    complete = "(_closed AND _malformed IS NULL AND size(_values) = 1) IS TRUE"
+    key = _UNGUESSABLE_KEY
+    enclosed = F.concat(F.lit(f'{{"_members":{{"{key}":'), text, F.lit(f',"{key}":null}}}}'))
+    parsed = F.from_json(enclosed, struct_of(_members=MapType(TEXT, value_type), _malformed=TEXT), _STRICT)
+    complete = f"(_malformed IS NULL AND map_keys(_members) = array('{key}', '{key}')) IS TRUE"
     return (
         rows.select("*", F.inline(F.array(parsed)))
-        .selectExpr("*", f"{complete} AS is_json", f"CASE WHEN {complete} THEN get(_values, 0) END AS json")
-        .drop("_values", "_closed", "_malformed")
+        .selectExpr("*", f"{complete} AS is_json", f"CASE WHEN {complete} THEN _members['{key}'] END AS json")
+        .drop("_members", "_malformed")
     )
 
 
+def with_members(rows: DataFrame, text: str) -> DataFrame:
+    """One row per top-level ``key`` of each text that is a complete JSON object, with ``value_type`` and ``value``.
+
+    The type is string, number, boolean, null, array or object. The value is a string's content, and otherwise JSON.
+    Of a repeated key, the last value counts.
+    """
+    parsed = with_json(rows, _with_marked_strings(text), MEMBERS)
+    members = parsed.select(*rows.columns, F.inline(_last_of_each_key(F.map_entries("json"))).alias("key", "marked"))
+    value_type = """CASE left(coalesce(marked, 'n'), 1)
+        WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END AS value_type"""
+    value = "IF(value_type = 'string', substr(marked, 2), marked) AS value"
+    return members.selectExpr("*", value_type, value).withColumn("key", F.expr("substr(key, 2)")).drop("marked")
+
+
+def overlay(base: Column, changes: Column, ignoring: Sequence[str]) -> Column:
+    """One JSON object with sorted keys from two valid ones. A member of ``changes`` wins unless it is null."""
+    wanted = F.filter(_members_as_json(changes), lambda member: ~member["key"].isin(*ignoring))
+    filled = F.filter(wanted, lambda member: member["value"] != "null")
+    members = F.sort_array(_last_of_each_key(F.concat(wanted, _members_as_json(base), filled)))
+    written = F.transform(members, lambda member: F.concat(_string_literal(member["key"]), F.lit(":"), member["value"]))
+    return F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))
+
+
+def _with_marked_strings(text: ColumnOrName) -> Column:
+    """Start every string with an ``s``, so that ``"2"`` still differs from ``2`` when both are read as text."""
+    return F.regexp_replace(text, _STRING_LITERAL, '"s$1')
+
+
+def _members_as_json(text: Column) -> Column:
+    def member(entry: Column, marked: Column) -> Column:
+        value = F.when(marked.startswith("s"), _string_literal(entry["value"])).otherwise(entry["value"])
+        return F.struct(entry["key"].alias("key"), F.coalesce(value, F.lit("null")).alias("value"))
+
+    marked_values = F.map_values(F.from_json(_with_marked_strings(text), MEMBERS))
+    return F.zip_with(F.map_entries(F.from_json(text, MEMBERS)), marked_values, member)
+
+
+def _string_literal(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    def reduced(all_entries: Column) -> Column:
+        keys = all_entries["key"]
+        places_from_end = F.transform(keys, lambda key: F.array_position(F.reverse(keys), key))
+        is_last = F.transform(places_from_end, lambda from_end, place: from_end + place == F.size(keys))
+        last = F.array_compact(F.zip_with(is_last, all_entries, lambda stays, entry: F.when(stays, entry)))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), all_entries).otherwise(last)
+
+    return F.transform(F.array(entries), reduced)[0]
+
+
 def to_payload(columns: Iterable[str]) -> Column:
     """A JSON object of the named columns, with sorted keys and nulls written out."""
     return F.to_json(F.struct(*sorted(columns)), {"ignoreNullFields": "false"})
@@ -69,16 +129,3 @@ def integer_at(column: str, path: str) -> Column:
                 ELSE try_cast({node} AS INT)
             END"""
     )
-
-
-def json_type(value: ColumnOrName) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )

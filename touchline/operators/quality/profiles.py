@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.functions.json_values import json_type, with_json
+from touchline.functions.json_values import with_members
 from touchline.functions.times import parse_instant, utc_month
 from touchline.operators.core.relational import add_up, listed
 from touchline.operators.model.matches import match_reports, ranked_reports
-from touchline.schemas import SOURCE_CONTRIBUTION, TEXT
+from touchline.schemas import SOURCE_CONTRIBUTION
 from touchline.vocabulary import IN_MATCH_TYPES
 
 COMPARED_FIELDS = (
@@ -81,9 +80,8 @@ def source_coverage(log: DataFrame) -> DataFrame:
 def payload_profile(log: DataFrame) -> DataFrame:
     """Every top-level payload key and JSON type per source and event type, with when it was first and last seen."""
     return (
-        with_json(log, "payload_json", MapType(TEXT, VariantType()))
-        .select("source_name", "event_type", "ingestion_timestamp", F.explode("json").alias("payload_key", "value"))
-        .groupBy("source_name", "event_type", "payload_key", json_type("value").alias("value_type"))
+        with_members(log, "payload_json")
+        .groupBy("source_name", "event_type", F.col("key").alias("payload_key"), "value_type")
         .agg(
             F.count("*").alias("row_count"),
             F.min("ingestion_timestamp").alias("first_seen"),

@@ -35,9 +35,8 @@ REPORT_SCHEMA = struct_of(
     row_counts=MapType(TEXT, LONG),
 )
 
-# How many offenders a check's detail names. The violations table always has all of them.
+# A check's detail names every invalid type or status, and this many other offenders. The violations table has them all.
 _EXAMPLES = 10
-_VOCABULARY_EXAMPLES = 500
 _VOCABULARY_CHECKS = ("event_type_valid", "api_matches_have_canonical_status")
 
 
@@ -90,21 +89,18 @@ def _failed_normalization(runs: DataFrame) -> DataFrame:
 
 
 def check_results(violations: DataFrame) -> DataFrame:
-    """One ``(check_name, passed, violations, detail)`` row for every check. Reads ``violations`` twice."""
+    """One ``(check_name, passed, violations, detail)`` row for every check. ``violations`` is read several times."""
     counts = violations.groupBy("check_name").agg(F.count("*").alias("violations"))
-    examples = (
-        violations.select("check_name", "example")
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("check_name").orderBy("example")))
-        .where(F.col("place") <= _VOCABULARY_EXAMPLES)
-        .where(F.col("check_name").isin(*_VOCABULARY_CHECKS) | (F.col("place") <= _EXAMPLES))
-    )
+    distinct = violations.select("check_name", "example").distinct()
+    names_all = F.col("check_name").isin(*_VOCABULARY_CHECKS)
+    place = F.row_number().over(Window.partitionBy("check_name").orderBy("example"))
+    first_few = distinct.where(~names_all).withColumn("place", place).where(F.col("place") <= _EXAMPLES)
     names = listed(violations.sparkSession, "check_name", CHECK_NAMES)
     total = F.coalesce(F.sum("violations"), F.lit(0))
     named = F.array_join(F.sort_array(F.collect_list("example")), ", ")
     detail = F.when(total == 0, "No violations").otherwise(F.format_string("%d found, starting with: %s", total, named))
     return (
-        union_all([names, counts, examples])
+        union_all([names, counts, first_few, distinct.where(names_all)])
         .groupBy("check_name")
         .agg((total == 0).alias("passed"), total.alias("violations"), detail.alias("detail"))
     )
