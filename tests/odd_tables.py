@@ -18,8 +18,10 @@ _ODD_INTEGERS = (None, -1, 0, 7, 2**31 - 1)
 _ODD_TIMES = ("2026-02-30T10:00:00Z", "2026-03-01T24:00:00Z", "2026-03-01T10:00:00Z\n", "2021-02-29", "2020-1-5")
 _BROKEN_JSON = ("", "null", "[]", "{}", "7", '{"match_id": "M-0"} trailing', '{"team_id": "ORV0"', "{'team_id': 'X'}")
 _ODD_NODES = (None, 7, "n/a", " None ", [], {}, [[1]], "\xa0padded\n")
+_ENVELOPE = ("event_id", "entity_id", "entity_type", "event_type", "batch_id", "schema_version", "source_name")
 _UNTOUCHED = {
-    "event_log": ("event_id", "entity_id", "entity_type", "event_type", "batch_id", "schema_version", "source_name"),
+    "event_log": _ENVELOPE,
+    "knockout_log": _ENVELOPE,
     "landed_documents": ("source_name", "dataset", "doc_kind", "file_path"),
     "ingestion_runs": ("run_id", "batch_id", "source_name", "status"),
 }

@@ -1,7 +1,9 @@
 """Markers, small control files and file metadata, on whichever file system Spark itself reads and writes."""
 
+import re
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -25,14 +27,6 @@ class StoragePath:
         """Whether this is a file, or a folder of files, with at least one byte in it."""
         return self.exists() and self._fs.getContentSummary(self._path).getLength() > 0
 
-    def row_group_sizes(self, at_most: int) -> list[int]:
-        """The uncompressed bytes of the first row groups of a Parquet file; none if this is a folder."""
-        if not self._fs.isFile(self._path):
-            return []
-        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        groups = reader.readFooter(self._fs.getConf(), self._path).getBlocks()
-        return [groups.get(index).getTotalByteSize() for index in range(min(groups.size(), at_most))]
-
     def child_names(self) -> list[str]:
         """The sorted names in this folder, leaving out hidden ones; none if the folder is missing."""
         if not self.exists():
@@ -60,6 +54,10 @@ class StoragePath:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"Could not create {self.qualified()}")
 
+    def move_to(self, target: str) -> None:
+        if not self._fs.rename(self._path, self._hadoop_path(target)):
+            raise OSError(f"Could not move {self.qualified()} to {target}")
+
     def remove(self) -> None:
         """Remove this folder. Only for folders that the caller itself created in this run."""
         self._fs.delete(self._path, True)
@@ -70,3 +68,11 @@ class StoragePath:
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
         return folder.toString()
+
+
+def open_storage(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system that holds a Spark path, and the path within it, for use inside tasks."""
+    location = StoragePath(spark, path).qualified()
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", location)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 class Workspace:
-    """The intermediate tables of one job, each of which can be removed as soon as the job is done with it."""
+    """The intermediate tables of a ``with`` block. What has to outlast the block must be written inside it."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -69,22 +70,21 @@ class Workspace:
         for table in tables:
             StoragePath(self._spark, self._paths.pop(table)).remove()
 
-    def clear(self) -> None:
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
         self.drop(*self._paths)
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A workspace for the length of a block. What has to outlast the block must be materialized inside it.
+    """A ``Workspace`` in which Spark also frees the shuffles behind a table as soon as the table is stored.
 
-    A stored table makes the shuffles behind it useless, so within the block Spark frees their disk space at once.
+    That is a setting of the session, so this is for jobs that do not run beside others.
     """
-    tables = Workspace(spark)
-    with session_settings(spark, _DROP_FINISHED_SHUFFLES):
-        try:
-            yield tables
-        finally:
-            tables.clear()
+    with session_settings(spark, _DROP_FINISHED_SHUFFLES), Workspace(spark) as tables:
+        yield tables
 
 
 @contextmanager

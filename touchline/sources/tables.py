@@ -16,19 +16,16 @@ INPUT_SCHEMAS = {
     "archive_players": schemas.ARCHIVE_PLAYERS,
     "archive_matches": schemas.ARCHIVE_MATCHES,
     "event_log": schemas.EVENT_LOG,
+    "knockout_log": schemas.EVENT_LOG,
     "ingestion_runs": schemas.INGESTION_RUNS,
 }
 
-# For the tables that hold JSON, how much of it takes a task long enough to be worth a shuffle.
-_JSON_BYTES_PER_TASK = {"event_log": 16 << 20, "landed_documents": 1 << 20}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, or else ``<name>.csv``, with the table's declared schema."""
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if (stored := StoragePath(spark, parquet)).exists():
-        rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(parquet)
-        return _dealt_out(rows, stored, _JSON_BYTES_PER_TASK[name]) if name in _JSON_BYTES_PER_TASK else rows
+    if StoragePath(spark, parquet).exists():
+        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(parquet)
     if StoragePath(spark, csv).exists():
         return read_csv_by_header(spark, csv, INPUT_SCHEMAS[name])
     raise SourceError(f"{data_dir} has neither {name}.parquet nor {name}.csv")
@@ -37,14 +34,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def _dealt_out(rows: DataFrame, stored: StoragePath, bytes_per_task: int) -> DataFrame:
-    """Shuffle a single file that has far fewer row groups than there are cores, as Spark cannot split a row group.
-
-    Filters and column pruning still reach the scan. A folder of files is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    row_groups = stored.row_group_sizes(at_most=cores)
-    tasks = min(cores, sum(row_groups) // bytes_per_task)
-    return rows.repartition(tasks) if tasks > 2 * len(row_groups) else rows
