@@ -1,5 +1,6 @@
 """Ratings against exact solutions, and models against their baselines on held-out matches."""
 
+import math
 from collections import defaultdict
 from datetime import UTC, date, datetime
 from random import Random
@@ -123,6 +124,33 @@ def test_absurd_scores_still_give_proper_probabilities(spark):
     assert all(0 < chance < 1 for row in chances for chance in row)
 
 
+def test_outcome_chances_equal_a_sum_over_all_scores_for_any_means(spark):
+    means = [(1e-8, 1e-8), (1.4, 1.1), (0.2, 7.0), (20.0, 10.0), (310.0, 300.0), (400.0, 1.0)]
+    strengths = [(f"{side}{n}", mean, 1.0) for n, pair in enumerate(means) for side, mean in zip("ha", pair)]
+    model = GoalsModel(
+        frame(spark, "team_id string, attack double, defence double", strengths),
+        frame(spark, "matches long, home_mean double, away_mean double", [(10**6, 1.0, 1.0)]),
+    )
+    matches = frame(spark, RESULTS, [_result(n, 2021, f"h{n}", f"a{n}", 0, 0) for n in range(len(means))])
+    found = values_of(model.outcome_probabilities(matches), "match_id", "p_home", "p_draw", "p_away")
+    for pair, (_, *chances) in zip(means, found):
+        scores = np.outer(
+            *([math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(700)] for mean in pair)
+        )
+        exact = np.array([np.tril(scores, -1).sum(), scores.trace(), np.triu(scores, 1).sum()])
+        assert chances == pytest.approx(0.999 * exact + 0.001 / 3, abs=1e-9)
+
+
+def test_the_goals_fit_goes_on_until_its_equations_hold(spark):
+    results = frame(spark, RESULTS, _season())
+    model = GoalsModel.fit(results, tolerance=1e-5)
+    conceded = model.expected_goals(results).groupBy(F.col("opponent_id").alias("team_id")).sum(
+        "scored", "expected_goals"
+    )
+    for _, goals, expected, _, defence in in_order(conceded.join(model.strengths, "team_id")):
+        assert expected + 8 * defence == pytest.approx(goals + 8, rel=1e-4)
+
+
 def test_in_play_chances_beat_the_share_of_home_wins(spark, medium_dir, outputs):
     predictions = forecasts.in_play_win_model(spark, medium_dir, outputs.root).toPandas()
     log_loss = -np.mean(np.log(np.where(predictions.home_won, predictions.p_home_win, 1 - predictions.p_home_win)))

@@ -6,6 +6,8 @@ its own attack, times the leakiness of the other side's defence.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +16,18 @@ from pyspark.sql import functions as F
 from touchline.operators.core.relational import join_on
 from touchline.operators.model.matches import match_sides
 from touchline.sources.outputs import OutputFolder
-from touchline.sources.scratch import checkpoint, materialize
+from touchline.sources.scratch import Workspace, checkpoint, materialize
 
 OUTCOMES = ("home", "draw", "away")
 
 # Sums of doubles depend on their order in the last digits. Dropping those makes a refit give the same model.
 _DECIMALS = 8
 
-# Outcome probabilities add up the scores to this many goals a side, which covers means up to half as many.
-_MAX_GOALS = 20
+# Beyond this many standard deviations, a probability is zero to the precision of a double.
+_CERTAIN = 12
+_QUADRATURE_POINTS = 64
+
+DEFAULT_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -33,10 +38,11 @@ class GoalsModel:
     league: DataFrame
 
     @classmethod
-    def fit(cls, results: DataFrame, prior_goals: float = 8.0, sweeps: int = 2) -> GoalsModel:
+    def fit(cls, results: DataFrame, prior_goals: float = 8.0, tolerance: float = DEFAULT_TOLERANCE) -> GoalsModel:
         """Fit attack and defence in turn, each as goals seen over goals expected given the other.
 
         ``prior_goals`` is added to both, which keeps a team with few matches close to the average factor of 1.
+        The fit ends when a sweep changes the factors by less than ``tolerance``, relatively and in root mean square.
         """
         pairings = materialize(
             match_sides(results)
@@ -52,18 +58,22 @@ class GoalsModel:
 
         def refit(key: str, given: DataFrame, given_key: str) -> DataFrame:
             factor = (F.sum("goals") + prior_goals) / (F.sum(F.col("par") * F.col("factor")) + prior_goals)
-            return join_on(pairings, given, [given_key], "inner").groupBy(key).agg(factor.alias("factor"))
-
-        defence = pairings.select("opponent_id", F.lit(1.0).alias("factor")).distinct()
-        for _ in range(sweeps - 1):
-            defence = refit("opponent_id", refit("team_id", defence, "opponent_id"), "team_id")
-        attack = checkpoint(refit("team_id", defence, "opponent_id"))
-        defence = refit("opponent_id", attack, "team_id").withColumnRenamed("opponent_id", "team_id")
-        settled = F.greatest(F.round("factor", _DECIMALS), F.lit(10.0**-_DECIMALS))
-        strengths = attack.select("team_id", settled.alias("attack")).join(
-            defence.select("team_id", settled.alias("defence")), "team_id"
-        )
-        return cls(strengths, league)
+            given = given.selectExpr(f"team_id AS {given_key}", "factor")
+            by_team = join_on(pairings, given, [given_key], "inner").groupBy(F.col(key).alias("team_id"))
+            return by_team.agg(factor.alias("factor"))
+
+        with Workspace(results.sparkSession) as work:
+            defence = work.store(pairings.select("team_id", F.lit(1.0).alias("factor")).distinct())
+            change = math.inf
+            while change >= tolerance:
+                earlier = defence
+                refitted = refit("opponent_id", refit("team_id", earlier, "opponent_id"), "team_id")
+                defence = work.store(refitted.join(earlier.selectExpr("team_id", "factor AS earlier"), "team_id"))
+                work.drop(earlier)
+                change = defence.selectExpr("sqrt(avg(pow(ln(factor / earlier), 2)))").first()[0] or 0.0
+            settled = F.greatest(F.round("factor", _DECIMALS), F.lit(10.0**-_DECIMALS))
+            attack = refit("team_id", defence, "opponent_id").select("team_id", settled.alias("attack"))
+            return cls(materialize(attack.join(defence.select("team_id", settled.alias("defence")), "team_id")), league)
 
     def save(self, outputs: OutputFolder) -> None:
         outputs.write("goals_model/strengths", self.strengths)
@@ -91,20 +101,9 @@ class GoalsModel:
             F.expr("max_by(expected_goals, is_home) AS home_mean"),
             F.expr("min_by(expected_goals, is_home) AS away_mean"),
         )
-        odds = means.withColumns({"home_odds": _goal_odds("home_mean"), "away_odds": _goal_odds("away_mean")})
-        weights = odds.withColumns(
-            {
-                "p_home": _odds_of_more("home_odds", "away_odds"),
-                "p_draw": _total(F.zip_with("home_odds", "away_odds", lambda home, away: home * away)),
-                "p_away": _odds_of_more("away_odds", "home_odds"),
-            }
-        )
-        whole = F.expr("p_home + p_draw + p_away")
-        blended = [
-            ((1 - doubt) * F.col(f"p_{outcome}") / whole + doubt / len(OUTCOMES)).alias(f"p_{outcome}")
-            for outcome in OUTCOMES
-        ]
-        return weights.select(*matches.columns, *blended)
+        chances = _with_outcome_chances(means)
+        blended = [((1 - doubt) * F.col(f"p_{name}") + doubt / len(OUTCOMES)).alias(f"p_{name}") for name in OUTCOMES]
+        return chances.select(*matches.columns, *blended)
 
     def goal_deviance(self, predictions: DataFrame) -> DataFrame:
         """The mean Poisson deviance of ``expected_goals`` rows, next to that of always predicting the training mean."""
@@ -155,15 +154,25 @@ def _venue_mean(league: DataFrame) -> Column:
     return F.when(F.col("is_home"), figures.home_mean).otherwise(figures.away_mean)
 
 
-def _goal_odds(mean: str) -> Column:
-    """Poisson probabilities of 0 to ``_MAX_GOALS`` goals, up to a common factor."""
-    capped = F.least(mean, F.lit(_MAX_GOALS / 2))
-    return F.transform(F.sequence(F.lit(0), F.lit(_MAX_GOALS)), lambda goals: F.pow(capped, goals) / F.factorial(goals))
+def _with_outcome_chances(means: DataFrame) -> DataFrame:
+    """Add the chances that the home side's Poisson goals exceed, equal or fall short of the away side's.
 
+    They come from inverting the characteristic function of the goal difference by the midpoint rule, over the angles
+    at which it is not negligible. Unlike a sum over scores, that takes the same few terms for means of any size.
+    """
+    margin, variance = F.expr("home_mean - away_mean"), F.expr("home_mean + away_mean")
+    step = F.least(F.pi(), _CERTAIN / F.sqrt(variance)) / _QUADRATURE_POINTS
 
-def _odds_of_more(own: str, other: str) -> Column:
-    return _total(F.transform(own, lambda odds, goals: odds * _total(F.slice(other, 1, goals))))
+    def integral(wave: Callable[[Column, Column], Column]) -> Column:
+        def add(total: Column, point: Column) -> Column:
+            angle = (point - 0.5) * step
+            return total + F.exp(-2 * variance * F.sin(angle / 2) ** 2) * wave(margin * F.sin(angle), angle)
 
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_QUADRATURE_POINTS)), F.lit(0.0), add) * step / F.pi()
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    is_open = F.abs(margin) < _CERTAIN * F.sqrt(variance)
+    lead = F.when(is_open, integral(lambda phase, angle: F.sin(phase) / F.tan(angle / 2))).otherwise(F.signum(margin))
+    draw = F.when(is_open, integral(lambda phase, _: F.cos(phase))).otherwise(0.0)
+    return means.withColumns({"lead": lead, "p_draw": draw}).selectExpr(
+        "*", "(1 - p_draw + lead) / 2 AS p_home", "(1 - p_draw - lead) / 2 AS p_away"
+    )

@@ -5,32 +5,38 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.forecasts.goals import GoalsModel
+from touchline.operators.forecasts.goals import DEFAULT_TOLERANCE, GoalsModel
 from touchline.operators.forecasts.in_play import InPlayModel, match_states
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.scratch import checkpoint
 
 
-def forecast_goals(results: DataFrame, cutoff: date, outputs: OutputFolder) -> DataFrame:
+def forecast_goals(
+    results: DataFrame, cutoff: date, outputs: OutputFolder, tolerance: float = DEFAULT_TOLERANCE
+) -> DataFrame:
     """Each side's expected goals in the matches from ``cutoff`` on."""
-    model, later = _train_goals_model(results, cutoff, outputs)
+    model, later = _train_goals_model(results, cutoff, outputs, tolerance)
     predictions = outputs.write("goal_predictions", model.expected_goals(later))
     outputs.write("goal_prediction_report", model.goal_deviance(predictions))
     return predictions
 
 
-def forecast_outcomes(results: DataFrame, cutoff: date, outputs: OutputFolder) -> DataFrame:
+def forecast_outcomes(
+    results: DataFrame, cutoff: date, outputs: OutputFolder, tolerance: float = DEFAULT_TOLERANCE
+) -> DataFrame:
     """The chances of a home win, a draw and an away win in the matches from ``cutoff`` on."""
-    model, later = _train_goals_model(results, cutoff, outputs)
+    model, later = _train_goals_model(results, cutoff, outputs, tolerance)
     predictions = outputs.write("outcome_predictions", model.outcome_probabilities(later))
     outputs.write("outcome_prediction_report", model.outcome_log_loss(predictions))
     return predictions
 
 
-def _train_goals_model(results: DataFrame, cutoff: date, outputs: OutputFolder) -> tuple[GoalsModel, DataFrame]:
+def _train_goals_model(
+    results: DataFrame, cutoff: date, outputs: OutputFolder, tolerance: float
+) -> tuple[GoalsModel, DataFrame]:
     results = checkpoint(results)
     is_past = F.col("match_date") < cutoff
-    GoalsModel.fit(results.where(is_past)).save(outputs)
+    GoalsModel.fit(results.where(is_past), tolerance=tolerance).save(outputs)
     return GoalsModel.load(outputs), results.where(~is_past)
 
 
