@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from touchline.operators.core.relational import join_on, union_all
 from touchline.operators.model.matches import match_sides
-from touchline.sources.scratch import materialize
+from touchline.session import SHUFFLE_PARTITIONS
+from touchline.sources.scratch import Workspace, cached, materialize
 
 AVERAGE_RATING = 1500.0
 
@@ -21,6 +22,9 @@ _FULL_YEAR_MATCHES = 10
 # Every team is credited with this many draws against an average opponent.
 _PRIOR_MATCHES = 2
 
+# The pairings against one opponent are kept in pieces of about this many, so that a busy team fills no single task.
+_PAIRINGS_PER_PIECE = 50_000
+
 
 def _result() -> Column:
     """1 for a win, 0 for a draw and -1 for a loss."""
@@ -86,9 +90,38 @@ def opponent_adjusted_ratings(results: DataFrame, tolerance: float = 1e-6) -> Da
         .agg((F.sum("matches") + _PRIOR_MATCHES).alias("weight"), (F.sum("net_wins") * _SCALE).alias("residual"))
         .withColumns({"rating": F.lit(AVERAGE_RATING), "direction": F.expr("residual / weight")})
     )
+    with Workspace(results.sparkSession) as work, cached(_by_opponent(pairings, state)) as laid_out:
+        solved = _solve(state, laid_out, tolerance, work).select("team_id", "weight", "rating")
+        ratings = _with_opponent_sum(solved, laid_out, "rating").selectExpr(
+            "team_id",
+            f"weight - {_PRIOR_MATCHES} AS matches_played",
+            "rating",
+            f"opponent_sum / (weight - {_PRIOR_MATCHES}) AS opponent_rating",
+        )
+        return materialize(ratings)
+
+
+def _pieces() -> Column:
+    return F.ceil(F.col("weight") / _PAIRINGS_PER_PIECE)
+
+
+def _by_opponent(pairings: DataFrame, state: DataFrame) -> DataFrame:
+    """The pairings as every pass joins them. Once cached, they stay in place, and only the teams' values travel."""
+    weights = state.selectExpr("team_id AS opponent_id", "weight")
+    piece = F.pmod(F.xxhash64("team_id"), _pieces()).alias("piece")
+    salted = join_on(pairings, weights, ["opponent_id"], "inner").select("opponent_id", piece, "team_id", "matches")
+    partitions = int(pairings.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return salted.repartition(partitions, "opponent_id", "piece").sortWithinPartitions("opponent_id", "piece")
+
+
+def _solve(state: DataFrame, pairings: DataFrame, tolerance: float, work: Workspace) -> DataFrame:
+    """Take conjugate-gradient steps. Each is stored, and removed once the next one is."""
+    used: list[DataFrame] = []
     while True:
-        state = materialize(_with_opponent_sum(state, pairings, "direction"))
-        state = state.withColumn("effect", F.expr("weight * direction - opponent_sum"))
+        stored = work.store(_with_opponent_sum(state, pairings, "direction"))
+        work.drop(*used)
+        used = [stored]
+        state = stored.withColumn("effect", F.expr("weight * direction - opponent_sum"))
         sums = state.selectExpr(
             "coalesce(max(abs(residual)), 0) AS worst",
             "sum(residual * residual / weight) AS size",
@@ -98,16 +131,10 @@ def opponent_adjusted_ratings(results: DataFrame, tolerance: float = 1e-6) -> Da
         ).first()
         # Every row of the system outweighs its other entries by the prior, which bounds the error by the residual.
         if sums.worst <= tolerance * _PRIOR_MATCHES:
-            break
+            return state
         step = sums.size / sums.curvature
         next_size = sums.size - 2 * step * sums.overlap + step**2 * sums.effect_size
         state = _advance(state, step, momentum=max(next_size, 0.0) / sums.size)
-    return _with_opponent_sum(state.select("team_id", "weight", "rating"), pairings, "rating").selectExpr(
-        "team_id",
-        f"weight - {_PRIOR_MATCHES} AS matches_played",
-        "rating",
-        f"opponent_sum / (weight - {_PRIOR_MATCHES}) AS opponent_rating",
-    )
 
 
 def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
@@ -124,7 +151,8 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
 
 def _with_opponent_sum(state: DataFrame, pairings: DataFrame, column: str) -> DataFrame:
     """Add to each team's row ``opponent_sum``: its opponents' values of ``column``, summed over its matches."""
-    values = state.selectExpr("team_id AS opponent_id", f"{column} AS value")
-    shares = join_on(pairings, values, ["opponent_id"], "inner").selectExpr("team_id", "matches * value AS share")
+    piece = F.explode(F.sequence(F.lit(0), _pieces() - 1))
+    values = state.select("team_id", piece, column).toDF("opponent_id", "piece", "value")
+    shares = pairings.join(values, ["opponent_id", "piece"]).selectExpr("team_id", "matches * value AS share")
     own = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "team_id"]
     return union_all([state, shares]).groupBy("team_id").agg(*own, F.sum("share").alias("opponent_sum"))
