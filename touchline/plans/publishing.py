@@ -1,5 +1,6 @@
 """Publishing a build to the catalog, with or without the quality gate."""
 
+from contextlib import nullcontext
 from functools import partial
 from hashlib import sha256
 
@@ -32,11 +33,13 @@ def private_layout(outputs: OutputFolder) -> CatalogLayout:
 def publish(outputs: OutputFolder, catalog: Catalog, mode: str = "overwrite") -> None:
     """Copy the twelve outputs of a build into the catalog and define the views, whatever the checks say.
 
-    Nothing is touched unless all twelve are ready. They are copies, so the next build cannot disturb readers.
+    Nothing is touched unless all twelve are ready. They are copies, so the next build cannot disturb readers. They
+    replace the earlier tables only once all are written. In the mode ``append`` each is added to its table instead.
     """
     tables = {name: outputs.read(name) for name in TABLE_LAYERS}
     catalog.create_schemas()
-    run_together(outputs.spark, *[partial(catalog.write, name, rows, mode) for name, rows in tables.items()])
+    with nullcontext("") if mode == "append" else catalog.release() as suffix:
+        run_together(outputs.spark, *[partial(catalog.write, name, rows, suffix) for name, rows in tables.items()])
     catalog.create_views()
 
 

@@ -1,9 +1,13 @@
 """The published outputs, as tables and views of a Spark catalog."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.config import CatalogLayout
+from touchline.config import Batch, CatalogLayout
 from touchline.errors import OutputNotReady
 from touchline.functions.text import quoted
 from touchline.operators.core.relational import union_all
@@ -49,8 +53,8 @@ class Catalog:
         self.spark = spark
         self._layout = layout
 
-    def full_name(self, name: str) -> str:
-        return f"{self._schema_name(_LAYERS[name])}.{_identifier(self._layout.table(name))}"
+    def full_name(self, name: str, suffix: str = "") -> str:
+        return f"{self._schema_name(_LAYERS[name])}.{_identifier(self._layout.table(name) + suffix)}"
 
     def _schema_name(self, layer: str) -> str:
         return ".".join(_identifier(part) for part in (self._layout.catalog, self._layout.schema(layer)) if part)
@@ -65,12 +69,50 @@ class Catalog:
         for name, query in _VIEW_QUERIES.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query.format(**tables)}")
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Publish a table. Overwriting replaces its schema as well as its rows."""
-        writer = rows.write.format(self._layout.table_format).mode(mode).option("overwriteSchema", mode == "overwrite")
+    @contextmanager
+    def release(self) -> Iterator[str]:
+        """Give a suffix under which to ``write`` all tables, and when the block ends give them their real names.
+
+        Readers see the earlier release until then, and go on seeing it if anything fails. The switch only renames.
+        """
+        suffix = f"_{Batch.now().stamp}_{uuid4().hex[:8]}"
+        replaced = f"{suffix}_replaced"
+        with ExitStack() as undo:
+            undo.callback(self._discard, suffix)
+            yield suffix
+            for name in TABLE_LAYERS:
+                if self.spark.catalog.tableExists(self.full_name(name)):
+                    self._rename(name, "", replaced)
+                    undo.callback(self._rename, name, replaced, "")
+                self._rename(name, suffix, "")
+                undo.callback(self._rename, name, "", suffix)
+            undo.pop_all()
+        self._drop_tables(replaced)
+
+    def write(self, name: str, rows: DataFrame, suffix: str = "") -> None:
+        """Add rows to a table, which is created if it is absent."""
+        full_name, writer = self.full_name(name, suffix), rows.write.format(self._layout.table_format).mode("append")
+        if self._layout.location and not self.spark.catalog.tableExists(full_name):
+            writer = writer.option("path", self._folder(name, suffix))
+        writer.saveAsTable(full_name)
+
+    def _rename(self, name: str, old_suffix: str, new_suffix: str) -> None:
+        parts = self._layout.schema(_LAYERS[name]), self._layout.table(name) + new_suffix
+        self.spark.sql(f"ALTER TABLE {self.full_name(name, old_suffix)} RENAME TO {'.'.join(map(_identifier, parts))}")
+
+    def _drop_tables(self, suffix: str) -> None:
+        for name in TABLE_LAYERS:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name, suffix)}")
+
+    def _discard(self, suffix: str) -> None:
+        """Remove what a release had written before it failed."""
+        self._drop_tables(suffix)
         if self._layout.location:
-            writer = writer.option("path", f"{self._location(_LAYERS[name])}/{self._layout.table(name)}")
-        writer.saveAsTable(self.full_name(name))
+            for name in TABLE_LAYERS:
+                StoragePath(self.spark, self._folder(name, suffix)).remove()
+
+    def _folder(self, name: str, suffix: str) -> str:
+        return f"{self._location(_LAYERS[name])}/{self._layout.table(name)}{suffix}"
 
     def _location(self, layer: str) -> str:
         return StoragePath(self.spark, f"{self._layout.location}/{self._layout.schema(layer)}").qualified()
