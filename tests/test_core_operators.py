@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, values_of
 from touchline.operators.core import running
-from touchline.operators.core.edit_distance import near_pairs
+from touchline.operators.core.edit_distance import candidate_pairs, near_pairs
 from touchline.operators.core.graphs import connected_components, shortest_paths
 from touchline.operators.core.relational import add_up, expanding_join, first_per_key, join_on, repeat_rows, union_all
 from touchline.session import session_settings
@@ -121,3 +121,12 @@ def test_near_pairs_finds_every_pair_at_any_length(spark):
     comparable = [(a, b) for a, b in combinations(sorted(texts), 2) if abs(len(a) - len(b)) <= 2]
     expected = [(a, b, distance) for a, b in comparable if (distance := _edit_distance(a, b)) <= 2]
     assert sorted(in_order(near_pairs(frame(spark, "text string", zip(texts))))) == expected
+
+
+def test_names_with_a_long_common_ending_are_not_all_compared(spark):
+    random = Random(5)
+    stems = sorted({"".join(random.choices("abcdefghijklmnop", k=random.randint(4, 5))) for _ in range(700)})
+    names = frame(spark, "text string", [(f"{stem} athletic and sporting club of the old harbour",) for stem in stems])
+    expected = [(a, b, distance) for a, b in combinations(stems, 2) if (distance := _edit_distance(a, b)) <= 2]
+    assert sorted((a.split()[0], b.split()[0], distance) for a, b, distance in in_order(near_pairs(names))) == expected
+    assert candidate_pairs(names).where("text < other").distinct().count() < 3 * len(expected)

@@ -4,64 +4,83 @@ Cut a text into pieces. Two edits touch two pieces at most, so any near match re
 pieces: the same head, the same tail, and the same middle moved by one place at most. Each text is indexed under one
 signature per pair of pieces, and looks up the signatures that an equally long or shorter neighbour would have.
 
-Texts meet only if they agree in about four fifths of their characters, so a common ending such as "united" brings no
-texts together. The number of signatures does not depend on the length of the text.
+Texts meet only if they agree in about four fifths of their characters. Where very many do, such as names with a short
+stem and a long common ending, they are not all compared. What they share is set aside, and the same search is run on
+the two pieces that are left, until few enough meet. The number of signatures does not depend on a text's length.
 """
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.core.relational import spread
+from touchline.operators.core.relational import spread, union_all
+from touchline.sources.scratch import materialize
 
 MAX_EDITS = 2
 _PIECES = 10
 
-# How a text can line up with an indexed one: (characters it has more, places its middle has moved). A move of -1
-# between equally long texts is the move of +1 seen from the other text.
-_SAME_PLACES = ((0, 0),)
-_ALIGNMENTS = ((0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
+# How a text can line up with an indexed one: (characters it has more, places its middle has moved).
+_ALIGNMENTS = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """From distinct values of ``text``, give every ``(text_a, text_b, distance)`` with ``text_a < text_b``."""
-    texts = spread(texts, "text")
-    indexed = _signatures(texts, _SAME_PLACES).withColumnRenamed("text", "other")
-    return (
-        _signatures(texts, _ALIGNMENTS)
-        # The planner does not count exploded rows, and would broadcast a side far larger than it believes.
-        .join(indexed.hint("merge"), "signature")
-        .where("text <> other")
-        .select(
-            F.least("text", "other").alias("text_a"),
-            F.greatest("text", "other").alias("text_b"),
-            F.levenshtein("text", "other", MAX_EDITS).alias("distance"),
-        )
-        .where("distance > 0")
-        .distinct()
+    measured = candidate_pairs(texts).select(
+        F.least("text", "other").alias("text_a"),
+        F.greatest("text", "other").alias("text_b"),
+        F.levenshtein("text", "other", MAX_EDITS).alias("distance"),
     )
+    return measured.where("distance > 0").distinct()
 
 
-def _signatures(texts: DataFrame, alignments: tuple[tuple[int, int], ...]) -> DataFrame:
-    ways = ", ".join(
-        f"named_struct('first_gap', {first}, 'second_gap', {second}, 'extra', {extra}, 'moved', {moved})"
-        for first, second in combinations(range(_PIECES), 2)
-        for extra, moved in alignments
+def candidate_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
+    """``(text, other)`` for each signature that two texts share. One with more than ``crowd`` texts is split further.
+
+    A row with a null ``extra`` is indexed. Any other looks for texts that are so many characters shorter.
+    """
+    rows = texts.selectExpr("text", "text AS rest", "0L AS signature", "explode(array(NULL, 0, 1, 2)) AS extra")
+    found = []
+    while True:
+        signed = materialize(_signatures(spread(rows, "text")))
+        indexed = signed.where("extra IS NULL")
+        # Texts that differ in no more characters than they may have edits are all near each other.
+        crowded = indexed.where(F.length("rest") > MAX_EDITS).groupBy("signature").count().where(F.col("count") > crowd)
+        crowded = materialize(crowded.select("signature"))
+        others = indexed.join(crowded, "signature", "left_anti").selectExpr("signature", "text AS other")
+        found.append(signed.where("extra IS NOT NULL").join(others, "signature").select("text", "other"))
+        if crowded.isEmpty():
+            return union_all(found).where("text <> other")
+        rows = signed.join(crowded, "signature", "left_semi")
+
+
+def _signatures(rows: DataFrame) -> DataFrame:
+    """For each pair of pieces of ``rest``, extend the signature by all that is outside them, and keep them as rest."""
+    gaps = ", ".join(f"struct({first}, {second})" for first, second in combinations(range(_PIECES), 2))
+    moves = " ".join(
+        f"WHEN {more} THEN array({', '.join(str(moved) for extra, moved in _ALIGNMENTS if extra == more)})"
+        for more in range(MAX_EDITS + 1)
     )
-    first, second, extra = F.col("first_gap"), F.col("second_gap"), F.col("extra")
-    length = F.col("length") - extra
-
-    def between(from_piece: Column, to_piece: Column, moved: Column) -> Column:
-        start, end = F.floor(from_piece * length / _PIECES), F.floor(to_piece * length / _PIECES)
-        return F.substr("text", (start + moved + 1).cast("int"), (end - start).cast("int"))
-
-    head = between(F.lit(0), first, F.lit(0))
-    middle = between(first + 1, second, F.col("moved"))
-    tail = between(second + 1, F.lit(_PIECES), extra)
-    return (
-        texts.withColumn("length", F.length("text"))
-        .select("text", "length", F.expr(f"inline(array({ways}))"))
-        .where(length >= 0)
-        .select("text", F.xxhash64(length, first, second, head, middle, tail).alias("signature"))
+    ways = (
+        rows.selectExpr("*", "length(rest) - coalesce(extra, 0) AS length")
+        .selectExpr("*", f"least(greatest(length, 2), {_PIECES}) AS pieces")
+        .where("length >= 0")
+        .selectExpr("*", f"explode(CASE extra {moves} ELSE array(0) END) AS moved")
+        .selectExpr("*", f"inline(array({gaps})) AS (first_gap, second_gap)")
+        .where("second_gap < pieces")
     )
+
+    def edge(piece: str, moved: str = "0") -> Column:
+        return F.expr(f"int(({piece}) * length DIV pieces) + {moved}")
+
+    edges = [
+        F.lit(0),
+        edge("first_gap"),
+        edge("first_gap + 1", "moved"),
+        edge("second_gap", "moved"),
+        edge("second_gap + 1", "coalesce(extra, 0)"),
+        F.length("rest"),
+    ]
+    head, first, middle, second, tail = (F.substr("rest", start + 1, end - start) for start, end in pairwise(edges))
+    signature = F.xxhash64("signature", "length", "first_gap", "second_gap", head, middle, tail)
+    return ways.select("text", F.concat(first, second).alias("rest"), signature.alias("signature"), "extra")
