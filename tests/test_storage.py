@@ -77,6 +77,41 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
     assert sorted({int(folder.name[:12]) for folder in tmp_path.iterdir()}) == [0, 2, 3, 4, 5]
 
 
+def test_folders_of_earlier_runs_are_listed_for_expiry(spark, tmp_path):
+    for n in range(4):
+        table = KeyedTable(spark, str(tmp_path), ["key"], changes_per_snapshot=2)
+        table.upsert(_rows(spark, ("a", n)))
+    assert [Path(folder).name for folder in table.superseded_folders()] == [f"{n:012d}-changes" for n in (0, 1)]
+
+
+def test_a_batch_of_one_key_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    def bytes_read():
+        statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(statistics.get(index).getBytesRead() for index in range(statistics.size()))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    # Vectored reads bypass the file system's counters.
+    with session_settings(
+        spark, {"parquet.hadoop.vectored.io.enabled": "false", "parquet.page.row.count.limit": "2000"}
+    ):
+        table.replace(spark.range(600_000).selectExpr("md5(string(id)) AS key", "id AS n"))
+        start = bytes_read()
+        key = table.read().agg(F.max_by("key", "n")).first()[0]
+        whole = bytes_read() - start
+        _, after = table.merge(_rows(spark, (key, 1)), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 1)
+        assert values_of(after, "n") == [600_000]
+        assert bytes_read() - start - whole < whole / 20
+
+
+def test_a_workspace_removes_its_tables(spark):
+    with scratch.workspace(spark) as work:
+        first, second = (work.store(_rows(spark, ("a", n))) for n in (1, 2))
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (first, second)]
+        work.drop(first)
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Batch, Rules
-from touchline.operators.core.relational import join_on, union_all
+from touchline.operators.core.relational import union_all
 from touchline.operators.model.derived_events import standing_events
 from touchline.operators.model.matches import match_reports, merge_reports
 from touchline.operators.model.standings import (
     GROUP_KEY,
     STANDING_KEY,
     group_matches,
+    group_sides,
     group_standings,
     standings_changes,
 )
@@ -28,7 +29,10 @@ from touchline.sources.scratch import checkpoint
 
 
 class IncrementalModel:
-    """Stored match, team and standings tables that always equal a rebuild from all increments so far."""
+    """Stored match, team and standings tables that always equal a rebuild from all increments so far.
+
+    Two further tables give the matches of a group and the groups of a team, so that no increment scans a table.
+    """
 
     def __init__(self, outputs: OutputFolder, rules: Rules = DEFAULT_RULES):
         self._spark = outputs.spark
@@ -36,6 +40,10 @@ class IncrementalModel:
         self.matches = KeyedTable(outputs.spark, outputs.path("current_matches"), ["match_id"])
         self.teams = KeyedTable(outputs.spark, outputs.path("current_teams"), ["team_id"])
         self.standings = KeyedTable(outputs.spark, outputs.path("current_standings"), GROUP_KEY)
+        self._by_group = KeyedTable(
+            outputs.spark, outputs.path("matches_by_group"), [*GROUP_KEY, "match_id"], GROUP_KEY
+        )
+        self._groups_of_team = KeyedTable(outputs.spark, outputs.path("groups_by_team"), STANDING_KEY, ["team_id"])
 
     def merge_matches(self, log_rows: DataFrame, increment: int) -> tuple[DataFrame, DataFrame]:
         """Merge an increment into the match table, and return the matches it touched, before and after.
@@ -65,14 +73,23 @@ class IncrementalModel:
             lambda: self.merge_matches(log_rows, increment),
             lambda: self.teams.merge(team_registrations(log_rows, self._rules), winning_registrations, increment),
         )
-        affected = [group_matches(old_matches), group_matches(new_matches)]
+        left, entered = group_matches(old_matches), group_matches(new_matches.drop("evidence"))
+        memberships = group_sides(entered).select(*STANDING_KEY).distinct()
+        run_together(
+            self._spark,
+            lambda: self._by_group.upsert(entered, clear=left, version=increment),
+            # A team that has left a group stays listed there, which only ranks that group once more than needed.
+            lambda: self._groups_of_team.upsert(memberships, version=increment),
+        )
+        affected = [self._by_group.keys_changed_in(increment)]
         if self.standings.version() >= 0:
             renamed = new_teams.select("team_id", "team_name").subtract(old_teams.select("team_id", "team_name"))
-            affected.append(join_on(self.standings.read(), renamed, ["team_id"], "left_semi"))
+            affected.append(self._groups_of_team.lookup(checkpoint(renamed)))
         groups = union_all(rows.select(*GROUP_KEY) for rows in affected)
-        self.standings.refresh(
-            groups, self.matches.read(), lambda rows: group_standings(rows, self.teams.read(), self._rules), increment
-        )
+        self.standings.refresh(groups, self._by_group, self._rank, increment)
+
+    def _rank(self, matches: DataFrame) -> DataFrame:
+        return group_standings(matches, self.teams.lookup(group_sides(matches)), self._rules)
 
 
 def update_standings(stored: KeyedTable, standings: DataFrame, outputs: OutputFolder, batch: Batch) -> DataFrame:

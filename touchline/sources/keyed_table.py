@@ -1,8 +1,10 @@
 """Upserts and deletes on plain Parquet, for the jobs that keep a table current instead of rebuilding it."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import OutputNotReady
@@ -14,6 +16,7 @@ from touchline.sources.scratch import cached
 Transform = Callable[[DataFrame], DataFrame]
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_BUCKETS = 4096
 
 
 class KeyedTable:
@@ -22,12 +25,23 @@ class KeyedTable:
     A change writes only the rows of the keys that it touches, and a key may have several rows. Nothing is altered in
     place, so a stop midway leaves the earlier version readable. Offering a version that the table already has does
     nothing, which makes retries and replayed micro-batches safe.
+
+    Files are sorted by a hash bucket of the ``lookup_keys``, which are some or all of the keys. A lookup filters on
+    the buckets that it needs, and Parquet's statistics let it skip the rest of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], changes_per_snapshot: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        lookup_keys: Sequence[str] = (),
+        changes_per_snapshot: int = 8,
+    ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)
+        self._lookup_keys = list(lookup_keys or keys)
         self._changes_per_snapshot = changes_per_snapshot
         self._own_folders: list[str] = []
 
@@ -37,15 +51,27 @@ class KeyedTable:
         return _version_of(folders[-1]) if folders else -1
 
     def read(self) -> DataFrame:
-        folders = self._live_folders()
-        if not folders:
-            raise OutputNotReady(f"{self._path} has not been written yet")
-        return self._assemble(folders)
+        return self._assemble(self._live_folders())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose lookup keys occur in ``wanted``, which is read twice."""
+        return self._matching(self._live_folders(), wanted, self._lookup_keys, self._in_buckets_of(wanted))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the last two snapshots, which no reader or replay needs. They are safe to expire."""
+        latest = self._live_folders()
+        needed = latest and (self._live_folders(before=_version_of(latest[0])) or latest)
+        names = StoragePath(self._spark, self._path).child_names()
+        return [f"{self._path}/{name}" for name in names if needed and name < needed[0]]
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one recent upsert wrote."""
         return self._assemble([_folder_name(version, _CHANGES)])
 
+    def keys_changed_in(self, version: int) -> DataFrame:
+        """The keys that one recent upsert wrote or deleted."""
+        return read_complete_table(self._spark, f"{self._path}/{_folder_name(version, _CHANGES)}").select(*self._keys)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole of the next version."""
         self._write(self.version() + 1, _SNAPSHOT, rows)
@@ -71,19 +97,28 @@ class KeyedTable:
         """
         earlier = self._live_folders(before=version)
         with cached(arrivals):
-            known = [reopen(self._matching(earlier, arrivals))] if earlier else []
+            touched = self._in_buckets_of(arrivals) if earlier else None
+            known = [reopen(self._matching(earlier, arrivals, self._keys, touched))] if earlier else []
             self.upsert(combine(union_all([*known, arrivals])), version=version)
         after = self.written_in(version)
-        return (self._matching(earlier, after) if earlier else after.limit(0)), after
+        return (self._matching(earlier, after, self._keys, touched) if earlier else after.limit(0)), after
+
+    def refresh(self, stale: DataFrame, source: KeyedTable, derive: Transform, version: int) -> None:
+        """Derive the ``stale`` keys afresh from what ``source`` looks up for them. A key without rows is deleted."""
+        with cached(stale.select(*self._keys).dropna().distinct()) as keys, cached(source.lookup(keys)) as rows:
+            self.upsert(derive(rows), clear=keys, version=version)
 
-    def refresh(self, stale: DataFrame, source: DataFrame, derive: Transform, version: int) -> None:
-        """Derive the ``stale`` keys afresh from their rows of ``source``. A key that yields no rows is deleted."""
-        with cached(stale.select(*self._keys).dropna().distinct()) as keys:
-            self.upsert(derive(join_on(source, keys, self._keys, "left_semi")), clear=keys, version=version)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._lookup_keys), F.lit(_BUCKETS)).cast("int")
 
-    def _matching(self, folders: list[str], rows: DataFrame) -> DataFrame:
-        keys = rows.select(*self._keys).distinct()
-        return join_on(self._assemble(folders), keys, self._keys, "left_semi", nulls_match=True)
+    def _in_buckets_of(self, rows: DataFrame) -> Column:
+        """A filter for the buckets of ``rows``. However many rows there are, it lists no more than ``_BUCKETS``."""
+        buckets = rows.agg(F.collect_set(self._bucket())).first()[0]
+        return F.expr(f"_bucket IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+
+    def _matching(self, folders: list[str], rows: DataFrame, keys: list[str], in_buckets: Column) -> DataFrame:
+        stored = self._assemble(folders, in_buckets)
+        return join_on(stored, rows.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The latest complete snapshot and the complete changes after it, oldest first."""
@@ -95,10 +130,14 @@ class KeyedTable:
                     break
         return folders
 
-    def _assemble(self, folders: list[str]) -> DataFrame:
+    def _assemble(self, folders: list[str], in_buckets: Column | str = "true") -> DataFrame:
         """Each key's rows from the last folder that mentions it. Only the changed keys need to be grouped."""
+        if not folders:
+            raise OutputNotReady(f"{self._path} has not been written yet")
         oldest, *later = [
-            read_complete_table(self._spark, f"{self._path}/{name}").withColumn("_version", F.lit(_version_of(name)))
+            read_complete_table(self._spark, f"{self._path}/{name}")
+            .where(in_buckets)
+            .withColumn("_version", F.lit(_version_of(name)))
             for name in folders
         ]
         rows = union_all([oldest, *later])
@@ -107,11 +146,12 @@ class KeyedTable:
             rows = join_on(rows, newest, self._keys, nulls_match=True).where("_newest IS NULL OR _newest = _version")
         if "_deleted" in rows.columns:
             rows = rows.where("_deleted IS NOT TRUE")
-        return rows.drop("_version", "_newest", "_deleted")
+        return rows.drop("_version", "_newest", "_deleted", "_bucket")
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         name = _folder_name(version, kind)
-        write_table(rows, f"{self._path}/{name}")
+        clustered = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        write_table(clustered.sortWithinPartitions("_bucket", *self._keys), f"{self._path}/{name}")
         self._own_folders.append(name)
 
     def _compact_if_due(self, version: int) -> None:

@@ -88,9 +88,9 @@ class StreamJob(ABC):
         appended = StoragePath(self.spark, self.outputs.path(self.name))
         return appended.exists() or any(table.version() >= 0 for table in self.tables)
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def table(self, name: str, keys: Sequence[str], lookup_keys: Sequence[str] = ()) -> KeyedTable:
         """Declare a table of this job, whose versions are the job's batch numbers."""
-        self.tables.append(KeyedTable(self.spark, self.outputs.path(name), keys))
+        self.tables.append(KeyedTable(self.spark, self.outputs.path(name), keys, lookup_keys))
         return self.tables[-1]
 
     def read_appended(self, schema: StructType) -> DataFrame:

@@ -35,6 +35,7 @@ class LiveScoreboard(StreamJob):
         super().__init__(arrivals_dir, outputs)
         self._sides = materialize(fixture_sides(fixtures))
         self._events = self.table("live_events", ["source_event_id"])
+        self._by_match = self.table("live_events_by_match", ["match_id", "source_event_id"], lookup_keys=["match_id"])
         self._board = self.table(self.name, ["match_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -43,9 +44,10 @@ class LiveScoreboard(StreamJob):
 
     def _store(self, records: DataFrame, batch_no: int) -> None:
         before, after = self._events.merge(records, latest_versions, batch_no)
+        self._by_match.upsert(after, clear=before, version=batch_no)
         self._board.refresh(
             before.unionByName(after),
-            self._events.read(),
+            self._by_match,
             lambda events: scoreboard(with_sides(events, self._sides)),
             batch_no,
         )

@@ -57,7 +57,7 @@ class FeedSessions(StreamJob):
     def __init__(self, arrivals_dir: str, outputs: OutputFolder, gap_minutes: int = 60):
         super().__init__(arrivals_dir, outputs)
         self._gap_minutes = gap_minutes
-        self._cells = self.table("feed_activity", ["match_id", "cell"])
+        self._cells = self.table("feed_activity", ["match_id", "cell"], lookup_keys=["match_id"])
         self._sessions = self.table(self.name, ["match_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -78,7 +78,7 @@ class FeedSessions(StreamJob):
 
     def _store(self, changed_cells: DataFrame, batch_no: int) -> None:
         store_updates(self._cells, changed_cells, batch_no)
-        self._sessions.refresh(self._cells.written_in(batch_no), self._cells.read(), self._join_cells, batch_no)
+        self._sessions.refresh(self._cells.written_in(batch_no), self._cells, self._join_cells, batch_no)
 
     def _join_cells(self, cells: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("match_id").orderBy("cell")
