@@ -1,7 +1,9 @@
 """Reading and writing files. The awkward values and broken files are made up for the tests."""
 
+import json
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -9,13 +11,19 @@ from pyspark.errors import PySparkException
 
 from tests.support import frame, in_order, values_of
 from touchline.errors import SourceError
-from touchline.schemas import FLAG, INSTANT, INT, TEXT, struct_of
+from touchline.schemas import FLAG, INSTANT, INT, TEXT, WHOLE_RECORD, struct_of
 from touchline.sources import files, landing
+from touchline.sources.byte_streams import array_elements
 from touchline.sources.raw import RawTables
 from touchline.sources.tables import read_table
 
 RECORD = struct_of(name=TEXT, goals=INT)
 AWKWARD = ["NA", "null", "NaN", "1.0", " pad\t", '""', '"', "\\", '\\"', "a,b", "\r", "a\r\nb\n", "#x", "\0", "", None]
+JSON_VALUES = st.recursive(
+    st.none() | st.integers() | st.text(alphabet='[]{},"\\é'),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["a", '"],', "\\"]), inner),
+    max_leaves=6,
+)
 
 
 def _write_tree(root, contents):
@@ -46,6 +54,15 @@ def test_csv_columns_are_picked_by_name(spark, tmp_path):
     assert (missing.schema, missing.count()) == (RECORD, 0)
 
 
+def test_the_parts_of_a_csv_folder_may_order_their_columns_differently(spark, tmp_path):
+    contents = {
+        "1.csv": "name,goals\nA,1\n", "part 2.csv": "goals,name\n2,B\n", "3.csv": "name,goals\nC,3", "4.csv": ""
+    }
+    assert values_of(
+        files.read_csv_by_header(spark, _write_tree(tmp_path, contents), RECORD)
+    ) == [*zip("ABC", (1, 2, 3))]
+
+
 def test_an_input_table_may_be_a_csv_file(spark, tmp_path):
     root = _write_tree(tmp_path, {"feed_fixtures.csv": "match_id,competition_year\nM-1,2026.0\nM-2,\n"})
     fixtures = read_table(spark, root, "feed_fixtures")
@@ -56,10 +73,25 @@ def test_an_input_table_may_be_a_csv_file(spark, tmp_path):
 
 def test_json_arrays_are_read_with_declared_types(spark, tmp_path):
     contents = {"a.json": '[\n {"name": "A", "goals": 2, "more": 1},\n {"goals": "-", "name": "B"}\n]', "b.json": "[]"}
-    assert values_of(files.read_json_arrays(spark, _write_tree(tmp_path, contents), RECORD)) == [("A", 2), ("B", None)]
+    contents["c [1]%20.json"] = '[{"name": "C"}, 7]'
+    records = files.read_json_arrays(spark, _write_tree(tmp_path / "a root", contents), RECORD)
+    assert values_of(records, "name", "goals") == [("A", 2), ("B", None), ("C", None), (None, None)]
+    assert values_of(records.dropna(subset=WHOLE_RECORD), "name") == ["A", "B"]
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(JSON_VALUES, max_size=5), st.integers(1, 40))
+def test_an_array_is_split_alike_wherever_its_chunks_end(values, chunk_bytes):
+    stream = pa.BufferReader(f" {json.dumps(values, ensure_ascii=False, indent=1)}\n".encode())
+    assert [json.loads(text) for texts in array_elements(stream, chunk_bytes) for text in texts] == values
+
+
+def test_a_large_array_is_never_held_whole():
+    stream = pa.BufferReader(json.dumps([{"name": "x" * 80}] * 10_000).encode())
+    assert max(sum(map(len, texts)) for texts in array_elements(stream, 10_000)) < 11_000
 
 
-@pytest.mark.parametrize("text", ['{"name": "A"}', '[{"name": "A"}', "null"])
+@pytest.mark.parametrize("text", ['{"name": "A"}', '[{"name": "A"}', "null", "[{}], [{}]", "[{},]", '[{"a" 1}]'])
 def test_anything_but_an_array_is_an_error_that_names_the_file(spark, tmp_path, text):
     root = _write_tree(tmp_path, {"bad.json": text})
     with pytest.raises(PySparkException, match=r"Expected a JSON array of records in .*bad\.json"):

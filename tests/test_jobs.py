@@ -5,6 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same_rows, in_order, values_of
 from touchline import CatalogLayout, Settings, schemas
@@ -13,7 +16,7 @@ from touchline.errors import OutputNotReady, TaskOrderError
 from touchline.plans import publishing, stages
 from touchline.plans.lookups import Lookups
 from touchline.plans.workflow import Workflow
-from touchline.sources.catalog import Catalog
+from touchline.sources.catalog import TABLE_LAYERS, Catalog
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.tables import INPUT_SCHEMAS
 
@@ -30,6 +33,7 @@ SOURCE_FILES = {
     ],
     "archive/teams.csv": "team_name,team_id\nBorlia,T-1\nNobody,\n",
     "landing/openfootball/cup/teams.json": [{"name": "Tessandor", "fifa_code": "TES"}, 7],
+    "landing/openfootball/cup/squads.json": [],
     "landing/football_data/cup/matches.json": {"matches": [{"id": 5, "status": "TIMED"}, {}]},
 }
 
@@ -68,6 +72,13 @@ def test_the_run_log_has_a_row_per_step(built):
     ]
 
 
+def test_the_run_log_tells_of_files_that_were_found_but_ignored(built):
+    details = dict(in_order(built.read("ingestion_runs"), "source_name", "detail"))
+    assert details["openfootball"].endswith(
+        "2 CSV and JSON files found; 1 files ignored for their names, 1 of them JSON"
+    )
+
+
 def test_reports_are_also_saved_as_json_and_csv(built):
     [report] = Path(built.path("reports/quality_report.json")).glob("*.json")
     [contribution] = Path(built.path("reports/source_contribution_report.csv")).glob("*.csv")
@@ -124,6 +135,21 @@ def test_the_gate_keeps_the_last_good_tables_and_plain_publishing_replaces_them(
     assert in_order(spark.table("gated_quality.latest_quality_status"), "status") == ["failed"]
 
 
+def test_a_failed_release_leaves_every_table_and_view_as_it_was(spark, built, tmp_path):
+    catalog = Catalog(spark, CatalogLayout(schema_prefix="kept_", location=str(tmp_path)))
+    publishing.publish(built, catalog)
+    before, files = values_of(catalog.inventory()), sorted(tmp_path.rglob("*"))
+
+    emptied = {name: built.read(name).limit(0) for name in TABLE_LAYERS}
+    failing = built.read("dim_player").withColumn("club", F.expr("string(raise_error('stop'))"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        publishing.publish(OutputFolder(spark, built.root, emptied | {"dim_player": failing}), catalog)
+    assert (values_of(catalog.inventory()), sorted(tmp_path.rglob("*"))) == (before, files)
+
+    publishing.publish(built, catalog, mode="append")
+    assert catalog.read("fact_match").count() == 2 * built.read("fact_match").count()
+
+
 def test_a_stopped_workflow_resumes_its_batch_without_redoing_tasks(spark, input_dir, built, outputs, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -1,5 +1,5 @@
 """Football tournament data on Apache Spark: from raw feeds to an event log, standings, marts and forecasts."""
 
-from touchline.config import Batch, CatalogLayout, Rules, Settings
+from touchline.config import Batch, CatalogLayout, Rules, Settings, SourceLayout
 
-__all__ = ["Batch", "CatalogLayout", "Rules", "Settings"]
+__all__ = ["Batch", "CatalogLayout", "Rules", "Settings", "SourceLayout"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.config import Batch, CatalogLayout, Settings
 from touchline.errors import ConfigurationError, TouchlineError
+from touchline.operators.feeds.live_feed import undeclared_fields
 from touchline.plans import publishing, stages
 from touchline.plans.lookups import Lookups
 from touchline.plans.workflow import TASKS, Workflow
@@ -42,23 +43,24 @@ class Commands:
         self._options = options
         self._rules = settings.rules
         self._layout = settings.catalog
+        self._sources = settings.sources
 
     def build(self) -> None:
         """Run every stage from the sources' files, print the summary, and fail if a check fails."""
         outputs = self._outputs()
-        stages.build_all(self._options.input, outputs, self._rules)
+        stages.build_all(self._options.input, outputs, self._rules, self._sources)
         Lookups(outputs).summary().show(vertical=True)
         publishing.require_passed(outputs)
 
     def ingest(self) -> None:
         """Store the sources' files as raw tables and start a fresh run log."""
-        runs = stages.ingest(self._options.input, self._outputs(), Batch.now())
+        runs = stages.ingest(self._options.input, self._outputs(), Batch.now(), self._sources)
         self._print(runs.select("source_name", "status", "detail").orderBy("source_name"))
 
     def event_log(self) -> None:
         """Write the event log and the run log of a new batch, ingesting --input first if it is given."""
         outputs, input_dir = self._outputs(), self._options.input
-        raw = stages.store_sources(input_dir, outputs) if input_dir else stages.ingested(outputs)
+        raw = stages.store_sources(input_dir, outputs, self._sources) if input_dir else stages.ingested(outputs)
         print(f"{stages.build_audited_log(raw, outputs, self._rules, stages.RAW_OUTPUTS).count()} events logged")
 
     def canonical(self) -> None:
@@ -96,7 +98,7 @@ class Commands:
     def workflow(self) -> None:
         """Run or resume the six-task workflow, or run one task of it."""
         outputs, task = self._outputs(), self._options.task
-        workflow = Workflow(self._options.input, outputs, self._catalog(outputs), self._rules)
+        workflow = Workflow(self._options.input, outputs, self._catalog(outputs), self._rules, self._sources)
         self._print(workflow.run_task(task) if task else workflow.run())
 
     def show(self) -> None:
@@ -110,7 +112,7 @@ class Commands:
         if options.format and not options.output:
             raise ConfigurationError("--format needs --output")
         layout = None if self._layout == CatalogLayout() else self._layout
-        offered = {"rules": self._rules, "output_dir": options.output, "layout": layout}
+        offered = {"rules": self._rules, "output_dir": options.output, "layout": layout, "sources": self._sources}
         accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
         rows = _call(partial(query, self._spark, options.tables, **accepted), options.filters)
         (self._export if options.format else self._print)(rows)
@@ -123,6 +125,10 @@ class Commands:
         """List the CSV and JSON files under a folder."""
         self._print(landing.inventory(self._spark, self._options.input))
 
+    def undeclared_fields(self) -> None:
+        """List the fields in the event log that the live feed sent but does not declare."""
+        self._print(undeclared_fields(self._outputs().read("event_log")))
+
     def stream(self) -> None:
         """Run a streaming job over the Parquet files that arrive in --input."""
         options, job_type = self._options, _STREAMS[self._options.name]
@@ -175,6 +181,8 @@ def _typed(text: str, declared: object) -> object:
     if declared is datetime:
         moment = datetime.fromisoformat(text)
         return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    if declared is float:
+        return float(text)
     return date.fromisoformat(text) if declared is date else text or None
 
 
@@ -199,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for name in (*needs, *takes):
             command.add_argument(f"--{name}", required=name in needs, metavar="DIR", help=folders[name])
-        command.add_argument("--settings", metavar="FILE", help="TOML file with [rules] and [catalog] sections")
+        command.add_argument("--settings", metavar="FILE", help="TOML file with [rules], [catalog] and [sources]")
         command.add_argument("--points", type=int, nargs=3, metavar=("WIN", "DRAW", "LOSS"), help="points per result")
         command.add_argument("--rows", type=int, default=50, help="how many rows to print")
         return command
@@ -226,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("name", choices=TABLE_LAYERS)
     export.add_argument("--format", choices=["csv", "json"], default="csv")
     add(Commands.inventory, ["input"])
+    add(Commands.undeclared_fields, ["output"], ["tables"])
     stream = add(Commands.stream, ["input", "output"], ["tables"])
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '30 seconds'; otherwise catch up")

@@ -1,4 +1,4 @@
-"""Tournament rules, catalog names and run stamps."""
+"""Tournament rules, source file names, catalog names and run stamps."""
 
 from __future__ import annotations
 
@@ -32,6 +32,54 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 
+# The names under which each source delivers each kind of document.
+PUBLISHED_NAMES = {
+    API_FOOTBALL: {kind: (f"{kind}_raw.json",) for kind in ("fixtures", "teams", "standings", "events")},
+    FOOTBALL_DATA: {kind: (f"{kind}_raw.json",) for kind in ("matches", "teams", "standings")},
+    SCHEDULE: {"matches": ("matches_raw.json", "cup.json"), "teams": ("teams_raw.json", "cup.teams.json")},
+}
+
+
+@dataclass(frozen=True)
+class SourceLayout:
+    """Where the sources' files are, relative to the input folder or absolute. A file may be a folder of such files.
+
+    In the landing zone, ``folders`` renames a source's top folder. ``file_names`` gives a source's file names for
+    each kind of document, in which ``*`` stands for any text. Without it, the ``PUBLISHED_NAMES`` and ``<kind>.json``
+    are read. Names match at any depth and in any case.
+    """
+
+    feed_teams: str = "sample/teams.json"
+    feed_fixtures: str = "sample/fixtures.json"
+    feed_match_events: str = "sample/match_events.json"
+    archive_teams: str = "archive/teams.csv"
+    archive_players: str = "archive/players.csv"
+    archive_matches: str = "archive/matches.csv"
+    landing: str = "landing"
+    manifest: str = "manifest.jsonl"
+    folders: Mapping[str, str] = field(default_factory=dict)
+    file_names: Mapping[str, Mapping[str, Sequence[str]]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        unknown = [source for source in self.folders if source not in PUBLISHED_NAMES]
+        for source, kinds in self.file_names.items():
+            unknown += [f"{source}.{kind}" for kind in kinds if kind not in PUBLISHED_NAMES.get(source, ())]
+        if unknown:
+            raise ConfigurationError(f"Unknown sources or kinds of document: {', '.join(unknown)}")
+
+    def path(self, input_dir: str, name: str) -> str:
+        given = getattr(self, name)
+        return given if given.startswith("/") or ":/" in given else f"{input_dir}/{given}"
+
+    def folder(self, source: str) -> str:
+        return self.folders.get(source, source)
+
+    def names(self, source: str, kind: str) -> Sequence[str]:
+        return self.file_names.get(source, {}).get(kind, (*PUBLISHED_NAMES[source][kind], f"{kind}.json"))
+
+
+DEFAULT_SOURCES = SourceLayout()
+
 
 @dataclass(frozen=True)
 class CatalogLayout:
@@ -57,14 +105,16 @@ class Settings:
 
     rules: Rules = field(default_factory=Rules)
     catalog: CatalogLayout = field(default_factory=CatalogLayout)
+    sources: SourceLayout = field(default_factory=SourceLayout)
 
     @classmethod
     def load(cls, path: str) -> Settings:
-        """Read a TOML file with optional ``[rules]`` and ``[catalog]`` sections. Unknown keys are an error."""
+        """Read a TOML file with optional ``[rules]``, ``[catalog]`` and ``[sources]``. Unknown keys are an error."""
         try:
             with open(path, "rb") as file:
                 sections = tomllib.load(file)
-            return cls(Rules(**sections.pop("rules", {})), CatalogLayout(**sections.pop("catalog", {})), **sections)
+            kinds = {"rules": Rules, "catalog": CatalogLayout, "sources": SourceLayout}
+            return cls(*[kind(**sections.pop(name, {})) for name, kind in kinds.items()], **sections)
         except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
             raise ConfigurationError(f"Cannot use the settings in {path}: {error}") from error
 

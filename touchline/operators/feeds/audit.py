@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.config import Batch
+from touchline.config import DEFAULT_SOURCES, Batch, SourceLayout
+from touchline.functions.json_values import elements_at
+from touchline.functions.paths import file_format, kind_of_file, source_of_file
 from touchline.functions.text import mapped
-from touchline.operators.core.relational import add_up, listed
+from touchline.operators.core.relational import add_up, first_per_key, listed
+from touchline.operators.feeds.documents import list_path, parse_bodies
 from touchline.schemas import INGESTION_RUNS
 from touchline.sources.raw import RawTables
 from touchline.vocabulary import ARCHIVE, NORMALIZATION_STEPS, PROVIDERS, SCHEDULE
@@ -36,25 +39,74 @@ def run_log(raw: RawTables, inspected: DataFrame, batch: Batch, output_paths: Ma
     )
     rejections = F.format_string("%d events, %d rejects, %d of them unparseable", records, errors, "unparseable")
     detail = (
-        F.when(step.isin(*PROVIDERS), F.format_string("%d documents kept as received", records))
+        F.when(step.isin(*PROVIDERS), F.format_string("%d documents kept as received; %s", records, _files_detail()))
+        .when(step == SCHEDULE, F.format_string("%d records read; %s", records, _files_detail()))
         .when(step.isin(*NORMALIZATION_STEPS.values()), rejections)
         .otherwise(F.format_string("%d records read", records))
     )
-    return (
-        _step_counts(raw, inspected)
-        .withColumns(
-            {
-                "run_id": F.concat(step, F.lit(f"-{batch.stamp}")),
-                "batch_id": F.lit(batch.batch_id),
-                "status": status,
-                "output_path": mapped(step, output_paths),
-                "detail": detail,
-                "started_at": F.lit(batch.started_at),
-                "completed_at": F.current_timestamp(),
-            }
-        )
-        .select(*INGESTION_RUNS.names, "error_count")
+    return _as_runs(_step_counts(raw, inspected), batch, status, mapped(step, output_paths), detail)
+
+
+def file_audit(files: DataFrame, sources: SourceLayout = DEFAULT_SOURCES) -> DataFrame:
+    """Account for every landed file, by its path and ``body`` alone, as ``read``, ``unreadable`` or ``ignored``.
+
+    A file is ignored if its name is none that its source uses. It is read if it is complete JSON with a list where
+    its kind keeps one. Of files landed at one path, that with the highest ``doc_id`` counts.
+    """
+    named = files.select(
+        "doc_id",
+        "file_path",
+        source_of_file(sources).alias("source_name"),
+        kind_of_file(sources).alias("doc_kind"),
+        "body",
+    )
+    parsed = parse_bodies(named.withColumn("body", F.when(F.col("doc_kind").isNotNull(), F.col("body"))))
+    counted = parsed.withColumn("records", F.array_size(elements_at("json", list_path()))).drop("body", "json")
+    return first_per_key(counted, ["file_path"], F.desc("doc_id")).selectExpr(
+        *("file_path", "source_name", "doc_kind"),
+        "CASE WHEN doc_kind IS NULL THEN 'ignored' WHEN records IS NULL THEN 'unreadable' ELSE 'read' END AS outcome",
+        "bigint(coalesce(records, 0)) AS record_count",
+    )
+
+
+def file_audit_runs(audit: DataFrame, batch: Batch, output_path: str) -> DataFrame:
+    """From ``file_audit``, a run log with a row per top folder, even one that belongs to no source."""
+    outcome = F.col("outcome")
+    counts = audit.groupBy(F.coalesce("source_name", F.lit("(no folder)")).alias("source_name")).agg(
+        F.sum("record_count").alias("record_count"),
+        F.count_if(outcome == "unreadable").alias("error_count"),
+        F.count("doc_kind").alias("recognized"),
+        *_file_counts(outcome == "ignored"),
     )
+    status = F.when(F.col("recognized") > 0, "completed").otherwise("skipped")
+    detail = F.format_string("%d records read, %d files unreadable; %s", "record_count", "error_count", _files_detail())
+    return _as_runs(counts, batch, status, F.lit(output_path), detail)
+
+
+def _file_counts(is_ignored: Column) -> list[Column]:
+    return [
+        F.count_if(file_format() != "").alias("data_files"),
+        F.count_if(is_ignored).alias("ignored"),
+        F.count_if(is_ignored & (file_format() == "json")).alias("ignored_json"),
+    ]
+
+
+def _files_detail() -> Column:
+    wording = "%d CSV and JSON files found; %d files ignored for their names, %d of them JSON"
+    return F.format_string(wording, "data_files", "ignored", "ignored_json")
+
+
+def _as_runs(counts: DataFrame, batch: Batch, status: Column, output_path: Column, detail: Column) -> DataFrame:
+    columns = {
+        "run_id": F.concat("source_name", F.lit(f"-{batch.stamp}")),
+        "batch_id": F.lit(batch.batch_id),
+        "status": status,
+        "output_path": output_path,
+        "detail": detail,
+        "started_at": F.lit(batch.started_at),
+        "completed_at": F.current_timestamp(),
+    }
+    return counts.withColumns(columns).select(*INGESTION_RUNS.names, "error_count")
 
 
 def _step_counts(raw: RawTables, inspected: DataFrame) -> DataFrame:
@@ -68,7 +120,10 @@ def _step_counts(raw: RawTables, inspected: DataFrame) -> DataFrame:
         (ARCHIVE, raw.archive_matches),
         (SCHEDULE, inspected.where((source == SCHEDULE) & (F.col("item_no") > 0))),
     ]
-    fetched = raw.landed_documents.where(source.isin(*PROVIDERS) & (F.col("doc_kind") != "other"))
+    is_ignored = F.col("doc_kind") == "other"
+    files = raw.landed_documents.where(source.isin(SCHEDULE, *PROVIDERS)).groupBy("source_name").agg(
+        F.count_if(source.isin(*PROVIDERS) & ~is_ignored).alias("record_count"), *_file_counts(is_ignored)
+    )
     normalized = (
         inspected.where(source.isin(*PROVIDERS))
         .groupBy(mapped(source, NORMALIZATION_STEPS).alias("source_name"))
@@ -80,4 +135,4 @@ def _step_counts(raw: RawTables, inspected: DataFrame) -> DataFrame:
     )
     every_step = listed(inspected.sparkSession, "source_name", STEPS)
     counts = [table.agg(F.lit(step).alias("source_name"), rows) for step, table in counted_whole]
-    return add_up([every_step, *counts, fetched.groupBy("source_name").agg(rows), normalized], ["source_name"])
+    return add_up([every_step, *counts, files, normalized], ["source_name"])

@@ -37,8 +37,17 @@ def list_path() -> Column:
 
 
 def parse_bodies(documents: DataFrame) -> DataFrame:
-    """Add the parsed body as the variant ``json``, and ``is_json``."""
-    return with_json(documents, "body", VariantType())
+    """Add the parsed body as the variant ``json``, and ``is_json``, unless the documents already have them."""
+    return documents if "json" in documents.columns else with_json(documents, "body", VariantType())
+
+
+def parsed_documents(documents: DataFrame) -> DataFrame:
+    """Documents in the form to store when several jobs will read them. Every normalizer takes this form as well.
+
+    The text of a body is kept only where it has no list, for the quarantine. Kinds that nothing reads keep none.
+    """
+    parsed = parse_bodies(documents.withColumn("body", F.when(list_path().isNotNull(), F.col("body"))))
+    return parsed.withColumn("body", F.when(elements_at("json", list_path()).isNull(), F.col("body")))
 
 
 def list_items(documents: DataFrame, source_name: str, doc_kind: str, **headings: str) -> DataFrame:

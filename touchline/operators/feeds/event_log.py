@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from touchline.config import DEFAULT_RULES, Batch, Rules
 from touchline.operators.core.relational import union_all
 from touchline.operators.feeds.archive import archive_events
-from touchline.operators.feeds.envelope import flag_unidentified, is_identified, stamp
+from touchline.operators.feeds.envelope import flag_unidentified, stamp
 from touchline.operators.feeds.live_feed import feed_events
 from touchline.operators.feeds.providers import provider_events
 from touchline.operators.feeds.schedule import schedule_events
@@ -13,19 +13,17 @@ from touchline.schemas import EVENT_LOG
 from touchline.sources.raw import RawTables
 
 
-def log_and_leftovers(raw: RawTables, batch: Batch, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """The log, and in the same columns the records that cannot be logged for want of an id or a type.
+def all_events(raw: RawTables, batch: Batch, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every record as a log row. Those that cannot be logged for want of an id or a type are not ``is_valid``.
 
     Nothing is deduplicated or sorted. The providers' unusable items are rejects, and never get this far.
     """
-    unchecked = union_all(
+    events = union_all(
         [
-            feed_events(raw.feed_teams, raw.feed_fixtures, raw.feed_match_events, rules).drop("record_no"),
+            feed_events(raw.feed_teams, raw.feed_fixtures, raw.feed_match_events, rules),
             schedule_events(raw.landed_documents, rules),
             archive_events(raw.archive_teams, raw.archive_players, raw.archive_matches),
+            provider_events(raw.landed_documents, rules),
         ]
     )
-    log = stamp(unchecked.where(is_identified()), batch).unionByName(
-        stamp(provider_events(raw.landed_documents, rules), batch).select(*EVENT_LOG.names)
-    )
-    return log, flag_unidentified(stamp(unchecked.where(~is_identified()), batch))
+    return flag_unidentified(stamp(events, batch)).select(*EVENT_LOG.names)

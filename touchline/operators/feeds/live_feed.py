@@ -4,14 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.functions.json_values import to_payload
-from touchline.functions.text import has_text, tidy_id
+from touchline.functions.json_values import overlay, to_payload, with_members
+from touchline.functions.text import has_text, mapped, tidy_id
 from touchline.functions.times import parse_instant
 from touchline.operators.core.relational import first_per_key, join_on, union_all
 from touchline.operators.feeds.envelope import envelope
+from touchline.schemas import FEED_FIXTURES, FEED_MATCH_EVENTS, FEED_TEAMS, WHOLE_RECORD
 from touchline.vocabulary import LIVE_FEED
 
 _DELIVERY_COLUMNS = ("record_no", "received_at")
+# The feed that delivers each type of entity, and its declared fields.
+_FEEDS = {
+    "TEAM": ("feed_teams", FEED_TEAMS),
+    "MATCH": ("feed_fixtures", FEED_FIXTURES),
+    "MATCH_EVENT": ("feed_match_events", FEED_MATCH_EVENTS),
+}
 
 
 def feed_events(
@@ -35,18 +42,44 @@ def in_match_events(match_events: DataFrame) -> DataFrame:
 
 
 def _wrap(records: DataFrame, event_type: Column | str, entity_type: str, key: str) -> DataFrame:
+    """The payload has every declared field, and whatever else the record was delivered with."""
     records = records.withColumn("source_name", F.lit(LIVE_FEED))
+    payload = to_payload(name for name in records.columns if name not in (*_DELIVERY_COLUMNS, WHOLE_RECORD))
+    if WHOLE_RECORD in records.columns:
+        whole = overlay(payload, F.col(WHOLE_RECORD), ignoring=(*_DELIVERY_COLUMNS, "source_name"))
+        payload = F.when(F.isnull(WHOLE_RECORD), payload).otherwise(whole)
     return envelope(
         records,
         event_type=event_type,
         entity_type=entity_type,
         entity_id=F.col(key),
-        payload=to_payload(name for name in records.columns if name not in _DELIVERY_COLUMNS),
+        payload=payload,
         source_time="source_timestamp",
         keep=["record_no"],
     )
 
 
+def undeclared_fields(log: DataFrame) -> DataFrame:
+    """One row per logged feed record and top-level field that its feed does not declare: a sign that the feed changed.
+
+    ``field_value`` is given for strings, integers and booleans.
+    """
+    feed_name = mapped(F.col("entity_type"), {entity: name for entity, (name, _) in _FEEDS.items()})
+    declared = [
+        F.when(F.col("entity_type") == entity, F.col("key").isin("source_name", *schema.names))
+        for entity, (_, schema) in _FEEDS.items()
+    ]
+    is_shown = F.col("value_type").isin("string", "boolean") | F.col("value").rlike(r"^-?\d+\z")
+    members = with_members(log.where(F.col("source_name") == LIVE_FEED), "payload_json").where(~F.coalesce(*declared))
+    return members.select(
+        feed_name.alias("feed_name"),
+        "event_id",
+        F.col("key").alias("field_name"),
+        "value_type",
+        F.when(is_shown, F.col("value")).alias("field_value"),
+    )
+
+
 def current_fixtures(fixtures: DataFrame) -> DataFrame:
     """The latest version of each fixture."""
     return first_per_key(fixtures.where("match_id IS NOT NULL"), ["match_id"], F.desc("record_no"))

@@ -8,8 +8,10 @@ from touchline.functions.football import is_host
 from touchline.functions.json_values import is_object, text_at, to_payload
 from touchline.functions.text import empty_to_null
 from touchline.functions.times import first_year
+from touchline.operators.core.relational import join_on
 from touchline.operators.feeds.documents import ITEM_KEY, list_items
 from touchline.operators.feeds.envelope import envelope, event_id
+from touchline.sources.scratch import checkpoint
 from touchline.vocabulary import SCHEDULE
 
 MATCH_ID_PREFIX = "OF-"
@@ -38,7 +40,7 @@ def teams(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def matches(documents: DataFrame) -> DataFrame:
+def matches(documents: DataFrame, *document_columns: str) -> DataFrame:
     """One row per listed match. Its sides are team names, or bracket slots such as ``1A`` and ``W13``."""
     match_id = F.format_string(f"{MATCH_ID_PREFIX}%s-%03d", "dataset", "item_no")
     ground = text_at("item", "$.ground")
@@ -47,6 +49,7 @@ def matches(documents: DataFrame) -> DataFrame:
         .where(is_object("item"))
         .select(
             *ITEM_KEY,
+            *document_columns,
             event_id(SCHEDULE, "MATCH_SCHEDULED", match_id).alias("event_id"),
             match_id.alias("match_id"),
             tournament_of_dataset().alias("tournament_id"),
@@ -74,13 +77,22 @@ def schedule_events(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return registrations.unionByName(_wrap(matches(documents), "MATCH_SCHEDULED", "MATCH", "match_id"))
 
 
-def _wrap(rows: DataFrame, event_type: str, entity_type: str, key: str) -> DataFrame:
+def latest_match_events(documents: DataFrame) -> DataFrame:
+    """The schedule events of each dataset's last document that lists any match, as if logged when it was fetched."""
+    listed = checkpoint(matches(documents, "fetched_at").withColumnRenamed("fetched_at", "ingestion_timestamp"))
+    last = listed.groupBy("tournament_id").agg(F.max("doc_id").alias("doc_id"))
+    latest = join_on(listed, last.select("doc_id"), ["doc_id"], "left_semi")
+    return _wrap(latest, "MATCH_SCHEDULED", "MATCH", "match_id", "ingestion_timestamp")
+
+
+def _wrap(rows: DataFrame, event_type: str, entity_type: str, key: str, *keep: str) -> DataFrame:
     records = rows.drop(*ITEM_KEY, "event_id").withColumn("source_name", F.lit(SCHEDULE))
     return envelope(
         records,
         event_type=event_type,
         entity_type=entity_type,
         entity_id=F.col(key),
-        payload=to_payload(records.columns),
+        payload=to_payload(name for name in records.columns if name not in keep),
         source_time="match_date",
+        keep=keep,
     )

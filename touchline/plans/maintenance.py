@@ -1,16 +1,26 @@
-"""Jobs that look after a stored event log: compaction, upserts and quarantine."""
+"""Jobs that look after a stored event log: logging the live feed alone, compaction, upserts and quarantine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.config import DEFAULT_RULES, Batch, Rules
+from touchline.config import DEFAULT_RULES, Batch, Rules, SourceLayout
 from touchline.operators.core.relational import first_per_key
 from touchline.operators.feeds.envelope import is_identified, stamp
+from touchline.operators.feeds.live_feed import feed_events
 from touchline.operators.model.teams import dim_team
 from touchline.operators.quality.checks import validated_log
 from touchline.schemas import EVENT_LOG
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import OutputFolder
+from touchline.sources.raw import FEEDS, read_source
+
+
+def log_live_feed(
+    input_dir: str, sources: SourceLayout, outputs: OutputFolder, batch: Batch, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write and return a log of the live feed's files alone. Each payload is a whole record, declared or not."""
+    events = feed_events(*[read_source(outputs.spark, input_dir, name, sources) for name in FEEDS], rules)
+    return outputs.write("live_feed_log", stamp(events.where(is_identified()), batch).select(*EVENT_LOG.names))
 
 
 def current_log(outputs: OutputFolder) -> KeyedTable:
@@ -25,7 +35,7 @@ def upsert_feed_events(log: KeyedTable, feed_events: DataFrame, batch: Batch) ->
     one event id, the latest counts.
     """
     latest = first_per_key(feed_events.where(is_identified()), ["event_id"], F.desc("record_no"), "payload_json")
-    known = log.read().select("event_id", F.lit(True).alias("was_known"))
+    known = log.lookup(feed_events).select("event_id", F.lit(True).alias("was_known"))
     version = log.version() + 1
     log.upsert(stamp(latest, batch).select(*EVENT_LOG.names), version=version)
     actions = log.written_in(version).join(known, "event_id", "left").select(

@@ -1,14 +1,16 @@
 """The stages of a build. Each reads what earlier ones stored and replaces its own outputs, so each can run alone."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.config import DEFAULT_RULES, Batch, Rules
+from touchline.config import DEFAULT_RULES, DEFAULT_SOURCES, Batch, Rules, SourceLayout
 from touchline.operators.feeds.audit import run_log
-from touchline.operators.feeds.event_log import log_and_leftovers
+from touchline.operators.feeds.documents import parsed_documents
+from touchline.operators.feeds.event_log import all_events
 from touchline.operators.feeds.rejects import inspect_documents, provider_rejects
 from touchline.operators.model.marts import match_center, team_performance
 from touchline.operators.model.matches import fact_match, fact_match_event
@@ -20,8 +22,8 @@ from touchline.operators.quality.report import CHECKED_TABLES, all_violations, c
 from touchline.plans.concurrency import run_together
 from touchline.sources.files import write_csv, write_json
 from touchline.sources.outputs import OutputFolder
-from touchline.sources.raw import RawTables
-from touchline.sources.scratch import checkpoint, materialize
+from touchline.sources.raw import RawTables, read_source
+from touchline.sources.scratch import Workspace, checkpoint, materialize
 from touchline.vocabulary import ARCHIVE, NORMALIZATION_STEPS, PROVIDERS, SCHEDULE
 
 # Where ingestion keeps what each step of the run log has read.
@@ -34,21 +36,32 @@ RAW_OUTPUTS = {
 }
 
 
-def store_sources(input_dir: str, outputs: OutputFolder) -> RawTables:
-    """Store the sources' files as raw tables, so that the files are read only once."""
-    tables = vars(RawTables.from_files(outputs.spark, input_dir))
-    run_together(outputs.spark, *[partial(outputs.write, f"raw/{name}", rows) for name, rows in tables.items()])
+def store_sources(input_dir: str, outputs: OutputFolder, sources: SourceLayout = DEFAULT_SOURCES) -> RawTables:
+    """Store the sources' files as raw tables, so that the files are read, and the documents parsed, only once."""
+
+    def store(name: str) -> None:
+        stored = outputs.write(f"raw/{name}", read_source(outputs.spark, input_dir, name, sources))
+        if name == "landed_documents":
+            store_parsed_documents(stored, outputs)
+
+    run_together(outputs.spark, *[partial(store, name) for name in RawTables.names()])
     return ingested(outputs)
 
 
-def ingest(input_dir: str, outputs: OutputFolder, batch: Batch) -> DataFrame:
+def store_parsed_documents(documents: DataFrame, outputs: OutputFolder) -> DataFrame:
+    """Parse the documents into a folder per source and kind, so that each normalizer reads only its own."""
+    return outputs.write("raw/parsed_documents", parsed_documents(documents), ["source_name", "doc_kind"])
+
+
+def ingest(input_dir: str, outputs: OutputFolder, batch: Batch, sources: SourceLayout = DEFAULT_SOURCES) -> DataFrame:
     """Store the sources' files, and return a fresh run log."""
-    return audit_sources(store_sources(input_dir, outputs), outputs, batch, RAW_OUTPUTS)
+    return audit_sources(store_sources(input_dir, outputs, sources), outputs, batch, RAW_OUTPUTS)
 
 
 def ingested(outputs: OutputFolder) -> RawTables:
-    """The raw tables that ``store_sources`` wrote."""
-    return RawTables(**{name: outputs.read(f"raw/{name}") for name in RawTables.names()})
+    """The raw tables that ``store_sources`` wrote, with the documents already parsed."""
+    raw = RawTables(**{name: outputs.read(f"raw/{name}") for name in RawTables.names()})
+    return replace(raw, landed_documents=outputs.read("raw/parsed_documents"))
 
 
 def audit_sources(
@@ -67,11 +80,10 @@ def audit_sources(
 
 
 def build_event_log(raw: RawTables, outputs: OutputFolder, batch: Batch, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Write the log of all five sources, and set aside the records that have no id."""
-    log, leftovers = log_and_leftovers(raw, batch, rules)
+    """Write the log of all five sources, and in the same pass set aside the records that have no id."""
     # Readers select by type. Types are unchecked text, so they order the row groups instead of naming folders.
-    by_type = log.sortWithinPartitions("event_type")
-    write_together(outputs, event_log=lambda: by_type, unidentified_records=lambda: leftovers)
+    events = all_events(raw, batch, rules)
+    outputs.write_split("event_log", "unidentified_records", events, F.col("is_valid"), "event_type")
     return outputs.read("event_log")
 
 
@@ -91,18 +103,23 @@ def build_audited_log(
 def build_canonical_model(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
     """Replay the log into teams, players, matches and match events."""
     log = outputs.read("event_log")
-    write_together(
-        outputs,
-        dim_team=lambda: dim_team(log, rules),
-        dim_player=lambda: dim_player(log, rules),
-        fact_match=lambda: fact_match(log, rules),
-        fact_match_event=lambda: ordered_match_events(log),
+    run_together(
+        outputs.spark,
+        lambda: outputs.write("dim_team", dim_team(log, rules)),
+        lambda: outputs.write("dim_player", dim_player(log, rules)),
+        lambda: outputs.write("fact_match", fact_match(log, rules)),
+        lambda: write_match_events(log, outputs),
     )
 
 
-def ordered_match_events(log: DataFrame) -> DataFrame:
-    """The match events as they are stored: in timeline order, so that reading one match touches few files."""
-    return fact_match_event(log).orderBy(*map(F.asc_nulls_last, ("match_id", "event_minute", "event_id")))
+def write_match_events(log: DataFrame, outputs: OutputFolder) -> DataFrame:
+    """Write the match events in timeline order, so that reading one match touches few files.
+
+    A sort reads its input twice, first to sample it. The events are stored beforehand, and so are decoded only once.
+    """
+    order = map(F.asc_nulls_last, ("match_id", "event_minute", "event_id"))
+    with Workspace(outputs.spark) as work:
+        return outputs.write("fact_match_event", work.store(fact_match_event(log)).orderBy(*order))
 
 
 def build_tournament_state(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
@@ -113,16 +130,21 @@ def build_tournament_state(outputs: OutputFolder, rules: Rules = DEFAULT_RULES)
 
 
 def build_marts(outputs: OutputFolder) -> None:
-    """Write the three consumer marts."""
+    """Write the three consumer marts, laid out so that a lookup of one tournament or year skips the others."""
     standings = outputs.read("state_group_standings")
     write_together(
         outputs,
-        mart_group_standings=lambda: standings,
-        mart_match_center=lambda: match_center(outputs.read("fact_match"), outputs.read("dim_team")),
-        mart_team_performance=lambda: team_performance(standings),
+        mart_group_standings=lambda: _by_tournament(standings),
+        mart_match_center=lambda: _by_tournament(match_center(outputs.read("fact_match"), outputs.read("dim_team"))),
+        mart_team_performance=lambda: _by_tournament(team_performance(standings)),
     )
 
 
+def _by_tournament(rows: DataFrame) -> DataFrame:
+    """Keep each tournament in few files, and each file in order. Rebalancing still splits a very large one."""
+    return rows.hint("rebalance", "tournament_id").sortWithinPartitions("competition_year", "tournament_id")
+
+
 def build_contribution_report(outputs: OutputFolder) -> DataFrame:
     """Write what each source contributed, as a table and as CSV."""
     contribution = source_contribution(*map(outputs.read, ("event_log", "dim_team", "fact_match")))
@@ -157,9 +179,11 @@ def build_from_log(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
     build_marts_and_reports(outputs, rules)
 
 
-def build_all(input_dir: str, outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
+def build_all(
+    input_dir: str, outputs: OutputFolder, rules: Rules = DEFAULT_RULES, sources: SourceLayout = DEFAULT_SOURCES
+) -> None:
     """Every stage, from the sources' files to the reports, as one batch."""
-    build_audited_log(store_sources(input_dir, outputs), outputs, rules, RAW_OUTPUTS)
+    build_audited_log(store_sources(input_dir, outputs, sources), outputs, rules, RAW_OUTPUTS)
     build_from_log(outputs, rules)
 
 

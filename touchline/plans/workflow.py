@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.config import DEFAULT_RULES, Batch, Rules
+from touchline.config import DEFAULT_RULES, DEFAULT_SOURCES, Batch, Rules, SourceLayout
 from touchline.errors import ConfigurationError, OutputNotReady, TaskOrderError
 from touchline.plans import stages
 from touchline.plans.publishing import publish
@@ -42,11 +42,19 @@ class _Progress:
 class Workflow:
     """Runs ``TASKS`` against one output folder. Only the first task needs ``input_dir``."""
 
-    def __init__(self, input_dir: str | None, outputs: OutputFolder, catalog: Catalog, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        input_dir: str | None,
+        outputs: OutputFolder,
+        catalog: Catalog,
+        rules: Rules = DEFAULT_RULES,
+        sources: SourceLayout = DEFAULT_SOURCES,
+    ):
         self._input_dir = input_dir
         self._outputs = outputs
         self._catalog = catalog
         self._rules = rules
+        self._sources = sources
         self._spark = outputs.spark
         self._journal = outputs.path("workflow_journal")
 
@@ -97,7 +105,7 @@ class Workflow:
             case "ingestion":
                 if self._input_dir is None:
                     raise ConfigurationError("Ingestion needs an input folder")
-                return stages.ingest(self._input_dir, outputs, batch)
+                return stages.ingest(self._input_dir, outputs, batch, self._sources)
             case "event_log":
                 return stages.build_event_log(stages.ingested(outputs), outputs, batch, rules)
             case "canonical_model":

@@ -1,15 +1,20 @@
 """Queries that normalize the five sources."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.config import DEFAULT_RULES, Batch, Rules
+from touchline.config import DEFAULT_RULES, DEFAULT_SOURCES, Batch, Rules, SourceLayout
 from touchline.operators.feeds import api_football, archive, football_data, live_feed, providers, rejects, schedule
+from touchline.operators.feeds.audit import file_audit, file_audit_runs
+from touchline.operators.feeds.documents import parsed_documents
 from touchline.operators.feeds.envelope import is_identified, stamp
 from touchline.plans import stages
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.raw import RawTables
-from touchline.sources.scratch import checkpoint
+from touchline.sources.scratch import checkpoint, materialize
 from touchline.sources.tables import read_table, read_tables
+from touchline.vocabulary import PROVIDERS
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,9 @@ def normalization_rejects(spark: SparkSession, data_dir: str, output_dir: str |
 
 def provider_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Both providers' records as registration, lifecycle and in-match events."""
-    events = providers.provider_events(_documents(spark, data_dir), rules)
+    documents = _documents(spark, data_dir)
+    parsed = parsed_documents(documents.where(documents.source_name.isin(*PROVIDERS)))
+    events = providers.provider_events(materialize(parsed, ["source_name", "doc_kind"]), rules)
     return events.select(*events.drop("payload_json").columns, "payload_json")
 
 
@@ -120,4 +127,16 @@ def build_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the event log of all five sources, with its run log and rejects, and return it."""
-    return stages.build_audited_log(RawTables.from_tables(spark, data_dir), OutputFolder(spark, output_dir), rules)
+    raw, outputs = RawTables.from_tables(spark, data_dir), OutputFolder(spark, output_dir)
+    parsed = stages.store_parsed_documents(raw.landed_documents, outputs)
+    return stages.build_audited_log(replace(raw, landed_documents=parsed), outputs, rules)
+
+
+def landed_file_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sources: SourceLayout = DEFAULT_SOURCES
+) -> DataFrame:
+    """Account for every landed file as read, unreadable or ignored, and write a run log with each source's counts."""
+    outputs = OutputFolder(spark, output_dir)
+    audit = outputs.write("landed_file_audit", file_audit(_documents(spark, data_dir), sources))
+    outputs.write("landed_file_runs", file_audit_runs(audit, Batch.now(), outputs.path("landed_file_audit")))
+    return audit

@@ -61,7 +61,7 @@ def fact_match(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES)
 
 def fact_match_event(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the log's in-match events as a typed table in timeline order, and return it."""
-    return OutputFolder(spark, output_dir).write("fact_match_event", stages.ordered_match_events(_log(spark, data_dir)))
+    return stages.write_match_events(_log(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def group_stage_matches(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

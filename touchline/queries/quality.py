@@ -22,6 +22,12 @@ def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in feed_checks.BUSINESS_KEYS}
 
 
+def _checked_events(log: DataFrame) -> DataFrame:
+    """The match events, stored with only the values that the checks read. Their other columns come back null."""
+    events = fact_match_event(log)
+    return materialize(events.select("event_id", "match_id", "team_id")).to(events.schema.toNullable())
+
+
 def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live-feed record that lacks a required field."""
     return feed_checks.missing_fields(_feeds(spark, data_dir))
@@ -92,6 +98,6 @@ def quality_report(
 ) -> DataFrame:
     """Run all 23 checks, save the report, and return a row per check."""
     log = _log(spark, data_dir)
-    inputs, events = run_together(spark, lambda: stages.replay(log, rules), lambda: materialize(fact_match_event(log)))
+    inputs, events = run_together(spark, lambda: stages.replay(log, rules), lambda: _checked_events(log))
     inputs |= {"fact_match_event": events, "ingestion_runs": read_table(spark, data_dir, "ingestion_runs")}
     return listed_checks(stages.build_reports(OutputFolder(spark, output_dir, inputs), rules))

@@ -17,6 +17,9 @@ LONG = LongType()
 FLAG = BooleanType()
 INSTANT = TimestampType()
 
+# A further column of a feed read from files: the JSON of a record that has more than its declared columns hold.
+WHOLE_RECORD = "whole_record"
+
 
 def struct_of(*bases: StructType, **columns: DataType) -> StructType:
     """The fields of ``bases`` followed by the nullable ``columns``."""

@@ -1,13 +1,18 @@
 """CSV and JSON files."""
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from touchline.functions.json_values import with_json
+from touchline.functions.json_values import MEMBERS, with_json
 from touchline.functions.text import comparable
-from touchline.schemas import INT, LONG, TEXT
-from touchline.sources.filesystem import StoragePath
+from touchline.operators.core.relational import union_all
+from touchline.schemas import INT, LONG, TEXT, WHOLE_RECORD, struct_of
+from touchline.sources.byte_streams import array_elements, first_line
+from touchline.sources.filesystem import StoragePath, open_storage
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -39,15 +44,19 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, picking the declared columns by name.
+    """Read a CSV file, or a folder of files, picking the declared columns by the names in each file's header.
 
     Other columns are ignored. An absent column or a value of the wrong type is null. A missing file gives no rows.
     """
+    groups = []
     if StoragePath(spark, path).has_data():
-        text = spark.read.options(**_CSV, enforceSchema=False).csv(path)
-    else:
-        text = spark.range(0).drop("id")
+        groups = _read_each_file(spark, path, first_line).groupBy("text").agg(F.collect_list("file")).collect()
+    paths = [files if len(groups) > 1 else path for _, files in groups]
+    parts = [spark.read.options(**_CSV, enforceSchema=False).csv(files) for files in paths]
+    return union_all(_declared_columns(text, schema) for text in parts or [spark.range(0).drop("id")])
+
 
+def _declared_columns(text: DataFrame, schema: StructType) -> DataFrame:
     def written(field: StructField) -> Column:
         if field.name not in text.columns:
             return F.lit(None)
@@ -58,14 +67,35 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> Da
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file, or a folder of files, each of which is one JSON array of records.
+    """Read a file, or a folder of files, each of which is one JSON array of records. A file may be of any size.
 
-    Any other content fails the job that reads it, naming the file. A value of the wrong type only becomes null.
+    Any other content fails the job that reads it, naming the file. A value of the wrong type only becomes null. Such
+    a record, and one with an undeclared key, is also kept as JSON in the further column ``WHOLE_RECORD``.
     """
-    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file"))
+    records = with_json(_read_each_file(spark, path, array_elements), "text", MEMBERS)
     complaint = F.raise_error(F.concat(F.lit("Expected a JSON array of records in "), "file"))
-    records = with_json(files, "value", ArrayType(TEXT)).select(F.explode(F.coalesce("json", complaint)).alias("text"))
-    return records.select(F.inline(F.array(F.from_json("text", schema, {"timeZone": "UTC"}))))
+    is_no_object = ~F.col("text").rlike(r"^\s*\{") & F.try_parse_json("text").isNotNull()
+    checked = F.when(F.col("is_json"), F.col("text")).when(is_no_object, "{}").otherwise(complaint)
+    options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "_unfit"}
+    typed = F.from_json(checked, struct_of(schema, _unfit=TEXT), options)
+    has_more = F.col("_unfit").isNotNull() | (F.size(F.array_except(F.map_keys("json"), F.lit(schema.names))) > 0)
+    rows = records.select("json", F.col("text").alias("_text"), F.inline(F.array(typed)))
+    return rows.select(*schema.names, F.when(has_more, F.col("_text")).alias(WHOLE_RECORD))
+
+
+def _read_each_file(spark: SparkSession, path: str, read: Callable[[pa.NativeFile], Iterator[list]]) -> DataFrame:
+    """``(file, text)`` for each text that ``read`` takes from a file at ``path``. Spark deals the files out."""
+    storage, base = open_storage(spark, path)
+    prefix = StoragePath(spark, path).qualified()
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+            with storage.open_input_stream(base + file.removeprefix(prefix)) as stream:
+                for texts in read(stream):
+                    yield pa.record_batch([pa.repeat(file, len(texts)), pa.array(texts, pa.binary())], ["file", "text"])
+
+    texts = spark.read.format("binaryFile").load(path).select("path").mapInArrow(read_files, "file string, text binary")
+    return texts.withColumn("text", F.col("text").cast("string"))
 
 
 def write_json(rows: DataFrame, path: str) -> None:

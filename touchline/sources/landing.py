@@ -5,7 +5,6 @@ ingestion has to report. So the tree is listed and read inside tasks, with Arrow
 self-contained, and executors need not have this package installed.
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,8 +12,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.config import DEFAULT_SOURCES, SourceLayout
+from touchline.functions.paths import file_format, kind_of_file, source_of_file, top_folder
 from touchline.schemas import LANDED_DOCUMENTS, without
-from touchline.sources.filesystem import StoragePath
+from touchline.sources.filesystem import open_storage
 from touchline.sources.scratch import checkpoint
 
 MANIFEST_SCHEMA = without(LANDED_DOCUMENTS, "body")
@@ -25,15 +26,6 @@ _ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes long, modified_ns lo
 _SPREAD_LEVELS = 3
 
 _FILES_IN_MEMORY = 64
-_DOCUMENT_NAME = r"(?i)/(fixtures|teams|standings|events|matches)(?:_raw)?\.json\z"
-
-
-def open_storage(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system that holds a Spark path, and the path within it."""
-    location = StoragePath(spark, path).qualified()
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", location)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -86,12 +78,7 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     path = F.col("file_path")
     return (
         list_files(spark, root)
-        .select(
-            path,
-            F.when(path.contains("/"), F.substring_index(path, "/", 1)).alias("top_folder"),
-            F.lower(F.regexp_extract(path, r"(?i)\.(csv|json)\z", 1)).alias("file_format"),
-            "size_bytes",
-        )
+        .select(path, top_folder().alias("top_folder"), file_format().alias("file_format"), "size_bytes")
         .where("file_format <> ''")
         # Sorting samples its input first, which would list the tree twice.
         .transform(checkpoint)
@@ -99,17 +86,16 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def manifest_from_paths(spark: SparkSession, root: str) -> DataFrame:
+def manifest_from_paths(spark: SparkSession, root: str, sources: SourceLayout = DEFAULT_SOURCES) -> DataFrame:
     """Describe the files of a landing zone that has no manifest, from paths like ``source/dataset/.../teams.json``.
 
     A file was fetched when it was last modified, and documents are numbered in that order.
     """
-    kind = F.lower(F.regexp_extract("file_path", _DOCUMENT_NAME, 1))
     described = checkpoint(list_files(spark, root)).orderBy("modified_at", "file_path").select(
         (F.monotonically_increasing_id() + 1).alias("doc_id"),
-        F.substring_index("file_path", "/", 1).alias("source_name"),
+        source_of_file(sources).alias("source_name"),
         F.regexp_extract("file_path", "^[^/]+/([^/]+)/", 1).alias("dataset"),
-        F.when(kind != "", kind).otherwise("other").alias("doc_kind"),
+        F.coalesce(kind_of_file(sources), F.lit("other")).alias("doc_kind"),
         "file_path",
         F.col("modified_at").alias("fetched_at"),
     )

@@ -3,7 +3,8 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.errors import OutputNotReady
@@ -13,9 +14,13 @@ from touchline.sources.scratch import new_folder
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table, and then the marker that makes it readable. The marker holds the table's schema."""
+    _write_files(rows, path, partition_by)
+    _marker(rows.sparkSession, path).create_text(rows.schema.json())
+
+
+def _write_files(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    _marker(rows.sparkSession, path).create_text(rows.schema.json())
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -57,6 +62,21 @@ class OutputFolder:
         self._inputs.pop(name, None)
         return self.read(name)
 
+    def write_split(self, name: str, rest_name: str, rows: DataFrame, belongs: Column, *order: str) -> None:
+        """In one pass over ``rows``, write those that belong as one table and the rest as another.
+
+        They are written as two partitions, and the second is then moved. Each task sorts its rows by ``order``.
+        """
+        path, rest_path = self.path(name), self.path(rest_name)
+        parts = rows.withColumn("part", F.when(belongs, name).otherwise(rest_name))
+        _write_files(parts.sortWithinPartitions("part", *order), path, ["part"])
+        _write_files(self.spark.read.schema(parts.schema).parquet(path).limit(0), rest_path, ["part"])
+        if (rest := StoragePath(self.spark, f"{path}/part={rest_name}")).exists():
+            rest.move_to(f"{rest_path}/part={rest_name}")
+        for table in (rest_name, name):
+            _marker(self.spark, self.path(table)).create_text(rows.schema.json())
+            self._inputs.pop(table, None)
+
     def read(self, name: str) -> DataFrame:
         if name in self._inputs:
             return self._inputs[name]

@@ -6,25 +6,15 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.config import DEFAULT_SOURCES, SourceLayout
 from touchline.errors import SourceError
 from touchline.sources import landing
 from touchline.sources.files import read_csv_by_header, read_json_arrays
 from touchline.sources.filesystem import StoragePath
 from touchline.sources.tables import INPUT_SCHEMAS, read_table
 
-# The layout of an input folder. Each file may also be a folder of such files.
-FEED_FILES = {
-    "feed_teams": "sample/teams.json",
-    "feed_fixtures": "sample/fixtures.json",
-    "feed_match_events": "sample/match_events.json",
-}
-ARCHIVE_FILES = {
-    "archive_teams": "archive/teams.csv",
-    "archive_players": "archive/players.csv",
-    "archive_matches": "archive/matches.csv",
-}
-LANDING_FOLDER = "landing"
-MANIFEST_FILE = "manifest.jsonl"
+FEEDS = ("feed_teams", "feed_fixtures", "feed_match_events")
+ARCHIVE_TABLES = ("archive_teams", "archive_players", "archive_matches")
 
 
 @dataclass(frozen=True)
@@ -48,26 +38,26 @@ class RawTables:
         return cls(**{name: read_table(spark, data_dir, name) for name in cls.names()})
 
     @classmethod
-    def from_files(cls, spark: SparkSession, input_dir: str) -> RawTables:
-        """Read an input folder. The live feed is required; any other source that is missing has no rows."""
-        feeds = {name: _read_feed(spark, f"{input_dir}/{file}", name) for name, file in FEED_FILES.items()}
-        archive = {
-            name: read_csv_by_header(spark, f"{input_dir}/{file}", INPUT_SCHEMAS[name])
-            for name, file in ARCHIVE_FILES.items()
-        }
-        return cls(**feeds, **archive, landed_documents=_read_landing_zone(spark, input_dir))
+    def from_files(cls, spark: SparkSession, input_dir: str, sources: SourceLayout = DEFAULT_SOURCES) -> RawTables:
+        return cls(**{name: read_source(spark, input_dir, name, sources) for name in cls.names()})
 
 
-def _read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, input_dir: str, name: str, sources: SourceLayout = DEFAULT_SOURCES) -> DataFrame:
+    """Read one raw table from its files. The live feed is required; any other source that is missing has no rows."""
+    if name == "landed_documents":
+        return _read_landing_zone(spark, input_dir, sources)
+    path = sources.path(input_dir, name)
+    if name in ARCHIVE_TABLES:
+        return read_csv_by_header(spark, path, INPUT_SCHEMAS[name])
     if not StoragePath(spark, path).has_data():
         raise SourceError(f"The live feed's {path} is missing or empty")
     return read_json_arrays(spark, path, INPUT_SCHEMAS[name])
 
 
-def _read_landing_zone(spark: SparkSession, input_dir: str) -> DataFrame:
-    root, manifest_path = f"{input_dir}/{LANDING_FOLDER}", f"{input_dir}/{MANIFEST_FILE}"
+def _read_landing_zone(spark: SparkSession, input_dir: str, sources: SourceLayout) -> DataFrame:
+    root, manifest_path = sources.path(input_dir, "landing"), sources.path(input_dir, "manifest")
     if StoragePath(spark, manifest_path).exists():
         manifest = spark.read.schema(landing.MANIFEST_SCHEMA).json(manifest_path, mode="FAILFAST")
     else:
-        manifest = landing.manifest_from_paths(spark, root)
+        manifest = landing.manifest_from_paths(spark, root, sources)
     return landing.read_documents(manifest, root)
