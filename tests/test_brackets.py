@@ -1,81 +1,182 @@
 """Filling knockout slots."""
 
 import json
+from itertools import product
+from random import Random
 
-from tests.support import START, document, documents, event_log, frame, in_order, match_row, values_of
+import pytest
+
+from tests.seeding_replay import replay_seeding
+from tests.support import START, document, documents, event_log, frame, in_order, log_row, match_row, run_sql, values_of
 from touchline import Batch, schemas
 from touchline.operators.analytics import brackets
+from touchline.operators.analytics.seeding import knockout_seeding
+from touchline.operators.core.matching import earliest_largest_matching
+from touchline.operators.feeds import schedule
 from touchline.operators.model.derived_events import bracket_events
-from touchline.operators.model.matches import fact_match
+from touchline.queries import analytics
 
 
-def _tournament(name, first_serial, games):
+def _tournament(name, games, numbered=True):
     """``games`` are (group, home, away, score, further payload), numbered from 1."""
     return [
-        match_row(f"M-{serial}", home, away, score, tournament_id=name, group_id=group, **extra)
-        for serial, (group, home, away, score, extra) in enumerate(games, first_serial)
+        match_row(
+            f"{name}-{n:02d}", *sides, tournament_id=name, group_id=group, **{"match_no": numbered and n, **extra}
+        )
+        for n, (group, *sides, extra) in enumerate(games, 1)
     ]
 
 
-def _group(letter, margin):
+def _group(letter, margin=1):
     """Three teams, ranked as numbered. The third loses its last match by ``margin``."""
     first, second, third = (f"{letter.lower()}{n}" for n in (1, 2, 3))
-    results = [(first, second, (1, 0)), (first, third, (1, 0)), (second, third, (margin, 0))]
-    return [(letter, *result, {}) for result in results]
+    return [
+        (letter, first, second, (1, 0), {}),
+        (f"Group {letter}", first, third, (1, 0), {"competition_year": None}),
+        (f"group_{letter.lower()} ", second, third, (margin, 0), {"competition_year": 1999}),
+    ]
+
+
+def _tie(home, away, score=None, **extra):
+    return (None, home, away, score, extra)
+
+
+def _schedule(doc_id, *pairs):
+    listed = [{"team1": home, "team2": away, "round": f"Stage {n}"} for n, (home, away) in enumerate(pairs, 1)]
+    return document(doc_id, "openfootball", "matches", {"name": "Cup 2026", "matches": listed})
+
+
+def _landed():
+    """The first provider knows one group. The second knows both, and the first knockout result."""
+
+    def result(match_id, group, home, away, goals):
+        sides = {"homeTeam": {"id": home}, "awayTeam": {"id": away}, "score": {"fullTime": {"home": goals, "away": 1}}}
+        return {"id": match_id, "status": "FINISHED", "group": group, **sides}
 
+    reported = [result(1, "GROUP_A", 1, 2, 3), result(2, "GROUP_B", 3, 4, 0), result(3, None, 3, 1, 2)]
+    fixture = {
+        "fixture": {"id": 1, "status": {"short": "FT"}},
+        "league": {"round": "Group A - 1"},
+        "teams": {"home": {"id": 11}, "away": {"id": 12}},
+        "goals": {"home": 3, "away": 1},
+    }
+    return [
+        _schedule(1, *[("1C", "2C")] * 4),
+        _schedule(2, ("1A", "2B"), ("1B", "2A"), ("W1", "W2")),
+        document(3, "football_data", "matches", {"matches": reported}),
+        document(4, "api_football", "fixtures", {"response": [fixture]}),
+    ]
 
-def test_slots_are_filled_from_groups_best_thirds_and_winners(spark):
+
+@pytest.fixture(scope="module")
+def matches(spark):
+    three_groups = [*_group("A", 5), *_group("B", 2), *_group("C", 1)]
     knockouts = [
-        (None, "1A", "3B", (2, 0), {}),
-        (None, "1B", "3A", (1, 1), {"winner_team_id": "c3"}),
-        (None, "W10", "W11", (0, 1), {}),
-        (None, "L10", "L11", None, {}),
-        (None, "W12", "W13", None, {}),
-        (None, "W15", "a2", (1, 0), {}),
+        _tie("1A", "3B/C", (2, 0)),
+        _tie("1B", "3A/B", (1, 1), home_penalties=3, away_penalties=4),
+        _tie("W10", "W11", (0, 0), winner_team_id="b3"),
+        _tie("L10", "L11"),
+        _tie("W12", "W13"),
+        _tie("W15", "a2", (1, 0)),
+    ]
+    two_ties = [_tie("a", "b", (1, 0)), _tie("c", "d", (0, 1)), _tie("W2", "W3")]
+    log = [
+        *_tournament("DONE", three_groups + knockouts),
+        *_tournament("NAMED", [*three_groups, _tie("3B/C", "3B"), _tie("3A/B", "3A")]),
+        *_tournament(
+            "OPEN", [*_group("A"), ("A", "a3", "a1", None, {}), *_group("B")[1:], _tie("1A", "2B"), _tie("1C", "1a")]
+        ),
+        *_tournament("LOST", [_tie("x", "y"), *two_ties])[1:],
+        *_tournament("UNNUMBERED", [_tie("x", "y"), *two_ties], numbered=None)[1:],
+        *_tournament("TWICE", [_tie("x", "y", (1, 0), match_no=2), *two_ties]),
+        log_row("MATCH_FINISHED", "E1", match_id="OF-cup-002", home_score=1, away_score=0),
     ]
-    finished = _tournament("DONE", 101, [*_group("A", 5), *_group("B", 2), *_group("C", 1), *knockouts])
-    running = _tournament("OPEN", 201, [*_group("A", 1), ("A", "a3", "a1", None, {}), (None, "1A", "2B", None, {})])
-    matches = fact_match(event_log(spark, finished + running))
-    slots = brackets.bracket_state(matches, frame(spark, schemas.DIM_TEAM, []))
-    assert values_of(slots, "tournament_id", "slot", "team_id", "projected_team_id", "slot_status") == [
-        ("DONE", "1A", "a1", "a1", "FILLED"),
-        ("DONE", "1B", "b1", "b1", "FILLED"),
-        ("DONE", "3A", "c3", "c3", "FILLED"),
-        ("DONE", "3B", "b3", "b3", "FILLED"),
-        ("DONE", "L10", "b3", "b3", "FILLED"),
-        ("DONE", "L11", "b1", "b1", "FILLED"),
-        ("DONE", "W10", "a1", "a1", "FILLED"),
-        ("DONE", "W11", "c3", "c3", "FILLED"),
-        ("DONE", "W12", "c3", "c3", "FILLED"),
-        ("DONE", "W13", None, None, "OPEN"),
-        ("DONE", "W15", None, None, "OPEN"),
-        ("OPEN", "1A", None, "a1", "PROJECTED"),
-        ("OPEN", "2B", None, None, "OPEN"),
+    return brackets.bracket_matches(event_log(spark, log), documents(spark, *_landed()))
+
+
+@pytest.fixture(scope="module")
+def slots(spark, matches):
+    return brackets.bracket_state(matches, frame(spark, schemas.DIM_TEAM, [])).checkpoint()
+
+
+def _seated(slots, tournament):
+    return dict(in_order(slots.where(slots.tournament_id == tournament), "slot", "team_id"))
+
+
+def test_slots_are_filled_from_groups_eligible_thirds_scores_and_shoot_outs(slots):
+    from_groups = {"1A": "a1", "1B": "b1", "3B/C": "c3", "3A/B": "b3"}
+    from_ties = {"W10": "a1", "L10": "c3", "W11": "b3", "L11": "b1", "W12": "b3", "W13": None, "W15": None}
+    assert _seated(slots, "DONE") == from_groups | from_ties
+
+
+def test_a_group_with_a_pending_or_missing_match_is_only_projected(slots):
+    assert values_of(slots.where("tournament_id = 'OPEN'"), "slot", "team_id", "projected_team_id", "slot_status") == [
+        ("1A", None, "a1", "PROJECTED"),
+        ("1C", None, None, "OPEN"),
+        ("1a", None, None, "OPEN"),
+        ("2B", None, "b2", "PROJECTED"),
     ]
-    events = bracket_events(slots, Batch(START))
+
+
+def test_a_lost_unknown_or_repeated_match_number_seats_no_wrong_winner(slots):
+    assert _seated(slots, "LOST") == {"W2": "a", "W3": "d"}
+    assert _seated(slots, "UNNUMBERED") == {"W2": None, "W3": None}
+    assert _seated(slots, "TWICE") == {"W2": None, "W3": "d"}
+
+
+def test_results_known_only_to_the_second_provider_or_the_log_are_used(slots):
+    first = {"1A": "API_FOOTBALL_TEAM_11", "2A": "API_FOOTBALL_TEAM_12"}
+    second = {slot: f"FOOTBALL_DATA_TEAM_{team}" for slot, team in {"1B": 4, "2B": 3, "W1": 3, "W2": 4}.items()}
+    assert _seated(slots, "OPENFOOTBALL-cup") == first | second
+
+
+def test_each_filled_slot_gets_an_event(slots):
+    events = bracket_events(slots.where("tournament_id = 'DONE'"), Batch(START))
     assert events.columns == schemas.EVENT_LOG.names
     payloads = dict(in_order(events, "event_id", "payload_json"))
     assert len(payloads) == 9
-    assert json.loads(payloads["state_engine:BRACKET_UPDATED:M-114/home"])["team_id"] == "c3"
+    assert json.loads(payloads["state_engine:BRACKET_UPDATED:DONE-14/home"])["team_id"] == "b3"
 
 
-def test_a_landed_schedule_is_played_out_with_a_providers_results(spark):
-    def result(match_id, group, home, away, goals):
-        sides = {"homeTeam": {"id": home}, "awayTeam": {"id": away}, "score": {"fullTime": {"home": goals, "away": 1}}}
-        return {"id": match_id, "status": "FINISHED", "group": group, **sides}
+def test_a_third_that_a_slot_names_takes_no_shared_slot(spark, matches):
+    seats = knockout_seeding(matches, frame(spark, schemas.DIM_TEAM, [])).where("tournament_id IN ('NAMED', 'OPEN')")
+    assert values_of(seats, "origin", "match_id", "side", "slot", "group_label", "team_id") == [
+        ("log", "NAMED-10", "away", "3B", "B", "b3"),
+        ("log", "NAMED-10", "home", "3B/C", "C", "c3"),
+        ("log", "NAMED-11", "away", "3A", "A", "a3"),
+    ]
 
-    def schedule(doc_id, *pairs):
-        listed = [{"team1": home, "team2": away} for home, away in pairs]
-        return document(doc_id, "openfootball", "matches", {"name": "Cup 2026", "matches": listed})
 
-    reported = [result(1, "GROUP_A", 1, 2, 3), result(2, "GROUP_B", 3, 4, 0), result(3, None, 3, 1, 2)]
-    landed = documents(
-        spark,
-        schedule(1, ("1C", "2C")),
-        schedule(2, ("1A", "2B"), ("1B", "2A"), ("W1", "W2")),
-        document(3, "football_data", "matches", {"matches": reported}),
+def test_the_matching_is_the_earliest_of_the_largest():
+    random = Random(1)
+    for _ in range(300):
+        options = [set(random.sample("ABCDE", random.randint(0, 3))) for _ in range(random.randint(0, 5))]
+        seatings = (
+            seating
+            for seating in product(*({*own, "~"} for own in options))
+            if all(seating.count(item) < 2 for item in "ABCDE")
+        )
+        best = min(seatings, key=lambda seating: (seating.count("~"), seating))
+        assert tuple(item or "~" for item in earliest_largest_matching(options)) == best
+
+
+def test_a_winner_reaches_every_later_match_in_the_fewest_wins(spark):
+    listed = schedule.matches(
+        documents(spark, _schedule(1, ("a", "b"), ("W1", "c"), ("W2", "L1"), ("W3", "W1"), ("W9", "W5")))
     )
-    slots = brackets.bracket_state(brackets.landed_tournaments(landed), frame(spark, schemas.DIM_TEAM, []))
-    filled = {"1A": 1, "2A": 2, "1B": 4, "2B": 3, "W1": 3}
-    expected = {slot: f"FOOTBALL_DATA_TEAM_{team}" for slot, team in filled.items()} | {"W2": None}
-    assert dict(in_order(slots, "slot", "team_id")) == expected
+    assert values_of(brackets.winner_paths(listed), "from_item", "to_stage", "wins_needed") == [
+        (1, "Stage 2", 1),
+        (1, "Stage 3", 2),
+        (1, "Stage 4", 1),
+        (2, "Stage 3", 1),
+        (2, "Stage 4", 2),
+        (3, "Stage 4", 1),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "hostile_dir"])
+def test_seeding_equals_a_plain_replay(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    names = {team["team_id"]: team["team_name"] for team in run_sql("dim_team", data_dir).to_pylist()}
+    expected = replay_seeding(run_sql("bracket_matches", data_dir).to_pylist(), names)
+    assert values_of(analytics.knockout_seeding(spark, data_dir)) == sorted(expected)

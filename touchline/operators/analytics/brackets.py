@@ -1,34 +1,33 @@
 """Knockout brackets.
 
-Until a side of a knockout match is known, it is written as a slot: ``1A`` for the winner of group A, ``3B`` for a
-third-placed team, ``W13`` and ``L13`` for the winner and the loser of the tournament's thirteenth match.
+Until a side of a knockout match is known, it is written as a slot: ``1A`` for the winner of group A, ``3A/B`` for a
+third-placed team from one of those groups, ``W13`` and ``L13`` for the winner and the loser of match number 13.
+
+Results come from three origins: the log, and each provider's landed documents. Team ids differ between them, so each
+origin's results are worked through on their own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.football import winner_by_score
 from touchline.functions.text import as_code
+from touchline.operators.analytics import seeding
+from touchline.operators.analytics.seeding import EDITION, LOG, SIDES
 from touchline.operators.core.graphs import shortest_paths
 from touchline.operators.core.relational import first_per_key, join_on, union_all
 from touchline.operators.feeds import schedule
 from touchline.operators.feeds.providers import latest_matches, provider_matches
-from touchline.operators.model.qualification import matches_left, third_place_ranking
-from touchline.operators.model.standings import (
-    GROUP_KEY,
-    TOURNAMENT_KEY,
-    group_matches,
-    group_standings,
-    is_in_group,
-)
-from touchline.schemas import FACT_MATCH
+from touchline.operators.model.matches import fact_match
+from touchline.operators.model.standings import is_cancelled, is_in_group, is_played
+from touchline.schemas import FACT_MATCH, INT, struct_of
 from touchline.sources.scratch import checkpoint, materialize
-from touchline.vocabulary import FINISHED_STATUSES
+from touchline.vocabulary import PROVIDERS
 
-_SLOT = r"^([1-9][A-Z](/[A-Z])*|[WL]\d+)\z"
-_SLOT_KEY = (*TOURNAMENT_KEY, "slot")
-_SIDES = ("home", "away")
+_ORIGINS = (LOG, *PROVIDERS)
+_KNOCKOUT_MATCH = struct_of(FACT_MATCH, match_no=INT, home_penalties=INT, away_penalties=INT)
+_SLOT = r"^(\d[A-Z](/[A-Z])*|[WL]\d+)\z"
 
 
 def winner_paths(listed_matches: DataFrame) -> DataFrame:
@@ -46,165 +45,138 @@ def winner_paths(listed_matches: DataFrame) -> DataFrame:
     return join_on(paths, stages, ["doc_id", "to_item"], "inner")
 
 
-def landed_tournaments(documents: DataFrame) -> DataFrame:
-    """The landed tournaments as match rows: each dataset's latest schedule, and a provider's results for it.
+def bracket_matches(log: DataFrame, documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every tournament's numbered fixtures and all results known for it, one row per origin and match.
 
-    A schedule has slots but no scores, and providers have scores but no slots. Team ids differ between providers, so
-    a dataset takes all its results from the one with the most played matches in lettered groups.
+    The origin ``log`` merges the log with each dataset's latest schedule. A match's number is the one that its events
+    give, or else its place in a schedule; it is never guessed from any other id. A provider's matches belong to the
+    tournament of the schedule in the same dataset. ``state`` is played, cancelled or pending.
     """
-    listed = checkpoint(schedule.matches(documents))
-    latest = first_per_key(listed.select(*TOURNAMENT_KEY, "doc_id"), ["tournament_id"], F.desc("doc_id"))
-    fixtures = listed.join(latest.select("doc_id"), "doc_id", "left_semi").where(~is_in_group())
-    reported = latest_matches(provider_matches(documents)).drop("competition_year")
-    reported = reported.withColumn("tournament_id", schedule.tournament_of_dataset())
-    reported = checkpoint(join_on(reported, latest.drop("doc_id"), ["tournament_id"], "inner"))
-    coverage = (
-        group_matches(reported)
-        .where(F.col("played") & (_group_letter() != ""))
-        .groupBy("tournament_id", "source_name")
-        .count()
+    logged = fact_match(union_all([log, schedule.latest_match_events(documents)]), rules, _KNOCKOUT_MATCH)
+    listed_no = F.regexp_extract("match_id", r"-(\d{1,9})\z", 1).try_cast("int")
+    match_no = F.coalesce("match_no", F.when(F.col("match_id").startswith(schedule.MATCH_ID_PREFIX), listed_no))
+    logged = logged.dropna(subset=["match_id", "tournament_id"])
+    logged = logged.withColumns({"origin": F.lit(LOG), "match_no": match_no})
+    reported = latest_matches(provider_matches(documents)).withColumns(
+        {"origin": F.col("source_name"), "tournament_id": schedule.tournament_of_dataset()}
+    )
+    return union_all([logged, reported]).select(
+        *(*EDITION, "match_id", "match_no"),
+        F.when(is_in_group(), F.regexp_replace(as_code("group_id"), "^GROUP[ _]", "")).alias("group_label"),
+        *("home_team_id", "away_team_id"),
+        F.when(is_played(), "played").when(is_cancelled(), "cancelled").otherwise("pending").alias("state"),
+        *("home_score", "away_score", "home_penalties", "away_penalties", "winner_team_id", "stage", "match_date"),
     )
-    best = first_per_key(coverage, ["tournament_id"], F.desc("count"), "source_name")
-    results = join_on(reported, best, ["tournament_id", "source_name"], "left_semi")
-    return union_all([results.where(~_has_slot()), fixtures]).select(*FACT_MATCH.names)
 
 
 def bracket_state(matches: DataFrame, teams: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per slot of every knockout match, with the team that has won it.
+    """From ``bracket_matches``, one row per slot of every knockout match, with the team that has won it.
 
-    ``team_id`` is set once the slot is decided: by a complete group, by all groups for a third place, or by a
-    finished match. Before that, ``projected_team_id`` tells who would take a group slot as the tables stand.
+    ``team_id`` is set once the slot is decided: by a complete group, by all groups for a shared third place, or by a
+    played match. It comes from the first ``origin`` that can tell: the log, then each provider. Before that,
+    ``projected_team_id`` tells who would take a group's slot as the tables stand. A slot that names a match number
+    which no match has, or several have, stays open.
     """
     matches = materialize(matches)
-    standings = checkpoint(group_standings(matches, teams, rules))
-    from_groups = checkpoint(_group_slots(standings, matches, rules))
-    ties = _play_out(_ties(matches), from_groups.where("decided"), _knockout_results(matches))
-    sides = [
-        F.struct(F.lit(side).alias("side"), F.col(f"{side}_slot").alias("slot"), F.col(side).alias("team_id"))
-        for side in _SIDES
-    ]
-    slots = ties.select(*TOURNAMENT_KEY, "match_id", "stage", F.inline(F.array(*sides))).where("slot IS NOT NULL")
-    projections = from_groups.select(*_SLOT_KEY, F.col("team_id").alias("projected_team_id"))
-    status = F.when(F.col("team_id").isNotNull(), "FILLED").when(F.col("projected_team_id").isNotNull(), "PROJECTED")
-    return join_on(slots, projections, _SLOT_KEY).withColumns(
-        {"projected_team_id": F.coalesce("team_id", "projected_team_id"), "slot_status": status.otherwise("OPEN")}
+    places = materialize(seeding.group_places(matches, teams, rules))
+    claims = materialize(seeding.slot_claims(matches, places, rules))
+    # An origin that lacks some of a tournament's groups cannot tell which thirds are the best.
+    most_groups = places.groupBy("tournament_id").agg(F.max("lettered_groups").alias("most_groups"))
+    is_sure = "decided AND (NOT pooled OR lettered_groups = most_groups)"
+    seats = join_on(claims, most_groups, ["tournament_id"]).where(is_sure)
+    ties = _play_out(_ties(matches, seats), _knockout_results(matches))
+
+    sides = ", ".join(f"'{side}', {side}_slot, {side}" for side in SIDES)
+    slots = ties.selectExpr(*EDITION, "match_id", "match_no", "stage", f"stack(2, {sides}) AS (side, slot, team_id)")
+    projections = claims.where("NOT pooled").selectExpr("origin", "match_id", "side", "team_id AS projected_team_id")
+    slots = slots.where("slot IS NOT NULL").join(projections, ["origin", "match_id", "side"], "left")
+    preference = F.isnull("team_id"), F.isnull(F.coalesce("team_id", "projected_team_id")), _origin_rank()
+    return first_per_key(slots, ["match_id", "side"], *preference).selectExpr(
+        *("tournament_id", "match_id", "match_no", "stage", "side", "slot", "team_id"),
+        "coalesce(team_id, projected_team_id) AS projected_team_id",
+        "nvl2(team_id, 'FILLED', nvl2(projected_team_id, 'PROJECTED', 'OPEN')) AS slot_status",
+        "nvl2(coalesce(team_id, projected_team_id), origin, NULL) AS origin",
     )
 
 
-def _group_letter() -> Column:
-    return F.regexp_extract("group_id", r"^(?:GROUP_|Group )?([A-Z])\z", 1)
+def _origin_rank() -> Column:
+    return F.array_position(F.lit(list(_ORIGINS)), F.col("origin"))
 
 
 def _is_slot(side: str) -> Column:
-    return F.coalesce(F.col(f"{side}_team_id").rlike(_SLOT), F.lit(False))
-
+    """Whether a side is written as a slot, even a misspelt one that no team will ever take."""
+    return F.coalesce(as_code(f"{side}_team_id").rlike(_SLOT), F.lit(False))
 
-def _has_slot() -> Column:
-    return _is_slot("home") | _is_slot("away")
 
+def _is_team(side: str) -> Column:
+    return ~_is_slot(side) & (as_code(f"{side}_team_id") != "")
 
-def _decided_winner() -> Column:
-    """The winner of a finished match as its row writes it. A level score leaves it to the reported shoot-out."""
-    return F.when(as_code("status").isin(*FINISHED_STATUSES), F.coalesce(winner_by_score(), "winner_team_id"))
 
+def _ties(matches: DataFrame, seats: DataFrame) -> DataFrame:
+    """The log's knockout matches, once per origin. ``home`` and ``away`` hold the teams that the origin has seated.
 
-def _group_slots(standings: DataFrame, matches: DataFrame, rules: Rules) -> DataFrame:
-    """The team now in line for each group slot, and whether that is ``decided``."""
-    unfinished = matches_left(matches).select(*GROUP_KEY, F.lit(True).alias("unfinished")).distinct()
-    direct = (
-        standings.where(F.col("rank_in_group") <= rules.qualifying_places)
-        .withColumn("slot", F.concat("rank_in_group", _group_letter()))
-        .join(unfinished, list(GROUP_KEY), "left")
-    )
-    thirds = _third_place_slots(standings, matches, rules).join(
-        unfinished.drop("group_id").distinct(), list(TOURNAMENT_KEY), "left"
-    )
-    claims = union_all(part.select(*_SLOT_KEY, "team_id", "group_id", "unfinished") for part in (direct, thirds))
-    return first_per_key(claims, _SLOT_KEY, "group_id").select(
-        *_SLOT_KEY, "team_id", F.col("unfinished").isNull().alias("decided")
-    )
-
-
-def _third_place_slots(standings: DataFrame, matches: DataFrame, rules: Rules) -> DataFrame:
-    """An advancing third takes its own group's slot if there is one. The others take the spare slots, best first."""
-    place = str(rules.qualifying_places + 1)
-    thirds = third_place_ranking(standings.where(_group_letter() != ""), rules).where("advances")
-    offered = (
-        matches.select(*TOURNAMENT_KEY, F.explode(F.array("home_team_id", "away_team_id")).alias("slot"))
-        .where(F.col("slot").rlike(_SLOT) & F.col("slot").startswith(place))
-        .distinct()
-        .withColumn("offered", F.lit(True))
+    ``number`` is the match's number if no other match of the tournament has it too.
+    """
+    logged = matches.where(F.col("origin") == LOG)
+    uses = logged.groupBy("tournament_id", "match_no").count()
+    knockouts = logged.where(F.col("group_label").isNull() | _is_slot("home") | _is_slot("away"))
+    origins = matches.groupBy("tournament_id").agg(F.collect_set("origin").alias("origins"))
+    by_side = "CASE WHEN home_score <> away_score THEN home_score > away_score"
+    by_side += " WHEN home_penalties <> away_penalties THEN home_penalties > away_penalties END"
+    ties = join_on(join_on(knockouts, uses, ["tournament_id", "match_no"]), origins, ["tournament_id"]).select(
+        *("tournament_id", F.explode("origins").alias("origin"), "match_id", "match_no", "stage"),
+        F.expr("IF(count = 1, match_no, NULL) AS number"),
+        F.expr(f"IF(state = 'played', {by_side}, NULL) AS home_won"),
+        F.expr("IF(state = 'played', winner_team_id, NULL) AS written_winner"),
+        *[F.when(_is_slot(side), F.col(f"{side}_team_id")).alias(f"{side}_slot") for side in SIDES],
+        *[F.when(_is_team(side), F.col(f"{side}_team_id")).alias(side) for side in SIDES],
     )
-    both = thirds.withColumn("slot", F.concat(F.lit(place), _group_letter())).join(offered, list(_SLOT_KEY), "full")
-    turn = F.row_number().over(Window.partitionBy(*TOURNAMENT_KEY).orderBy("third_rank", "slot"))
-    waiting = both.where("offered IS NULL").withColumn("turn", turn).drop("slot")
-    spare = both.where("team_id IS NULL").select(*_SLOT_KEY, turn.alias("turn"))
-    return union_all([both.where("offered AND team_id IS NOT NULL"), waiting.join(spare, [*TOURNAMENT_KEY, "turn"])])
+    for side in SIDES:
+        ties = _seat(ties, side, seats.where(F.col("side") == side).select("origin", "match_id", "team_id"))
+    return ties
 
 
-def _ties(matches: DataFrame) -> DataFrame:
-    """The matches with a slot, by their number in the tournament. ``home`` and ``away`` hold the teams known so far.
-
-    A schedule's ids end in that number. Other sources number their matches consecutively from the tournament's first.
-    """
-    serial = F.regexp_extract("match_id", r"(\d+)\z", 1).try_cast("long")
-    first = matches.groupBy(*TOURNAMENT_KEY).agg(F.min(serial).alias("first_serial"))
-    number = F.when(F.col("match_id").startswith(schedule.MATCH_ID_PREFIX), serial)
-    return join_on(matches.where(_has_slot() & F.col("match_id").isNotNull()), first, TOURNAMENT_KEY).select(
-        *TOURNAMENT_KEY,
-        "match_id",
-        "stage",
-        number.otherwise(serial - F.col("first_serial") + 1).alias("number"),
-        _decided_winner().alias("written_winner"),
-        *[F.when(_is_slot(side), F.col(f"{side}_team_id")).alias(f"{side}_slot") for side in _SIDES],
-        *[F.when(~_is_slot(side), F.col(f"{side}_team_id")).alias(side) for side in _SIDES],
-    )
+def _seat(ties: DataFrame, side: str, entrants: DataFrame) -> DataFrame:
+    """Fill an empty side with the ``team_id`` of the entrant that agrees with the tie in all its other columns."""
+    seated = join_on(ties, entrants, entrants.drop("team_id").columns)
+    return seated.withColumn(side, F.coalesce(side, "team_id")).drop("team_id")
 
 
 def _knockout_results(matches: DataFrame) -> DataFrame:
-    """The winner of the latest finished knockout match between each pair of teams in a tournament."""
-    decided = matches.where(~is_in_group()).select(
-        *TOURNAMENT_KEY,
+    """The winner of the latest played knockout match between each pair of teams, per tournament and origin."""
+    decided = matches.where("group_label IS NULL AND state = 'played'").select(
+        *EDITION,
         F.sort_array(F.array("home_team_id", "away_team_id")).alias("pairing"),
-        _decided_winner().alias("pairing_winner"),
+        F.coalesce(winner_by_score(), "winner_team_id").alias("pairing_winner"),
         F.struct("match_date", "match_id").alias("recency"),
     )
-    latest = F.max_by("pairing_winner", "recency").alias("pairing_winner")
-    return decided.where("pairing_winner IS NOT NULL").groupBy(*TOURNAMENT_KEY, "pairing").agg(latest)
+    return decided.groupBy(*EDITION, "pairing").agg(F.max_by("pairing_winner", "recency").alias("pairing_winner"))
 
 
-def _play_out(ties: DataFrame, entrants: DataFrame, results: DataFrame) -> DataFrame:
-    """Seat the entrants, then the winners and losers that this reveals, until a pass reveals no more.
+def _play_out(ties: DataFrame, results: DataFrame) -> DataFrame:
+    """Seat the winners and losers that the seated teams reveal, until a pass reveals no more.
 
     There is one pass per level of the deepest bracket. Seats are only ever filled, so a faulty cycle ends too.
     """
-    results = checkpoint(results)
-    revealed = 0
+    results, revealed = materialize(results), 0
     while True:
-        for side in _SIDES:
-            seats = entrants.select(*TOURNAMENT_KEY, F.col("slot").alias(f"{side}_slot"), "team_id")
-            seated = join_on(ties, seats, [*TOURNAMENT_KEY, f"{side}_slot"])
-            ties = seated.withColumn(side, F.coalesce(side, "team_id")).drop("team_id")
         ties = materialize(ties)
-        entrants = checkpoint(_winners_and_losers(ties, results))
+        entrants = materialize(_winners_and_losers(ties, results))
         known, revealed = revealed, entrants.count()
         if revealed <= known:
             return ties
+        for side in SIDES:
+            ties = _seat(ties, side, entrants.withColumnRenamed("slot", f"{side}_slot"))
 
 
 def _winners_and_losers(ties: DataFrame, results: DataFrame) -> DataFrame:
-    """A tie is decided by its own row's result, or else by a result between the two teams seated in it."""
-    seated = ties.where("home <> away AND number IS NOT NULL")
-    paired = seated.withColumn("pairing", F.sort_array(F.array("home", "away")))
-    outcomes = (
-        join_on(paired, results, [*TOURNAMENT_KEY, "pairing"])
-        .withColumn("winner", F.coalesce("written_winner", "pairing_winner"))
-        .where("winner IN (home, home_slot, away, away_slot)")
-        .withColumn("home_won", F.expr("(winner IN (home, home_slot)) IS TRUE"))
-        .selectExpr(
-            *TOURNAMENT_KEY,
-            "stack(2, 'W' || number, if(home_won, home, away), 'L' || number, if(home_won, away, home))"
-            " AS (slot, team_id)",
-        )
-    )
-    return outcomes.groupBy(*_SLOT_KEY).agg(F.min("team_id").alias("team_id"))
+    """A tie is decided by its own score, shoot-out or winner, or else by a result between the teams seated in it."""
+    pairing = F.when(F.expr("home <> away"), F.sort_array(F.array("home", "away")))
+    paired = join_on(ties.where("number IS NOT NULL").withColumn("pairing", pairing), results, [*EDITION, "pairing"])
+    by_name = [
+        F.expr(f"CASE WHEN {winner} IN (home, home_slot) THEN true WHEN {winner} IN (away, away_slot) THEN false END")
+        for winner in ("written_winner", "pairing_winner")
+    ]
+    outcomes = paired.withColumn("home_won", F.coalesce("home_won", *by_name)).where("home_won IS NOT NULL")
+    sides = "'W' || number, if(home_won, home, away), 'L' || number, if(home_won, away, home)"
+    return outcomes.selectExpr(*EDITION, f"stack(2, {sides}) AS (slot, team_id)").where("team_id IS NOT NULL")

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.text import as_code, has_text, strip
 from touchline.functions.times import parse_date
 from touchline.operators.core.edit_distance import near_pairs
 from touchline.operators.core.graphs import connected_components
-from touchline.operators.core.relational import join_on
+from touchline.operators.core.relational import expanding_join, join_on
+from touchline.operators.model.payloads import source_rank
+from touchline.operators.model.standings import is_played
 from touchline.operators.model.teams import team_registrations
 from touchline.sources.scratch import checkpoint
 
-_FIXTURE = ("home_team_id", "away_team_id", "day")
+_SIDES = ("home_team_id", "away_team_id")
+_FIXTURE = (*_SIDES, "day")
 
 
 def team_keys(log: DataFrame) -> DataFrame:
@@ -55,14 +59,12 @@ def match_links(matches: DataFrame, identities: DataFrame) -> DataFrame:
     """Pairs of matches from different sources with the same home team and away team, at most a day apart.
 
     A match first learns which other sources list its fixture, and then joins on the source as well. The work thus
-    follows the number of links, even if one source lists a fixture a great many times.
+    follows the number of links, and is salted, in case two sources both list a fixture a great many times.
     """
     listings = checkpoint(_listings(matches, identities))
     others = listings.withColumnsRenamed({name: f"other_{name}" for name in ("match_id", "source_name", "score")})
-    nearby = listings.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).withColumn("day", F.date_add("day", "shift"))
-    sources = others.select(*_FIXTURE, "other_source_name").distinct()
-    wanted = join_on(nearby, sources, _FIXTURE, "inner").where("source_name < other_source_name")
-    return join_on(wanted, others, [*_FIXTURE, "other_source_name"], "inner").select(
+    wanted = checkpoint(_with_other_sources(listings).where("source_name < other_source_name"))
+    return expanding_join(wanted, others, [*_FIXTURE, "other_source_name"]).select(
         F.least("match_id", "other_match_id").alias("match_a"),
         F.greatest("match_id", "other_match_id").alias("match_b"),
         F.abs("shift").alias("days_apart"),
@@ -70,16 +72,53 @@ def match_links(matches: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+def unified_matches(matches: DataFrame, identities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per real match: the matches that chains of ``match_links`` join, under canonical team ids.
+
+    The most trusted member describes the match, and the most trusted one that was played gives the result. It is
+    ``disputed`` if played members differ in their scores. The links themselves are never listed: each match is tied
+    to just the first match of every other source that has its fixture, which connects the same sets.
+    """
+    matches, identities = checkpoint(matches.where("match_id IS NOT NULL")), checkpoint(identities)
+    ties = _with_other_sources(checkpoint(_listings(matches, identities)))
+    roots = connected_components(ties.selectExpr("match_id AS a", "first_other_id AS b"))
+    members = matches.join(roots.withColumnRenamed("node", "match_id"), "match_id", "left").withColumns(
+        {"place": F.expr(f"struct({source_rank(rules)} AS source_rank, match_id)"), "unplayed": ~is_played()}
+    )
+    described = ", ".join(["match_id", "source_name", "tournament_id", "competition_year", "match_date", *_SIDES])
+    result = "struct(status, home_score, away_score, match_id AS result_match_id)"
+    played_score = F.expr("IF(unplayed, NULL, struct(home_score, away_score))")
+    sets = members.groupBy(F.coalesce("root", "match_id")).agg(
+        F.expr(f"min_by(struct({described}), place) AS first"),
+        F.expr("min_by(stadium, place) FILTER (WHERE stadium IS NOT NULL) AS stadium"),
+        F.expr(f"min_by({result}, struct(unplayed, place)) AS result"),
+        (~F.min(played_score).eqNullSafe(F.max(played_score))).alias("disputed"),
+        F.sort_array(F.collect_list("place"))["match_id"].alias("member_ids"),
+    )
+    return _with_canonical_sides(sets.select("first.*", "stadium", "result.*", "disputed", "member_ids"), identities)
+
+
 def _listings(matches: DataFrame, identities: DataFrame) -> DataFrame:
     listings = matches.select(
         "match_id",
         "source_name",
-        "home_team_id",
-        "away_team_id",
+        *_SIDES,
         parse_date(F.substring("match_date", 1, 10)).alias("day"),
         F.concat("home_score", F.lit(":"), "away_score").alias("score"),
-    ).dropna(subset=["match_id", "day"])
-    for side in ("home_team_id", "away_team_id"):
-        canonical = identities.select(F.col("team_id").alias(side), "canonical_team_id")
-        listings = join_on(listings, canonical, [side], "inner").drop(side).withColumnRenamed("canonical_team_id", side)
-    return listings
+    )
+    return _with_canonical_sides(listings.dropna(subset=["match_id", "day"]), identities, "inner")
+
+
+def _with_canonical_sides(matches: DataFrame, identities: DataFrame, how: str = "left") -> DataFrame:
+    for side in _SIDES:
+        joined = join_on(matches, identities.select(F.col("team_id").alias(side), "canonical_team_id"), [side], how)
+        matches = joined.withColumn(side, F.coalesce("canonical_team_id", side)).drop("canonical_team_id")
+    return matches
+
+
+def _with_other_sources(listings: DataFrame) -> DataFrame:
+    """Each listing, once per other source that has its fixture ``shift`` days away. ``day`` is that source's."""
+    nearby = listings.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).withColumn("day", F.date_add("day", "shift"))
+    by_source = listings.groupBy(*_FIXTURE, F.col("source_name").alias("other_source_name"))
+    sources = by_source.agg(F.min("match_id").alias("first_other_id"))
+    return join_on(nearby, sources, _FIXTURE, "inner").where("source_name <> other_source_name")

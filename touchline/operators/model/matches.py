@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.text import empty_to_null, quoted
@@ -10,24 +11,24 @@ from touchline.operators.model.payloads import decode, decode_readable, preceden
 from touchline.schemas import FACT_MATCH, FACT_MATCH_EVENT, without
 from touchline.vocabulary import IN_MATCH_TYPES, LIFECYCLE_TYPES
 
-_MERGED_COLUMNS = without(FACT_MATCH, "match_id").names
 _FROM_ENVELOPE = ("event_id", "match_id", "event_type", "source_name")
 
 
-def match_reports(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """What each readable schedule, start or finish event says about its match.
+def match_reports(log: DataFrame, rules: Rules = DEFAULT_RULES, fields: StructType = FACT_MATCH) -> DataFrame:
+    """What each readable schedule, start or finish event says about the ``fields`` of its match.
 
     ``step`` is 0, 1 or 2 for those three. Within a source priority, a later step has ``precedence``.
     """
     step = f"int(array_position(array({quoted(*LIFECYCLE_TYPES)}), event_type) - 1)"
     reports = decode_readable(
         log.where(F.col("event_type").isin(*LIFECYCLE_TYPES)),
-        without(FACT_MATCH, "source_name"),
+        without(fields, "source_name"),
         "source_name",
         F.expr(f"{step} AS step"),
         precedence(rules, preference=f"-{step}"),
     )
-    return reports.withColumn("status", F.coalesce(empty_to_null("status"), F.lit("SCHEDULED")))
+    status = F.coalesce(empty_to_null("status"), F.lit("SCHEDULED")).alias("status")
+    return reports.select(*[status if name == "status" else name for name in fields.names], "step", "precedence")
 
 
 def ranked_reports(reports: DataFrame, *keep_apart: str) -> DataFrame:
@@ -36,13 +37,19 @@ def ranked_reports(reports: DataFrame, *keep_apart: str) -> DataFrame:
     Of reports that fill the same columns at the same step, only the first can supply anything. Reducing to those
     before the rows of a match meet leaves a handful per match, even for one that has millions of events.
     """
-    contenders = first_per_key(reports.withColumn("shape", _shape()), ["match_id", "shape", *keep_apart], "precedence")
+    shaped = reports.withColumn("shape", _shape(reports))
+    contenders = first_per_key(shaped, ["match_id", "shape", *keep_apart], "precedence")
     return contenders.withColumn("place", F.row_number().over(Window.partitionBy("match_id").orderBy("precedence")))
 
 
-def _shape() -> Column:
+def _merged_columns(reports: DataFrame) -> list[str]:
+    return [name for name in reports.columns if name not in ("match_id", "step", "precedence")]
+
+
+def _shape(reports: DataFrame) -> Column:
     """A bit for every column that a report fills, and one for its step."""
-    filled = [f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(_MERGED_COLUMNS, len(LIFECYCLE_TYPES))]
+    bits = enumerate(_merged_columns(reports), len(LIFECYCLE_TYPES))
+    filled = [f"if({name} IS NULL, 0, {1 << bit})" for bit, name in bits]
     return F.expr(" + ".join(["shiftleft(1, step)", *filled]))
 
 
@@ -55,8 +62,9 @@ def merge_reports(reports: DataFrame) -> DataFrame:
     """
     better = Window.partitionBy("match_id").orderBy("precedence").rowsBetween(Window.unboundedPreceding, -1)
     ranked = ranked_reports(reports).withColumn("known", F.coalesce(F.bit_or("shape").over(better), F.lit(0)))
+    columns = _merged_columns(reports)
     merged = ranked.groupBy("match_id").agg(
-        *[F.expr(f"min_by({name}, place) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in _MERGED_COLUMNS],
+        *[F.expr(f"min_by({name}, place) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in columns],
         F.max("step").alias("step"),
         F.collect_list(F.when(F.expr("shape & ~known <> 0"), F.struct(*reports.columns))).alias("evidence"),
     )
@@ -64,9 +72,9 @@ def merge_reports(reports: DataFrame) -> DataFrame:
     return merged.withColumn("status", status).drop("step")
 
 
-def fact_match(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fact_match(log: DataFrame, rules: Rules = DEFAULT_RULES, fields: StructType = FACT_MATCH) -> DataFrame:
     """One row per match, merged column by column, so that one event's score joins another's teams and venue."""
-    return merge_reports(match_reports(log, rules)).drop("evidence")
+    return merge_reports(match_reports(log, rules, fields)).drop("evidence")
 
 
 def fact_match_event(log: DataFrame) -> DataFrame:

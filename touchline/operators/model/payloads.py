@@ -42,15 +42,19 @@ def _typed(field: StructField) -> ColumnOrName:
     return F.expr(f"CASE WHEN {fits} THEN try_cast({value} AS {field.dataType.simpleString()}) END AS {field.name}")
 
 
+def source_rank(rules: Rules) -> str:
+    """An SQL expression for the place of a row's source in the order of trust. Unlisted sources share the last."""
+    ranked = f"CAST(array({quoted(*rules.source_priority)}) AS ARRAY<STRING>)"
+    return f"coalesce(nullif(array_position({ranked}, source_name), 0), {len(rules.source_priority) + 1})"
+
+
 def precedence(rules: Rules, preference: str = "0") -> Column:
     """A sort key over log rows, named ``precedence``, whose smallest value is the event to believe.
 
     It orders by source priority, then the SQL expression ``preference``, then source, type and entity, then newest
     first. The payload settles the last ties, so that no result depends on the order of rows.
     """
-    ranked = f"CAST(array({quoted(*rules.source_priority)}) AS ARRAY<STRING>)"
-    priority = f"coalesce(nullif(array_position({ranked}, source_name), 0), {len(rules.source_priority) + 1})"
     return F.expr(
-        f"""struct({priority} AS priority, {preference} AS preference, source_name, event_type, entity_id,
+        f"""struct({source_rank(rules)} AS priority, {preference} AS preference, source_name, event_type, entity_id,
                    -unix_micros(ingestion_timestamp) AS age, payload_json) AS precedence"""
     )

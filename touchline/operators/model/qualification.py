@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.football import points_earned
-from touchline.functions.text import as_code
 from touchline.operators.core.relational import join_on
 from touchline.operators.model.standings import (
     GROUP_KEY,
@@ -13,6 +12,7 @@ from touchline.operators.model.standings import (
     TOURNAMENT_KEY,
     group_matches,
     group_sides,
+    is_cancelled,
     table_order,
 )
 
@@ -77,7 +77,7 @@ def matches_left(matches: DataFrame) -> DataFrame:
     """For each team that still has group matches to play, how many. Cancelled matches will never be played."""
     return (
         group_sides(matches)
-        .where(~F.col("played") & ~as_code("status").eqNullSafe("CANCELLED"))
+        .where(~F.col("played") & ~is_cancelled())
         .where("is_home OR team_id <> opponent_id")
         .groupBy(*STANDING_KEY)
         .agg(F.count("*").alias("matches_left"))

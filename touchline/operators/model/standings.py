@@ -23,13 +23,23 @@ def is_in_group() -> Column:
     return F.col("group_id").isNotNull() & ~F.lower(strip("group_id")).isin(*NO_GROUP_LABELS)
 
 
+def is_played() -> Column:
+    """Whether a match is finished and has both scores; never null."""
+    has_scores = F.expr("home_score IS NOT NULL AND away_score IS NOT NULL")
+    return F.coalesce(as_code("status").isin(*FINISHED_STATUSES) & has_scores, F.lit(False))
+
+
+def is_cancelled() -> Column:
+    """Whether a match will never be played; never null."""
+    return as_code("status").eqNullSafe("CANCELLED")
+
+
 def group_matches(matches: DataFrame) -> DataFrame:
     """The matches that name a real group and both teams. ``played`` marks the finished ones with both scores."""
-    has_scores = F.expr("home_score IS NOT NULL AND away_score IS NOT NULL")
     return (
         matches.dropna(subset=[*GROUP_KEY, "home_team_id", "away_team_id"])
         .where(is_in_group())
-        .withColumn("played", F.coalesce(as_code("status").isin(*FINISHED_STATUSES) & has_scores, F.lit(False)))
+        .withColumn("played", is_played())
     )
 
 

@@ -1,22 +1,30 @@
 """Queries about live matches, long-run records, team identity and brackets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.config import DEFAULT_RULES, Batch, Rules
-from touchline.operators.analytics import brackets, identity, live, records
-from touchline.operators.core.relational import join_on
+from touchline.operators.analytics import brackets, identity, live, records, seeding
+from touchline.operators.core.relational import union_all
 from touchline.operators.feeds import archive
 from touchline.operators.model.derived_events import bracket_events
 from touchline.queries import feeds, model
 from touchline.sources.outputs import OutputFolder
-from touchline.sources.scratch import checkpoint
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_table, read_tables
+
+_BOTH_LOGS = ("event_log", "knockout_log")
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.results(read_table(spark, data_dir, "archive_matches"))
 
 
+def _bracket_matches(spark: SparkSession, data_dir: str, logs: Sequence[str], rules: Rules) -> DataFrame:
+    log = union_all(read_tables(spark, data_dir, *logs))
+    return brackets.bracket_matches(log, read_table(spark, data_dir, "landed_documents"), rules)
+
+
 def match_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's live events in order, with the running score."""
     return live.match_timeline(feeds.current_match_events(spark, data_dir))
@@ -69,23 +77,52 @@ def cross_source_match_links(spark: SparkSession, data_dir: str, rules: Rules =
     return identity.match_links(model.fact_match(spark, data_dir, rules), identities)
 
 
+def unified_matches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write and return each real match once, under canonical team ids and with the ids that the sources gave it."""
+    identities = identity.identity_map(read_table(spark, data_dir, "event_log"))
+    unified = identity.unified_matches(model.fact_match(spark, data_dir, rules), identities, rules)
+    return OutputFolder(spark, output_dir).write("unified_matches", unified)
+
+
 def bracket_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every later knockout match that the winner of a scheduled match can reach."""
     return brackets.winner_paths(feeds.schedule_match_events(spark, data_dir))
 
 
+def bracket_matches(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every tournament's numbered fixtures and all its known results, from the logs, schedules and providers."""
+    return _bracket_matches(spark, data_dir, _BOTH_LOGS, rules).drop("stage", "match_date")
+
+
+def knockout_seeding(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The group qualifiers in their knockout slots. A third-placed team only takes a slot that lists its group."""
+    matches = _bracket_matches(spark, data_dir, _BOTH_LOGS, rules)
+    return seeding.knockout_seeding(matches, model.dim_team(spark, data_dir, rules), rules)
+
+
 def bracket_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    logs: Sequence[str] = ("event_log",),
 ) -> DataFrame:
     """Every knockout slot with the team that has won it, and a BRACKET_UPDATED event for each filled one.
 
-    It covers the tournaments of the log and of the landed documents. The documents are newer where both have one.
+    It covers the tournaments of the tables named in ``logs`` and those of the landed documents.
     """
-    landed = checkpoint(brackets.landed_tournaments(read_table(spark, data_dir, "landed_documents")))
-    landed_ids = landed.select("tournament_id").distinct()
-    logged = join_on(model.fact_match(spark, data_dir, rules), landed_ids, ["tournament_id"], "left_anti")
-    slots = brackets.bracket_state(logged.unionByName(landed), model.dim_team(spark, data_dir, rules), rules)
+    matches = _bracket_matches(spark, data_dir, logs, rules)
+    slots = brackets.bracket_state(matches, model.dim_team(spark, data_dir, rules), rules)
     outputs = OutputFolder(spark, output_dir)
     stored = outputs.write("bracket_state", slots)
     outputs.write("bracket_events", bracket_events(stored, Batch.now()))
     return stored
+
+
+def knockout_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``bracket_state`` with the knockout log too, whose numbered fixtures carry winners all the way to the final."""
+    return bracket_state(spark, data_dir, output_dir, rules, _BOTH_LOGS)
