@@ -4,9 +4,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators.feeds import archive
-from touchline.operators.forecasts import ratings
-from touchline.plans import training
+from touchline.operators.forecasts import qualifying, ratings
+from touchline.operators.forecasts.goals import DEFAULT_TOLERANCE
+from touchline.plans import stages, training
 from touchline.queries import feeds
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.tables import read_table
@@ -27,18 +29,28 @@ def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_goals_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2020, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2020, 1, 1),
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Learn attack and defence from the results before ``cutoff``, and predict each side's goals in the others."""
-    predictions = training.forecast_goals(_results(spark, data_dir), cutoff, OutputFolder(spark, output_dir))
+    outputs = OutputFolder(spark, output_dir)
+    predictions = training.forecast_goals(_results(spark, data_dir), cutoff, outputs, tolerance)
     return predictions.selectExpr("match_id", "team_id", "is_home", "CAST(scored AS INT) AS goals", "expected_goals")
 
 
 def match_outcome_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2020, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2020, 1, 1),
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Learn from the results before ``cutoff``, and give the others' chances of a home win, draw and away win."""
-    predictions = training.forecast_outcomes(_results(spark, data_dir), cutoff, OutputFolder(spark, output_dir))
+    outputs = OutputFolder(spark, output_dir)
+    predictions = training.forecast_outcomes(_results(spark, data_dir), cutoff, outputs, tolerance)
     return predictions.select("match_id", "outcome", "p_home", "p_draw", "p_away")
 
 
@@ -52,3 +64,18 @@ def in_play_win_model(
     events = feeds.current_match_events(spark, data_dir)
     predictions = training.forecast_in_play(events, cutoff, OutputFolder(spark, output_dir))
     return predictions.select("match_id", "at_minute", "goal_lead", "home_won", "p_home_win")
+
+
+def qualification_chances(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    prior_goals: float = 5.0,
+    prior_matches: float = 4.0,
+) -> DataFrame:
+    """Every team's chances of winning its group and of qualifying, over the matches still to be played."""
+    tables = stages.replay(read_table(spark, data_dir, "event_log"), rules)
+    standings, matches = tables["state_group_standings"], tables["fact_match"]
+    return qualifying.qualification_chances(
+        standings, matches, rules, prior_goals=prior_goals, prior_matches=prior_matches
+    )
