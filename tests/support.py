@@ -13,11 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline import schemas
-from touchline.queries import sql
+from touchline.queries import NAMED_QUERIES, saved, sql
 from touchline.sources.tables import INPUT_SCHEMAS
 
 START = datetime(2026, 6, 1, tzinfo=UTC)
 
+# Every named query, as its saved call where it has one.
+RUNNABLE_QUERIES = {name: getattr(saved, name, query) for name, query in NAMED_QUERIES.items()}
+
 
 def arrow_table(schema: StructType, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows are tuples, or mappings in which a missing column is null."""
@@ -125,6 +128,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _counted(table: pa.Table) -> Counter:
-    return Counter(
-        tuple(tuple(value) if isinstance(value, list) else value for value in row.values()) for row in table.to_pylist()
-    )
+    return Counter(map(_hashable, table.to_pylist()))
+
+
+def _hashable(value: object) -> object:
+    if isinstance(value, dict | list):
+        return tuple(map(_hashable, value.values() if isinstance(value, dict) else value))
+    return value

@@ -5,7 +5,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, run_all
+from tests.support import RUNNABLE_QUERIES, arrow_table, run_all
 from touchline.queries import NAMED_QUERIES
 from touchline.sources.tables import INPUT_SCHEMAS
 
@@ -18,7 +18,7 @@ def results(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in INPUT_SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
-    return run_all({name: partial(query, spark, str(folder)) for name, query in NAMED_QUERIES.items()})
+    return run_all({name: partial(query, spark, str(folder)) for name, query in RUNNABLE_QUERIES.items()})
 
 
 @pytest.mark.parametrize("name", NAMED_QUERIES)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, and would only be noticed, at scale."""
 
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import arrow_table, document
+from touchline import Batch
 from touchline.operators import serving
 from touchline.operators.core.relational import first_per_key, join_on
+from touchline.operators.feeds.event_log import all_events
+from touchline.plans import stages
 from touchline.queries import NAMED_QUERIES
 from touchline.schemas import LANDED_DOCUMENTS
 from touchline.session import session_settings
+from touchline.sources.raw import RawTables
 from touchline.sources.tables import read_table
 
 WIDE_QUERIES = [
@@ -75,11 +80,28 @@ def test_a_year_written_as_a_decimal_still_reaches_the_scan(spark, tiny_dir, pla
     assert "EqualTo(competition_year,2026)" in plan_of(fixtures)
 
 
-def test_only_a_large_unsplittable_file_is_dealt_out_before_parsing(spark, tmp_path, plan_of):
+def test_a_text_filter_reaches_the_scan(spark, tiny_dir, plan_of):
+    fixtures = serving.filtered(read_table(spark, tiny_dir, "feed_fixtures"), tournament_id=" CUP ")
+    assert "StringContains(tournament_id,CUP)" in plan_of(fixtures)
+
+
+def test_a_large_unsplittable_file_gets_the_same_plan_as_any_other(spark, tmp_path, plan_of):
     bodies = [document(n, "openfootball", "teams", f"{n:>{1 << 18}}") for n in range(32)]
-    for rows_per_group, is_dealt_out in [(32, spark.sparkContext.defaultParallelism > 2), (1, False)]:
-        path = tmp_path / "landed_documents.parquet"
-        pq.write_table(arrow_table(LANDED_DOCUMENTS, bodies), path, row_group_size=rows_per_group)
-        plan = plan_of(NAMED_QUERIES["schedule_team_events"](spark, str(tmp_path)))
-        assert ("Exchange" in plan) == is_dealt_out
-        assert "EqualTo(doc_kind,teams)" in plan
+    pq.write_table(arrow_table(LANDED_DOCUMENTS, bodies), tmp_path / "landed_documents.parquet")
+    plan = plan_of(NAMED_QUERIES["schedule_team_events"](spark, str(tmp_path)))
+    assert "Exchange" not in plan
+    assert "EqualTo(doc_kind,teams)" in plan
+
+
+def test_filter_options_read_the_log_once_and_join_nothing(spark, tiny_dir, plan_of):
+    plan = plan_of(NAMED_QUERIES["filter_options"](spark, tiny_dir))
+    assert (plan.count("ReadSchema"), plan.count("Join")) == (1, 0)
+
+
+def test_the_log_reads_each_feed_and_each_kind_of_parsed_document_once(spark, tiny_dir, outputs, plan_of):
+    raw = RawTables.from_tables(spark, tiny_dir)
+    raw = replace(raw, landed_documents=stages.store_parsed_documents(raw.landed_documents, outputs))
+    plan = plan_of(all_events(raw, Batch.now()))
+    kinds = re.findall(r"PartitionFilters: .*source_name#\d+ = (\w+).*doc_kind#\d+ = (\w+)", plan)
+    assert len(kinds) == len(set(kinds)) == 9
+    assert (plan.count("ReadSchema"), plan.count("from_json(")) == (15, 0)

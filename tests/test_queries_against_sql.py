@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, run_all, run_sql
+from tests.support import RUNNABLE_QUERIES, assert_same_rows, run_all, run_sql
 from touchline.queries import NAMED_QUERIES, quality, sql
 
 STATED = sorted(set(NAMED_QUERIES) & set(sql.names()))
@@ -17,7 +17,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    return run_all({name: partial(NAMED_QUERIES[name], spark, data_dir) for name in STATED})
+    return run_all({name: partial(RUNNABLE_QUERIES[name], spark, data_dir) for name in STATED})
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import frame, in_order, values_of
+from tests.support import frame, in_order, run_sql, values_of
 from touchline import schemas
 from touchline.operators import serving
 from touchline.operators.model.marts import team_performance
+from touchline.queries import NAMED_QUERIES
 
 
 @pytest.fixture(scope="module")
@@ -84,5 +85,26 @@ def test_a_team_keeps_its_leaderboard_place_and_matches_metadata_on_a_null_name(
 
 def test_team_detail_needs_a_registration_but_no_group_match(spark, standings, center):
     teams, performance = frame(spark, schemas.DIM_TEAM, [{"team_id": "A"}]), team_performance(standings)
-    assert values_of(serving.team_detail(teams, performance, center, "A"), "match_count", "points") == [(4, None)]
+    assert values_of(serving.team_detail(teams, performance, center, "A"), "match_count", "performances") == [(4, [])]
     assert serving.team_detail(teams, performance, center, "B").isEmpty()
+
+
+def test_team_detail_is_one_row_with_the_newest_performance_first(spark, standings, center):
+    teams, performance = frame(spark, schemas.DIM_TEAM, [{"team_id": "7"}]), team_performance(
+        standings.replace(" 7.0", "7")
+    )
+    assert in_order(serving.team_detail(teams, performance, center), "performances.tournament_id") == [["NEW", "OLD"]]
+
+
+def test_a_negative_number_matches_however_it_is_padded(spark):
+    ids = frame(spark, "team_id string", [("-007.0",), ("7",), (" -7",), ("-70",)])
+    assert values_of(serving.filtered(ids, team_id=-7)) == [" -7", "-007.0"]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"), [("standings_listing", "group_standings"), ("match_listing", "fact_match")]
+)
+def test_one_filter_alone_gives_all_its_rows(spark, tiny_dir, query, table):
+    tournaments = run_sql(table, tiny_dir)["tournament_id"].drop_null().to_pylist()
+    listed = NAMED_QUERIES[query](spark, tiny_dir, tournament_id=max(tournaments))
+    assert listed.count() == tournaments.count(max(tournaments))

@@ -25,7 +25,8 @@ def filtered(rows: DataFrame, **filters: FilterValue) -> DataFrame:
     """Keep the rows that equal every filter. Unset and blank filters, and unknown columns, are skipped.
 
     Padding is ignored and ``2024.0`` equals ``2024``, as values from forms and CSV files often look like that. For an
-    integer column only the filter is normalized, so that the comparison still reaches the Parquet scan.
+    integer column only the filter is normalized, so that the comparison still reaches the Parquet scan. For a text
+    column the scan gets a looser test: whatever equals the filter also contains it, apart from a minus sign.
     """
     types = dict(rows.dtypes)
     for name, value in filters.items():
@@ -35,7 +36,8 @@ def filtered(rows: DataFrame, **filters: FilterValue) -> DataFrame:
         if types[name] in ("int", "bigint"):
             rows = rows.where(F.col(name) == wanted.try_cast(types[name]))
         else:
-            rows = rows.where(comparable(F.col(name).cast("string")) == wanted)
+            text = F.col(name).cast("string")
+            rows = rows.where(text.contains(F.ltrim(wanted, F.lit("-"))) & (comparable(text) == wanted))
     return rows
 
 
@@ -83,9 +85,9 @@ def team_listing(performance: DataFrame, teams: DataFrame, **filters: FilterValu
 
 
 def team_detail(teams: DataFrame, performance: DataFrame, matches: DataFrame, team_id: str | None = None) -> DataFrame:
-    """A registered team, or all of them, with its number of matches at any stage and a row per tournament played.
+    """One row for a registered team, or for each, with its number of matches at any stage and its ``performances``.
 
-    A team without group matches has one row, with null performance.
+    Those are its group-stage records, newest year first and then best first; none if it has no group match.
     """
     appearances = matches.select(
         "match_id", F.explode(F.array_distinct(F.array("home_team_id", "away_team_id"))).alias("team_id")
@@ -95,12 +97,15 @@ def team_detail(teams: DataFrame, performance: DataFrame, matches: DataFrame, te
         parts = [part.where(F.col("team_id") == team_id) for part in parts]
     teams, performance, appearances = parts
     counts = appearances.groupBy("team_id").agg(F.count("match_id").alias("match_count"))
-    profiles = teams.join(counts, "team_id", "left").fillna(0, ["match_count"])
-    # Only an inner join can be split on the side of the performances, where a busy team has many rows.
-    active = join_on(performance, profiles, ["team_id"], "inner")
-    idle = profiles.join(performance.select("team_id").distinct(), "team_id", "left_anti")
-    return idle.unionByName(active, allowMissingColumns=True).orderBy(
-        "team_id", F.desc("competition_year"), F.desc("points"), F.desc("goal_difference"), "tournament_id"
+    order = F.expr("struct(-competition_year, -points, -goal_difference, tournament_id)")
+    record = F.struct(*performance.drop("team_id").columns).alias("record")
+    in_order = F.sort_array(F.collect_list(F.struct(order, record)))["record"]
+    return (
+        teams.join(counts, "team_id", "left")
+        .join(performance.groupBy("team_id").agg(in_order.alias("performances")), "team_id", "left")
+        .fillna(0, ["match_count"])
+        .withColumn("performances", F.coalesce("performances", F.array()))
+        .orderBy("team_id")
     )
 
 

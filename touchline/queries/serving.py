@@ -44,40 +44,21 @@ def matches_by_status(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
 
 
 def standings_listing(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    tournament_id: FilterValue = None,
-    competition_year: FilterValue = " 2024.0 ",
-    group_id: FilterValue = "A",
-    team_id: FilterValue = None,
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, **filters: FilterValue
 ) -> DataFrame:
-    """Standings rows under optional filters; by default, every group A of 2024."""
-    return serving.standings_listing(
-        model.group_standings(spark, data_dir, rules),
-        tournament_id=tournament_id,
-        competition_year=competition_year,
-        group_id=group_id,
-        team_id=team_id,
-    )
+    """Standings rows under optional filters, such as ``tournament_id``, ``competition_year`` or ``group_id``."""
+    return serving.standings_listing(model.group_standings(spark, data_dir, rules), **filters)
 
 
 def match_listing(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    team_id: str | None = "ORV0",
-    status: FilterValue = "FINISHED",
-    **filters: FilterValue,
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, team_id: str | None = None, **filters: FilterValue
 ) -> DataFrame:
-    """Matches under optional filters; by default, the finished matches of the first host."""
-    return serving.match_listing(model.mart_match_center(spark, data_dir, rules), team_id, status=status, **filters)
+    """Matches under optional filters. ``team_id`` keeps those in which the team is at home or away."""
+    return serving.match_listing(model.mart_match_center(spark, data_dir, rules), team_id, **filters)
 
 
-def match_detail(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, match_id: str = "M-0") -> DataFrame:
-    """One match by its id; by default, the rehearsal match."""
+def match_detail(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, *, match_id: str) -> DataFrame:
+    """One match by its id."""
     return serving.match_detail(model.mart_match_center(spark, data_dir, rules), match_id)
 
 
@@ -101,15 +82,13 @@ def team_detail(
     """Every registered team, or one, with its number of matches and its performance in each tournament."""
     teams = checkpoint(model.dim_team(spark, data_dir, rules))
     matches = checkpoint(model.fact_match(spark, data_dir, rules))
-    performance = checkpoint(marts.team_performance(standings.group_standings(matches, teams, rules)))
+    performance = marts.team_performance(standings.group_standings(matches, teams, rules))
     return serving.team_detail(teams, performance, matches, team_id)
 
 
 def filter_options(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    columns: Sequence[str] = (*FILTER_COLUMNS, "referee"),
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = FILTER_COLUMNS
 ) -> DataFrame:
-    """The values that a user can filter on within each tournament. No source reports referees yet."""
-    return serving.filter_options(model.mart_match_center(spark, data_dir, rules), columns)
+    """The values that a user can filter on within each tournament. Teams are looked up only if names are asked for."""
+    matches = model.mart_match_center if {"home_team_name", "away_team_name"} & set(columns) else model.fact_match
+    return serving.filter_options(matches(spark, data_dir, rules), columns)
