@@ -30,7 +30,8 @@ from touchline.operators.core.relational import expanding_join, first_per_key, j
 from touchline.sources.scratch import Workspace, materialize, workspace
 
 # The screen reads this much more of the hash range than the share of its shingles that a document may have to itself.
-_SCREEN_MARGIN = 0.12
+# Fewer shingles are unique in a larger corpus. The margin changes no result, only how soon documents are ruled out.
+_SCREEN_MARGIN = 0.25
 # A shingle's rank is its frequency class followed by this many bits of its hash.
 _HASH_BITS = 55
 
@@ -98,7 +99,8 @@ def _shingle_sets(rows: DataFrame, width: int, share: float = 1.0) -> DataFrame:
         listed = lists(hashes[wanted].view(np.int64), offsets_of(row_sums(wanted, offsets)))
         return batch["doc_id"], batch["text_hash"], np.diff(offsets), *fingerprint, listed
 
-    return map_batches(rows, run, "doc_id long, text_hash long, size long, sum_a long, sum_b long, shingles array<long>")
+    schema = "doc_id long, text_hash long, size long, sum_a long, sum_b long, shingles array<long>"
+    return map_batches(rows, run, schema)
 
 
 def _with_representatives(sketches: DataFrame) -> DataFrame:
@@ -132,7 +134,8 @@ def _least_overlap(threshold: Fraction) -> Column:
 
 def _suffices(overlap: str, total_size: str, threshold: Fraction) -> Column:
     """Whether an overlap is enough for two sets, given their sizes added."""
-    return F.expr(f"({overlap}) * {threshold.numerator + threshold.denominator} >= ({total_size}) * {threshold.numerator}")
+    shared, whole = threshold.as_integer_ratio()
+    return F.expr(f"({overlap}) * {shared + whole} >= ({total_size}) * {shared}")
 
 
 def _in_global_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -152,7 +155,8 @@ def _segments(ordered: DataFrame, fragments: int) -> DataFrame:
     pivots = ordered.select(F.explode("ranks")).agg(F.percentile_approx("col", quantiles, 100)).first()[0] or []
     bounds = pairwise([-1, *sorted(set(pivots[:-1])), 2**63 - 1])
     parts = [F.expr(f"filter(ranks, rank -> rank > {low}L AND rank <= {high}L)") for low, high in bounds]
-    return ordered.select("doc_id", "size", F.posexplode(F.array(*parts)).alias("fragment", "segment")).where("size(segment) > 0")
+    segments = ordered.select("doc_id", "size", F.posexplode(F.array(*parts)).alias("fragment", "segment"))
+    return segments.where("size(segment) > 0")
 
 
 def _links(pairs: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
@@ -200,11 +204,11 @@ def _unconnected_pairs(prefixes: DataFrame, roots: DataFrame, threshold: Fractio
     divided = sizes.groupBy("rank").agg(largest, F.count("*").alias("components")).where("components > 1")
     holders = work.store(join_on(placed, divided, ["rank"], "inner").withColumn("inside", F.expr("root = largest")))
     # The smaller set of a linked pair has enough shingles left to link with a set of its own size.
-    smaller = holders.where(_suffices("rest", "2 * size", threshold)).select("rank", "inside", "doc_id", "size", "rest", "root")
+    smaller = holders.where(_suffices("rest", "2 * size", threshold)).drop("largest", "components")
     partners = holders.selectExpr(
         "rank",
         "explode(IF(inside, array(false), array(false, true))) AS inside",
         *("doc_id AS other", "size AS other_size", "rest AS other_rest", "root AS other_root"),
     )
-    meetings = expanding_join(smaller, partners, ["rank", "inside"]).where("root <> other_root AND size <= other_size")
-    return _plausible(meetings, threshold)
+    meetings = expanding_join(smaller, partners, ["rank", "inside"], piece_size=128)
+    return _plausible(meetings.where("root <> other_root AND size <= other_size"), threshold)
