@@ -82,20 +82,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars
     Ids are drawn first, so only the chosen texts are moved. Null ids, null labels, empty texts and further copies of
     a text are left out.
     """
-    labels = labels.select(doc_id(), "label").dropna().join(docs.select(doc_id()), "doc_id", "left_semi")
+    labels = labels.select(doc_id(), "label").dropna()
     sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
-    # About one id of each label falls on each turn, so the filter lets few rows through to the global limit.
-    turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
-    drawn = labels.join(F.broadcast(sizes), "label").select("doc_id", "label", turn.alias("turn"))
-    order = ["turn", "doc_id", "label"]
-    drawn = drawn.where(F.col("turn") <= max_rows).orderBy(*order).limit(max_rows)
-    found = texts(docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi"))
-    found = found.join(F.broadcast(drawn), "doc_id").where(F.octet_length("text").between(1, max_chars))
-    found = first_per_key(found, ["text"], *order).orderBy(*order, "text").limit(max_rows)
-    so_far = F.sum(F.length("text")).over(Window.orderBy(*order, "text"))
-    return found.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars).select("doc_id", "label", "text")
+    return _draw(docs, labels.join(F.broadcast(sizes), "label"), max_rows, max_chars)
 
 
 def sample(docs: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
     """``labelled_sample`` for documents that have no labels."""
-    return labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("label")), max_rows, max_chars).drop("label")
+    ids = docs.select(doc_id()).withColumns({"label": F.lit(0), "count": F.lit(docs.count())})
+    return _draw(docs, ids.dropna(), max_rows, max_chars).drop("label")
+
+
+def _draw(docs: DataFrame, ids: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
+    """Take ids in turns and fetch their texts. Each id comes with its ``label`` and the ``count`` of that label."""
+    # About one id of each label falls on each turn, so the filter lets few rows through to the global limit.
+    turns = ids.withColumn("turn", (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count"))
+    order = ["turn", "doc_id", "label"]
+    drawn = turns.where(F.col("turn") <= max_rows).orderBy(*order).limit(max_rows)
+    found = docs.select(doc_id(), "text").join(F.broadcast(drawn), "doc_id").select(*order, text())
+    found = first_per_key(found.where(F.octet_length("text").between(1, max_chars)), ["text"], *order)
+    so_far = F.sum(F.length("text")).over(Window.orderBy(*order, "text"))
+    counted = found.orderBy(*order, "text").limit(max_rows).withColumn("so_far", so_far)
+    return counted.where(F.col("so_far") <= max_chars).select("doc_id", "label", "text")

@@ -93,7 +93,7 @@ def embedding_groups(
     component. Rows without an id are left out. Of rows that share an id, the first by label and embedding counts.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
-    rows = first_per_key(rows.dropna(subset="vec_id"), ["vec_id"], F.asc_nulls_last("label"), F.asc_nulls_last("embedding"))
+    rows = first_per_key(rows.dropna(subset="vec_id"), ["vec_id"], *map(F.asc_nulls_last, ("label", "embedding")))
     is_usable = F.expr(
         "label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
     )
@@ -161,7 +161,7 @@ def _tiles(decoded: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, similarity: float) -> DataFrame:
-    """``(node, links, anchor)``: the vectors that a node links with in one tile, and the smallest id that it reaches."""
+    """``(node, links, anchor)``: how many vectors a node links with in a tile, and the smallest id it reaches."""
 
     def run(batch: pa.RecordBatch) -> tuple:
         members, offsets = unlisted(batch["members"])
@@ -170,7 +170,8 @@ def _verify(tiles: DataFrame, similarity: float) -> DataFrame:
         names, name_offsets = unlisted(members.field("filters"))
         values, names, holders = values.to_numpy(), names.to_numpy(), owners(name_offsets)
         links, anchors = np.zeros_like(nodes), nodes.copy()
-        for name, is_one_part, (start, end) in zip(batch["filter"].to_pylist(), batch["is_one_part"].to_pylist(), pairwise(offsets)):
+        described = zip(batch["filter"].to_pylist(), batch["is_one_part"].to_pylist(), pairwise(offsets))
+        for name, is_one_part, (start, end) in described:
             own = slice(name_offsets[start], name_offsets[end])
             earlier = names[own] < name
             linked = _meet_first_here(holders[own][earlier] - start, names[own][earlier], end - start)
@@ -179,7 +180,8 @@ def _verify(tiles: DataFrame, similarity: float) -> DataFrame:
             if linked.any():
                 unit = _unit(values[value_offsets[start] : value_offsets[end]].reshape(end - start, -1))
                 linked &= unit @ unit.T >= similarity
-                links[start:end], anchors[start:end] = linked @ copies[start:end], _smallest_reachable(linked, nodes[start:end])
+                links[start:end] = linked @ copies[start:end]
+                anchors[start:end] = _smallest_reachable(linked, nodes[start:end])
         return nodes[links > 0], links[links > 0], anchors[links > 0]
 
     return map_batches(tiles, run, "node long, links long, anchor long", "members", 1 << 16)

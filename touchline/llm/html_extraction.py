@@ -19,7 +19,9 @@ from touchline.llm.corpus import doc_id, map_batches, sample, text
 from touchline.llm.html_tokens import Token, is_inline, read_tokens
 
 # The elements that running text is made of.
-_PROSE = frozenset("blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th tr ul".split())
+_PROSE = frozenset(
+    "blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th tr ul".split()
+)
 # What is believed of a kind of token beforehand counts as this many observations.
 _PRIOR_COUNT = 5
 _SUREST = 0.999

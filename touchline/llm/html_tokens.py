@@ -118,11 +118,12 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     described = _LAYOUT_CLASS.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
     words = [word.lower() for word in _NAME_PART.findall(described)]
     own_class = "-".join(words[:3])
+    is_header = name == "header" or words[:1] == ["header"] or own_class == "site-header"
     is_furniture = name not in _PAGE_LEVEL and (
         parent.is_furniture
         or name in _FURNITURE_ELEMENTS
         or not _FURNITURE_WORDS.isdisjoint(words)
-        or (parent.landmark != "article" and (name == "header" or words[:1] == ["header"] or own_class == "site-header"))
+        or (is_header and parent.landmark != "article")
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )

@@ -37,7 +37,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
         lengths = np.minimum(ends, capacity)
         return batch["doc_id"].take(row), piece, ends - lengths, lengths, byte_strings(ids, 4 * offsets_of(lengths))
 
-    return map_batches(texts(docs), run, "doc_id long, piece int, start long, length long, ids binary", size=BATCH_BYTES)
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_batches(texts(docs), run, schema, size=BATCH_BYTES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pool_size: int = 4096) -> DataFrame:

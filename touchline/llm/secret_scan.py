@@ -81,7 +81,7 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     steps = samples.dropna(subset=["value", "is_secret"]).select(
         F.col("is_secret").cast("boolean"), F.explode(_steps(F.col("value"))).alias("step")
     )
-    counts = {(is_secret, step): count for is_secret, step, count in steps.groupBy("is_secret", "step").count().collect()}
+    counts = {(row.is_secret, row.step): row["count"] for row in steps.groupBy("is_secret", "step").count().collect()}
 
     def log_probabilities(is_secret: bool, state: int) -> list[float]:
         smoothed = [counts.get((is_secret, state * _STATES + following), 0) + 0.5 for following in range(_STATES)]
@@ -102,7 +102,8 @@ def default_samples(docs: DataFrame, size: int = 6000, max_rows: int = 400, max_
     digest = F.sha2(F.col("id").cast("string"), 512)
     base64 = F.base64(F.unhex(F.left(digest, F.lit(96))))
     plain = F.translate(base64, "+/", "")
-    encodings = [digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), plain, F.upper(plain), F.lower(plain)]
+    url_safe = F.translate(base64, "+/", "-_")
+    encodings = [digest, F.upper(digest), base64, url_safe, plain, F.upper(plain), F.lower(plain)]
     secrets = numbers.select(F.left(_one_of(encodings, F.col("id")), F.lit(40)).alias("value"))
 
     code_words = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
@@ -115,7 +116,8 @@ def default_samples(docs: DataFrame, size: int = 6000, max_rows: int = 400, max_
     camel = F.array_join(F.transform("words", lambda word: F.initcap(word)), "")
     joined = [F.array_join("words", separator) for separator in ("", "_", "-", "/")]
     number = F.pmod(F.hash("words"), F.lit(2100)).cast("string")
-    endings = [number, *(F.concat(F.lit(mark), F.right(number, F.lit(digits))) for mark, digits in (("_v", 1), ("-", 4), ("/", 2)))]
+    digits_after = {"": 4, "_v": 1, "-": 4, "/": 2}
+    endings = [F.concat(F.lit(mark), F.right(number, F.lit(digits))) for mark, digits in digits_after.items()]
     name = _one_of([camel, camel, *joined, F.upper(joined[1])], F.xxhash64("words"))
     ending = _one_of([*endings, *[F.lit("")] * 8], F.xxhash64(F.lit(1), "words"))
     identifiers = names.select(F.concat(name, ending).alias("value"))
@@ -123,7 +125,7 @@ def default_samples(docs: DataFrame, size: int = 6000, max_rows: int = 400, max_
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
-    """Give ``(doc_id, spans)`` for every row. A span has a ``kind``, a ``start`` and an exclusive ``end`` in characters.
+    """Give ``(doc_id, spans)`` for every row: each span's ``kind``, ``start`` and exclusive ``end`` in characters.
 
     ``assign`` is a name such as ``password`` with the 12 or more characters assigned to it, ``access`` a cloud access
     key, and ``hex`` 16 or more hexadecimal digits. Spans of these kinds may overlap. ``random`` is a token that the
@@ -159,7 +161,8 @@ def _spans(whole: Column, model: RandomnessModel) -> Column:
         return _bind(_running(spans["end"], F.greatest), lambda reach: F.filter(spans, stays(reach)))
 
     def named(span: Column) -> Column:
-        return F.struct(F.lit(list(KINDS))[span["kind"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        kind = F.lit(list(KINDS))[span["kind"]].alias("kind")
+        return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
     return F.transform(_bind(found, without_contained), named)
 
@@ -196,7 +199,8 @@ def _replace(whole: Column, spans: Column, placeholder: str) -> Column:
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(reach), F.size(characters)))
 
-    return _bind(F.struct(F.split(whole, "").alias("characters"), _running(spans["end"], F.greatest).alias("reach")), rebuilt)
+    reach = _running(spans["end"], F.greatest).alias("reach")
+    return _bind(F.struct(F.split(whole, "").alias("characters"), reach), rebuilt)
 
 
 def _steps(token: Column) -> Column:

@@ -36,7 +36,7 @@ _SCRAMBLE = 0x9E3779B1
 
 @dataclass(frozen=True)
 class PassageRules:
-    """A passage of ``min_words`` or more is a repeat if its shingles reach a Jaccard ``similarity`` with an earlier one.
+    """A passage of ``min_words`` or more is a repeat if it reaches a Jaccard ``similarity`` with an earlier one.
 
     It is verified if ``min_matches`` of the ``hashes`` find it. They all find an exact repeat, and by default enough
     of them find 98% of the shortest passages at the lowest similarity.
@@ -118,7 +118,8 @@ def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
     arrow_type = to_arrow_type(schema)
 
     def cut(batch: pa.Array, blocks: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(_cut(batch[part], blocks[part], rules), arrow_type) for part in slices(batch)])
+        parts = (_cut(batch[part], blocks[part], rules) for part in slices(batch))
+        return pa.concat_arrays([pa.array(cuts, arrow_type) for cuts in parts])
 
     # Marked as nondeterministic only so that a filter on its result does not make Spark run it twice.
     verify = F.arrow_udf(cut, schema).asNondeterministic()
@@ -161,7 +162,8 @@ def _wanted_blocks(matched: DataFrame, rules: PassageRules) -> DataFrame:
     """
     origins = matched.where("doc_id = source").groupBy("signature").agg(F.min("place").alias("origin"))
     matches = join_on(matched.where("doc_id > source"), origins, ["signature"], "inner").selectExpr(
-        "doc_id", "struct(place - far AS first, place - near AS last, source, origin - place AS shift, hash_no) AS match"
+        "doc_id",
+        "struct(place - far AS first, place - near AS last, source, origin - place AS shift, hash_no) AS match",
     )
     gathered = matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("match").alias("matches"))
 
@@ -177,7 +179,8 @@ def _wanted_blocks(matched: DataFrame, rules: PassageRules) -> DataFrame:
         margin = rules.min_tokens // 2
         low = np.maximum(first + shift - margin, 0)[hit] // _BLOCK
         counts = (last + shift + rules.min_tokens + margin)[hit] // _BLOCK - low + 1
-        columns = [batch["doc_id"].take(np.repeat(row[hit], counts)), np.repeat(source[hit], counts), ranges(low, counts)]
+        ids = batch["doc_id"].take(np.repeat(row[hit], counts))
+        columns = [ids, np.repeat(source[hit], counts), ranges(low, counts)]
         names = ["doc_id", "source", "block"]
         distinct = pa.table(columns, names).group_by(names, use_threads=False).aggregate([])
         return [column.combine_chunks() for column in distinct.columns]
@@ -195,7 +198,8 @@ def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules) -> Dat
         row = owners(block_offsets)
         starts = offsets[row] + blocks.to_numpy() * _BLOCK
         lengths = np.clip(offsets[row + 1] - starts, 0, _BLOCK)
-        return batch["doc_id"].take(row), blocks, lists(tokens[ranges(starts, lengths)].view(np.int64), offsets_of(lengths))
+        fetched = tokens[ranges(starts, lengths)].view(np.int64)
+        return batch["doc_id"].take(row), blocks, lists(fetched, offsets_of(lengths))
 
     return map_batches(rows.join(requests, "doc_id"), run, "source long, block int, tokens array<long>")
 

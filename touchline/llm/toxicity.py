@@ -29,14 +29,14 @@ from touchline.llm.recurrent import (
     softmax,
     sum_by_index,
 )
-from touchline.llm.words import find_runs
+from touchline.llm.words import find_runs, is_alphanumeric
 
 WINDOW, STRIDE = 16, 12
 _GRAM_BYTES = (4, 5, 6, 7)
-_IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _INPUTS = ("words", "grams")
 _WINDOWS_PER_PASS = 1024
 _WINDOWS_PER_UPDATE = 128
+_EMBEDDING_DECAY = 0.004
 
 
 class Windows(NamedTuple):
@@ -91,6 +91,7 @@ def fit_toxicity_model(
     ignored. If none is left, the model finds nothing toxic.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     rows = labelled_sample(docs, labels, max_rows, max_chars).toArrow()
     return train(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(bool), features, hidden)
 
@@ -108,7 +109,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def cut_windows(batch: pa.Array) -> Windows:
     """Cover all words of each text with windows of ``WINDOW`` words, one every ``STRIDE`` words."""
     data, text_offsets = utf8(pc.utf8_lower(batch))
-    words = find_runs(data, text_offsets, _IS_LETTER[data])
+    words = find_runs(data, text_offsets, is_alphanumeric(data))
     hashes, index = factorize(words.hashes)
     example = np.empty(len(hashes), np.int64)
     example[index] = np.arange(len(index))
@@ -187,8 +188,7 @@ def train(
     weights = new_weights(random, vocabulary, hidden)
     worded = np.flatnonzero(np.diff(windows.offsets))
     optimizer = Adam(weights, 0.02, sweeps * updates)
-    top = max(1, *(strength.max(initial=0) for strength in strengths.values()))
-    paces = {kind: (0.01 + 2 * (np.maximum(strength, 0) / top) ** 3)[:, None] for kind, strength in strengths.items()}
+    rates = _embedding_rates(strengths)
     for sweep in range(sweeps if len(worded) else 0):
         suspicion = _all_logits(weights, windows, spelling) if sweep else _first_suspicion(windows, spelling, strengths)
         suspects = _highest(suspicion, windows.offsets)
@@ -198,13 +198,21 @@ def train(
             anywhere = random.integers(windows.offsets[rows], windows.offsets[rows + 1])
             chosen = np.where(toxic[rows] | (random.random(len(rows)) < 0.5), suspects[drawn], anywhere)
             _, gradients = loss_gradients(weights, spelling, windows.sequences(chosen), toxic[rows])
-            # Adam would move a feature seen once as far as one seen in every toxic text. Plain steps do not.
             for kind in _INPUTS:
-                weights[kind] -= paces[kind] * gradients.pop(kind) + 0.004 * weights[kind]
+                weights[kind] -= rates[kind] * gradients.pop(kind) + _EMBEDDING_DECAY * weights[kind]
             optimizer.update(gradients)
     return ToxicityModel(vocabulary, weights)
 
 
+def _embedding_rates(strengths: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The learning rate of each feature's vector, which rises steeply with its strength.
+
+    With one rate for all, or with Adam, the network learns its few toxic windows by heart from their harmless words.
+    """
+    top = max(1, *(strength.max(initial=0) for strength in strengths.values()))
+    return {kind: (0.01 + 2 * (np.maximum(strength, 0) / top) ** 3)[:, None] for kind, strength in strengths.items()}
+
+
 def _choose_features(batch: pa.Array, toxic: np.ndarray, size: int) -> tuple[dict, dict]:
     """For each kind of input, the features to learn and how strongly each goes with toxic texts.
 
@@ -216,13 +224,15 @@ def _choose_features(batch: pa.Array, toxic: np.ndarray, size: int) -> tuple[dic
         windows = cut_windows(batch[part])
         for kind, (symbols, keys) in windows.features.items():
             keys, rows = factorize(keys[np.argsort(symbols, kind="stable")])
-            rows, offsets = _some_rows(rows, offsets_of(np.bincount(symbols, minlength=windows.n_symbols)), windows.symbols)
+            by_symbol = offsets_of(np.bincount(symbols, minlength=windows.n_symbols))
+            rows, offsets = _some_rows(rows, by_symbol, windows.symbols)
             text, rows = np.divmod(factorize(owners(offsets[windows.word_offsets]) * len(keys) + rows)[0], len(keys))
             counts = [np.bincount(rows[toxic[part][text] == label], minlength=len(keys)) for label in (False, True)]
             tallies[kind].append(pa.table([keys, *counts], ["key", "clean", "toxic"]))
     vocabulary, strengths = {}, {}
     for kind, parts in tallies.items():
-        totals = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("clean", "sum"), ("toxic", "sum")])
+        by_key = pa.concat_tables(parts).group_by("key", use_threads=False)
+        totals = by_key.aggregate([("clean", "sum"), ("toxic", "sum")])
         keys, in_clean, in_toxic = (column.to_numpy() for column in totals.sort_by("key").columns)
         floor = 0.01 + 1 / (toxic.sum() + 1)
         strength = np.log((in_toxic / (toxic.sum() + 1) + floor) / (in_clean / ((~toxic).sum() + 1) * 3 + floor))

@@ -25,6 +25,11 @@ def is_visible(data: np.ndarray) -> np.ndarray:
     return (data != 32) & ((data < 9) | (data > 13))
 
 
+def is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters or digits, or part of any character beyond ASCII."""
+    return (data > 127) | ((data | 32) - ord("a") < 26) | (data - ord("0") < 10)
+
+
 def find_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     """Take every longest run of bytes that are ``inside`` as a word."""
     joined = np.zeros(len(data) + 1, bool)
