@@ -27,12 +27,12 @@ from touchline.operators.core.relational import join_on, union_all
 from touchline.sources.scratch import Workspace
 
 MISSED = "array<struct<hash: long, times: int>>"
-# This byte never occurs in UTF-8. It fills the context before a text, and is predicted once at the text's end.
-_BOUNDARY = 0xFF
-_END = 0xFE
+# Two bytes that never occur in UTF-8. One fills the context before a text, and the other is predicted at its end.
+_START, _END = 0xFF, 0xFE
 _EMPTY_GRAM = 1
 _MAX_ORDER = 6
 _GRAM_BITS = 8 * _MAX_ORDER
+_SPARK_SEED = 42
 # The five primes of the XXH64 hash.
 _PRIMES = np.array(
     [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
@@ -68,7 +68,8 @@ class FrequentGrams(NamedTuple):
         counts = n_missed[gram]
         columns = [missed.ravel()[ranges(gram * self.order, counts)], np.repeat(times, counts).astype(np.int32)]
         row_offsets = offsets_of(counts)[np.searchsorted(row, np.arange(len(offsets)))]
-        return row_sums(totals[index], offsets), lists(pa.StructArray.from_arrays(columns, ["hash", "times"]), row_offsets)
+        requests = pa.StructArray.from_arrays(columns, ["hash", "times"])
+        return row_sums(totals[index], offsets), lists(requests, row_offsets)
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,8 @@ class NgramModel:
     rare: DataFrame
     constants: DataFrame
 
-    def with_perplexity(self, scored: DataFrame) -> DataFrame:
-        """Add the ``perplexity`` per byte, which is null in a language that the model lacks.
+    def with_bits(self, scored: DataFrame) -> DataFrame:
+        """Add ``bits``, minus the binary log of each text's probability; null in a language that the model lacks.
 
         ``scored`` is a stored table with a unique ``row_no``, ``language`` and ``n_bytes``, and as ``gains`` and
         ``missed`` the results of ``FrequentGrams.score``.
@@ -88,10 +89,8 @@ class NgramModel:
         found = scored.select("row_no", F.inline("missed")).join(self.rare, "hash")
         rest = found.groupBy("row_no").agg(F.sum(F.col("gain") * F.col("times")).alias("rare_gains"))
         rows = join_on(scored.drop("missed").join(rest, "row_no", "left"), self.constants, ["language"])
-        bits = F.expr("-(gains + coalesce(rare_gains, 0) + per_text) / (n_bytes + 1) - per_symbol")
-        kept = [name for name in scored.columns if name not in ("gains", "missed")]
-        # Rounding hides the order in which the parts were added, so copies of a text get the same figure.
-        return rows.select(*kept, F.round(F.pow(2.0, bits), 8).alias("perplexity"))
+        bits = F.expr("-(gains + coalesce(rare_gains, 0) + per_text + per_symbol * (n_bytes + 1))")
+        return rows.select(*scored.drop("gains", "missed").columns, bits.alias("bits"))
 
 
 def language() -> Column:
@@ -165,9 +164,12 @@ def _discounted(counts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFram
     Discounts follow Chen and Goodman (1998). Where there are too few n-grams to estimate one, half the count is used.
     """
     seen = [F.count_if(F.col("count") == times).alias(f"n{times}") for times in range(1, 5)]
-    estimates = {k: F.expr(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})") for k in (1, 2, 3)}
+    estimates = {
+        k: F.expr(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})") for k in (1, 2, 3)
+    }
     usable = [F.when((value > 0) & (value < k), value).otherwise(k / 2) for k, value in estimates.items()]
-    discounts = counts.groupBy("language", "length").agg(*seen).select("language", "length", F.array(*usable).alias("by_count"))
+    discounts = counts.groupBy("language", "length").agg(*seen)
+    discounts = discounts.select("language", "length", F.array(*usable).alias("by_count"))
     grams = counts.join(work.store(discounts), ["language", "length"]).withColumns(
         {"discount": F.expr("by_count[int(least(count, 3)) - 1]"), "context": F.shiftright("gram", 8)}
     )
@@ -217,13 +219,16 @@ def _tagged_grams(languages: pa.Array, batch: pa.Array, order: int) -> tuple[np.
     """
     keys, language_index = factorize(languages.to_numpy())
     data, offsets = utf8(batch)
-    between = np.array([_END] + [_BOUNDARY] * (order - 1), np.uint8)
+    between = np.array([_END] + [_START] * (order - 1), np.uint8)
     framed = np.insert(data, np.repeat(offsets, order), np.tile(between, len(offsets)))[1:]
     lengths = np.diff(offsets) + 1
-    whole = np.repeat(np.tile([True, False], len(lengths)), np.column_stack([lengths, np.full_like(lengths, order - 1)]).ravel())
+    # Each text starts its own n-grams, and then a few that run on into the next text.
+    stretches = np.column_stack([lengths, np.full_like(lengths, order - 1)]).ravel()
+    whole = np.repeat(np.tile([True, False], len(lengths)), stretches)
     grams = (eight_bytes_from(framed, ">")[: len(whole)] >> (64 - 8 * order))[whole]
     grams |= np.repeat(language_index.astype(np.uint64) << _GRAM_BITS, lengths)
-    return _xxhash64(keys.view(np.uint64), np.full(len(keys), 42, np.uint64)).view(np.uint64), grams, offsets_of(lengths)
+    seeds = _xxhash64(keys.view(np.uint64), np.full(len(keys), _SPARK_SEED, np.uint64))
+    return seeds.view(np.uint64), grams, offsets_of(lengths)
 
 
 def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
@@ -231,7 +236,7 @@ def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
 
 
 def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """XXH64 of 64-bit integers. Spark's ``xxhash64`` starts from the seed 42 and seeds each column with the last hash."""
+    """XXH64 of 64-bit integers, as in Spark's ``xxhash64``, which seeds each column with the hash of those before."""
 
     def rotated(bits: np.ndarray, by: int) -> np.ndarray:
         return bits << by | bits >> (64 - by)
