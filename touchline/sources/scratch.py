@@ -18,14 +18,17 @@ _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without the setting.
+
+    Such a session gets a folder of its own, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_single_machine(spark):
         raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    context.setCheckpointDir(StoragePath(spark, f"file:{tempfile.gettempdir()}").new_temporary_folder())
     return context.getCheckpointDir()
 
 
