@@ -19,6 +19,7 @@ from touchline.operators.core.relational import first_per_key
 
 BATCH_SIZE = 2 << 20
 _SIZE_OF_A_ROW = 128
+_MAX_BITMAP_BITS = 1 << 27
 
 
 def doc_id(column: str = "doc_id") -> Column:
@@ -75,12 +76,30 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most of the rows whose ``doc_id`` is not among the stored ``ids``, so that a join need not move their texts.
+
+    The test is a bitmap of 16 MB at most. It never drops a wanted row, and lets more others through the fuller it is.
+    """
+    size = min(32 * ids.count(), _MAX_BITMAP_BITS) + 1
+    slots = ids.select(F.pmod("doc_id", F.lit(size)).cast("int").alias("slot"))
+    found = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).toArrow()
+    bitmap = np.zeros(size // 64 + 1, np.int64)
+    bitmap[found[0].to_numpy()] = found[1].to_numpy()
+
+    def narrow(batch: pa.RecordBatch) -> list:
+        word, bit = np.divmod(batch["doc_id"].to_numpy() % size, 64)
+        return batch.filter(bitmap[word] >> bit & 1 == 1).columns
+
+    return map_batches(rows.dropna(subset="doc_id"), narrow, rows.schema)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
     """Draw ``(doc_id, label, text)`` for training, about equally from each label, and the same on every run.
 
     ``labels`` holds ``(doc_id, label)``. The sample never has more than ``max_rows`` rows or ``max_chars`` characters.
-    Ids are drawn first, so only the chosen texts are moved. Null ids, null labels, empty texts and further copies of
-    a text are left out.
+    Ids are drawn first, so only the chosen texts are moved. Left out are null ids, null labels, empty texts, further
+    copies of a text, and texts that would fill more than a tenth of the sample.
     """
     labels = labels.select(doc_id(), "label").dropna()
     sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
@@ -100,7 +119,7 @@ def _draw(docs: DataFrame, ids: DataFrame, max_rows: int, max_chars: int) -> Dat
     order = ["turn", "doc_id", "label"]
     drawn = turns.where(F.col("turn") <= max_rows).orderBy(*order).limit(max_rows)
     found = docs.select(doc_id(), "text").join(F.broadcast(drawn), "doc_id").select(*order, text())
-    found = first_per_key(found.where(F.octet_length("text").between(1, max_chars)), ["text"], *order)
+    found = first_per_key(found.where(F.octet_length("text").between(1, max_chars // 10)), ["text"], *order)
     so_far = F.sum(F.length("text")).over(Window.orderBy(*order, "text"))
     counted = found.orderBy(*order, "text").limit(max_rows).withColumn("so_far", so_far)
     return counted.where(F.col("so_far") <= max_chars).select("doc_id", "label", "text")

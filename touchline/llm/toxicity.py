@@ -29,7 +29,7 @@ from touchline.llm.recurrent import (
     softmax,
     sum_by_index,
 )
-from touchline.llm.words import find_runs, is_alphanumeric
+from touchline.llm.words import find_runs, folded_words, is_alphanumeric, shingles
 
 WINDOW, STRIDE = 16, 12
 _GRAM_BYTES = (4, 5, 6, 7)
@@ -182,6 +182,8 @@ def train(
     with the label, then by the network's own score. Half of a clean text's draws are any of its windows instead.
     """
     random = np.random.default_rng(0)
+    originals = _without_near_copies(batch)
+    batch, toxic = batch.take(originals), toxic[originals]
     windows = cut_windows(batch)
     vocabulary, strengths = _choose_features(batch, toxic, features)
     spelling = spell(windows, vocabulary)
@@ -204,6 +206,13 @@ def train(
     return ToxicityModel(vocabulary, weights)
 
 
+def _without_near_copies(batch: pa.Array) -> np.ndarray:
+    """One text for each min-hash. Many near copies of one toxic text would make all its words look toxic."""
+    hashes, offsets = shingles(folded_words(batch), 5, keep_short=True)
+    worded = np.flatnonzero(np.diff(offsets))
+    return np.sort(worded[np.unique(np.minimum.reduceat(hashes, offsets[worded]), return_index=True)[1]])
+
+
 def _embedding_rates(strengths: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The learning rate of each feature's vector, which rises steeply with its strength.
 
