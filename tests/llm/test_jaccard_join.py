@@ -9,21 +9,21 @@ import pytest
 from tests.llm.support import components, corpus, prose, split_words, words
 from tests.support import assert_same_rows, in_order, values_of
 from touchline.llm import jaccard_join
-from touchline.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from touchline.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_pairs
 
 
-def _all_pairs(texts, width, similarity):
+def _shingle_sets(texts, width):
     sets = {}
     for n, text in texts.items():
         found = split_words(text and text.encode().lower().decode())
-        sets[n] = {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))}
-    threshold = Fraction(str(similarity))
-    links = [
-        (a, b)
-        for a, b in combinations(sets, 2)
-        if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
-    ]
-    return sorted((n, len(sets[n]), root) for n, root in components(sets, links).items())
+        sets[n] = frozenset(tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found))))
+    return sets
+
+
+def _all_links(sets, similarity):
+    pairs = combinations(sorted(n for n in sets if sets[n]), 2)
+    measured = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
+    return {pair: float(value) for pair, value in measured.items() if value >= Fraction(str(similarity))}
 
 
 def _families():
@@ -48,7 +48,19 @@ def _families():
 def test_groups_equal_those_of_all_pairs(spark, width, similarity, fragments):
     texts = _families()
     docs = corpus(spark, [*texts.items(), *list(texts.items())[::9], (None, "ka lo")])
-    assert values_of(jaccard_groups(docs, width, similarity, fragments)) == _all_pairs(texts, width, similarity)
+    sets = _shingle_sets(texts, width)
+    expected = sorted((n, len(sets[n]), root) for n, root in components(sets, _all_links(sets, similarity)).items())
+    assert values_of(jaccard_groups(docs, width, similarity, fragments)) == expected
+
+
+def test_pairs_of_representatives_lose_no_link_between_different_sets(spark):
+    texts = _families()
+    sets = _shingle_sets(texts, 5)
+    firsts = {n: min(other for other in sets if sets[other] == sets[n]) if sets[n] else n for n in sets}
+    members, pairs = jaccard_pairs(corpus(spark, texts.items()))
+    assert dict(in_order(members, "doc_id", "representative")) == firsts
+    expected = _all_links({n: sets[n] for n in firsts.values()}, 0.8)
+    assert values_of(pairs) == [(*pair, value) for pair, value in expected.items()]
 
 
 def test_a_large_group_of_near_copies_is_connected_without_pairing_its_members(spark, monkeypatch):

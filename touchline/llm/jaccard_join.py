@@ -15,6 +15,7 @@ Four steps keep the pairs few, and none of them can lose a link:
 
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,20 @@ _SCREEN_MARGIN = 0.25
 _HASH_BITS = 55
 
 
+class SimilarPairs(NamedTuple):
+    """``members`` holds ``(doc_id, n_shingles, representative)``, and ``pairs`` ``(a, b, similarity)`` with a < b."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+class _Partitioned(NamedTuple):
+    members: DataFrame
+    segments: DataFrame
+    prefixes: DataFrame
+    threshold: Fraction
+
+
 def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, fragments: int = 8) -> DataFrame:
     """Give ``(doc_id, n_shingles, component_id)`` per document; the component is the smallest id that links reach.
 
@@ -44,32 +59,31 @@ def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, fra
     text that is null or has no word has an empty set and links with nothing. Rows without an id are left out. Rows
     that share an id are one document, with the text that has the smallest hash.
     """
-    if not 0 < similarity <= 1:
-        raise ConfigurationError("The similarity must be above 0 and at most 1")
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    rows = docs.select(doc_id(), _text_hash(), text()).dropna(subset="doc_id")
     with workspace(docs.sparkSession) as work:
-        sketches = work.store(_shingle_sets(rows, width, 1 - similarity + _SCREEN_MARGIN))
-        members = work.store(_with_representatives(sketches))
-        linkable = work.store(_screen(members, sketches, threshold))
-        work.drop(sketches)
-
-        chosen = rows.join(linkable, linkable.columns, "left_semi")
-        sets = work.store(_shingle_sets(first_per_key(chosen, linkable.columns, "text_hash"), width))
-        ordered = work.store(_in_global_order(sets, threshold))
-        segments = _segments(ordered, fragments)
-        prefixes = _prefixes(ordered, threshold)
-
+        members, segments, prefixes, threshold = _partition(docs, width, similarity, fragments, work)
         roots = connected_components(_links(_pairs_with_leaders(prefixes, threshold), segments, threshold))
         others = work.store(_unconnected_pairs(prefixes, roots, threshold, work))
         if not others.isEmpty():
-            roots = connected_components(_links(others, segments, threshold).union(roots))
+            roots = connected_components(_links(others, segments, threshold).select("a", "b").union(roots))
 
         found = join_on(members, roots.withColumnRenamed("node", "representative"), ["representative"])
         component = F.coalesce("root", "representative").alias("component_id")
         return materialize(found.select("doc_id", F.col("size").alias("n_shingles"), component))
 
 
+def jaccard_pairs(docs: DataFrame, width: int = 5, similarity: float = 0.8, fragments: int = 8) -> SimilarPairs:
+    """The links behind ``jaccard_groups``: every linked pair of representatives, and whom each one stands for.
+
+    Exact copies add no pairs. A group of near copies has up to the square of its size, which the groups avoid.
+    """
+    with workspace(docs.sparkSession) as work:
+        members, segments, prefixes, threshold = _partition(docs, width, similarity, fragments, work)
+        no_roots = members.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
+        pairs = _links(work.store(_unconnected_pairs(prefixes, no_roots, threshold, work)), segments, threshold)
+        members = members.selectExpr("doc_id", "size AS n_shingles", "representative")
+        return SimilarPairs(materialize(members), materialize(pairs))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one whole row of each of the ``jaccard_groups``: that with the smallest id. Rows without an id all stay."""
     first_ids = jaccard_groups(docs, width, similarity).where("doc_id = component_id").select("doc_id")
@@ -82,6 +96,23 @@ def _text_hash() -> Column:
     return F.xxhash64(text()).alias("text_hash")
 
 
+def _partition(docs: DataFrame, width: int, similarity: float, fragments: int, work: Workspace) -> _Partitioned:
+    """Order the shingles of the sets that may link, and cut those sets into segments."""
+    if not 0 < similarity <= 1:
+        raise ConfigurationError("The similarity must be above 0 and at most 1")
+    threshold = Fraction(similarity).limit_denominator(10_000)
+    rows = docs.select(doc_id(), _text_hash(), text()).dropna(subset="doc_id")
+    sketches = work.store(_shingle_sets(rows, width, 1 - similarity + _SCREEN_MARGIN))
+    members = work.store(_with_representatives(sketches))
+    linkable = work.store(_screen(members, sketches, threshold))
+    work.drop(sketches)
+
+    chosen = rows.join(linkable, linkable.columns, "left_semi")
+    sets = work.store(_shingle_sets(first_per_key(chosen, linkable.columns, "text_hash"), width))
+    ordered = work.store(_in_global_order(sets, threshold))
+    return _Partitioned(members, _segments(ordered, fragments), _prefixes(ordered, threshold), threshold)
+
+
 def _shingle_sets(rows: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     """Each set's size and 128-bit fingerprint, with those of its shingles that lie in a ``share`` of the hash range."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
@@ -160,12 +191,13 @@ def _segments(ordered: DataFrame, fragments: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs ``(a, b)`` whose partial overlaps, one per fragment, add up to enough."""
+    """``(a, b, similarity)`` for the pairs whose partial overlaps, one per fragment, add up to enough."""
     with_first = join_on(pairs, segments.toDF("a", "size_a", "fragment", "segment_a"), ["a"], "inner")
     with_both = join_on(with_first, segments.toDF("b", "size_b", "fragment", "segment_b"), ["b", "fragment"], "inner")
     partial = F.size(F.array_intersect("segment_a", "segment_b"))
     overlaps = with_both.groupBy("a", "b", "size_a", "size_b").agg(F.sum(partial).alias("overlap"))
-    return overlaps.where(_suffices("overlap", "size_a + size_b", threshold)).select("a", "b")
+    linked = overlaps.where(_suffices("overlap", "size_a + size_b", threshold))
+    return linked.selectExpr("a", "b", "overlap / (size_a + size_b - overlap) AS similarity")
 
 
 def _prefixes(ordered: DataFrame, threshold: Fraction) -> DataFrame:
