@@ -74,6 +74,7 @@ def test_the_run_log_has_a_row_per_step(built):
 
 def test_the_run_log_tells_of_files_that_were_found_but_ignored(built):
     details = dict(in_order(built.read("ingestion_runs"), "source_name", "detail"))
+    assert details["archive"] == "2 records read; 1 files found"
     assert details["openfootball"].endswith(
         "2 CSV and JSON files found; 1 files ignored for their names, 1 of them JSON"
     )

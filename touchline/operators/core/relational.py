@@ -1,7 +1,8 @@
 """Deduplication, joins and unions."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,6 +89,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return union_all([first, *others[:half]]).unionByName(union_all(others[half:]), allowMissingColumns=True)
 
 
+def union_of(*plans: Callable[[], DataFrame]) -> DataFrame:
+    """``union_all`` of parts that are each slow to analyze, and so are planned side by side."""
+    with ThreadPoolExecutor(len(plans)) as pool:
+        return union_all(pool.map(lambda plan: plan(), plans))
+
+
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Put counts from several tables side by side, without a join: one row per key, with 0 for an absent count."""
     stacked = union_all(parts)

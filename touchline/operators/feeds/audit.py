@@ -26,7 +26,13 @@ STEPS = (
 )
 
 
-def run_log(raw: RawTables, inspected: DataFrame, batch: Batch, output_paths: Mapping[str, str]) -> DataFrame:
+def run_log(
+    raw: RawTables,
+    inspected: DataFrame,
+    batch: Batch,
+    output_paths: Mapping[str, str],
+    archive_files: DataFrame | None = None,
+) -> DataFrame:
     """A row per step, with its ``error_count``. ``inspected`` is the result of ``inspect_documents``.
 
     A provider without documents is skipped. A normalization fails if it met a document that is not JSON at all.
@@ -41,10 +47,11 @@ def run_log(raw: RawTables, inspected: DataFrame, batch: Batch, output_paths: Ma
     detail = (
         F.when(step.isin(*PROVIDERS), F.format_string("%d documents kept as received; %s", records, _files_detail()))
         .when(step == SCHEDULE, F.format_string("%d records read; %s", records, _files_detail()))
+        .when(F.col("data_files") > 0, F.format_string("%d records read; %d files found", records, "data_files"))
         .when(step.isin(*NORMALIZATION_STEPS.values()), rejections)
         .otherwise(F.format_string("%d records read", records))
     )
-    return _as_runs(_step_counts(raw, inspected), batch, status, mapped(step, output_paths), detail)
+    return _as_runs(_step_counts(raw, inspected, archive_files), batch, status, mapped(step, output_paths), detail)
 
 
 def file_audit(files: DataFrame, sources: SourceLayout = DEFAULT_SOURCES) -> DataFrame:
@@ -109,7 +116,7 @@ def _as_runs(counts: DataFrame, batch: Batch, status: Column, output_path: Colum
     return counts.withColumns(columns).select(*INGESTION_RUNS.names, "error_count")
 
 
-def _step_counts(raw: RawTables, inspected: DataFrame) -> DataFrame:
+def _step_counts(raw: RawTables, inspected: DataFrame, archive_files: DataFrame | None) -> DataFrame:
     source, rows = F.col("source_name"), F.count("*").alias("record_count")
     counted_whole = [
         ("sample_teams", raw.feed_teams),
@@ -135,4 +142,6 @@ def _step_counts(raw: RawTables, inspected: DataFrame) -> DataFrame:
     )
     every_step = listed(inspected.sparkSession, "source_name", STEPS)
     counts = [table.agg(F.lit(step).alias("source_name"), rows) for step, table in counted_whole]
+    if archive_files is not None:
+        counts.append(archive_files.agg(F.lit(ARCHIVE).alias("source_name"), F.count("*").alias("data_files")))
     return add_up([every_step, *counts, files, normalized], ["source_name"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from touchline.config import DEFAULT_RULES, Batch, Rules
-from touchline.operators.core.relational import union_all
+from touchline.operators.core.relational import union_of
 from touchline.operators.feeds.archive import archive_events
 from touchline.operators.feeds.envelope import flag_unidentified, stamp
 from touchline.operators.feeds.live_feed import feed_events
@@ -18,12 +18,10 @@ def all_events(raw: RawTables, batch: Batch, rules: Rules = DEFAULT_RULES) -> Da
 
     Nothing is deduplicated or sorted. The providers' unusable items are rejects, and never get this far.
     """
-    events = union_all(
-        [
-            feed_events(raw.feed_teams, raw.feed_fixtures, raw.feed_match_events, rules),
-            schedule_events(raw.landed_documents, rules),
-            archive_events(raw.archive_teams, raw.archive_players, raw.archive_matches),
-            provider_events(raw.landed_documents, rules),
-        ]
+    events = union_of(
+        lambda: feed_events(raw.feed_teams, raw.feed_fixtures, raw.feed_match_events, rules),
+        lambda: schedule_events(raw.landed_documents, rules),
+        lambda: archive_events(raw.archive_teams, raw.archive_players, raw.archive_matches),
+        lambda: provider_events(raw.landed_documents, rules),
     )
     return flag_unidentified(stamp(events, batch)).select(*EVENT_LOG.names)

@@ -7,7 +7,7 @@ from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.football import canonical_status, group_of_label, stage_of_label
 from touchline.functions.json_values import to_payload
 from touchline.functions.text import mapped
-from touchline.operators.core.relational import first_per_key, union_all
+from touchline.operators.core.relational import first_per_key, union_all, union_of
 from touchline.operators.feeds import api_football, football_data
 from touchline.operators.feeds.documents import ITEM_KEY
 from touchline.operators.feeds.envelope import envelope
@@ -26,14 +26,14 @@ def latest_matches(records: DataFrame) -> DataFrame:
 
 def provider_events(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One event per standard record, with its ``doc_id`` and ``item_no``. A match's status decides its type."""
-    teams = api_football.teams(documents, rules).unionByName(football_data.teams(documents, rules))
     under_way = mapped(F.col("status"), {"LIVE": "MATCH_STARTED", "FINISHED": "MATCH_FINISHED"})
-    return union_all(
-        [
-            _wrap(teams, "TEAM_REGISTERED", "TEAM", "team_id"),
-            _wrap(provider_matches(documents), F.coalesce(under_way, F.lit("MATCH_SCHEDULED")), "MATCH", "match_id"),
-            _wrap(api_football.match_events(documents), F.col("event_type"), "MATCH_EVENT", "event_id"),
-        ]
+    lifecycle = F.coalesce(under_way, F.lit("MATCH_SCHEDULED"))
+    return union_of(
+        lambda: _wrap(api_football.teams(documents, rules), "TEAM_REGISTERED", "TEAM", "team_id"),
+        lambda: _wrap(football_data.teams(documents, rules), "TEAM_REGISTERED", "TEAM", "team_id"),
+        lambda: _wrap(api_football.matches(documents), lifecycle, "MATCH", "match_id"),
+        lambda: _wrap(football_data.matches(documents), lifecycle, "MATCH", "match_id"),
+        lambda: _wrap(api_football.match_events(documents), F.col("event_type"), "MATCH_EVENT", "event_id"),
     )
 
 

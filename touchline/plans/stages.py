@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, DEFAULT_SOURCES, Batch, Rules, SourceLayout
+from touchline.operators.core.relational import listed
 from touchline.operators.feeds.audit import run_log
 from touchline.operators.feeds.documents import parsed_documents
 from touchline.operators.feeds.event_log import all_events
@@ -20,9 +21,9 @@ from touchline.operators.model.teams import dim_team
 from touchline.operators.quality.profiles import source_contribution
 from touchline.operators.quality.report import CHECKED_TABLES, all_violations, check_results, nested_report
 from touchline.plans.concurrency import run_together
-from touchline.sources.files import write_csv, write_json
+from touchline.sources.files import data_files, write_csv, write_json
 from touchline.sources.outputs import OutputFolder
-from touchline.sources.raw import RawTables, read_source
+from touchline.sources.raw import ARCHIVE_TABLES, RawTables, read_source
 from touchline.sources.scratch import Workspace, checkpoint, materialize
 from touchline.vocabulary import ARCHIVE, NORMALIZATION_STEPS, PROVIDERS, SCHEDULE
 
@@ -44,7 +45,11 @@ def store_sources(input_dir: str, outputs: OutputFolder, sources: SourceLayout =
         if name == "landed_documents":
             store_parsed_documents(stored, outputs)
 
-    run_together(outputs.spark, *[partial(store, name) for name in RawTables.names()])
+    def list_archive() -> None:
+        files = [file for name in ARCHIVE_TABLES for file in data_files(outputs.spark, sources.path(input_dir, name))]
+        outputs.write("raw/archive_files", listed(outputs.spark, "file_path", files))
+
+    run_together(outputs.spark, list_archive, *[partial(store, name) for name in RawTables.names()])
     return ingested(outputs)
 
 
@@ -71,10 +76,11 @@ def audit_sources(
     inspected = materialize(inspect_documents(raw.landed_documents))
     places = {**(stored_as or {}), **dict.fromkeys(NORMALIZATION_STEPS.values(), "provider_rejects")}
     paths = {step: outputs.path(name) for step, name in places.items()}
+    archive_files = outputs.read("raw/archive_files") if stored_as else None
     write_together(
         outputs,
         provider_rejects=lambda: provider_rejects(inspected),
-        ingestion_runs=lambda: run_log(raw, inspected, batch, paths),
+        ingestion_runs=lambda: run_log(raw, inspected, batch, paths, archive_files),
     )
     return outputs.read("ingestion_runs")
 
@@ -147,25 +153,32 @@ def _by_tournament(rows: DataFrame) -> DataFrame:
 
 def build_contribution_report(outputs: OutputFolder) -> DataFrame:
     """Write what each source contributed, as a table and as CSV."""
-    contribution = source_contribution(*map(outputs.read, ("event_log", "dim_team", "fact_match")))
-    report = outputs.write("source_contribution_report", contribution)
+    report = outputs.write("source_contribution_report", _contribution(outputs))
     write_csv(report, outputs.path("reports/source_contribution_report.csv"))
     return report
 
 
-def build_quality_report(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Run every check. Write the offenders, and the nested report as a table and as JSON, whatever the verdict."""
-    tables = {name: outputs.read(name) for name in CHECKED_TABLES}
-    violations = outputs.write("quality_violations", all_violations(tables, outputs.read("ingestion_runs"), rules))
-    report = outputs.write("quality_report", nested_report(check_results(violations), tables))
-    write_json(report, outputs.path("reports/quality_report.json"))
-    return report
+def _contribution(outputs: OutputFolder) -> DataFrame:
+    return source_contribution(*map(outputs.read, ("event_log", "dim_team", "fact_match")))
 
 
 def build_reports(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Write both reports, and return the quality report."""
-    build_contribution_report(outputs)
-    return build_quality_report(outputs, rules)
+    """Write the contribution report, run every check and write its offenders, and return the quality report.
+
+    That is saved as a table and as JSON, whatever the verdict.
+    """
+    contribution = "source_contribution_report"
+    tables = {name: outputs.read(name) for name in CHECKED_TABLES if name != contribution}
+
+    def write_violations() -> DataFrame:
+        # Only the columns of the contribution report are checked, so there is no need to wait for its rows.
+        checked = tables | {contribution: _contribution(outputs)}
+        return outputs.write("quality_violations", all_violations(checked, outputs.read("ingestion_runs"), rules))
+
+    violations, stored = run_together(outputs.spark, write_violations, partial(build_contribution_report, outputs))
+    report = outputs.write("quality_report", nested_report(check_results(violations), tables | {contribution: stored}))
+    write_json(report, outputs.path("reports/quality_report.json"))
+    return report
 
 
 def build_marts_and_reports(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:

@@ -48,14 +48,22 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> Da
 
     Other columns are ignored. An absent column or a value of the wrong type is null. A missing file gives no rows.
     """
-    groups = []
-    if StoragePath(spark, path).has_data():
-        groups = _read_each_file(spark, path, first_line).groupBy("text").agg(F.collect_list("file")).collect()
-    paths = [files if len(groups) > 1 else path for _, files in groups]
-    parts = [spark.read.options(**_CSV, enforceSchema=False).csv(files) for files in paths]
+    parts = [spark.read.options(**_CSV, enforceSchema=False).csv(files) for files in _grouped_by_header(spark, path)]
     return union_all(_declared_columns(text, schema) for text in parts or [spark.range(0).drop("id")])
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would read at ``path``; none if it is missing or empty."""
+    return spark.read.format("binaryFile").load(path).inputFiles() if StoragePath(spark, path).has_data() else []
+
+
+def _grouped_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    if (n_files := len(data_files(spark, path))) < 2:
+        return [[path]] * n_files
+    groups = _read_each_file(spark, path, first_line).groupBy("text").agg(F.collect_list("file")).collect()
+    return [files if len(groups) > 1 else [path] for _, files in groups]
+
+
 def _declared_columns(text: DataFrame, schema: StructType) -> DataFrame:
     def written(field: StructField) -> Column:
         if field.name not in text.columns:
