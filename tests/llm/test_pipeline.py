@@ -1,4 +1,4 @@
-"""The pipeline from end to end, and the queries on the smallest tables. The credential is made up for the test."""
+"""The pipeline from end to end, and the queries on the smallest tables. The credentials are made up for the tests."""
 
 import html
 import re
@@ -72,16 +72,14 @@ def test_token_digests_and_piece_checksums(spark, tiny_dir, texts):
         )
 
 
-def test_secret_findings_list_and_count_their_spans(spark, tiny_dir, texts):
-    findings = queries.secret_findings(spark, tiny_dir).collect()
-    assert any(row.n_assign for row in findings)
-    for row in findings:
-        by_pattern = re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)
-        expected = [f"hex:{found.start()}:{found.end()}" for found in re.finditer("[0-9a-f]{16,}", texts[row.doc_id])]
-        assert [span for span in by_pattern if span.startswith("hex")] == expected
-        assert (row.n_assign + row.n_access + row.n_hex, row.base_sha256) == (
-            len(by_pattern), _digest(",".join(by_pattern))
-        )
+def test_secret_findings_list_and_count_their_spans(spark, tmp_path):
+    text = "é token=0123456789abcdef AKIAMADEUPFORATEST q7ZxK2vB9wLmT4rYp8Jd0sNc"
+    corpus(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    by_pattern = "assign:2:24,hex:8:24,access:25:43"
+    assert values_of(queries.secret_findings(spark, str(tmp_path))) == [
+        (1, 1, 1, 1, _digest(by_pattern), f"{by_pattern},random:44:68"),
+        (2, 0, 0, 0, _digest(""), ""),
+    ]
 
 
 def test_page_texts_are_the_blocks_of_the_articles(spark, tiny_dir):
