@@ -59,6 +59,8 @@ def test_the_first_of_equally_good_stretches_wins():
             f"The big day at last\n{STORY}",
         ),
         (f"<div><a>Home</a></div><div><a>News</a></div><div><p>{STORY}</p></div><div>All rights</div>", STORY),
+        (f"<p>{STORY} {STORY} {STORY}<p><a>Up</a> | <a>Top</a><p>{STORY * 4}", f"{STORY} {STORY} {STORY}\n{STORY * 4}"),
+        (f"<div><p>{STORY} !</div><ul>{'<li><a>Menu entry</a>' * 5}</ul><div><p>{STORY * 2}</div>", STORY * 2),
         (f'<p>{STORY}</p><p hidden>x</p><script>never closed <p>x', STORY),
         (f"<p>&#{'9' * 5000}; x", "� x"),
     ],

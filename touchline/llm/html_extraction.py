@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import doc_id, map_batches, sample, text
-from touchline.llm.html_tokens import Token, is_inline, read_tokens
+from touchline.llm.html_tokens import LINKS, Token, is_inline, read_tokens
 
 # The elements that running text is made of.
-_PROSE = frozenset(
-    "blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th tr ul".split()
-)
+_PROSE = frozenset("blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header li ol p pre ul".split())
+# Elements that divide an article about as often as they lay out a page.
+_DIVIDERS = frozenset("caption section table tbody td th thead tr".split())
 # What is believed of a kind of token beforehand counts as this many observations.
 _PRIOR_COUNT = 5
 _SUREST = 0.999
+# The words of a block stand or fall together, so each is only a part of one piece of evidence.
+_WORD_SHARE = 0.3
+# A block whose words are less likely than this to be main text is left out even in the middle of the best stretch.
+_HOPELESS = 0.1
 
 
 @dataclass(frozen=True)
@@ -33,21 +37,24 @@ class ContentWeights:
 
     counts: Mapping[tuple[bool, str], tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, is_word: bool, kind: str) -> float:
-        """For a word, how surprising it would be outside the main text. For a tag, minus how surprising inside.
-
-        A kind that was seldom seen leans on its element without the class, and that on a fixed belief.
-        """
+    def chance(self, is_word: bool, kind: str) -> float:
+        """The chance of lying inside. A rare kind leans on its name without the class, and that on a fixed belief."""
         name = kind.partition(".")[0]
-        if is_word:
-            chance = 0.4 if name == "a" else 0.9 if name in _PROSE else 0.5
+        if name == LINKS:
+            chance = 0.05
+        elif name in _PROSE or is_inline(name):
+            chance = 0.99 if name == "h1" else 0.9
         else:
-            chance = 0.5 if name == "a" else 0.9 if name in _PROSE or is_inline(name) else 0.05
+            chance = 0.6 if is_word or name in _DIVIDERS else 0.01
         for key in (name, kind):
             inside, outside = self.counts.get((is_word, key), (0, 0))
             chance = (inside + _PRIOR_COUNT * chance) / (inside + outside + _PRIOR_COUNT)
-        chance = min(max(chance, 1 - _SUREST), _SUREST)
-        return -math.log(1 - chance) if is_word else math.log(chance)
+        return min(max(chance, 1 - _SUREST), _SUREST)
+
+    def weight(self, is_word: bool, kind: str) -> float:
+        """For a word, how surprising it would be outside the main text. For a tag, minus how surprising inside."""
+        chance = self.chance(is_word, kind)
+        return -_WORD_SHARE * math.log(1 - chance) if is_word else math.log(chance)
 
 
 def label_by_markup(pages: DataFrame, max_rows: int = 2000, max_chars: int = 32_000_000) -> DataFrame:
@@ -118,7 +125,8 @@ def main_text(html: str, weights: ContentWeights) -> str:
     tokens = read_tokens(html)
     known = {key: weights.weight(*key) for key in {(token.text is not None, token.kind) for token in tokens}}
     start, end = best_stretch(known[token.text is not None, token.kind] * _size(token) for token in tokens)
-    chosen = {token.block for token in tokens[start:end]}
+    plausible = {kind for is_word, kind in known if is_word and weights.chance(is_word, kind) >= _HOPELESS}
+    chosen = {token.block for token in tokens[start:end] if token.text and token.kind in plausible}
     return "\n".join(_blocks(token for token in tokens if token.block in chosen).values())
 
 

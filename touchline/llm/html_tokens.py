@@ -3,8 +3,11 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
+LINKS = "links"
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <[!?][^>]*+>?
@@ -12,6 +15,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_WORD_CHARACTER = re.compile(r"\w")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" describes the layout around the content, not a sidebar.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+")
@@ -28,28 +32,30 @@ _INLINE = frozenset(
     span strike strong sub sup svg time tt u var wbr""".split()
 )
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
+_LANDMARKS = {"article": "article", "articleBody": "article", "main": "main"}
 _PAGE_LEVEL = frozenset("body html main".split())
 # Page furniture, by element and by the words of a class, id or role.
 _FURNITURE_ELEMENTS = frozenset("aside button dialog footer form label menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe
-    widget""".split()
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr login masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 
 
 class Token(NamedTuple):
     """A tag, whose ``text`` is None, or a run of text. ``kind`` is what weights are learned for.
 
-    A tag's kind is its name and class, such as ``div.story``. A text's is that of its block element, with ``a`` in
-    place of the name inside a link, and with the nearest class around it.
+    A tag's kind is its name and class, such as ``div.story``. A text's is the name of its block element and the nearest
+    class around it. In a block that has words only in links, all tokens take ``LINKS`` as their name.
     """
 
     kind: str
     text: str | None
     block: int
     landmark: str | None
+    in_link: bool = False
 
 
 class _Element(NamedTuple):
@@ -59,6 +65,7 @@ class _Element(NamedTuple):
     nearest_class: str = ""
     landmark: str | None = None
     is_furniture: bool = False
+    in_link: bool = False
 
 
 def is_inline(kind: str) -> bool:
@@ -66,7 +73,7 @@ def is_inline(kind: str) -> bool:
 
 
 def read_tokens(html: str) -> list[Token]:
-    """The tokens of a page. Scripts, styles and comments leave nothing, and furniture only its opening tag.
+    """The tokens of a page. Scripts, styles, comments and what is marked as furniture leave none.
 
     ``block`` goes up at every tag that breaks the line. ``landmark`` is ``article`` or ``main`` inside those elements.
     """
@@ -86,7 +93,8 @@ def read_tokens(html: str) -> list[Token]:
         start, end = found.span() if found else (len(html), len(html))
         if position < start and not (parent := stack[-1]).is_furniture:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", html[position:start]))
-            tokens.append(Token(f"{parent.holder}.{parent.nearest_class}", text, block, parent.landmark))
+            kind = f"{parent.holder}.{parent.nearest_class}"
+            tokens.append(Token(kind, text, block, parent.landmark, parent.in_link))
         position = end
         if not found or not found["name"]:
             continue
@@ -105,12 +113,18 @@ def read_tokens(html: str) -> list[Token]:
         if name in _CLOSED_BY_SIBLING and stack[-1].name == name:
             close(name)
         element = _opened(name, attributes, stack[-1])
-        if not stack[-1].is_furniture:
+        if not element.is_furniture:
             tokens.append(Token(element.kind, None, block, element.landmark))
         if name not in _VOID and not (attributes.endswith("/") and name != "a"):
             stack.append(element)
             open_names[name] += 1
-    return tokens
+    return [token for _, run in groupby(tokens, key=lambda token: token.block) for token in _marking_links(list(run))]
+
+
+def _marking_links(block: list[Token]) -> list[Token]:
+    if {token.in_link for token in block if token.text and _WORD_CHARACTER.search(token.text)} != {True}:
+        return block
+    return [token._replace(kind=f"{LINKS}.{token.kind.partition('.')[2]}") for token in block]
 
 
 def _opened(name: str, attributes: str, parent: _Element) -> _Element:
@@ -127,6 +141,14 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )
-    landmark = name if name in ("article", "main") else parent.landmark
-    holder = parent.holder if name in _INLINE and name != "a" else name
-    return _Element(name, f"{name}.{own_class}", holder, own_class or parent.nearest_class, landmark, is_furniture)
+    marks = (_LANDMARKS.get(mark) for mark in (name, values.get("role"), values.get("itemprop")))
+    return _Element(
+        name=name,
+        kind=f"{name}.{own_class}",
+        holder=parent.holder if name in _INLINE else name,
+        nearest_class=own_class or parent.nearest_class,
+        landmark=next(filter(None, marks), parent.landmark),
+        is_furniture=is_furniture,
+        # A headline often links to its own page.
+        in_link=(name == "a" and parent.holder != "h1") or (parent.in_link and name in _INLINE),
+    )
