@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from touchline.errors import ConfigurationError
 from touchline.llm.arrays import lists, mix, offsets_of, row_sums
-from touchline.llm.corpus import doc_id, map_batches, text, wrapped
+from touchline.llm.corpus import doc_id, map_batches, narrowed_to, text, wrapped
 from touchline.llm.words import folded_words, shingles
 from touchline.operators.core.graphs import connected_components
 from touchline.operators.core.relational import expanding_join, first_per_key, join_on
@@ -107,9 +107,10 @@ def _partition(docs: DataFrame, width: int, similarity: float, fragments: int, w
     linkable = work.store(_screen(members, sketches, threshold))
     work.drop(sketches)
 
-    chosen = rows.join(linkable, linkable.columns, "left_semi")
+    chosen = narrowed_to(rows, linkable).join(linkable, linkable.columns, "left_semi")
     sets = work.store(_shingle_sets(first_per_key(chosen, linkable.columns, "text_hash"), width))
     ordered = work.store(_in_global_order(sets, threshold))
+    work.drop(sets)
     return _Partitioned(members, _segments(ordered, fragments), _prefixes(ordered, threshold), threshold)
 
 
