@@ -4,11 +4,12 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import duckdb
 import pytest
 
 from tests.llm.support import components, corpus, prose, split_words, words
 from tests.support import assert_same_rows, in_order, values_of
-from touchline.llm import jaccard_join
+from touchline.llm import jaccard_join, queries, sql
 from touchline.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_pairs
 
 
@@ -53,6 +54,13 @@ def test_groups_equal_those_of_all_pairs(spark, width, similarity, fragments):
     assert values_of(jaccard_groups(docs, width, similarity, fragments)) == expected
 
 
+def test_the_query_equals_its_sql(spark, small_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
+        expected = database.sql(sql.NEAR_DUPLICATE_GROUPS).to_arrow_table()
+    assert_same_rows(queries.near_duplicate_groups(spark, small_dir), expected)
+
+
 def test_pairs_of_representatives_lose_no_link_between_different_sets(spark):
     texts = _families()
     sets = _shingle_sets(texts, 5)
