@@ -106,16 +106,20 @@ def _carried_in(
         .groupBy(*keys, "_slice")
         .agg(F.max_by("_summary", "_position").alias("_summary"))
     )
-    earlier_slices = _from_start(Window.partitionBy(*keys).orderBy("_slice"), -1)
-    earlier = F.col("_earlier")
-    folded = F.aggregate(
-        F.slice(earlier, 2, F.size(earlier)), F.get(earlier, 0), lambda done, more: _extend_all(measures, done, more)
-    )
-    return (
-        slice_ends.withColumn("_earlier", F.collect_list("_summary").over(earlier_slices))
-        .where(F.size(earlier) > 0)
-        .select(*keys, "_slice", folded.alias("_carried"))
-    )
+    ends = slice_ends.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_slice", "_summary"))).alias("_ends"))
+
+    def doubled(summaries: Column, power: Column) -> Column:
+        """Extend each summary backwards over twice as many slices, so that n slices take n log n steps in all."""
+        reach = F.pow(2, power).cast("int")
+
+        def extended(own: Column, place: Column) -> Column:
+            return F.when(place >= reach, _extend_all(measures, F.get(summaries, place - reach), own)).otherwise(own)
+
+        return F.transform(summaries, extended)
+
+    so_far = F.aggregate(F.sequence(F.lit(0), F.log2(F.size("_ends")).cast("int")), "_ends._summary", doubled)
+    handed_on = ends.select(*keys, F.expr("slice(_ends._slice, 2, size(_ends)) AS _slice"), so_far.alias("_carried"))
+    return handed_on.select(*keys, F.inline(F.arrays_zip("_slice", "_carried"))).where("_slice IS NOT NULL")
 
 
 def _summarized(rows: DataFrame, window: WindowSpec, measures: Mapping[str, Measure], end: int) -> DataFrame:

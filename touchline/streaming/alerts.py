@@ -11,13 +11,14 @@ from touchline.sources.outputs import OutputFolder
 from touchline.streaming.base import StreamJob
 
 _ALERTS = struct_of(card_record_no=LONG, goal_record_no=LONG, match_id=TEXT, carded_team_id=TEXT, seconds_after=LONG)
+_SALTS = 16
 
 
 class GoalsAfterRedCard(StreamJob):
     """Appends an alert for each goal that a team concedes soon after a sending-off, whichever record arrives first.
 
     The streams join on the match and a period of time, so a card only ever meets the goals close to it, even in a
-    match that never ends.
+    match that never ends. A burst of goals is dealt out to several tasks, each of which gets all the cards.
     """
 
     name = "goals_after_red_card"
@@ -28,11 +29,12 @@ class GoalsAfterRedCard(StreamJob):
         self._within_seconds = within_seconds
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        goals = self._records(arrivals, "GOAL_SCORED", "goal")
-        cards = self._records(arrivals, "RED_CARD", "card")
+        one_salt, every_salt = F.pmod(F.hash("goal_record_no"), F.lit(_SALTS)), F.explode(F.lit(list(range(_SALTS))))
+        goals = self._records(arrivals, "GOAL_SCORED", "goal").withColumn("salt", one_salt)
+        cards = self._records(arrivals, "RED_CARD", "card").withColumn("salt", every_salt)
         alerts = (
             cards.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-            .join(goals, ["match_id", "period"])
+            .join(goals, ["match_id", "period", "salt"])
             .withColumn("seconds_after", F.col("goal_second") - F.col("card_second"))
             .where(F.col("seconds_after").between(1, self._within_seconds) & (F.col("goal_team") != F.col("card_team")))
             .withColumnRenamed("card_team", "carded_team_id")
