@@ -3,13 +3,13 @@
 Both methods first sum the matches of each pair of teams, so a pass costs one row per pairing, not one per match.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.core.relational import join_on, union_all
 from touchline.operators.model.matches import match_sides
 from touchline.session import SHUFFLE_PARTITIONS
-from touchline.sources.scratch import Workspace, cached, materialize
+from touchline.sources.scratch import Workspace, cached, materialize, temporary_path
 
 AVERAGE_RATING = 1500.0
 
@@ -35,36 +35,41 @@ def elo_ratings(results: DataFrame, k_factor: float = 32.0) -> DataFrame:
     """Each team's Elo rating at the end of every year in which it played.
 
     All matches of a year use the ratings at its start. So the years have to follow one another, but each of them is
-    one parallel pass over its own partition of the pairings.
+    one parallel pass over its own partition of the pairings. A rating is written once, marked with the next year in
+    which its team plays, and only that year's pass reads it.
     """
-    pairings = (
+    pairings = materialize(
         match_sides(results)
         .groupBy(F.year("match_date").alias("rating_year"), "team_id", "opponent_id")
         .agg(F.count("*").alias("matches_played"), F.sum((_result() + 1) / 2).alias("score"))
     )
+    next_year = F.lead("rating_year").over(Window.partitionBy("team_id").orderBy("rating_year"))
+    seasons = pairings.select("team_id", "rating_year").distinct().withColumn("next_year", next_year)
+    pairings = join_on(pairings, seasons, ["team_id", "rating_year"], "inner")
     pairings = materialize(pairings.hint("rebalance", "rating_year"), partition_by=["rating_year"])
+
+    path = temporary_path(results.sparkSession)
+    none_yet = pairings.selectExpr("team_id", "rating_year", "matches_played", "score AS rating", "next_year").limit(0)
+    none_yet.write.parquet(path)
+    stored = results.sparkSession.read.schema(none_yet.schema)
     # At most one row per four-digit year.
-    years = sorted(row.rating_year for row in pairings.select("rating_year").distinct().collect())
-    ratings = pairings.selectExpr("team_id", "rating_year", "matches_played", "score AS rating").limit(0)
-    year_ends = [ratings]
-    for year in years:
-        ratings = materialize(_rate_year(pairings.where(f"rating_year = {year}"), ratings, k_factor))
-        year_ends.append(ratings.selectExpr("*", f"{year} AS rating_year"))
-    return union_all(year_ends).where("matches_played > 0")
+    for year in sorted(row.rating_year for row in pairings.select("rating_year").distinct().collect()):
+        due = stored.parquet(path).where(f"next_year = {year}")
+        rated = _rate_year(pairings.where(f"rating_year = {year}"), due, k_factor)
+        rated.sortWithinPartitions("next_year").write.mode("append").parquet(path)
+    return stored.parquet(path).drop("next_year")
 
 
 def _rate_year(pairings: DataFrame, ratings: DataFrame, k_factor: float) -> DataFrame:
-    """The ratings after a year's pairings. A new team starts as average, and an idle one keeps its rating."""
+    """The ratings of the teams in one year's pairings at its end. A new team starts as average."""
     own = ratings.selectExpr("team_id", "rating")
     opposing = ratings.selectExpr("team_id AS opponent_id", "rating AS opponent_rating")
     deficit = f"coalesce(opponent_rating, {AVERAGE_RATING}) - coalesce(rating, {AVERAGE_RATING})"
-    surprises = join_on(join_on(pairings, own, ["team_id"]), opposing, ["opponent_id"]).selectExpr(
-        "team_id", "matches_played", f"score - matches_played / (1 + power(10, ({deficit}) / {_SCALE})) AS surprise"
-    )
-    change = f"{k_factor} * coalesce(sum(surprise), 0) / greatest(1, sum(matches_played) / {_FULL_YEAR_MATCHES})"
+    surprise = f"score - matches_played / (1 + power(10, ({deficit}) / {_SCALE}))"
+    change = f"{k_factor} * sum({surprise}) / greatest(1, sum(matches_played) / {_FULL_YEAR_MATCHES})"
     return (
-        union_all([own, surprises])
-        .groupBy("team_id")
+        join_on(join_on(pairings, own, ["team_id"]), opposing, ["opponent_id"])
+        .groupBy("team_id", "rating_year", "next_year")
         .agg(
             F.expr("sum(matches_played) AS matches_played"),
             F.expr(f"coalesce(max(rating), {AVERAGE_RATING}) + {change} AS rating"),

@@ -37,6 +37,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/touchline-{purpose}-{uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which is removed when the application ends."""
+    return f"{_temporary_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. The quicker choice for rows that are read back whole."""
     spark = rows.sparkSession
@@ -51,7 +56,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Unlike a checkpoint, the table can be pruned by column and partition, and the planner knows its true size.
     """
-    return _stored(rows, _temporary_path(rows.sparkSession), partition_by)
+    return _stored(rows, temporary_path(rows.sparkSession), partition_by)
 
 
 class Workspace:
@@ -63,7 +68,7 @@ class Workspace:
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like ``materialize``, but the table lasts no longer than the workspace."""
-        path = _temporary_path(self._spark)
+        path = temporary_path(self._spark)
         table = _stored(rows, path, partition_by)
         self._paths[table] = path
         return table
@@ -105,10 +110,6 @@ def _stored(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _temporary_path(spark: SparkSession) -> str:
-    return f"{_temporary_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-
-
 @cache
 def _temporary_folder(spark: SparkSession, parent: str) -> str:
     return StoragePath(spark, parent).new_temporary_folder()
