@@ -5,8 +5,9 @@ direction, and passes the unit vectors whose inner product with it exceeds a thr
 together, and distant ones hardly ever do. The directions of a product code are all sums of one word from each of a few
 small books, so a vector's filters can be listed without looking at the millions that it fails.
 
-Vectors are joined on their filters and verified by exact cosine. Equal vectors are compared as one. A crowded filter
-is cut into tiles, and a tile reports link counts and a spanning forest, never its pairs.
+Vectors are joined on their filters and verified by exact cosine, each pair in just one of the filters that it shares.
+Equal vectors are compared as one. A crowded filter is cut into tiles, and a tile reports link counts and a spanning
+forest, never its pairs.
 """
 
 import math
@@ -16,14 +17,14 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import lists, offsets_of, owners, ranges, unlisted
 from touchline.llm.corpus import map_batches
 from touchline.operators.core.graphs import connected_components
 from touchline.operators.core.relational import first_per_key, join_on
-from touchline.sources.scratch import materialize, workspace
+from touchline.sources.scratch import Workspace, materialize, workspace
 
 _WORDS_PER_BOOK = 256
 _FILTERS_PER_CODE = 4
@@ -81,7 +82,7 @@ class CapFilters:
 
 
 def embedding_groups(
-    vectors: DataFrame, similarity: float = 0.98, recall: float = 0.9999, tile_size: int = 512
+    vectors: DataFrame, similarity: float = 0.98, recall: float = 0.9999, tile_size: int = 1024
 ) -> DataFrame:
     """From ``(vec_id, embedding, label)``, give ``(vec_id, n_links, component_id, kept)`` per vector.
 
@@ -105,7 +106,7 @@ def embedding_groups(
         copies = work.store(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         distinct = rows.select(F.col("vec_id").alias("node"), "scope", "embedding").join(copies.drop("content"), "node")
         decoded = work.store(_with_filters(distinct, CapFilters.tuned(copies.count(), similarity, recall)))
-        findings = work.store(_verify(_tiles(decoded, tile_size), similarity))
+        findings = work.store(_verify(_tiles(decoded, tile_size, work), similarity))
 
         roots = connected_components(findings.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
         links = findings.groupBy("node").agg(F.sum("links").alias("links"))
@@ -141,23 +142,38 @@ def _with_filters(distinct: DataFrame, filters: CapFilters) -> DataFrame:
     return map_batches(distinct, run, schema, "embedding", 1 << 17)
 
 
-def _tiles(decoded: DataFrame, tile_size: int) -> DataFrame:
-    """``(filter, members)``. A filter's vectors are hashed into parts of about ``tile_size``; any two parts are a tile.
+def _tiles(decoded: DataFrame, tile_size: int, work: Workspace) -> DataFrame:
+    """``(filter, members)``. A filter's vectors are hashed into parts of about ``tile_size``; two parts are a tile.
 
-    Only ids are joined on the filters. A vector itself travels just to those filters that another one passes too.
+    Only ids are joined on the filters. A vector's ``home`` is its most crowded filter, and vectors with the same home
+    are compared there. So a group of near copies travels to its other filters only where it meets a stranger.
     """
+    bucket = ["scope", "filter"]
     passes = decoded.select("node", "scope", F.explode("filters").alias("filter"))
-    crowds = passes.groupBy("scope", "filter").count().where("count > 1")
-    seats = join_on(passes, crowds, ["scope", "filter"], "inner").selectExpr(
-        "node", "filter", f"ceil(count / {tile_size}) AS parts", "pmod(xxhash64(node), parts) AS part"
+    crowds = passes.groupBy(*bucket).count().where("count > 1")
+    home = F.max(F.struct("count", "filter")).over(Window.partitionBy("node")).alias("home")
+    seats = work.store(join_on(passes, crowds, bucket, "inner").select("node", *bucket, home))
+
+    # A filter's visitors are those from the most crowded of its vectors' homes, unless that is the filter itself.
+    by_home = seats.groupBy(*bucket, "home").count().groupBy(*bucket)
+    layouts = by_home.agg(F.max(F.struct("home", "count")).alias("top"), F.sum("count").alias("size")).selectExpr(
+        *bucket,
+        "nullif(top.home.filter, filter) AS visitors_home",
+        "nvl2(visitors_home, top.count, 0) AS visitors",
+        f"ceil((size - visitors) / {tile_size}) AS parts",
+        f"ceil(visitors / {tile_size}) AS visitor_parts",
     )
-    seats = seats.selectExpr("node", "filter", "part", "explode(sequence(0, parts - 1)) AS other")
-    tile = ["scope", "filter", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-    member = F.struct("node", (F.col("part") > F.col("other")).alias("is_high"), "copies", "embedding", "filters")
-    seated = seats.join(decoded, "node").select(*tile, member.alias("member"))
-    keys = ["scope", "filter", "low", "high"]
-    tiles = seated.repartition(*keys).groupBy(*keys).agg(F.collect_list("member").alias("members"))
-    return tiles.selectExpr("filter", "low = high AS is_one_part", "members")
+    placed = join_on(seats, layouts.where("parts > 0"), bucket, "inner").selectExpr(
+        *("node", "filter", "home.filter AS home_filter", "home.filter <=> visitors_home AS visits"),
+        "IF(visits, parts + pmod(xxhash64(node), visitor_parts), pmod(xxhash64(node), parts)) AS part",
+        "IF(visits, parts, parts + visitor_parts) AS parts_to_meet",
+    )
+    seated = placed.withColumn("other", F.expr("explode(sequence(0, parts_to_meet - 1))")).join(decoded, "node")
+    is_high = (F.col("part") > F.col("other")).alias("is_high")
+    member = F.struct("node", is_high, "copies", "home_filter", "embedding", "filters").alias("member")
+    seated = seated.select(*bucket, F.sort_array(F.array("part", "other")).alias("pair"), member)
+    tiles = seated.repartition(*bucket, "pair").groupBy(*bucket, "pair").agg(F.collect_list("member").alias("members"))
+    return tiles.selectExpr("filter", "pair[0] = pair[1] AS is_one_part", "members")
 
 
 def _verify(tiles: DataFrame, similarity: float) -> DataFrame:
@@ -165,7 +181,8 @@ def _verify(tiles: DataFrame, similarity: float) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> tuple:
         members, offsets = unlisted(batch["members"])
-        nodes, is_high, copies = (members.field(name).to_numpy(False) for name in ("node", "is_high", "copies"))
+        scalars = ("node", "is_high", "copies", "home_filter")
+        nodes, is_high, copies, homes = (members.field(name).to_numpy(zero_copy_only=False) for name in scalars)
         values, value_offsets = unlisted(members.field("embedding"))
         names, name_offsets = unlisted(members.field("filters"))
         values, names, holders = values.to_numpy(), names.to_numpy(), owners(name_offsets)
@@ -174,7 +191,9 @@ def _verify(tiles: DataFrame, similarity: float) -> DataFrame:
         for name, is_one_part, (start, end) in described:
             own = slice(name_offsets[start], name_offsets[end])
             earlier = names[own] < name
-            linked = _meet_first_here(holders[own][earlier] - start, names[own][earlier], end - start)
+            first_meetings = _meet_first_here(holders[own][earlier] - start, names[own][earlier], end - start)
+            linked = np.where(homes[start:end, None] == homes[start:end], homes[start:end] == name, first_meetings)
+            np.fill_diagonal(linked, False)
             if not is_one_part:
                 linked &= is_high[start:end, None] != is_high[start:end]
             if linked.any():
@@ -188,11 +207,11 @@ def _verify(tiles: DataFrame, similarity: float) -> DataFrame:
 
 
 def _meet_first_here(holders: np.ndarray, earlier_filters: np.ndarray, size: int) -> np.ndarray:
-    """Which pairs share no earlier filter. A pair counts only in the first filter that it shares, and so just once."""
+    """Which pairs share no earlier filter. Vectors from different homes are compared in the first that they share."""
     distinct, column = np.unique(earlier_filters, return_inverse=True)
     passes = np.zeros((size, len(distinct)), np.float32)
     passes[holders, column] = 1
-    return (passes @ passes.T == 0) & ~np.eye(size, dtype=bool)
+    return passes @ passes.T == 0
 
 
 def _smallest_reachable(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
