@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from touchline.llm.arrays import lists, mix, offsets_of, owners, ranges, unlisted, utf8
-from touchline.llm.corpus import doc_id, map_batches, slices, text, texts, unwrapped_with_text, wrapped
+from touchline.llm.corpus import doc_id, map_batches, narrowed_to, slices, text, texts, unwrapped_with_text, wrapped
 from touchline.llm.words import folded_words, shingles
 from touchline.operators.core.relational import join_on
-from touchline.sources.scratch import materialize, workspace
+from touchline.sources.scratch import Workspace, materialize, workspace
 
 # The tokens of an earlier document are fetched in blocks of this many, which all its repeaters share.
 _BLOCK = 64
@@ -110,7 +110,7 @@ def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
         matched = work.store(windows.join(earliest, "signature"))
         work.drop(windows, earliest)
         wanted = work.store(_wanted_blocks(matched, rules))
-        fetched = join_on(wanted, _read_blocks(rows, wanted, rules), ["source", "block"], "inner")
+        fetched = join_on(wanted, _read_blocks(rows, wanted, rules, work), ["source", "block"], "inner")
         blocks = F.sort_array(F.collect_list(F.struct("source", "block", "tokens"))).alias("blocks")
         evidence = materialize(fetched.repartition("doc_id").groupBy("doc_id").agg(blocks))
 
@@ -188,9 +188,10 @@ def _wanted_blocks(matched: DataFrame, rules: PassageRules) -> DataFrame:
     return map_batches(gathered, run, "doc_id long, source long, block int", "matches", 1 << 18)
 
 
-def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules) -> DataFrame:
+def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
     """``(source, block, tokens)`` for each wanted block, once however many documents want it."""
-    requests = wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
+    requests = work.store(wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("block").alias("blocks")))
+    sources = narrowed_to(rows, requests).join(requests, "doc_id")
 
     def run(batch: pa.RecordBatch) -> tuple:
         tokens, offsets = shingles(folded_words(batch["text"]), rules.shingle_words)
@@ -201,7 +202,7 @@ def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules) -> Dat
         fetched = tokens[ranges(starts, lengths)].view(np.int64)
         return batch["doc_id"].take(row), blocks, lists(fetched, offsets_of(lengths))
 
-    return map_batches(rows.join(requests, "doc_id"), run, "source long, block int, tokens array<long>")
+    return map_batches(sources, run, "source long, block int, tokens array<long>")
 
 
 def _cut(batch: pa.Array, blocks: pa.Array, rules: PassageRules) -> list[dict | None]:
