@@ -38,7 +38,7 @@ def test_language_gradients_equal_finite_differences():
 
 def test_toxicity_gradients_equal_finite_differences():
     windows = toxicity.cut_windows(pa.array(["you utter zorgwit", prose(Random(0), 25)]))
-    vocabulary = {kind: np.unique(keys)[::2] for kind, (_, keys) in windows.features.items()}
+    vocabulary = {kind: np.unique(next(windows.features(kind))[1])[::2] for kind in ("words", "grams")}
     spelling, sequences = toxicity.spell(windows, vocabulary), windows.sequences(slice(None))
     _assert_gradients_match_differences(
         toxicity.new_weights(np.random.default_rng(0), vocabulary, 4),

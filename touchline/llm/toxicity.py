@@ -6,7 +6,9 @@ of its worst window, so one insult is not diluted by a long text. The model is f
 reads every whole text once and shuffles nothing.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +39,8 @@ _INPUTS = ("words", "grams")
 _WINDOWS_PER_PASS = 1024
 _WINDOWS_PER_UPDATE = 128
 _EMBEDDING_DECAY = 0.004
+# To be strong, a feature must be in more than this share of toxic texts, and this many times rarer in clean ones.
+_LEAST_SHARE, _LEAST_RATIO = 0.01, 3
 
 
 class Windows(NamedTuple):
@@ -47,12 +51,24 @@ class Windows(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
     offsets: np.ndarray
-    # For each kind of input, pairs of a symbol and the key of a feature that it has.
-    features: dict[str, tuple[np.ndarray, np.ndarray]]
+    # Each symbol's hash, and its bytes with a blank on either side to mark where the word begins and ends.
+    hashes: np.ndarray
+    letters: np.ndarray
+    letter_offsets: np.ndarray
 
     @property
     def n_symbols(self) -> int:
-        return len(self.features["words"][0]) + 1
+        return len(self.hashes) + 1
+
+    def features(self, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a symbol and the key of one of its ``words`` or ``grams``, in several parts."""
+        if kind == "words":
+            yield np.arange(1, self.n_symbols), self.hashes
+            return
+        chunks, symbol = eight_bytes_from(self.letters)[:-1].copy(), owners(self.letter_offsets) + 1
+        room = self.letter_offsets[symbol] - np.arange(len(symbol))
+        for size in _GRAM_BYTES:
+            yield symbol[room >= size], chunks[room >= size] & np.uint64((1 << 8 * size) - 1)
 
     def sequences(self, chosen: slice | np.ndarray) -> np.ndarray:
         return padded_sequences(self.symbols, self.starts[chosen], self.lengths[chosen], WINDOW)
@@ -113,28 +129,29 @@ def cut_windows(batch: pa.Array) -> Windows:
     hashes, index = factorize(words.hashes)
     example = np.empty(len(hashes), np.int64)
     example[index] = np.arange(len(index))
-    features = {
-        "words": (np.arange(1, len(hashes) + 1), hashes),
-        "grams": _character_grams(data, words.starts[example], words.ends[example] - words.starts[example]),
-    }
+    sizes = words.ends[example] - words.starts[example]
+    letter_offsets = offsets_of(sizes + 2)
+    letters = np.full(letter_offsets[-1], ord(" "), np.uint8)
+    letters[ranges(letter_offsets[:-1] + 1, sizes)] = data[ranges(words.starts[example], sizes)]
+
     n_words = np.diff(words.offsets)
     counts = np.minimum(n_words, 1) + np.maximum(-((WINDOW - n_words) // STRIDE), 0)
     offsets = offsets_of(counts)
     owner = owners(offsets)
     starts = words.offsets[owner] + ranges(0, counts) * STRIDE
     lengths = np.minimum(words.offsets[owner + 1] - starts, WINDOW)
-    return Windows(index + 1, words.offsets, starts, lengths, offsets, features)
+    return Windows(index + 1, words.offsets, starts, lengths, offsets, hashes, letters, letter_offsets)
 
 
 def spell(windows: Windows, vocabulary: dict[str, np.ndarray]) -> Spelling:
     """Find the features of every symbol in the vocabulary, and leave out those that it lacks."""
-    spelling = {}
-    for kind, (symbols, keys) in windows.features.items():
-        rows = pc.index_in(keys, value_set=pa.array(vocabulary[kind])).fill_null(-1).to_numpy()
-        symbols, rows = symbols[rows >= 0], rows[rows >= 0]
-        counts = np.bincount(symbols, minlength=windows.n_symbols)
-        spelling[kind] = rows[np.argsort(symbols, kind="stable")], offsets_of(counts)
-    return spelling
+
+    def known(kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for symbols, keys in windows.features(kind):
+            rows = pc.index_in(keys, value_set=pa.array(vocabulary[kind])).fill_null(-1).to_numpy()
+            yield symbols[rows >= 0], rows[rows >= 0]
+
+    return {kind: _by_symbol(known(kind), windows.n_symbols) for kind in _INPUTS}
 
 
 def new_weights(random: np.random.Generator, vocabulary: dict[str, np.ndarray], hidden: int) -> Weights:
@@ -184,8 +201,8 @@ def train(
     random = np.random.default_rng(0)
     originals = _without_near_copies(batch)
     batch, toxic = batch.take(originals), toxic[originals]
-    windows = cut_windows(batch)
     vocabulary, strengths = _choose_features(batch, toxic, features)
+    windows = cut_windows(batch)
     spelling = spell(windows, vocabulary)
     weights = new_weights(random, vocabulary, hidden)
     worded = np.flatnonzero(np.diff(windows.offsets))
@@ -228,46 +245,46 @@ def _choose_features(batch: pa.Array, toxic: np.ndarray, size: int) -> tuple[dic
     The strength is the log ratio of the shares of toxic and of clean texts that have the feature, shrunk so that a
     feature must be common to be strong. A tenth of the places go to the strongest, the rest to the most common.
     """
-    tallies: dict[str, list[pa.Table]] = {kind: [] for kind in _INPUTS}
-    for part in [*slices(batch, 1 << 18), slice(0)]:
-        windows = cut_windows(batch[part])
-        for kind, (symbols, keys) in windows.features.items():
-            keys, rows = factorize(keys[np.argsort(symbols, kind="stable")])
-            by_symbol = offsets_of(np.bincount(symbols, minlength=windows.n_symbols))
-            rows, offsets = _some_rows(rows, by_symbol, windows.symbols)
-            text, rows = np.divmod(factorize(owners(offsets[windows.word_offsets]) * len(keys) + rows)[0], len(keys))
-            counts = [np.bincount(rows[toxic[part][text] == label], minlength=len(keys)) for label in (False, True)]
-            tallies[kind].append(pa.table([keys, *counts], ["key", "clean", "toxic"]))
     vocabulary, strengths = {}, {}
-    for kind, parts in tallies.items():
-        by_key = pa.concat_tables(parts).group_by("key", use_threads=False)
-        totals = by_key.aggregate([("clean", "sum"), ("toxic", "sum")])
-        keys, in_clean, in_toxic = (column.to_numpy() for column in totals.sort_by("key").columns)
-        floor = 0.01 + 1 / (toxic.sum() + 1)
-        strength = np.log((in_toxic / (toxic.sum() + 1) + floor) / (in_clean / ((~toxic).sum() + 1) * 3 + floor))
-        strongest = np.argsort(-strength, kind="stable")[: size // 10]
-        chosen = np.union1d(strongest, np.argsort(-(in_clean + in_toxic), kind="stable")[: size - len(strongest)])
+    for kind in _INPUTS:
+        keys, in_clean, in_toxic = _texts_per_feature(batch, toxic, kind)
+        floor = _LEAST_SHARE + 1 / (toxic.sum() + 1)
+        toxic_share, clean_share = in_toxic / (toxic.sum() + 1), in_clean / ((~toxic).sum() + 1)
+        strength = np.log((toxic_share + floor) / (_LEAST_RATIO * clean_share + floor))
+        strongest = np.lexsort((keys, -strength))[: size // 10]
+        chosen = np.union1d(strongest, np.lexsort((keys, -(in_clean + in_toxic)))[: size - len(strongest)])
         vocabulary[kind], strengths[kind] = keys[chosen], strength[chosen]
     return vocabulary, strengths
 
 
+def _texts_per_feature(batch: pa.Array, toxic: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key of every feature of one kind, and how many clean and how many toxic texts have it."""
+    keys, counts = np.empty(0, np.uint64), np.empty((2, 0), np.int32)
+    for part in slices(batch, 1 << 19):
+        windows = cut_windows(batch[part])
+        own_keys, offsets = _by_symbol(windows.features(kind), windows.n_symbols)
+        # Known keys come first, and so keep their numbers.
+        keys, numbers = factorize(np.concatenate([keys, own_keys]))
+        numbers, offsets = _some_rows(numbers[counts.shape[1] :], offsets, windows.symbols)
+        counts = np.pad(counts, [(0, 0), (0, len(keys) - counts.shape[1])])
+        for label, (start, end) in zip(toxic[part].astype(int), pairwise(offsets[windows.word_offsets])):
+            counts[label, np.unique(numbers[start:end])] += 1
+    return keys, *counts
+
+
 def _first_suspicion(windows: Windows, spelling: Spelling, strengths: dict[str, np.ndarray]) -> np.ndarray:
     """The strength of each window's strongest feature."""
     by_symbol = np.zeros(windows.n_symbols)
     for kind, (rows, offsets) in spelling.items():
         np.maximum.at(by_symbol, owners(offsets), strengths[kind][rows])
-    return by_symbol[windows.sequences(slice(None))].max(axis=0)
-
-
-def _character_grams(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a symbol and one of its byte n-grams. A blank on either side marks where the word begins and ends."""
-    offsets = offsets_of(lengths + 2)
-    marked = np.full(offsets[-1], ord(" "), np.uint8)
-    marked[ranges(offsets[:-1] + 1, lengths)] = data[ranges(starts, lengths)]
-    chunks, symbol = eight_bytes_from(marked)[:-1].copy(), owners(offsets) + 1
-    room = offsets[symbol] - np.arange(len(marked))
-    grams = [(symbol[room >= n], chunks[room >= n] & np.uint64((1 << 8 * n) - 1)) for n in _GRAM_BYTES]
-    return tuple(map(np.concatenate, zip(*grams)))
+    bounds = np.column_stack([windows.starts, windows.starts + windows.lengths]).ravel()
+    return np.maximum.reduceat(by_symbol[np.append(windows.symbols, PADDING)], bounds)[::2]
+
+
+def _by_symbol(pairs: Iterable[tuple[np.ndarray, np.ndarray]], n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """From pairs of symbols and values, each symbol's values as a ragged array."""
+    symbols, values = map(np.concatenate, zip(*pairs))
+    return values[np.argsort(symbols, kind="stable")], offsets_of(np.bincount(symbols, minlength=n_symbols))
 
 
 def _some_rows(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
