@@ -39,6 +39,13 @@ def test_tied_pairs_merge_from_the_left_in_pretokens_of_any_length(vocabulary, l
         assert bpe.encode_texts(pa.array([text]), vocabulary)[0].tolist() == _expected_ids(text)
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_library(vocabulary):
+    # An apostrophe begins a contraction after a letter or digit, but joins any other character.
+    points = [*range(0x80, 0x3000), *range(0x10000, 0x34000, 7)]
+    text = " ".join(f"{chr(point)}'s" for point in points)
+    assert bpe.encode_texts(pa.array([text]), vocabulary)[0].tolist() == _expected_ids(text)
+
+
 def test_every_odd_row_survives_the_round_trip(spark, vocabulary):
     long = prose(Random(1), 150_000, "bb")
     rows = [(1, None), (2, ""), (3, "It's <|endoftext|> Zoë"), (3, "It's <|endoftext|> Zoë"), (None, " x"), (4, long)]

@@ -14,9 +14,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from touchline.errors import ConfigurationError
 from touchline.llm.arrays import ODD_MULTIPLIER, byte_strings, factorize, lists, offsets_of, ranges, unlisted, utf8
@@ -26,7 +27,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 BATCH_BYTES = 4 << 20
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_KIND = regex.compile(r"(\p{L})|(\p{N})|(\p{White_Space})|")
+# Which characters are letters depends on the Unicode version, so the classes are those of the library's own engine.
+_CLASSES = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _GONE = -1
 _SLOT_BITS = 19
@@ -171,15 +173,19 @@ def _pretoken_edges(data: np.ndarray, offsets: np.ndarray, specials: np.ndarray)
 
 def _byte_kinds(data: np.ndarray) -> np.ndarray:
     """For every byte, the kind of the character that it is part of."""
-
-    def kinds_of(points: list[int] | range) -> np.ndarray:
-        return np.array([_KIND.match(chr(point)).lastindex or _OTHER for point in points], np.uint8)
-
-    kinds = np.frombuffer(bytearray(data).translate(kinds_of(range(256))), np.uint8)
+    kinds = np.frombuffer(bytearray(data).translate(_kinds_of(np.arange(256))), np.uint8)
     wide = np.flatnonzero(data > 127)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
     distinct, index = factorize(points)
-    kinds[wide] = np.repeat(kinds_of(distinct.tolist())[index], 2 + (points > 0x7FF) + (points > 0xFFFF))
+    kinds[wide] = np.repeat(_kinds_of(distinct)[index], 2 + (points > 0x7FF) + (points > 0xFFFF))
+    return kinds
+
+
+def _kinds_of(points: np.ndarray) -> np.ndarray:
+    characters, kinds = "".join(map(chr, points.tolist())), np.full(len(points), _OTHER, np.uint8)
+    for kind, pattern in _CLASSES.items():
+        for _, (start, end) in Split(Regex(f"[^{pattern}]+"), "removed").pre_tokenize_str(characters):
+            kinds[start:end] = kind
     return kinds
 
 
