@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.llm.support import corpus, split_words
+from tests.llm.support import corpus, prose, split_words, words
 from tests.support import assert_same_rows, in_order
 from touchline.llm.substring_dedup import compact_windows, drop_repeated_passages, repeated_passages
 
@@ -90,3 +90,30 @@ def test_dropping_keeps_all_columns_and_removes_documents_that_are_only_repeats(
 
 def test_an_empty_corpus_has_no_repeats(spark):
     assert repeated_passages(corpus(spark, [])).isEmpty()
+
+
+def _runs(text, length=50):
+    found = split_words(text)
+    return {tuple(found[start : start + length]) for start in range(len(found) - length + 1)}
+
+
+def test_earlier_quotations_of_its_parts_do_not_hide_a_repeat(spark):
+    random = Random(11)
+    passage, opening, ending = words(random, 60), prose(random, 70, "bb"), prose(random, 70, "cc")
+    quotations = [
+        f"{prose(random, 30, 'bb')} {' '.join(passage[start : start + 30])} {prose(random, 30, 'cc')}"
+        for start in [0, 10, 20, 30] * 20
+    ]
+    rows = [*enumerate(quotations), (100, " ".join(passage)), (101, f"{opening} {' '.join(passage)} {ending}")]
+    cut = repeated_passages(corpus(spark, rows)).where("n_removed_words > 0").collect()
+    assert [(row.doc_id, row.text, row.passages[0].source_id) for row in cut] == [(101, f"{opening} {ending}", 100)]
+
+
+def test_no_run_stays_in_two_documents_where_every_shingle_is_common(spark):
+    random = Random(12)
+    passages = [random.choices("abcd", k=random.randint(50, 70)) for _ in range(15)]
+    plain = [random.choices("abcd", k=random.randint(50, 90)) for _ in range(400)]
+    quoting = [random.choices("abcd", k=20) + passage + random.choices("abcd", k=20) for passage in passages * 3]
+    left = repeated_passages(corpus(spark, enumerate(map(" ".join, plain + quoting)))).collect()
+    assert max(Counter(run for row in left for run in _runs(row.text)).values()) == 1
+    assert {row.doc_id for row in left if row.n_removed_words} == set(range(415, 445))

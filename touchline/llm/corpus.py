@@ -31,6 +31,11 @@ def text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
+def text_hash() -> Column:
+    """Tells apart the rows that share an id."""
+    return F.xxhash64(text()).alias("text_hash")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), text())
 

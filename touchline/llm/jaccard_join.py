@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from touchline.errors import ConfigurationError
 from touchline.llm.arrays import lists, mix, offsets_of, row_sums
-from touchline.llm.corpus import doc_id, map_batches, narrowed_to, text, wrapped
+from touchline.llm.corpus import doc_id, map_batches, narrowed_to, text, text_hash, wrapped
 from touchline.llm.words import folded_words, shingles
 from touchline.operators.core.graphs import connected_components
 from touchline.operators.core.relational import expanding_join, first_per_key, join_on
@@ -87,21 +87,17 @@ def jaccard_pairs(docs: DataFrame, width: int = 5, similarity: float = 0.8, frag
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one whole row of each of the ``jaccard_groups``: that with the smallest id. Rows without an id all stay."""
     first_ids = jaccard_groups(docs, width, similarity).where("doc_id = component_id").select("doc_id")
-    rows = wrapped(docs, doc_id(), _text_hash())
+    rows = wrapped(docs, doc_id(), text_hash())
     kept = first_per_key(rows.join(first_ids, "doc_id", "left_semi"), ["doc_id"], "text_hash")
     return kept.unionByName(rows.where("doc_id IS NULL")).select("row.*")
 
 
-def _text_hash() -> Column:
-    return F.xxhash64(text()).alias("text_hash")
-
-
 def _partition(docs: DataFrame, width: int, similarity: float, fragments: int, work: Workspace) -> _Partitioned:
     """Order the shingles of the sets that may link, and cut those sets into segments."""
     if not 0 < similarity <= 1:
         raise ConfigurationError("The similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10_000)
-    rows = docs.select(doc_id(), _text_hash(), text()).dropna(subset="doc_id")
+    rows = docs.select(doc_id(), text_hash(), text()).dropna(subset="doc_id")
     sketches = work.store(_shingle_sets(rows, width, 1 - similarity + _SCREEN_MARGIN))
     members = work.store(_with_representatives(sketches))
     linkable = work.store(_screen(members, sketches, threshold))

@@ -8,6 +8,9 @@ which leaves about two windows per passage length and hash function.
 Each window is joined with the earliest document that has a window of the same min-hash, so a passage in a million
 documents makes a million matches, not a million squared. Where the matched windows of enough hash functions overlap,
 the passage is verified against the tokens of those earlier documents.
+
+Those documents may have only parts of a passage that later ones share whole. So the passages that every hash function
+has seen before, but that verification left standing, are then matched with each other word for word.
 """
 
 import math
@@ -22,13 +25,24 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from touchline.llm.arrays import lists, mix, offsets_of, owners, ranges, unlisted, utf8
-from touchline.llm.corpus import doc_id, map_batches, narrowed_to, slices, text, texts, unwrapped_with_text, wrapped
+from touchline.llm.corpus import (
+    doc_id,
+    map_batches,
+    narrowed_to,
+    slices,
+    text,
+    text_hash,
+    texts,
+    unwrapped_with_text,
+    wrapped,
+)
 from touchline.llm.words import folded_words, shingles
 from touchline.operators.core.relational import join_on
 from touchline.sources.scratch import Workspace, materialize, workspace
 
 # The tokens of an earlier document are fetched in blocks of this many, which all its repeaters share.
 _BLOCK = 64
+_TEXT_KEY = ["doc_id", "text_hash"]
 _CUT = "text string, n_removed_words long, passages array<struct<start: long, end: long, source_id: long>>"
 # An odd multiplier that scrambles positions. Ties between equal tokens go by it, which keeps the trees shallow.
 _SCRAMBLE = 0x9E3779B1
@@ -62,9 +76,11 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """Give ``(doc_id, text, n_removed_words, passages)`` for every row; ``text`` is what is left without its repeats.
 
     Each of the ``passages`` has its ``start`` and exclusive ``end`` in characters of the original text, and the
-    ``source_id`` of a document with a smaller id that it repeats. The first document to have a passage keeps it, and
-    a repeat within one document is left alone. A null text is empty. Rows without an id are never cut and never a
-    source. Rows that share an id are each cut, but not for repeating each other.
+    ``source_id`` of a document with a smaller id that it repeats. The first document to have a passage keeps it, no
+    run of ``min_words`` is left uncut in two documents, and a repeat within one document is left alone.
+
+    A null text is empty. Rows without an id are never cut and never a source. Rows that share an id are each cut, but
+    not for repeating each other.
     """
     return _with_cuts(docs.select("doc_id", "text"), rules).select(
         "doc_id",
@@ -103,29 +119,38 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_tokens: int) ->
 
 def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The wrapped rows, with the struct ``cut`` where a text has repeats."""
+    schema = StructType.fromDDL(_CUT)
+    arrow_type = to_arrow_type(schema)
+
+    def cut(batch: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(_cut(batch[part], spans[part]), arrow_type) for part in slices(batch)])
+
+    # Marked as nondeterministic only so that a filter on its result does not make Spark run it twice.
+    cut_once = F.arrow_udf(cut, schema).asNondeterministic()
+    repeating_text = F.when(F.col("spans").isNotNull(), text("row.text"))
+    joined = wrapped(docs, doc_id(), text_hash()).join(_repeated_spans(docs, rules), _TEXT_KEY, "left")
+    return joined.select("doc_id", "row", cut_once(repeating_text, "spans").alias("cut"))
+
+
+def _repeated_spans(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """``(doc_id, text_hash, spans)`` for the texts that have repeats. A span is ``(start, end, source)`` in words."""
     rows = texts(docs).dropna(subset="doc_id")
     with workspace(docs.sparkSession) as work:
         windows = work.store(_windows(rows, rules))
         earliest = work.store(_earliest_holders(windows))
         matched = work.store(windows.join(earliest, "signature"))
         work.drop(windows, earliest)
-        wanted = work.store(_wanted_blocks(matched, rules))
-        fetched = join_on(wanted, _read_blocks(rows, wanted, rules, work), ["source", "block"], "inner")
-        blocks = F.sort_array(F.collect_list(F.struct("source", "block", "tokens"))).alias("blocks")
-        evidence = materialize(fetched.repartition("doc_id").groupBy("doc_id").agg(blocks))
-
-    schema = StructType.fromDDL(_CUT)
-    arrow_type = to_arrow_type(schema)
+        suspects = work.store(_suspects(matched, rules))
+        work.drop(matched)
+        verified = work.store(_verify(_with_evidence(rows, suspects, rules, work), rules))
 
-    def cut(batch: pa.Array, blocks: pa.Array) -> pa.Array:
-        parts = (_cut(batch[part], blocks[part], rules) for part in slices(batch))
-        return pa.concat_arrays([pa.array(cuts, arrow_type) for cuts in parts])
-
-    # Marked as nondeterministic only so that a filter on its result does not make Spark run it twice.
-    verify = F.arrow_udf(cut, schema).asNondeterministic()
-    suspect_text = F.when(F.col("blocks").isNotNull(), text("row.text"))
-    joined = wrapped(docs, doc_id()).join(evidence, "doc_id", "left")
-    return joined.select("doc_id", "row", verify(suspect_text, "blocks").alias("cut"))
+        runs = verified.select(*_TEXT_KEY, F.inline("open_runs"))
+        repeated_runs = runs.join(work.store(_earliest_holders(runs)), "signature").where("doc_id > source")
+        spans = verified.select(*_TEXT_KEY, F.inline("spans")).unionByName(
+            repeated_runs.selectExpr(*_TEXT_KEY, "start", f"start + {rules.min_words} AS end", "source")
+        )
+        gathered = F.collect_set(F.struct("start", "end", "source")).alias("spans")
+        return materialize(spans.groupBy(*_TEXT_KEY).agg(gathered))
 
 
 def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
@@ -154,38 +179,52 @@ def _earliest_holders(windows: DataFrame) -> DataFrame:
     return holders.where("source < last").drop("last")
 
 
-def _wanted_blocks(matched: DataFrame, rules: PassageRules) -> DataFrame:
-    """``(doc_id, source, block)``: the parts of earlier documents that each document has to be compared with.
+def _suspects(matched: DataFrame, rules: PassageRules) -> DataFrame:
+    """``(doc_id, wanted, seen)`` for the documents that may have repeats.
 
     The windows of one hash function have disjoint intervals of passage starts. So the number of matched intervals
-    over a start is the number of hash functions under which that passage was seen before.
+    over a start is the number of hash functions under which that passage was seen before. Where they are enough, the
+    blocks around each match's origin are ``wanted``. ``seen`` has the bounds of the intervals where they are all.
     """
     origins = matched.where("doc_id = source").groupBy("signature").agg(F.min("place").alias("origin"))
-    matches = join_on(matched.where("doc_id > source"), origins, ["signature"], "inner").selectExpr(
-        "doc_id",
-        "struct(place - far AS first, place - near AS last, source, origin - place AS shift, hash_no) AS match",
-    )
+    later = join_on(matched, origins, ["signature"], "inner").where("doc_id > source OR place > origin")
+    matches = later.selectExpr("doc_id", "struct(place - far, place - near, source, origin, hash_no) AS match")
     gathered = matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("match").alias("matches"))
+    # A passage lies on either side of the origin, and is a little longer there if words were dropped from the repeat.
+    reach = rules.min_tokens + rules.min_tokens // 4
 
     def run(batch: pa.RecordBatch) -> tuple:
         values, offsets = unlisted(batch["matches"])
-        first, last, source, shift, _ = (column.to_numpy().astype(np.int64) for column in values.flatten())
-        row = owners(offsets)
+        first, last, source, origin, _ = (column.to_numpy().astype(np.int64) for column in values.flatten())
+        row, every_row = owners(offsets), np.arange(len(batch) + 1)
         points, index = np.unique(np.concatenate([(row << 32) + first, (row << 32) + last + 1]), return_inverse=True)
         opens, closes = index.reshape(2, -1)
         depth = np.cumsum(np.bincount(opens, minlength=len(points)) - np.bincount(closes, minlength=len(points)))
+        bounds = points[np.diff(depth >= rules.hashes, prepend=False)]
+        seen = lists(bounds.astype(np.int32), np.searchsorted(bounds >> 32, every_row))
+
         deep_before = offsets_of(depth >= rules.min_matches)
-        hit = deep_before[closes] > deep_before[opens]
-        margin = rules.min_tokens // 2
-        low = np.maximum(first + shift - margin, 0)[hit] // _BLOCK
-        counts = (last + shift + rules.min_tokens + margin)[hit] // _BLOCK - low + 1
-        ids = batch["doc_id"].take(np.repeat(row[hit], counts))
-        columns = [ids, np.repeat(source[hit], counts), ranges(low, counts)]
-        names = ["doc_id", "source", "block"]
-        distinct = pa.table(columns, names).group_by(names, use_threads=False).aggregate([])
-        return [column.combine_chunks() for column in distinct.columns]
+        hit = (deep_before[closes] > deep_before[opens]) & (source != batch["doc_id"].to_numpy()[row])
+        low = np.maximum(origin[hit] - reach, 0) // _BLOCK
+        counts = (origin[hit] + reach) // _BLOCK - low + 1
+        names = ["row", "source", "block"]
+        blocks = pa.table([np.repeat(row[hit], counts), np.repeat(source[hit], counts), ranges(low, counts)], names)
+        blocks = blocks.group_by(names, use_threads=False).aggregate([]).sort_by("row")
+        asking, *asked = (blocks[name].to_numpy() for name in names)
+        wanted = lists(pa.StructArray.from_arrays(asked, names[1:]), np.searchsorted(asking, every_row))
+        return batch["doc_id"], wanted, seen
+
+    schema = "doc_id long, wanted array<struct<source: long, block: long>>, seen array<int>"
+    return map_batches(gathered, run, schema, "matches", 1 << 18).where("size(wanted) + size(seen) > 0")
 
-    return map_batches(gathered, run, "doc_id long, source long, block int", "matches", 1 << 18)
+
+def _with_evidence(rows: DataFrame, suspects: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
+    """Each suspect's text with its ``seen`` intervals, and the ``blocks`` that it wants in order of source."""
+    wanted = suspects.select("doc_id", F.inline("wanted"))
+    fetched = join_on(wanted, _read_blocks(rows, wanted, rules, work), ["source", "block"], "inner")
+    blocks = F.sort_array(F.collect_set(F.struct("source", "block", "tokens"))).alias("blocks")
+    evidence = fetched.repartition("doc_id").groupBy("doc_id").agg(blocks)
+    return narrowed_to(rows, suspects).join(suspects.drop("wanted"), "doc_id").join(evidence, "doc_id", "left")
 
 
 def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
@@ -202,34 +241,52 @@ def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules, work:
         fetched = tokens[ranges(starts, lengths)].view(np.int64)
         return batch["doc_id"].take(row), blocks, lists(fetched, offsets_of(lengths))
 
-    return map_batches(sources, run, "source long, block int, tokens array<long>")
+    return map_batches(sources, run, "source long, block long, tokens array<long>")
 
 
-def _cut(batch: pa.Array, blocks: pa.Array, rules: PassageRules) -> list[dict | None]:
-    """Verify each text against its blocks, and give a value of ``_CUT`` for those that have repeats."""
-    words = folded_words(batch)
-    tokens, token_offsets = shingles(words, rules.shingle_words)
-    data, offsets = utf8(batch)
-    values, block_offsets = unlisted(blocks)
-    sources = values.field("source").to_numpy()
-    theirs, their_offsets = unlisted(values.field("tokens"))
-    theirs = theirs.to_numpy().view(np.uint64)
+def _verify(suspects: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``spans`` that each text shares with its blocks, and its ``open_runs``, each with a hash of its words."""
+    tiling = [*range(0, rules.min_tokens - 1, rules.shingle_words), rules.min_tokens - 1]
 
-    cuts: list[dict | None] = [None] * len(batch)
-    for row in np.flatnonzero(np.diff(block_offsets)):
-        own = tokens[token_offsets[row] : token_offsets[row + 1]]
-        names, firsts = np.unique(sources[block_offsets[row] : block_offsets[row + 1]], return_index=True)
-        bounds = pairwise(their_offsets[[*(block_offsets[row] + firsts), block_offsets[row + 1]]])
-        spans = [
-            (*span, source)
-            for source, (start, end) in zip(names.tolist(), bounds)
-            for span in _verified_spans(own, theirs[start:end], rules)
-        ]
-        if spans:
-            own_words = slice(words.offsets[row], words.offsets[row + 1])
-            edges = (edge[own_words] - offsets[row] for edge in (words.starts, words.ends))
-            cuts[row] = _without(data[offsets[row] : offsets[row + 1]], *edges, spans)
-    return cuts
+    def run(batch: pa.RecordBatch) -> tuple:
+        tokens, token_offsets = shingles(folded_words(batch["text"]), rules.shingle_words)
+        blocks, block_offsets = unlisted(batch["blocks"])
+        theirs, their_offsets = unlisted(blocks.field("tokens"))
+        sources, theirs = blocks.field("source").to_numpy(), theirs.to_numpy().view(np.uint64)
+
+        spans, open_runs = [], []
+        for row, seen in enumerate(batch["seen"]):
+            own = tokens[token_offsets[row] : token_offsets[row + 1]]
+            names, firsts = np.unique(sources[block_offsets[row] : block_offsets[row + 1]], return_index=True)
+            bounds = pairwise(their_offsets[[*(block_offsets[row] + firsts), block_offsets[row + 1]]])
+            found = [
+                (*span, source)
+                for source, (start, end) in zip(names.tolist(), bounds)
+                for span in _verified_spans(own, theirs[start:end], rules)
+            ]
+            spans.append(found)
+            open_runs.append(_open_runs(len(own), seen.values.to_numpy(), found, rules))
+
+        starts, offsets = np.concatenate(open_runs), offsets_of(np.array(list(map(len, open_runs))))
+        places, signatures = token_offsets[owners(offsets)] + starts, np.zeros(len(starts), np.uint64)
+        for step in tiling:
+            signatures = mix(signatures) + tokens[places + step]
+        runs = pa.StructArray.from_arrays([starts, signatures.view(np.int64)], ["start", "signature"])
+        return batch["doc_id"], batch["text_hash"], spans, lists(runs, offsets)
+
+    schema = """doc_id long, text_hash long, spans array<struct<start: long, end: long, source: long>>,
+        open_runs array<struct<start: long, signature: long>>"""
+    return map_batches(suspects.select("*", text_hash()), run, schema)
+
+
+def _open_runs(n_tokens: int, seen: np.ndarray, spans: list[tuple], rules: PassageRules) -> np.ndarray:
+    """The starts, within the ``seen`` intervals, of the shortest passages that have a word outside the ``spans``."""
+    stays = np.ones(n_tokens + rules.shingle_words - 1, bool)
+    for start, end, _ in spans:
+        stays[start:end] = False
+    starts, before = ranges(seen[::2], seen[1::2] - seen[::2]), offsets_of(stays)
+    starts = starts[starts + rules.min_tokens <= n_tokens]
+    return starts[before[starts + rules.min_words] > before[starts]]
 
 
 def _verified_spans(own: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> list[tuple[int, int]]:
@@ -245,6 +302,21 @@ def _verified_spans(own: np.ndarray, theirs: np.ndarray, rules: PassageRules) ->
     return [(start, end) for start, end in zip(starts.tolist(), ends.tolist()) if end - start >= rules.min_words]
 
 
+def _cut(batch: pa.Array, spans: pa.Array) -> list[dict | None]:
+    """A value of ``_CUT`` for each text that has spans."""
+    words = folded_words(batch)
+    data, offsets = utf8(batch)
+    values, span_offsets = unlisted(spans)
+    triples = list(zip(*(column.to_pylist() for column in values.flatten())))
+
+    cuts: list[dict | None] = [None] * len(batch)
+    for row in np.flatnonzero(np.diff(span_offsets)):
+        own_bytes, own_words, own_spans = (slice(*at[row : row + 2]) for at in (offsets, words.offsets, span_offsets))
+        edges = (edge[own_words] - offsets[row] for edge in (words.starts, words.ends))
+        cuts[row] = _without(data[own_bytes], *edges, triples[own_spans])
+    return cuts
+
+
 def _without(data: np.ndarray, word_starts: np.ndarray, word_ends: np.ndarray, spans: list[tuple]) -> dict:
     """Cut word spans from a text, each with the white space after it. Spans that touch become one passage."""
     merged: list[list[int]] = []
