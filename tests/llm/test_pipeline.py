@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from hashlib import sha256
 from random import Random
 from zlib import crc32
@@ -54,6 +55,24 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert {n: library_tokenizer().decode(tokens[:-1]) for n, tokens in ids.items()} == expected
 
 
+@pytest.mark.parametrize(
+    ("stage", "odd_ids_left"),
+    [
+        (corpus_pipeline.filter_quality, [3, 3, 4, None]),
+        (corpus_pipeline.deduplicate_documents, [1, 2, 3, 4, None, None]),
+        (corpus_pipeline.deduplicate_passages, [1, 2, 3, 3, 4, None, None]),
+        (corpus_pipeline.scrub_secrets, [1, 2, 3, 3, 4, None, None]),
+        (corpus_pipeline.pack_sequences, [1, 2, 3, 3, 4, None, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, stage, odd_ids_left):
+    random = Random(2)
+    twice, no_language, no_id, *clean = (prose(random, 150) for _ in range(23))
+    odd = [(1, None), (2, ""), (3, twice), (3, twice), (4, no_language, None), (None, no_id), (None, None, None)]
+    result = stage(spark, corpus(spark, [*odd, *enumerate(clean, 10)]), str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter([*odd_ids_left, *range(10, 30)])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
