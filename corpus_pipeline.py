@@ -4,6 +4,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its result is written as
 Parquet and read back by the next stage, so a lost executor never costs more than the stage at hand.
+
+Every stage reads whole texts, however long, and makes an empty table of an empty one. All but the last keep the columns
+of their input, whatever further ones it has.
 """
 
 from argparse import ArgumentParser
@@ -23,27 +26,40 @@ from touchline.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop stubs, spam and texts whose perplexity is outside their language's band."""
+    """Drop stubs, spam and texts whose perplexity is outside their language's band.
+
+    Null and empty texts go. A null ``lang`` has a band of its own. Repeated rows and null ids are judged by their text.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    """Keep the first document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    The first is that with the smallest id, and one row stays for each id. Null and empty texts link with nothing, and
+    rows without an id all stay.
+    """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has."""
+    """Cut passages of 50 words or more that an earlier document has, and drop the documents that have nothing else.
+
+    Null and empty texts and rows without an id stay as they are. Rows that share an id do not cut each other.
+    """
     return drop_repeated_passages(docs)
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and random tokens by a placeholder."""
+    """Replace credentials and random tokens by a placeholder. Every row stays, null and empty texts as they are."""
     return redact_secrets(docs, fit_randomness_model(default_samples(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every document's pieces, with a checksum and their places in sequences of 2048 tokens."""
+    """Give the token ids of every document's pieces, with a checksum and their places in sequences of 2048 tokens.
+
+    A null or empty text is the end token alone. Repeated rows and null ids are packed like any other.
+    """
     return place_pieces(cut_pieces(docs, load_vocabulary()).withColumn("ids_crc32", F.crc32("ids")))
 
 
