@@ -223,8 +223,9 @@ def _with_evidence(rows: DataFrame, suspects: DataFrame, rules: PassageRules, wo
     wanted = suspects.select("doc_id", F.inline("wanted"))
     fetched = join_on(wanted, _read_blocks(rows, wanted, rules, work), ["source", "block"], "inner")
     blocks = F.sort_array(F.collect_set(F.struct("source", "block", "tokens"))).alias("blocks")
-    evidence = fetched.repartition("doc_id").groupBy("doc_id").agg(blocks)
-    return narrowed_to(rows, suspects).join(suspects.drop("wanted"), "doc_id").join(evidence, "doc_id", "left")
+    gathered = fetched.repartition("doc_id").groupBy("doc_id").agg(blocks)
+    evidence = suspects.drop("wanted").join(gathered, "doc_id", "left")
+    return join_on(narrowed_to(rows, suspects), evidence, ["doc_id"], "inner")
 
 
 def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
