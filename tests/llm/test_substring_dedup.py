@@ -109,6 +109,35 @@ def test_earlier_quotations_of_its_parts_do_not_hide_a_repeat(spark):
     assert [(row.doc_id, row.text, row.passages[0].source_id) for row in cut] == [(101, f"{opening} {ending}", 100)]
 
 
+def _changed(passage, *places):
+    return " ".join(f"changed{at}" if at in places else word for at, word in enumerate(passage))
+
+
+def test_earlier_quotations_and_looser_variants_do_not_hide_a_near_repeat(spark):
+    # The passages and their altered words are made up for the test.
+    random = Random(11)
+    passage, opening, ending = words(random, 60), prose(random, 70, "bb"), prose(random, 70, "cc")
+    earlier = [
+        f"{prose(random, 30, 'bb')} {' '.join(passage[start : start + 30])} {prose(random, 30, 'cc')}"
+        for start in [0, 10, 20, 30] * 20
+    ]
+    rows = [*enumerate(earlier), (99, _changed(passage, 15, 25, 35, 45)), (100, " ".join(passage))]
+    rows.append((101, f"{opening} {_changed(passage, 30)} {ending}"))
+    cut = repeated_passages(corpus(spark, rows)).where("n_removed_words > 0").collect()
+    assert [(row.doc_id, row.text, row.passages[0].source_id) for row in cut] == [(101, f"{opening} {ending}", 100)]
+
+
+def test_a_near_repeat_is_found_far_behind_its_sources_own_quotations(spark):
+    # The passage and its altered word are made up for the test.
+    random = Random(13)
+    passage = words(random, 60)
+    parts = [f"{' '.join(passage[start : start + 10])} {_unique(random, 400)}" for start in range(0, 55, 7)]
+    source = " ".join([*parts, *passage])
+    rows = [(n, part) for n, part in enumerate(parts[::2])] + [(10, source), (11, _changed(passage, 30))]
+    cut = repeated_passages(corpus(spark, rows)).where("doc_id = 11").first()
+    assert (cut.text, [span.source_id for span in cut.passages]) == ("", [10])
+
+
 def test_no_run_stays_in_two_documents_where_every_shingle_is_common(spark):
     random = Random(12)
     passages = [random.choices("abcd", k=random.randint(50, 70)) for _ in range(15)]

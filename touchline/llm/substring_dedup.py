@@ -9,17 +9,19 @@ Each window is joined with the earliest document that has a window of the same m
 documents makes a million matches, not a million squared. Where the matched windows of enough hash functions overlap,
 the passage is verified against the tokens of those earlier documents.
 
-Those documents may have only parts of a passage that later ones share whole. So the passages that every hash function
-has seen before, but that verification left standing, are then matched with each other word for word.
+Those documents may have only parts of a passage that a later one has whole. So a passage that verification left
+standing goes on to the other holders of its min-hashes, in growing waves, until it is cut or none is left. Skipped are
+only the holders that lack so many of its rarest tokens that they cannot pass.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -37,7 +39,7 @@ from touchline.llm.corpus import (
     wrapped,
 )
 from touchline.llm.words import folded_words, shingles
-from touchline.operators.core.relational import join_on
+from touchline.operators.core.relational import join_on, union_all
 from touchline.sources.scratch import Workspace, materialize, workspace
 
 # The tokens of an earlier document are fetched in blocks of this many, which all its repeaters share.
@@ -46,6 +48,8 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 _CUT = "text string, n_removed_words long, passages array<struct<start: long, end: long, source_id: long>>"
 # An odd multiplier that scrambles positions. Ties between equal tokens go by it, which keeps the trees shallow.
 _SCRAMBLE = 0x9E3779B1
+# A token meets about this many of its holders in the first wave, and this many times more in each further one.
+_FIRST_WAVE, _WAVE_GROWTH = 2, 16
 
 
 @dataclass(frozen=True)
@@ -71,6 +75,16 @@ class PassageRules:
         """The tokens that two of the shortest passages must share to be similar enough."""
         return math.ceil(round(2 * self.min_tokens * self.similarity / (1 + self.similarity), 9))
 
+    @property
+    def margin(self) -> int:
+        """The tokens on either side of a similar passage that can decide whether its trimmed span is long enough."""
+        return 2 * (self.min_tokens - self.min_shared_tokens)
+
+    @property
+    def reach(self) -> int:
+        """How far from a token its passage lies in the source, where it is longer if the repeat dropped words."""
+        return self.min_tokens + max(self.min_tokens // 4, self.margin)
+
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Give ``(doc_id, text, n_removed_words, passages)`` for every row; ``text`` is what is left without its repeats.
@@ -141,21 +155,24 @@ def _repeated_spans(docs: DataFrame, rules: PassageRules) -> DataFrame:
         matched = work.store(windows.join(earliest, "signature"))
         work.drop(windows, earliest)
         suspects = work.store(_suspects(matched, rules))
-        work.drop(matched)
         verified = work.store(_verify(_with_evidence(rows, suspects, rules, work), rules))
+        blocks = work.store(_read_blocks(rows, _all_holders(matched, verified, rules), rules, work))
+        work.drop(matched, suspects)
 
-        runs = verified.select(*_TEXT_KEY, F.inline("open_runs"))
-        repeated_runs = runs.join(work.store(_earliest_holders(runs)), "signature").where("doc_id > source")
-        spans = verified.select(*_TEXT_KEY, F.inline("spans")).unionByName(
-            repeated_runs.selectExpr(*_TEXT_KEY, "start", f"start + {rules.min_words} AS end", "source")
-        )
+        found = union_all([verified, *_verify_in_waves(rows, verified, blocks, rules, work)])
+        spans = found.select(*_TEXT_KEY, F.inline("spans"))
         gathered = F.collect_set(F.struct("start", "end", "source")).alias("spans")
         return materialize(spans.groupBy(*_TEXT_KEY).agg(gathered))
 
 
+def _multipliers(rules: PassageRules) -> np.ndarray:
+    """Each hash function multiplies the tokens by one of these."""
+    return mix(np.arange(1, rules.hashes + 1, dtype=np.uint64)) | np.uint64(1)
+
+
 def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
     """Each window's ``signature`` and ``place``. Its shortest passages start from ``far`` to ``near`` tokens before."""
-    multipliers = mix(np.arange(1, rules.hashes + 1, dtype=np.uint64)) | np.uint64(1)
+    multipliers = _multipliers(rules)
 
     def run(batch: pa.RecordBatch) -> tuple:
         tokens, offsets = shingles(folded_words(batch["text"]), rules.shingle_words)
@@ -184,14 +201,12 @@ def _suspects(matched: DataFrame, rules: PassageRules) -> DataFrame:
 
     The windows of one hash function have disjoint intervals of passage starts. So the number of matched intervals
     over a start is the number of hash functions under which that passage was seen before. Where they are enough, the
-    blocks around each match's origin are ``wanted``. ``seen`` has the bounds of the intervals where they are all.
+    blocks around each match's origin are ``wanted``, and ``seen`` has the bounds of those intervals.
     """
     origins = matched.where("doc_id = source").groupBy("signature").agg(F.min("place").alias("origin"))
     later = join_on(matched, origins, ["signature"], "inner").where("doc_id > source OR place > origin")
     matches = later.selectExpr("doc_id", "struct(place - far, place - near, source, origin, hash_no) AS match")
     gathered = matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("match").alias("matches"))
-    # A passage lies on either side of the origin, and is a little longer there if words were dropped from the repeat.
-    reach = rules.min_tokens + rules.min_tokens // 4
 
     def run(batch: pa.RecordBatch) -> tuple:
         values, offsets = unlisted(batch["matches"])
@@ -200,13 +215,13 @@ def _suspects(matched: DataFrame, rules: PassageRules) -> DataFrame:
         points, index = np.unique(np.concatenate([(row << 32) + first, (row << 32) + last + 1]), return_inverse=True)
         opens, closes = index.reshape(2, -1)
         depth = np.cumsum(np.bincount(opens, minlength=len(points)) - np.bincount(closes, minlength=len(points)))
-        bounds = points[np.diff(depth >= rules.hashes, prepend=False)]
+        bounds = points[np.diff(depth >= rules.min_matches, prepend=False)]
         seen = lists(bounds.astype(np.int32), np.searchsorted(bounds >> 32, every_row))
 
         deep_before = offsets_of(depth >= rules.min_matches)
         hit = (deep_before[closes] > deep_before[opens]) & (source != batch["doc_id"].to_numpy()[row])
-        low = np.maximum(origin[hit] - reach, 0) // _BLOCK
-        counts = (origin[hit] + reach) // _BLOCK - low + 1
+        low = np.maximum(origin[hit] - rules.reach, 0) // _BLOCK
+        counts = (origin[hit] + rules.reach) // _BLOCK - low + 1
         names = ["row", "source", "block"]
         blocks = pa.table([np.repeat(row[hit], counts), np.repeat(source[hit], counts), ranges(low, counts)], names)
         blocks = blocks.group_by(names, use_threads=False).aggregate([]).sort_by("row")
@@ -221,13 +236,18 @@ def _suspects(matched: DataFrame, rules: PassageRules) -> DataFrame:
 def _with_evidence(rows: DataFrame, suspects: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
     """Each suspect's text with its ``seen`` intervals, and the ``blocks`` that it wants in order of source."""
     wanted = suspects.select("doc_id", F.inline("wanted"))
-    fetched = join_on(wanted, _read_blocks(rows, wanted, rules, work), ["source", "block"], "inner")
-    blocks = F.sort_array(F.collect_set(F.struct("source", "block", "tokens"))).alias("blocks")
-    gathered = fetched.repartition("doc_id").groupBy("doc_id").agg(blocks)
+    gathered = _gathered(wanted, _read_blocks(rows, wanted, rules, work), "doc_id")
     evidence = suspects.drop("wanted").join(gathered, "doc_id", "left")
     return join_on(narrowed_to(rows, suspects), evidence, ["doc_id"], "inner")
 
 
+def _gathered(wanted: DataFrame, blocks: DataFrame, *keys: str) -> DataFrame:
+    """For each value of ``keys``, the ``blocks`` that it wants in order of source."""
+    fetched = join_on(wanted, blocks, ["source", "block"], "inner")
+    in_order = F.sort_array(F.collect_set(F.struct("source", "block", "tokens"))).alias("blocks")
+    return fetched.repartition(*keys).groupBy(*keys).agg(in_order)
+
+
 def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
     """``(source, block, tokens)`` for each wanted block, once however many documents want it."""
     requests = work.store(wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("block").alias("blocks")))
@@ -246,8 +266,12 @@ def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules, work:
 
 
 def _verify(suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``spans`` that each text shares with its blocks, and its ``open_runs``, each with a hash of its words."""
-    tiling = [*range(0, rules.min_tokens - 1, rules.shingle_words), rules.min_tokens - 1]
+    """The ``spans`` that each text shares with its blocks, and what is needed to search on for the rest.
+
+    ``open`` has the starts, within the ``seen`` intervals, of the shortest passages that have a word outside the spans.
+    ``signatures`` has their min-hashes, and ``nearby`` the tokens in them and their margins.
+    """
+    multipliers = _multipliers(rules)
 
     def run(batch: pa.RecordBatch) -> tuple:
         tokens, token_offsets = shingles(folded_words(batch["text"]), rules.shingle_words)
@@ -269,33 +293,163 @@ def _verify(suspects: DataFrame, rules: PassageRules) -> DataFrame:
             open_runs.append(_open_runs(len(own), seen.values.to_numpy(), found, rules))
 
         starts, offsets = np.concatenate(open_runs), offsets_of(np.array(list(map(len, open_runs))))
-        places, signatures = token_offsets[owners(offsets)] + starts, np.zeros(len(starts), np.uint64)
-        for step in tiling:
-            signatures = mix(signatures) + tokens[places + step]
-        runs = pa.StructArray.from_arrays([starts, signatures.view(np.int64)], ["start", "signature"])
-        return batch["doc_id"], batch["text_hash"], spans, lists(runs, offsets)
+        row = owners(offsets)
+        places = token_offsets[row] + starts
+        least = np.column_stack([_least(tokens * multiplier, places, rules) for multiplier in multipliers])
+        signatures = lists(least.ravel().view(np.int64), offsets * rules.hashes)
+
+        ends = np.minimum(places + rules.min_tokens + rules.margin, token_offsets[row + 1])
+        begins = np.maximum.reduce([places - rules.margin, token_offsets[row], np.append(0, ends)[:-1]])
+        near = ranges(begins, ends - begins)
+        columns = [ranges(begins - token_offsets[row], ends - begins), tokens[near].view(np.int64)]
+        nearby = lists(pa.StructArray.from_arrays(columns, ["place", "token"]), np.searchsorted(near, token_offsets))
+        return batch["doc_id"], batch["text_hash"], spans, lists(starts, offsets), signatures, nearby
 
     schema = """doc_id long, text_hash long, spans array<struct<start: long, end: long, source: long>>,
-        open_runs array<struct<start: long, signature: long>>"""
-    return map_batches(suspects.select("*", text_hash()), run, schema)
+        open array<long>, signatures array<long>, nearby array<struct<place: long, token: long>>"""
+    verified = map_batches(suspects.select("*", text_hash()), run, schema)
+    return verified.withColumn("signatures", F.array_distinct("signatures"))
 
 
-def _open_runs(n_tokens: int, seen: np.ndarray, spans: list[tuple], rules: PassageRules) -> np.ndarray:
-    """The starts, within the ``seen`` intervals, of the shortest passages that have a word outside the ``spans``."""
+def _all_holders(matched: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
+    """``(source, block)`` for every block of any document that has enough min-hashes of open passages within reach."""
+    sought = verified.select(F.explode("signatures").alias("signature")).distinct()
+    windows = join_on(matched, sought, ["signature"], "inner").select("doc_id", "hash_no", _block_near("place", rules))
+    near = windows.groupBy(F.col("doc_id").alias("source"), "block").agg(F.count_distinct("hash_no").alias("matches"))
+    return near.where(F.col("matches") >= rules.min_matches).drop("matches")
+
+
+def _block_near(place: str, rules: PassageRules) -> Column:
+    """A row for each block within reach of ``place``."""
+    first, last = f"greatest({place} - {rules.reach}, 0) DIV {_BLOCK}", f"({place} + {rules.reach}) DIV {_BLOCK}"
+    return F.explode(F.expr(f"sequence({first}, {last})")).alias("block")
+
+
+def _verify_in_waves(
+    rows: DataFrame, verified: DataFrame, blocks: DataFrame, rules: PassageRules, work: Workspace
+) -> Iterator[DataFrame]:
+    """Verify the open passages against ever more of the ``blocks`` that hold their probes, until none is left to try.
+
+    A token's earliest holder comes first and the others in the order of a hash, which needs no sort of a common token.
+    """
+    held = blocks.select("source", "block", F.posexplode("tokens").alias("at", "token"))
+    pending = work.store(_with_probes(_open_texts(verified, held), 0, rules))
+    if pending.isEmpty():
+        return
+    own = narrowed_to(rows, pending).select("*", text_hash()).join(pending, _TEXT_KEY, "left_semi")
+    own = work.store(own.select("doc_id", "text").distinct())
+    known = pending.select(F.inline("known")).drop("place").distinct()
+    turn = "IF(source = earliest, 0, (xxhash64(source) / pow(2, 64) + 0.5) * holders) AS turn"
+    held = join_on(held, known, ["token"], "inner")
+    held = work.store(held.selectExpr("token", "source", f"block * {_BLOCK} + at AS origin", turn))
+
+    wave = _FIRST_WAVE
+    while not pending.isEmpty():
+        probes = pending.select("doc_id", F.explode("probes").alias("token"))
+        met = join_on(probes, held.where(F.col("turn") <= wave), ["token"], "inner").where("source < doc_id")
+        # A large wave is verified in parts, so that no row has to hold all the sources of a text.
+        part = F.pmod(F.xxhash64("source"), F.lit(wave // _WAVE_GROWTH**2 + 1)).alias("part")
+        wanted = met.select("doc_id", "source", _block_near("origin", rules), part).distinct()
+        evidence = join_on(_gathered(wanted, blocks, "doc_id", "part"), own, ["doc_id"], "inner")
+        found = work.store(_verify(evidence.withColumn("seen", F.array().cast("array<int>")), rules))
+        yield found
+
+        more = found.groupBy(*_TEXT_KEY).agg(F.flatten(F.collect_list("spans")).alias("more"))
+        spans = F.array_union("spans", F.coalesce("more", F.array()))
+        updated = pending.join(more, _TEXT_KEY, "left").withColumn("spans", spans).drop("more")
+        tried, pending = pending, work.store(_with_probes(updated, wave, rules))
+        work.drop(tried)
+        wave *= _WAVE_GROWTH
+
+
+def _open_texts(verified: DataFrame, held: DataFrame) -> DataFrame:
+    """The texts with open passages, and as ``known`` their nearby tokens that an earlier document holds."""
+    census = held.groupBy("token").agg(
+        F.min("source").alias("earliest"), F.max("source").alias("last"), F.count("*").alias("holders")
+    )
+    nearby = verified.select(*_TEXT_KEY, F.inline("nearby"))
+    earlier = join_on(nearby, census.where("earliest < last"), ["token"], "inner").where("earliest < doc_id")
+    gathered = F.collect_set(F.struct("place", "token", "earliest", "holders")).alias("known")
+    known = earlier.repartition(*_TEXT_KEY).groupBy(*_TEXT_KEY).agg(gathered)
+    passages = verified.where("size(open) > 0").select(*_TEXT_KEY, "spans", "open").distinct()
+    return passages.join(known, _TEXT_KEY).withColumn("probes", F.lit(None).cast("array<long>"))
+
+
+def _with_probes(pending: DataFrame, wave: int, rules: PassageRules) -> DataFrame:
+    """The texts that may still lose words, with new ``probes``: tokens of which any source for that must have one.
+
+    An old probe with no more holders than the last ``wave`` has met them all, so no source still to be tried has it,
+    and it leaves ``known`` for good.
+    """
+
+    def run(batch: pa.RecordBatch) -> tuple:
+        known, offsets = unlisted(batch["known"])
+        places, tokens, _, counts = (column.to_numpy() for column in known.flatten())
+        probes, untried = [], np.ones(len(known), bool)
+        for row, (spans, old) in enumerate(zip(batch["spans"].to_pylist(), batch["probes"].to_pylist())):
+            own, starts = slice(*offsets[row : row + 2]), batch["open"][row].values.to_numpy()
+            if old:
+                untried[own] = (counts[own] > wave) | ~np.isin(tokens[own], old)
+            holders = np.zeros(starts[-1] + rules.min_tokens + rules.margin, np.int64)
+            holders[places[own]] = counts[own] * untried[own]
+            stays = _outside(len(holders), [(span["start"], span["end"]) for span in spans], rules)
+            probes.append(np.unique(tokens[own][_rarest_needed(holders, starts, stays, rules)[places[own]]]))
+        left = lists(known.filter(untried), offsets_of(untried)[offsets])
+        return *batch.drop_columns(["known", "probes"]).columns, left, probes
+
+    pending = pending.select(*_TEXT_KEY, "spans", "open", "known", "probes")
+    return map_batches(pending, run, pending.schema, "known", 1 << 18).where("size(probes) > 0")
+
+
+def _rarest_needed(holders: np.ndarray, starts: np.ndarray, stays: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Mark rare tokens without which no source can cut a word that ``stays`` from the passages at ``starts``.
+
+    Think of a source that has every token with any ``holders``. It loses the rarest of each passage until it fails.
+    """
+    is_shared = holders > 0
+    rarity = np.minimum(holders, 1 << 30) << 32 | np.arange(len(holders))
+    while True:
+        before, shared = offsets_of(is_shared), np.flatnonzero(is_shared)
+        gained = offsets_of(stays & ~_outside(len(holders), _similar_spans(is_shared, rules), rules))
+        starts = starts[before[starts + rules.min_tokens] - before[starts] >= rules.min_shared_tokens]
+        first, last = shared[before[starts]], shared[before[starts + rules.min_tokens] - 1]
+        starts = starts[gained[last + rules.shingle_words] > gained[first]]
+        if not len(starts):
+            return (holders > 0) & ~is_shared
+        is_shared[_least(np.where(is_shared, rarity, np.iinfo(np.int64).max), starts, rules) & 0xFFFFFFFF] = False
+
+
+def _least(values: np.ndarray, starts: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The least value in each of the shortest passages at the ascending ``starts``."""
+    bounds = np.column_stack([starts, starts + rules.min_tokens]).ravel()
+    return np.minimum.reduceat(np.append(values, values[:1]), bounds)[::2]
+
+
+def _outside(n_tokens: int, spans: list[tuple], rules: PassageRules) -> np.ndarray:
+    """Whether each word lies outside all the ``spans``."""
     stays = np.ones(n_tokens + rules.shingle_words - 1, bool)
-    for start, end, _ in spans:
+    for start, end, *_ in spans:
         stays[start:end] = False
-    starts, before = ranges(seen[::2], seen[1::2] - seen[::2]), offsets_of(stays)
+    return stays
+
+
+def _open_runs(n_tokens: int, seen: np.ndarray, spans: list[tuple], rules: PassageRules) -> np.ndarray:
+    """The starts, within the ``seen`` intervals, of the shortest passages that have a word outside the ``spans``."""
+    starts, before = ranges(seen[::2], seen[1::2] - seen[::2]), offsets_of(_outside(n_tokens, spans, rules))
     starts = starts[starts + rules.min_tokens <= n_tokens]
     return starts[before[starts + rules.min_words] > before[starts]]
 
 
 def _verified_spans(own: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> list[tuple[int, int]]:
-    """The word spans in which every shortest passage shares enough tokens, trimmed to begin and end on shared ones."""
+    """The ``_similar_spans`` of a text's tokens and those of one source."""
     if min(len(own), len(theirs)) < rules.min_tokens:
         return []
     theirs = np.sort(theirs)
-    is_shared = theirs.take(np.searchsorted(theirs, own), mode="clip") == own
+    return _similar_spans(theirs.take(np.searchsorted(theirs, own), mode="clip") == own, rules)
+
+
+def _similar_spans(is_shared: np.ndarray, rules: PassageRules) -> list[tuple[int, int]]:
+    """The word spans in which every shortest passage shares enough tokens, trimmed to begin and end on shared ones."""
     before, shared = offsets_of(is_shared), np.flatnonzero(is_shared)
     similar = before[rules.min_tokens :] - before[: -rules.min_tokens] >= rules.min_shared_tokens
     first, beyond = np.flatnonzero(np.diff(similar, prepend=False, append=False)).reshape(-1, 2).T
