@@ -79,6 +79,14 @@ def test_json_arrays_are_read_with_declared_types(spark, tmp_path):
     assert values_of(records.dropna(subset=WHOLE_RECORD), "name") == ["A", "B"]
 
 
+def test_the_records_of_one_array_are_parsed_by_all_tasks(spark, tmp_path):
+    root = _write_tree(tmp_path, {"a.json": json.dumps([{"name": "A", "goals": n} for n in range(1000)])})
+    records = files.read_json_arrays(spark, root, RECORD).selectExpr("goals", "spark_partition_id() AS task")
+    goals, tasks = zip(*records.collect())
+    assert sorted(goals) == list(range(1000))
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(JSON_VALUES, max_size=5), st.integers(1, 40))
 def test_an_array_is_split_alike_wherever_its_chunks_end(values, chunk_bytes):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from touchline.functions.json_values import MEMBERS, with_json
 from touchline.functions.text import comparable
-from touchline.operators.core.relational import union_all
+from touchline.operators.core.relational import spread, union_all
 from touchline.schemas import INT, LONG, TEXT, WHOLE_RECORD, struct_of
 from touchline.sources.byte_streams import array_elements, first_line
 from touchline.sources.filesystem import StoragePath, open_storage
@@ -80,7 +80,8 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
     Any other content fails the job that reads it, naming the file. A value of the wrong type only becomes null. Such
     a record, and one with an undeclared key, is also kept as JSON in the further column ``WHOLE_RECORD``.
     """
-    records = with_json(_read_each_file(spark, path, array_elements), "text", MEMBERS)
+    # One task has to split a file, but its records are checked and parsed by all.
+    records = with_json(spread(_read_each_file(spark, path, array_elements)), "text", MEMBERS)
     complaint = F.raise_error(F.concat(F.lit("Expected a JSON array of records in "), "file"))
     is_no_object = ~F.col("text").rlike(r"^\s*\{") & F.try_parse_json("text").isNotNull()
     checked = F.when(F.col("is_json"), F.col("text")).when(is_no_object, "{}").otherwise(complaint)
