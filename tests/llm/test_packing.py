@@ -43,6 +43,12 @@ def test_fillings_come_fullest_first_and_dominated_ones_are_recognized():
     assert bin_completion.is_dominated([6, 2, 1], [3], 10)
 
 
+def test_the_search_has_a_step_for_every_item():
+    sizes = [5, 6, 6, 7, 8, 10, 10, 12, 13, 13, 13, 15]
+    assert len(bin_completion.best_fit(sizes, 30)) == 5
+    assert len(bin_completion.pack(sizes, 30, spare_steps=0)) == 4
+
+
 def test_a_search_that_runs_out_of_steps_keeps_the_best_fit_packing():
     sizes = [2 * size for size in Random(2).choices(range(130, 260), k=900)]
     bins = bin_completion.pack(sizes, 1001, spare_steps=0)

@@ -20,7 +20,7 @@ def pack(sizes: Sequence[int], capacity: int, spare_steps: int = 500) -> list[li
     bins: list[list[int]] = []
     branches: list[Iterator[list[int]]] = []
     waste = 0
-    for _ in range(len(best) + spare_steps):
+    for _ in range(len(sizes) + spare_steps):
         if len(best) == fewest:
             break
         spare_room = (len(best) - 1) * capacity - total - waste
