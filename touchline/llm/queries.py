@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import bpe, html_extraction, language_id, packing, secret_scan, toxicity
 from touchline.llm.embedding_dedup import embedding_groups
+from touchline.llm.exact_dedup import duplicate_groups
 from touchline.llm.jaccard_join import jaccard_groups
 from touchline.llm.quality import assess_quality
 from touchline.llm.substring_dedup import repeated_passages
@@ -93,5 +94,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_extraction.extract_main_text(pages, weights)
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of those that have the very same text, of which the largest id stays."""
+    return duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")

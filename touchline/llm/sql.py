@@ -25,3 +25,9 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id, n_shingles, min(reached_id) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+EXACT_DUPLICATES = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
