@@ -2,10 +2,11 @@
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 from random import Random
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,6 +56,23 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
     return smallest
 
 
+def runs_at_every_lag(text: Sequence, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """Every ``(start, length, period)``, by comparing the text with itself at each lag from the smallest up."""
+    numbers = {word: number for number, word in enumerate(text)}
+    values, periods = np.array([numbers[word] for word in text]), {}
+    for lag in range(1, len(text) // min_repeats + 1):
+        least = max(min_words, min_repeats * lag) - lag
+        for match in re.finditer(b"\1+", (values[lag:] == values[:-lag]).tobytes()):
+            if len(match[0]) >= least:
+                periods.setdefault((match.start(), len(match[0]) + lag), lag)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def kept_words(text: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> list[str]:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(text) if at not in dropped]
+
+
 @cache
 def library_tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))

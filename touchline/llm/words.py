@@ -30,12 +30,17 @@ def is_alphanumeric(data: np.ndarray) -> np.ndarray:
     return (data > 127) | ((data | 32) - ord("a") < 26) | (data - ord("0") < 10)
 
 
-def find_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
-    """Take every longest run of bytes that are ``inside`` as a word."""
-    joined = np.zeros(len(data) + 1, bool)
+def word_bounds(offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and exclusive end of every longest run of one text's bytes that are ``inside``."""
+    joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
-    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def find_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+    """Take every longest run of bytes that are ``inside`` as a word."""
+    starts, ends = word_bounds(offsets, inside)
     return Words(starts, ends, _hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
 
 
