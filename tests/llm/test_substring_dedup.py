@@ -1,14 +1,16 @@
-"""Compact windows against their definition, and passage removal against a search of all 50-word runs."""
+"""Compact windows against their definition, and passage removal against a search of all passages."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
 
 from tests.llm.support import corpus, prose, split_words, words
-from tests.support import assert_same_rows, in_order
-from touchline.llm.substring_dedup import compact_windows, drop_repeated_passages, repeated_passages
+from tests.support import assert_same_rows, in_order, values_of
+from touchline.llm import queries, substring_dedup
+from touchline.llm.passages import compact_windows
+from touchline.llm.substring_dedup import drop_repeated_passages, repeated_passages
 
 
 def _unique(random, count):
@@ -146,3 +148,80 @@ def test_no_run_stays_in_two_documents_where_every_shingle_is_common(spark):
     left = repeated_passages(corpus(spark, enumerate(map(" ".join, plain + quoting)))).collect()
     assert max(Counter(run for row in left for run in _runs(row.text)).values()) == 1
     assert {row.doc_id for row in left if row.n_removed_words} == set(range(415, 445))
+
+
+def _words_cut_by_brute_force(texts):
+    """Compare each passage of 48 to 52 words with every earlier one of 50 that has the same first and last shingle."""
+    earlier, cut = defaultdict(set), []
+    for found in (split_words(text.encode().lower().decode()) for text in texts):
+        tokens, covered = [tuple(found[at : at + 5]) for at in range(len(found) - 4)], set()
+        for length in range(44, 49):
+            for at in range(len(tokens) - length + 1):
+                if sources := earlier.get((tokens[at], tokens[at + length - 1])):
+                    own = set(tokens[at : at + length])
+                    if any(5 * len(own & theirs) >= 4 * len(own | theirs) for theirs in sources):
+                        covered.update(range(at, at + length + 4))
+        for at in range(len(tokens) - 45):
+            earlier[tokens[at], tokens[at + 45]].add(frozenset(tokens[at : at + 46]))
+        cut.append(covered)
+    return {(n, at) for n, covered in enumerate(cut) for at in covered}
+
+
+def _words_cut(result, texts):
+    return {
+        (n, at)
+        for n, found in in_order(result, "doc_id", "passages")
+        for passage in found
+        for at in range(*(len(split_words(texts[n][: passage[edge]])) for edge in ("start", "end")))
+    }
+
+
+def test_no_false_cut_and_nearly_all_cuts_of_a_search_by_real_jaccard(spark):
+    # The passages and their edits are made up for the test.
+    random = Random(5)
+
+    def edited(passage):
+        rate = random.choice([0.01, 0.02, 0.04, 0.08])
+        edits = (random.choice(["", "new", f"{word} new"]) if random.random() < rate else word for word in passage)
+        return " ".join(filter(None, edits))
+
+    passages = [words(random, random.randint(50, 220)) for _ in range(30)]
+    texts = [f"{prose(random, n % 90)} {edited(random.choice(passages))} {prose(random, n % 7)}" for n in range(400)]
+    expected, cut = _words_cut_by_brute_force(texts), _words_cut(repeated_passages(corpus(spark, enumerate(texts))), texts)
+    assert cut <= expected
+    assert len(cut) > 0.98 * len(expected) > 20_000
+
+
+def test_the_query_cuts_what_that_search_cuts(spark, tiny_dir):
+    texts = [text for _, text in values_of(queries.read_table(spark, tiny_dir, "documents"), "doc_id", "text")]
+    expected, cut = _words_cut_by_brute_force(texts), _words_cut(queries.deduplicated_passages(spark, tiny_dir), texts)
+    assert cut <= expected
+    assert len(cut) > 0.98 * len(expected)
+
+
+def test_a_loop_is_no_repeat_of_a_text_that_quotes_a_little_of_it(spark):
+    # The looping texts are made up for the test.
+    random = Random(6)
+    loops = [words(random, 8) for _ in range(100)]
+    quoting = [f"{prose(random, 40, 'bb')} {' '.join(loop * 2)} {prose(random, 40, 'bb')}" for loop in loops]
+    texts = [*quoting, *(" ".join(loop * 25) for loop in loops)]
+    assert repeated_passages(corpus(spark, enumerate(texts))).where("n_removed_words > 0").isEmpty()
+
+
+def test_letters_from_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    random, meetings, compare = Random(7), [], substring_dedup._similar_sources
+    template = words(random, 54)
+    texts = [
+        " ".join(f"name{random.randrange(1500)}" if at in (12, 13, 40) else word for at, word in enumerate(template))
+        for _ in range(1500)
+    ]
+
+    def counting(met, *others):
+        meetings.append(met.count())
+        return compare(met, *others)
+
+    monkeypatch.setattr(substring_dedup, "_similar_sources", counting)
+    cut = _words_cut(repeated_passages(corpus(spark, enumerate([*texts, texts[700]]))), [*texts, texts[700]])
+    assert cut == _words_cut_by_brute_force([*texts, texts[700]])
+    n_passages = (len(template) - 49) * len(texts)
+    assert 0 < sum(meetings) < n_passages

@@ -5,19 +5,16 @@ hash function, each node of the Cartesian tree of a text's token hashes is a com
 the node and stay within its subtree have that token as their min-hash. Only subtrees as long as a passage matter,
 which leaves about two windows per passage length and hash function.
 
-Each window is joined with the earliest document that has a window of the same min-hash, so a passage in a million
-documents makes a million matches, not a million squared. Where the matched windows of enough hash functions overlap,
-the passage is verified against the tokens of those earlier documents.
-
-Those documents may have only parts of a passage that a later one has whole. So a passage that verification left
-standing goes on to the other holders of its min-hashes, in growing waves, until it is cut or none is left. Skipped are
-only the holders that lack so many of its rarest tokens that they cannot pass.
+1. Each window is joined with the earliest window of the same min-hash, so a passage in a million documents makes a
+   million matches, not a million squared.
+2. The matched windows' intervals are joined across the hash functions. Passages that too few of them cover are done.
+3. Where enough windows point to one and the same earlier passage, it is verified. That settles nearly all repeats.
+4. The earliest holders may have only parts of a passage that a later one has whole. So what is still open is searched
+   exactly among all earlier passages that step 2 left, with equal ones counted once. It meets only those that have its
+   first, its last and one of its rarest tokens, in growing waves, until one is similar or none is left.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from touchline.llm.arrays import lists, mix, offsets_of, owners, ranges, unlisted, utf8
+from touchline.llm import passages
+from touchline.llm.arrays import byte_strings, factorize, lists, mix, offsets_of, owners, ranges, unlisted, utf8
 from touchline.llm.corpus import (
     doc_id,
     map_batches,
@@ -38,63 +36,32 @@ from touchline.llm.corpus import (
     unwrapped_with_text,
     wrapped,
 )
+from touchline.llm.passages import BLOCK, PassageRules, compact_windows
 from touchline.llm.words import folded_words, shingles
 from touchline.operators.core.relational import join_on, union_all
 from touchline.sources.scratch import Workspace, materialize, workspace
 
-# The tokens of an earlier document are fetched in blocks of this many, which all its repeaters share.
-_BLOCK = 64
 _TEXT_KEY = ["doc_id", "text_hash"]
+_BLOCK_KEY = [*_TEXT_KEY, "block"]
+_PASSAGE_KEY = [*_TEXT_KEY, "start", "end"]
+_PROBE_KEY = ["ends", "size", "token"]
+_SPANS = "array<struct<start: long, end: long>>"
 _CUT = "text string, n_removed_words long, passages array<struct<start: long, end: long, source_id: long>>"
-# An odd multiplier that scrambles positions. Ties between equal tokens go by it, which keeps the trees shallow.
-_SCRAMBLE = 0x9E3779B1
 # A token meets about this many of its holders in the first wave, and this many times more in each further one.
-_FIRST_WAVE, _WAVE_GROWTH = 2, 16
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """A passage of ``min_words`` or more is a repeat if it reaches a Jaccard ``similarity`` with an earlier one.
-
-    It is verified if ``min_matches`` of the ``hashes`` find it. They all find an exact repeat, and by default enough
-    of them find 98% of the shortest passages at the lowest similarity.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    min_matches: int = 3
-
-    @property
-    def min_tokens(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def min_shared_tokens(self) -> int:
-        """The tokens that two of the shortest passages must share to be similar enough."""
-        return math.ceil(round(2 * self.min_tokens * self.similarity / (1 + self.similarity), 9))
-
-    @property
-    def margin(self) -> int:
-        """The tokens on either side of a similar passage that can decide whether its trimmed span is long enough."""
-        return 2 * (self.min_tokens - self.min_shared_tokens)
-
-    @property
-    def reach(self) -> int:
-        """How far from a token its passage lies in the source, where it is longer if the repeat dropped words."""
-        return self.min_tokens + max(self.min_tokens // 4, self.margin)
+_WAVE_GROWTH = 16
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Give ``(doc_id, text, n_removed_words, passages)`` for every row; ``text`` is what is left without its repeats.
 
-    Each of the ``passages`` has its ``start`` and exclusive ``end`` in characters of the original text, and the
-    ``source_id`` of a document with a smaller id that it repeats. The first document to have a passage keeps it, no
-    run of ``min_words`` is left uncut in two documents, and a repeat within one document is left alone.
+    A word is cut only as part of a passage that was verified, by the ``rules``, against one passage of a document with
+    a smaller id. Repeats that touch are one of the ``passages``, which has ``min_words`` or more. It has its ``start``
+    and exclusive ``end`` in characters of the original text, and as ``source_id`` the smallest id against which its
+    beginning was verified. The first document to have a passage keeps it, no run of ``min_words`` is left uncut in two
+    documents, and a repeat within one document is left alone.
 
     A null text is empty. Rows without an id are never cut and never a source. Rows that share an id are each cut, but
-    not for repeating each other.
+    not for repeating each other. Further columns are ignored, and an empty table gives no rows.
     """
     return _with_cuts(docs.select("doc_id", "text"), rules).select(
         "doc_id",
@@ -110,34 +77,14 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     return unwrapped_with_text(rows.where(F.col("text").isNull() | (F.col("text") != "")), "text")
 
 
-def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_tokens: int) -> tuple[np.ndarray, ...]:
-    """The nodes of the Cartesian trees over each text's 32-bit ``hashes`` whose subtrees have ``min_tokens`` or more.
-
-    Gives the text, the node's position, and the start and exclusive end of its subtree, all counted within the batch.
-    All trees are descended together, a level at a time.
-    """
-    places = ranges(0, np.diff(offsets)).astype(np.uint32)
-    keys = np.zeros((len(hashes) + 1, 2), "<u4")
-    keys[:-1, 0], keys[:-1, 1] = places * np.uint32(_SCRAMBLE), hashes
-    keys = keys.view("<u8").ravel()
-    row, bounds = np.arange(len(offsets) - 1), np.column_stack([offsets[:-1], offsets[1:]])
-    levels = [np.empty((4, 0), np.int64)]
-    while (wide := bounds[:, 1] - bounds[:, 0] >= min_tokens).any():
-        row, bounds = row[wide], bounds[wide]
-        least = np.minimum.reduceat(keys[: bounds[-1, 1] + 1], bounds.ravel())[::2]
-        node = offsets[row] + least.astype(np.uint32) * np.uint32(pow(_SCRAMBLE, -1, 2**32))
-        levels.append(np.stack([row, node, *bounds.T]))
-        row, bounds = np.repeat(row, 2), np.column_stack([bounds[:, 0], node, node + 1, bounds[:, 1]]).reshape(-1, 2)
-    return tuple(np.concatenate(levels, axis=1))
-
-
 def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The wrapped rows, with the struct ``cut`` where a text has repeats."""
     schema = StructType.fromDDL(_CUT)
     arrow_type = to_arrow_type(schema)
 
     def cut(batch: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(_cut(batch[part], spans[part]), arrow_type) for part in slices(batch)])
+        cuts = (_cut(batch[part], spans[part], rules.min_words) for part in slices(batch))
+        return pa.concat_arrays([pa.array(values, arrow_type) for values in cuts])
 
     # Marked as nondeterministic only so that a filter on its result does not make Spark run it twice.
     cut_once = F.arrow_udf(cut, schema).asNondeterministic()
@@ -147,32 +94,29 @@ def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """``(doc_id, text_hash, spans)`` for the texts that have repeats. A span is ``(start, end, source)`` in words."""
+    """``(doc_id, text_hash, spans)`` for the texts that have repeats. A span is ``(start, source, end)`` in words."""
     rows = texts(docs).dropna(subset="doc_id")
     with workspace(docs.sparkSession) as work:
         windows = work.store(_windows(rows, rules))
-        earliest = work.store(_earliest_holders(windows))
-        matched = work.store(windows.join(earliest, "signature"))
+        earliest = work.store(_earliest_windows(windows))
+        matches = work.store(_matched_intervals(windows.join(earliest, "signature"), rules))
         work.drop(windows, earliest)
-        suspects = work.store(_suspects(matched, rules))
-        verified = work.store(_verify(_with_evidence(rows, suspects, rules, work), rules))
-        blocks = work.store(_read_blocks(rows, _all_holders(matched, verified, rules), rules, work))
-        work.drop(matched, suspects)
+        blocks = work.store(_read_blocks(rows, work.store(_shared_passages(matches, rules)), rules))
+        verified = work.store(_verify(_block_pairs(matches, rules), blocks, rules))
+        unsettled = work.store(_unsettled(blocks, verified))
+        work.drop(matches, blocks)
 
-        found = union_all([verified, *_verify_in_waves(rows, verified, blocks, rules, work)])
-        spans = found.select(*_TEXT_KEY, F.inline("spans"))
-        gathered = F.collect_set(F.struct("start", "end", "source")).alias("spans")
-        return materialize(spans.groupBy(*_TEXT_KEY).agg(gathered))
-
-
-def _multipliers(rules: PassageRules) -> np.ndarray:
-    """Each hash function multiplies the tokens by one of these."""
-    return mix(np.arange(1, rules.hashes + 1, dtype=np.uint64)) | np.uint64(1)
+        found = [verified.select(*_TEXT_KEY, "source", F.inline("spans")), *_search_all_holders(unsettled, rules, work)]
+        gathered = F.collect_set(F.struct("start", "source", "end")).alias("spans")
+        return materialize(union_all(found).groupBy(*_TEXT_KEY).agg(gathered))
 
 
 def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window's ``signature`` and ``place``. Its shortest passages start from ``far`` to ``near`` tokens before."""
-    multipliers = _multipliers(rules)
+    """Each window's ``signature`` and ``place``. Its shortest passages start from ``far`` to ``near`` tokens before.
+
+    Of a text's windows with one signature, just one ``leads``.
+    """
+    multipliers = mix(np.arange(1, rules.hashes + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batch: pa.RecordBatch) -> tuple:
         tokens, offsets = shingles(folded_words(batch["text"]), rules.shingle_words)
@@ -182,283 +126,192 @@ def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
             row, node, start, end = compact_windows(hashes >> 32, offsets, rules.min_tokens)
             far, near = np.minimum(node - start, rules.min_tokens - 1), np.maximum(node + rules.min_tokens - end, 0)
             signature = hashes[node].view(np.int64)
-            found.append(np.stack([row, np.full_like(row, number), signature, node - offsets[row], far, near]))
+            found.append(np.stack([row, signature, np.full_like(row, number), node - offsets[row], far, near]))
         found = np.concatenate(found, axis=1)
-        row, *columns = found.take(np.argsort(found[0], kind="stable"), axis=1)
-        return batch["doc_id"].take(row), *columns
+        row, signature, *columns = found.take(np.argsort(found[0], kind="stable"), axis=1)
+        leads = np.diff(np.maximum.accumulate(factorize(signature + row)[1]), prepend=-1) > 0
+        return batch["doc_id"].take(row), leads, signature, *columns
 
-    return map_batches(rows, run, "doc_id long, hash_no int, signature long, place int, far int, near int")
+    schema = "doc_id long, leads boolean, signature long, hash_no int, place int, far int, near int"
+    return map_batches(rows, run, schema)
 
 
-def _earliest_holders(windows: DataFrame) -> DataFrame:
-    """``(signature, source)`` for each signature that several documents have; the source is the first of them."""
-    holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    return holders.where("source < last").drop("last")
+def _earliest_windows(windows: DataFrame) -> DataFrame:
+    """``(signature, source, origin)``: the first document and its place, for each signature that several have."""
+    earliest = windows.where("leads").groupBy("signature").agg(
+        F.min("doc_id").alias("source"), F.min_by("place", "doc_id").alias("origin"), F.max("doc_id").alias("last")
+    )
+    return earliest.where("source < last").drop("last")
 
 
-def _suspects(matched: DataFrame, rules: PassageRules) -> DataFrame:
-    """``(doc_id, wanted, seen)`` for the documents that may have repeats.
+def _matched_intervals(matched: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each block, ``source`` and ``shift`` to the place there, the starts that each hash function has matched."""
+    first, last = f"greatest(place - far - block * {BLOCK}, 0)", f"least(place - near - block * {BLOCK}, {BLOCK - 1})"
+    intervals = matched.selectExpr(
+        "*", f"explode(sequence(int((place - far) DIV {BLOCK}), int((place - near) DIV {BLOCK}))) AS block"
+    ).selectExpr(
+        *("doc_id", "block", "source", "origin - place AS shift", "hash_no"),
+        f"shiftleft(-1L, {first}) & shiftrightunsigned(-1L, {BLOCK - 1} - {last}) AS starts",
+    )
+    by_hash = [F.expr(f"bit_or(IF(hash_no = {number}, starts, 0)) AS {name}") for number, name in _by_hash(rules)]
+    # A task holds few windows of any one block, so grouping them before the shuffle would only add work.
+    return intervals.repartition("doc_id", "block").groupBy("doc_id", "block", "source", "shift").agg(*by_hash)
 
-    The windows of one hash function have disjoint intervals of passage starts. So the number of matched intervals
-    over a start is the number of hash functions under which that passage was seen before. Where they are enough, the
-    blocks around each match's origin are ``wanted``, and ``seen`` has the bounds of those intervals.
-    """
-    origins = matched.where("doc_id = source").groupBy("signature").agg(F.min("place").alias("origin"))
-    later = join_on(matched, origins, ["signature"], "inner").where("doc_id > source OR place > origin")
-    matches = later.selectExpr("doc_id", "struct(place - far, place - near, source, origin, hash_no) AS match")
-    gathered = matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("match").alias("matches"))
 
-    def run(batch: pa.RecordBatch) -> tuple:
-        values, offsets = unlisted(batch["matches"])
-        first, last, source, origin, _ = (column.to_numpy().astype(np.int64) for column in values.flatten())
-        row, every_row = owners(offsets), np.arange(len(batch) + 1)
-        points, index = np.unique(np.concatenate([(row << 32) + first, (row << 32) + last + 1]), return_inverse=True)
-        opens, closes = index.reshape(2, -1)
-        depth = np.cumsum(np.bincount(opens, minlength=len(points)) - np.bincount(closes, minlength=len(points)))
-        bounds = points[np.diff(depth >= rules.min_matches, prepend=False)]
-        seen = lists(bounds.astype(np.int32), np.searchsorted(bounds >> 32, every_row))
-
-        deep_before = offsets_of(depth >= rules.min_matches)
-        hit = (deep_before[closes] > deep_before[opens]) & (source != batch["doc_id"].to_numpy()[row])
-        low = np.maximum(origin[hit] - rules.reach, 0) // _BLOCK
-        counts = (origin[hit] + rules.reach) // _BLOCK - low + 1
-        names = ["row", "source", "block"]
-        blocks = pa.table([np.repeat(row[hit], counts), np.repeat(source[hit], counts), ranges(low, counts)], names)
-        blocks = blocks.group_by(names, use_threads=False).aggregate([]).sort_by("row")
-        asking, *asked = (blocks[name].to_numpy() for name in names)
-        wanted = lists(pa.StructArray.from_arrays(asked, names[1:]), np.searchsorted(asking, every_row))
-        return batch["doc_id"], wanted, seen
-
-    schema = "doc_id long, wanted array<struct<source: long, block: long>>, seen array<int>"
-    return map_batches(gathered, run, schema, "matches", 1 << 18).where("size(wanted) + size(seen) > 0")
-
-
-def _with_evidence(rows: DataFrame, suspects: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
-    """Each suspect's text with its ``seen`` intervals, and the ``blocks`` that it wants in order of source."""
-    wanted = suspects.select("doc_id", F.inline("wanted"))
-    gathered = _gathered(wanted, _read_blocks(rows, wanted, rules, work), "doc_id")
-    evidence = suspects.drop("wanted").join(gathered, "doc_id", "left")
-    return join_on(narrowed_to(rows, suspects), evidence, ["doc_id"], "inner")
-
-
-def _gathered(wanted: DataFrame, blocks: DataFrame, *keys: str) -> DataFrame:
-    """For each value of ``keys``, the ``blocks`` that it wants in order of source."""
-    fetched = join_on(wanted, blocks, ["source", "block"], "inner")
-    in_order = F.sort_array(F.collect_set(F.struct("source", "block", "tokens"))).alias("blocks")
-    return fetched.repartition(*keys).groupBy(*keys).agg(in_order)
-
-
-def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
-    """``(source, block, tokens)`` for each wanted block, once however many documents want it."""
-    requests = work.store(wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("block").alias("blocks")))
-    sources = narrowed_to(rows, requests).join(requests, "doc_id")
+def _by_hash(rules: PassageRules) -> list[tuple[int, str]]:
+    return [(number, f"starts_{number}") for number in range(rules.hashes)]
+
+
+def _in_at_least(count: int, sets: Sequence[str]) -> str:
+    """The SQL for the starts that are in ``count`` or more of the ``sets``."""
+    if count == 0 or count > len(sets):
+        return "0L" if count else "-1L"
+    return f"({sets[0]} & {_in_at_least(count - 1, sets[1:])} | {_in_at_least(count, sets[1:])})"
+
+
+def _matched_enough(template: str, rules: PassageRules) -> Column:
+    return F.expr(_in_at_least(rules.min_matches, [template.format(name) for _, name in _by_hash(rules)]))
+
+
+def _shared_passages(matches: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each document's ``blocks`` with starts whose min-hashes others have: ``shared`` by any, ``seen`` in earlier ones."""
+    blocks = matches.groupBy("doc_id", "block").agg(
+        _matched_enough("bit_or({})", rules).alias("shared"),
+        _matched_enough("bit_or(IF(source < doc_id, {}, 0))", rules).alias("seen"),
+    )
+    gathered = F.collect_list(F.struct("block", "shared", "seen")).alias("blocks")
+    return blocks.where("shared <> 0").groupBy("doc_id").agg(gathered)
+
+
+def _read_blocks(rows: DataFrame, wanted: DataFrame, rules: PassageRules) -> DataFrame:
+    """The wanted blocks with their ``tokens``, once for each different text."""
 
     def run(batch: pa.RecordBatch) -> tuple:
         tokens, offsets = shingles(folded_words(batch["text"]), rules.shingle_words)
         blocks, block_offsets = unlisted(batch["blocks"])
         row = owners(block_offsets)
-        starts = offsets[row] + blocks.to_numpy() * _BLOCK
-        lengths = np.clip(offsets[row + 1] - starts, 0, _BLOCK)
-        fetched = tokens[ranges(starts, lengths)].view(np.int64)
-        return batch["doc_id"].take(row), blocks, lists(fetched, offsets_of(lengths))
-
-    return map_batches(sources, run, "source long, block long, tokens array<long>")
+        starts = offsets[row] + blocks.field("block").to_numpy() * BLOCK
+        lengths = np.clip(offsets[row + 1] - starts, 0, rules.block_tokens)
+        fetched = byte_strings(tokens[ranges(starts, lengths)].astype("<u4"), 4 * offsets_of(lengths))
+        return batch["doc_id"].take(row), batch["text_hash"].take(row), *blocks.flatten(), fetched
+
+    holders = narrowed_to(rows, wanted).join(wanted, "doc_id").select("*", text_hash())
+    schema = "doc_id long, text_hash long, block int, shared long, seen long, tokens binary"
+    return map_batches(holders, run, schema).distinct()
+
+
+def _block_pairs(matches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The blocks in which enough hash functions agree on an earlier passage, with the blocks that hold those."""
+    agreed = matches.where("source < doc_id").where(_matched_enough("{}", rules) != 0)
+    steps = f"explode(sequence(floor(shift / {BLOCK}), ceil(shift / {BLOCK}))) AS step"
+    return agreed.selectExpr("*", steps).selectExpr(
+        "doc_id", "block", "source", "int(block + step) AS source_block", f"shift - step * {BLOCK} AS shift"
+    )
 
 
-def _verify(suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``spans`` that each text shares with its blocks, and what is needed to search on for the rest.
-
-    ``open`` has the starts, within the ``seen`` intervals, of the shortest passages that have a word outside the spans.
-    ``signatures`` has their min-hashes, and ``nearby`` the tokens in them and their margins.
-    """
-    multipliers = _multipliers(rules)
+def _verify(pairs: DataFrame, blocks: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each pair of blocks with repeats: their ``spans``, and the starts that are ``repeated`` and ``exact``."""
 
     def run(batch: pa.RecordBatch) -> tuple:
-        tokens, token_offsets = shingles(folded_words(batch["text"]), rules.shingle_words)
-        blocks, block_offsets = unlisted(batch["blocks"])
-        theirs, their_offsets = unlisted(blocks.field("tokens"))
-        sources, theirs = blocks.field("source").to_numpy(), theirs.to_numpy().view(np.uint64)
-
-        spans, open_runs = [], []
-        for row, seen in enumerate(batch["seen"]):
-            own = tokens[token_offsets[row] : token_offsets[row + 1]]
-            names, firsts = np.unique(sources[block_offsets[row] : block_offsets[row + 1]], return_index=True)
-            bounds = pairwise(their_offsets[[*(block_offsets[row] + firsts), block_offsets[row + 1]]])
-            found = [
-                (*span, source)
-                for source, (start, end) in zip(names.tolist(), bounds)
-                for span in _verified_spans(own, theirs[start:end], rules)
-            ]
-            spans.append(found)
-            open_runs.append(_open_runs(len(own), seen.values.to_numpy(), found, rules))
-
-        starts, offsets = np.concatenate(open_runs), offsets_of(np.array(list(map(len, open_runs))))
-        row = owners(offsets)
-        places = token_offsets[row] + starts
-        least = np.column_stack([_least(tokens * multiplier, places, rules) for multiplier in multipliers])
-        signatures = lists(least.ravel().view(np.int64), offsets * rules.hashes)
-
-        ends = np.minimum(places + rules.min_tokens + rules.margin, token_offsets[row + 1])
-        begins = np.maximum.reduce([places - rules.margin, token_offsets[row], np.append(0, ends)[:-1]])
-        near = ranges(begins, ends - begins)
-        columns = [ranges(begins - token_offsets[row], ends - begins), tokens[near].view(np.int64)]
-        nearby = lists(pa.StructArray.from_arrays(columns, ["place", "token"]), np.searchsorted(near, token_offsets))
-        return batch["doc_id"], batch["text_hash"], spans, lists(starts, offsets), signatures, nearby
-
-    schema = """doc_id long, text_hash long, spans array<struct<start: long, end: long, source: long>>,
-        open array<long>, signatures array<long>, nearby array<struct<place: long, token: long>>"""
-    verified = map_batches(suspects.select("*", text_hash()), run, schema)
-    return verified.withColumn("signatures", F.array_distinct("signatures"))
-
-
-def _all_holders(matched: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
-    """``(source, block)`` for every block of any document that has enough min-hashes of open passages within reach."""
-    sought = verified.select(F.explode("signatures").alias("signature")).distinct()
-    windows = join_on(matched, sought, ["signature"], "inner").select("doc_id", "hash_no", _block_near("place", rules))
-    near = windows.groupBy(F.col("doc_id").alias("source"), "block").agg(F.count_distinct("hash_no").alias("matches"))
-    return near.where(F.col("matches") >= rules.min_matches).drop("matches")
-
-
-def _block_near(place: str, rules: PassageRules) -> Column:
-    """A row for each block within reach of ``place``."""
-    first, last = f"greatest({place} - {rules.reach}, 0) DIV {_BLOCK}", f"({place} + {rules.reach}) DIV {_BLOCK}"
-    return F.explode(F.expr(f"sequence({first}, {last})")).alias("block")
-
-
-def _verify_in_waves(
-    rows: DataFrame, verified: DataFrame, blocks: DataFrame, rules: PassageRules, work: Workspace
-) -> Iterator[DataFrame]:
-    """Verify the open passages against ever more of the ``blocks`` that hold their probes, until none is left to try.
-
-    A token's earliest holder comes first and the others in the order of a hash, which needs no sort of a common token.
-    """
-    held = blocks.select("source", "block", F.posexplode("tokens").alias("at", "token"))
-    pending = work.store(_with_probes(_open_texts(verified, held), 0, rules))
-    if pending.isEmpty():
+        lengths, is_exact = passages.compare_blocks(batch["tokens"], batch["theirs"], batch["shift"].to_numpy(), rules)
+        line, *bounds = passages.merged_spans(lengths, rules)
+        first_word = batch["block"].to_numpy()[line] * BLOCK
+        spans = pa.StructArray.from_arrays([first_word + bound for bound in bounds], ["start", "end"])
+        starts = passages.as_bits(lengths > 0), passages.as_bits(is_exact)
+        listed = lists(spans, np.searchsorted(line, np.arange(len(batch) + 1)))
+        return *batch.select([*_BLOCK_KEY, "source"]).columns, *starts, listed
+
+    sources = blocks.selectExpr("doc_id AS source", "block AS source_block", "tokens AS theirs")
+    both = pairs.join(sources, ["source", "source_block"]).join(blocks.drop("shared", "seen"), ["doc_id", "block"])
+    schema = f"doc_id long, text_hash long, block int, source long, repeated long, exact long, spans {_SPANS}"
+    return map_batches(both, run, schema, "tokens").where("repeated <> 0")
+
+
+def _unsettled(blocks: DataFrame, verified: DataFrame) -> DataFrame:
+    """The blocks with starts that are still ``open``, or ``citable``: shared, and no copy of an earlier passage."""
+    settled = verified.groupBy(*_BLOCK_KEY).agg(F.bit_or("repeated").alias("repeated"), F.bit_or("exact").alias("exact"))
+    starts = "seen & ~coalesce(repeated, 0) AS open", "shared & ~coalesce(exact, 0) AS citable"
+    return blocks.join(settled, _BLOCK_KEY, "left").selectExpr(*_BLOCK_KEY, "tokens", *starts).where("open | citable <> 0")
+
+
+def _search_all_holders(blocks: DataFrame, rules: PassageRules, work: Workspace) -> Iterator[DataFrame]:
+    """``(doc_id, text_hash, start, end, source)`` for each open passage that repeats any citable one, wave by wave."""
+    located = _located_passages(blocks, rules)
+    first, last = F.expr("min(IF(is_citable, doc_id, NULL))"), F.expr("max(IF(is_open, doc_id, NULL))")
+    disputed = work.store(located.groupBy("ends").agg((first < last).alias("disputed")).where("disputed").select("ends"))
+    if disputed.isEmpty():
         return
-    own = narrowed_to(rows, pending).select("*", text_hash()).join(pending, _TEXT_KEY, "left_semi")
-    own = work.store(own.select("doc_id", "text").distinct())
-    known = pending.select(F.inline("known")).drop("place").distinct()
-    turn = "IF(source = earliest, 0, (xxhash64(source) / pow(2, 64) + 0.5) * holders) AS turn"
-    held = join_on(held, known, ["token"], "inner")
-    held = work.store(held.selectExpr("token", "source", f"block * {_BLOCK} + at AS origin", turn))
-
-    wave = _FIRST_WAVE
-    while not pending.isEmpty():
-        probes = pending.select("doc_id", F.explode("probes").alias("token"))
-        met = join_on(probes, held.where(F.col("turn") <= wave), ["token"], "inner").where("source < doc_id")
-        # A large wave is verified in parts, so that no row has to hold all the sources of a text.
-        part = F.pmod(F.xxhash64("source"), F.lit(wave // _WAVE_GROWTH**2 + 1)).alias("part")
-        wanted = met.select("doc_id", "source", _block_near("origin", rules), part).distinct()
-        evidence = join_on(_gathered(wanted, blocks, "doc_id", "part"), own, ["doc_id"], "inner")
-        found = work.store(_verify(evidence.withColumn("seen", F.array().cast("array<int>")), rules))
+    rivals = work.store(_with_sets(located.join(disputed, "ends").join(blocks, _BLOCK_KEY), rules))
+    sources = rivals.where("is_citable").groupBy("ends", "set").agg(F.min("doc_id").alias("source"))
+    sources = work.store(sources.withColumn("set_id", F.xxhash64("ends", "set")))
+    postings = sources.select("ends", F.size("set").alias("size"), F.explode("set").alias("token"), "source", "set_id")
+    census = postings.groupBy(*_PROBE_KEY).agg(F.count("*").alias("holders"), F.min("source").alias("earliest"))
+    probes = work.store(_probes(rivals.where("is_open"), census, rules))
+
+    # A token's earliest holder comes first and the others in the order of a hash, which needs no sort of a common one.
+    turn = "IF(source = earliest, 1, greatest((set_id / pow(2, 64) + 0.5) * holders, 1))"
+    probed = join_on(postings, probes.select(*_PROBE_KEY, "holders", "earliest").distinct(), _PROBE_KEY, "inner")
+    queue = work.store(probed.selectExpr(*_PROBE_KEY, "source", "set_id", f"{turn} AS turn"))
+    reached = 1
+    while not probes.isEmpty():
+        wave = queue.where((F.col("turn") >= reached) & (F.col("turn") < reached * _WAVE_GROWTH))
+        found = work.store(_similar_sources(probes.join(wave, _PROBE_KEY).where("source < doc_id"), sources, rules))
         yield found
-
-        more = found.groupBy(*_TEXT_KEY).agg(F.flatten(F.collect_list("spans")).alias("more"))
-        spans = F.array_union("spans", F.coalesce("more", F.array()))
-        updated = pending.join(more, _TEXT_KEY, "left").withColumn("spans", spans).drop("more")
-        tried, pending = pending, work.store(_with_probes(updated, wave, rules))
+        reached *= _WAVE_GROWTH
+        untried = probes.where(F.col("holders") >= reached).join(found, _PASSAGE_KEY, "left_anti")
+        tried, probes = probes, work.store(untried)
         work.drop(tried)
-        wave *= _WAVE_GROWTH
 
 
-def _open_texts(verified: DataFrame, held: DataFrame) -> DataFrame:
-    """The texts with open passages, and as ``known`` their nearby tokens that an earlier document holds."""
-    census = held.groupBy("token").agg(
-        F.min("source").alias("earliest"), F.max("source").alias("last"), F.count("*").alias("holders")
-    )
-    nearby = verified.select(*_TEXT_KEY, F.inline("nearby"))
-    earlier = join_on(nearby, census.where("earliest < last"), ["token"], "inner").where("earliest < doc_id")
-    gathered = F.collect_set(F.struct("place", "token", "earliest", "holders")).alias("known")
-    known = earlier.repartition(*_TEXT_KEY).groupBy(*_TEXT_KEY).agg(gathered)
-    passages = verified.where("size(open) > 0").select(*_TEXT_KEY, "spans", "open").distinct()
-    return passages.join(known, _TEXT_KEY).withColumn("probes", F.lit(None).cast("array<long>"))
+def _located_passages(blocks: DataFrame, rules: PassageRules) -> DataFrame:
+    def run(batch: pa.RecordBatch) -> tuple:
+        line, *columns = map(np.concatenate, zip(*passages.passage_ends(batch, rules)))
+        return *batch.select(_BLOCK_KEY).take(line).columns, *columns
 
+    schema = """doc_id long, text_hash long, block int, offset int, length int, ends long, is_open boolean,
+        is_citable boolean"""
+    return map_batches(blocks, run, schema, "tokens", 1 << 19)
 
-def _with_probes(pending: DataFrame, wave: int, rules: PassageRules) -> DataFrame:
-    """The texts that may still lose words, with new ``probes``: tokens of which any source for that must have one.
 
-    An old probe with no more holders than the last ``wave`` has met them all, so no source still to be tried has it,
-    and it leaves ``known`` for good.
-    """
+def _with_sets(located: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages with their ``start`` and ``end`` in words, and their distinct tokens as a sorted ``set``."""
+    start = F.col("block").cast("long") * BLOCK + F.col("offset")
+    spanned = located.withColumns({"start": start, "end": start + F.col("length") + rules.shingle_words - 1})
+    kept = spanned.select(*_PASSAGE_KEY, "ends", "is_open", "is_citable").schema
 
     def run(batch: pa.RecordBatch) -> tuple:
-        known, offsets = unlisted(batch["known"])
-        places, tokens, _, counts = (column.to_numpy() for column in known.flatten())
-        probes, untried = [], np.ones(len(known), bool)
-        for row, (spans, old) in enumerate(zip(batch["spans"].to_pylist(), batch["probes"].to_pylist())):
-            own, starts = slice(*offsets[row : row + 2]), batch["open"][row].values.to_numpy()
-            if old:
-                untried[own] = (counts[own] > wave) | ~np.isin(tokens[own], old)
-            holders = np.zeros(starts[-1] + rules.min_tokens + rules.margin, np.int64)
-            holders[places[own]] = counts[own] * untried[own]
-            stays = _outside(len(holders), [(span["start"], span["end"]) for span in spans], rules)
-            probes.append(np.unique(tokens[own][_rarest_needed(holders, starts, stays, rules)[places[own]]]))
-        left = lists(known.filter(untried), offsets_of(untried)[offsets])
-        return *batch.drop_columns(["known", "probes"]).columns, left, probes
-
-    pending = pending.select(*_TEXT_KEY, "spans", "open", "known", "probes")
-    return map_batches(pending, run, pending.schema, "known", 1 << 18).where("size(probes) > 0")
-
-
-def _rarest_needed(holders: np.ndarray, starts: np.ndarray, stays: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Mark rare tokens without which no source can cut a word that ``stays`` from the passages at ``starts``.
-
-    Think of a source that has every token with any ``holders``. It loses the rarest of each passage until it fails.
-    """
-    is_shared = holders > 0
-    rarity = np.minimum(holders, 1 << 30) << 32 | np.arange(len(holders))
-    while True:
-        before, shared = offsets_of(is_shared), np.flatnonzero(is_shared)
-        gained = offsets_of(stays & ~_outside(len(holders), _similar_spans(is_shared, rules), rules))
-        starts = starts[before[starts + rules.min_tokens] - before[starts] >= rules.min_shared_tokens]
-        first, last = shared[before[starts]], shared[before[starts + rules.min_tokens] - 1]
-        starts = starts[gained[last + rules.shingle_words] > gained[first]]
-        if not len(starts):
-            return (holders > 0) & ~is_shared
-        is_shared[_least(np.where(is_shared, rarity, np.iinfo(np.int64).max), starts, rules) & 0xFFFFFFFF] = False
-
-
-def _least(values: np.ndarray, starts: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """The least value in each of the shortest passages at the ascending ``starts``."""
-    bounds = np.column_stack([starts, starts + rules.min_tokens]).ravel()
-    return np.minimum.reduceat(np.append(values, values[:1]), bounds)[::2]
-
-
-def _outside(n_tokens: int, spans: list[tuple], rules: PassageRules) -> np.ndarray:
-    """Whether each word lies outside all the ``spans``."""
-    stays = np.ones(n_tokens + rules.shingle_words - 1, bool)
-    for start, end, *_ in spans:
-        stays[start:end] = False
-    return stays
-
-
-def _open_runs(n_tokens: int, seen: np.ndarray, spans: list[tuple], rules: PassageRules) -> np.ndarray:
-    """The starts, within the ``seen`` intervals, of the shortest passages that have a word outside the ``spans``."""
-    starts, before = ranges(seen[::2], seen[1::2] - seen[::2]), offsets_of(_outside(n_tokens, spans, rules))
-    starts = starts[starts + rules.min_tokens <= n_tokens]
-    return starts[before[starts + rules.min_words] > before[starts]]
-
-
-def _verified_spans(own: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> list[tuple[int, int]]:
-    """The ``_similar_spans`` of a text's tokens and those of one source."""
-    if min(len(own), len(theirs)) < rules.min_tokens:
-        return []
-    theirs = np.sort(theirs)
-    return _similar_spans(theirs.take(np.searchsorted(theirs, own), mode="clip") == own, rules)
-
-
-def _similar_spans(is_shared: np.ndarray, rules: PassageRules) -> list[tuple[int, int]]:
-    """The word spans in which every shortest passage shares enough tokens, trimmed to begin and end on shared ones."""
-    before, shared = offsets_of(is_shared), np.flatnonzero(is_shared)
-    similar = before[rules.min_tokens :] - before[: -rules.min_tokens] >= rules.min_shared_tokens
-    first, beyond = np.flatnonzero(np.diff(similar, prepend=False, append=False)).reshape(-1, 2).T
-    starts, ends = shared[before[first]], shared[before[beyond - 1 + rules.min_tokens] - 1] + rules.shingle_words
-    return [(start, end) for start, end in zip(starts.tolist(), ends.tolist()) if end - start >= rules.min_words]
-
-
-def _cut(batch: pa.Array, spans: pa.Array) -> list[dict | None]:
-    """A value of ``_CUT`` for each text that has spans."""
+        tokens = passages.passage_tokens(batch["tokens"], batch["offset"].to_numpy(), batch["length"].to_numpy())
+        return *batch.select(kept.names).columns, lists(*tokens)
+
+    rows = spanned.select(*kept.names, "tokens", "offset", "length")
+    listed = map_batches(rows, run, f"{kept.toNullable().toDDL()}, set array<int>", "tokens")
+    return listed.withColumn("set", F.sort_array(F.array_distinct("set")))
+
+
+def _least_overlap(rules: PassageRules) -> Column:
+    """How many tokens a ``set`` must share with another set of a ``size``."""
+    shared, whole = rules.threshold.as_integer_ratio()
+    return F.expr(f"int(((size(set) + size) * {shared} + {shared + whole - 1}) DIV {shared + whole})")
+
+
+def _probes(open_passages: DataFrame, census: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each open passage and size of source, so many of its rarest tokens that any source must have one of them."""
+    tokens = open_passages.select(*_PASSAGE_KEY, "ends", F.explode("set").alias("token"))
+    known = join_on(tokens, census, ["ends", "token"], "inner").where("earliest < doc_id")
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token", "earliest"))).alias("known")
+    gathered = known.repartition(*_PASSAGE_KEY).groupBy(*_PASSAGE_KEY, "size").agg(by_rarity)
+    rarest = F.slice("known", 1, F.greatest(F.size("known") - _least_overlap(rules) + 1, F.lit(0)))
+    return gathered.join(open_passages, _PASSAGE_KEY).select(*_PASSAGE_KEY, "set", "ends", "size", F.inline(rarest))
+
+
+def _similar_sources(met: DataFrame, sources: DataFrame, rules: PassageRules) -> DataFrame:
+    pairs = met.join(sources.selectExpr("set_id", "set AS theirs"), "set_id")
+    similar = pairs.where(F.size(F.array_intersect("set", "theirs")) >= _least_overlap(rules))
+    return similar.groupBy(*_PASSAGE_KEY).agg(F.min("source").alias("source"))
+
+
+def _cut(batch: pa.Array, spans: pa.Array, min_words: int) -> list[dict | None]:
+    """A value of ``_CUT`` for each text that loses any words."""
     words = folded_words(batch)
     data, offsets = utf8(batch)
     values, span_offsets = unlisted(spans)
@@ -468,18 +321,24 @@ def _cut(batch: pa.Array, spans: pa.Array) -> list[dict | None]:
     for row in np.flatnonzero(np.diff(span_offsets)):
         own_bytes, own_words, own_spans = (slice(*at[row : row + 2]) for at in (offsets, words.offsets, span_offsets))
         edges = (edge[own_words] - offsets[row] for edge in (words.starts, words.ends))
-        cuts[row] = _without(data[own_bytes], *edges, triples[own_spans])
+        if merged := _merged(triples[own_spans], min_words):
+            cuts[row] = _without(data[own_bytes], *edges, merged)
     return cuts
 
 
-def _without(data: np.ndarray, word_starts: np.ndarray, word_ends: np.ndarray, spans: list[tuple]) -> dict:
-    """Cut word spans from a text, each with the white space after it. Spans that touch become one passage."""
+def _merged(spans: list[tuple[int, int, int]], min_words: int) -> list[list[int]]:
+    """The start, end and source of each passage of ``min_words`` or more that touching spans make up."""
     merged: list[list[int]] = []
-    for start, end, source in sorted(spans, key=lambda span: (span[0], -span[1], span[2])):
+    for start, source, end in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end, source])
+    return [passage for passage in merged if passage[1] - passage[0] >= min_words]
+
+
+def _without(data: np.ndarray, word_starts: np.ndarray, word_ends: np.ndarray, merged: list[list[int]]) -> dict:
+    """Cut passages of words from a text, each with the white space after it."""
     characters_before = offsets_of((data & 0xC0) != 0x80)
     stays = np.ones(len(data), bool)
     for start, end, _ in merged:
