@@ -19,7 +19,7 @@ from touchline.operators.core.relational import first_per_key
 
 BATCH_SIZE = 2 << 20
 _SIZE_OF_A_ROW = 128
-_MAX_BITMAP_BITS = 1 << 27
+_MAX_BITMAP_BITS = 1 << 26
 
 
 def doc_id(column: str = "doc_id") -> Column:
@@ -84,19 +84,14 @@ def map_batches(
 def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop most of the rows whose ``doc_id`` is not among the stored ``ids``, so that a join need not move their texts.
 
-    The test is a bitmap of 16 MB at most. It never drops a wanted row, and lets more others through the fuller it is.
+    The test is a bitmap of at most a million 64-bit words, which is broadcast. It never drops a wanted row, and lets
+    more others through the fuller it is.
     """
-    size = min(32 * ids.count(), _MAX_BITMAP_BITS) + 1
-    slots = ids.select(F.pmod("doc_id", F.lit(size)).cast("int").alias("slot"))
-    found = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).toArrow()
-    bitmap = np.zeros(size // 64 + 1, np.int64)
-    bitmap[found[0].to_numpy()] = found[1].to_numpy()
-
-    def narrow(batch: pa.RecordBatch) -> list:
-        word, bit = np.divmod(batch["doc_id"].to_numpy() % size, 64)
-        return batch.filter(bitmap[word] >> bit & 1 == 1).columns
-
-    return map_batches(rows.dropna(subset="doc_id"), narrow, rows.schema)
+    slot = f"pmod(doc_id, {min(32 * ids.count(), _MAX_BITMAP_BITS) + 1})"
+    bits = F.expr(f"bit_or(shiftleft(1L, int({slot} % 64))) AS _bits")
+    bitmap = ids.groupBy(F.expr(f"{slot} DIV 64 AS _word")).agg(bits)
+    is_marked = F.expr(f"_word = {slot} DIV 64 AND getbit(_bits, int({slot} % 64)) = 1")
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
