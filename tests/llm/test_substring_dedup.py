@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm.support import corpus, prose, split_words, words
 from tests.support import assert_same_rows, in_order, values_of
-from touchline.llm import queries, substring_dedup
-from touchline.llm.passages import compact_windows
+from touchline.llm import passages as token_arrays
+from touchline.llm import queries
+from touchline.llm.passages import PassageRules, compact_windows
 from touchline.llm.substring_dedup import drop_repeated_passages, repeated_passages
 
 
@@ -176,7 +177,8 @@ def _words_cut(result, texts):
     }
 
 
-def test_no_false_cut_and_nearly_all_cuts_of_a_search_by_real_jaccard(spark):
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(tile_size=3)], ids=["whole", "in tiles"])
+def test_no_false_cut_and_nearly_all_cuts_of_a_search_by_real_jaccard(spark, rules):
     # The passages and their edits are made up for the test.
     random = Random(5)
 
@@ -187,7 +189,8 @@ def test_no_false_cut_and_nearly_all_cuts_of_a_search_by_real_jaccard(spark):
 
     passages = [words(random, random.randint(50, 220)) for _ in range(30)]
     texts = [f"{prose(random, n % 90)} {edited(random.choice(passages))} {prose(random, n % 7)}" for n in range(400)]
-    expected, cut = _words_cut_by_brute_force(texts), _words_cut(repeated_passages(corpus(spark, enumerate(texts))), texts)
+    expected = _words_cut_by_brute_force(texts)
+    cut = _words_cut(repeated_passages(corpus(spark, enumerate(texts)), rules), texts)
     assert cut <= expected
     assert len(cut) > 0.98 * len(expected) > 20_000
 
@@ -208,20 +211,26 @@ def test_a_loop_is_no_repeat_of_a_text_that_quotes_a_little_of_it(spark):
     assert repeated_passages(corpus(spark, enumerate(texts))).where("n_removed_words > 0").isEmpty()
 
 
-def test_letters_from_one_template_are_not_compared_in_pairs(spark, monkeypatch):
-    random, meetings, compare = Random(7), [], substring_dedup._similar_sources
-    template = words(random, 54)
-    texts = [
-        " ".join(f"name{random.randrange(1500)}" if at in (12, 13, 40) else word for at, word in enumerate(template))
-        for _ in range(1500)
-    ]
-
-    def counting(met, *others):
-        meetings.append(met.count())
-        return compare(met, *others)
-
-    monkeypatch.setattr(substring_dedup, "_similar_sources", counting)
-    cut = _words_cut(repeated_passages(corpus(spark, enumerate([*texts, texts[700]]))), [*texts, texts[700]])
-    assert cut == _words_cut_by_brute_force([*texts, texts[700]])
-    n_passages = (len(template) - 49) * len(texts)
-    assert 0 < sum(meetings) < n_passages
+def test_letters_from_one_template_are_not_compared_in_pairs(monkeypatch):
+    random, rules, n_letters = np.random.default_rng(7), PassageRules(), 2000
+    tokens = np.tile(np.arange(rules.block_tokens, dtype=np.int32), (n_letters, 1))
+    names = random.integers(1, 1000, (n_letters, 3))
+    for slot, at in enumerate((5, 18, 30)):
+        tokens[:, at : at + 5] += 1000 * names[:, [slot]].astype(np.int32)
+    compared, compare = [], token_arrays._are_similar
+    monkeypatch.setattr(token_arrays, "_are_similar", lambda own, *rest: compared.append(len(own)) or compare(own, *rest))
+
+    tokens, doc_ids = np.vstack([tokens, tokens]), np.tile(np.arange(n_letters), 2)
+    is_open = (np.arange(2 * n_letters) < n_letters)[:, None] & (np.arange(token_arrays.BLOCK) == 0)
+    listed = token_arrays.list_passages(tokens, np.full((len(tokens), 1), 46), is_open, is_open[::-1], rules)
+    found, sources = token_arrays.find_sources(tokens, listed, np.zeros_like(doc_ids), doc_ids, rules)
+    differ_in_one_name = np.tril((names[:, None] == names).sum(axis=2) >= 2, -1)
+    assert sorted(listed.line[found]) == list(np.flatnonzero(differ_in_one_name.any(axis=1))) != []
+    assert differ_in_one_name[listed.line[found], sources].all()
+    assert sum(compared) < 5 * n_letters
+
+
+def test_the_smallest_id_with_a_passage_is_its_source(spark):
+    passage = _unique(Random(8), 80)
+    result = repeated_passages(corpus(spark, [(9, passage), (-3, passage), (4, passage)]))
+    assert values_of(result, "doc_id", "passages.source_id") == [(-3, []), (4, [-3]), (9, [-3])]

@@ -81,13 +81,13 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop most of the rows whose ``doc_id`` is not among the stored ``ids``, so that a join need not move their texts.
+def narrowed_to(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Drop most of the rows whose integer ``key`` is not among the stored ``ids``, so that a join need not move them.
 
     The test is a bitmap of at most a million 64-bit words, which is broadcast. It never drops a wanted row, and lets
     more others through the fuller it is.
     """
-    slot = f"pmod(doc_id, {min(32 * ids.count(), _MAX_BITMAP_BITS) + 1})"
+    slot = f"pmod({key}, {min(32 * ids.count(), _MAX_BITMAP_BITS) + 1})"
     bits = F.expr(f"bit_or(shiftleft(1L, int({slot} % 64))) AS _bits")
     bitmap = ids.groupBy(F.expr(f"{slot} DIV 64 AS _word")).agg(bits)
     is_marked = F.expr(f"_word = {slot} DIV 64 AND getbit(_bits, int({slot} % 64)) = 1")

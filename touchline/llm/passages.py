@@ -6,13 +6,15 @@ Passages are handled in blocks of 64 consecutive starts, so that a set of starts
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from touchline.llm.arrays import offsets_of, ranges, utf8
+from touchline.llm.arrays import ODD_MULTIPLIER, factorize, mix, ranges, utf8
 
 BLOCK = 64
+_PASSAGES_AT_ONCE = 4096
 # An odd multiplier that scrambles positions. Ties between equal tokens go by it, which keeps the trees shallow.
 _SCRAMBLE = 0x9E3779B1
 
@@ -24,6 +26,7 @@ class PassageRules:
     The two must begin with the same shingle and end with the same shingle, differ in length by at most ``slack``
     words, and have sets of shingles with a Jaccard ``similarity`` or more. A passage is verified if ``min_matches`` of
     the ``hashes`` find it. They all find an exact repeat, and by default enough find 98% of the least similar ones.
+    A task holds about ``tile_size`` variants of one passage at a time, which changes no cut.
     """
 
     min_words: int = 50
@@ -32,6 +35,7 @@ class PassageRules:
     slack: int = 2
     hashes: int = 6
     min_matches: int = 3
+    tile_size: int = 2048
 
     @property
     def min_tokens(self) -> int:
@@ -53,6 +57,18 @@ class PassageRules:
         return Fraction(self.similarity).limit_denominator(10_000)
 
 
+class Passages(NamedTuple):
+    """Passages in lines of tokens. ``ends`` is the first and last token as one integer, and ``content`` hashes all."""
+
+    line: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    ends: np.ndarray
+    content: np.ndarray
+    is_open: np.ndarray
+    is_citable: np.ndarray
+
+
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_tokens: int) -> tuple[np.ndarray, ...]:
     """The nodes of the Cartesian trees over each text's 32-bit ``hashes`` whose subtrees have ``min_tokens`` or more.
 
@@ -126,23 +142,108 @@ def merged_spans(lengths: np.ndarray, rules: PassageRules) -> tuple[np.ndarray,
     return line[is_first], start[is_first], (reached - origin)[np.roll(is_first, -1)]
 
 
-def passage_ends(blocks: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple[np.ndarray, ...]]:
-    """The passages that may repeat another, at the ``open`` starts, and that may be repeated, at the ``citable`` ones.
+def open_starts(blocks: pa.RecordBatch, rules: PassageRules) -> np.ndarray:
+    """Which starts were ``seen`` before, and are neither ``repeated`` nor between two repeats that touch."""
+    repeated = np.hstack([as_flags(blocks[name]) for name in ("repeated_before", "repeated", "repeated_after")])
+    places, far = np.arange(3 * BLOCK, dtype=np.int32), 3 * BLOCK + rules.min_words
+    previous = np.maximum.accumulate(np.where(repeated, places, -far), axis=1)
+    following = np.minimum.accumulate(np.where(repeated, places, 2 * far)[:, ::-1], axis=1)[:, ::-1]
+    return as_flags(blocks["seen"]) & (following - previous > rules.min_words - rules.slack)[:, BLOCK:-BLOCK]
 
-    For each length, gives their line, start, length, first and last token as one integer, and those two flags.
-    """
-    (tokens, sizes), is_open = token_matrix(blocks["tokens"], rules), as_flags(blocks["open"])
+
+def list_passages(
+    tokens: np.ndarray, sizes: np.ndarray, is_open: np.ndarray, is_citable: np.ndarray, rules: PassageRules
+) -> Passages:
+    """The passages that may be a repeat, at the open starts, and those that may be repeated, at the citable ones."""
+    sums = np.cumsum(np.pad(mix(tokens.astype(np.uint64)), [(0, 0), (1, 0)]), axis=1).view(np.int64)
+    found = []
     for length in rules.lengths:
-        is_citable = as_flags(blocks["citable"]) & (length == rules.min_tokens)
-        line, start = at = np.nonzero((is_open | is_citable) & (np.arange(BLOCK) + length <= sizes))
+        may_be_cited = is_citable & (length == rules.min_tokens)
+        line, start = at = np.nonzero((is_open | may_be_cited) & (np.arange(BLOCK) + length <= sizes))
         ends = np.column_stack([tokens[at], tokens[line, start + length - 1]]).view(np.int64).ravel()
-        yield line, start, np.full_like(line, length), ends, is_open[at], is_citable[at]
+        content = sums[line, start + length] - sums[at]
+        found.append((line, start, np.full_like(line, length), ends, content, is_open[at], may_be_cited[at]))
+    return Passages(*map(np.concatenate, zip(*found)))
 
 
-def passage_tokens(blocks: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of one passage of each block, end to end, and their offsets."""
-    data, offsets = utf8(blocks)
-    return data.view("<i4")[ranges(offsets[:-1] // 4 + starts, lengths)], offsets_of(lengths)
+def find_sources(
+    tokens: np.ndarray, listed: Passages, tiles: np.ndarray, doc_ids: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the open passages that repeat a citable one of an earlier document in their tile, and its id.
+
+    ``tiles`` and ``doc_ids`` are given for each line, and no passage is both open and citable.
+    """
+    group = factorize(listed.ends + tiles[listed.line])[1]
+    has_both = (np.bincount(group, listed.is_open) > 0) & (np.bincount(group, listed.is_citable) > 0)
+    order = np.flatnonzero(has_both[group])
+    # Within a group, all that may be a passage's source then come before it.
+    order = order[np.lexsort([listed.is_citable[order], doc_ids[listed.line[order]], group[order]])]
+    line, start, length, _, content, is_open, _ = (column[order] for column in listed)
+    group, docs = group[order], doc_ids[line]
+
+    # Equal sources count once, and so do the equal open passages of one document.
+    role = mix(np.where(is_open, mix(docs.view(np.uint64)) | 1, 0) + 2 * group.astype(np.uint64))
+    alike = factorize(role + content.view(np.uint64))[1]
+    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(alike), prepend=-1))
+    borders = np.flatnonzero(np.diff(group[firsts])) + 1
+    sources = np.full(len(order), -1)
+    for part in np.split(firsts, borders[np.diff(borders // _PASSAGES_AT_ONCE, prepend=0) > 0]):
+        # A shorter passage is filled up with its last token, which leaves its set as it is.
+        places = start[part, None] + np.minimum(np.arange(max(rules.lengths)), length[part, None] - 1)
+        found = _search(np.sort(tokens[line[part, None], places]), group[part], is_open[part], rules.threshold)
+        sources[part[found >= 0]] = part[found[found >= 0]]
+    sources = sources[firsts[alike]]
+    return order[sources >= 0], docs[sources[sources >= 0]]
+
+
+def _search(sets: np.ndarray, group: np.ndarray, is_open: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each open line of sorted tokens, a similar line before it that is in its group and not open; else -1.
+
+    It meets the holders of its probes in waves that double, and stops at the first wave that has a similar one.
+    """
+    holders, asker, first, count = _probes(sets, group, is_open, threshold)
+    found, reached = np.full(len(sets), len(sets)), 0
+    while len(asker):
+        n_pairs = np.minimum(count, 2 * reached + 1) - reached
+        for part in np.array_split(np.arange(len(asker)), n_pairs.sum() // _PASSAGES_AT_ONCE + 1):
+            own, other = np.repeat(asker[part], n_pairs[part]), holders[ranges(first[part] + reached, n_pairs[part])]
+            similar = (group[own] == group[other]) & _are_similar(sets[own], sets[other], threshold)
+            np.minimum.at(found, own[similar], other[similar])
+        reached = 2 * reached + 1
+        goes_on = (count > reached) & (found[asker] == len(sets))
+        asker, first, count = asker[goes_on], first[goes_on], count[goes_on]
+    return np.where(found < len(sets), found, -1)
+
+
+def _probes(sets: np.ndarray, group: np.ndarray, is_open: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """Pick so many of each open line's rarest tokens that any similar source must have one of them.
+
+    Gives the lines of an inverted index, and for each probe its line and the start and length of its holders there.
+    """
+    is_distinct = np.ones(sets.shape, bool)
+    is_distinct[:, 1:] = sets[:, 1:] != sets[:, :-1]
+    cells, cell_bits, width = np.flatnonzero(is_distinct), sets.size.bit_length(), sets.shape[1]
+    keys = (group.astype(np.uint64)[:, None] << 32 | sets.view(np.uint32)).ravel()[cells] * ODD_MULTIPLIER
+    postings = np.sort(keys >> cell_bits << cell_bits | cells.view(np.uint64))
+    cells = (postings & (1 << cell_bits) - 1).view(np.int64)
+    is_held = np.repeat(~is_open, width)[cells]
+    held_before = np.cumsum(is_held) - is_held
+    is_new_token = np.ones(len(postings), bool)
+    is_new_token[1:] = np.diff(postings >> cell_bits) > 0
+    firsts, counts = np.zeros((2, *sets.shape), np.int64)
+    firsts.ravel()[cells] = starts = np.maximum.accumulate(held_before * is_new_token)
+    counts.ravel()[cells] = held_before - starts
+
+    sizes, group = is_distinct.sum(axis=1), np.cumsum(np.diff(group, prepend=-1) > 0)
+    smallest = np.full(len(sets) + 1, width)
+    np.minimum.at(smallest, group[~is_open], sizes[~is_open])
+    shared, whole = threshold.as_integer_ratio()
+    needed = np.maximum(-(-(sizes + smallest[group]) * shared // (shared + whole)), -(-sizes * shared // whole))
+    n_probes = np.count_nonzero(counts, axis=1) - needed + 1
+    asking = np.flatnonzero(is_open & (n_probes > 0))
+    by_rarity = np.argsort(np.where(counts[asking] > 0, counts[asking], len(postings)), kind="stable")
+    probes = np.repeat(asking, n_probes[asking]), by_rarity[np.arange(width) < n_probes[asking, None]]
+    return cells[is_held] // width, probes[0], firsts[probes], counts[probes]
 
 
 def _taken(matrix: np.ndarray, lines: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:

@@ -43,12 +43,10 @@ from touchline.sources.scratch import Workspace, materialize, workspace
 
 _TEXT_KEY = ["doc_id", "text_hash"]
 _BLOCK_KEY = [*_TEXT_KEY, "block"]
-_PASSAGE_KEY = [*_TEXT_KEY, "start", "end"]
-_PROBE_KEY = ["ends", "size", "token"]
+_ROLES = ["open", "citable"]
+_LOCATION = "doc_id long, text_hash long, block int, offset int, length int"
 _SPANS = "array<struct<start: long, end: long>>"
 _CUT = "text string, n_removed_words long, passages array<struct<start: long, end: long, source_id: long>>"
-# A token meets about this many of its holders in the first wave, and this many times more in each further one.
-_WAVE_GROWTH = 16
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -228,86 +226,88 @@ def _verify(pairs: DataFrame, blocks: DataFrame, rules: PassageRules) -> DataFra
 
 
 def _unsettled(blocks: DataFrame, verified: DataFrame) -> DataFrame:
-    """The blocks with starts that are still ``open``, or ``citable``: shared, and no copy of an earlier passage."""
-    settled = verified.groupBy(*_BLOCK_KEY).agg(F.bit_or("repeated").alias("repeated"), F.bit_or("exact").alias("exact"))
-    starts = "seen & ~coalesce(repeated, 0) AS open", "shared & ~coalesce(exact, 0) AS citable"
-    return blocks.join(settled, _BLOCK_KEY, "left").selectExpr(*_BLOCK_KEY, "tokens", *starts).where("open | citable <> 0")
+    """The blocks with starts that may be open, or are ``citable``: shared, and no copy of an earlier passage."""
+    told = verified.selectExpr("*", "explode(array(-1, 0, 1)) AS side").withColumn("block", F.expr("block - side"))
+    settled = told.groupBy(*_BLOCK_KEY).agg(
+        F.expr("bit_or(IF(side = 0, exact, 0)) AS exact"),
+        F.expr("bit_or(IF(side < 0, repeated, 0)) AS repeated_before"),
+        F.expr("bit_or(IF(side = 0, repeated, 0)) AS repeated"),
+        F.expr("bit_or(IF(side > 0, repeated, 0)) AS repeated_after"),
+    )
+    judged = blocks.join(settled, _BLOCK_KEY, "left").fillna(0).withColumn("citable", F.expr("shared & ~exact"))
+    return judged.where("seen & ~repeated | citable <> 0").drop("shared", "exact")
 
 
 def _search_all_holders(blocks: DataFrame, rules: PassageRules, work: Workspace) -> Iterator[DataFrame]:
-    """``(doc_id, text_hash, start, end, source)`` for each open passage that repeats any citable one, wave by wave."""
+    """``(doc_id, text_hash, start, end, source)`` for each open passage that repeats any citable one, in parts."""
     located = _located_passages(blocks, rules)
-    first, last = F.expr("min(IF(is_citable, doc_id, NULL))"), F.expr("max(IF(is_open, doc_id, NULL))")
-    disputed = work.store(located.groupBy("ends").agg((first < last).alias("disputed")).where("disputed").select("ends"))
+    disputed = work.store(_disputed_ends(located))
     if disputed.isEmpty():
         return
-    rivals = work.store(_with_sets(located.join(disputed, "ends").join(blocks, _BLOCK_KEY), rules))
-    sources = rivals.where("is_citable").groupBy("ends", "set").agg(F.min("doc_id").alias("source"))
-    sources = work.store(sources.withColumn("set_id", F.xxhash64("ends", "set")))
-    postings = sources.select("ends", F.size("set").alias("size"), F.explode("set").alias("token"), "source", "set_id")
-    census = postings.groupBy(*_PROBE_KEY).agg(F.count("*").alias("holders"), F.min("source").alias("earliest"))
-    probes = work.store(_probes(rivals.where("is_open"), census, rules))
-
-    # A token's earliest holder comes first and the others in the order of a hash, which needs no sort of a common one.
-    turn = "IF(source = earliest, 1, greatest((set_id / pow(2, 64) + 0.5) * holders, 1))"
-    probed = join_on(postings, probes.select(*_PROBE_KEY, "holders", "earliest").distinct(), _PROBE_KEY, "inner")
-    queue = work.store(probed.selectExpr(*_PROBE_KEY, "source", "set_id", f"{turn} AS turn"))
-    reached = 1
-    while not probes.isEmpty():
-        wave = queue.where((F.col("turn") >= reached) & (F.col("turn") < reached * _WAVE_GROWTH))
-        found = work.store(_similar_sources(probes.join(wave, _PROBE_KEY).where("source < doc_id"), sources, rules))
-        yield found
-        reached *= _WAVE_GROWTH
-        untried = probes.where(F.col("holders") >= reached).join(found, _PASSAGE_KEY, "left_anti")
-        tried, probes = probes, work.store(untried)
-        work.drop(tried)
+    rivals = work.store(narrowed_to(located, disputed, "ends").join(disputed, "ends"))
+    firsts = rivals.where("is_citable").groupBy("ends", "content").agg(F.min("doc_id").alias("source"))
+    rivals = work.replace(rivals, join_on(rivals, firsts, ["ends", "content"]))
+    is_copy = F.expr("coalesce(source < doc_id, false)")
+    similar = _search_tiles(_tiles(rivals.where(~is_copy), blocks, rules, work), rules)
+
+    start = F.col("block").cast("long") * BLOCK + F.col("offset")
+    end = start + F.col("length") + rules.shingle_words - 1
+    for repeats in (rivals.where(is_copy & F.col("is_open")), similar):
+        yield repeats.select(*_TEXT_KEY, start.alias("start"), end.alias("end"), "source")
 
 
 def _located_passages(blocks: DataFrame, rules: PassageRules) -> DataFrame:
     def run(batch: pa.RecordBatch) -> tuple:
-        line, *columns = map(np.concatenate, zip(*passages.passage_ends(batch, rules)))
+        starts = passages.open_starts(batch, rules), passages.as_flags(batch["citable"])
+        line, *columns = passages.list_passages(*passages.token_matrix(batch["tokens"], rules), *starts, rules)
         return *batch.select(_BLOCK_KEY).take(line).columns, *columns
 
-    schema = """doc_id long, text_hash long, block int, offset int, length int, ends long, is_open boolean,
-        is_citable boolean"""
-    return map_batches(blocks, run, schema, "tokens", 1 << 19)
-
+    schema = f"{_LOCATION}, ends long, content long, is_open boolean, is_citable boolean"
+    return map_batches(blocks, run, schema, "tokens", 1 << 18)
 
-def _with_sets(located: DataFrame, rules: PassageRules) -> DataFrame:
-    """The passages with their ``start`` and ``end`` in words, and their distinct tokens as a sorted ``set``."""
-    start = F.col("block").cast("long") * BLOCK + F.col("offset")
-    spanned = located.withColumns({"start": start, "end": start + F.col("length") + rules.shingle_words - 1})
-    kept = spanned.select(*_PASSAGE_KEY, "ends", "is_open", "is_citable").schema
 
-    def run(batch: pa.RecordBatch) -> tuple:
-        tokens = passages.passage_tokens(batch["tokens"], batch["offset"].to_numpy(), batch["length"].to_numpy())
-        return *batch.select(kept.names).columns, lists(*tokens)
+def _disputed_ends(located: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``ends`` that an open passage has in common with a citable one of an earlier document."""
+    is_disputed = F.expr("min(IF(is_citable, doc_id, NULL)) < max(IF(is_open, doc_id, NULL)) AS is_disputed")
+    return located.groupBy("ends").agg(is_disputed, *aggregates).where("is_disputed").drop("is_disputed")
 
-    rows = spanned.select(*kept.names, "tokens", "offset", "length")
-    listed = map_batches(rows, run, f"{kept.toNullable().toDDL()}, set array<int>", "tokens")
-    return listed.withColumn("set", F.sort_array(F.array_distinct("set")))
 
+def _tiles(rivals: DataFrame, blocks: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
+    """Bring the blocks of rival passages together, as the ``members`` of a row.
 
-def _least_overlap(rules: PassageRules) -> Column:
-    """How many tokens a ``set`` must share with another set of a ``size``."""
-    shared, whole = rules.threshold.as_integer_ratio()
-    return F.expr(f"int(((size(set) + size) * {shared} + {shared + whole - 1}) DIV {shared + whole})")
+    Passages with the same ends meet at the block of the earliest. Neighbouring passages mostly have the same such
+    ``home``, so a block travels about twice. A crowded home is hashed into parts, and every two parts are a tile.
+    """
+    home = F.min_by(F.xxhash64("doc_id", "block"), F.expr("IF(is_citable, doc_id, NULL)")).alias("home")
+    starts = [F.expr(f"bit_or(IF(is_{role}, shiftleft(1L, offset), 0)) AS {role}") for role in _ROLES]
+    members = join_on(rivals, _disputed_ends(rivals, home), ["ends"], "inner").groupBy("home", *_BLOCK_KEY).agg(*starts)
+    members = work.store(members)
+    n_parts = [F.expr(f"ceil(count_if({role} <> 0) / {rules.tile_size}) AS {role}_part") for role in _ROLES]
+    members = join_on(members, members.groupBy("home").agg(*n_parts), ["home"], "inner")
 
+    def seated(role: str, other: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64(*_BLOCK_KEY), f"{role}_part")
+        hashed = members.where(f"{role} <> 0").withColumns({f"{role}_part": own_part, other: F.lit(0).cast("long")})
+        return hashed.withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}_part - 1))"))
 
-def _probes(open_passages: DataFrame, census: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each open passage and size of source, so many of its rarest tokens that any source must have one of them."""
-    tokens = open_passages.select(*_PASSAGE_KEY, "ends", F.explode("set").alias("token"))
-    known = join_on(tokens, census, ["ends", "token"], "inner").where("earliest < doc_id")
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token", "earliest"))).alias("known")
-    gathered = known.repartition(*_PASSAGE_KEY).groupBy(*_PASSAGE_KEY, "size").agg(by_rarity)
-    rarest = F.slice("known", 1, F.greatest(F.size("known") - _least_overlap(rules) + 1, F.lit(0)))
-    return gathered.join(open_passages, _PASSAGE_KEY).select(*_PASSAGE_KEY, "set", "ends", "size", F.inline(rarest))
+    seats = seated(*_ROLES).union(seated(*reversed(_ROLES))).join(blocks.select(*_BLOCK_KEY, "tokens"), _BLOCK_KEY)
+    tile = ["home", *(f"{role}_part" for role in _ROLES)]
+    gathered = F.collect_list(F.struct(*_BLOCK_KEY, *_ROLES, "tokens")).alias("members")
+    return seats.repartition(*tile).groupBy(*tile).agg(gathered).select("members")
 
 
-def _similar_sources(met: DataFrame, sources: DataFrame, rules: PassageRules) -> DataFrame:
-    pairs = met.join(sources.selectExpr("set_id", "set AS theirs"), "set_id")
-    similar = pairs.where(F.size(F.array_intersect("set", "theirs")) >= _least_overlap(rules))
-    return similar.groupBy(*_PASSAGE_KEY).agg(F.min("source").alias("source"))
+def _search_tiles(tiles: DataFrame, rules: PassageRules) -> DataFrame:
+    def run(batch: pa.RecordBatch) -> tuple:
+        members, offsets = unlisted(batch["members"])
+        tokens, sizes = passages.token_matrix(members.field("tokens"), rules)
+        starts = (passages.as_flags(members.field(role)) for role in _ROLES)
+        listed = passages.list_passages(tokens, sizes, *starts, rules)
+        doc_ids = members.field("doc_id").to_numpy()
+        found, sources = passages.find_sources(tokens, listed, owners(offsets), doc_ids, rules)
+        keys = (members.field(name).take(listed.line[found]) for name in _BLOCK_KEY)
+        return *keys, listed.start[found], listed.length[found], sources
+
+    return map_batches(tiles, run, f"{_LOCATION}, source long", "members", 1 << 13)
 
 
 def _cut(batch: pa.Array, spans: pa.Array, min_words: int) -> list[dict | None]:
