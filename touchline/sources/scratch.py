@@ -78,6 +78,17 @@ class Workspace:
         for table in tables:
             StoragePath(self._spark, self._paths.pop(table)).remove()
 
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next pass of an iteration, and then remove the ``table`` that it was made from."""
+        following = self.store(rows)
+        self.drop(table)
+        return following
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlast the workspace, as if it had been materialized."""
+        del self._paths[table]
+        return table
+
     def __enter__(self) -> Self:
         return self
 
