@@ -118,6 +118,31 @@ def run_all(calls: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[pa
         return {name: pool.submit(lambda call: call().toArrow(), call) for name, call in calls.items()}
 
 
+def executed_nodes(rows: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run a query, and give the name and the metrics of every node of the plan that it ended up with."""
+    rows.collect()
+    pending, found = [rows._jdf.queryExecution().executedPlan()], []
+    as_java = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        found.append((name, {key: metric.value() for key, metric in as_java(node.metrics()).items()}))
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        else:
+            pending.extend([node.plan()] if name.endswith("QueryStage") else as_java(node.children()))
+    return found
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a query's Parquet scans had to decode, after all that they could skip."""
+    return sum(metrics["numOutputRows"] for name, metrics in executed_nodes(rows) if name.startswith("Scan parquet"))
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    return sum(metrics["shuffleRecordsWritten"] for name, metrics in executed_nodes(rows) if name == "Exchange")
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows, repeats included, in any order."""
     got, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

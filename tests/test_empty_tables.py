@@ -10,7 +10,7 @@ from touchline.queries import NAMED_QUERIES
 from touchline.sources.tables import INPUT_SCHEMAS
 
 # Reports have a fixed number of rows. Everything else has none.
-FIXED_ROWS = {"quality_report": 23, "quality_gate": 1, "publish_tables": 15, "serving_summary": 1}
+FIXED_ROWS = {"quality_report": 23, "quality_gate": 1, "publish_tables": 15, "serving_summary": 1, "release_switch": 45}
 
 
 @pytest.fixture(scope="module")

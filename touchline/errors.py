@@ -17,6 +17,10 @@ class OutputNotReady(TouchlineError):
     """An output was read before a job had finished writing or publishing it."""
 
 
+class ReleaseConflict(TouchlineError):
+    """Something else has taken the number or a name that a release was to get."""
+
+
 class TaskOrderError(TouchlineError):
     """A workflow task was started before the one it builds on had completed."""
 

@@ -19,14 +19,30 @@ _HEADLINE_TABLES = {
     "match_events": "fact_match_event",
 }
 SUMMARIZED_TABLES = (*_HEADLINE_TABLES.values(), "state_group_standings", "quality_report")
+_KEY_PREFIX = "_filter_"
+
+
+def filter_key(name: str) -> str:
+    """The column in which a stored table may keep the values of ``name`` as filters compare them."""
+    return _KEY_PREFIX + name
+
+
+def with_filter_keys(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.withColumns({filter_key(name): comparable(name) for name in names}) if names else rows
+
+
+def without_filter_keys(rows: DataFrame) -> DataFrame:
+    keys = [name for name in rows.columns if name.startswith(_KEY_PREFIX)]
+    return rows.drop(*keys) if keys else rows
 
 
 def filtered(rows: DataFrame, **filters: FilterValue) -> DataFrame:
     """Keep the rows that equal every filter. Unset and blank filters, and unknown columns, are skipped.
 
     Padding is ignored and ``2024.0`` equals ``2024``, as values from forms and CSV files often look like that. For an
-    integer column only the filter is normalized, so that the comparison still reaches the Parquet scan. For a text
-    column the scan gets a looser test: whatever equals the filter also contains it, apart from a minus sign.
+    integer column, or one that has a ``filter_key``, only the filter is normalized, so that the Parquet scan gets a
+    plain equality. For any other the scan gets a looser test: whatever equals the filter also contains it, apart from
+    a minus sign. The result has no filter keys.
     """
     types = dict(rows.dtypes)
     for name, value in filters.items():
@@ -35,10 +51,12 @@ def filtered(rows: DataFrame, **filters: FilterValue) -> DataFrame:
         wanted = comparable(F.lit(str(value)))
         if types[name] in ("int", "bigint"):
             rows = rows.where(F.col(name) == wanted.try_cast(types[name]))
+        elif filter_key(name) in types:
+            rows = rows.where(F.col(filter_key(name)) == wanted)
         else:
             text = F.col(name).cast("string")
             rows = rows.where(text.contains(F.ltrim(wanted, F.lit("-"))) & (comparable(text) == wanted))
-    return rows
+    return without_filter_keys(rows)
 
 
 def _newest_first() -> list[Column]:
@@ -79,7 +97,7 @@ def team_listing(performance: DataFrame, teams: DataFrame, **filters: FilterValu
     key, metadata = ["team_id", "team_name"], ["confederation", "country_code", "source_name"]
     return (
         join_on(team_leaderboard(performance, **filters), teams.select(*key, *metadata), key, nulls_match=True)
-        .select(*performance.columns, *metadata, "leaderboard_place")
+        .select(*without_filter_keys(performance).columns, *metadata, "leaderboard_place")
         .orderBy(F.desc("competition_year"), *_leaderboard_order(), "tournament_id")
     )
 

@@ -1,4 +1,4 @@
-"""What an application or a dashboard calls: the serving queries, bound to a build's or a catalog's tables."""
+"""What an application or a dashboard calls: the serving queries, bound to a build's or a release's tables."""
 
 from collections.abc import Sequence
 
@@ -6,71 +6,85 @@ from pyspark.sql import DataFrame
 
 from touchline.errors import OutputNotReady
 from touchline.operators import serving
+from touchline.operators.model.standings import TOURNAMENT_KEY
 from touchline.operators.quality.report import listed_checks
 from touchline.operators.serving import FilterValue
 from touchline.sources.catalog import TABLE_LAYERS, Catalog
 from touchline.sources.outputs import OutputFolder
+from touchline.sources.releases import Release, ReleaseStore
 
 FILTER_COLUMNS = ("group_id", "status", "source_name", "home_team_id", "away_team_id")
 
 
 class Lookups:
-    """Each method reads only stored tables, and raises ``OutputNotReady`` if one of them is missing."""
+    """Each method reads only stored tables, and raises ``OutputNotReady`` if one of them is missing.
 
-    def __init__(self, tables: OutputFolder | Catalog):
-        self._read = tables.read
+    Given a catalog or a store of releases, each call answers from the one release that is current at that moment.
+    """
+
+    def __init__(self, tables: OutputFolder | Catalog | ReleaseStore | Release):
+        self._tables = tables
 
     def is_ready(self) -> bool:
         """Whether every output can be read."""
         try:
-            for name in TABLE_LAYERS:
-                self._read(name)
+            self._read(*TABLE_LAYERS)
         except OutputNotReady:
             return False
         return True
 
     def summary(self) -> DataFrame:
-        return serving.build_summary({name: self._read(name) for name in serving.SUMMARIZED_TABLES})
+        return serving.build_summary(dict(zip(serving.SUMMARIZED_TABLES, self._read(*serving.SUMMARIZED_TABLES))))
 
     def tournaments(self) -> DataFrame:
-        return serving.tournament_catalog(self._read("fact_match"))
+        return serving.tournament_catalog(*self._read("fact_match"))
 
     def tournament_options(self) -> DataFrame:
-        return serving.tournament_options(self._read("fact_match"))
+        return serving.tournament_options(*self._read("fact_match"))
 
     def overview(self, **filters: FilterValue) -> DataFrame:
-        overview = serving.tournament_overview(self._read("mart_match_center"), self._read("mart_group_standings"))
+        tables, tournament = self._tables.current(), {name: filters.pop(name, None) for name in TOURNAMENT_KEY}
+        marts = map(tables.read_for_filtering, ("mart_match_center", "mart_group_standings"))
+        overview = serving.tournament_overview(*(serving.filtered(mart, **tournament) for mart in marts))
         return serving.filtered(overview, **filters)
 
     def matches_by_status(self, **filters: FilterValue) -> DataFrame:
-        return serving.matches_by_status(serving.filtered(self._read("mart_match_center"), **filters))
+        return serving.matches_by_status(serving.filtered(self._filterable("mart_match_center"), **filters))
 
     def filter_options(self, columns: Sequence[str] = FILTER_COLUMNS, **filters: FilterValue) -> DataFrame:
-        return serving.filter_options(serving.filtered(self._read("mart_match_center"), **filters), columns)
+        return serving.filter_options(serving.filtered(self._filterable("mart_match_center"), **filters), columns)
 
     def standings(self, **filters: FilterValue) -> DataFrame:
-        return serving.standings_listing(self._read("mart_group_standings"), **filters)
+        return serving.standings_listing(self._filterable("mart_group_standings"), **filters)
 
     def qualification(self, **filters: FilterValue) -> DataFrame:
-        return serving.filtered(self._read("state_qualification_status"), **filters)
+        return serving.filtered(self._filterable("state_qualification_status"), **filters)
 
     def matches(self, team_id: str | None = None, **filters: FilterValue) -> DataFrame:
-        return serving.match_listing(self._read("mart_match_center"), team_id, **filters)
+        return serving.match_listing(self._filterable("mart_match_center"), team_id, **filters)
 
     def match(self, match_id: str) -> DataFrame:
-        return serving.match_detail(self._read("mart_match_center"), match_id)
+        return serving.match_detail(*self._read("mart_match_center"), match_id)
 
     def teams(self, **filters: FilterValue) -> DataFrame:
-        return serving.team_listing(self._read("mart_team_performance"), self._read("dim_team"), **filters)
+        tables = self._tables.current()
+        performance = tables.read_for_filtering("mart_team_performance")
+        return serving.team_listing(performance, tables.read("dim_team"), **filters)
 
     def leaderboard(self, **filters: FilterValue) -> DataFrame:
-        return serving.team_leaderboard(self._read("mart_team_performance"), **filters)
+        return serving.team_leaderboard(self._filterable("mart_team_performance"), **filters)
 
     def team(self, team_id: str) -> DataFrame:
-        return serving.team_detail(*map(self._read, ("dim_team", "mart_team_performance", "fact_match")), team_id)
+        return serving.team_detail(*self._read("dim_team", "mart_team_performance", "fact_match"), team_id)
 
     def sources(self) -> DataFrame:
-        return self._read("source_contribution_report").orderBy("source_name")
+        return self._tables.current().read("source_contribution_report").orderBy("source_name")
 
     def quality(self) -> DataFrame:
-        return listed_checks(self._read("quality_report"))
+        return listed_checks(*self._read("quality_report"))
+
+    def _read(self, *names: str) -> list[DataFrame]:
+        return list(map(self._tables.current().read, names))
+
+    def _filterable(self, name: str) -> DataFrame:
+        return self._tables.current().read_for_filtering(name)

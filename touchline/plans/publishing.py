@@ -1,7 +1,5 @@
 """Publishing a build to the catalog, with or without the quality gate."""
 
-from contextlib import nullcontext
-from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -10,9 +8,9 @@ from pyspark.sql import functions as F
 from touchline.config import CatalogLayout
 from touchline.errors import QualityGateError
 from touchline.operators.quality.report import listed_checks
-from touchline.plans.concurrency import run_together
-from touchline.sources.catalog import TABLE_LAYERS, Catalog
+from touchline.sources.catalog import TABLE_LAYERS, VIEWS, Catalog
 from touchline.sources.outputs import OutputFolder
+from touchline.sources.releases import OVERWRITE, Record
 
 _ROW_COUNTS = {
     "event_log_rows": "event_log",
@@ -30,17 +28,25 @@ def private_layout(outputs: OutputFolder) -> CatalogLayout:
     return CatalogLayout(schema_prefix=f"touchline_{owner}_", location=outputs.path("published"))
 
 
-def publish(outputs: OutputFolder, catalog: Catalog, mode: str = "overwrite") -> None:
-    """Copy the twelve outputs of a build into the catalog and define the views, whatever the checks say.
+def stage(outputs: OutputFolder, catalog: Catalog, mode: str = OVERWRITE) -> Record:
+    """Copy the twelve outputs of a build as the next release, without making it current. ``publish`` finishes it."""
+    return catalog.releases.stage(outputs, list(TABLE_LAYERS), VIEWS, mode)
 
-    Nothing is touched unless all twelve are ready. They are copies, so the next build cannot disturb readers. They
-    replace the earlier tables only once all are written. In the mode ``append`` each is added to its table instead.
+
+def publish(outputs: OutputFolder, catalog: Catalog, mode: str = OVERWRITE) -> None:
+    """Make the twelve outputs of a build and the three views the current release, whatever the checks say.
+
+    Nothing is touched unless all twelve are ready. They are copies, so the next build cannot disturb readers. In the
+    mode ``append`` each is added to its table. Wherever a publish stops, running it again finishes it.
     """
-    tables = {name: outputs.read(name) for name in TABLE_LAYERS}
-    catalog.create_schemas()
-    with nullcontext("") if mode == "append" else catalog.release() as suffix:
-        run_together(outputs.spark, *[partial(catalog.write, name, rows, suffix) for name, rows in tables.items()])
-    catalog.create_views()
+    catalog.releases.switch(stage(outputs, catalog, mode))
+    catalog.register()
+
+
+def restore(catalog: Catalog, release_no: int) -> None:
+    """Undo a bad publish by making an earlier release's tables current again."""
+    catalog.releases.restore(release_no)
+    catalog.register()
 
 
 def publish_if_passed(outputs: OutputFolder, catalog: Catalog) -> DataFrame:

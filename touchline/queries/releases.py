@@ -3,14 +3,22 @@
 Without a ``layout`` they publish to schemas of their own, and so never replace anyone's tables.
 """
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.config import DEFAULT_RULES, CatalogLayout, Rules
+from touchline.config import DEFAULT_RULES, Batch, CatalogLayout, Rules
+from touchline.operators.core.relational import union_all
 from touchline.plans import publishing, stages
+from touchline.plans.concurrency import run_together
 from touchline.plans.lookups import Lookups
-from touchline.sources.catalog import Catalog
+from touchline.sources.catalog import Catalog, count_objects
 from touchline.sources.outputs import OutputFolder
-from touchline.sources.tables import read_table
+from touchline.sources.releases import ReleaseStore
+from touchline.sources.scratch import materialize
+from touchline.sources.tables import read_table, read_tables
 
 
 def _build(
@@ -57,3 +65,34 @@ def serving_summary(
     outputs, catalog = _build(spark, data_dir, output_dir, rules, layout)
     publishing.publish(outputs, catalog)
     return Lookups(catalog).summary().drop("finished_group_stage_matches_used")
+
+
+def release_switch(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    cutoff: datetime = datetime(2025, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """A drill of an interrupted publish, in a new location: what a fresh reader finds after each of three phases.
+
+    Phase 1 publishes the build as of ``cutoff``. Phase 2 stores the build of the whole log, but stops short of the
+    switch. Phase 3 runs that publish again to its end. Run it to try out a new kind of storage.
+    """
+    root = OutputFolder(spark, output_dir).path(f"drill-{Batch.now().stamp}")
+    log, runs = read_tables(spark, data_dir, "event_log", "ingestion_runs")
+    as_of_cutoff = {
+        "event_log": log.where(F.col("ingestion_timestamp") < cutoff),
+        "ingestion_runs": runs.where(F.col("started_at") < cutoff),
+    }
+    earlier = OutputFolder(spark, f"{root}/earlier", as_of_cutoff)
+    later = OutputFolder(spark, f"{root}/later", {"event_log": log, "ingestion_runs": runs})
+    run_together(spark, *[partial(stages.build_from_log, build, rules) for build in (earlier, later)])
+
+    layout, seen = publishing.private_layout(OutputFolder(spark, root)), []
+    for step, build in ((publishing.publish, earlier), (publishing.stage, later), (publishing.publish, later)):
+        step(build, Catalog(spark, layout))
+        release = ReleaseStore(spark, layout.location).current()
+        phase, number = F.lit(len(seen) + 1).alias("phase"), F.lit(release.record.number).alias("release_no")
+        seen.append(materialize(count_objects(release.read).select(phase, "object_name", number, "row_count")))
+    return union_all(seen)

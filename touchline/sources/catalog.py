@@ -1,17 +1,21 @@
-"""The published outputs, as tables and views of a Spark catalog."""
+"""The published outputs, under stable names in a Spark catalog.
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from uuid import uuid4
+Each release has catalog tables of its own, whose names end in its number. The name that readers use is a view of the
+current one, and is repointed in a single step, so it is never absent and can change its columns. The names move one
+after another. A reader that needs several tables of one release takes them from ``Catalog.current()``.
+"""
+
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from touchline.config import Batch, CatalogLayout
-from touchline.errors import OutputNotReady
+from touchline.config import CatalogLayout
+from touchline.errors import OutputNotReady, ReleaseConflict
 from touchline.functions.text import quoted
 from touchline.operators.core.relational import union_all
-from touchline.sources.filesystem import StoragePath
+from touchline.sources.releases import Part, Record, Release, ReleaseStore, View
 
 # The layer of each published table and view. Every layer is a schema.
 TABLE_LAYERS = {
@@ -35,105 +39,113 @@ VIEW_LAYERS = {
 }
 _LAYERS = TABLE_LAYERS | VIEW_LAYERS
 
-_VIEW_QUERIES = {
-    "latest_quality_status": "SELECT status, summary, row_counts FROM {quality_report}",
-    "source_contribution_summary": "SELECT * FROM {source_contribution_report}",
-    "tournament_summary": """
-        SELECT tournament_id, competition_year, count(*) AS standings_rows,
-               count(DISTINCT group_id) AS groups_generated, count(DISTINCT team_id) AS teams_in_state
-        FROM {state_group_standings} GROUP BY ALL
-    """,
+VIEWS = {
+    "latest_quality_status": View("quality_report", "SELECT status, summary, row_counts FROM {table}"),
+    "source_contribution_summary": View("source_contribution_report", "SELECT * FROM {table}"),
+    "tournament_summary": View(
+        "state_group_standings",
+        """SELECT tournament_id, competition_year, count(*) AS standings_rows,
+                  count(DISTINCT group_id) AS groups_generated, count(DISTINCT team_id) AS teams_in_state
+           FROM {table} GROUP BY ALL""",
+    ),
 }
 
 
+def count_objects(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Every published table and view, with the number of rows that reading it by name gives."""
+    return union_all(
+        read(name).agg(
+            F.lit(name).alias("object_name"),
+            F.lit(layer).alias("layer"),
+            F.lit("view" if name in VIEW_LAYERS else "table").alias("object_type"),
+            F.count("*").alias("row_count"),
+        )
+        for name, layer in _LAYERS.items()
+    )
+
+
 class Catalog:
-    """Reads and writes published objects by their plain names, whatever the layout calls them."""
+    """Names the current release as the layout says. Without a location, releases are kept in Spark's warehouse."""
 
     def __init__(self, spark: SparkSession, layout: CatalogLayout):
         self.spark = spark
         self._layout = layout
+        owner = "-".join(filter(None, ("touchline", layout.catalog, layout.schema("marts"))))
+        location = layout.location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{owner}"
+        self.releases = ReleaseStore(spark, location, layout.table_format)
 
     def full_name(self, name: str, suffix: str = "") -> str:
         return f"{self._schema_name(_LAYERS[name])}.{_identifier(self._layout.table(name) + suffix)}"
 
-    def _schema_name(self, layer: str) -> str:
-        return ".".join(_identifier(part) for part in (self._layout.catalog, self._layout.schema(layer)) if part)
+    def current(self) -> Release:
+        """The current release, straight from its location. This works in a process whose catalog is empty."""
+        return self.releases.current()
 
-    def create_schemas(self) -> None:
+    def register(self) -> None:
+        """Point every name at the current release. It is safe to repeat, and fills the catalog of a new process."""
+        release = self.current()
         for layer in dict.fromkeys(_LAYERS.values()):
-            location = f" LOCATION {quoted(self._location(layer))}" if self._layout.location else ""
+            folder = quoted(f"{self.releases.location}/schemas/{self._layout.schema(layer)}")
+            location = f" LOCATION {folder}" if self._layout.location else ""
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_name(layer)}{location}")
-
-    def create_views(self) -> None:
-        tables = {name: self.full_name(name) for name in TABLE_LAYERS}
-        for name, query in _VIEW_QUERIES.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query.format(**tables)}")
-
-    @contextmanager
-    def release(self) -> Iterator[str]:
-        """Give a suffix under which to ``write`` all tables, and when the block ends give them their real names.
-
-        Readers see the earlier release until then, and go on seeing it if anything fails. The switch only renames.
-        """
-        suffix = f"_{Batch.now().stamp}_{uuid4().hex[:8]}"
-        replaced = f"{suffix}_replaced"
-        with ExitStack() as undo:
-            undo.callback(self._discard, suffix)
-            yield suffix
-            for name in TABLE_LAYERS:
-                if self.spark.catalog.tableExists(self.full_name(name)):
-                    self._rename(name, "", replaced)
-                    undo.callback(self._rename, name, replaced, "")
-                self._rename(name, suffix, "")
-                undo.callback(self._rename, name, "", suffix)
-            undo.pop_all()
-        self._drop_tables(replaced)
-
-    def write(self, name: str, rows: DataFrame, suffix: str = "") -> None:
-        """Add rows to a table, which is created if it is absent."""
-        full_name, writer = self.full_name(name, suffix), rows.write.format(self._layout.table_format).mode("append")
-        if self._layout.location and not self.spark.catalog.tableExists(full_name):
-            writer = writer.option("path", self._folder(name, suffix))
-        writer.saveAsTable(full_name)
-
-    def _rename(self, name: str, old_suffix: str, new_suffix: str) -> None:
-        parts = self._layout.schema(_LAYERS[name]), self._layout.table(name) + new_suffix
-        self.spark.sql(f"ALTER TABLE {self.full_name(name, old_suffix)} RENAME TO {'.'.join(map(_identifier, parts))}")
-
-    def _drop_tables(self, suffix: str) -> None:
-        for name in TABLE_LAYERS:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name, suffix)}")
-
-    def _discard(self, suffix: str) -> None:
-        """Remove what a release had written before it failed."""
-        self._drop_tables(suffix)
-        if self._layout.location:
-            for name in TABLE_LAYERS:
-                StoragePath(self.spark, self._folder(name, suffix)).remove()
-
-    def _folder(self, name: str, suffix: str) -> str:
-        return f"{self._location(_LAYERS[name])}/{self._layout.table(name)}{suffix}"
-
-    def _location(self, layer: str) -> str:
-        return StoragePath(self.spark, f"{self._layout.location}/{self._layout.schema(layer)}").qualified()
+        queries = {}
+        for name, parts in release.record.tables.items():
+            columns = release.read(name).columns
+            queries[name] = " UNION ALL ".join(self._selection(part, columns) for part in parts)
+        for name, view in release.record.views.items():
+            queries[name] = view.query.format(table=f"({queries[view.table]})")
+        for name, query in queries.items():
+            self._point(name, query)
+        self._forget_old_parts()
 
     def read(self, name: str) -> DataFrame:
+        """A table or view by its plain name, through the catalog."""
         full_name = self.full_name(name)
         if not self.spark.catalog.tableExists(full_name):
             raise OutputNotReady(f"{full_name} has not been published")
         return self.spark.table(full_name)
 
     def inventory(self) -> DataFrame:
-        """Every table and view, with the number of rows that reading it by name gives."""
-        return union_all(
-            self.read(name).agg(
-                F.lit(name).alias("object_name"),
-                F.lit(layer).alias("layer"),
-                F.lit("view" if name in VIEW_LAYERS else "table").alias("object_type"),
-                F.count("*").alias("row_count"),
-            )
-            for name, layer in _LAYERS.items()
+        return count_objects(self.read)
+
+    def _schema_name(self, layer: str) -> str:
+        return ".".join(_identifier(part) for part in (self._layout.catalog, self._layout.schema(layer)) if part)
+
+    def _part_name(self, part: Part) -> str:
+        return self.full_name(part.table, f"_{part.attempt}")
+
+    def _selection(self, part: Part, columns: list[str]) -> str:
+        """Declare a part as a table, and give the query that reads the published columns from it."""
+        table, schema = self._part_name(part), StructType.fromJson(part.schema).toNullable()
+        partitions = f"PARTITIONED BY ({', '.join(part.partition_by)})" if part.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING {part.table_format} {partitions}"
+            f" LOCATION {quoted(f'{self.releases.location}/{part.folder}')}"
         )
+        if partitions:
+            self.spark.catalog.recoverPartitions(table)
+        selected = (("" if column in schema.names else "NULL AS ") + _identifier(column) for column in columns)
+        return f"SELECT {', '.join(selected)} FROM {table}"
+
+    def _point(self, name: str, query: str) -> None:
+        full_name, known = self.full_name(name), self.spark.catalog
+        if not known.tableExists(full_name):
+            self.spark.sql(f"CREATE VIEW {full_name} AS {query}")
+        elif known.getTable(full_name).tableType == "VIEW":
+            # CREATE OR REPLACE would drop the view before it creates it again.
+            self.spark.sql(f"ALTER VIEW {full_name} AS {query}")
+        else:
+            raise ReleaseConflict(f"{full_name} is a table that belongs to no release; rename it and publish again")
+
+    def _forget_old_parts(self) -> None:
+        """Drop the tables, but not the files, that only the release before the previous one has."""
+
+        def tables_of(record: Record) -> Iterator[str]:
+            return (self._part_name(part) for parts in record.tables.values() for part in parts)
+
+        records = [self.releases.release(number).record for number in self.releases.numbers()[-3:]]
+        for table in set(tables_of(records[0])).difference(*map(tables_of, records[-2:])):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def _identifier(name: str) -> str:

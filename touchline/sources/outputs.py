@@ -2,25 +2,42 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from typing import Self
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.errors import OutputNotReady
+from touchline.operators.serving import without_filter_keys
 from touchline.sources.filesystem import StoragePath
+from touchline.sources.layouts import LAYOUTS, PLAIN, TableLayout
 from touchline.sources.scratch import new_folder
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table, and then the marker that makes it readable. The marker holds the table's schema."""
-    _write_files(rows, path, partition_by)
-    _marker(rows.sparkSession, path).create_text(rows.schema.json())
+def write_table(rows: DataFrame, path: str, layout: TableLayout = PLAIN) -> None:
+    """Write a Parquet table, and then the marker that makes it readable.
+
+    The marker holds the table's schema, its number of rows, and a version that no other write has.
+    """
+    rows = layout.arranged(rows)
+    [n_rows] = _write_files(rows, path, layout, F.lit(True))
+    _mark_complete(rows, path, n_rows)
+
+
+def _write_files(rows: DataFrame, path: str, layout: TableLayout, *conditions: Column) -> list[int]:
+    """Replace the files at ``path``, and count on the way how many rows meet each of the ``conditions``."""
+    counts = Observation()
+    if conditions:
+        rows = rows.observe(counts, *[F.count_if(met).alias(f"n{index}") for index, met in enumerate(conditions)])
+    layout.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return [counts.get[f"n{index}"] for index in range(len(conditions))]
 
 
-def _write_files(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+def _mark_complete(rows: DataFrame, path: str, n_rows: int) -> None:
+    facts = rows.schema.jsonValue() | {"rows": n_rows, "version": uuid4().hex}
+    _marker(rows.sparkSession, path).create_text(json.dumps(facts))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -30,11 +47,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_table`` wrote, with all its columns even if it has no rows."""
+    schema = StructType.fromJson(_facts(spark, path))
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows that ``write_table`` wrote. They are counted only if the marker does not tell."""
+    n_rows = _facts(spark, path).get("rows")
+    return read_complete_table(spark, path).count() if n_rows is None else n_rows
+
+
+def _facts(spark: SparkSession, path: str) -> dict:
     marker = _marker(spark, path)
     if not marker.exists():
         raise OutputNotReady(f"{path} has not been written completely; run the job that builds it")
-    schema = StructType.fromJson(json.loads(marker.read_text()))
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return json.loads(marker.read_text())
 
 
 def _marker(spark: SparkSession, path: str) -> StoragePath:
@@ -57,8 +84,8 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as read back."""
-        write_table(rows, self.path(name), partition_by)
+        """Write a table, in its own layout if ``LAYOUTS`` has one, and return it as read back."""
+        write_table(rows, self.path(name), LAYOUTS.get(name, TableLayout(partition_by)))
         self._inputs.pop(name, None)
         return self.read(name)
 
@@ -67,17 +94,33 @@ class OutputFolder:
 
         They are written as two partitions, and the second is then moved. Each task sorts its rows by ``order``.
         """
-        path, rest_path = self.path(name), self.path(rest_name)
-        parts = rows.withColumn("part", F.when(belongs, name).otherwise(rest_name))
-        _write_files(parts.sortWithinPartitions("part", *order), path, ["part"])
-        _write_files(self.spark.read.schema(parts.schema).parquet(path).limit(0), rest_path, ["part"])
+        path, rest_path, layout = self.path(name), self.path(rest_name), TableLayout(["part"])
+        parts = rows.withColumn("part", F.when(belongs, name).otherwise(rest_name)).sortWithinPartitions("part", *order)
+        counts = _write_files(parts, path, layout, F.col("part") == rest_name, F.col("part") == name)
+        _write_files(self.spark.read.schema(parts.schema).parquet(path).limit(0), rest_path, layout)
         if (rest := StoragePath(self.spark, f"{path}/part={rest_name}")).exists():
             rest.move_to(f"{rest_path}/part={rest_name}")
-        for table in (rest_name, name):
-            _marker(self.spark, self.path(table)).create_text(rows.schema.json())
+        for table, n_rows in zip((rest_name, name), counts):
+            _mark_complete(rows, self.path(table), n_rows)
             self._inputs.pop(table, None)
 
     def read(self, name: str) -> DataFrame:
+        return without_filter_keys(self.read_for_filtering(name))
+
+    def read_for_filtering(self, name: str) -> DataFrame:
+        """A table with the filter keys of its layout, which ``serving.filtered`` uses and then drops."""
         if name in self._inputs:
             return self._inputs[name]
         return read_complete_table(self.spark, self.path(name))
+
+    def row_count(self, name: str) -> int | None:
+        """The rows that were counted while a table was written. An input has no such count."""
+        return None if name in self._inputs else stored_rows(self.spark, self.path(name))
+
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever the table is written. An input has none, as it may change unnoticed."""
+        return None if name in self._inputs else _facts(self.spark, self.path(name)).get("version")
+
+    def current(self) -> Self:
+        """The tables to answer one request from. A build's folder has only the one set."""
+        return self
