@@ -1,20 +1,21 @@
 """The landing zone: a folder tree of documents, kept as they were fetched.
 
 Spark's file sources pass over empty files and names that start with ``_`` or ``.``, but an empty download is just what
-ingestion has to report. So the tree is listed and read inside tasks, with Arrow's file systems. The task functions are
-self-contained, and executors need not have this package installed.
+ingestion has to report. So the tree is listed and read inside tasks, with Arrow's file systems.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_SOURCES, SourceLayout
 from touchline.functions.paths import file_format, kind_of_file, source_of_file, top_folder
-from touchline.schemas import LANDED_DOCUMENTS, without
+from touchline.schemas import INT, LANDED_DOCUMENTS, LONG, struct_of, without
+from touchline.sources import folders
 from touchline.sources.filesystem import open_storage
 from touchline.sources.scratch import checkpoint
 
@@ -25,33 +26,28 @@ _ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes long, modified_ns lo
 # Sources, their datasets, and the fetches of each dataset.
 _SPREAD_LEVELS = 3
 
-_FILES_IN_MEMORY = 64
+_ENTRIES_IN_MEMORY = 10_000
+_BATCH_BYTES = 16 << 20
+# Opening a file is reckoned to take as long as reading this many bytes.
+_OPENING_COST = 16 << 10
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``, at any depth: its relative ``file_path``, ``size_bytes`` and ``modified_at``.
 
-    The first levels are listed one by one, and the folders found are dealt out to tasks again after each. The last
-    pass lists each remaining subtree. A missing root gives no rows.
+    The first levels are listed one by one, and what is found is dealt out to tasks again after each. The last pass
+    lists each remaining subtree. Names are streamed in batches and measured by the tasks that they are dealt to, so
+    all tasks share the work of even one flat folder. A missing root gives no rows.
     """
     storage, base = open_storage(spark, root)
 
-    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
+    def expand(entries: DataFrame, is_last: bool) -> DataFrame:
         def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
-                for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-                    found = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
-                    rows = [
-                        {
-                            "path": entry.path,
-                            "is_folder": not entry.is_file,
-                            "size_bytes": entry.size,
-                            "modified_ns": entry.mtime_ns,
-                        }
-                        for entry in found
-                    ]
-                    yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+                found = folders.opened(storage, (folders.Entry(**row) for row in batch.to_pylist()), is_last)
+                while part := list(islice(found, _ENTRIES_IN_MEMORY)):
+                    rows = folders.measured(storage, part) if is_last else part
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
 
         return entries.mapInArrow(open_folders, _ENTRY_SCHEMA)
 
@@ -61,15 +57,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         *[F.lit(None).cast("long").alias(name) for name in ("size_bytes", "modified_ns")],
     )
     for _ in range(_SPREAD_LEVELS):
-        entries = expand(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
-    return (
-        expand(entries, recursive=True)
-        .where("NOT is_folder")
-        .select(
-            F.substr("path", F.lit(len(base.rstrip("/")) + 2)).alias("file_path"),
-            "size_bytes",
-            F.expr("timestamp_micros(modified_ns div 1000) AS modified_at"),
-        )
+        entries = expand(entries, is_last=False).repartition(spark.sparkContext.defaultParallelism, "path")
+    return expand(entries, is_last=True).select(
+        F.substr("path", F.lit(len(base.rstrip("/")) + 2)).alias("file_path"),
+        "size_bytes",
+        F.expr("timestamp_micros(modified_ns div 1000) AS modified_at"),
     )
 
 
@@ -102,29 +94,41 @@ def manifest_from_paths(spark: SparkSession, root: str, sources: SourceLayout =
     return checkpoint(described)
 
 
-def read_documents(manifest: DataFrame, root: str) -> DataFrame:
-    """Add to each manifest row the ``body`` of its file, as received. A file that is not there gives no row."""
+def read_documents(manifest: DataFrame, root: str, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
+    """Add to each manifest row the ``body`` of its file, as received. A file that is not there gives no row.
+
+    Files are dealt out by their sizes, so that all tasks read about equally many bytes. A task holds no more than
+    ``batch_bytes`` of them at a time, unless a single file is larger.
+    """
     spark = manifest.sparkSession
     storage, base = open_storage(spark, root)
+    n_tasks = spark.sparkContext.defaultParallelism
 
-    def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def body(file_path: str) -> str | None:
-            try:
-                with storage.open_input_stream(f"{base}/{file_path}", compression=None) as file:
-                    return file.readall().decode(errors="replace")
-            except FileNotFoundError:
-                return None
+    def assign_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealer = folders.Dealer(n_tasks, first=TaskContext.get().partitionId())
+        for batch in batches:
+            found = storage.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
+            sizes = [info.size for info in found if info.is_file]
+            tasks = pa.array(dealer.deal([size + _OPENING_COST for size in sizes]), pa.int32())
+            batch = batch.filter([info.is_file for info in found])
+            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64())).append_column("task", tasks)
 
+    def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_IN_MEMORY):
-                part = batch.slice(start, _FILES_IN_MEMORY)
-                yield part.append_column("body", pa.array(map(body, part["file_path"].to_pylist()), pa.string()))
+            for part in folders.batches_of(batch["size_bytes"].to_pylist(), batch_bytes):
+                rows = batch[part].drop_columns(["size_bytes", "task"])
+                bodies = [folders.read_text(storage, f"{base}/{path}") for path in rows["file_path"].to_pylist()]
+                yield rows.append_column("body", pa.array(bodies, pa.string()))
 
     return (
         manifest.select(*MANIFEST_SCHEMA.names)
         # A manifest cannot point outside the landing zone.
         .where(~F.array_contains(F.split("file_path", "/"), ".."))
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
+        # In a fixed order, a task that has to be run again deals its files as it did before.
+        .repartition(n_tasks, "file_path")
+        .sortWithinPartitions(*MANIFEST_SCHEMA.names)
+        .mapInArrow(assign_tasks, struct_of(MANIFEST_SCHEMA, size_bytes=LONG, task=INT))
+        .repartitionById(n_tasks, "task")
         # Once stored, each normalizer can then skip the row groups of the other kinds.
         .sortWithinPartitions("source_name", "doc_kind")
         .mapInArrow(read_bodies, LANDED_DOCUMENTS)
