@@ -11,6 +11,7 @@ from touchline.operators.core.relational import join_on, union_all
 from touchline.operators.feeds.envelope import event_id
 from touchline.operators.model.payloads import with_readable
 from touchline.operators.model.standings import STANDING_KEY, group_sides
+from touchline.operators.quality.profiles import event_tallies
 from touchline.vocabulary import (
     CANONICAL_STATUSES,
     EVENT_TYPES,
@@ -58,12 +59,18 @@ def _has_negative_score() -> Column:
     return F.expr("home_score IS NOT NULL AND away_score IS NOT NULL AND least(home_score, away_score) < 0")
 
 
-def log_violations(log: DataFrame, match_events: DataFrame, teams: DataFrame) -> DataFrame:
-    """The offenders of ``LOG_CHECKS``, each with the number of rows that it affects."""
+def log_violations(
+    log: DataFrame, match_events: DataFrame, teams: DataFrame, tallies: DataFrame | None = None
+) -> DataFrame:
+    """The offenders of ``LOG_CHECKS``, each with the number of rows that it affects.
+
+    ``tallies`` are the log's ``event_tallies``, if at hand.
+    """
+    repeated = (event_tallies(log) if tallies is None else tallies).where("is_repeated")
     mentioned_teams = _counted(match_events.where("team_id IS NOT NULL"), "team_id")
     known_teams = teams.select(F.col("team_id").alias("offender"))
     found = {
-        "event_id_unique": _counted(log, "event_id").where("row_count > 1"),
+        "event_id_unique": repeated.select(F.col("repeated_id").alias("offender"), "row_count"),
         "event_type_valid": _counted(log.where(_is_outside("event_type", EVENT_TYPES)), "event_type"),
         "match_id_present_for_match_events": _counted(match_events.where("match_id IS NULL"), "event_id"),
         "team_id_exists_when_needed": mentioned_teams.join(known_teams, "offender", "left_anti"),

@@ -30,19 +30,52 @@ _COVERED = {"distinct_events": "event_id", "distinct_matches": "match_id", "dist
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
+def event_tallies(log: DataFrame) -> DataFrame:
+    """All that the reports need to know of the log's ids, from one scan and one shuffle of them.
+
+    A source's ``event_log_count`` and ``match_events_count`` are the sums of its rows that are ``credited``. An id that
+    the log has more than once is in a row of its own that ``is_repeated``, as ``repeated_id`` with its ``row_count``.
+
+    An id starts with its source's name, so grouping by id alone nearly always groups by source too. Only a row that
+    breaks this rule is sent a second time, as a guest under its own source.
+    """
+    issuer = F.substring_index("event_id", ":", 1)
+    entries = log.select(
+        "event_id",
+        "source_name",
+        F.col("event_type").isin(*IN_MATCH_TYPES).alias("in_match"),
+        F.col("source_name").eqNullSafe(issuer).alias("is_own"),
+    ).selectExpr("*", "explode(IF(is_own, array(false), array(false, true))) AS is_guest")
+    ids = entries.groupBy("event_id", "is_guest", F.expr("IF(is_guest, source_name, NULL) AS guest")).agg(
+        F.expr("count_if(NOT is_guest) AS copies"),
+        F.expr("bool_or(is_own OR is_guest) AS credited"),
+        F.expr("bool_or((is_own OR is_guest) AND in_match) AS in_match"),
+    )
+    return ids.groupBy(
+        F.when(F.col("is_guest"), F.col("guest")).otherwise(issuer).alias("source_name"),
+        "credited",
+        F.expr("copies > 1 AS is_repeated"),
+        F.expr("IF(copies > 1, event_id, NULL) AS repeated_id"),
+    ).agg(
+        F.sum("copies").alias("row_count"),
+        F.count("event_id").alias("event_log_count"),
+        F.count_if("in_match").alias("match_events_count"),
+    )
+
+
 def source_contribution(
-    log: DataFrame, teams: DataFrame, matches: DataFrame, expected_sources: Sequence[str] = ()
+    log: DataFrame,
+    teams: DataFrame,
+    matches: DataFrame,
+    expected_sources: Sequence[str] = (),
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """Per source: its distinct events, and the teams and matches for which it was the one believed.
 
-    A source without events is left out, unless it is expected.
+    A source without events is left out, unless it is expected. ``tallies`` are the log's ``event_tallies``, if at hand.
     """
-    events = (
-        log.groupBy("source_name", "event_id")
-        .agg(F.bool_or(F.col("event_type").isin(*IN_MATCH_TYPES)).alias("in_match"))
-        .groupBy("source_name")
-        .agg(F.count("event_id").alias("event_log_count"), F.count_if("in_match").alias("match_events_count"))
-    )
+    credited = (event_tallies(log) if tallies is None else tallies).where("credited")
+    events = credited.select("source_name", "event_log_count", "match_events_count")
     won_teams = teams.groupBy("source_name").agg(F.count("team_id").alias("teams_count"))
     won_matches = matches.groupBy("source_name").agg(
         F.count("match_id").alias("matches_count"),

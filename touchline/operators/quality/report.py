@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, MapType
 
 from touchline import schemas
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.operators.core.relational import add_up, constant_rows, listed, union_all
+from touchline.operators.core.relational import constant_rows, listed, union_all
 from touchline.operators.model.standings import STANDING_KEY
 from touchline.operators.quality import checks
 from touchline.schemas import FLAG, LONG, TEXT, struct_of
@@ -40,19 +40,21 @@ _EXAMPLES = 10
 _VOCABULARY_CHECKS = ("event_type_valid", "api_matches_have_canonical_status")
 
 
-def all_violations(tables: Mapping[str, DataFrame], runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def all_violations(
+    tables: Mapping[str, DataFrame], runs: DataFrame, rules: Rules = DEFAULT_RULES, tallies: DataFrame | None = None
+) -> DataFrame:
     """One ``(check_name, offender, example)`` row per violation of any check, given all ``CHECKED_TABLES``.
 
     ``example`` is what the report quotes: the offender, or the invalid status. A missing column fails its own check
-    and reads as null in the others, which therefore still run.
+    and reads as null in the others, which therefore still run. ``tallies`` are the log's ``event_tallies``, if at hand.
     """
     log, teams, matches, match_events, standings = (
-        _with_declared_columns(tables, name)
+        with_declared_columns(tables, name)
         for name in ("event_log", "dim_team", "fact_match", "fact_match_event", "state_group_standings")
     )
     found = [
         _missing_columns(tables),
-        checks.log_violations(log, match_events, teams),
+        checks.log_violations(log, match_events, teams, tallies),
         checks.model_violations(matches, standings, rules).withColumn(
             "offender", F.concat_ws("/", "match_id", *STANDING_KEY)
         ),
@@ -64,7 +66,8 @@ def all_violations(tables: Mapping[str, DataFrame], runs: DataFrame, rules: Rule
     return union_all(found).select("check_name", "offender", example.alias("example"))
 
 
-def _with_declared_columns(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+def with_declared_columns(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One of the ``CHECKED_TABLES``, with nulls in any declared column that it lacks."""
     table = tables[name]
     missing = [field for field in CHECKED_TABLES[name] if field.name not in table.columns]
     return table.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in missing])
@@ -106,15 +109,18 @@ def check_results(violations: DataFrame) -> DataFrame:
     )
 
 
-def nested_report(results: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of ``REPORT_SCHEMA``: the overall status, the check results, their totals and the tables' row counts."""
-    sizes = add_up(tables[name].agg(F.count("*").alias(name)) for name in CHECKED_TABLES).select(
-        F.create_map(*[part for name in CHECKED_TABLES for part in (F.lit(name), F.col(name))]).alias("row_counts")
-    )
+def nested_report(results: DataFrame, tables: Mapping[str, DataFrame | int]) -> DataFrame:
+    """One row of ``REPORT_SCHEMA``: the overall status, the check results, their totals and the tables' row counts.
+
+    A table whose rows were counted while it was written may be given as that number, and is then not read again.
+    """
+    uncounted = [name for name in CHECKED_TABLES if isinstance(tables[name], DataFrame)]
+    sizes = [tables[name].agg(F.count("*").alias(name)) for name in uncounted]
+    row_counts = [F.max(name) if name in uncounted else F.lit(tables[name]).cast(LONG) for name in CHECKED_TABLES]
     verdicts = results.select(F.struct("check_name", "passed", "violations", "detail").alias("verdict"))
     passed = F.col("verdict.passed")
     failed = F.count_if(~passed)
-    return union_all([verdicts, sizes]).agg(
+    return union_all([verdicts, *sizes]).agg(
         F.when(failed == 0, "passed").otherwise("failed").alias("status"),
         F.sort_array(F.collect_list("verdict")).alias("checks"),
         F.struct(
@@ -122,7 +128,7 @@ def nested_report(results: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
             F.count_if(passed).alias("passed_checks"),
             failed.alias("failed_checks"),
         ).alias("summary"),
-        F.any_value("row_counts", True).alias("row_counts"),
+        F.map_from_arrays(F.lit(list(CHECKED_TABLES)), F.array(*row_counts)).alias("row_counts"),
     )
 
 
