@@ -81,7 +81,8 @@ def test_json_arrays_are_read_with_declared_types(spark, tmp_path):
 
 def test_the_records_of_one_array_are_parsed_by_all_tasks(spark, tmp_path):
     root = _write_tree(tmp_path, {"a.json": json.dumps([{"name": "A", "goals": n} for n in range(1000)])})
-    records = files.read_json_arrays(spark, root, RECORD).selectExpr("goals", "spark_partition_id() AS task")
+    share = (tmp_path / "a.json").stat().st_size // spark.sparkContext.defaultParallelism + 1
+    records = files.read_json_arrays(spark, root, RECORD, share).selectExpr("goals", "spark_partition_id() AS task")
     goals, tasks = zip(*records.collect())
     assert sorted(goals) == list(range(1000))
     assert len(set(tasks)) == spark.sparkContext.defaultParallelism

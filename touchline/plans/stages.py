@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, DEFAULT_SOURCES, Batch, Rules, SourceLayout
-from touchline.operators.core.relational import listed
 from touchline.operators.feeds.audit import run_log
 from touchline.operators.feeds.documents import parsed_documents
 from touchline.operators.feeds.event_log import all_events
@@ -18,13 +17,19 @@ from touchline.operators.model.matches import fact_match, fact_match_event
 from touchline.operators.model.players import dim_player
 from touchline.operators.model.standings import group_standings, qualification_status
 from touchline.operators.model.teams import dim_team
-from touchline.operators.quality.profiles import source_contribution
-from touchline.operators.quality.report import CHECKED_TABLES, all_violations, check_results, nested_report
+from touchline.operators.quality.profiles import event_tallies, source_contribution
+from touchline.operators.quality.report import (
+    CHECKED_TABLES,
+    all_violations,
+    check_results,
+    nested_report,
+    with_declared_columns,
+)
 from touchline.plans.concurrency import run_together
 from touchline.sources.files import data_files, write_csv, write_json
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.raw import ARCHIVE_TABLES, RawTables, read_source
-from touchline.sources.scratch import Workspace, checkpoint, materialize
+from touchline.sources.scratch import Workspace, cached, checkpoint, materialize
 from touchline.vocabulary import ARCHIVE, NORMALIZATION_STEPS, PROVIDERS, SCHEDULE
 
 # Where ingestion keeps what each step of the run log has read.
@@ -46,8 +51,8 @@ def store_sources(input_dir: str, outputs: OutputFolder, sources: SourceLayout =
             store_parsed_documents(stored, outputs)
 
     def list_archive() -> None:
-        files = [file for name in ARCHIVE_TABLES for file in data_files(outputs.spark, sources.path(input_dir, name))]
-        outputs.write("raw/archive_files", listed(outputs.spark, "file_path", files))
+        paths = [sources.path(input_dir, name) for name in ARCHIVE_TABLES]
+        outputs.write("raw/archive_files", data_files(outputs.spark, *paths))
 
     run_together(outputs.spark, list_archive, *[partial(store, name) for name in RawTables.names()])
     return ingested(outputs)
@@ -136,47 +141,47 @@ def build_tournament_state(outputs: OutputFolder, rules: Rules = DEFAULT_RULES)
 
 
 def build_marts(outputs: OutputFolder) -> None:
-    """Write the three consumer marts, laid out so that a lookup of one tournament or year skips the others."""
+    """Write the three consumer marts."""
     standings = outputs.read("state_group_standings")
     write_together(
         outputs,
-        mart_group_standings=lambda: _by_tournament(standings),
-        mart_match_center=lambda: _by_tournament(match_center(outputs.read("fact_match"), outputs.read("dim_team"))),
-        mart_team_performance=lambda: _by_tournament(team_performance(standings)),
+        mart_group_standings=lambda: standings,
+        mart_match_center=lambda: match_center(outputs.read("fact_match"), outputs.read("dim_team")),
+        mart_team_performance=lambda: team_performance(standings),
     )
 
 
-def _by_tournament(rows: DataFrame) -> DataFrame:
-    """Keep each tournament in few files, and each file in order. Rebalancing still splits a very large one."""
-    return rows.hint("rebalance", "tournament_id").sortWithinPartitions("competition_year", "tournament_id")
-
-
-def build_contribution_report(outputs: OutputFolder) -> DataFrame:
-    """Write what each source contributed, as a table and as CSV."""
-    report = outputs.write("source_contribution_report", _contribution(outputs))
+def build_contribution_report(outputs: OutputFolder, tallies: DataFrame | None = None) -> DataFrame:
+    """Write what each source contributed, as a table and as CSV. ``tallies`` are the log's, if at hand."""
+    report = outputs.write("source_contribution_report", _contribution(outputs, tallies))
     write_csv(report, outputs.path("reports/source_contribution_report.csv"))
     return report
 
 
-def _contribution(outputs: OutputFolder) -> DataFrame:
-    return source_contribution(*map(outputs.read, ("event_log", "dim_team", "fact_match")))
+def _contribution(outputs: OutputFolder, tallies: DataFrame | None) -> DataFrame:
+    return source_contribution(*map(outputs.read, ("event_log", "dim_team", "fact_match")), tallies=tallies)
 
 
 def build_reports(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the contribution report, run every check and write its offenders, and return the quality report.
 
-    That is saved as a table and as JSON, whatever the verdict.
+    That is saved as a table and as JSON, whatever the verdict. The two reports share one shuffle of the log's ids.
     """
     contribution = "source_contribution_report"
     tables = {name: outputs.read(name) for name in CHECKED_TABLES if name != contribution}
 
-    def write_violations() -> DataFrame:
+    def write_violations(tallies: DataFrame) -> DataFrame:
         # Only the columns of the contribution report are checked, so there is no need to wait for its rows.
-        checked = tables | {contribution: _contribution(outputs)}
-        return outputs.write("quality_violations", all_violations(checked, outputs.read("ingestion_runs"), rules))
-
-    violations, stored = run_together(outputs.spark, write_violations, partial(build_contribution_report, outputs))
-    report = outputs.write("quality_report", nested_report(check_results(violations), tables | {contribution: stored}))
+        checked = tables | {contribution: _contribution(outputs, tallies)}
+        violations = all_violations(checked, outputs.read("ingestion_runs"), rules, tallies)
+        return outputs.write("quality_violations", violations)
+
+    with cached(event_tallies(with_declared_columns(tables, "event_log"))) as tallies:
+        violations, _ = run_together(
+            outputs.spark, partial(write_violations, tallies), partial(build_contribution_report, outputs, tallies)
+        )
+    counted = {name: n_rows for name in CHECKED_TABLES if (n_rows := outputs.row_count(name)) is not None}
+    report = outputs.write("quality_report", nested_report(check_results(violations), tables | counted))
     write_json(report, outputs.path("reports/quality_report.json"))
     return report
 

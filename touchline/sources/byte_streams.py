@@ -1,49 +1,241 @@
-"""What tasks read straight from a file's bytes, where Spark's own readers would hold the whole file in memory."""
+"""Reading one range of bytes of a JSON array or a CSV file, which Spark's own readers can only read from the start.
 
+Whether a comma or a line break ends a record depends on all that comes before it, but only through two numbers: whether
+it is inside quotes, and how deep it is in brackets. So each range is first reduced to a ``Summary`` of what it does to
+those. Adding up the summaries gives every range its ``State``, and it can then be read on its own. A range owns the
+records that follow its separators, and reads on past its end to finish the last of them.
+"""
+
+import codecs
+import csv
+import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark import cloudpickle
 
 # Tasks carry this code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_BYTES = 4 << 20
+_PEEK_BYTES = 16 << 10
 _DEPTH_CHANGE = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)])
-_IS_MARK = np.array([byte in b'[]{},"' for byte in range(256)])
+_JSON_MARKS = bytes(byte in b'[]{},"' for byte in range(256))
+_QUOTE = ord('"')
 
 
-def array_elements(stream: pa.NativeFile, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[list[bytes | None]]:
-    """The texts of the elements of a JSON array, a chunk at a time. Anything but one whole array ends in a None.
+class State(NamedTuple):
+    quoted: bool = False
+    depth: int = 0
 
-    Only brackets and commas outside strings are looked at. Whether each element is valid JSON is left to its parser.
+
+class ByteRange(NamedTuple):
+    """The bytes from ``start`` to before ``end``, and the state at the first of them. The last range has no end."""
+
+    start: int = 0
+    end: int | None = None
+    state: State = State()
+
+
+class Summary(NamedTuple):
+    """The state after a range that is entered at depth 0: ``outside`` quotes, and ``inside`` them."""
+
+    outside: State
+    inside: State
+
+
+class Syntax(NamedTuple):
+    """``scan`` takes a chunk, the byte before it and its state, and gives its separators and the state after it.
+
+    The meaning of a ``sticky`` byte depends on the next one, so no chunk or range is cut straight after it.
     """
-    # What is kept from chunk to chunk always starts with the opening bracket, or with one in place of the last comma.
-    text, has_elements = b"", False
-    while chunk := stream.read(max(chunk_bytes, len(text))):
-        text = (text + chunk).lstrip()
-        if text[:1] not in b"[":
+
+    scan: Callable[[bytes, bytes, State], tuple[np.ndarray, State]]
+    sticky: bytes
+
+
+def _scan_json(chunk: bytes, _: bytes, state: State) -> tuple[np.ndarray, State]:
+    plain = chunk.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
+    places = np.flatnonzero(np.frombuffer(plain.translate(_JSON_MARKS), bool))
+    marks = np.frombuffer(plain, np.uint8)[places]
+    quoted = np.logical_xor.accumulate(np.append(state.quoted, marks == _QUOTE))
+    places, marks = places[~quoted[1:]], marks[~quoted[1:]]
+    depth = np.cumsum(np.append(state.depth, _DEPTH_CHANGE[marks]))
+    return places[(depth[1:] == 1) & (marks == ord(","))], State(bool(quoted[-1]), int(depth[-1]))
+
+
+def _scan_csv(chunk: bytes, before: bytes, state: State) -> tuple[np.ndarray, State]:
+    """Only a run of an odd number of quotes changes anything. Where a value can start, it opens or closes one.
+
+    Anywhere else it closes a value or is a stray, as in ``5" studs``. Either way, what follows it is outside quotes.
+    """
+    data = np.frombuffer(before + chunk, np.uint8)
+    starts, ends = np.flatnonzero(np.diff(data == _QUOTE, prepend=False, append=False)).reshape(-1, 2).T
+    odd = starts[(ends - starts) % 2 == 1]
+    flips = np.concatenate([[False, state.quoted], np.isin(data[odd - 1], list(b",\r\n"))])
+    counts = np.cumsum(flips)
+    quoted = (counts - np.maximum.accumulate(np.where(flips, 0, counts)))[1:] % 2 == 1
+    breaks = np.flatnonzero((data[1:] == ord("\n")) | (data[1:] == ord("\r")))
+    return breaks[~quoted[np.searchsorted(odd, breaks + 1)]], State(bool(quoted[-1]))
+
+
+JSON_ARRAY = Syntax(_scan_json, b"\\")
+CSV = Syntax(_scan_csv, b'"')
+
+
+class _Cursor:
+    """Reads a range in chunks. Two ranges move their common border alike, so they still meet without a gap."""
+
+    def __init__(self, stream: pa.NativeFile, part: ByteRange, syntax: Syntax):
+        self.position = stream.seek(part.start - 1) if part.start > len(codecs.BOM_UTF8) else 0
+        self._reader, self._syntax, self._end = io.BufferedReader(stream, _PEEK_BYTES), syntax, part.end
+        self._before = b"\n"
+        if self.position == 0 and self._reader.peek().startswith(codecs.BOM_UTF8):
+            self.position = len(self._reader.read(len(codecs.BOM_UTF8)))
+        elif part.start:
+            self.read(part.start - self.position)
+
+    def is_past_end(self) -> bool:
+        return self._end is not None and self.position >= self._end
+
+    def read(self, size: int) -> bytes:
+        """About ``size`` bytes. A chunk stops at the range's end, and those after it are small."""
+        if self._end is not None:
+            size = min(size, _PEEK_BYTES if self.is_past_end() else self._end - self.position)
+        pieces = [self._reader.read(size)]
+        while pieces[-1].endswith(self._syntax.sticky):
+            pieces.append(self._reader.read(1))
+        chunk = b"".join(pieces)
+        self.position, self._before = self.position + len(chunk), chunk[-1:]
+        return chunk
+
+    def chunks(self, size: int) -> Iterator[tuple[bytes, bytes, bool]]:
+        """Each chunk up to the end of the file, the byte before it, and whether it lies beyond the range."""
+        while True:
+            before, is_beyond = self._before, self.is_past_end()
+            if not (chunk := self.read(size)):
+                return
+            yield chunk, before, is_beyond
+
+
+def summarize(stream: pa.NativeFile, part: ByteRange, syntax: Syntax, chunk_bytes: int = _CHUNK_BYTES) -> Summary:
+    states = State(quoted=False), State(quoted=True)
+    for chunk, before, is_beyond in _Cursor(stream, part, syntax).chunks(chunk_bytes):
+        if is_beyond:
             break
-        data = np.frombuffer(text.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
-        marks = np.flatnonzero(_IS_MARK[data])
-        marks = marks[np.cumsum(data[marks] == ord('"')) % 2 == 0]
-        depth = np.cumsum(_DEPTH_CHANGE[data[marks]])
-        if commas := marks[(depth == 1) & (data[marks] == ord(","))].tolist():
-            yield [text[start + 1 : end] for start, end in pairwise([0, *commas])]
-            text, has_elements = b"[" + text[commas[-1] + 1 :], True
-    text = text.rstrip()
-    if not (text.startswith(b"[") and text.endswith(b"]")):
-        yield [None]
-    elif has_elements or text[1:-1].strip():
-        yield [text[1:-1]]
-
-
-def first_line(stream: pa.NativeFile) -> Iterator[list[bytes]]:
-    """The first line that is not empty, if there is one."""
-    text = b""
-    while len(lines := text.lstrip(b"\r\n").splitlines()) < 2 and (chunk := stream.read(4096)):
-        text += chunk
-    yield lines[:1]
+        after = {state: syntax.scan(chunk, before, state)[1] for state in set(states)}
+        states = [after[state] for state in states]
+    return Summary(*states)
+
+
+def array_elements(
+    stream: pa.NativeFile, chunk_bytes: int = _CHUNK_BYTES, part: ByteRange = ByteRange()
+) -> Iterator[list[bytes | None]]:
+    """The texts of a range's elements of a JSON array, a chunk at a time. Anything but one whole array gives a None.
+
+    Only brackets and commas outside strings are looked at. Whether each element is valid JSON is left to its parser.
+    """
+    cursor, may_be_empty = _Cursor(stream, part, JSON_ARRAY), part.start == 0
+    if part.start == 0:
+        while (opening := cursor.read(1)).isspace():
+            pass
+        if opening != b"[":
+            yield [None]
+            return
+        part = part._replace(state=State(depth=1))
+    for texts, ends_file in _records(cursor, part, JSON_ARRAY, chunk_bytes):
+        if not ends_file:
+            yield texts
+        elif not (last := texts[0].rstrip()).endswith(b"]"):
+            yield [None]
+        elif last[:-1].strip() or not may_be_empty:
+            yield [last[:-1]]
+        may_be_empty = False
+
+
+def csv_rows(
+    open_file: Callable[[], pa.NativeFile],
+    names: Sequence[str],
+    part: ByteRange = ByteRange(),
+    chunk_bytes: int = _CHUNK_BYTES,
+) -> Iterator[pa.Table]:
+    """A range's records as bytes, in the columns that the file's header calls by the ``names``.
+
+    A value that is empty or absent is null, and further values are ignored. Empty lines are no records.
+    """
+    header, break_before = _header(open_file())
+    has_header = part.start <= break_before
+    for lines, _ in _records(_Cursor(open_file(), part, CSV), part, CSV, chunk_bytes):
+        lines = list(filter(None, lines))
+        if has_header and lines:
+            lines, has_header = lines[1:], False
+        if lines:
+            yield _parse_csv(header, lines, names)
+
+
+def _header(stream: pa.NativeFile) -> tuple[bytes, int]:
+    """The first record that is not empty, and the place of the line break before it; 0 if there is none."""
+    cursor = _Cursor(stream, ByteRange(), CSV)
+    start, batches = cursor.position, _records(cursor, ByteRange(), CSV, _PEEK_BYTES)
+    for n_empty, line in enumerate(line for lines, _ in batches for line in lines):
+        if line:
+            return line, start + n_empty - 1 if n_empty else 0
+    return b"", 0
+
+
+def _records(cursor: _Cursor, part: ByteRange, syntax: Syntax, chunk_bytes: int) -> Iterator[tuple[list[bytes], bool]]:
+    """The records that a range owns. The file's last record comes on its own, and is marked."""
+    state, owns_pending, pending = part.state, part.start == 0, []
+    for chunk, before, is_beyond in cursor.chunks(chunk_bytes):
+        if is_beyond and not owns_pending:
+            return
+        separators, state = syntax.scan(chunk, before, state)
+        cuts = separators[: 1 if is_beyond else None].tolist()
+        if cuts:
+            finished = [b"".join([*pending, chunk[: cuts[0]]])] if owns_pending else []
+            if texts := finished + [chunk[start + 1 : end] for start, end in pairwise(cuts)]:
+                yield texts, False
+            if is_beyond:
+                return
+            owns_pending, pending = True, [chunk[cuts[-1] + 1 :]]
+        elif owns_pending:
+            pending.append(chunk)
+    if owns_pending:
+        yield [b"".join(pending)], True
+
+
+def _parse_csv(header: bytes, lines: list[bytes], names: Sequence[str]) -> pa.Table:
+    def parse(records: list[bytes]) -> pa.Table:
+        text = b"\n".join([header, *records, b""])
+        return arrow_csv.read_csv(
+            pa.BufferReader(text),
+            arrow_csv.ReadOptions(use_threads=False, block_size=len(text)),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(
+                column_types=dict.fromkeys(names, pa.binary()),
+                include_columns=names,
+                include_missing_columns=True,
+                null_values=[""],
+                strings_can_be_null=True,
+            ),
+        )
+
+    try:
+        return parse(lines)
+    except pa.ArrowInvalid:
+        return parse([_evened(header, lines)])
+
+
+def _evened(header: bytes, lines: list[bytes]) -> bytes:
+    """The records cut or filled up to as many values as the header has, which is all that Arrow accepts."""
+    csv.field_size_limit(2**31 - 1)
+    # Latin-1 maps every byte to a character and back, whatever the text's real encoding.
+    titles, *records = csv.reader(line.decode("latin-1") for line in [header, *lines])
+    evened = io.StringIO()
+    csv.writer(evened, quoting=csv.QUOTE_ALL).writerows((row + [""] * len(titles))[: len(titles)] for row in records)
+    return evened.getvalue().encode("latin-1")

@@ -9,27 +9,28 @@ from pyspark.sql.types import StructField, StructType
 
 from touchline.functions.json_values import MEMBERS, with_json
 from touchline.functions.text import comparable
-from touchline.operators.core.relational import spread, union_all
+from touchline.operators.core.relational import listed
 from touchline.schemas import INT, LONG, TEXT, WHOLE_RECORD, struct_of
-from touchline.sources.byte_streams import array_elements, first_line
-from touchline.sources.filesystem import StoragePath, open_storage
+from touchline.sources.byte_ranges import read_ranges
+from touchline.sources.byte_streams import CSV, JSON_ARRAY, ByteRange, array_elements, csv_rows
+from touchline.sources.filesystem import StoragePath
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # RFC 4180: a header, quotes doubled inside quotes, and line breaks and outer spaces as part of a value.
-_CSV = {
+# With a fixed line separator the reader leaves carriage returns inside values alone.
+_EXPORT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+    **_TIMESTAMPS,
 }
 
-# With a fixed line separator the reader leaves carriage returns inside values alone.
-_EXPORT = {**_CSV, **_TIMESTAMPS, "lineSep": "\n"}
-
-# A CSV file with line breaks in its values cannot be split, so each file has to be of a size that one task reads.
+# Most readers cannot split a CSV file with line breaks in its values, so each file is of a size that one task reads.
 _ROWS_PER_CSV_FILE = 250_000
 
 
@@ -43,45 +44,49 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).options(**_EXPORT, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, path: str, schema: StructType, range_bytes: int | None = None
+) -> DataFrame:
     """Read a CSV file, or a folder of files, picking the declared columns by the names in each file's header.
 
     Other columns are ignored. An absent column or a value of the wrong type is null. A missing file gives no rows.
+    A large file is read by many tasks, ``range_bytes`` at a time, even if its values have line breaks.
     """
-    parts = [spark.read.options(**_CSV, enforceSchema=False).csv(files) for files in _grouped_by_header(spark, path)]
-    return union_all(_declared_columns(text, schema) for text in parts or [spark.range(0).drop("id")])
-
+    names = schema.names
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The files that Spark would read at ``path``; none if it is missing or empty."""
-    return spark.read.format("binaryFile").load(path).inputFiles() if StoragePath(spark, path).has_data() else []
+    def read(_: str, open_file: Callable[[], pa.NativeFile], part: ByteRange) -> Iterator[pa.RecordBatch]:
+        return (batch for table in csv_rows(open_file, names, part) for batch in table.to_batches())
 
-
-def _grouped_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    if (n_files := len(data_files(spark, path))) < 2:
-        return [[path]] * n_files
-    groups = _read_each_file(spark, path, first_line).groupBy("text").agg(F.collect_list("file")).collect()
-    return [files if len(groups) > 1 else [path] for _, files in groups]
-
-
-def _declared_columns(text: DataFrame, schema: StructType) -> DataFrame:
     def written(field: StructField) -> Column:
-        if field.name not in text.columns:
-            return F.lit(None)
+        text = F.make_valid_utf8(F.col(field.name).cast("string"))
         # Spreadsheets and pandas write 2 as 2.0 once a column has a gap.
-        return comparable(field.name) if field.dataType in (INT, LONG) else F.col(field.name)
+        return comparable(text) if field.dataType in (INT, LONG) else text
+
+    values = read_ranges(spark, path, CSV, read, ", ".join(f"`{name}` binary" for name in names), range_bytes)
+    return values.select(*[written(field).try_cast(field.dataType).alias(field.name) for field in schema])
 
-    return text.select(*[written(field).try_cast(field.dataType).alias(field.name) for field in schema])
 
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``file_path`` of each file that would be read at the ``paths``; none for one that is missing or empty."""
+    if found := [path for path in paths if StoragePath(spark, path).has_data()]:
+        return spark.read.format("binaryFile").load(found).select(F.col("path").alias("file_path"))
+    return listed(spark, "file_path", [])
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file, or a folder of files, each of which is one JSON array of records. A file may be of any size.
+
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType, range_bytes: int | None = None) -> DataFrame:
+    """Read a file, or a folder of files, each of which is one JSON array of records.
 
     Any other content fails the job that reads it, naming the file. A value of the wrong type only becomes null. Such
-    a record, and one with an undeclared key, is also kept as JSON in the further column ``WHOLE_RECORD``.
+    a record, and one with an undeclared key, is also kept as JSON in the further column ``WHOLE_RECORD``. A large file
+    is read by many tasks, ``range_bytes`` at a time, and each record is parsed by the task that found it.
     """
-    # One task has to split a file, but its records are checked and parsed by all.
-    records = with_json(spread(_read_each_file(spark, path, array_elements)), "text", MEMBERS)
+
+    def read(file: str, open_file: Callable[[], pa.NativeFile], part: ByteRange) -> Iterator[pa.RecordBatch]:
+        for texts in array_elements(open_file(), part=part):
+            yield pa.record_batch([pa.repeat(file, len(texts)), pa.array(texts, pa.binary())], ["file", "text"])
+
+    elements = read_ranges(spark, path, JSON_ARRAY, read, "file string, text binary", range_bytes)
+    records = with_json(elements.withColumn("text", F.col("text").cast("string")), "text", MEMBERS)
     complaint = F.raise_error(F.concat(F.lit("Expected a JSON array of records in "), "file"))
     is_no_object = ~F.col("text").rlike(r"^\s*\{") & F.try_parse_json("text").isNotNull()
     checked = F.when(F.col("is_json"), F.col("text")).when(is_no_object, "{}").otherwise(complaint)
@@ -92,21 +97,6 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
     return rows.select(*schema.names, F.when(has_more, F.col("_text")).alias(WHOLE_RECORD))
 
 
-def _read_each_file(spark: SparkSession, path: str, read: Callable[[pa.NativeFile], Iterator[list]]) -> DataFrame:
-    """``(file, text)`` for each text that ``read`` takes from a file at ``path``. Spark deals the files out."""
-    storage, base = open_storage(spark, path)
-    prefix = StoragePath(spark, path).qualified()
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch["path"].to_pylist()):
-            with storage.open_input_stream(base + file.removeprefix(prefix)) as stream:
-                for texts in read(stream):
-                    yield pa.record_batch([pa.repeat(file, len(texts)), pa.array(texts, pa.binary())], ["file", "text"])
-
-    texts = spark.read.format("binaryFile").load(path).select("path").mapInArrow(read_files, "file string, text binary")
-    return texts.withColumn("text", F.col("text").cast("string"))
-
-
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line with nulls spelled out, replacing what was there."""
     rows.write.mode("overwrite").options(**_TIMESTAMPS, ignoreNullFields=False).json(path)

@@ -25,7 +25,14 @@ class StoragePath:
 
     def has_data(self) -> bool:
         """Whether this is a file, or a folder of files, with at least one byte in it."""
-        return self.exists() and self._fs.getContentSummary(self._path).getLength() > 0
+        return self.size()[0] > 0
+
+    def size(self) -> tuple[int, int]:
+        """The number of bytes and of files at this path, at any depth; zeros if it is missing."""
+        if not self.exists():
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getLength(), summary.getFileCount()
 
     def child_names(self) -> list[str]:
         """The sorted names in this folder, leaving out hidden ones; none if the folder is missing."""
