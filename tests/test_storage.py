@@ -38,6 +38,16 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, outputs):
     assert outputs.write("table", _rows(spark), partition_by=["key"]).dtypes == [("key", "string"), ("n", "bigint")]
 
 
+def test_rows_are_counted_while_they_are_written_and_each_write_has_its_own_version(spark, outputs):
+    rows, versions = _rows(spark, ("a", 1), ("b", 2), ("b", 3)), set()
+    for table, n_rows in ((rows, 3), (rows.groupBy("key").count(), 2), (rows.join(rows.limit(0), "key", "semi"), 0)):
+        outputs.write("table", table, partition_by=["key"])
+        versions.add(outputs.version("table"))
+        assert outputs.row_count("table") == n_rows
+    outputs.write_split("small", "large", rows, F.col("n") < 3)
+    assert (len(versions), outputs.row_count("small"), outputs.row_count("large")) == (3, 2, 1)
+
+
 def test_upserts_replace_and_delete_whole_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     with pytest.raises(OutputNotReady):
@@ -77,6 +87,25 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
     assert sorted({int(folder.name[:12]) for folder in tmp_path.iterdir()}) == [0, 2, 3, 4, 5]
 
 
+def test_small_batches_are_rolled_up_and_rewrite_the_table_only_when_they_add_up(spark, tmp_path):
+    def folders(kind):
+        return sorted(int(folder.name[:12]) for folder in tmp_path.glob(f"*-{kind}"))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], changes_per_snapshot=2)
+    expected = {str(n): n for n in range(100)}
+    table.replace(_rows(spark, *expected.items()))
+    for n in range(1, 9):
+        table.upsert(_rows(spark, (str(n), -n)), clear=_rows(spark, (str(2 * n), 0)))
+        expected[str(n)] = -n
+        del expected[str(2 * n)]
+    assert (folders("snapshot"), folders("rollup")) == ([0], [6, 8])
+    assert (dict(values_of(table.read())), values_of(table.replaced_in(8))) == (expected, [("16", 16)])
+
+    for n in (9, 10):
+        table.upsert(_rows(spark, *[(f"new {n} {m}", m) for m in range(10)]))
+    assert (folders("snapshot"), table.read().count()) == ([0, 10], len(expected) + 20)
+
+
 def test_folders_of_earlier_runs_are_listed_for_expiry(spark, tmp_path):
     for n in range(4):
         table = KeyedTable(spark, str(tmp_path), ["key"], changes_per_snapshot=2)
@@ -112,6 +141,15 @@ def test_a_workspace_removes_its_tables(spark):
     assert not files[1].exists()
 
 
+def test_a_workspace_frees_each_pass_and_can_keep_the_last(spark):
+    with scratch.Workspace(spark) as work:
+        first = work.store(_rows(spark, ("a", 1)))
+        first_file = Path(first.inputFiles()[0].removeprefix("file://"))
+        last = work.keep(work.replace(first, first.withColumn("n", F.col("n") + 1)))
+        assert not first_file.exists()
+    assert values_of(last) == [("a", 2)]
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):

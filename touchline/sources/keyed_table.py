@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from touchline.errors import OutputNotReady
 from touchline.operators.core.relational import join_on, union_all
 from touchline.sources.filesystem import StoragePath
-from touchline.sources.outputs import is_complete, read_complete_table, write_table
+from touchline.sources.layouts import ROWS_PER_PAGE, TableLayout
+from touchline.sources.outputs import is_complete, read_complete_table, stored_rows, write_table
 from touchline.sources.scratch import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_BUCKETS = 4096
+_CHANGES, _ROLLUP, _SNAPSHOT = "changes", "rollup", "snapshot"
+# Each column holds the first bits of the same hash, so one order sorts them all.
+_BUCKET_BITS = {"_coarse_bucket": 12, "_middle_bucket": 17, "_fine_bucket": 22}
+# A filter names no more buckets than this, which bounds what reaches the application's own process.
+_LONGEST_FILTER = 20_000
+_LAYOUT = TableLayout(is_looked_up=True)
 
 
 class KeyedTable:
@@ -27,7 +32,11 @@ class KeyedTable:
     nothing, which makes retries and replayed micro-batches safe.
 
     Files are sorted by a hash bucket of the ``lookup_keys``, which are some or all of the keys. A lookup filters on
-    the buckets that it needs, and Parquet's statistics let it skip the rest of the table.
+    the buckets that it needs, and Parquet skips the rest of the table. The larger the table, the finer the buckets
+    that it filters on, from four thousand up to four million, so what a key costs does not grow with the table.
+
+    After ``changes_per_snapshot`` versions the changes are folded together. They go into a new snapshot only once they
+    amount to a ``rewrite_share`` of the table, and until then into one rollup of all changes since the snapshot.
     """
 
     def __init__(
@@ -37,12 +46,14 @@ class KeyedTable:
         keys: Sequence[str],
         lookup_keys: Sequence[str] = (),
         changes_per_snapshot: int = 8,
+        rewrite_share: float = 0.25,
     ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._lookup_keys = list(lookup_keys or keys)
         self._changes_per_snapshot = changes_per_snapshot
+        self._rewrite_share = rewrite_share
         self._own_folders: list[str] = []
 
     def version(self) -> int:
@@ -55,19 +66,28 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose lookup keys occur in ``wanted``, which is read twice."""
-        return self._matching(self._live_folders(), wanted, self._lookup_keys, self._in_buckets_of(wanted))
+        folders = self._live_folders()
+        return self._matching(folders, wanted, self._lookup_keys, self._in_buckets_of(wanted, folders))
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the last two snapshots, which no reader or replay needs. They are safe to expire."""
+        """The folders that were folded before the last folding, which no reader or replay needs. They may expire."""
         latest = self._live_folders()
-        needed = latest and (self._live_folders(before=_version_of(latest[0])) or latest)
+        folded_at = max((_version_of(name) for name in latest if not name.endswith(_CHANGES)), default=0)
+        needed = {*latest, *self._live_folders(before=folded_at)}
         names = StoragePath(self._spark, self._path).child_names()
-        return [f"{self._path}/{name}" for name in names if needed and name < needed[0]]
+        return [f"{self._path}/{name}" for name in names if _version_of(name) < folded_at and name not in needed]
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one recent upsert wrote."""
         return self._assemble([_folder_name(version, _CHANGES)])
 
+    def replaced_in(self, version: int) -> DataFrame:
+        """The rows that one recent upsert replaced or deleted."""
+        if not (earlier := self._live_folders(before=version)):
+            return self.written_in(version).limit(0)
+        keys = self.keys_changed_in(version)
+        return self._matching(earlier, keys, self._keys, self._in_buckets_of(keys, earlier))
+
     def keys_changed_in(self, version: int) -> DataFrame:
         """The keys that one recent upsert wrote or deleted."""
         return read_complete_table(self._spark, f"{self._path}/{_folder_name(version, _CHANGES)}").select(*self._keys)
@@ -97,7 +117,7 @@ class KeyedTable:
         """
         earlier = self._live_folders(before=version)
         with cached(arrivals):
-            touched = self._in_buckets_of(arrivals) if earlier else None
+            touched = self._in_buckets_of(arrivals, earlier) if earlier else None
             known = [reopen(self._matching(earlier, arrivals, self._keys, touched))] if earlier else []
             self.upsert(combine(union_all([*known, arrivals])), version=version)
         after = self.written_in(version)
@@ -108,30 +128,49 @@ class KeyedTable:
         with cached(stale.select(*self._keys).dropna().distinct()) as keys, cached(source.lookup(keys)) as rows:
             self.upsert(derive(rows), clear=keys, version=version)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._lookup_keys), F.lit(_BUCKETS)).cast("int")
-
-    def _in_buckets_of(self, rows: DataFrame) -> Column:
-        """A filter for the buckets of ``rows``. However many rows there are, it lists no more than ``_BUCKETS``."""
-        buckets = rows.agg(F.collect_set(self._bucket())).first()[0]
-        return F.expr(f"_bucket IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+    def _buckets(self) -> dict[str, Column]:
+        key_hash = F.xxhash64(*self._lookup_keys)
+        return {name: F.shiftrightunsigned(key_hash, 64 - bits).cast("int") for name, bits in _BUCKET_BITS.items()}
+
+    def _in_buckets_of(self, rows: DataFrame, folders: list[str]) -> Column:
+        """A filter that lets the buckets of ``rows`` through. It is left open if they would touch most pages anyway."""
+        n_pages = self._rows_in(folders) // ROWS_PER_PAGE
+        if not (most := min(n_pages // 2, _LONGEST_FILTER)):
+            return F.lit(True)
+        *coarser, finest = _BUCKET_BITS
+        name = next((name for name in coarser if 2 ** _BUCKET_BITS[name] >= n_pages), finest)
+        buckets = [str(bucket) for [bucket] in rows.select(self._buckets()[name]).distinct().take(most + 1)]
+        if len(buckets) > most:
+            return F.lit(True)
+        return F.expr(f"{name} IN ({', '.join(buckets)})") if buckets else F.lit(False)
+
+    def _rows_in(self, folders: list[str]) -> int:
+        return sum(stored_rows(self._spark, f"{self._path}/{name}") for name in folders)
 
     def _matching(self, folders: list[str], rows: DataFrame, keys: list[str], in_buckets: Column) -> DataFrame:
         stored = self._assemble(folders, in_buckets)
         return join_on(stored, rows.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        """The latest complete snapshot and the complete changes after it, oldest first."""
+        """The latest complete snapshot, the latest rollup after it, and the changes after those, oldest first."""
         folders: list[str] = []
+        kinds = (_CHANGES, _ROLLUP, _SNAPSHOT)
         for name in reversed(StoragePath(self._spark, self._path).child_names()):
-            if (before is None or _version_of(name) < before) and is_complete(self._spark, f"{self._path}/{name}"):
+            is_wanted = name.endswith(kinds) and (before is None or _version_of(name) < before)
+            if is_wanted and is_complete(self._spark, f"{self._path}/{name}"):
                 folders.insert(0, name)
                 if name.endswith(_SNAPSHOT):
                     break
+                if name.endswith(_ROLLUP):
+                    kinds = (_SNAPSHOT,)
         return folders
 
     def _assemble(self, folders: list[str], in_buckets: Column | str = "true") -> DataFrame:
-        """Each key's rows from the last folder that mentions it. Only the changed keys need to be grouped."""
+        rows = self._newest(folders, in_buckets)
+        return rows.where("_deleted IS NOT TRUE").drop("_deleted") if "_deleted" in rows.columns else rows
+
+    def _newest(self, folders: list[str], in_buckets: Column | str = "true") -> DataFrame:
+        """Each key's rows or deletion from the last folder that mentions it. Only changed keys need to be grouped."""
         if not folders:
             raise OutputNotReady(f"{self._path} has not been written yet")
         oldest, *later = [
@@ -144,24 +183,29 @@ class KeyedTable:
         if later:
             newest = union_all(later).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
             rows = join_on(rows, newest, self._keys, nulls_match=True).where("_newest IS NULL OR _newest = _version")
-        if "_deleted" in rows.columns:
-            rows = rows.where("_deleted IS NOT TRUE")
-        return rows.drop("_version", "_newest", "_deleted", "_bucket")
+        return rows.drop("_version", "_newest", *_BUCKET_BITS)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         name = _folder_name(version, kind)
-        clustered = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-        write_table(clustered.sortWithinPartitions("_bucket", *self._keys), f"{self._path}/{name}")
+        clustered = rows.withColumns(self._buckets()).hint("rebalance", "_coarse_bucket")
+        write_table(clustered.sortWithinPartitions(*_BUCKET_BITS, *self._keys), f"{self._path}/{name}", _LAYOUT)
         self._own_folders.append(name)
 
     def _compact_if_due(self, version: int) -> None:
-        """Fold the changes into a snapshot, then remove the folders of this run that are two snapshots old."""
+        """Fold the changes together, then remove the folders of this run that an earlier folding had replaced."""
         folders = self._live_folders()
         if sum(name.endswith(_CHANGES) for name in folders) < self._changes_per_snapshot:
             return
-        self._write(version, _SNAPSHOT, self._assemble(folders))
-        while self._own_folders[0] < folders[0]:
-            StoragePath(self._spark, f"{self._path}/{self._own_folders.pop(0)}").remove()
+        spent = [name for name in self._own_folders if name not in folders]
+        snapshot = [name for name in folders if name.endswith(_SNAPSHOT)]
+        changes = folders[len(snapshot) :]
+        if self._rows_in(changes) < self._rewrite_share * self._rows_in(snapshot):
+            self._write(version, _ROLLUP, self._newest(changes))
+        else:
+            self._write(version, _SNAPSHOT, self._assemble(folders))
+        for name in spent:
+            self._own_folders.remove(name)
+            StoragePath(self._spark, f"{self._path}/{name}").remove()
 
 
 def _folder_name(version: int, kind: str) -> str:
