@@ -147,6 +147,29 @@ def test_a_third_that_a_slot_names_takes_no_shared_slot(spark, matches):
     ]
 
 
+def test_honours_come_from_the_only_final_and_third_place_match(spark):
+    semis = [_tie("a", "b", (1, 0)), _tie("c", "d", (0, 1))]
+    final = _tie("W1", "W2", (1, 1), home_penalties=2, away_penalties=3, stage=" final", match_no=None)
+    third = _tie("L1", "L2", (2, 0), stage="Match_for_third_place")
+    log = [
+        *_tournament("SLOTS", [*semis, final, third]),
+        *_tournament("TWO_FINALS", [*semis, final, third, _tie("x", "y", status="CANCELLED", stage="FINAL")]),
+        *_tournament("NO_SEMI", [semis[0], _tie("c", "d"), final, _tie("b", "c", (0, 0), stage="THIRD_PLACE")]),
+        *_tournament("MISFILED", [("A", "a", "b", (0, 0), {"stage": "Final", "winner_team_id": "b"})]),
+    ]
+    matches = brackets.bracket_matches(event_log(spark, log), documents(spark))
+    assert values_of(brackets.honours(matches, frame(spark, schemas.DIM_TEAM, []))) == [
+        ("MISFILED", 1, "b", "MISFILED-01"),
+        ("MISFILED", 2, "a", "MISFILED-01"),
+        ("SLOTS", 1, "d", "SLOTS-03"),
+        ("SLOTS", 2, "a", "SLOTS-03"),
+        ("SLOTS", 3, "b", "SLOTS-04"),
+        ("SLOTS", 4, "c", "SLOTS-04"),
+        ("TWO_FINALS", 3, "b", "TWO_FINALS-04"),
+        ("TWO_FINALS", 4, "c", "TWO_FINALS-04"),
+    ]
+
+
 def test_the_matching_is_the_earliest_of_the_largest():
     random = Random(1)
     for _ in range(300):

@@ -7,6 +7,8 @@ Results come from three origins: the log, and each provider's landed documents.
 origin's results are worked through on their own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ from touchline.operators.feeds.providers import latest_matches, provider_matches
 from touchline.operators.model.matches import fact_match
 from touchline.operators.model.standings import is_cancelled, is_in_group, is_played
 from touchline.schemas import FACT_MATCH, INT, struct_of
-from touchline.sources.scratch import checkpoint, materialize
+from touchline.sources.scratch import Workspace, checkpoint, materialize
 from touchline.vocabulary import PROVIDERS
 
+FINAL_STAGES = ("FINAL",)
+THIRD_PLACE_STAGES = ("THIRD PLACE", "MATCH FOR THIRD PLACE")
+
 _ORIGINS = (LOG, *PROVIDERS)
 _KNOCKOUT_MATCH = struct_of(FACT_MATCH, match_no=INT, home_penalties=INT, away_penalties=INT)
 _SLOT = r"^(\d[A-Z](/[A-Z])*|[WL]\d+)\z"
@@ -77,15 +82,7 @@ def bracket_state(matches: DataFrame, teams: DataFrame, rules: Rules = DEFAULT_R
     ``projected_team_id`` tells who would take a group's slot as the tables stand. A slot that names a match number
     which no match has, or several have, stays open.
     """
-    matches = materialize(matches)
-    places = materialize(seeding.group_places(matches, teams, rules))
-    claims = materialize(seeding.slot_claims(matches, places, rules))
-    # An origin that lacks some of a tournament's groups cannot tell which thirds are the best.
-    most_groups = places.groupBy("tournament_id").agg(F.max("lettered_groups").alias("most_groups"))
-    is_sure = "decided AND (NOT pooled OR lettered_groups = most_groups)"
-    seats = join_on(claims, most_groups, ["tournament_id"]).where(is_sure)
-    ties = _play_out(_ties(matches, seats), _knockout_results(matches))
-
+    ties, claims = _worked_through(materialize(matches), teams, rules)
     sides = ", ".join(f"'{side}', {side}_slot, {side}" for side in SIDES)
     slots = ties.selectExpr(*EDITION, "match_id", "match_no", "stage", f"stack(2, {sides}) AS (side, slot, team_id)")
     projections = claims.where("NOT pooled").selectExpr("origin", "match_id", "side", "team_id AS projected_team_id")
@@ -99,6 +96,45 @@ def bracket_state(matches: DataFrame, teams: DataFrame, rules: Rules = DEFAULT_R
     )
 
 
+def honours(
+    matches: DataFrame,
+    teams: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    final_stages: Sequence[str] = FINAL_STAGES,
+    third_place_stages: Sequence[str] = THIRD_PLACE_STAGES,
+) -> DataFrame:
+    """From ``bracket_matches``, ``(tournament_id, place, team_id, match_id)`` for each tournament's first four places.
+
+    The final gives places 1 and 2, and the third-place match 3 and 4. Stages are compared without regard to case or
+    padding, and with ``_`` as a space. A tournament that lists several matches of a kind is given no places for it, and
+    neither is one whose match is undecided or lacks a team. Teams and results are those of ``bracket_state``.
+    """
+
+    def is_at(stages: Sequence[str]) -> Column:
+        return F.replace(as_code("stage"), F.lit("_"), F.lit(" ")).isin([stage.upper() for stage in stages])
+
+    matches, best_place = materialize(matches), F.when(is_at(final_stages), 1).when(is_at(third_place_stages), 3)
+    ties, _ = _worked_through(matches, teams, rules, best_place.isNotNull())
+    told = [F.min_by(name, F.when(F.isnotnull(name), _origin_rank())).alias(name) for name in (*SIDES, "home_won")]
+    deciders = ties.withColumn("place", best_place).dropna(subset="place").groupBy("tournament_id", "place")
+    decided = deciders.agg(F.min("match_id").alias("match_id"), F.max("match_id").alias("last"), *told)
+    places = "stack(2, place, IF(home_won, home, away), place + 1, IF(home_won, away, home)) AS (place, team_id)"
+    return decided.where("match_id = last").dropna().selectExpr("tournament_id", places, "match_id")
+
+
+def _worked_through(
+    matches: DataFrame, teams: DataFrame, rules: Rules, is_also_wanted: Column | bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Each origin's ties with all teams and results that it can tell, and its ``slot_claims``."""
+    places = materialize(seeding.group_places(matches, teams, rules))
+    claims = materialize(seeding.slot_claims(matches, places, rules))
+    # An origin that lacks some of a tournament's groups cannot tell which thirds are the best.
+    most_groups = places.groupBy("tournament_id").agg(F.max("lettered_groups").alias("most_groups"))
+    is_sure = "decided AND (NOT pooled OR lettered_groups = most_groups)"
+    seats = join_on(claims, most_groups, ["tournament_id"]).where(is_sure)
+    return _play_out(_ties(matches, seats, is_also_wanted), _knockout_results(matches)), claims
+
+
 def _origin_rank() -> Column:
     return F.array_position(F.lit(list(_ORIGINS)), F.col("origin"))
 
@@ -112,20 +148,22 @@ def _is_team(side: str) -> Column:
     return ~_is_slot(side) & (as_code(f"{side}_team_id") != "")
 
 
-def _ties(matches: DataFrame, seats: DataFrame) -> DataFrame:
+def _ties(matches: DataFrame, seats: DataFrame, is_also_wanted: Column | bool) -> DataFrame:
     """The log's knockout matches, once per origin. ``home`` and ``away`` hold the teams that the origin has seated.
 
-    ``number`` is the match's number if no other match of the tournament has it too.
+    ``number`` is the match's number if no other match of the tournament has it too. A match that is filed under a
+    group but ``is_also_wanted`` has no number, and so seats nobody.
     """
     logged = matches.where(F.col("origin") == LOG)
     uses = logged.groupBy("tournament_id", "match_no").count()
-    knockouts = logged.where(F.col("group_label").isNull() | _is_slot("home") | _is_slot("away"))
+    logged = logged.withColumn("is_knockout", F.col("group_label").isNull() | _is_slot("home") | _is_slot("away"))
+    knockouts = logged.where(F.col("is_knockout") | is_also_wanted)
     origins = matches.groupBy("tournament_id").agg(F.collect_set("origin").alias("origins"))
     by_side = "CASE WHEN home_score <> away_score THEN home_score > away_score"
     by_side += " WHEN home_penalties <> away_penalties THEN home_penalties > away_penalties END"
     ties = join_on(join_on(knockouts, uses, ["tournament_id", "match_no"]), origins, ["tournament_id"]).select(
         *("tournament_id", F.explode("origins").alias("origin"), "match_id", "match_no", "stage"),
-        F.expr("IF(count = 1, match_no, NULL) AS number"),
+        F.expr("IF(count = 1 AND is_knockout, match_no, NULL) AS number"),
         F.expr(f"IF(state = 'played', {by_side}, NULL) AS home_won"),
         F.expr("IF(state = 'played', winner_team_id, NULL) AS written_winner"),
         *[F.when(_is_slot(side), F.col(f"{side}_team_id")).alias(f"{side}_slot") for side in SIDES],
@@ -158,25 +196,29 @@ def _play_out(ties: DataFrame, results: DataFrame) -> DataFrame:
 
     There is one pass per level of the deepest bracket. Seats are only ever filled, so a faulty cycle ends too.
     """
-    results, revealed = materialize(results), 0
-    while True:
-        ties = materialize(ties)
-        entrants = materialize(_winners_and_losers(ties, results))
-        known, revealed = revealed, entrants.count()
-        if revealed <= known:
-            return ties
-        for side in SIDES:
-            ties = _seat(ties, side, entrants.withColumnRenamed("slot", f"{side}_slot"))
-
-
-def _winners_and_losers(ties: DataFrame, results: DataFrame) -> DataFrame:
+    with Workspace(ties.sparkSession) as work:
+        results, known = work.store(results), 0
+        ties = work.store(_with_outcomes(ties, results))
+        while (revealed := (entrants := _winners_and_losers(ties)).count()) > known:
+            seated, known = ties, revealed
+            for side in SIDES:
+                seated = _seat(seated, side, entrants.withColumnRenamed("slot", f"{side}_slot"))
+            ties = work.replace(ties, _with_outcomes(seated, results))
+        return work.keep(ties)
+
+
+def _with_outcomes(ties: DataFrame, results: DataFrame) -> DataFrame:
     """A tie is decided by its own score, shoot-out or winner, or else by a result between the teams seated in it."""
     pairing = F.when(F.expr("home <> away"), F.sort_array(F.array("home", "away")))
-    paired = join_on(ties.where("number IS NOT NULL").withColumn("pairing", pairing), results, [*EDITION, "pairing"])
+    paired = join_on(ties.withColumn("pairing", pairing), results, [*EDITION, "pairing"])
     by_name = [
         F.expr(f"CASE WHEN {winner} IN (home, home_slot) THEN true WHEN {winner} IN (away, away_slot) THEN false END")
         for winner in ("written_winner", "pairing_winner")
     ]
-    outcomes = paired.withColumn("home_won", F.coalesce("home_won", *by_name)).where("home_won IS NOT NULL")
+    return paired.withColumn("home_won", F.coalesce("home_won", *by_name)).select(*ties.columns)
+
+
+def _winners_and_losers(ties: DataFrame) -> DataFrame:
+    decided = ties.where("number IS NOT NULL AND home_won IS NOT NULL")
     sides = "'W' || number, if(home_won, home, away), 'L' || number, if(home_won, away, home)"
-    return outcomes.selectExpr(*EDITION, f"stack(2, {sides}) AS (slot, team_id)").where("team_id IS NOT NULL")
+    return decided.selectExpr(*EDITION, f"stack(2, {sides}) AS (slot, team_id)").where("team_id IS NOT NULL")

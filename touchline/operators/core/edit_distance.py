@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.core.relational import spread, union_all
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Workspace, materialize
 
 MAX_EDITS = 2
 _PIECES = 10
@@ -41,17 +41,19 @@ def candidate_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
     """
     rows = texts.selectExpr("text", "text AS rest", "0L AS signature", "explode(array(NULL, 0, 1, 2)) AS extra")
     found = []
-    while True:
-        signed = materialize(_signatures(spread(rows, "text")))
-        indexed = signed.where("extra IS NULL")
-        # Texts that differ in no more characters than they may have edits are all near each other.
-        crowded = indexed.where(F.length("rest") > MAX_EDITS).groupBy("signature").count().where(F.col("count") > crowd)
-        crowded = materialize(crowded.select("signature"))
-        others = indexed.join(crowded, "signature", "left_anti").selectExpr("signature", "text AS other")
-        found.append(signed.where("extra IS NOT NULL").join(others, "signature").select("text", "other"))
-        if crowded.isEmpty():
-            return union_all(found).where("text <> other")
-        rows = signed.join(crowded, "signature", "left_semi")
+    with Workspace(texts.sparkSession) as work:
+        signed = work.store(_signatures(spread(rows, "text")))
+        while True:
+            indexed = signed.where("extra IS NULL")
+            # Texts that differ in no more characters than they may have edits are all near each other.
+            sizes = indexed.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
+            crowded = work.store(sizes.where(F.col("count") > crowd).select("signature"))
+            others = indexed.join(crowded, "signature", "left_anti").selectExpr("signature", "text AS other")
+            pairs = signed.where("extra IS NOT NULL").join(others, "signature").select("text", "other")
+            found.append(materialize(pairs.where("text <> other")))
+            if crowded.isEmpty():
+                return union_all(found)
+            signed = work.replace(signed, _signatures(spread(signed.join(crowded, "signature", "left_semi"), "text")))
 
 
 def _signatures(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.core.relational import join_on
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows, and a node's neighbours are only ever aggregated, never gathered.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(links.distinct())
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with Workspace(edges.sparkSession) as work:
+        links = work.store(links.distinct())
+        while not _is_star_forest(links):
+            links = work.replace(links, _small_star(_large_star(links)))
+        return work.keep(links)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -53,12 +54,14 @@ def shortest_paths(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``keys`` tell separate graphs apart. Each pass doubles the length covered by extending only the longest paths
     known. Cycles are harmless, because going around one never shortens a path.
     """
-    paths = materialize(edges.where("start <> end").distinct().withColumn("steps", F.lit(1)))
-    covered = 1
-    while not (longest := paths.where(F.col("steps") == covered)).isEmpty():
-        first_leg = longest.select(*keys, "start", F.col("end").alias("via"))
-        second_leg = paths.withColumnRenamed("start", "via").withColumn("steps", F.col("steps") + covered)
-        longer = join_on(first_leg, second_leg, [*keys, "via"], "inner").drop("via").where("start <> end")
-        paths = materialize(paths.unionByName(longer).groupBy(*keys, "start", "end").agg(F.min("steps").alias("steps")))
-        covered *= 2
-    return paths
+    with Workspace(edges.sparkSession) as work:
+        paths = work.store(edges.where("start <> end").distinct().withColumn("steps", F.lit(1)))
+        covered = 1
+        while not (longest := paths.where(F.col("steps") == covered)).isEmpty():
+            first_leg = longest.select(*keys, "start", F.col("end").alias("via"))
+            second_leg = paths.withColumnRenamed("start", "via").withColumn("steps", F.col("steps") + covered)
+            longer = join_on(first_leg, second_leg, [*keys, "via"], "inner").drop("via").where("start <> end")
+            shortest = paths.unionByName(longer).groupBy(*keys, "start", "end").agg(F.min("steps").alias("steps"))
+            paths = work.replace(paths, shortest)
+            covered *= 2
+        return work.keep(paths)

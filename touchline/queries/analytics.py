@@ -126,3 +126,15 @@ def knockout_progress(
 ) -> DataFrame:
     """``bracket_state`` with the knockout log too, whose numbered fixtures carry winners all the way to the final."""
     return bracket_state(spark, data_dir, output_dir, rules, _BOTH_LOGS)
+
+
+def tournament_honours(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    final_stages: Sequence[str] = brackets.FINAL_STAGES,
+    third_place_stages: Sequence[str] = brackets.THIRD_PLACE_STAGES,
+) -> DataFrame:
+    """Every tournament's champion, runner-up, third and fourth, as far as its final and third-place match tell."""
+    matches, teams = _bracket_matches(spark, data_dir, _BOTH_LOGS, rules), model.dim_team(spark, data_dir, rules)
+    return brackets.honours(matches, teams, rules, final_stages, third_place_stages)
