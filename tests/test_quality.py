@@ -5,14 +5,18 @@ from collections import defaultdict
 from datetime import UTC, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import document, documents, event_log, frame, in_order, log_row, run_sql, values_of
+from tests.support import document, documents, event_log, frame, in_order, log_row, rows_shuffled, run_sql, values_of
 from touchline import Rules, schemas
 from touchline.operators.feeds.rejects import inspect_documents
 from touchline.operators.model.teams import dim_team
 from touchline.operators.quality import profiles, report
-from touchline.operators.quality.checks import validated_log
+from touchline.operators.quality.checks import log_violations, validated_log
+from touchline.operators.quality.schedules import schedule_violations
+from touchline.plans import stages
 from touchline.queries import quality
+from touchline.sources.outputs import OutputFolder
 from touchline.sources.tables import read_table
 
 MILLISECOND = timedelta(milliseconds=1)
@@ -142,6 +146,52 @@ def test_an_expected_source_without_events_gets_a_row_of_zeros(spark):
     assert values_of(contribution) == [("archive", 0, 0, 0, 0, 0, 0, 0), ("sample", 0, 0, 1, 0, 0, 0, 1)]
 
 
+def test_an_id_that_several_sources_use_counts_for_each_and_as_one_repeat(spark):
+    goal, team = log_row("GOAL_SCORED", "E1"), log_row("TEAM_REGISTERED", "T1", "wire")
+    borrowed, nameless = team | {"event_id": goal["event_id"]}, goal | {"source_name": "a:b", "event_id": "a:b:c"}
+    log = event_log(spark, [goal, borrowed, borrowed, team, nameless, *[goal | {"event_id": None}] * 2])
+    teams, matches = frame(spark, schemas.DIM_TEAM, []), frame(spark, schemas.FACT_MATCH, [])
+    contribution = profiles.source_contribution(log, teams, matches)
+    assert values_of(contribution, "source_name", "event_log_count", "match_events_count") == [
+        ("a:b", 1, 1),
+        ("sample", 1, 2),
+        ("wire", 2, 0),
+    ]
+    repeats = log_violations(log, frame(spark, schemas.FACT_MATCH_EVENT, []), teams)
+    assert values_of(repeats, "offender", "row_count") == [(goal["event_id"], 3), (None, 2)]
+
+
+def test_both_reports_come_from_one_pass_over_the_ids_and_one_shuffle_of_them(spark, tmp_path):
+    ids_read = spark.sparkContext.accumulator(0)
+    counted = F.arrow_udf(lambda ids: ids_read.add(len(ids)) or ids, "string")
+    log = event_log(spark, [log_row("GOAL_SCORED", f"E{n % 1990}") for n in range(2000)])
+    assert rows_shuffled(profiles.event_tallies(log)) < 2050
+
+    inputs = _tables(spark) | {"ingestion_runs": frame(spark, schemas.INGESTION_RUNS, RUNS)}
+    inputs["event_log"] = log.withColumn("event_id", counted("event_id"))
+    outputs = OutputFolder(spark, str(tmp_path), inputs)
+    saved = stages.build_reports(outputs, TWO_FOR_A_WIN).first()
+    assert [(check.check_name, check.violations) for check in saved.checks if not check.passed] == [
+        ("event_id_unique", 10)
+    ]
+    assert (saved.row_counts["event_log"], saved.row_counts["source_contribution_report"]) == (2000, 2)
+    assert values_of(outputs.read("source_contribution_report"), "event_log_count") == [0, 1990]
+    assert ids_read.value == 2000
+
+
+def test_missing_doubled_and_misfiled_fixtures_are_each_named(spark):
+    games = ["Aab", "Abc", "Aca", "Bde", "Bed", "Bef", "Bff", "Cag"]
+    rows = [GROUP | dict(zip(("group_id", "home_team_id", "away_team_id"), game)) for game in games]
+    violations = schedule_violations(frame(spark, schemas.FACT_MATCH, rows), group_size=3)
+    assert values_of(violations.drop("tournament_id", "competition_year")) == [
+        ("group_size", "C", None, None, 2),
+        ("opponents_missing", "B", "d", None, 1),
+        ("opponents_missing", "B", "f", None, 1),
+        ("pair_repeated", "B", "d", "e", 2),
+        ("team_in_several_groups", None, "a", None, 2),
+    ]
+
+
 def test_coverage_estimates_are_within_five_percent(spark, medium_dir):
     columns = ("source_name", "ingestion_timestamp", "event_id", "match_id", "player_id")
     exact = defaultdict(list)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators.model.matches import fact_match_event
-from touchline.operators.quality import checks, feed_checks, profiles
+from touchline.operators.quality import checks, feed_checks, profiles, schedules
 from touchline.operators.quality.report import listed_checks
 from touchline.plans import stages
 from touchline.plans.concurrency import run_together
@@ -50,6 +50,13 @@ def match_standings_violations(spark: SparkSession, data_dir: str, rules: Rules
     return checks.model_violations(tables["fact_match"], tables["state_group_standings"], rules)
 
 
+def group_schedule_violations(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, group_size: int = 4
+) -> DataFrame:
+    """The groups, teams and pairs whose fixtures do not make a single round robin of ``group_size`` teams."""
+    return schedules.schedule_violations(fact_match(spark, data_dir, rules), group_size)
+
+
 def provider_violations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The offenders of the checks on teams and matches that came from providers."""
     offenders = checks.provider_violations(fact_match(spark, data_dir, rules), dim_team(spark, data_dir, rules))
