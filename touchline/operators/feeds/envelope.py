@@ -51,16 +51,17 @@ def event_id(source_name: Column | str, event_type: Column | str, entity_id: Col
 
 def stamp(events: DataFrame, batch: Batch) -> DataFrame:
     """Complete events into log rows of one batch."""
-    return _stamped(events, F.lit(batch.started_at), F.lit(batch.batch_id))
+    return stamp_with(events, F.lit(batch.started_at), F.lit(batch.batch_id))
 
 
 def stamp_stream(events: DataFrame) -> DataFrame:
     """Complete streamed events into log rows with the time of their micro-batch, which a replay keeps."""
     now = F.current_timestamp()
-    return _stamped(events, now, format_utc(now, "'batch-'yyyyMMddHHmmss"))
+    return stamp_with(events, now, format_utc(now, "'batch-'yyyyMMddHHmmss"))
 
 
-def _stamped(events: DataFrame, time: Column, batch_id: Column) -> DataFrame:
+def stamp_with(events: DataFrame, time: Column, batch_id: Column) -> DataFrame:
+    """Complete events into log rows, each of which may have its own time and batch."""
     return events.withColumns(
         {
             "ingestion_timestamp": time,

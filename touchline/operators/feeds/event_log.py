@@ -1,11 +1,14 @@
 """All five sources as one event log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Batch, Rules
 from touchline.operators.core.relational import union_of
 from touchline.operators.feeds.archive import archive_events
-from touchline.operators.feeds.envelope import flag_unidentified, stamp
+from touchline.operators.feeds.envelope import flag_unidentified, stamp, stamp_with
 from touchline.operators.feeds.live_feed import feed_events
 from touchline.operators.feeds.providers import provider_events
 from touchline.operators.feeds.schedule import schedule_events
@@ -25,3 +28,17 @@ def all_events(raw: RawTables, batch: Batch, rules: Rules = DEFAULT_RULES) -> Da
         lambda: provider_events(raw.landed_documents, rules),
     )
     return flag_unidentified(stamp(events, batch)).select(*EVENT_LOG.names)
+
+
+def events_as_they_arrived(
+    raw: RawTables, batch_id: str, archived_at: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``all_events``, but each logged when its record was received or fetched, so that a later version wins."""
+    events = union_of(
+        lambda: feed_events(raw.feed_teams, raw.feed_fixtures, raw.feed_match_events, rules, "received_at"),
+        lambda: schedule_events(raw.landed_documents, rules, "fetched_at"),
+        lambda: archive_events(raw.archive_teams, raw.archive_players, raw.archive_matches),
+        lambda: provider_events(raw.landed_documents, rules, "fetched_at"),
+    )
+    arrived_at = F.coalesce("received_at", "fetched_at", F.lit(archived_at))
+    return flag_unidentified(stamp_with(events, arrived_at, F.lit(batch_id))).select(*EVENT_LOG.names)

@@ -22,26 +22,29 @@ _FEEDS = {
 
 
 def feed_events(
-    teams: DataFrame, fixtures: DataFrame, match_events: DataFrame, rules: Rules = DEFAULT_RULES
+    teams: DataFrame, fixtures: DataFrame, match_events: DataFrame, rules: Rules = DEFAULT_RULES, *keep: str
 ) -> DataFrame:
-    """One event per record of the three feeds, with its ``record_no``. Records without an id are still among them."""
+    """One event per record of the three feeds, with its ``record_no``. Records without an id are still among them.
+
+    ``keep`` names further columns of the records to pass through.
+    """
     if rules.fixture_defaults:
         fixtures = fixtures.fillna(dict(rules.fixture_defaults))
     return union_all(
         [
-            _wrap(teams, "TEAM_REGISTERED", "TEAM", "team_id"),
-            _wrap(fixtures, "MATCH_SCHEDULED", "MATCH", "match_id"),
-            in_match_events(match_events),
+            _wrap(teams, "TEAM_REGISTERED", "TEAM", "team_id", *keep),
+            _wrap(fixtures, "MATCH_SCHEDULED", "MATCH", "match_id", *keep),
+            in_match_events(match_events, *keep),
         ]
     )
 
 
-def in_match_events(match_events: DataFrame) -> DataFrame:
+def in_match_events(match_events: DataFrame, *keep: str) -> DataFrame:
     """The events of the match-event feed alone, which may be a stream."""
-    return _wrap(match_events, F.col("event_type"), "MATCH_EVENT", "source_event_id")
+    return _wrap(match_events, F.col("event_type"), "MATCH_EVENT", "source_event_id", *keep)
 
 
-def _wrap(records: DataFrame, event_type: Column | str, entity_type: str, key: str) -> DataFrame:
+def _wrap(records: DataFrame, event_type: Column | str, entity_type: str, key: str, *keep: str) -> DataFrame:
     """The payload has every declared field, and whatever else the record was delivered with."""
     records = records.withColumn("source_name", F.lit(LIVE_FEED))
     payload = to_payload(name for name in records.columns if name not in (*_DELIVERY_COLUMNS, WHOLE_RECORD))
@@ -55,7 +58,7 @@ def _wrap(records: DataFrame, event_type: Column | str, entity_type: str, key: s
         entity_id=F.col(key),
         payload=payload,
         source_time="source_timestamp",
-        keep=["record_no"],
+        keep=["record_no", *keep],
     )
 
 

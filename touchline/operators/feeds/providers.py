@@ -24,20 +24,23 @@ def latest_matches(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["match_id"], F.desc("fetched_at"), F.desc("doc_id"), F.desc("item_no"))
 
 
-def provider_events(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One event per standard record, with its ``doc_id`` and ``item_no``. A match's status decides its type."""
+def provider_events(documents: DataFrame, rules: Rules = DEFAULT_RULES, *keep: str) -> DataFrame:
+    """One event per standard record, with its ``doc_id`` and ``item_no``. A match's status decides its type.
+
+    ``keep`` names further columns of the ``PROVENANCE`` to pass through.
+    """
     under_way = mapped(F.col("status"), {"LIVE": "MATCH_STARTED", "FINISHED": "MATCH_FINISHED"})
     lifecycle = F.coalesce(under_way, F.lit("MATCH_SCHEDULED"))
     return union_of(
-        lambda: _wrap(api_football.teams(documents, rules), "TEAM_REGISTERED", "TEAM", "team_id"),
-        lambda: _wrap(football_data.teams(documents, rules), "TEAM_REGISTERED", "TEAM", "team_id"),
-        lambda: _wrap(api_football.matches(documents), lifecycle, "MATCH", "match_id"),
-        lambda: _wrap(football_data.matches(documents), lifecycle, "MATCH", "match_id"),
-        lambda: _wrap(api_football.match_events(documents), F.col("event_type"), "MATCH_EVENT", "event_id"),
+        lambda: _wrap(api_football.teams(documents, rules), "TEAM_REGISTERED", "TEAM", "team_id", *keep),
+        lambda: _wrap(football_data.teams(documents, rules), "TEAM_REGISTERED", "TEAM", "team_id", *keep),
+        lambda: _wrap(api_football.matches(documents), lifecycle, "MATCH", "match_id", *keep),
+        lambda: _wrap(football_data.matches(documents), lifecycle, "MATCH", "match_id", *keep),
+        lambda: _wrap(api_football.match_events(documents), F.col("event_type"), "MATCH_EVENT", "event_id", *keep),
     )
 
 
-def _wrap(records: DataFrame, event_type: Column | str, entity_type: str, key: str) -> DataFrame:
+def _wrap(records: DataFrame, event_type: Column | str, entity_type: str, key: str, *keep: str) -> DataFrame:
     records = records.withColumnRenamed("file_path", "raw_source_file")
     return envelope(
         records,
@@ -46,7 +49,7 @@ def _wrap(records: DataFrame, event_type: Column | str, entity_type: str, key: s
         entity_id=F.col(key),
         payload=to_payload(name for name in records.columns if name not in PROVENANCE),
         source_time="match_date",
-        keep=ITEM_KEY,
+        keep=[*ITEM_KEY, *keep],
     )
 
 

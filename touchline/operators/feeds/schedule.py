@@ -22,7 +22,7 @@ def tournament_of_dataset() -> Column:
     return F.concat(F.lit("OPENFOOTBALL-"), "dataset")
 
 
-def teams(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def teams(documents: DataFrame, rules: Rules = DEFAULT_RULES, *document_columns: str) -> DataFrame:
     """One row per element of the team lists. ``team_id`` is the code, else the name, else null."""
     listed = list_items(documents, SCHEDULE, "teams").withColumns(
         {"team_name": text_at("item", "$.name"), "country_code": text_at("item", "$.fifa_code")}
@@ -30,6 +30,7 @@ def teams(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     team_id = F.coalesce(empty_to_null("country_code"), empty_to_null("team_name"))
     return listed.select(
         *ITEM_KEY,
+        *document_columns,
         event_id(SCHEDULE, "TEAM_REGISTERED", team_id).alias("event_id"),
         team_id.alias("team_id"),
         "team_name",
@@ -71,10 +72,10 @@ def _group_id() -> Column:
     return empty_to_null(F.replace(text_at("item", "$.group"), F.lit("Group "))).alias("group_id")
 
 
-def schedule_events(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """A registration per listed team and a schedule event per listed match."""
-    registrations = _wrap(teams(documents, rules), "TEAM_REGISTERED", "TEAM", "team_id")
-    return registrations.unionByName(_wrap(matches(documents), "MATCH_SCHEDULED", "MATCH", "match_id"))
+def schedule_events(documents: DataFrame, rules: Rules = DEFAULT_RULES, *keep: str) -> DataFrame:
+    """A registration per listed team and a schedule event per listed match, with the documents' columns to ``keep``."""
+    registrations = _wrap(teams(documents, rules, *keep), "TEAM_REGISTERED", "TEAM", "team_id", *keep)
+    return registrations.unionByName(_wrap(matches(documents, *keep), "MATCH_SCHEDULED", "MATCH", "match_id", *keep))
 
 
 def latest_match_events(documents: DataFrame) -> DataFrame:

@@ -42,7 +42,11 @@ def _mention(player_id: Column, name: Column, *, is_related: bool) -> Column:
     return F.struct(player_id.alias("player_id"), name.alias("player_name"), F.lit(is_related).alias("is_related"))
 
 
+def winning_candidates(candidates: DataFrame) -> DataFrame:
+    """The candidate to believe for each player. Winners can be merged with later candidates in the same way."""
+    return first_per_key(candidates, ["player_id"], "precedence", "is_related")
+
+
 def dim_player(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One whole candidate per player: from the best source, and within a source a registration before a sighting."""
-    candidates = player_candidates(log, rules)
-    return first_per_key(candidates, ["player_id"], "precedence", "is_related").select(*DIM_PLAYER.names)
+    return winning_candidates(player_candidates(log, rules)).select(*DIM_PLAYER.names)

@@ -5,27 +5,37 @@ Increments are numbered by the caller. Applying a number again changes nothing,
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Batch, Rules
+from touchline.errors import OutputNotReady
 from touchline.operators.core.relational import union_all
 from touchline.operators.model.derived_events import standing_events
-from touchline.operators.model.matches import match_reports, merge_reports
+from touchline.operators.model.marts import match_center, team_performance
+from touchline.operators.model.matches import match_reports, match_sides, merge_reports
+from touchline.operators.model.players import player_candidates, winning_candidates
 from touchline.operators.model.standings import (
     GROUP_KEY,
     STANDING_KEY,
+    TOURNAMENT_KEY,
     group_matches,
     group_sides,
     group_standings,
+    qualification_status,
     standings_changes,
 )
 from touchline.operators.model.teams import team_registrations, winning_registrations
 from touchline.plans.concurrency import run_together
+from touchline.schemas import DIM_PLAYER, DIM_TEAM, FACT_MATCH
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.outputs import OutputFolder
-from touchline.sources.scratch import checkpoint
+from touchline.sources.scratch import cached, checkpoint
+
+# A team in one tournament.
+_ENTRY_KEY = (*TOURNAMENT_KEY, "team_id")
 
 
 class IncrementalModel:
@@ -67,13 +77,18 @@ class IncrementalModel:
                 self.merge_matches(rows.where(logged < end) if end else rows, increment)
 
     def apply(self, log_rows: DataFrame, increment: int) -> None:
-        """Merge an increment into all three tables. Only the groups that it affects are ranked again."""
+        """Merge an increment into all tables. Only the groups that it affects are ranked again."""
         (old_matches, new_matches), (old_teams, new_teams) = run_together(
             self._spark,
             lambda: self.merge_matches(log_rows, increment),
             lambda: self.teams.merge(team_registrations(log_rows, self._rules), winning_registrations, increment),
         )
-        left, entered = group_matches(old_matches), group_matches(new_matches.drop("evidence"))
+        renamed = new_teams.select("team_id", "team_name").subtract(old_teams.select("team_id", "team_name"))
+        with cached(renamed):
+            self._derive(old_matches, new_matches.drop("evidence"), renamed, increment)
+
+    def _derive(self, old_matches: DataFrame, new_matches: DataFrame, renamed: DataFrame, increment: int) -> None:
+        left, entered = group_matches(old_matches), group_matches(new_matches)
         memberships = group_sides(entered).select(*STANDING_KEY).distinct()
         run_together(
             self._spark,
@@ -83,8 +98,7 @@ class IncrementalModel:
         )
         affected = [self._by_group.keys_changed_in(increment)]
         if self.standings.version() >= 0:
-            renamed = new_teams.select("team_id", "team_name").subtract(old_teams.select("team_id", "team_name"))
-            affected.append(self._groups_of_team.lookup(checkpoint(renamed)))
+            affected.append(self._groups_of_team.lookup(renamed))
         groups = union_all(rows.select(*GROUP_KEY) for rows in affected)
         self.standings.refresh(groups, self._by_group, self._rank, increment)
 
@@ -92,6 +106,75 @@ class IncrementalModel:
         return group_standings(matches, self.teams.lookup(group_sides(matches)), self._rules)
 
 
+class IncrementalBuild(IncrementalModel):
+    """Also keeps the players, the qualification status and the marts, each by the keys that an increment touches."""
+
+    def __init__(self, outputs: OutputFolder, rules: Rules = DEFAULT_RULES):
+        super().__init__(outputs, rules)
+
+        def table(name: str, *keys: Sequence[str]) -> KeyedTable:
+            return KeyedTable(outputs.spark, outputs.path(name), *keys)
+
+        self._players = table("current_players", ["player_id"])
+        self._qualification = table("current_qualification", GROUP_KEY)
+        self._center = table("current_match_center", ["match_id"])
+        self._performance = table("current_team_performance", _ENTRY_KEY)
+        self._standings_of_entry = table("standings_by_entry", STANDING_KEY, _ENTRY_KEY)
+        self._unnamed_sides = table("unnamed_sides_by_team", ["team_id", "match_id"], ["team_id"])
+
+    def read(self, name: str) -> DataFrame:
+        """A table by the name that it has in a full build."""
+        kept = {
+            "dim_team": (self.teams, DIM_TEAM.names),
+            "dim_player": (self._players, DIM_PLAYER.names),
+            "fact_match": (self.matches, FACT_MATCH.names),
+            "state_group_standings": (self.standings, "*"),
+            "state_qualification_status": (self._qualification, "*"),
+            "mart_group_standings": (self.standings, "*"),
+            "mart_match_center": (self._center, "*"),
+            "mart_team_performance": (self._performance, "*"),
+        }
+        if name not in kept:
+            raise OutputNotReady(f"{name} is made only by a full build")
+        table, columns = kept[name]
+        return table.read().select(columns)
+
+    def apply(self, log_rows: DataFrame, increment: int) -> None:
+        run_together(
+            self._spark,
+            partial(super().apply, log_rows, increment),
+            lambda: self._players.merge(player_candidates(log_rows, self._rules), winning_candidates, increment),
+        )
+
+    def _derive(self, old_matches: DataFrame, new_matches: DataFrame, renamed: DataFrame, increment: int) -> None:
+        rank_groups = partial(super()._derive, old_matches, new_matches, renamed, increment)
+
+        def rank_and_follow() -> None:
+            rank_groups()
+            run_together(self._spark, partial(self._qualify, increment), partial(self._sum_entries, increment))
+
+        run_together(self._spark, rank_and_follow, partial(self._name_sides, new_matches, renamed, increment))
+
+    def _qualify(self, increment: int) -> None:
+        statuses = qualification_status(self.standings.written_in(increment), self._rules)
+        self._qualification.upsert(statuses, clear=self.standings.keys_changed_in(increment), version=increment)
+
+    def _sum_entries(self, increment: int) -> None:
+        """Sum again the record of each team that is in a group that was ranked again, or was in it before."""
+        before, after = self.standings.replaced_in(increment), self.standings.written_in(increment)
+        self._standings_of_entry.upsert(after, clear=before, version=increment)
+        stale = self._standings_of_entry.keys_changed_in(increment)
+        self._performance.refresh(stale, self._standings_of_entry, team_performance, increment)
+
+    def _name_sides(self, new_matches: DataFrame, renamed: DataFrame, increment: int) -> None:
+        """Fill in the names of the new matches, and of the older ones that take a name from a renamed team."""
+        unnamed = match_sides(new_matches).where("IF(is_home, home_team_name, away_team_name) IS NULL")
+        self._unnamed_sides.upsert(unnamed.select("team_id", "match_id").dropna(subset="team_id"), version=increment)
+        stale = new_matches.select("match_id").union(self._unnamed_sides.lookup(renamed).select("match_id"))
+        with cached(stale), cached(self.matches.lookup(stale).select(*FACT_MATCH.names)) as matches:
+            self._center.upsert(match_center(matches, self.teams.lookup(match_sides(matches))), version=increment)
+
+
 def update_standings(stored: KeyedTable, standings: DataFrame, outputs: OutputFolder, batch: Batch) -> DataFrame:
     """Bring a standings table with a row per key up to date, write an event per change, and return the changes."""
     changes = checkpoint(standings_changes(stored.read(), standings))

@@ -38,6 +38,15 @@ class StreamJob(ABC):
         self.arrivals_dir = arrivals_dir
         self.tables: list[KeyedTable] = []
 
+    def arrivals(self, max_files_per_batch: int) -> DataFrame:
+        """The job's input."""
+        return self.read_files(self.arrivals_dir, self.input_schema, max_files_per_batch)
+
+    def read_files(self, path: str, schema: StructType, max_files_per_batch: int) -> DataFrame:
+        source = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
+        # By default Spark ignores a file that is a week older than the newest, such as one restored from a backup.
+        return source.option("maxFileAge", "36500d").parquet(path)
+
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
@@ -55,10 +64,7 @@ class StreamJob(ABC):
         """
         if not StoragePath(self.spark, self.arrivals_dir).exists():
             raise SourceError(f"The folder {self.arrivals_dir} does not exist")
-        source = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", max_files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest, such as one restored from a backup.
-        arrivals = source.option("maxFileAge", "36500d").parquet(self.arrivals_dir)
-        writer = self.writer(arrivals).option("checkpointLocation", self._checkpoint_dir())
+        writer = self.writer(self.arrivals(max_files_per_batch)).option("checkpointLocation", self._checkpoint_dir())
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with session_settings(self.spark, self._settings(state_partitions)):
             # The query copies the session's settings as it starts.
