@@ -16,7 +16,7 @@ from touchline.errors import OutputNotReady, TaskOrderError
 from touchline.plans import publishing, stages
 from touchline.plans.lookups import Lookups
 from touchline.plans.workflow import Workflow
-from touchline.sources.catalog import TABLE_LAYERS, Catalog
+from touchline.sources.catalog import TABLE_LAYERS, Catalog, count_objects
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.tables import INPUT_SCHEMAS
 
@@ -151,6 +151,50 @@ def test_a_failed_release_leaves_every_table_and_view_as_it_was(spark, built, tm
     assert catalog.read("fact_match").count() == 2 * built.read("fact_match").count()
 
 
+def test_a_release_can_be_staged_published_read_by_location_and_undone(spark, built, tmp_path, capsys):
+    (tmp_path / "settings.toml").write_text(f'[catalog]\nschema_prefix = "staged_"\nlocation = "{tmp_path}/published"')
+    settings, show = ["--settings", str(tmp_path / "settings.toml")], ["show", "match", "match_id=M-2"]
+    publish = ["publish", "--output", built.root, *settings]
+    assert main([*publish, "--stage-only"], spark) == 0
+    assert main([*show, *settings], spark) == 1
+    assert "Nothing has been published" in capsys.readouterr().err
+
+    assert main(publish, spark) == main([*publish, "--mode", "append"], spark) == 0
+    assert spark.table("staged_marts.mart_match_center").count() == 6
+    assert main(["releases", "--restore", "1", *settings], spark) == 0
+    assert spark.table("staged_marts.mart_match_center").count() == 3
+    assert main([*show, "--published", f"{tmp_path}/published"], spark) == 0
+    printed = capsys.readouterr().out
+    assert (printed.count("restoring 1|true"), printed.count("Tessandor")) == (1, 1)
+
+
+def test_no_name_is_ever_absent_and_a_rerun_finishes_the_repointing(spark, built, tmp_path, monkeypatch):
+    catalog = Catalog(spark, CatalogLayout(schema_prefix="moving_", location=str(tmp_path / "published")))
+    publishing.publish(built, catalog)
+    emptied = OutputFolder(spark, str(tmp_path / "emptied"))
+    for name in TABLE_LAYERS:
+        emptied.write(name, built.read(name).withColumn("added", F.lit(1)).limit(0))
+
+    statements, run = [], spark.sql
+
+    def stop_midway(statement, **tables):
+        statements.append(statement.split()[:2])
+        if statements.count(["ALTER", "VIEW"]) == 7:
+            raise KeyboardInterrupt
+        return run(statement, **tables)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(spark, "sql", stop_midway)
+        publishing.publish(emptied, catalog)
+    assert {" ".join(words) for words in statements} == {"CREATE SCHEMA", "CREATE TABLE", "ALTER VIEW"}
+    assert len(in_order(catalog.inventory())) == 15
+    assert set(in_order(count_objects(catalog.current().read), "row_count")) == {0}
+
+    publishing.publish(emptied, catalog)
+    assert (catalog.releases.numbers(), set(in_order(catalog.inventory(), "row_count"))) == ([1, 2], {0})
+    assert catalog.read("mart_match_center").columns == [*schemas.FACT_MATCH.names, "added"]
+
+
 def test_a_stopped_workflow_resumes_its_batch_without_redoing_tasks(spark, input_dir, built, outputs, monkeypatch):
     def stop(*_):
         raise InterruptedError

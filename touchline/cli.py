@@ -23,15 +23,17 @@ from touchline.sources import landing
 from touchline.sources.catalog import TABLE_LAYERS, Catalog
 from touchline.sources.files import write_csv, write_json
 from touchline.sources.outputs import OutputFolder, write_table
+from touchline.sources.releases import APPEND, OVERWRITE
 from touchline.sources.tables import read_table
 from touchline.streaming.alerts import GoalsAfterRedCard
+from touchline.streaming.continuous import ContinuousBuild
 from touchline.streaming.current_state import GroupStandings, LiveScoreboard, ProviderMatches
 from touchline.streaming.feed_health import EventWindows, FeedSessions
 from touchline.streaming.feed_log import FeedToLog
 
 _WRITERS = {"csv": write_csv, "json": write_json, "parquet": write_table}
 _FEED_STREAMS = (FeedToLog, EventWindows, FeedSessions, GoalsAfterRedCard, LiveScoreboard)
-_STREAMS = {job.name: job for job in (*_FEED_STREAMS, ProviderMatches, GroupStandings)}
+_STREAMS = {job.name: job for job in (*_FEED_STREAMS, ProviderMatches, GroupStandings, ContinuousBuild)}
 _LOOKUPS = [name for name in vars(Lookups) if not name.startswith("_") and name != "is_ready"]
 
 
@@ -92,8 +94,20 @@ class Commands:
         """Publish a finished build to the catalog, whatever its checks say."""
         outputs = self._outputs()
         catalog = self._catalog(outputs)
-        publishing.publish(outputs, catalog, self._options.mode)
-        self._print(catalog.inventory())
+        if self._options.stage_only:
+            print(f"Release {publishing.stage(outputs, catalog, self._options.mode).number} is stored")
+        else:
+            publishing.publish(outputs, catalog, self._options.mode)
+            self._print(catalog.inventory())
+
+    def releases(self) -> None:
+        """List the published releases, after going back to an earlier one if --restore names it."""
+        catalog = self._published()
+        if self._options.restore is not None:
+            publishing.restore(catalog, self._options.restore)
+        self._print(catalog.releases.history())
+        for folder in catalog.releases.superseded_folders():
+            print(f"Safe to expire: {folder}")
 
     def workflow(self) -> None:
         """Run or resume the six-task workflow, or run one task of it."""
@@ -102,8 +116,8 @@ class Commands:
         self._print(workflow.run_task(task) if task else workflow.run())
 
     def show(self) -> None:
-        """Answer a serving query from the build in --output, or else from the catalog."""
-        tables = self._outputs() if self._options.output else Catalog(self._spark, self._layout)
+        """Answer a serving query from the build in --output, or else from the current release."""
+        tables = self._outputs() if self._options.output else self._published()
         self._print(_call(getattr(Lookups(tables), self._options.name), self._options.filters))
 
     def query(self) -> None:
@@ -132,7 +146,7 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming job over the Parquet files that arrive in --input."""
         options, job_type = self._options, _STREAMS[self._options.name]
-        extras = [self._rules] if job_type is GroupStandings else []
+        extras = [self._rules] if job_type in (GroupStandings, ContinuousBuild) else []
         if job_type is LiveScoreboard:
             if not options.tables:
                 raise ConfigurationError("The scoreboard needs --tables, a folder with feed_fixtures.parquet")
@@ -153,6 +167,9 @@ class Commands:
             return Catalog(self._spark, self._layout)
         return Catalog(self._spark, replace(self._layout, location=outputs.path("published")))
 
+    def _published(self) -> Catalog:
+        return Catalog(self._spark, replace(self._layout, location=self._options.published or self._layout.location))
+
     def _print(self, rows: DataFrame) -> None:
         rows.show(self._options.rows, truncate=False)
 
@@ -181,8 +198,8 @@ def _typed(text: str, declared: object) -> object:
     if declared is datetime:
         moment = datetime.fromisoformat(text)
         return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    if declared is float:
-        return float(text)
+    if declared in (int, float):
+        return declared(text)
     return date.fromisoformat(text) if declared is date else text or None
 
 
@@ -200,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         "input": "folder of source files",
         "output": "folder that holds the build's tables",
         "tables": "folder of existing tables, each as NAME.parquet or NAME.csv",
+        "published": "location of the releases, if the settings name none",
     }
 
     def add(run: Callable, needs: Sequence[str] = (), takes: Sequence[str] = ()) -> argparse.ArgumentParser:
@@ -221,9 +239,11 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.quality, ["output"], ["tables"])
     add(Commands.gate, ["output"], ["tables"])
     publish = add(Commands.publish, ["output"], ["tables"])
-    publish.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
+    publish.add_argument("--mode", choices=[OVERWRITE, APPEND], default=OVERWRITE)
+    publish.add_argument("--stage-only", action="store_true", help="store the release; a later publish switches to it")
+    add(Commands.releases, takes=["published"]).add_argument("--restore", type=int, metavar="NUMBER")
     add(Commands.workflow, ["output"], ["input"]).add_argument("--task", choices=TASKS)
-    show = add(Commands.show, takes=["output", "tables"])
+    show = add(Commands.show, takes=["output", "tables", "published"])
     show.add_argument("name", choices=_LOOKUPS)
     show.add_argument("filters", nargs="*", type=_filter, metavar="NAME=VALUE")
     query = add(Commands.query, ["tables"], ["output"])
