@@ -49,6 +49,14 @@ def test_the_search_has_a_step_for_every_item():
     assert len(bin_completion.pack(sizes, 30, spare_steps=0)) == 4
 
 
+def test_a_search_without_a_limit_is_optimal_where_a_limited_one_is_not():
+    random = Random(4)
+    mixes = [tuple(sorted(random.randint(22, 48) for _ in range(12))) for _ in range(400)]
+    unlimited = {sizes: len(bin_completion.pack(sizes, 100, spare_steps=None)) for sizes in mixes}
+    hard = next(sizes for sizes in mixes if len(bin_completion.pack(sizes, 100, spare_steps=0)) > unlimited[sizes])
+    assert unlimited[hard] == _fewest_bins(hard, 100)
+
+
 def test_a_search_that_runs_out_of_steps_keeps_the_best_fit_packing():
     sizes = [2 * size for size in Random(2).choices(range(130, 260), k=900)]
     bins = bin_completion.pack(sizes, 1001, spare_steps=0)

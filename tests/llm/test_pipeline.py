@@ -65,12 +65,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         (corpus_pipeline.pack_sequences, [1, 2, 3, 3, 4, None, None]),
     ],
 )
-def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, stage, odd_ids_left):
+def test_each_stage_takes_odd_rows_and_a_very_long_text_on_its_own(spark, tmp_path, stage, odd_ids_left):
     random = Random(2)
     twice, no_language, no_id, *clean = (prose(random, 150) for _ in range(23))
+    clean[0] = prose(random, 100_000)
     odd = [(1, None), (2, ""), (3, twice), (3, twice), (4, no_language, None), (None, no_id), (None, None, None)]
     result = stage(spark, corpus(spark, [*odd, *enumerate(clean, 10)]), str(tmp_path))
-    assert Counter(row.doc_id for row in result.collect()) == Counter([*odd_ids_left, *range(10, 30)])
+    documents = result.where("piece = 0") if "piece" in result.columns else result
+    assert Counter(row.doc_id for row in documents.collect()) == Counter([*odd_ids_left, *range(10, 30)])
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

@@ -7,12 +7,16 @@ decreasing. Items are plain sizes here, and a packing is a list of bins.
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
+from itertools import count
 
+SPARE_STEPS = 500
 
-def pack(sizes: Sequence[int], capacity: int, spare_steps: int = 500) -> list[list[int]]:
+
+def pack(sizes: Sequence[int], capacity: int, spare_steps: int | None = SPARE_STEPS) -> list[list[int]]:
     """Pack sizes from 1 to ``capacity`` into few bins, never more than best-fit decreasing needs.
 
-    The search may try one filling per item and ``spare_steps`` more. If it ends sooner, the packing is optimal.
+    The search may try one filling per item and ``spare_steps`` more, or any number if that is None. If it ends
+    sooner, the packing is optimal.
     """
     best = best_fit(sizes, capacity)
     total, fewest = sum(sizes), lower_bound(sizes, capacity)
@@ -20,7 +24,7 @@ def pack(sizes: Sequence[int], capacity: int, spare_steps: int = 500) -> list[li
     bins: list[list[int]] = []
     branches: list[Iterator[list[int]]] = []
     waste = 0
-    for _ in range(len(sizes) + spare_steps):
+    for _ in count() if spare_steps is None else range(len(sizes) + spare_steps):
         if len(best) == fewest:
             break
         spare_room = (len(best) - 1) * capacity - total - waste

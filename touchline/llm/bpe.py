@@ -24,7 +24,7 @@ from touchline.llm.arrays import ODD_MULTIPLIER, byte_strings, factorize, lists,
 from touchline.llm.corpus import map_batches, texts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # Which characters are letters depends on the Unicode version, so the classes are those of the library's own engine.
@@ -96,7 +96,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Give ``(doc_id, ids)`` for every row. A null or empty text has no ids, and no text is truncated.
 
     A special token that is written out in the text gets its own id, and none is added. Repeated rows and null ids are
-    encoded like any other.
+    encoded like any other, further columns are ignored, and an empty table gives no rows.
     """
 
     def run(batch: pa.RecordBatch) -> tuple:

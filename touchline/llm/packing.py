@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import byte_strings, offsets_of, owners, ranges
-from touchline.llm.bin_completion import pack
+from touchline.llm.bin_completion import SPARE_STEPS, pack
 from touchline.llm.bpe import BATCH_BYTES, Vocabulary, encode_texts
 from touchline.llm.corpus import map_batches, texts, wrapped
 from touchline.sources.scratch import materialize
@@ -41,12 +41,17 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     return map_batches(texts(docs), run, schema, size=BATCH_BYTES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pool_size: int = 4096) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pool_size: int = 4096, spare_steps: int | None = SPARE_STEPS
+) -> DataFrame:
     """Give every row a ``sequence_id`` and its ``offset`` there, from its ``length``. All other columns are kept.
 
     The pieces of a sequence follow each other from 0 without gaps, longest first. Sequence ids are unique but not
-    consecutive. A row whose length is null, below 1 or above ``capacity`` fits nowhere and gets nulls. Repeated rows
-    are placed separately, and input columns with the two new names are replaced.
+    consecutive. A pool's search takes one step per piece and ``spare_steps`` more. With None it runs until the pool's
+    packing is proven optimal, which can take exponential time.
+
+    A row whose length is null, below 1 or above ``capacity`` fits nowhere and gets nulls. Repeated rows are placed
+    separately, input columns with the two new names are replaced, and an empty table stays empty.
     """
     length, number = F.col("length").cast("long").alias("length"), F.monotonically_increasing_id().alias("number")
     numbered = materialize(wrapped(pieces, length, number))
@@ -63,14 +68,17 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pool_size:
         for row, size in enumerate(lengths):
             waiting[size].append(row)
         sequence_ids, offsets = np.empty((2, len(pool)), np.int64)
-        for sizes in pack(lengths, capacity):
+        for sizes in pack(lengths, capacity, spare_steps):
             rows = [waiting[size].pop() for size in sizes]
             sequence_ids[rows], offsets[rows] = numbers[rows[0]], np.cumsum([0, *sizes[:-1]])
-        return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"number": pool["number"], "sequence_id": sequence_ids, "offset": offsets})
 
+    # Only the lengths go to the search. The rows, which may hold every token, meet their places afterwards.
     partial = numbered.where(is_partial)
-    pools = partial.groupBy(F.pmod(F.xxhash64("number"), F.lit(partial.count() // pool_size + 1)))
-    placed = pools.applyInArrow(pack_pool, alone.schema).union(alone)
+    pool_of_row = F.pmod(F.xxhash64("number"), F.lit(partial.count() // pool_size + 1))
+    pools = partial.select("number", "length").groupBy(pool_of_row)
+    places = pools.applyInArrow(pack_pool, "number long, sequence_id long, offset long")
+    placed = partial.join(places, "number").select(*alone.columns).union(alone)
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return placed.select(row.alias("row")).select("row.*")
 
