@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,11 @@ from touchline.llm.html_extraction import (
     fit_content_weights,
     label_by_markup,
     main_text,
+    token_scores,
+    train,
 )
+from touchline.llm.html_tokens import read_page
+from touchline.llm.queries import read_table
 
 PAGES = "page_id long, url string, html string"
 STORY = "The harbour reopened on Monday after three weeks of repairs."
@@ -88,7 +93,65 @@ def test_weights_from_marked_pages_carry_over_to_unmarked_and_odd_ones(spark):
         (n, None, text, len(text)) for n, (_, text) in zip(ids, cases)
     ]
     assert main_text(cases[50][0], ContentWeights()) != cases[50][1]
-    assert all((weights.weight(is_word, kind) > 0) == is_word for is_word, kind in weights.counts)
+    for page in (read_page(html) for html, _ in cases[:60]):
+        scores = token_scores(page.tokens, weights.log_odds(page))
+        assert list(np.sign(scores)) == [-1 if token.text is None else 1 for token in page.tokens]
+
+
+@pytest.fixture(scope="module")
+def site(spark, tiny_dir):
+    """Labelled pages that all have one layout."""
+    return in_order(label_by_markup(read_table(spark, tiny_dir, "pages")))
+
+
+@pytest.fixture(scope="module", params=["believed", "fitted on another site"])
+def weights(request, site):
+    return ContentWeights() if request.param == "believed" else train(site)
+
+
+@pytest.mark.parametrize(
+    ("middle", "lines"),
+    [
+        (f'<article class="post comments-open"><p>{STORY}</p><p>{STORY}</p></article>', [STORY] * 2),
+        (f"<form><div><article><h1>News</h1><p>{STORY}</p></article></div><label>Find</label></form>", ["News", STORY]),
+        (f'<div class="content sidebar-right"><h1>News</h1><p>{STORY}</p></div>', ["News", STORY]),
+        (
+            f'<article><p>{STORY}</p><p>The <span class="share-price">price of 12 dollars</span> held.</p></article>',
+            [STORY, "The price of 12 dollars held."],
+        ),
+        (f'<article><p>{STORY}<h2 id="side-effects">Effects</h2><p>{STORY}</article>', [STORY, "Effects", STORY]),
+        (f'<article><p>{STORY}</p><section id="related-work"><p>{STORY}</p></section></article>', [STORY] * 2),
+        (f"<article>{f'<div>{STORY}</div>' * 5}</article>", [STORY] * 5),
+        (f'<article><h2><a href="#top">Opening</a></h2><p>{STORY}</p></article>', ["Opening", STORY]),
+        (f"<article><p>{STORY}<ul><li>1<li>2</ul><table><tr><td>3<td>4</table></article>", [STORY, *"1234"]),
+        (f"<article><p>{STORY}</p><nav><ul>{'<li><a>More</a></li>' * 30}</ul></nav><p>Bye.</article>", [STORY, "Bye."]),
+        (
+            f"<article><h1>News</h1><p>{STORY}</article>"
+            f"<div id=comments>{f'<article><p>{STORY * 3}</article>' * 9}</div>",
+            ["News", STORY],
+        ),
+        (f"<table><tr><td class=menu>Home and away<td><h1>News</h1>{STORY}<br>{STORY}</table>", ["News", STORY, STORY]),
+    ],
+    ids=range(12),
+)
+def test_articles_of_many_layouts_come_out_whole(weights, middle, lines):
+    html = f'<body><nav><a>Home</a></nav><div class="ad">Buy it now</div>{middle}<footer>All rights</footer></body>'
+    assert main_text(html, weights).split("\n") == lines
+
+
+def test_learned_weights_alone_remove_the_furniture(site):
+    knows_nothing = ContentWeights({})
+    learned = train(site[::2], knows_nothing)
+    assert [main_text(html, learned) for html, _ in site[1::2]] == [text for _, text in site[1::2]]
+    assert learned.pair("in:footer")[0] < -3 and learned.pair("in:ad")[0] < -3
+
+
+def test_labels_overrule_a_belief():
+    random = Random(2)
+    stories = [(prose(random, 30), prose(random, 40)) for _ in range(21)]
+    pages = [(f"<div class=notice><p>{story}</div><div class=extra><p>{other}", story) for story, other in stories]
+    assert main_text(pages[0][0], ContentWeights()) == stories[0][1]
+    assert main_text(pages[0][0], train(pages[1:])) == stories[0][0]
 
 
 def test_no_pages_give_the_fixed_weights_and_no_rows(spark):

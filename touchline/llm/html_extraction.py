@@ -2,106 +2,144 @@
 
 After Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation" (2009). Every
 word of a page scores positive and every tag negative, and one linear scan finds the stretch with the highest total.
-The weights are fitted on a bounded sample. Extraction reads every whole page once and shuffles nothing.
+Nothing that a page shows is removed beforehand. How much a token scores follows from the weights of its element and of
+the cues around it, which start from general beliefs and are fitted on a bounded sample of labelled pages. Extraction
+reads every whole page once and shuffles nothing.
 """
 
-import math
-from collections import Counter
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import compress, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import doc_id, map_batches, sample, text
-from touchline.llm.html_tokens import LINKS, Token, is_inline, read_tokens
+from touchline.llm.html_tokens import ARTICLE, LINKS, Cue, Page, Token, is_inline, read_page
+from touchline.sources.scratch import materialize
 
 # The elements that running text is made of.
 _PROSE = frozenset("blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header li ol p pre ul".split())
 # Elements that divide an article about as often as they lay out a page.
 _DIVIDERS = frozenset("caption section table tbody td th thead tr".split())
-# What is believed of a kind of token beforehand counts as this many observations.
-_PRIOR_COUNT = 5
-_SUREST = 0.999
+# What page furniture is usually called, as an element or in a class, id or role.
+_FURNITURE = """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs button comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form gdpr header
+    label login masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related
+    replies reply select share sharing side sidebar signup social sponsor sponsored subscribe svg toolbar topbar
+    trending widget""".split()
+
+# What a cue adds to the log odds that a word is main text, and that a tag lies between such words, before any fitting.
+# Furniture is often set into an article, so its tags are no sign that the text has ended. In a marked one, no tag is.
+BELIEFS = {ARTICLE: (1.5, 20.0), LINKS: (-5.0, -3.0)} | {f"in:{word}": (-7.0, 7.0) for word in _FURNITURE}
+
 # The words of a block stand or fall together, so each is only a part of one piece of evidence.
 _WORD_SHARE = 0.3
-# A block whose words are less likely than this to be main text is left out even in the middle of the best stretch.
-_HOPELESS = 0.1
+# Log odds: those at which fitting is content with a token, and the most that one token counts for.
+_SURE, _SUREST = 4.6, 7.0
+# What is believed beforehand counts as this many tokens. Elements are the same on all sites, so they are slow to learn.
+_PRIOR_COUNT, _ELEMENT_RATE = 5, 0.03
+_SWEEPS = 60
 
 
 @dataclass(frozen=True)
 class ContentWeights:
-    """How often each kind of word and tag lay inside the main text, and outside it. Keys are ``(is_word, kind)``."""
-
-    counts: Mapping[tuple[bool, str], tuple[int, int]] = field(default_factory=dict)
-
-    def chance(self, is_word: bool, kind: str) -> float:
-        """The chance of lying inside. A rare kind leans on its name without the class, and that on a fixed belief."""
-        name = kind.partition(".")[0]
-        if name == LINKS:
-            chance = 0.05
-        elif name in _PROSE or is_inline(name):
-            chance = 0.99 if name == "h1" else 0.9
-        else:
-            chance = 0.6 if is_word or name in _DIVIDERS else 0.01
-        for key in (name, kind):
-            inside, outside = self.counts.get((is_word, key), (0, 0))
-            chance = (inside + _PRIOR_COUNT * chance) / (inside + outside + _PRIOR_COUNT)
-        return min(max(chance, 1 - _SUREST), _SUREST)
-
-    def weight(self, is_word: bool, kind: str) -> float:
-        """For a word, how surprising it would be outside the main text. For a tag, minus how surprising inside."""
-        chance = self.chance(is_word, kind)
-        return -_WORD_SHARE * math.log(1 - chance) if is_word else math.log(chance)
+    """For each cue, and each element as ``<name>``, what it adds to the log odds of a word and of a tag."""
+
+    of: Mapping[str, tuple[float, float]] = field(default_factory=BELIEFS.copy)
+
+    def pair(self, name: str) -> tuple[float, float]:
+        return self.of.get(name) or (_element_belief(name[1:-1]) if name.startswith("<") else (0.0, 0.0))
+
+    def log_odds(self, page: Page) -> np.ndarray:
+        """For each token, the log odds that it lies in the main text."""
+        changes = np.zeros((len(page.tokens) + 1, 2))
+        for name, start, end in page.cues:
+            changes[start] += (pair := self.pair(name))
+            changes[end] -= pair
+        elements = {name: self.pair(f"<{name}>") for name in {token.element for token in page.tokens}}
+        both = np.cumsum(changes, axis=0)[:-1] + np.reshape([elements[token.element] for token in page.tokens], (-1, 2))
+        return np.where(_is_tag(page.tokens), both[:, 1], both[:, 0])
+
+
+def token_scores(tokens: Sequence[Token], log_odds: np.ndarray) -> np.ndarray:
+    """For words, how surprising they would be outside the main text. For a tag, minus how surprising inside."""
+    log_odds = log_odds.clip(-_SUREST, _SUREST)
+    words = _WORD_SHARE * _sizes(tokens) * np.logaddexp(0, log_odds)
+    return np.where(_is_tag(tokens), -np.logaddexp(0, -log_odds), words)
 
 
 def label_by_markup(pages: DataFrame, max_rows: int = 2000, max_chars: int = 32_000_000) -> DataFrame:
     """Labelled pages ``(html, main_text)`` at no cost: those whose authors marked their ``article``, or else ``main``.
 
-    They are taken from a sample of at most ``max_rows`` pages and ``max_chars`` characters.
+    They are taken from a sample of at most ``max_rows`` pages and ``max_chars`` characters. Boxes inside the marked
+    element that the ``BELIEFS`` take for furniture are not labelled as main text.
     """
 
     def marked_text(html: str) -> str:
-        tokens = read_tokens(html)
-        article, main = ([token for token in tokens if token.landmark == name] for name in ("article", "main"))
-        return "\n".join((_blocks(article) or _blocks(main)).values())
+        page = read_page(html)
+        is_likely = ContentWeights().log_odds(page) > 0
+        landmarks = np.array([token.landmark for token in page.tokens], object)
+        article, main = (_text_of(page.tokens, is_likely & (landmarks == name)) for name in ("article", "main"))
+        return article or main
 
     def run(batch: pa.RecordBatch) -> tuple:
         return batch["text"], [marked_text(html) for html in batch["text"].to_pylist()]
 
     drawn = sample(pages.select(doc_id("page_id"), text("html")), max_rows, max_chars)
-    return map_batches(drawn, run, "html string, main_text string").where("main_text <> ''")
+    return materialize(map_batches(drawn, run, "html string, main_text string").where("main_text <> ''"))
 
 
-def fit_content_weights(labelled: DataFrame, max_kinds: int = 20_000) -> ContentWeights:
-    """Count the tokens of all ``(html, main_text)``, and keep the ``max_kinds`` most common kinds.
+def fit_content_weights(
+    labelled: DataFrame, start: ContentWeights = ContentWeights(), max_rows: int = 2000, max_chars: int = 48_000_000
+) -> ContentWeights:
+    """Learn from at most ``max_rows`` rows and ``max_chars`` characters of ``(html, main_text)``.
 
-    A word is inside if its block is a line of ``main_text``, and a tag if it lies between such words. Rows with a
-    null are ignored. Without rows the weights are the fixed beliefs.
+    A word is inside if its block is a line of ``main_text``, and a tag if it lies between such words. Every cue of the
+    sample gets a weight, which moves from that in ``start`` until its tokens are on the right side by a safe margin.
+    Rows with a null are ignored. Without rows the weights stay as they are.
     """
+    pairs = labelled.dropna(subset=["html", "main_text"]).select(F.to_json(F.array("html", "main_text")).alias("text"))
+    drawn = sample(pairs.withColumn("doc_id", F.xxhash64("text")), max_rows, max_chars).toArrow()
+    return train([json.loads(pair.as_py()) for pair in drawn["text"]], start)
 
-    def run(batch: pa.RecordBatch) -> tuple:
-        tally = Counter()
-        for html, main_text in zip(batch["text"].to_pylist(), batch["main_text"].to_pylist()):
-            tokens, lines = read_tokens(html), set(main_text.split("\n"))
-            main_blocks = {block for block, line in _blocks(tokens).items() if line in lines}
-            places = [place for place, token in enumerate(tokens) if token.text and token.block in main_blocks] or [0]
-            for place, token in enumerate(tokens):
-                is_word = token.text is not None
-                is_inside = token.block in main_blocks if is_word else places[0] < place < places[-1]
-                for kind in (token.kind, token.kind.partition(".")[0]):
-                    tally[is_word, kind, is_inside] += _size(token)
-        return *([key[part] for key in tally] for part in range(3)), list(tally.values())
-
-    pages = labelled.dropna(subset=["html", "main_text"]).select(text("html"), "main_text")
-    tallies = map_batches(pages, run, "is_word boolean, kind string, is_inside boolean, count long")
-    counts = tallies.groupBy("is_word", "kind").agg(
-        F.expr("sum(IF(is_inside, count, 0)) AS inside"), F.expr("sum(IF(is_inside, 0, count)) AS outside")
-    )
-    common = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "is_word", "kind").limit(max_kinds).collect()
-    return ContentWeights({(row.is_word, row.kind): (row.inside, row.outside) for row in common})
+
+def train(pages: Sequence[Sequence[str]], start: ContentWeights = ContentWeights()) -> ContentWeights:
+    """Fit on pairs of a page and its main text, by steps down a smoothed hinge loss.
+
+    Every cue is a range of tokens, so the log odds are one running sum, and a cue's error the difference of another.
+    """
+    numbers: dict[str, int] = {}
+    spans, examples, n_tokens = [np.empty((0, 3), np.int64)], [np.empty((3, 0))], 0
+    for html, main_text in pages:
+        tokens, cues = read_page(html)
+        cues += [Cue(f"<{token.element}>", place, place + 1) for place, token in enumerate(tokens)]
+        found = [(numbers.setdefault(name, len(numbers)), first, end) for name, first, end in cues]
+        spans.append(np.array(found, np.int64).reshape(-1, 3) + [0, n_tokens, n_tokens])
+        examples.append(np.stack([_is_tag(tokens), _sizes(tokens), 2.0 * _is_inside(tokens, main_text) - 1]))
+        n_tokens += len(tokens)
+    (cue, firsts, ends), (is_tag, sizes, sides) = np.concatenate(spans).T, np.concatenate(examples, axis=1)
+
+    def per_token(values: np.ndarray) -> np.ndarray:
+        changes = np.bincount(firsts, values[cue], n_tokens + 1) - np.bincount(ends, values[cue], n_tokens + 1)
+        return np.cumsum(changes)[:-1]
+
+    def per_cue(values: np.ndarray) -> np.ndarray:
+        before = np.append(0, np.cumsum(values))
+        return np.bincount(cue, before[ends] - before[firsts], len(numbers))
+
+    weights = np.array([start.pair(name) for name in numbers]).reshape(-1, 2).T.copy()
+    rates = np.array([_ELEMENT_RATE if name.startswith("<") else 1.0 for name in numbers])
+    # The cues of a token share its error, so that together they never overshoot.
+    shares = sides / per_token(rates)
+    for own, counts in zip(weights, (sizes * (1 - is_tag), is_tag)):
+        steps = rates / (per_cue(counts) + _PRIOR_COUNT)
+        for _ in range(_SWEEPS):
+            own += steps * per_cue(counts * shares * (_SURE - sides * per_token(own)).clip(0, _SURE))
+    return ContentWeights({**start.of, **dict(zip(numbers, map(tuple, weights.T.tolist())))})
 
 
 def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
@@ -109,7 +147,8 @@ def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one blank, and blocks are joined by line
     feeds. The text is empty if the page is null, empty or has no content. Of equally good stretches the first wins.
-    Repeated rows, null ids and null addresses are handled like any other.
+    Repeated rows, null ids and null addresses are handled like any other, further columns are ignored, and an empty
+    table gives no rows.
     """
 
     def run(batch: pa.RecordBatch) -> tuple:
@@ -121,13 +160,12 @@ def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
 
 
 def main_text(html: str, weights: ContentWeights) -> str:
-    """The blocks that the best stretch of a page has words in."""
-    tokens = read_tokens(html)
-    known = {key: weights.weight(*key) for key in {(token.text is not None, token.kind) for token in tokens}}
-    start, end = best_stretch(known[token.text is not None, token.kind] * _size(token) for token in tokens)
-    plausible = {kind for is_word, kind in known if is_word and weights.chance(is_word, kind) >= _HOPELESS}
-    chosen = {token.block for token in tokens[start:end] if token.text and token.kind in plausible}
-    return "\n".join(_blocks(token for token in tokens if token.block in chosen).values())
+    """The blocks of a page's best stretch, less any box in it whose words are all likelier furniture than not."""
+    page = read_page(html)
+    log_odds = weights.log_odds(page)
+    start, end = best_stretch(token_scores(page.tokens, log_odds).tolist())
+    places = np.arange(len(log_odds))
+    return _text_of(page.tokens, (start <= places) & (places < end) & (log_odds > 0))
 
 
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
@@ -143,8 +181,32 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
     return bounds
 
 
-def _size(token: Token) -> int:
-    return 1 if token.text is None else len(token.text.split())
+def _element_belief(name: str) -> tuple[float, float]:
+    if name in _PROSE or is_inline(name):
+        return (4.6, 4.6) if name == "h1" else (2.2, 2.2)
+    return 0.4, 0.4 if name in _DIVIDERS else -4.6
+
+
+def _is_tag(tokens: Sequence[Token]) -> np.ndarray:
+    return np.array([token.text is None for token in tokens], bool)
+
+
+def _sizes(tokens: Sequence[Token]) -> np.ndarray:
+    return np.array([len(token.text.split()) if token.text else 0 for token in tokens])
+
+
+def _is_inside(tokens: Sequence[Token], main_text: str) -> np.ndarray:
+    lines = set(main_text.split("\n"))
+    main_blocks = {block for block, line in _blocks(tokens).items() if line in lines}
+    # A closing tag begins the block after the one that it closes.
+    span = range(min(main_blocks), max(main_blocks) + 2) if main_blocks else ()
+    return np.array([token.block in (span if token.text is None else main_blocks) for token in tokens], bool)
+
+
+def _text_of(tokens: Sequence[Token], is_chosen: np.ndarray) -> str:
+    """The whole blocks in which any words are chosen."""
+    chosen = {token.block for token in compress(tokens, is_chosen) if token.text and not token.text.isspace()}
+    return "\n".join(_blocks(token for token in tokens if token.block in chosen).values())
 
 
 def _blocks(tokens: Iterable[Token]) -> dict[int, str]:

@@ -1,12 +1,13 @@
-"""Reading a web page, well-formed or not, as a flat list of tags and runs of text in linear time."""
+"""Reading a web page, well-formed or not, in linear time: its tags and runs of text, and the cues around them."""
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
-LINKS = "links"
+LINKS, ARTICLE = "links", "article"
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -16,9 +17,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _WORD_CHARACTER = re.compile(r"\w")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A class such as "has-sidebar" describes the layout around the content, not a sidebar.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+")
+# A class such as "has-sidebar" describes the layout around the content, not a sidebar, and so stays in one piece.
+_NAME_PART = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+")
 
 # Elements whose content is not markup and is never shown as text.
@@ -34,67 +34,91 @@ _INLINE = frozenset(
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 _LANDMARKS = {"article": "article", "articleBody": "article", "main": "main"}
 _PAGE_LEVEL = frozenset("body html main".split())
-# Page furniture, by element and by the words of a class, id or role.
-_FURNITURE_ELEMENTS = frozenset("aside button dialog footer form label menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr login masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
-)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose name says what they are for, as a class would.
+_PURPOSEFUL = frozenset("aside button dialog footer form header label menu nav select svg".split())
+# On a page without a headline, an element with this share of the words, and at least so many, wraps the page.
+_WRAPPER_SHARE, _WRAPPER_WORDS = 0.8, 40
 
 
 class Token(NamedTuple):
-    """A tag, whose ``text`` is None, or a run of text. ``kind`` is what weights are learned for.
-
-    A tag's kind is its name and class, such as ``div.story``. A text's is the name of its block element and the nearest
-    class around it. In a block that has words only in links, all tokens take ``LINKS`` as their name.
-    """
+    """A tag, whose ``text`` is None, or a run of text. ``element`` is the tag's name, or that of the text's block."""
 
-    kind: str
+    element: str
     text: str | None
     block: int
     landmark: str | None
     in_link: bool = False
 
 
-class _Element(NamedTuple):
+class Cue(NamedTuple):
+    """Something that is true of the tokens from ``start`` to before ``end``, and that weights are learned for.
+
+    ``in:WORD`` is a word of an element's class, id or role, or its name if that tells its purpose. For an element that
+    wraps the page or its article, the word says little about its contents, and is ``around:WORD`` instead. ``LINKS``
+    marks a block whose words are all links, and ``ARTICLE`` the inside of an article.
+    """
+
+    name: str
+    start: int
+    end: int
+
+
+class Page(NamedTuple):
+    tokens: list[Token]
+    cues: list[Cue]
+
+
+@dataclass(slots=True)
+class _Element:
     name: str = ""
-    kind: str = ""
     holder: str = "body"
-    nearest_class: str = ""
     landmark: str | None = None
-    is_furniture: bool = False
+    is_landmark: bool = False
+    opens_article: bool = False
+    is_hidden: bool = False
     in_link: bool = False
+    words: list[str] = field(default_factory=list)
+    start: int = 0
+    end: int = 0
+    n_words: int = 0
+    has_headline: bool = False
 
 
-def is_inline(kind: str) -> bool:
-    return kind.partition(".")[0] in _INLINE
+def is_inline(name: str) -> bool:
+    return name in _INLINE
 
 
-def read_tokens(html: str) -> list[Token]:
-    """The tokens of a page. Scripts, styles, comments and what is marked as furniture leave none.
+def read_page(html: str) -> Page:
+    """All that a page shows. Only scripts, styles, comments, templates and hidden elements leave no token.
 
     ``block`` goes up at every tag that breaks the line. ``landmark`` is ``article`` or ``main`` inside those elements.
     """
     tokens: list[Token] = []
-    stack, open_names = [_Element()], Counter()
+    stack, open_names, closed = [_Element()], Counter(), []
     position = block = 0
 
-    def close(name: str) -> _Element:
+    def close(name: str, has_tag: bool = False) -> None:
         while True:
             element = stack.pop()
             open_names[element.name] -= 1
+            if has_tag and element.name == name and not element.is_hidden:
+                tokens.append(Token(name, None, block, element.landmark))
+            element.end = len(tokens)
+            stack[-1].n_words += element.n_words
+            stack[-1].has_headline |= element.has_headline
+            if element.words or element.is_landmark:
+                closed.append(element)
             if element.name == name:
-                return element
+                return
 
     while position < len(html):
         found = _MARKUP.search(html, position)
         start, end = found.span() if found else (len(html), len(html))
-        if position < start and not (parent := stack[-1]).is_furniture:
+        if position < start and not (parent := stack[-1]).is_hidden:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", html[position:start]))
-            kind = f"{parent.holder}.{parent.nearest_class}"
-            tokens.append(Token(kind, text, block, parent.landmark, parent.in_link))
+            tokens.append(Token(parent.holder, text, block, parent.landmark, parent.in_link))
+            parent.n_words += 0 if parent.in_link else len(text.split())
         position = end
         if not found or not found["name"]:
             continue
@@ -105,50 +129,71 @@ def read_tokens(html: str) -> list[Token]:
             continue
         block += name not in _INLINE
         if found["closing"]:
-            if open_names[name] and not (element := close(name)).is_furniture:
-                tokens.append(Token(element.kind, None, block, element.landmark))
+            if open_names[name]:
+                close(name, has_tag=True)
             continue
         if open_names["p"] and name not in _INLINE and name not in _VOID:
             close("p")
         if name in _CLOSED_BY_SIBLING and stack[-1].name == name:
             close(name)
-        element = _opened(name, attributes, stack[-1])
-        if not element.is_furniture:
-            tokens.append(Token(element.kind, None, block, element.landmark))
+        element = _opened(name, attributes, stack[-1], len(tokens))
+        if not element.is_hidden:
+            tokens.append(Token(name, None, block, element.landmark))
         if name not in _VOID and not (attributes.endswith("/") and name != "a"):
             stack.append(element)
             open_names[name] += 1
-    return [token for _, run in groupby(tokens, key=lambda token: token.block) for token in _marking_links(list(run))]
-
-
-def _marking_links(block: list[Token]) -> list[Token]:
-    if {token.in_link for token in block if token.text and _WORD_CHARACTER.search(token.text)} != {True}:
-        return block
-    return [token._replace(kind=f"{LINKS}.{token.kind.partition('.')[2]}") for token in block]
+    while len(stack) > 1:
+        close(stack[-1].name)
+    return Page(tokens, _element_cues(closed, stack[0]) + _link_cues(tokens))
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
+def _opened(name: str, attributes: str, parent: _Element, start: int) -> _Element:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    described = _LAYOUT_CLASS.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-    words = [word.lower() for word in _NAME_PART.findall(described)]
-    own_class = "-".join(words[:3])
-    is_header = name == "header" or words[:1] == ["header"] or own_class == "site-header"
-    is_furniture = name not in _PAGE_LEVEL and (
-        parent.is_furniture
-        or name in _FURNITURE_ELEMENTS
-        or not _FURNITURE_WORDS.isdisjoint(words)
-        or (is_header and parent.landmark != "article")
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
-    )
-    marks = (_LANDMARKS.get(mark) for mark in (name, values.get("role"), values.get("itemprop")))
+    words = _NAME_PART.findall(f"{values.get('class', '')} {values.get('role', '')}")
+    id_words = _NAME_PART.findall(values.get("id", ""))
+    # The id of a heading, or a longer one in an article, is a link target that is named after the text.
+    if name not in _HEADINGS and (parent.landmark != "article" or len(id_words) == 1):
+        words += id_words
+    words = {word.lower() for word in words} | _PURPOSEFUL.intersection([name])
+    if parent.landmark or not words.isdisjoint(["article", "entry", "post", "story"]):
+        words.discard("header")
+    landmark = next(filter(None, map(_LANDMARKS.get, (name, values.get("role"), values.get("itemprop")))), None)
+    is_hidden = name == "template" or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return _Element(
         name=name,
-        kind=f"{name}.{own_class}",
         holder=parent.holder if name in _INLINE else name,
-        nearest_class=own_class or parent.nearest_class,
-        landmark=next(filter(None, marks), parent.landmark),
-        is_furniture=is_furniture,
-        # A headline often links to its own page.
-        in_link=(name == "a" and parent.holder != "h1") or (parent.in_link and name in _INLINE),
+        landmark=landmark or parent.landmark,
+        is_landmark=bool(landmark),
+        opens_article=landmark == "article" != parent.landmark,
+        is_hidden=parent.is_hidden or is_hidden,
+        # A heading often links to its own page or section.
+        in_link=(name == "a" and parent.holder not in _HEADINGS) or (parent.in_link and name in _INLINE),
+        words=sorted(words),
+        start=start,
+        has_headline=name == "h1",
     )
+
+
+def _element_cues(closed: list[_Element], page: _Element) -> list[Cue]:
+    """The elements come in the order in which they closed, so one that contains a wrapper is seen after it."""
+    cues, wrapper_start = [], -1
+    for element in closed:
+        signs = element.is_landmark + element.has_headline + (2 * element.n_words > page.n_words)
+        is_nearly_all = not page.has_headline and element.n_words >= max(_WRAPPER_SHARE * page.n_words, _WRAPPER_WORDS)
+        wraps = signs > 1 or is_nearly_all or element.name in _PAGE_LEVEL or element.start <= wrapper_start
+        if wraps:
+            wrapper_start = max(wrapper_start, element.start)
+        cues += [Cue(f"{'around' if wraps else 'in'}:{word}", element.start, element.end) for word in element.words]
+        if element.opens_article and element.end - element.start > 2:
+            cues.append(Cue(ARTICLE, element.start + 1, element.end - 1))
+    return cues
+
+
+def _link_cues(tokens: list[Token]) -> list[Cue]:
+    cues, start = [], 0
+    for _, run in groupby(tokens, key=lambda token: token.block):
+        block = list(run)
+        if {token.in_link for token in block if token.text and _WORD_CHARACTER.search(token.text)} == {True}:
+            cues.append(Cue(LINKS, start, start + len(block)))
+        start += len(block)
+    return cues
