@@ -53,6 +53,64 @@ def test_padding_changes_no_state_in_either_direction():
     assert padded[:, :3] == pytest.approx(plain)
 
 
+def _states_step_by_step(weights, vectors, gate_floor=0):
+    """Each direction's state at every position of one sequence, by the textbook's equations."""
+    directions = []
+    for way, step in enumerate((1, -1)):
+        state, states = np.zeros(weights["recurrent"].shape[-1]), []
+        for vector in vectors[::step]:
+            given = vector @ weights["input"][way] + weights["gate_bias"][way, :, 0]
+            carried = state @ weights["recurrent"][way]
+            reset, update = np.clip(given[:2] + carried[:2], gate_floor, 1)
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * carried[2])
+            states.append(state)
+        directions.append(states[::step])
+    return np.array(directions)
+
+
+@pytest.mark.parametrize("feedback", [0, 3], ids=["short memory", "units that hold their state for good"])
+def test_language_probabilities_equal_one_plain_pass_over_each_whole_text(feedback):
+    weights = language_id.new_weights(np.random.default_rng(0), 3, 4)
+    weights["recurrent"][:, 2] += feedback * np.eye(4)
+    texts = ["a", f"{prose(Random(1), 300)} {prose(Random(2), 100, 'cc')}", "x" * 384, "y" * 385]
+    found = language_id.LanguageModel(tuple(SYLLABLES), weights).probabilities(pa.array(texts))
+    for text, probabilities in zip(texts, found):
+        vectors = weights["bytes"][np.array(list(text.encode())) + 1]
+        states = _states_step_by_step(weights, vectors, language_id.GATE_FLOOR)
+        odds = np.exp(np.einsum("dlh,dth->lt", weights["output"], states) + weights["output_bias"])
+        assert probabilities == pytest.approx((odds / odds.sum(axis=0)).mean(axis=1), abs=1e-4)
+
+
+def test_toxicity_scores_equal_a_plain_pass_over_every_window():
+    random, found = np.random.default_rng(0), words(Random(1), 45)
+    windows = toxicity.cut_windows(pa.array([" ".join(found)]))
+    all_grams = np.hstack([keys for _, keys in windows.features("grams")])
+    vocabulary = {"words": windows.hashes, "grams": np.unique(all_grams)}
+    weights = toxicity.new_weights(random, vocabulary, 4)
+    weights = {name: values + random.normal(0, 0.2, values.shape) for name, values in weights.items()}
+
+    def vector(word):
+        spelt = f" {word} ".encode()
+        grams = [spelt[at : at + size] for size in range(4, 8) for at in range(len(spelt) - size + 1)]
+        rows = [vocabulary["grams"].tolist().index(int.from_bytes(gram, "little")) for gram in grams]
+        return np.append(weights["words"][list(dict.fromkeys(found)).index(word)], weights["grams"][rows].sum(axis=0))
+
+    def score(window):
+        states = _states_step_by_step(weights, list(map(vector, window)))
+        attention = np.exp((states @ weights["attention"]).sum(axis=0))
+        pooled = (states * attention).sum(axis=1, keepdims=True) / attention.sum()
+        return 1 / (1 + np.exp(-(pooled @ weights["output"]).sum() - weights["output_bias"][0]))
+
+    expected = max(score(found[at : at + 16]) for at in (0, 12, 24, 36))
+    assert toxicity.ToxicityModel(vocabulary, weights).scores(pa.array([" ".join(found)])) == pytest.approx([expected])
+
+
+def test_of_equally_likely_languages_the_first_wins(spark):
+    weights = language_id.new_weights(np.random.default_rng(0), 2, 4)
+    model = language_id.LanguageModel(("aa", "bb"), weights | {"output": 0 * weights["output"]})
+    assert in_order(language_id.identify_languages(corpus(spark, [(1, "sch")]), model)) == [(1, "aa", 0.5)]
+
+
 @pytest.mark.parametrize("n_words", [1, 15, 16, 17, 28, 29, 100])
 def test_windows_overlap_and_cover_every_word(n_words):
     windows = toxicity.cut_windows(pa.array([prose(Random(0), n_words)]))

@@ -5,6 +5,7 @@ It is fitted on a bounded sample. Tagging reads every whole text once and shuffl
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,13 @@ from touchline.llm.recurrent import (
 )
 
 UNDETERMINED = "und"
-# A text is read in stretches of this many bytes, so that long and short texts can be stepped through together.
-_STRETCH = 64
-_STRETCHES_PER_PASS = 1024
-_STRETCHES_PER_UPDATE = 96
+_STRETCH, _STRETCHES_PER_PASS = 384, 512
+# A border's states are guessed from this many bytes on either side, and accepted if they prove to be this near.
+_RUN_UP, _TOLERANCE = 64, 0.01
+_TRAINING_STRETCH, _STRETCHES_PER_UPDATE = 64, 96
+# A state that nothing renews fades, which is what makes the guesses at the borders good.
+GATE_FLOOR = 0.15
+_run = partial(Pass, gate_floor=GATE_FLOOR)
 
 
 @dataclass(frozen=True)
@@ -38,15 +42,32 @@ class LanguageModel:
     weights: Weights
 
     def probabilities(self, batch: pa.Array) -> np.ndarray:
-        """For each text and language, the mean probability over all the text's bytes. All 0 for an empty text."""
-        symbols, starts, lengths, offsets = _stretches(batch)
+        """For each text and language, the mean probability over all the text's bytes. All 0 for an empty text.
+
+        Both directions carry their state through the whole text. To step through long and short texts together, each
+        is cut into stretches that start from a guess of that state. A stretch whose neighbour then hands over another
+        is run again from that one, until every border agrees.
+        """
+        symbols, starts, lengths, offsets = _stretches(batch, _STRETCH)
         table = gate_table(self.weights, self.weights["bytes"])
-        pooled = np.empty((len(starts), len(self.languages)))
-        for first in range(0, len(starts), _STRETCHES_PER_PASS):
-            part = slice(first, first + _STRETCHES_PER_PASS)
-            sequences = padded_sequences(symbols, starts[part], lengths[part], _STRETCH)
-            labelled = _label_positions(self.weights, Pass(self.weights, table, sequences).states)
-            pooled[part] = (labelled * (sequences != PADDING)).sum(axis=1).T
+        entries, exits = np.zeros((2, 2, len(starts), table.shape[-1]), table.dtype)
+        later = np.setdiff1d(np.arange(len(starts)), offsets)
+        for part in _in_passes(later):
+            around = padded_sequences(symbols, starts[part] - _RUN_UP, lengths[part] + _RUN_UP, 2 * _RUN_UP)
+            states = _run(self.weights, table, around).states
+            entries[0, part], entries[1, part - 1] = states[0, _RUN_UP - 1], states[1, _RUN_UP]
+
+        pooled, due = np.empty((len(starts), len(self.languages))), np.arange(len(starts))
+        while len(due):
+            for part in _in_passes(due[np.argsort(lengths[due])]):
+                sequences = padded_sequences(symbols, starts[part], lengths[part], lengths[part].max())
+                run = _run(self.weights, table, sequences, entries[:, part])
+                exits[:, part] = run.exits
+                pooled[part] = (_label_positions(self.weights, run.states) * (sequences != PADDING)).sum(axis=1).T
+            handed = np.zeros_like(entries)
+            handed[0, later], handed[1, later - 1] = exits[0, later - 1], exits[1, later]
+            due = np.flatnonzero((np.abs(handed - entries) > _TOLERANCE).any(axis=(0, 2)))
+            entries[:, due] = handed[:, due]
         return row_sums(pooled, offsets) / np.maximum(row_sums(lengths, offsets), 1)[:, None]
 
 
@@ -69,7 +90,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Give ``(doc_id, lang_pred, score)`` for every row: the likeliest language and its probability.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Of
-    equally likely languages the first in the alphabet wins. Repeated rows and null ids are tagged like any other.
+    equally likely languages the first in the alphabet wins. Repeated rows and null ids are tagged like any other,
+    further columns are ignored, and an empty table gives no rows.
     """
     if not model.languages:
         return texts(docs).select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -84,9 +106,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(lettered, tag, "doc_id long, lang_pred string, score double")
 
 
-def loss_gradients(weights: Weights, sequences: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
+def loss_gradients(
+    weights: Weights, sequences: np.ndarray, labels: np.ndarray, entries: np.ndarray | None = None
+) -> tuple[float, Weights]:
     """The mean cross-entropy over all positions of the labelled sequences, and its gradient by every weight."""
-    run = Pass(weights, gate_table(weights, weights["bytes"]), sequences, training=True)
+    run = _run(weights, gate_table(weights, weights["bytes"]), sequences, entries, training=True)
     errors = _label_positions(weights, run.states)
     share = ((sequences != PADDING) / np.count_nonzero(sequences)).astype(errors.dtype)
     right = labels, slice(None), np.arange(len(labels))
@@ -107,28 +131,38 @@ def new_weights(random: np.random.Generator, n_languages: int, hidden: int) -> W
 
 
 def _train(batch: pa.Array, labels: np.ndarray, hidden: int, updates: int) -> Weights:
-    """Each update draws its languages evenly, then a text of each, then a stretch of that text."""
+    """Each update draws its languages evenly, then a text of each, then a stretch of that text.
+
+    Most stretches start from the state that another one ended in. That teaches the network to let go of a language
+    where a text changes to another.
+    """
     random = np.random.default_rng(0)
-    symbols, starts, lengths, offsets = _stretches(batch)
+    symbols, starts, lengths, offsets = _stretches(batch, _TRAINING_STRETCH)
     chances = 1 / np.bincount(labels)[labels]
     weights = new_weights(random, labels.max() + 1, hidden)
     optimizer = Adam(weights, 0.03, updates)
     for _ in range(updates):
         rows = random.choice(len(labels), _STRETCHES_PER_UPDATE, p=chances / chances.sum())
         drawn = random.integers(offsets[rows], offsets[rows + 1])
-        sequences = padded_sequences(symbols, starts[drawn], lengths[drawn], _STRETCH)
-        optimizer.update(loss_gradients(weights, sequences, labels[rows])[1])
+        sequences = padded_sequences(symbols, starts[drawn], lengths[drawn], _TRAINING_STRETCH)
+        entries = np.roll(_run(weights, gate_table(weights, weights["bytes"]), sequences).exits, 1, axis=1)
+        entries[:, ::3] = 0
+        optimizer.update(loss_gradients(weights, sequences, labels[rows], entries)[1])
     return weights
 
 
-def _stretches(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _in_passes(stretches: np.ndarray) -> list[np.ndarray]:
+    return [stretches[first : first + _STRETCHES_PER_PASS] for first in range(0, len(stretches), _STRETCHES_PER_PASS)]
+
+
+def _stretches(batch: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bytes as symbols, the start and length of every stretch, and the offsets of each text's stretches."""
     data, text_offsets = utf8(batch)
-    counts = -(-np.diff(text_offsets) // _STRETCH)
+    counts = -(-np.diff(text_offsets) // size)
     offsets = offsets_of(counts)
     owner = owners(offsets)
-    starts = text_offsets[owner] + ranges(0, counts) * _STRETCH
-    return data.astype(np.uint16) + 1, starts, np.minimum(text_offsets[owner + 1] - starts, _STRETCH), offsets
+    starts = text_offsets[owner] + ranges(0, counts) * size
+    return data.astype(np.uint16) + 1, starts, np.minimum(text_offsets[owner + 1] - starts, size), offsets
 
 
 def _label_positions(weights: Weights, states: np.ndarray) -> np.ndarray:

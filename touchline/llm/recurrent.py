@@ -12,7 +12,8 @@ from touchline.llm.arrays import row_sums
 Weights = dict[str, np.ndarray]
 
 PADDING = 0
-_RESET, _UPDATE, _CANDIDATE = range(3)
+# The gates are stacked in the order reset, update, candidate.
+_CANDIDATE = 2
 _TIME_ORDER = (slice(None), slice(None, None, -1))
 
 
@@ -36,7 +37,7 @@ def gate_table(weights: Weights, vectors: np.ndarray) -> np.ndarray:
     """What each symbol adds to each gate. ``PADDING`` shuts the update gate, so that it leaves the state alone."""
     table = vectors @ weights["input"]
     table += weights["gate_bias"]
-    table[:, _UPDATE, PADDING] = -1e4
+    table[:, :_CANDIDATE, PADDING], table[:, _CANDIDATE, PADDING] = -1e4, 0
     return table
 
 
@@ -47,20 +48,33 @@ def padded_sequences(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarra
 
 
 class Pass:
-    """One run of the layer over sequences. ``states`` is indexed by direction, step, sequence and unit."""
-
-    def __init__(self, weights: Weights, table: np.ndarray, sequences: np.ndarray, *, training: bool = False):
-        self._weights, self._sequences = weights, sequences
+    """One run of the layer over sequences. ``states`` is indexed by direction, step, sequence and unit.
+
+    Each direction starts from its state in ``entries``, which are indexed like ``exits``, or else from zero.
+    No gate closes further than ``gate_floor``. Above 0, no state freezes, and ``PADDING`` keeps only one of zero.
+    """
+
+    def __init__(
+        self,
+        weights: Weights,
+        table: np.ndarray,
+        sequences: np.ndarray,
+        entries: np.ndarray | None = None,
+        *,
+        gate_floor: float = 0,
+        training: bool = False,
+    ):
+        self._weights, self._sequences, self._gate_floor = weights, sequences, gate_floor
         self._tapes: tuple[list, list] = ([], [])
         self.states = np.empty((2, *sequences.shape, table.shape[-1]), table.dtype)
         for direction, order in enumerate(_TIME_ORDER):
-            state = np.zeros_like(self.states[0, 0])
+            state = np.zeros_like(self.states[0, 0]) if entries is None else entries[direction]
             for symbols, new_state in zip(sequences[order], self.states[direction, order]):
                 gates = table[direction].take(symbols, axis=1, mode="clip")
                 carried = state @ weights["recurrent"][direction]
                 switches = gates[:_CANDIDATE]
                 switches += carried[:_CANDIDATE]
-                np.minimum(np.maximum(switches, 0, out=switches), 1, out=switches)
+                np.minimum(np.maximum(switches, gate_floor, out=switches), 1, out=switches)
                 reset, update, candidate = gates
                 candidate += reset * carried[_CANDIDATE]
                 np.tanh(candidate, out=candidate)
@@ -71,6 +85,11 @@ class Pass:
                 new_state += state
                 state = new_state
 
+    @property
+    def exits(self) -> np.ndarray:
+        """The state in which each direction leaves each sequence."""
+        return np.stack([self.states[0, -1], self.states[1, 0]])
+
     def gradients(self, vectors: np.ndarray, d_states: np.ndarray) -> tuple[Weights, np.ndarray]:
         """From the gradient of the loss by the states, its gradients by the layer's weights and by the vectors."""
         hidden = d_states.shape[-1]
@@ -85,13 +104,14 @@ class Pass:
                 d_state = d_state + d_output
                 d_candidate = d_state * update * (1 - candidate * candidate)
                 d_step = np.stack([d_candidate * carried, d_state * (candidate - state), d_candidate])
-                d_step[:_CANDIDATE] *= (gates[:_CANDIDATE] > 0) & (gates[:_CANDIDATE] < 1)
+                d_step[:_CANDIDATE] *= (gates[:_CANDIDATE] > self._gate_floor) & (gates[:_CANDIDATE] < 1)
                 d_input[...] = d_step.transpose(1, 0, 2)
                 d_step[_CANDIDATE] *= reset
                 d_recurrent[direction] += state.T @ d_step
                 d_state = d_state * (1 - update) + (d_step @ transposed).sum(axis=0)
         d_table = sum_by_index(d_gates.reshape(-1, 6 * hidden), self._sequences.ravel(), len(vectors))
         d_table = np.ascontiguousarray(d_table.reshape(-1, 2, 3, hidden).transpose(1, 2, 0, 3))
+        d_table[:, :, PADDING] = 0
         layer = {"input": vectors.T @ d_table, "recurrent": d_recurrent, "gate_bias": d_table.sum(2, keepdims=True)}
         return layer, (d_table @ self._weights["input"].transpose(0, 1, 3, 2)).sum(axis=(0, 1))
 

@@ -130,7 +130,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     ``assign`` is a name such as ``password`` with the 12 or more characters assigned to it, ``access`` a cloud access
     key, and ``hex`` 16 or more hexadecimal digits. Spans of these kinds may overlap. ``random`` is a token that the
     model finds random, unless a span of those kinds contains it. Spans are ordered by start, then as in ``KINDS``.
-    A null or empty text has none. Repeated rows and null ids are scanned like any other.
+    A null or empty text has none. Repeated rows and null ids are scanned like any other, further columns are ignored,
+    and an empty table gives no rows.
     """
     return docs.select(doc_id(), _bind(text(), lambda whole: _spans(whole, model)).alias("spans"))
 
@@ -138,7 +139,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows with all their columns, and one placeholder for each run of overlapping ``find_secrets`` spans.
 
-    ``n_chars`` follows a changed text. A row without a secret stays as it is, null text included.
+    ``n_chars`` follows a changed text. A row without a secret stays as it is, null text included. A text with
+    one is rebuilt from an array of its characters, which takes some 60 bytes of memory for each.
     """
 
     def redacted(whole: Column) -> Column:

@@ -115,7 +115,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give ``(doc_id, score)`` for every row, from 0 to 1. Only the text counts.
 
-    A text that is null, empty or without a word scores 0. Repeated rows and null ids are scored like any other.
+    A text that is null, empty or without a word scores 0. Repeated rows and null ids are scored like any other,
+    further columns are ignored, and an empty table gives no rows.
     """
     return map_batches(
         texts(docs), lambda batch: (batch["doc_id"], model.scores(batch["text"])), "doc_id long, score double"
