@@ -5,12 +5,14 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import corpus, prose, split_words, words
 from tests.support import assert_same_rows, in_order, values_of
 from touchline.llm import queries
-from touchline.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality
+from touchline.llm.arrays import factorize
+from touchline.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality, word_symbols
 
 
 def _counts(text):
@@ -131,5 +133,34 @@ def test_verdicts_agree_with_quality_labels_that_they_never_saw(spark, small_dir
     assert kept[0] < 0.1 and kept[1] > 0.98
 
 
+def test_shuffled_prose_scores_clearly_worse_than_ordered_prose(spark):
+    random = Random(5)
+    stems = [stem for stem in words(random, 300) if len(stem) > 3]
+
+    def sentences():
+        for _ in range(20):
+            noun, verb, adjective, thing = random.choices(stems, k=4)
+            link = random.choice(["in", "by", "for"])
+            yield from f"The {noun}er {verb}ed {link} a {adjective}al {thing}ment.".split()
+
+    ordered = [list(sentences()) for _ in range(200)]
+    shuffled = [random.sample(text, len(text)) for text in ordered[:5]]
+    verdicts = assess_quality(corpus(spark, enumerate(map(" ".join, ordered + shuffled)))).orderBy("doc_id")
+    bits, kept = zip(*in_order(verdicts, "word_log_perplexity", "kept"))
+    assert min(bits[200:]) > max(bits[:200]) + 3
+    assert kept == (True,) * 200 + (False,) * 5
+
+
+def test_long_words_are_known_by_their_shape_unless_all_are_wanted_whole():
+    text = pa.array(["the The walked talked Talked walks, walks", None, "…"])
+
+    def kinds(whole_bytes):
+        symbols, offsets = word_symbols(text, whole_bytes)
+        assert offsets.tolist() == [0, 8, 8, 9]
+        return factorize(symbols)[1].tolist()
+
+    assert (kinds(3), kinds(None)) == ([0, 1, 2, 2, 3, 4, 5, 4, 6], [0, 1, 2, 3, 4, 5, 6, 5, 7])
+
+
 def test_an_empty_corpus_has_no_verdicts(spark):
     assert assess_quality(corpus(spark, [])).isEmpty()

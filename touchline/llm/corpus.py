@@ -1,7 +1,11 @@
 """What the operators share on the Spark side: reading a corpus, working on it in batches, and sampling it.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Operators select the columns that they need before
-adding any of their own, and carry the rest inside one struct, so no further column can clash with theirs.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``, and for the quality rules and language ID also a
+``lang``. Operators select the columns that they need before adding any of their own, and carry the rest inside one
+struct, so no further column can clash with theirs.
+
+No text is ever split or shortened. A task needs up to 40 times its longest text in memory, so an executor with 2 GB per
+core takes texts of up to 50 MB.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney model over the bytes of a corpus, one per language.
+"""An interpolated modified Kneser-Ney model over the bytes or the words of a corpus, one per language.
 
 Spark counts every n-gram of every text and derives continuation counts, discounts, probabilities and back-off weights
 with aggregations and joins. No n-gram is pruned.
@@ -9,9 +9,10 @@ of all its n-grams that the model has, plus a constant per symbol and one per te
 the model never has to fit in one place: tasks search sorted hash arrays of the most frequent n-grams, and send the
 few n-grams that they miss to a join with the stored rest.
 
-An n-gram is an integer: a leading 1 bit, then its bytes from oldest to newest.
+An n-gram is an integer: a leading 1 bit, then its symbols from oldest to newest.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,17 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import ConfigurationError
-from touchline.llm.arrays import eight_bytes_from, factorize, lists, offsets_of, ranges, row_sums, utf8
+from touchline.llm.arrays import factorize, lists, offsets_of, ranges, row_sums, utf8
 from touchline.llm.corpus import map_batches, text
 from touchline.operators.core.relational import join_on, union_all
 from touchline.sources.scratch import Workspace
 
-MISSED = "array<struct<hash: long, times: int>>"
-# Two bytes that never occur in UTF-8. One fills the context before a text, and the other is predicted at its end.
-_START, _END = 0xFF, 0xFE
+SCORES = "n_predicted long, gains double, missed array<struct<hash: long, times: int>>"
 _EMPTY_GRAM = 1
-_MAX_ORDER = 6
-_GRAM_BITS = 8 * _MAX_ORDER
+_GRAM_BITS = 48
 _SPARK_SEED = 42
 # The five primes of the XXH64 hash.
 _PRIMES = np.array(
@@ -39,21 +37,36 @@ _PRIMES = np.array(
 )
 
 
+class Alphabet(NamedTuple):
+    """``read`` gives the symbols of a batch of texts, of so many ``bits`` each, and their offsets.
+
+    It never gives the two highest. One fills the context before a text, and the other is predicted at its end.
+    """
+
+    bits: int
+    read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+BYTES = Alphabet(8, utf8)
+
+
 class FrequentGrams(NamedTuple):
     """Sorted n-gram hashes, each with the total gain of the n-gram and all its suffixes."""
 
+    alphabet: Alphabet
     order: int
     hashes: np.ndarray
     totals: np.ndarray
 
-    def score(self, languages: pa.Array, batch: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """For each text, the gains found here, and as ``MISSED`` the n-grams that have to be looked up elsewhere."""
-        language_keys, tagged, offsets = _tagged_grams(languages, batch, self.order)
+    def score(self, languages: pa.Array, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each text's ``SCORES``: its symbols with the end, the gains found here, and the n-grams to seek elsewhere."""
+        language_keys, tagged, offsets = _tagged_grams(languages, batch, self.alphabet, self.order)
         tagged, index = factorize(tagged)
         totals, pending = np.zeros(len(tagged)), np.arange(len(tagged))
         missed, n_missed = np.empty((len(tagged), self.order), np.int64), np.zeros(len(tagged), np.int8)
         for step, length in enumerate(range(self.order, 0, -1)):
-            hashes = _xxhash64(_last_bytes(tagged[pending], length), language_keys[tagged[pending] >> _GRAM_BITS])
+            suffixes = _last_bits(tagged[pending], self.alphabet.bits * length)
+            hashes = _xxhash64(suffixes, language_keys[tagged[pending] >> _GRAM_BITS])
             place = np.searchsorted(self.hashes, hashes)
             found = place < len(self.hashes)
             found[found] = self.hashes[place[found]] == hashes[found]
@@ -69,7 +82,7 @@ class FrequentGrams(NamedTuple):
         columns = [missed.ravel()[ranges(gram * self.order, counts)], np.repeat(times, counts).astype(np.int32)]
         row_offsets = offsets_of(counts)[np.searchsorted(row, np.arange(len(offsets)))]
         requests = pa.StructArray.from_arrays(columns, ["hash", "times"])
-        return row_sums(totals[index], offsets), lists(requests, row_offsets)
+        return np.diff(offsets), row_sums(totals[index], offsets), lists(requests, row_offsets)
 
 
 @dataclass(frozen=True)
@@ -83,13 +96,12 @@ class NgramModel:
     def with_bits(self, scored: DataFrame) -> DataFrame:
         """Add ``bits``, minus the binary log of each text's probability; null in a language that the model lacks.
 
-        ``scored`` is a stored table with a unique ``row_no``, ``language`` and ``n_bytes``, and as ``gains`` and
-        ``missed`` the results of ``FrequentGrams.score``.
+        ``scored`` is a stored table with a unique ``row_no``, ``language``, and the results of ``FrequentGrams.score``.
         """
         found = scored.select("row_no", F.inline("missed")).join(self.rare, "hash")
         rest = found.groupBy("row_no").agg(F.sum(F.col("gain") * F.col("times")).alias("rare_gains"))
         rows = join_on(scored.drop("missed").join(rest, "row_no", "left"), self.constants, ["language"])
-        bits = F.expr("-(gains + coalesce(rare_gains, 0) + per_text + per_symbol * (n_bytes + 1))")
+        bits = F.expr("-(gains + coalesce(rare_gains, 0) + per_text + per_symbol * n_predicted)")
         return rows.select(*scored.drop("gains", "missed").columns, bits.alias("bits"))
 
 
@@ -98,16 +110,19 @@ def language() -> Column:
     return F.xxhash64(F.col("lang").cast("string")).alias("language")
 
 
-def fit_ngram_model(docs: DataFrame, work: Workspace, order: int = 4, in_memory: int = 1_000_000) -> NgramModel:
+def fit_ngram_model(
+    docs: DataFrame, work: Workspace, alphabet: Alphabet = BYTES, order: int = 4, in_memory: int = 1_000_000
+) -> NgramModel:
     """Count all ``text`` by ``lang``. The model's tables are kept in ``work``.
 
     ``in_memory`` bounds the n-grams that every task holds, at 16 bytes each. It has no effect on any result.
     """
-    if not 2 <= order <= _MAX_ORDER:
-        raise ConfigurationError(f"The order must be from 2 to {_MAX_ORDER}")
-    counts = _adjusted_counts(work.store(_count_grams(docs, order)), order, work)
-    shares, contexts = _discounted(counts, work)
-    grams = _interpolated(shares, order, work)
+    bits = alphabet.bits
+    if not 2 <= order <= _GRAM_BITS // bits:
+        raise ConfigurationError(f"The order must be from 2 to {_GRAM_BITS // bits}")
+    counts = _adjusted_counts(work.store(_count_grams(docs, alphabet, order)), bits, order, work)
+    shares, contexts = _discounted(counts, bits, work)
+    grams = _interpolated(shares, bits, order, work)
     grams = grams.select(F.xxhash64("language", "gram").alias("hash"), "gain", "total", "frequency")
 
     # An n-gram is never more frequent than its suffixes, so a cut by frequency keeps those along with it.
@@ -117,40 +132,42 @@ def fit_ngram_model(docs: DataFrame, work: Workspace, order: int = 4, in_memory:
     frequent = grams.where(is_frequent).select("hash", "total").toArrow().sort_by("hash")
     rare = work.store(grams.where(~is_frequent).select("hash", "gain").sortWithinPartitions("hash"))
 
-    openings = [(2 << 8 * length) - 1 for length in range(1, order)]
+    openings = [(2 << bits * length) - 1 for length in range(1, order)]
     weight = F.log2("backoff")
     constants = contexts.where(F.col("context").isin(_EMPTY_GRAM, *openings)).groupBy("language").agg(
-        F.sum(F.when(F.col("context") == _EMPTY_GRAM, weight - 8)).alias("per_symbol"),
+        F.sum(F.when(F.col("context") == _EMPTY_GRAM, weight - bits)).alias("per_symbol"),
         F.sum(F.when(F.col("context") != _EMPTY_GRAM, weight)).alias("per_text"),
     )
-    return NgramModel(FrequentGrams(order, *(column.to_numpy() for column in frequent.columns)), rare, constants)
+    arrays = (column.to_numpy() for column in frequent.columns)
+    return NgramModel(FrequentGrams(alphabet, order, *arrays), rare, constants)
 
 
-def _count_grams(docs: DataFrame, order: int) -> DataFrame:
+def _count_grams(docs: DataFrame, alphabet: Alphabet, order: int) -> DataFrame:
     """``(language, gram, frequency)`` at the highest order. Batches, then tasks, add up before the shuffle."""
 
     def count(batch: pa.RecordBatch) -> tuple:
         keys = factorize(batch["language"].to_numpy())[0]
-        counted = pa.array(_tagged_grams(batch["language"], batch["text"], order)[1]).value_counts()
+        counted = pa.array(_tagged_grams(batch["language"], batch["text"], alphabet, order)[1]).value_counts()
         tagged = counted.field("values").to_numpy()
-        return keys[tagged >> _GRAM_BITS], _last_bytes(tagged, order).view(np.int64), counted.field("counts")
+        grams = _last_bits(tagged, alphabet.bits * order).view(np.int64)
+        return keys[tagged >> _GRAM_BITS], grams, counted.field("counts")
 
     counted = map_batches(docs.select(language(), text()), count, "language long, gram long, frequency long")
     return counted.groupBy("language", "gram").agg(F.sum("frequency").alias("frequency"))
 
 
-def _suffix(length: str) -> Column:
-    return F.expr(f"gram & (shiftleft(1L, 8 * ({length})) - 1) | shiftleft(1L, 8 * ({length}))")
+def _suffix(bits: str) -> Column:
+    return F.expr(f"gram & (shiftleft(1L, {bits}) - 1) | shiftleft(1L, {bits})")
 
 
-def _adjusted_counts(longest: DataFrame, order: int, work: Workspace) -> DataFrame:
-    """Every n-gram with its ``count``: below the highest order, the number of different bytes seen before it."""
+def _adjusted_counts(longest: DataFrame, bits: int, order: int, work: Workspace) -> DataFrame:
+    """Every n-gram with its ``count``: below the highest order, the number of different symbols seen before it."""
     suffixes = longest.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order - 1)))).select(
         "language",
         "length",
-        _suffix("length").alias("gram"),
+        _suffix(f"{bits} * length").alias("gram"),
         "frequency",
-        F.expr("shiftright(gram, 8 * length) & 255").alias("before"),
+        F.expr(f"shiftright(gram, {bits} * length) & {2**bits - 1}").alias("before"),
     )
     shorter = suffixes.groupBy("language", "length", "gram").agg(
         F.sum("frequency").alias("frequency"), F.count_distinct("before").alias("count")
@@ -158,7 +175,7 @@ def _adjusted_counts(longest: DataFrame, order: int, work: Workspace) -> DataFra
     return work.store(shorter).unionByName(longest.withColumns({"length": F.lit(order), "count": F.col("frequency")}))
 
 
-def _discounted(counts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+def _discounted(counts: DataFrame, bits: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Each n-gram with its discounted ``share`` of its context, and each context with the ``backoff`` left over.
 
     Discounts follow Chen and Goodman (1998). Where there are too few n-grams to estimate one, half the count is used.
@@ -171,24 +188,18 @@ def _discounted(counts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFram
     discounts = counts.groupBy("language", "length").agg(*seen)
     discounts = discounts.select("language", "length", F.array(*usable).alias("by_count"))
     grams = counts.join(work.store(discounts), ["language", "length"]).withColumns(
-        {"discount": F.expr("by_count[int(least(count, 3)) - 1]"), "context": F.shiftright("gram", 8)}
+        {"discount": F.expr("by_count[int(least(count, 3)) - 1]"), "context": F.shiftright("gram", bits)}
     )
-    # A context is followed by at most 256 different bytes, so no window is larger than that.
-    of_context = "OVER (PARTITION BY language, context)"
-    shares = work.store(
-        grams.selectExpr(
-            *("language", "length", "gram", "context", "frequency"),
-            f"(count - discount) / sum(count) {of_context} AS share",
-            f"sum(discount) {of_context} / sum(count) {of_context} AS backoff",
-            f"gram = min(gram) {of_context} AS opens_context",
-        )
+    sums = F.sum("count").alias("followers"), F.expr("sum(discount) / sum(count) AS backoff")
+    contexts = work.store(grams.groupBy("language", "context").agg(*sums))
+    shares = grams.join(contexts, ["language", "context"]).selectExpr(
+        "language", "length", "gram", "frequency", "(count - discount) / followers AS share", "backoff"
     )
-    contexts = shares.where("opens_context").select("language", "context", "backoff")
-    as_context = contexts.toDF("language", "gram", "own_backoff")
-    return work.store(shares.drop("opens_context", "context").join(as_context, ["language", "gram"], "left")), contexts
+    as_context = contexts.selectExpr("language", "context AS gram", "backoff AS own_backoff")
+    return work.store(shares.join(as_context, ["language", "gram"], "left")), contexts
 
 
-def _interpolated(shares: DataFrame, order: int, work: Workspace) -> DataFrame:
+def _interpolated(shares: DataFrame, bits: int, order: int, work: Workspace) -> DataFrame:
     """Mix each order with the one below it, and fold the back-off weights into ``gain`` and its running ``total``.
 
     An n-gram pays its own back-off weight in advance, and a longer one that continues it takes the payment back.
@@ -199,9 +210,9 @@ def _interpolated(shares: DataFrame, order: int, work: Workspace) -> DataFrame:
         if levels:
             lower = levels[-1].select("language", "gram", "probability", "total")
             lower = lower.toDF("language", "suffix", "lower", "lower_total")
-            level = level.withColumn("suffix", _suffix("length - 1")).join(lower, ["language", "suffix"])
+            level = level.withColumn("suffix", _suffix(f"{bits} * (length - 1)")).join(lower, ["language", "suffix"])
         else:
-            level = level.withColumns({"lower": F.lit(1 / 256), "lower_total": F.lit(0.0)})
+            level = level.withColumns({"lower": F.lit(0.5**bits), "lower_total": F.lit(0.0)})
         level = level.selectExpr(
             *("language", "gram", "frequency"),
             "share + backoff * lower AS probability",
@@ -212,27 +223,30 @@ def _interpolated(shares: DataFrame, order: int, work: Workspace) -> DataFrame:
     return union_all(levels)
 
 
-def _tagged_grams(languages: pa.Array, batch: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tagged_grams(languages: pa.Array, batch: pa.Array, alphabet: Alphabet, order: int) -> tuple[np.ndarray, ...]:
     """The hash seeds of the batch's languages, the n-gram ending at each symbol, and the offsets of each text's.
 
-    Above its bytes, each n-gram carries the index of its language.
+    Above its symbols, each n-gram carries the index of its language.
     """
     keys, language_index = factorize(languages.to_numpy())
-    data, offsets = utf8(batch)
-    between = np.array([_END] + [_START] * (order - 1), np.uint8)
-    framed = np.insert(data, np.repeat(offsets, order), np.tile(between, len(offsets)))[1:]
+    symbols, offsets = alphabet.read(batch)
+    start = 2**alphabet.bits - 1
+    between = np.array([start - 1] + [start] * (order - 1), symbols.dtype)
+    framed = np.insert(symbols, np.repeat(offsets, order), np.tile(between, len(offsets)))[1:]
     lengths = np.diff(offsets) + 1
+    grams = np.repeat(language_index.astype(np.uint64) << _GRAM_BITS - alphabet.bits * order, lengths + order - 1)
+    for place in range(order):
+        grams <<= alphabet.bits
+        grams |= framed[place : place + len(grams)]
     # Each text starts its own n-grams, and then a few that run on into the next text.
     stretches = np.column_stack([lengths, np.full_like(lengths, order - 1)]).ravel()
     whole = np.repeat(np.tile([True, False], len(lengths)), stretches)
-    grams = (eight_bytes_from(framed, ">")[: len(whole)] >> (64 - 8 * order))[whole]
-    grams |= np.repeat(language_index.astype(np.uint64) << _GRAM_BITS, lengths)
     seeds = _xxhash64(keys.view(np.uint64), np.full(len(keys), _SPARK_SEED, np.uint64))
-    return seeds.view(np.uint64), grams, offsets_of(lengths)
+    return seeds.view(np.uint64), grams[whole], offsets_of(lengths)
 
 
-def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
-    return grams & np.uint64((1 << 8 * length) - 1) | np.uint64(1 << 8 * length)
+def _last_bits(grams: np.ndarray, bits: int) -> np.ndarray:
+    return grams & np.uint64((1 << bits) - 1) | np.uint64(1 << bits)
 
 
 def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:

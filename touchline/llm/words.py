@@ -41,7 +41,7 @@ def word_bounds(offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np
 def find_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     """Take every longest run of bytes that are ``inside`` as a word."""
     starts, ends = word_bounds(offsets, inside)
-    return Words(starts, ends, _hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
+    return Words(starts, ends, hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
 
 
 def folded_words(texts: pa.Array) -> Words:
@@ -67,7 +67,7 @@ def shingles(words: Words, width: int, *, keep_short: bool = False) -> tuple[np.
     return mix(combined[ranges(padded_offsets[:-1], counts)]), offsets_of(counts)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash spans eight bytes at a time. Most words need only the first step."""
     chunks = eight_bytes_from(data)
     hashes = mix((chunks[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * ODD_MULTIPLIER)
