@@ -82,6 +82,20 @@ def test_a_large_group_of_near_copies_is_connected_without_pairing_its_members(s
     assert sum(compared) < 10 * len(texts)
 
 
+def test_variants_of_a_template_that_fall_short_are_ruled_out_where_they_meet(spark, monkeypatch):
+    random, compared, count_overlaps = Random(5), [], jaccard_join._links
+    template = words(random, 300)
+    fillings = [dict.fromkeys(random.sample(range(300), 5), f"name{n}") for n in range(300)]
+    texts = [" ".join(filled.get(at, word) for at, word in enumerate(template)) for filled in fillings]
+    monkeypatch.setattr(
+        jaccard_join, "_links", lambda pairs, *rest: compared.append(pairs.count()) or count_overlaps(pairs, *rest)
+    )
+    sets = _shingle_sets(dict(enumerate(texts)), 5)
+    groups = jaccard_groups(corpus(spark, enumerate(texts)))
+    assert dict(in_order(groups, "doc_id", "component_id")) == components(sets, _all_links(sets, 0.8))
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text, other = prose(Random(3), 100), prose(Random(4), 100)
     kept = [(1, text), (4, other), (5, None), (6, None), (None, text)]

@@ -4,13 +4,15 @@ After Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big D
 put in one global order, rarest first, and the order is cut into fragments of equal weight. A document's set falls into
 one segment per fragment. The overlap of two documents is counted in each fragment separately, and summed per pair.
 
-Four steps keep the pairs few, and none of them can lose a link:
+Five steps keep the pairs few, and none of them can lose a link:
 
 * Documents with the same set are represented by one of them.
 * A document with too many shingles that no other has cannot reach the threshold.
 * Two documents can reach it only if they share a shingle early enough in the order.
 * Documents that are already known to be connected are not compared. Each is first compared with one leader per early
   shingle, which connects a large group of near copies without pairing its members with each other.
+* The pairs that remain, as among the variants of a template, compare a 512-bit parity of their sets where they meet.
+  Each differing bit proves a differing shingle, so a pair with too many is never shuffled.
 """
 
 from fractions import Fraction
@@ -35,6 +37,7 @@ from touchline.sources.scratch import Workspace, materialize, workspace
 _SCREEN_MARGIN = 0.25
 # A shingle's rank is its frequency class followed by this many bits of its hash.
 _HASH_BITS = 55
+_PARITY = [f"parity_{word}" for word in range(8)]
 
 
 class SimilarPairs(NamedTuple):
@@ -48,6 +51,7 @@ class _Partitioned(NamedTuple):
     members: DataFrame
     segments: DataFrame
     prefixes: DataFrame
+    parities: DataFrame
     threshold: Fraction
 
 
@@ -57,12 +61,13 @@ def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, fra
     A document's set holds its distinct runs of ``width`` words, ignoring the case of A to Z. A shorter text has its
     whole word sequence as its one shingle. Documents link if their Jaccard similarity is ``similarity`` or more. A
     text that is null or has no word has an empty set and links with nothing. Rows without an id are left out. Rows
-    that share an id are one document, with the text that has the smallest hash.
+    that share an id are one document, with the text that has the smallest hash. Further columns are ignored, and an
+    empty table gives no rows.
     """
     with workspace(docs.sparkSession) as work:
-        members, segments, prefixes, threshold = _partition(docs, width, similarity, fragments, work)
+        members, segments, prefixes, parities, threshold = _partition(docs, width, similarity, fragments, work)
         roots = connected_components(_links(_pairs_with_leaders(prefixes, threshold), segments, threshold))
-        others = work.store(_unconnected_pairs(prefixes, roots, threshold, work))
+        others = work.store(_unconnected_pairs(prefixes, parities, roots, threshold, work))
         if not others.isEmpty():
             roots = connected_components(_links(others, segments, threshold).select("a", "b").union(roots))
 
@@ -77,9 +82,10 @@ def jaccard_pairs(docs: DataFrame, width: int = 5, similarity: float = 0.8, frag
     Exact copies add no pairs. A group of near copies has up to the square of its size, which the groups avoid.
     """
     with workspace(docs.sparkSession) as work:
-        members, segments, prefixes, threshold = _partition(docs, width, similarity, fragments, work)
+        members, segments, prefixes, parities, threshold = _partition(docs, width, similarity, fragments, work)
         no_roots = members.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
-        pairs = _links(work.store(_unconnected_pairs(prefixes, no_roots, threshold, work)), segments, threshold)
+        candidates = work.store(_unconnected_pairs(prefixes, parities, no_roots, threshold, work))
+        pairs = _links(candidates, segments, threshold)
         members = members.selectExpr("doc_id", "size AS n_shingles", "representative")
         return SimilarPairs(materialize(members), materialize(pairs))
 
@@ -107,7 +113,8 @@ def _partition(docs: DataFrame, width: int, similarity: float, fragments: int, w
     sets = work.store(_shingle_sets(first_per_key(chosen, linkable.columns, "text_hash"), width))
     ordered = work.store(_in_global_order(sets, threshold))
     work.drop(sets)
-    return _Partitioned(members, _segments(ordered, fragments), _prefixes(ordered, threshold), threshold)
+    prefixes = _prefixes(ordered, threshold)
+    return _Partitioned(members, _segments(ordered, fragments), prefixes, _parities(ordered), threshold)
 
 
 def _shingle_sets(rows: DataFrame, width: int, share: float = 1.0) -> DataFrame:
@@ -208,6 +215,14 @@ def _prefixes(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     return postings.selectExpr("rank", "doc_id", "size", "shared - place AS rest")
 
 
+def _parities(ordered: DataFrame) -> DataFrame:
+    """Each set's number of ``shared`` shingles, and for 512 classes of them whether it has an odd number."""
+    ranks = ordered.select("doc_id", F.explode("ranks").alias("rank"))
+    bit = "IF(shiftright(rank, 6) & 7 = {}, shiftleft(1L, int(rank & 63)), 0)"
+    words = [F.bit_xor(F.expr(bit.format(word))).alias(name) for word, name in enumerate(_PARITY)]
+    return ranks.groupBy("doc_id").agg(F.count("*").alias("shared"), *words)
+
+
 def _plausible(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     enough = _suffices("least(rest, other_rest)", "size + other_size", threshold)
     pairs = meetings.where(enough & (F.col("doc_id") != F.col("other")))
@@ -221,23 +236,29 @@ def _pairs_with_leaders(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     return _plausible(join_on(prefixes, leaders, ["rank"], "inner"), threshold)
 
 
-def _unconnected_pairs(prefixes: DataFrame, roots: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
+def _unconnected_pairs(
+    prefixes: DataFrame, parities: DataFrame, roots: DataFrame, threshold: Fraction, work: Workspace
+) -> DataFrame:
     """All remaining pairs that share an early shingle but not yet a component.
 
     Holders in the shingle's largest component never meet each other. The others meet everyone, in a salted join.
     """
     placed = prefixes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "doc_id"))
-    sizes = placed.groupBy("rank", "root").count()
-    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
-    divided = sizes.groupBy("rank").agg(largest, F.count("*").alias("components")).where("components > 1")
-    holders = work.store(join_on(placed, divided, ["rank"], "inner").withColumn("inside", F.expr("root = largest")))
     # The smaller set of a linked pair has enough shingles left to link with a set of its own size.
-    smaller = holders.where(_suffices("rest", "2 * size", threshold)).drop("largest", "components")
+    placed = placed.withColumn("may_be_smaller", _suffices("rest", "2 * size", threshold))
+    sizes = placed.groupBy("rank", "root").agg(F.count("*").alias("count"), F.bool_or("may_be_smaller").alias("leads"))
+    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
+    divided = sizes.groupBy("rank").agg(largest, F.expr("count(*) > 1 AND bool_or(leads) AS divided")).where("divided")
+    holders = join_on(placed, divided, ["rank"], "inner").withColumn("inside", F.expr("root = largest"))
+    holders = work.store(holders.drop("largest", "divided").join(parities, "doc_id"))
     partners = holders.selectExpr(
         "rank",
         "explode(IF(inside, array(false), array(false, true))) AS inside",
-        *("doc_id AS other", "size AS other_size", "rest AS other_rest", "root AS other_root"),
+        "doc_id AS other",
+        *[f"{name} AS other_{name}" for name in ("size", "rest", "root", "shared", *_PARITY)],
     )
-    meetings = expanding_join(smaller, partners, ["rank", "inside"], piece_size=128)
-    return _plausible(meetings.where("root <> other_root AND size <= other_size"), threshold)
+    meetings = expanding_join(holders.where("may_be_smaller"), partners, ["rank", "inside"], piece_size=1024)
+    differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
+    may_link = _suffices(f"(shared + other_shared - ({differing})) DIV 2", "size + other_size", threshold)
+    return _plausible(meetings.where("root <> other_root AND size <= other_size").where(may_link), threshold)
