@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import components, with_clashing_columns
 from tests.support import frame, values_of
+from touchline.llm import queries
 from touchline.llm.embedding_dedup import CapFilters, embedding_groups
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -57,5 +58,18 @@ def test_odd_vectors_link_with_nothing(spark):
     assert _groups(spark, rows + parallel) == expected
 
 
+def test_a_cosine_of_exactly_the_threshold_links_and_one_just_below_does_not(spark):
+    axis, at_threshold, below = [1.0, 0.0, 0.0, 0.0], [49.0, 7.0, 7.0, 1.0], [49.0, 7.0, 7.0, 1.000001]
+    rows = [(1, axis, 1), (2, at_threshold, 1), (3, axis, 2), (4, below, 2)]
+    assert [component for _, _, component, _ in _groups(spark, rows)] == [1, 1, 3, 4]
+
+
+def test_the_query_counts_the_links_of_all_pairs(spark, medium_dir):
+    ids, vectors, labels = map(np.array, zip(*values_of(queries.read_table(spark, medium_dir, "embeddings"))))
+    linked = (_unit(vectors) @ _unit(vectors).T >= 0.98) & (labels[:, None] == labels)
+    found = values_of(queries.embedding_duplicates(spark, medium_dir), "vec_id", "n_links")
+    assert found == list(zip(ids, linked.sum(axis=1) - 1))
+
+
 def test_no_vectors_give_no_groups(spark):
     assert _groups(spark, []) == []

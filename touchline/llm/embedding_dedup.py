@@ -28,7 +28,7 @@ from touchline.sources.scratch import Workspace, materialize, workspace
 
 _WORDS_PER_BOOK = 256
 _FILTERS_PER_CODE = 4
-_DIRECTIONS_PER_VECTOR = 256
+_DIRECTIONS_PER_VECTOR = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -92,8 +92,11 @@ def embedding_groups(
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or non-finite
     component. Rows without an id are left out. Of rows that share an id, the first by label and embedding counts.
+    Further columns are ignored, and an empty table gives no rows.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
+    # Single precision is widened only inside the tasks, which halves what travels.
+    precision = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(precision), "label")
     rows = first_per_key(rows.dropna(subset="vec_id"), ["vec_id"], *map(F.asc_nulls_last, ("label", "embedding")))
     is_usable = F.expr(
         "label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
@@ -121,8 +124,8 @@ def embedding_groups(
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Scale to length 1, by way of the largest component so that no square overflows."""
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    """Scale to length 1 in double precision, by way of the largest component so that no square overflows."""
+    vectors = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
@@ -138,7 +141,7 @@ def _with_filters(distinct: DataFrame, filters: CapFilters) -> DataFrame:
         passed = lists(name[np.lexsort((name, row))], offsets_of(np.bincount(row, minlength=len(batch))))
         return batch["node"], batch["scope"], batch["copies"], batch["embedding"], passed
 
-    schema = "node long, scope long, copies long, embedding array<double>, filters array<long>"
+    schema = f"node long, scope long, copies long, embedding {dict(distinct.dtypes)['embedding']}, filters array<long>"
     return map_batches(distinct, run, schema, "embedding", 1 << 17)
 
 

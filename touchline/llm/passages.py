@@ -3,7 +3,6 @@
 Passages are handled in blocks of 64 consecutive starts, so that a set of starts is the bits of one integer.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
