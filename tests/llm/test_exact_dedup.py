@@ -57,7 +57,7 @@ def test_owners_mark_what_they_get_twice_and_a_partition_sends_no_more_than_that
 def test_groups_equal_those_of_a_dictionary(spark, options):
     random = Random(1)
     long, few = prose(random, 300_000), [prose(random, 3) for _ in range(150)]
-    odd = [None, "", " ", "a", "A", "a ", "é", "é", "\0", long, long, f"{long}.", None]
+    odd = [None, "", " ", "a", "A", "a ", "é", "e\u0301", "\0", long, long, f"{long}.", None]
     texts = [*random.choices(few, k=400), *["one hot text"] * 250, *odd]
     rows = [*zip(random.sample(range(-300, 900), len(texts)), texts), *[(2**62, "twice"), (None, "no id")] * 2]
     rows += [(None, "a"), (2**62, "another text under that id")]

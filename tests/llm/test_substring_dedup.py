@@ -218,7 +218,7 @@ def test_letters_from_one_template_are_not_compared_in_pairs(monkeypatch):
     for slot, at in enumerate((5, 18, 30)):
         tokens[:, at : at + 5] += 1000 * names[:, [slot]].astype(np.int32)
     compared, compare = [], token_arrays._are_similar
-    monkeypatch.setattr(token_arrays, "_are_similar", lambda own, *rest: compared.append(len(own)) or compare(own, *rest))
+    monkeypatch.setattr(token_arrays, "_are_similar", lambda *sets: compared.append(len(sets[0])) or compare(*sets))
 
     tokens, doc_ids = np.vstack([tokens, tokens]), np.tile(np.arange(n_letters), 2)
     is_open = (np.arange(2 * n_letters) < n_letters)[:, None] & (np.arange(token_arrays.BLOCK) == 0)

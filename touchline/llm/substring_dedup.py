@@ -10,8 +10,8 @@ which leaves about two windows per passage length and hash function.
 2. The matched windows' intervals are joined across the hash functions. Passages that too few of them cover are done.
 3. Where enough windows point to one and the same earlier passage, it is verified. That settles nearly all repeats.
 4. The earliest holders may have only parts of a passage that a later one has whole. So what is still open is searched
-   exactly among all earlier passages that step 2 left, with equal ones counted once. It meets only those that have its
-   first, its last and one of its rarest tokens, in growing waves, until one is similar or none is left.
+   exactly among all earlier passages that step 2 left, with equal ones counted once. Passages with the same first and
+   last token are brought together, and there each meets only the holders of its rarest tokens, until one is similar.
 """
 
 from collections.abc import Iterator, Sequence
@@ -172,7 +172,7 @@ def _matched_enough(template: str, rules: PassageRules) -> Column:
 
 
 def _shared_passages(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each document's ``blocks`` with starts whose min-hashes others have: ``shared`` by any, ``seen`` in earlier ones."""
+    """Each document's ``blocks`` with starts whose min-hashes others have: ``shared`` by any, ``seen`` by earlier."""
     blocks = matches.groupBy("doc_id", "block").agg(
         _matched_enough("bit_or({})", rules).alias("shared"),
         _matched_enough("bit_or(IF(source < doc_id, {}, 0))", rules).alias("seen"),
