@@ -34,7 +34,7 @@ class PassageRules:
     slack: int = 2
     hashes: int = 6
     min_matches: int = 3
-    tile_size: int = 2048
+    tile_size: int = 1024
 
     @property
     def min_tokens(self) -> int:

@@ -240,11 +240,10 @@ def _unsettled(blocks: DataFrame, verified: DataFrame) -> DataFrame:
 
 def _search_all_holders(blocks: DataFrame, rules: PassageRules, work: Workspace) -> Iterator[DataFrame]:
     """``(doc_id, text_hash, start, end, source)`` for each open passage that repeats any citable one, in parts."""
-    located = _located_passages(blocks, rules)
-    disputed = work.store(_disputed_ends(located))
+    disputed = work.store(_disputed_ends(_located_passages(blocks, rules, "doc_id", "ends", "is_open", "is_citable")))
     if disputed.isEmpty():
         return
-    rivals = work.store(narrowed_to(located, disputed, "ends").join(disputed, "ends"))
+    rivals = work.store(narrowed_to(_located_passages(blocks, rules), disputed, "ends").join(disputed, "ends"))
     firsts = rivals.where("is_citable").groupBy("ends", "content").agg(F.min("doc_id").alias("source"))
     rivals = work.replace(rivals, join_on(rivals, firsts, ["ends", "content"]))
     is_copy = F.expr("coalesce(source < doc_id, false)")
@@ -256,14 +255,18 @@ def _search_all_holders(blocks: DataFrame, rules: PassageRules, work: Workspace)
         yield repeats.select(*_TEXT_KEY, start.alias("start"), end.alias("end"), "source")
 
 
-def _located_passages(blocks: DataFrame, rules: PassageRules) -> DataFrame:
-    def run(batch: pa.RecordBatch) -> tuple:
+def _located_passages(blocks: DataFrame, rules: PassageRules, *names: str) -> DataFrame:
+    """A row for each open or citable passage, with all columns or only the named ones."""
+    whole = StructType.fromDDL(f"{_LOCATION}, ends long, content long, is_open boolean, is_citable boolean")
+    wanted = [whole.names.index(name) for name in names or whole.names]
+
+    def run(batch: pa.RecordBatch) -> list:
         starts = passages.open_starts(batch, rules), passages.as_flags(batch["citable"])
-        line, *columns = passages.list_passages(*passages.token_matrix(batch["tokens"], rules), *starts, rules)
-        return *batch.select(_BLOCK_KEY).take(line).columns, *columns
+        line, *listed = passages.list_passages(*passages.token_matrix(batch["tokens"], rules), *starts, rules)
+        columns = [*batch.select(_BLOCK_KEY).take(line).columns, *listed]
+        return [columns[index] for index in wanted]
 
-    schema = f"{_LOCATION}, ends long, content long, is_open boolean, is_citable boolean"
-    return map_batches(blocks, run, schema, "tokens", 1 << 18)
+    return map_batches(blocks, run, StructType([whole[index] for index in wanted]), "tokens", 1 << 18)
 
 
 def _disputed_ends(located: DataFrame, *aggregates: Column) -> DataFrame:
@@ -278,7 +281,8 @@ def _tiles(rivals: DataFrame, blocks: DataFrame, rules: PassageRules, work: Work
     Passages with the same ends meet at the block of the earliest. Neighbouring passages mostly have the same such
     ``home``, so a block travels about twice. A crowded home is hashed into parts, and every two parts are a tile.
     """
-    home = F.min_by(F.xxhash64("doc_id", "block"), F.expr("IF(is_citable, doc_id, NULL)")).alias("home")
+    # Rounding can only make two homes one. Unlike the winner of a tie, it comes out the same if a task is run again.
+    home = F.expr("xxhash64(min(IF(is_citable, doc_id + block / pow(2, 20), NULL))) AS home")
     starts = [F.expr(f"bit_or(IF(is_{role}, shiftleft(1L, offset), 0)) AS {role}") for role in _ROLES]
     members = join_on(rivals, _disputed_ends(rivals, home), ["ends"], "inner").groupBy("home", *_BLOCK_KEY).agg(*starts)
     members = work.store(members)
