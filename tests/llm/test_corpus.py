@@ -1,15 +1,20 @@
 """Words, shingles, batches and training samples."""
 
+import subprocess
+import sys
 from itertools import pairwise
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, split_words
 from tests.support import values_of
-from touchline.llm.corpus import labelled_sample, slices
+from touchline.llm.corpus import labelled_sample, narrowed_to, slices
+from touchline.llm.hard_negatives import MiningRules
+from touchline.llm.periodic_runs import RunRules
 from touchline.llm.words import folded_words, shingles
 
 
@@ -41,3 +46,17 @@ def test_a_sample_is_bounded_balanced_and_independent_of_the_partitioning(spark)
     short = values_of(labelled_sample(docs.repartition(5), labels, 60, 9 * 25), "label", "doc_id")
     assert len(short) == 25
     assert set(short) < set(drawn)
+
+
+def test_narrowing_keeps_every_wanted_row_and_few_others_without_python(spark, capsys):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("doc_id"), "id")
+    narrowed = narrowed_to(rows, rows.where("id < 100"))
+    assert values_of(narrowed, "id")[:100] == list(range(100))
+    assert narrowed.count() < 1000
+    narrowed.explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
+def test_rules_reach_an_executor_that_lacks_the_package():
+    load = "import pickle, sys; sys.modules['touchline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps([MiningRules(), RunRules()]), check=True)

@@ -7,5 +7,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from touchline import errors
+
 # Tasks carry this package's code with them, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import byte_strings, offsets_of, owners, ranges
 from touchline.llm.bin_completion import SPARE_STEPS, pack
-from touchline.llm.bpe import BATCH_BYTES, Vocabulary, encode_texts
+from touchline.llm.bpe import Vocabulary, encode_texts
 from touchline.llm.corpus import map_batches, texts, wrapped
 from touchline.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
         return batch["doc_id"].take(row), piece, ends - lengths, lengths, byte_strings(ids, 4 * offsets_of(lengths))
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(texts(docs), run, schema, size=BATCH_BYTES)
+    return map_batches(texts(docs), run, schema)
 
 
 def place_pieces(
