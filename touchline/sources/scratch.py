@@ -14,7 +14,10 @@ from touchline.session import is_single_machine, session_settings
 from touchline.sources.filesystem import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -100,9 +103,10 @@ class Workspace:
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A ``Workspace`` in which Spark also frees the shuffles behind a table as soon as the table is stored.
 
-    That is a setting of the session, so this is for jobs that do not run beside others.
+    It also hands Python smaller batches, which an executor holds several times over outside its heap. Those are
+    settings of the session, so this is for jobs that do not run beside others.
     """
-    with session_settings(spark, _DROP_FINISHED_SHUFFLES), Workspace(spark) as tables:
+    with session_settings(spark, _FRUGAL), Workspace(spark) as tables:
         yield tables
 
 
