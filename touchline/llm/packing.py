@@ -18,6 +18,7 @@ from touchline.llm.corpus import map_batches, texts, wrapped
 from touchline.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
+_POOLS_PER_TASK = 64
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
@@ -75,8 +76,11 @@ def place_pieces(
 
     # Only the lengths go to the search. The rows, which may hold every token, meet their places afterwards.
     partial = numbered.where(is_partial)
-    pool_of_row = F.pmod(F.xxhash64("number"), F.lit(partial.count() // pool_size + 1))
-    pools = partial.select("number", "length").groupBy(pool_of_row)
+    n_pools = partial.count() // pool_size + 1
+    dealt = partial.select("number", "length", F.pmod(F.xxhash64("number"), F.lit(n_pools)).alias("pool"))
+    # Adaptive execution would size the tasks by these few bytes, and not by the search that they cause.
+    n_tasks = max(2 * pieces.sparkSession.sparkContext.defaultParallelism, n_pools // _POOLS_PER_TASK)
+    pools = dealt.repartition(n_tasks, "pool").groupBy("pool")
     places = pools.applyInArrow(pack_pool, "number long, sequence_id long, offset long")
     placed = partial.join(places, "number").select(*alone.columns).union(alone)
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
