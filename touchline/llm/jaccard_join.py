@@ -258,7 +258,7 @@ def _unconnected_pairs(
         "doc_id AS other",
         *[f"{name} AS other_{name}" for name in ("size", "rest", "root", "shared", *_PARITY)],
     )
-    meetings = expanding_join(holders.where("may_be_smaller"), partners, ["rank", "inside"], piece_size=1024)
+    meetings = expanding_join(holders.where("may_be_smaller"), partners, ["rank", "inside"])
     differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
     may_link = _suffices(f"(shared + other_shared - ({differing})) DIV 2", "size + other_size", threshold)
     return _plausible(meetings.where("root <> other_root AND size <= other_size").where(may_link), threshold)
