@@ -1,6 +1,7 @@
 """What an application or a dashboard calls: the serving queries, bound to a build's or a release's tables."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -9,20 +10,30 @@ from touchline.operators import serving
 from touchline.operators.model.standings import TOURNAMENT_KEY
 from touchline.operators.quality.report import listed_checks
 from touchline.operators.serving import FilterValue
-from touchline.sources.catalog import TABLE_LAYERS, Catalog
-from touchline.sources.outputs import OutputFolder
-from touchline.sources.releases import Release, ReleaseStore
+from touchline.sources.catalog import TABLE_LAYERS
 
 FILTER_COLUMNS = ("group_id", "status", "source_name", "home_team_id", "away_team_id")
 
 
+class Tables(Protocol):
+    def read(self, name: str) -> DataFrame: ...
+
+    def read_for_filtering(self, name: str) -> DataFrame: ...
+
+
+class TableSource(Protocol):
+    """A build's folder, a catalog, a store of releases, one release, or a continuous build."""
+
+    def current(self) -> Tables: ...
+
+
 class Lookups:
     """Each method reads only stored tables, and raises ``OutputNotReady`` if one of them is missing.
 
     Given a catalog or a store of releases, each call answers from the one release that is current at that moment.
     """
 
-    def __init__(self, tables: OutputFolder | Catalog | ReleaseStore | Release):
+    def __init__(self, tables: TableSource):
         self._tables = tables
 
     def is_ready(self) -> bool:

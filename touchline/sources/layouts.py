@@ -35,12 +35,14 @@ class TableLayout:
     is_looked_up: bool = False
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are stored. The order ends in a row's own key, so a large tournament fills several files."""
-        rows, order = with_filter_keys(rows, self.filters), [*self.partition_by, *self.order]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if self.order else rows
+        """The rows as they are dealt to files. The order ends in a row's key, so a large tournament fills several."""
+        rows = with_filter_keys(rows, self.filters)
+        return rows.repartitionByRange(*self.partition_by, *self.order) if self.order else rows
 
     def writer(self, arranged: DataFrame) -> DataFrameWriter:
-        writer = arranged.write.partitionBy(*self.partition_by)
+        # Unless this sort comes last, Spark sorts once more by the partitions alone, which loses the order.
+        ordered = arranged.sortWithinPartitions(*self.partition_by, *self.order) if self.order else arranged
+        writer = ordered.write.partitionBy(*self.partition_by)
         bloom_filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.ids}
         return writer.options(**_FOR_LOOKUPS, **bloom_filters) if self.ids or self.is_looked_up else writer
 

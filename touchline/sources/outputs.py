@@ -94,8 +94,8 @@ class OutputFolder:
 
         They are written as two partitions, and the second is then moved. Each task sorts its rows by ``order``.
         """
-        path, rest_path, layout = self.path(name), self.path(rest_name), TableLayout(["part"])
-        parts = rows.withColumn("part", F.when(belongs, name).otherwise(rest_name)).sortWithinPartitions("part", *order)
+        path, rest_path, layout = self.path(name), self.path(rest_name), TableLayout(["part"], order=order)
+        parts = rows.withColumn("part", F.when(belongs, name).otherwise(rest_name))
         counts = _write_files(parts, path, layout, F.col("part") == rest_name, F.col("part") == name)
         _write_files(self.spark.read.schema(parts.schema).parquet(path).limit(0), rest_path, layout)
         if (rest := StoragePath(self.spark, f"{path}/part={rest_name}")).exists():
