@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, in_order, values_of
 from touchline.operators.forecasts.goals import GoalsModel
 from touchline.operators.forecasts.in_play import InPlayModel, match_states
+from touchline.operators.forecasts.qualifying import scorelines
 from touchline.operators.forecasts.ratings import elo_ratings, opponent_adjusted_ratings
 from touchline.plans import training
 from touchline.queries import forecasts
@@ -181,3 +182,14 @@ def test_in_play_chances_stay_uncertain_without_variety_in_training(spark):
     assert in_order(InPlayModel.fit(frame(spark, STATES, [])).predict(rout), "p_home_win") == [0.5]
     one_sided = InPlayModel.fit(frame(spark, STATES, [(75, 1, 0, True)] * 20))
     assert 0.5 < one_sided.predict(rout).first().p_home_win < 1
+
+
+@pytest.mark.parametrize("meetings", [50, 10_000_000])
+def test_a_pairing_has_poisson_goals_in_few_steps_however_often_it_is_listed(meetings):
+    drawn = list(scorelines(np.random.default_rng(0), [1.5, 0.4], meetings, trials=4000))
+    assert len(drawn) < 500
+    assert np.all(sum(times for _, times in drawn) == meetings)
+    for side, mean in enumerate([1.5, 0.4]):
+        totals = sum(goals[side] * times for goals, times in drawn)
+        assert totals.mean() == pytest.approx(mean * meetings, abs=0.1 * math.sqrt(meetings))
+        assert totals.var() == pytest.approx(mean * meetings, rel=0.1)

@@ -1,6 +1,8 @@
 """Each team's chances of winning its group and of qualifying, by playing the remaining matches many times over."""
 
+import math
 import sys
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -89,6 +91,28 @@ def _remaining_pairings(teams: DataFrame, matches: DataFrame, prior_goals: float
     )
 
 
+def scorelines(
+    random: np.random.Generator, means: Sequence[float], meetings: int, trials: int
+) -> Iterator[tuple[Sequence[np.ndarray], np.ndarray | int]]:
+    """The results of two teams' meetings in every trial, as both sides' goals and the times that they occur.
+
+    A pairing that is listed more often than there are likely scores is drawn score by score instead of meeting by
+    meeting. That has the same distribution, and takes no longer for a million copies of a fixture than for a thousand.
+    """
+    limits = [math.ceil(mean + 8 * math.sqrt(mean)) + 12 for mean in means]
+    if meetings <= math.prod(limits):
+        for _ in range(meetings):
+            yield [random.poisson(mean, trials) for mean in means], 1
+        return
+    ratios = (np.log(max(mean, 1e-300) / np.arange(1, limit)) for mean, limit in zip(means, limits))
+    chances = np.outer(*(np.exp(np.cumsum([-mean, *steps])) for mean, steps in zip(means, ratios))).ravel()
+    left, chances_left = np.full(trials, meetings), np.cumsum(chances[::-1])[::-1]
+    for score in np.flatnonzero(chances):
+        times = random.binomial(left, chances[score] / chances_left[score])
+        left -= times
+        yield np.unravel_index([score], limits), times
+
+
 def _play_section(teams: pa.Table, pairings: pa.Table, points: np.ndarray, places: int, trials: int) -> pa.Table:
     """Rows of ``_FINISHES``: for a whole group how many ``times`` each team took each place, else each trial's leaders.
 
@@ -100,11 +124,11 @@ def _play_section(teams: pa.Table, pairings: pa.Table, points: np.ndarray, place
     records = np.stack([teams[name].to_numpy() for name in _RECORD])[:, :, None].repeat(trials, axis=2)
     for pairing in pairings.select(["ranks", "means", "seed", "meetings"]).to_pylist():
         random = np.random.default_rng(pairing["seed"])
-        for _ in range(pairing["meetings"]):
-            goals = [random.poisson(mean, trials) for mean in pairing["means"]]
+        for goals, times in scorelines(random, pairing["means"], pairing["meetings"], trials):
             for rank, scored, conceded in zip(pairing["ranks"], goals, goals[::-1]):
                 if rank in row_of:
-                    records[:, row_of[rank]] += points[np.sign(scored - conceded) + 1], scored - conceded, scored
+                    gained = points[np.sign(scored - conceded) + 1], scored - conceded, scored
+                    records[:, row_of[rank]] += np.stack(gained) * times
 
     leaders = np.lexsort(-records[::-1], axis=0)[:places]
     place, trial = np.indices(leaders.shape).reshape(2, -1)
