@@ -1,4 +1,4 @@
-"""Knockout seeding worked out one tournament at a time, in plain Python."""
+"""Knockout seeding and honours worked out one tournament at a time, in plain Python."""
 
 import re
 from collections import defaultdict
@@ -7,6 +7,7 @@ from functools import cache
 from itertools import combinations
 
 EMPTY = "~"
+BEST_PLACE = {"FINAL": 1, "THIRD PLACE": 3, "MATCH FOR THIRD PLACE": 3}
 
 
 def replay_seeding(matches: list[dict], team_names: dict) -> Iterator[tuple]:
@@ -67,3 +68,36 @@ def _table(games: list[dict], team_names: dict) -> list[tuple]:
         name = team_names.get(team, team)
         table.append((-points, goals_against - goals_for, -goals_for, name is None, name or "", team))
     return sorted(table) if any(records.values()) else []
+
+
+def replay_honours(matches: list[dict], team_names: dict) -> Iterator[tuple]:
+    """The first four places of tournaments that only the log reports, by recursion from their last matches."""
+    seats = {(match_id, side): team for _, _, match_id, side, _, _, team in replay_seeding(matches, team_names)}
+    numbered, staged = defaultdict(list), defaultdict(list)
+    for match in matches:
+        numbered[match["tournament_id"], str(match["match_no"])].append(match)
+        stage = (match["stage"] or "").strip().upper().replace("_", " ")
+        staged[match["tournament_id"], BEST_PLACE.get(stage)].append(match)
+
+    def team(match: dict, side: str, path: tuple) -> str | None:
+        written = match[f"{side}_team_id"] or ""
+        if re.fullmatch(r"[WL]\d+", written):
+            feeders = numbered[match["tournament_id"], written[1:]]
+            is_clear = len(feeders) == 1 and feeders[0] not in path
+            return outcome(feeders[0], path)["WL".index(written[0])] if is_clear else None
+        is_slot = re.fullmatch(r"\d[A-Z](/[A-Z])*|[WL]\d+|", written.strip().upper())
+        return seats.get((match["match_id"], side)) if is_slot else written
+
+    def outcome(match: dict, path: tuple = ()) -> tuple:
+        sides = tuple(team(match, side, (*path, match)) for side in ("home", "away"))
+        if match["state"] == "played":
+            for home, away in ((match[f"home_{kind}"], match[f"away_{kind}"]) for kind in ("score", "penalties")):
+                if None not in (home, away) and home != away:
+                    return sides if home > away else sides[::-1]
+            if match["winner_team_id"] and match["winner_team_id"] in sides:
+                return sides if match["winner_team_id"] == sides[0] else sides[::-1]
+        return None, None
+
+    for (tournament, place), (match, *others) in staged.items():
+        if place and not others and all(placed := outcome(match)):
+            yield from ((tournament, *entry, match["match_id"]) for entry in enumerate(placed, place))

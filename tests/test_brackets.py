@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tests.seeding_replay import replay_seeding
+from tests.seeding_replay import replay_honours, replay_seeding
 from tests.support import START, document, documents, event_log, frame, in_order, log_row, match_row, run_sql, values_of
 from touchline import Batch, schemas
 from touchline.operators.analytics import brackets
@@ -15,6 +15,7 @@ from touchline.operators.core.matching import earliest_largest_matching
 from touchline.operators.feeds import schedule
 from touchline.operators.model.derived_events import bracket_events
 from touchline.queries import analytics
+from touchline.sources.tables import read_tables
 
 
 def _tournament(name, games, numbered=True):
@@ -155,6 +156,7 @@ def test_honours_come_from_the_only_final_and_third_place_match(spark):
         *_tournament("SLOTS", [*semis, final, third]),
         *_tournament("TWO_FINALS", [*semis, final, third, _tie("x", "y", status="CANCELLED", stage="FINAL")]),
         *_tournament("NO_SEMI", [semis[0], _tie("c", "d"), final, _tie("b", "c", (0, 0), stage="THIRD_PLACE")]),
+        *_tournament("CIRCLE", [semis[0], _tie("W3", "d", (1, 0)), _tie("W1", "W2", (1, 0), stage="FINAL")]),
         *_tournament("MISFILED", [("A", "a", "b", (0, 0), {"stage": "Final", "winner_team_id": "b"})]),
     ]
     matches = brackets.bracket_matches(event_log(spark, log), documents(spark))
@@ -203,3 +205,14 @@ def test_seeding_equals_a_plain_replay(spark, request, tables):
     names = {team["team_id"]: team["team_name"] for team in run_sql("dim_team", data_dir).to_pylist()}
     expected = replay_seeding(run_sql("bracket_matches", data_dir).to_pylist(), names)
     assert values_of(analytics.knockout_seeding(spark, data_dir)) == sorted(expected)
+
+
+def test_honours_equal_a_plain_replay(spark, medium_dir):
+    names = {team["team_id"]: team["team_name"] for team in run_sql("dim_team", medium_dir).to_pylist()}
+    listed = brackets.bracket_matches(*read_tables(spark, medium_dir, "knockout_log", "landed_documents"))
+    matches = listed.where("origin = 'log'").toArrow().to_pylist()
+    expected = sorted(replay_honours(matches, names))
+    tournaments = {match["tournament_id"] for match in matches if match["state"] == "played"}
+    found = values_of(analytics.tournament_honours(spark, medium_dir))
+    assert [row for row in found if row[0] in tournaments] == expected
+    assert {place for _, place, _, _ in expected} == {1, 2, 3, 4}

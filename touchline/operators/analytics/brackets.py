@@ -115,6 +115,8 @@ def honours(
 
     matches, best_place = materialize(matches), F.when(is_at(final_stages), 1).when(is_at(third_place_stages), 3)
     ties, _ = _worked_through(matches, teams, rules, best_place.isNotNull())
+    # Slots that run in a circle can lead a team round to meet itself. Its real opponent is then unknown.
+    ties = ties.withColumn("away", F.expr("nvl2(coalesce(home_slot, away_slot), nullif(away, home), away)"))
     told = [F.min_by(name, F.when(F.isnotnull(name), _origin_rank())).alias(name) for name in (*SIDES, "home_won")]
     deciders = ties.withColumn("place", best_place).dropna(subset="place").groupBy("tournament_id", "place")
     decided = deciders.agg(F.min("match_id").alias("match_id"), F.max("match_id").alias("last"), *told)
