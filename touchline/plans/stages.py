@@ -113,12 +113,20 @@ def build_audited_log(
 
 def build_canonical_model(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
     """Replay the log into teams, players, matches and match events."""
+    halves = _build_teams_and_matches, _build_players_and_events
+    run_together(outputs.spark, *[partial(half, outputs, rules) for half in halves])
+
+
+def _build_teams_and_matches(outputs: OutputFolder, rules: Rules) -> None:
+    log = outputs.read("event_log")
+    write_together(outputs, dim_team=lambda: dim_team(log, rules), fact_match=lambda: fact_match(log, rules))
+
+
+def _build_players_and_events(outputs: OutputFolder, rules: Rules) -> None:
     log = outputs.read("event_log")
     run_together(
         outputs.spark,
-        lambda: outputs.write("dim_team", dim_team(log, rules)),
         lambda: outputs.write("dim_player", dim_player(log, rules)),
-        lambda: outputs.write("fact_match", fact_match(log, rules)),
         lambda: write_match_events(log, outputs),
     )
 
@@ -191,9 +199,13 @@ def build_marts_and_reports(outputs: OutputFolder, rules: Rules = DEFAULT_RULES)
 
 
 def build_from_log(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
-    """Every stage that follows the log and the run log."""
-    build_canonical_model(outputs, rules)
-    build_tournament_state(outputs, rules)
+    """Every stage that follows the log and the run log. The standings do not wait for players and match events."""
+
+    def teams_to_standings() -> None:
+        _build_teams_and_matches(outputs, rules)
+        build_tournament_state(outputs, rules)
+
+    run_together(outputs.spark, teams_to_standings, partial(_build_players_and_events, outputs, rules))
     build_marts_and_reports(outputs, rules)
 
 

@@ -18,6 +18,8 @@ _SETTINGS = {
     # A build generates far more than the 100 classes that Spark keeps by default, and would compile many twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan again after every stage, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
