@@ -15,6 +15,8 @@ _FOR_LOOKUPS = {
     "parquet.page.row.count.limit": ROWS_PER_PAGE,
     "parquet.bloom.filter.adaptive.enabled": True,
 }
+# At Parquet's usual rate of false hits, every lookup would read one row group in a hundred of the whole table.
+_BLOOM_FILTER = {"parquet.bloom.filter.enabled": True, "parquet.bloom.filter.fpp": 0.0001}
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class TableLayout:
         # Unless this sort comes last, Spark sorts once more by the partitions alone, which loses the order.
         ordered = arranged.sortWithinPartitions(*self.partition_by, *self.order) if self.order else arranged
         writer = ordered.write.partitionBy(*self.partition_by)
-        bloom_filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.ids}
+        bloom_filters = {f"{option}#{name}": value for name in self.ids for option, value in _BLOOM_FILTER.items()}
         return writer.options(**_FOR_LOOKUPS, **bloom_filters) if self.ids or self.is_looked_up else writer
 
 
