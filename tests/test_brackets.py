@@ -15,6 +15,7 @@ from touchline.operators.core.matching import earliest_largest_matching
 from touchline.operators.feeds import schedule
 from touchline.operators.model.derived_events import bracket_events
 from touchline.queries import analytics
+from touchline.sources import scratch
 from touchline.sources.tables import read_tables
 
 
@@ -216,3 +217,20 @@ def test_honours_equal_a_plain_replay(spark, medium_dir):
     found = values_of(analytics.tournament_honours(spark, medium_dir))
     assert [row for row in found if row[0] in tournaments] == expected
     assert {place for _, place, _, _ in expected} == {1, 2, 3, 4}
+
+
+def _run_without_broadcasts(spark, monkeypatch, capsys, operator):
+    """Run an operator on a group and its final, and check the plan of its result and of every table that it stores."""
+    store = scratch._stored
+    monkeypatch.setattr(scratch, "_stored", lambda rows, *place: rows.explain() or store(rows, *place))
+    log = event_log(spark, _tournament("CUP", [*_group("A"), _tie("1A", "2A", (0, 1), stage="FINAL")]))
+    result = operator(brackets.bracket_matches(log, documents(spark)), frame(spark, schemas.DIM_TEAM, []))
+    result.explain()
+    plans = capsys.readouterr().out
+    assert ("Join" in plans, "Broadcast" in plans) == (True, False)
+    return result
+
+
+def test_slots_are_filled_without_gathering_any_table_in_one_process(spark, monkeypatch, capsys):
+    slots = _run_without_broadcasts(spark, monkeypatch, capsys, brackets.bracket_state)
+    assert _seated(slots, "CUP") == {"1A": "a1", "2A": "a2"}

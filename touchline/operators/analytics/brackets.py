@@ -18,7 +18,7 @@ from touchline.functions.text import as_code
 from touchline.operators.analytics import seeding
 from touchline.operators.analytics.seeding import EDITION, LOG, SIDES
 from touchline.operators.core.graphs import shortest_paths
-from touchline.operators.core.relational import first_per_key, join_on, union_all
+from touchline.operators.core.relational import first_per_key, join_on, shuffled, union_all
 from touchline.operators.feeds import schedule
 from touchline.operators.feeds.providers import latest_matches, provider_matches
 from touchline.operators.model.matches import fact_match
@@ -86,7 +86,7 @@ def bracket_state(matches: DataFrame, teams: DataFrame, rules: Rules = DEFAULT_R
     sides = ", ".join(f"'{side}', {side}_slot, {side}" for side in SIDES)
     slots = ties.selectExpr(*EDITION, "match_id", "match_no", "stage", f"stack(2, {sides}) AS (side, slot, team_id)")
     projections = claims.where("NOT pooled").selectExpr("origin", "match_id", "side", "team_id AS projected_team_id")
-    slots = slots.where("slot IS NOT NULL").join(projections, ["origin", "match_id", "side"], "left")
+    slots = slots.where("slot IS NOT NULL").join(shuffled(projections), ["origin", "match_id", "side"], "left")
     preference = F.isnull("team_id"), F.isnull(F.coalesce("team_id", "projected_team_id")), _origin_rank()
     return first_per_key(slots, ["match_id", "side"], *preference).selectExpr(
         *("tournament_id", "match_id", "match_no", "stage", "side", "slot", "team_id"),
@@ -133,7 +133,7 @@ def _worked_through(
     # An origin that lacks some of a tournament's groups cannot tell which thirds are the best.
     most_groups = places.groupBy("tournament_id").agg(F.max("lettered_groups").alias("most_groups"))
     is_sure = "decided AND (NOT pooled OR lettered_groups = most_groups)"
-    seats = join_on(claims, most_groups, ["tournament_id"]).where(is_sure)
+    seats = join_on(claims, shuffled(most_groups), ["tournament_id"]).where(is_sure)
     return _play_out(_ties(matches, seats, is_also_wanted), _knockout_results(matches)), claims
 
 
@@ -163,7 +163,8 @@ def _ties(matches: DataFrame, seats: DataFrame, is_also_wanted: Column | bool) -
     origins = matches.groupBy("tournament_id").agg(F.collect_set("origin").alias("origins"))
     by_side = "CASE WHEN home_score <> away_score THEN home_score > away_score"
     by_side += " WHEN home_penalties <> away_penalties THEN home_penalties > away_penalties END"
-    ties = join_on(join_on(knockouts, uses, ["tournament_id", "match_no"]), origins, ["tournament_id"]).select(
+    knockouts = join_on(knockouts, shuffled(uses), ["tournament_id", "match_no"])
+    ties = join_on(knockouts, shuffled(origins), ["tournament_id"]).select(
         *("tournament_id", F.explode("origins").alias("origin"), "match_id", "match_no", "stage"),
         F.expr("IF(count = 1 AND is_knockout, match_no, NULL) AS number"),
         F.expr(f"IF(state = 'played', {by_side}, NULL) AS home_won"),
@@ -178,7 +179,7 @@ def _ties(matches: DataFrame, seats: DataFrame, is_also_wanted: Column | bool) -
 
 def _seat(ties: DataFrame, side: str, entrants: DataFrame) -> DataFrame:
     """Fill an empty side with the ``team_id`` of the entrant that agrees with the tie in all its other columns."""
-    seated = join_on(ties, entrants, entrants.drop("team_id").columns)
+    seated = join_on(ties, shuffled(entrants), entrants.drop("team_id").columns)
     return seated.withColumn(side, F.coalesce(side, "team_id")).drop("team_id")
 
 
@@ -212,7 +213,7 @@ def _play_out(ties: DataFrame, results: DataFrame) -> DataFrame:
 def _with_outcomes(ties: DataFrame, results: DataFrame) -> DataFrame:
     """A tie is decided by its own score, shoot-out or winner, or else by a result between the teams seated in it."""
     pairing = F.when(F.expr("home <> away"), F.sort_array(F.array("home", "away")))
-    paired = join_on(ties.withColumn("pairing", pairing), results, [*EDITION, "pairing"])
+    paired = join_on(ties.withColumn("pairing", pairing), shuffled(results), [*EDITION, "pairing"])
     by_name = [
         F.expr(f"CASE WHEN {winner} IN (home, home_slot) THEN true WHEN {winner} IN (away, away_slot) THEN false END")
         for winner in ("written_winner", "pairing_winner")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators.core.matching import earliest_largest_matching
-from touchline.operators.core.relational import join_on
+from touchline.operators.core.relational import join_on, shuffled
 from touchline.operators.model.qualification import third_place_ranking
 from touchline.operators.model.standings import GROUP_KEY, STANDING_KEY, group_sides, group_standings
 from touchline.sources.scratch import materialize
@@ -48,10 +48,10 @@ def group_places(matches: DataFrame, teams: DataFrame, rules: Rules = DEFAULT_RU
     editions = groups.groupBy("tournament_id").agg(
         F.every("decided").alias("all_decided"), F.count_if(F.length("group_label") == 1).alias("lettered_groups")
     )
-    standings = materialize(group_standings(as_tournaments, teams, rules))
+    standings = materialize(group_standings(as_tournaments, shuffled(teams), rules))
     thirds = third_place_ranking(standings, rules).select(*STANDING_KEY, "advances")
-    places = standings.join(thirds, list(STANDING_KEY), "left")
-    places = join_on(join_on(places, groups, GROUP_KEY), editions, ["tournament_id"])
+    places = standings.join(shuffled(thirds), list(STANDING_KEY), "left")
+    places = join_on(join_on(places, shuffled(groups), GROUP_KEY), shuffled(editions), ["tournament_id"])
     return places.selectExpr(
         *("tournament_id.*", "group_label", "team_id", "rank_in_group", "decided", "lettered_groups"),
         "(advances AND all_decided) IS TRUE AS advances",
@@ -71,9 +71,9 @@ def slot_claims(matches: DataFrame, places: DataFrame, rules: Rules = DEFAULT_RU
     pooled = slots.where(F.col("slot").rlike(rf"^{rules.qualifying_places + 1}[A-Z](/[A-Z])++\z"))
     lettered = places.where(F.col("group_label").rlike(r"^[A-Z]\z"))
     lettered = lettered.withColumn("slot", F.concat("rank_in_group", "group_label"))
-    named = join_on(single, lettered, ["tournament_id", "slot"], "inner")
+    named = join_on(single, shuffled(lettered), ["tournament_id", "slot"], "inner")
     offered = single.select("tournament_id", "slot").distinct()
-    waiting = join_on(lettered.where("advances"), offered, offered.columns, "left_anti")
+    waiting = join_on(lettered.where("advances"), shuffled(offered), offered.columns, "left_anti")
     shared = _share_out(pooled, waiting.drop("slot"))
     return named.select(*_SEAT, "decided", "lettered_groups", F.lit(False).alias("pooled")).union(
         shared.select(*_SEAT, "decided", "lettered_groups", F.lit(True))
@@ -92,7 +92,8 @@ def _share_out(pooled: DataFrame, thirds: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("tournament_id", "letter").orderBy("turn"))
     reachable = offers.withColumn("place", place).where(F.col("place") <= _LETTERS)
     turns = reachable.groupBy("tournament_id").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    fields = thirds.groupBy(*EDITION).agg(F.collect_list("group_label").alias("letters")).join(turns, "tournament_id")
+    fields = thirds.groupBy(*EDITION).agg(F.collect_list("group_label").alias("letters"))
+    fields = fields.join(shuffled(turns), "tournament_id")
 
     @F.arrow_udf("array<string>")
     def seated(slots: pa.Array, letters: pa.Array) -> pa.Array:
@@ -102,4 +103,4 @@ def _share_out(pooled: DataFrame, thirds: DataFrame) -> DataFrame:
 
     seatings = fields.withColumn("group_label", seated("turns.slot", "letters"))
     seats = seatings.select(*EDITION, F.inline(F.arrays_zip("turns", "group_label")))
-    return seats.select(*EDITION, "group_label", "turns.*").join(thirds, [*EDITION, "group_label"])
+    return seats.select(*EDITION, "group_label", "turns.*").join(shuffled(thirds), [*EDITION, "group_label"])

@@ -39,6 +39,15 @@ def join_on(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the input, so that neither side of its next join is broadcast.
+
+    Spark judges a stored table by its compressed size. One of repetitive ids passes for small long after its rows
+    have become many times larger, and every broadcast gathers them in the application's own process.
+    """
+    return table.hint("merge")
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal out rows that are about to be multiplied. Adaptive execution would size the tasks by their small input."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)

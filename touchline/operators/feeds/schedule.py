@@ -8,7 +8,7 @@ from touchline.functions.football import is_host
 from touchline.functions.json_values import is_object, text_at, to_payload
 from touchline.functions.text import empty_to_null
 from touchline.functions.times import first_year
-from touchline.operators.core.relational import join_on
+from touchline.operators.core.relational import join_on, shuffled
 from touchline.operators.feeds.documents import ITEM_KEY, list_items
 from touchline.operators.feeds.envelope import envelope, event_id
 from touchline.sources.scratch import checkpoint
@@ -82,7 +82,7 @@ def latest_match_events(documents: DataFrame) -> DataFrame:
     """The schedule events of each dataset's last document that lists any match, as if logged when it was fetched."""
     listed = checkpoint(matches(documents, "fetched_at").withColumnRenamed("fetched_at", "ingestion_timestamp"))
     last = listed.groupBy("tournament_id").agg(F.max("doc_id").alias("doc_id"))
-    latest = join_on(listed, last.select("doc_id"), ["doc_id"], "left_semi")
+    latest = join_on(listed, shuffled(last.select("doc_id")), ["doc_id"], "left_semi")
     return _wrap(latest, "MATCH_SCHEDULED", "MATCH", "match_id", "ingestion_timestamp")
 
 
