@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import json
+import tracemalloc
 from functools import partial
 from random import Random
 
@@ -135,3 +136,13 @@ def test_an_array_that_was_cut_off_fails_even_if_only_its_last_range_can_tell(sp
     (tmp_path / "bad.json").write_text(json.dumps([{"goals": n} for n in range(100)])[:-1])
     with pytest.raises(PySparkException, match=r"Expected a JSON array of records in .*bad\.json"):
         files.read_json_arrays(spark, str(tmp_path), RECORD, range_bytes=300).collect()
+
+
+def test_a_long_array_of_short_records_is_split_in_little_memory():
+    stream = pa.BufferReader(b"[" + b",".join([b'{"name":"x","goals":1}'] * 400_000) + b"]")
+    tracemalloc.start()
+    n_records = sum(map(len, array_elements(stream)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_records == 400_000
+    assert peak < 30_000_000

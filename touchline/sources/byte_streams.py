@@ -22,7 +22,8 @@ from pyspark import cloudpickle
 # Tasks carry this code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHUNK_BYTES = 4 << 20
+# Scanning a chunk takes many times its size, for the places of its marks.
+_CHUNK_BYTES = 1 << 20
 _PEEK_BYTES = 16 << 10
 _DEPTH_CHANGE = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)])
 _JSON_MARKS = bytes(byte in b'[]{},"' for byte in range(256))

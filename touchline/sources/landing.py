@@ -27,7 +27,8 @@ _ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes long, modified_ns lo
 _SPREAD_LEVELS = 3
 
 _ENTRIES_IN_MEMORY = 10_000
-_BATCH_BYTES = 16 << 20
+# A task holds a batch several times over: as Python texts, as an Arrow array, and on its way to Spark.
+_BATCH_BYTES = 1 << 20
 # Opening a file is reckoned to take as long as reading this many bytes.
 _OPENING_COST = 16 << 10
 
