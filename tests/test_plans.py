@@ -60,6 +60,10 @@ def test_a_hot_key_is_reduced_before_the_first_shuffle(spark, tiny_dir, plan_of,
     assert "row_number(), 1, Partial" in before_shuffle
 
 
+def test_the_columns_of_a_match_are_merged_in_the_pass_that_ranks_its_reports(spark, tiny_dir, plan_of):
+    assert "Aggregate" not in plan_of(NAMED_QUERIES["fact_match"](spark, tiny_dir))
+
+
 def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan_of):
     rows = spark.range(60_000).select(F.expr("if(id % 3 = 0, 0, id)").alias("key"), F.md5(F.hex("id")).alias("text"))
     table = first_per_key(spark.range(60_000).selectExpr("id + 0 AS key", "id AS version"), ["key"], "version")

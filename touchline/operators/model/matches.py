@@ -60,16 +60,18 @@ def merge_reports(reports: DataFrame) -> DataFrame:
     or a step, so there are no more of them than columns and steps. Merging the evidence with later reports gives the
     same row as merging all reports.
     """
-    better = Window.partitionBy("match_id").orderBy("precedence").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("match_id").orderBy("precedence")
+    better, whole = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
     ranked = ranked_reports(reports).withColumn("known", F.coalesce(F.bit_or("shape").over(better), F.lit(0)))
-    columns = _merged_columns(reports)
-    merged = ranked.groupBy("match_id").agg(
-        *[F.expr(f"min_by({name}, place) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in columns],
-        F.max("step").alias("step"),
-        F.collect_list(F.when(F.expr("shape & ~known <> 0"), F.struct(*reports.columns))).alias("evidence"),
+    telling = F.when(F.expr("shape & ~known <> 0"), F.struct(*reports.columns))
+    merged = ranked.select(
+        *("match_id", "place"),
+        *[F.first(name, ignorenulls=True).over(whole).alias(name) for name in _merged_columns(reports)],
+        F.max("step").over(whole).alias("step"),
+        F.collect_list(telling).over(whole).alias("evidence"),
     )
     status = F.expr("CASE step WHEN 2 THEN 'FINISHED' WHEN 1 THEN 'LIVE' ELSE status END")
-    return merged.withColumn("status", status).drop("step")
+    return merged.where("place = 1").withColumn("status", status).drop("place", "step")
 
 
 def fact_match(log: DataFrame, rules: Rules = DEFAULT_RULES, fields: StructType = FACT_MATCH) -> DataFrame:
