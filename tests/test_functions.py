@@ -134,3 +134,12 @@ def test_values_of_the_wrong_shape_read_as_null(spark):
     items = frame(spark, "body string", zip(cases)).select(F.parse_json("body").alias("item"))
     read = items.select(json_values.text_at("item", "$"), json_values.integer_at("item", "$"))
     assert in_order(read) == list(cases.values())
+
+
+def test_plain_labels_are_compared_without_patterns_and_others_as_before(spark, capsys):
+    expected = {"CUP-1": "CUP-1", "CUP\u3000": "CUP", "\x85A": "A", "A b\t": "A b", "é": "é", "9.0": "9", ".0": "0"}
+    compared = frame(spark, "label string", zip(expected)).repartition(1).checkpoint().select(text.comparable("label"))
+    assert sorted(in_order(compared)) == sorted(expected.values())
+    compared.explain()
+    plan = capsys.readouterr().out
+    assert 0 <= plan.find("THEN label#") < plan.find("RLIKE")

@@ -75,4 +75,7 @@ def comparable(text: ColumnOrName) -> Column:
     stripped = strip(text)
     is_zero = stripped.rlike(r"^[+-]?(0+(\.0*)?|\.0+)\z")
     integer = F.regexp_replace(stripped, r"^(?:\+|(-))?0*([1-9]\d*)(?:\.0*)?\z", "$1$2")
-    return F.when(is_zero, "0").otherwise(empty_to_null(integer))
+    # Most ids and labels can be told by their two ends to be neither padded nor a number, which is much quicker.
+    written = (F.col(text) if isinstance(text, str) else text).cast("string")
+    is_plain = written.between(":", "~") & F.substring(written, -1, 1).between("!", "~")
+    return F.when(is_plain, written).when(is_zero, "0").otherwise(empty_to_null(integer))

@@ -57,13 +57,14 @@ def read_csv_by_header(
     def read(_: str, open_file: Callable[[], pa.NativeFile], part: ByteRange) -> Iterator[pa.RecordBatch]:
         return (batch for table in csv_rows(open_file, names, part) for batch in table.to_batches())
 
-    def written(field: StructField) -> Column:
+    def typed(field: StructField) -> Column:
         text = F.make_valid_utf8(F.col(field.name).cast("string"))
         # Spreadsheets and pandas write 2 as 2.0 once a column has a gap.
-        return comparable(text) if field.dataType in (INT, LONG) else text
+        spellings = [text, comparable(text)] if field.dataType in (INT, LONG) else [text]
+        return F.coalesce(*[spelling.try_cast(field.dataType) for spelling in spellings]).alias(field.name)
 
     values = read_ranges(spark, path, CSV, read, ", ".join(f"`{name}` binary" for name in names), range_bytes)
-    return values.select(*[written(field).try_cast(field.dataType).alias(field.name) for field in schema])
+    return values.select(*map(typed, schema))
 
 
 def data_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -92,7 +93,9 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType, range_b
     checked = F.when(F.col("is_json"), F.col("text")).when(is_no_object, "{}").otherwise(complaint)
     options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "_unfit"}
     typed = F.from_json(checked, struct_of(schema, _unfit=TEXT), options)
-    has_more = F.col("_unfit").isNotNull() | (F.size(F.array_except(F.map_keys("json"), F.lit(schema.names))) > 0)
+    keys, declared = F.map_keys("json"), F.lit(schema.names)
+    # Comparing the two lists settles the usual record without building a set for it.
+    has_more = F.col("_unfit").isNotNull() | ((keys != declared) & (F.size(F.array_except(keys, declared)) > 0))
     rows = records.select("json", F.col("text").alias("_text"), F.inline(F.array(typed)))
     return rows.select(*schema.names, F.when(has_more, F.col("_text")).alias(WHOLE_RECORD))
 
