@@ -9,7 +9,7 @@ from touchline.operators.feeds.live_feed import in_match_events
 from touchline.operators.model.matches import fact_match
 from touchline.operators.model.standings import STANDING_KEY
 from touchline.plans import maintenance
-from touchline.plans.incremental import IncrementalModel
+from touchline.plans.incremental import IncrementalBuild, IncrementalModel
 from touchline.queries import model
 from touchline.sources.keyed_table import KeyedTable
 
@@ -31,6 +31,15 @@ def test_a_late_better_source_overrides_and_a_worse_one_only_fills(spark, output
     assert_same_rows(stored.drop("evidence", "last_increment"), fact_match(event_log(spark, rows)))
 
 
+def test_new_matches_are_not_looked_up_again_or_copied_whole_for_the_standings(spark, outputs, monkeypatch):
+    build = IncrementalBuild(outputs)
+    monkeypatch.setattr(build.matches, "lookup", None)
+    build.apply(event_log(spark, [team_row("A", "Alder"), match_row("M-1", "A", "B", (2, 1), stadium="Park")]), 0)
+    assert values_of(build.read("mart_match_center"), "home_team_name", "stadium") == [("Alder", "Park")]
+    assert values_of(build.read("mart_team_performance"), "team_name", "points") == [("Alder", 3), ("B", 0)]
+    assert "stadium" not in KeyedTable(spark, outputs.path("matches_by_group"), ["match_id"]).read().columns
+
+
 def test_merging_a_batch_into_the_log_again_changes_no_event(spark, outputs):
     log = maintenance.current_log(outputs)
     log.replace(event_log(spark, [log_row("RED_CARD", "E1"), log_row("RED_CARD", "E2")]))

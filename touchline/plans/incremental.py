@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Batch, Rules
 from touchline.errors import OutputNotReady
-from touchline.operators.core.relational import union_all
+from touchline.operators.core.relational import join_on, union_all
 from touchline.operators.model.derived_events import standing_events
 from touchline.operators.model.marts import match_center, team_performance
 from touchline.operators.model.matches import match_reports, match_sides, merge_reports
@@ -36,6 +36,8 @@ from touchline.sources.scratch import cached, checkpoint
 
 # A team in one tournament.
 _ENTRY_KEY = (*TOURNAMENT_KEY, "team_id")
+# All that the standings read of a match.
+_RANKED_BY = (*GROUP_KEY, "match_id", "home_team_id", "away_team_id", "status", "home_score", "away_score")
 
 
 class IncrementalModel:
@@ -92,7 +94,7 @@ class IncrementalModel:
         memberships = group_sides(entered).select(*STANDING_KEY).distinct()
         run_together(
             self._spark,
-            lambda: self._by_group.upsert(entered, clear=left, version=increment),
+            lambda: self._by_group.upsert(entered.select(*_RANKED_BY), clear=left, version=increment),
             # A team that has left a group stays listed there, which only ranks that group once more than needed.
             lambda: self._groups_of_team.upsert(memberships, version=increment),
         )
@@ -103,7 +105,7 @@ class IncrementalModel:
         self.standings.refresh(groups, self._by_group, self._rank, increment)
 
     def _rank(self, matches: DataFrame) -> DataFrame:
-        return group_standings(matches, self.teams.lookup(group_sides(matches)), self._rules)
+        return group_standings(matches, self.teams.around(group_sides(matches)), self._rules)
 
 
 class IncrementalBuild(IncrementalModel):
@@ -170,9 +172,18 @@ class IncrementalBuild(IncrementalModel):
         """Fill in the names of the new matches, and of the older ones that take a name from a renamed team."""
         unnamed = match_sides(new_matches).where("IF(is_home, home_team_name, away_team_name) IS NULL")
         self._unnamed_sides.upsert(unnamed.select("team_id", "match_id").dropna(subset="team_id"), version=increment)
-        stale = new_matches.select("match_id").union(self._unnamed_sides.lookup(renamed).select("match_id"))
-        with cached(stale), cached(self.matches.lookup(stale).select(*FACT_MATCH.names)) as matches:
-            self._center.upsert(match_center(matches, self.teams.lookup(match_sides(matches))), version=increment)
+
+        def write(*parts: DataFrame) -> None:
+            matches = union_all(part.select(*FACT_MATCH.names) for part in parts)
+            self._center.upsert(match_center(matches, self.teams.around(match_sides(matches))), version=increment)
+
+        if self._center.version() < 0:
+            write(new_matches)
+            return
+        listed = self._unnamed_sides.lookup(renamed).select("match_id")
+        stale = join_on(listed, new_matches.select("match_id"), ["match_id"], "left_anti", nulls_match=True)
+        with cached(stale), cached(self.matches.lookup(stale).select(*FACT_MATCH.names)) as older:
+            write(new_matches, older)
 
 
 def update_standings(stored: KeyedTable, standings: DataFrame, outputs: OutputFolder, batch: Batch) -> DataFrame:

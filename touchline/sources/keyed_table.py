@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,11 @@ class KeyedTable:
         folders = self._live_folders()
         return self._matching(folders, wanted, self._lookup_keys, self._in_buckets_of(wanted, folders))
 
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """All rows of ``lookup`` and perhaps others. That saves a join where the caller joins on the keys anyway."""
+        folders = self._live_folders()
+        return self._assemble(folders, self._in_buckets_of(wanted, folders))
+
     def superseded_folders(self) -> list[str]:
         """The folders that were folded before the last folding, which no reader or replay needs. They may expire."""
         latest = self._live_folders()
@@ -116,7 +122,7 @@ class KeyedTable:
         ``reopen`` brings stored rows into the shape of arrivals, where the two differ.
         """
         earlier = self._live_folders(before=version)
-        with cached(arrivals):
+        with cached(arrivals) if earlier else nullcontext():
             touched = self._in_buckets_of(arrivals, earlier) if earlier else None
             known = [reopen(self._matching(earlier, arrivals, self._keys, touched))] if earlier else []
             self.upsert(combine(union_all([*known, arrivals])), version=version)
