@@ -25,15 +25,20 @@ def _counts(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def _grams(text, order):
-    symbols = ["start"] * (order - 1) + list((text or "").encode()) + ["end"]
+def _whole_words(data):
+    return re.findall(rb"[a-zA-Z0-9\x80-\xff]+|[^a-zA-Z0-9\x80-\xff\s]+", data)
+
+
+def _grams(text, order, read):
+    symbols = ["start"] * (order - 1) + read((text or "").encode()) + ["end"]
     return [tuple(symbols[at : at + order]) for at in range(len(symbols) - order + 1)]
 
 
-def _direct_model(training_texts, order):
+def _direct_model(training_texts, order, by_words=False):
     """The log perplexity per word under interpolated modified Kneser-Ney, as a plain recursion over the orders."""
+    read, n_symbols = (_whole_words, 2**24) if by_words else (list, 256)
     following, discounts = defaultdict(dict), {}
-    counts = Counter(gram for text in training_texts for gram in _grams(text, order))
+    counts = Counter(gram for text in training_texts for gram in _grams(text, order, read))
     for length in range(order, 0, -1):
         n = Counter(counts.values())
         for k in (1, 2, 3):
@@ -44,7 +49,7 @@ def _direct_model(training_texts, order):
         counts = Counter(gram[1:] for gram in counts)
 
     def probability(gram):
-        lower = probability(gram[1:]) if len(gram) > 1 else 1 / 256
+        lower = probability(gram[1:]) if len(gram) > 1 else 1 / n_symbols
         if gram[:-1] not in following:
             return lower
         count, discount = following[gram[:-1]].get(gram[-1], (0, 0))
@@ -52,7 +57,9 @@ def _direct_model(training_texts, order):
         return (count - discount + freed * lower) / total
 
     def log_perplexity(text):
-        bits = sum(-math.log2(probability(gram)) for gram in _grams(text, order))
+        bits = sum(-math.log2(probability(gram)) for gram in _grams(text, order, read))
+        if by_words:
+            return bits / len(_grams(text, order, read))
         return bits / (len(re.findall(b"[a-zA-Z0-9\x80-\xff]+", text.encode())) + 1)
 
     return log_perplexity
@@ -162,5 +169,19 @@ def test_long_words_are_known_by_their_shape_unless_all_are_wanted_whole():
     assert (kinds(3), kinds(None)) == ([0, 1, 2, 2, 3, 4, 5, 4, 6], [0, 1, 2, 3, 4, 5, 6, 5, 7])
 
 
+@pytest.mark.parametrize("has_trusted", [False, True])
+def test_word_perplexity_equals_a_direct_model_of_whole_words(spark, has_trusted):
+    random = Random(7)
+    texts = [prose(random, 80) for _ in range(20)] + ["she walked home"] * 3 + ["she talked home", "é, é", "", None]
+    training = texts[5:23] if has_trusted else texts
+    docs = corpus(spark, [*enumerate(texts), (len(texts), "she talked home", "bb")])
+    rules = QualityRules(order=2, cell_bytes=2000)
+    verdicts = assess_quality(docs, rules, corpus(spark, enumerate(training)) if has_trusted else None)
+    *found, foreign = in_order(verdicts.orderBy("doc_id"), "word_log_perplexity")
+    assert found == pytest.approx(list(map(_direct_model(training, 2, by_words=True), texts)))
+    assert found[22] < found[23]
+    assert (foreign is None) == has_trusted
+
+
 def test_an_empty_corpus_has_no_verdicts(spark):
     assert assess_quality(corpus(spark, [])).isEmpty()

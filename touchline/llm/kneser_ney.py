@@ -29,7 +29,7 @@ from touchline.sources.scratch import Workspace
 
 SCORES = "n_predicted long, gains double, missed array<struct<hash: long, times: int>>"
 _EMPTY_GRAM = 1
-_GRAM_BITS = 48
+GRAM_BITS = 48
 _SPARK_SEED = 42
 # The five primes of the XXH64 hash.
 _PRIMES = np.array(
@@ -60,13 +60,13 @@ class FrequentGrams(NamedTuple):
 
     def score(self, languages: pa.Array, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Each text's ``SCORES``: its symbols with the end, the gains found here, and the n-grams to seek elsewhere."""
-        language_keys, tagged, offsets = _tagged_grams(languages, batch, self.alphabet, self.order)
+        language_keys, tagged, offsets = tagged_grams(languages, batch, self.alphabet, self.order)
         tagged, index = factorize(tagged)
         totals, pending = np.zeros(len(tagged)), np.arange(len(tagged))
         missed, n_missed = np.empty((len(tagged), self.order), np.int64), np.zeros(len(tagged), np.int8)
         for step, length in enumerate(range(self.order, 0, -1)):
             suffixes = _last_bits(tagged[pending], self.alphabet.bits * length)
-            hashes = _xxhash64(suffixes, language_keys[tagged[pending] >> _GRAM_BITS])
+            hashes = _xxhash64(suffixes, language_keys[tagged[pending] >> GRAM_BITS])
             place = np.searchsorted(self.hashes, hashes)
             found = place < len(self.hashes)
             found[found] = self.hashes[place[found]] == hashes[found]
@@ -118,8 +118,8 @@ def fit_ngram_model(
     ``in_memory`` bounds the n-grams that every task holds, at 16 bytes each. It has no effect on any result.
     """
     bits = alphabet.bits
-    if not 2 <= order <= _GRAM_BITS // bits:
-        raise ConfigurationError(f"The order must be from 2 to {_GRAM_BITS // bits}")
+    if not 2 <= order <= GRAM_BITS // bits:
+        raise ConfigurationError(f"The order must be from 2 to {GRAM_BITS // bits}")
     counts = _adjusted_counts(work.store(_count_grams(docs, alphabet, order)), bits, order, work)
     shares, contexts = _discounted(counts, bits, work)
     grams = _interpolated(shares, bits, order, work)
@@ -147,10 +147,10 @@ def _count_grams(docs: DataFrame, alphabet: Alphabet, order: int) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> tuple:
         keys = factorize(batch["language"].to_numpy())[0]
-        counted = pa.array(_tagged_grams(batch["language"], batch["text"], alphabet, order)[1]).value_counts()
+        counted = pa.array(tagged_grams(batch["language"], batch["text"], alphabet, order)[1]).value_counts()
         tagged = counted.field("values").to_numpy()
         grams = _last_bits(tagged, alphabet.bits * order).view(np.int64)
-        return keys[tagged >> _GRAM_BITS], grams, counted.field("counts")
+        return keys[tagged >> GRAM_BITS], grams, counted.field("counts")
 
     counted = map_batches(docs.select(language(), text()), count, "language long, gram long, frequency long")
     return counted.groupBy("language", "gram").agg(F.sum("frequency").alias("frequency"))
@@ -175,18 +175,21 @@ def _adjusted_counts(longest: DataFrame, bits: int, order: int, work: Workspace)
     return work.store(shorter).unionByName(longest.withColumns({"length": F.lit(order), "count": F.col("frequency")}))
 
 
-def _discounted(counts: DataFrame, bits: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Each n-gram with its discounted ``share`` of its context, and each context with the ``backoff`` left over.
+def discounts_by_count(prefix: str) -> Column:
+    """The discounts of counts 1, 2 and more. The columns ``<prefix>1`` to ``4`` tell how many n-grams have that count.
 
     Discounts follow Chen and Goodman (1998). Where there are too few n-grams to estimate one, half the count is used.
     """
+    n = {times: F.col(f"{prefix}{times}") for times in range(1, 5)}
+    estimates = {k: k - (k + 1) * F.try_divide(n[1], n[1] + 2 * n[2]) * F.try_divide(n[k + 1], n[k]) for k in (1, 2, 3)}
+    return F.array(*[F.when((value > 0) & (value < k), value).otherwise(k / 2) for k, value in estimates.items()])
+
+
+def _discounted(counts: DataFrame, bits: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each n-gram with its discounted ``share`` of its context, and each context with the ``backoff`` left over."""
     seen = [F.count_if(F.col("count") == times).alias(f"n{times}") for times in range(1, 5)]
-    estimates = {
-        k: F.expr(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})") for k in (1, 2, 3)
-    }
-    usable = [F.when((value > 0) & (value < k), value).otherwise(k / 2) for k, value in estimates.items()]
     discounts = counts.groupBy("language", "length").agg(*seen)
-    discounts = discounts.select("language", "length", F.array(*usable).alias("by_count"))
+    discounts = discounts.select("language", "length", discounts_by_count("n").alias("by_count"))
     grams = counts.join(work.store(discounts), ["language", "length"]).withColumns(
         {"discount": F.expr("by_count[int(least(count, 3)) - 1]"), "context": F.shiftright("gram", bits)}
     )
@@ -223,7 +226,7 @@ def _interpolated(shares: DataFrame, bits: int, order: int, work: Workspace) ->
     return union_all(levels)
 
 
-def _tagged_grams(languages: pa.Array, batch: pa.Array, alphabet: Alphabet, order: int) -> tuple[np.ndarray, ...]:
+def tagged_grams(languages: pa.Array, batch: pa.Array, alphabet: Alphabet, order: int) -> tuple[np.ndarray, ...]:
     """The hash seeds of the batch's languages, the n-gram ending at each symbol, and the offsets of each text's.
 
     Above its symbols, each n-gram carries the index of its language.
@@ -234,7 +237,7 @@ def _tagged_grams(languages: pa.Array, batch: pa.Array, alphabet: Alphabet, orde
     between = np.array([start - 1] + [start] * (order - 1), symbols.dtype)
     framed = np.insert(symbols, np.repeat(offsets, order), np.tile(between, len(offsets)))[1:]
     lengths = np.diff(offsets) + 1
-    grams = np.repeat(language_index.astype(np.uint64) << _GRAM_BITS - alphabet.bits * order, lengths + order - 1)
+    grams = np.repeat(language_index.astype(np.uint64) << GRAM_BITS - alphabet.bits * order, lengths + order - 1)
     for place in range(order):
         grams <<= alphabet.bits
         grams |= framed[place : place + len(grams)]

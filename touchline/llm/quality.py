@@ -3,7 +3,7 @@
 One model reads bytes, but its perplexity is taken per word, so a text pays for whatever it has besides words.
 Gibberish, menus and symbol runs therefore lie above the band of prose, even if the corpus is full of them, and
 monotonous filler lies below it. The other model reads pairs of words, and tells prose from the same words in a random
-order. Each model reads the texts twice, to count and to score, and they are never shuffled.
+order. Both models read the texts where they lie, to count and to score, so no text is ever shuffled.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import ODD_MULTIPLIER, factorize, owners, ranges, row_sums, utf8
 from touchline.llm.corpus import doc_id, map_batches, text, wrapped
 from touchline.llm.kneser_ney import BYTES, SCORES, Alphabet, FrequentGrams, NgramModel, fit_ngram_model, language
+from touchline.llm.word_pairs import WORD_BITS, pair_bits
 from touchline.llm.words import find_runs, hash_spans, is_alphanumeric, is_visible, shingles
 from touchline.operators.core.relational import join_on
 from touchline.sources.scratch import Workspace, materialize, workspace
@@ -29,7 +30,6 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WIDTH = 3
 _BANDED = ("log_perplexity", "band_low", "band_high")
-_WORD_BITS = 24
 # A long word starts with a capital from A to Z, with a digit, or with anything else.
 _KIND_OF_INITIAL = np.uint8([1 + bytes([byte]).isupper() + 2 * bytes([byte]).isdigit() for byte in range(256)])
 
@@ -42,16 +42,17 @@ class QualityRules:
     ``min_spread`` bits at least, so that a language with few texts does not reject normal ones. ``word_bands`` and
     ``min_word_spread`` are the same for the word model.
 
-    That model tells apart all words of up to ``whole_word_bytes``, which carry the grammar. It knows a longer one by
-    the kind of its first character and by its last two bytes. With None it knows every word whole, at several times
-    the cost, and should then be given ``trusted`` documents, as most of a text's pairs would be its own.
+    That model reads every word whole. To judge grammar alone, set ``whole_word_bytes``: a longer word is then known
+    only by the kind of its first character and by its last two bytes. ``grams_in_memory`` and ``cell_bytes`` bound what
+    a task holds of the byte model and of the word model, and have no effect on any result.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 4
-    whole_word_bytes: int | None = 3
+    whole_word_bytes: int | None = None
     grams_in_memory: int = 1_000_000
+    cell_bytes: int = 16 << 20
     spreads: float = 3.0
     min_spread: float = 1.0
     min_word_spread: float = 0.75
@@ -78,16 +79,16 @@ def assess_quality(
     an empty table gives no rows.
     """
     corpus, word_columns = docs if trusted is None else trusted, [f"word_{name}" for name in _BANDED]
-    words = Alphabet(_WORD_BITS, partial(word_symbols, whole_bytes=rules.whole_word_bytes))
+    words = Alphabet(WORD_BITS, partial(word_symbols, whole_bytes=rules.whole_word_bytes))
     with workspace(docs.sparkSession) as work:
         byte_model = fit_ngram_model(corpus, work, BYTES, rules.order, rules.grams_in_memory)
-        scored = _scored(_measure(docs, byte_model.frequent, with_counts=True), byte_model, "n_terms + 1", work)
+        scored = _scored_by_bytes(docs, byte_model, work)
         by_bytes = _with_bands(scored, rules.spreads, rules.min_spread, rules.bands)
 
-        word_model = fit_ngram_model(corpus, work, words, 2, rules.grams_in_memory)
-        scored = _scored(_measure(docs, word_model.frequent, with_counts=False), word_model, "n_predicted", work)
+        bits = pair_bits(docs, _content_hash(), words, work, rules.cell_bytes, trusted)
+        scored = work.store(_scored_by_words(scored, bits))
         by_words = _with_bands(scored, rules.spreads, rules.min_word_spread, rules.word_bands)
-        by_words = by_words.groupBy("content_hash").agg(*map(F.max, _BANDED)).toDF("content_hash", *word_columns)
+        by_words = by_words.select("content_hash", *_BANDED).toDF("content_hash", *word_columns)
 
         n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
         base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
@@ -118,30 +119,42 @@ def word_symbols(batch: pa.Array, whole_bytes: int | None) -> tuple[np.ndarray,
     is_long = ends - starts > (len(data) if whole_bytes is None else max(whole_bytes, 1))
     known_from = np.where(is_long, ends - 2, starts)
     hashes = hash_spans(data, known_from, ends - known_from) + is_long * _KIND_OF_INITIAL[data[starts]]
-    return (hashes % (2**_WORD_BITS - 2)).astype(np.uint32), np.searchsorted(starts, offsets)
+    return (hashes % (2**WORD_BITS - 2)).astype(np.uint32), np.searchsorted(starts, offsets)
 
 
 def _content_hash() -> Column:
     return F.xxhash64(language(), text()).alias("content_hash")
 
 
-def _measure(docs: DataFrame, frequent: FrequentGrams, with_counts: bool) -> DataFrame:
-    """All that needs the text itself, in one pass: the input of ``NgramModel.with_bits``, and if wanted the counts."""
+def _measure(docs: DataFrame, frequent: FrequentGrams) -> DataFrame:
+    """All that needs the text itself, in one pass: the input of ``NgramModel.with_bits``, and the counts."""
 
     def measure(batch: pa.RecordBatch) -> tuple:
-        counts = (*_count(batch["text"]), _count_terms(batch["text"])) if with_counts else ()
+        counts = *_count(batch["text"]), _count_terms(batch["text"])
         return *batch.drop_columns("text").columns, *frequent.score(batch["language"], batch["text"]), *counts
 
     rows = docs.select(doc_id(), _content_hash(), F.col("lang").cast("string"), language(), text())
-    counted = "".join(f", {name} long" for name in (*COUNTS, "n_terms")) if with_counts else ""
+    counted = "".join(f", {name} long" for name in (*COUNTS, "n_terms"))
     schema = f"doc_id long, content_hash long, lang string, language long, {SCORES}{counted}"
     return map_batches(rows, measure, schema, size=1 << 20).withColumn("row_no", F.monotonically_increasing_id())
 
 
-def _scored(measured: DataFrame, model: NgramModel, n_words: str, work: Workspace) -> DataFrame:
+def _scored_by_bytes(docs: DataFrame, model: NgramModel, work: Workspace) -> DataFrame:
+    measured = work.store(_measure(docs, model.frequent))
+    return work.replace(measured, model.with_bits(measured).select("*", _log_perplexity("n_terms + 1")))
+
+
+def _scored_by_words(rows: DataFrame, bits: DataFrame) -> DataFrame:
+    """One row for each different text. Its copies were added up in ``bits``."""
+    copies = rows.groupBy("content_hash", "lang").count()
+    scored = copies.join(bits.withColumnRenamed("key", "content_hash"), "content_hash", "left")
+    n_predicted = F.expr("n_predicted DIV count AS n_predicted")
+    return scored.select("content_hash", "lang", _log_perplexity("n_predicted"), n_predicted)
+
+
+def _log_perplexity(n_words: str) -> Column:
     # Rounding hides the order in which the bits were added up, so copies of a text get the same figure.
-    per_word = F.expr(f"round(bits / ({n_words}), 7)")
-    return work.store(model.with_bits(work.store(measured)).withColumn("log_perplexity", per_word))
+    return F.expr(f"round(bits / ({n_words}), 7) AS log_perplexity")
 
 
 def _is_in_band(figure: str, low: str, high: str) -> Column:
