@@ -234,3 +234,8 @@ def _run_without_broadcasts(spark, monkeypatch, capsys, operator):
 def test_slots_are_filled_without_gathering_any_table_in_one_process(spark, monkeypatch, capsys):
     slots = _run_without_broadcasts(spark, monkeypatch, capsys, brackets.bracket_state)
     assert _seated(slots, "CUP") == {"1A": "a1", "2A": "a2"}
+
+
+def test_honours_are_given_without_gathering_any_table_in_one_process(spark, monkeypatch, capsys):
+    honours = _run_without_broadcasts(spark, monkeypatch, capsys, brackets.honours)
+    assert values_of(honours, "place", "team_id") == [(1, "a2"), (2, "a1")]
