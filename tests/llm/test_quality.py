@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from random import Random
 
 import pyarrow as pa
@@ -12,7 +13,10 @@ from tests.llm.support import corpus, prose, split_words, words
 from tests.support import assert_same_rows, in_order, values_of
 from touchline.llm import queries
 from touchline.llm.arrays import factorize
+from touchline.llm.kneser_ney import Alphabet
 from touchline.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality, word_symbols
+from touchline.llm.word_pairs import WORD_BITS, pair_bits
+from touchline.sources.scratch import workspace
 
 
 def _counts(text):
@@ -183,5 +187,25 @@ def test_word_perplexity_equals_a_direct_model_of_whole_words(spark, has_trusted
     assert (foreign is None) == has_trusted
 
 
+def test_a_text_does_not_cost_a_row_for_every_cell_that_its_pairs_fall_in(spark, monkeypatch):
+    random = Random(8)
+    # So few words that no two share a 24-bit symbol, which the direct model would not notice.
+    vocabulary = words(random, 300)
+    texts = [" ".join(random.choices(vocabulary, k=100)) for _ in range(200)]
+    docs, n_rows = corpus(spark, enumerate(texts)).coalesce(1), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(docs).mapInArrow
+
+    def counting(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: (n_rows.add(len(made)) or made for made in function(batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    alphabet = Alphabet(WORD_BITS, partial(word_symbols, whole_bytes=None))
+    with workspace(spark) as work:
+        bits = pair_bits(docs, docs["doc_id"], alphabet, work, cell_bytes=sum(map(len, texts)) // 30)
+        found = in_order(bits.orderBy("key").selectExpr("bits / n_predicted"))
+    assert found == pytest.approx(list(map(_direct_model(texts, 2, by_words=True), texts)))
+    assert 0 < n_rows.value < 2 * len(texts)
+
+
 def test_an_empty_corpus_has_no_verdicts(spark):
     assert assess_quality(corpus(spark, [])).isEmpty()

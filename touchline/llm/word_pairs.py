@@ -2,8 +2,11 @@
 
 That is too many to give each a row. Pairs are packed into runs of bytes instead, and shuffled to the cells of a grid:
 the first word picks the row and the second the column. A cell counts its own pairs, and Spark adds up over all cells
-what that tells about each word. Then the pairs of the texts go to the same cells to be scored, and each cell needs only
-the words of its row and its column. No pair and no word is pruned.
+what that tells about each word. No pair and no word is pruned.
+
+To be scored, a batch of texts asks the same cells for the bits of its different pairs, and each cell needs only the
+words of its row and its column. The answers come together again by batch, and are added up there. A cell never learns
+which text has a pair, so what a text costs does not depend on the number of cells that its pairs fall in.
 
 The grid grows with the corpus, so a cell's counts fit in a task. Its cells take turns, which bounds the disk in use.
 """
@@ -19,8 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.llm.arrays import factorize, offsets_of
+from touchline.errors import SourceError
+from touchline.llm.arrays import factorize, offsets_of, row_sums
 from touchline.llm.corpus import map_batches, text
 from touchline.llm.kneser_ney import GRAM_BITS, Alphabet, discounts_by_count, language, tagged_grams
 from touchline.operators.core.relational import join_on, union_all
@@ -29,14 +34,15 @@ from touchline.sources.scratch import Workspace
 WORD_BITS = GRAM_BITS // 2
 _LAST_WORD, _LAST_PAIR = 2**WORD_BITS - 1, 2**GRAM_BITS - 1
 _PAIR_BYTES = GRAM_BITS // 8
-_COUNTING_TURNS, _SCORING_TURNS = 2, 3
+_COUNTING_TURNS, _SCORING_TURNS = 2, 8
 _SCORED_BYTES = 2 << 20
 _PAIRS_PER_STORED_ROW = 512
 _PACKED = "language long, cell long, records binary"
+_ANSWERS = pa.schema({"batch": pa.int64(), "place": pa.int64(), "records": pa.binary(), "owners": pa.binary()})
 # Of the pairs that a word begins: their total, how many differ, how many occur 1 to 4 times. Then how many it ends.
 _TALLIES = ("followers", "kinds", "n1", "n2", "n3", "n4", "count")
 # What a cell is sent for scoring, in the order in which it reads them.
-_CONSTANTS, _WORDS, _COUNTS, _USES = range(4)
+_CONSTANTS, _WORDS, _COUNTS, _QUESTIONS = range(4)
 
 
 class _Turn(NamedTuple):
@@ -83,16 +89,17 @@ def pair_bits(
             _CONSTANTS: constants.selectExpr("language", every_cell, "pair_discounts", "unseen"),
             _WORDS: vocabulary.selectExpr("language", f"explode({crossing}) AS cell", "records"),
             _COUNTS: union_all(counted).where("word IS NULL").select("language", "cell", "records"),
-            _USES: _dealt_uses(docs, key, words, turn),
+            _QUESTIONS: _dealt_questions(docs, key, words, turn),
         }
         sent = union_all(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
         cells = sent.where(turn.has(F.col("cell"))).repartition("language", "cell")
-        scored = cells.sortWithinPartitions("language", "cell", "part").mapInArrow(
-            partial(_score_cells, unlisted_count=unlisted_count), "key long, bits double, n_predicted long"
+        answers = cells.sortWithinPartitions("language", "cell", "part").mapInArrow(
+            partial(_answer_cells, unlisted_count=unlisted_count), from_arrow_schema(_ANSWERS)
         )
-        scores.append(work.store(_added_up(scored)))
+        scored = answers.groupBy("batch").applyInArrow(_score_texts, "key long, bits double, n_predicted long")
+        scores.append(work.store(scored))
     work.drop(*counted, constants, vocabulary)
-    return _added_up(union_all(scores))
+    return union_all(scores).groupBy("key").agg(*[F.sum(name).alias(name) for name in ("bits", "n_predicted")])
 
 
 def _side(docs: DataFrame, cell_bytes: int) -> int:
@@ -104,10 +111,6 @@ def _turns(side: int, most: int) -> list[_Turn]:
     return [_Turn(side, first, most) for first in range(min(side**2, most))]
 
 
-def _added_up(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("key").agg(*[F.sum(name).alias(name) for name in ("bits", "n_predicted")])
-
-
 def _dealt_counts(docs: DataFrame, words: Alphabet, turn: _Turn) -> DataFrame:
     """The pairs of a turn, packed by cell, each with its count in one batch of texts."""
 
@@ -121,22 +124,31 @@ def _dealt_counts(docs: DataFrame, words: Alphabet, turn: _Turn) -> DataFrame:
     return map_batches(docs.select(language(), text()), deal, _PACKED)
 
 
-def _dealt_uses(docs: DataFrame, key: Column, words: Alphabet, turn: _Turn) -> DataFrame:
-    """Every use of the pairs of a turn, packed by cell. ``owners`` tells how many in a row each ``key`` has."""
+def _dealt_questions(docs: DataFrame, key: Column, words: Alphabet, turn: _Turn) -> DataFrame:
+    """The different pairs that each ``batch`` of texts has in a turn, packed by cell and numbered from ``place`` on.
+
+    One more row, at the place after the last pair, spells the texts in those numbers. Only that row has ``owners``,
+    which tells how many of them each ``key`` has. It belongs to no language, and passes through any one task.
+    """
 
     def deal(batch: pa.RecordBatch) -> tuple:
         _, tagged, text_offsets = tagged_grams(batch["language"], batch["text"], words, 2)
-        cells, languages = turn.cells_of(tagged), factorize(batch["language"].to_numpy())[0]
-        due = np.flatnonzero(turn.has(cells))
-        *homes, order, offsets = _by_cell(languages, tagged[due] >> GRAM_BITS, cells[due])
-        due = due[order]
-        keys = np.repeat(batch["key"].to_numpy(), np.diff(text_offsets))[due]
-        borders = np.union1d(np.flatnonzero(keys[1:] != keys[:-1]) + 1, offsets)
-        owners = np.column_stack([keys[borders[:-1]], np.diff(borders)])
-        pairs = tagged[due].view(np.uint8).reshape(-1, 8)[:, :_PAIR_BYTES]
-        return *homes, _runs(pairs, offsets), _runs(owners, np.searchsorted(borders, offsets))
+        is_due = turn.has(turn.cells_of(tagged))
+        tagged, index = factorize(tagged[is_due])
+        languages = factorize(batch["language"].to_numpy())[0]
+        languages, cells, order, offsets = _by_cell(languages, tagged >> GRAM_BITS, turn.cells_of(tagged))
+        pairs = tagged[order].view(np.uint8).reshape(-1, 8)[:, :_PAIR_BYTES]
+        places = np.empty(len(order), np.min_scalar_type(len(order)))
+        places[order] = np.arange(len(order))
+        records = pa.concat_arrays([_runs(pairs, offsets), pa.array([places[index].tobytes()])])
+        owners = [None] * len(cells) + [np.column_stack([batch["key"], row_sums(is_due, text_offsets)]).tobytes()]
+        name = np.bitwise_xor.reduce(batch["mark"].to_numpy())
+        return np.append(languages, name), np.append(cells, turn.first), records, [name] * len(records), offsets, owners
 
-    return map_batches(docs.select(key.alias("key"), language(), text()), deal, f"{_PACKED}, owners binary")
+    # A batch is named after its rows and their order, so answers can never be taken for those of another.
+    mark = F.xxhash64(key, F.monotonically_increasing_id()).alias("mark")
+    rows = docs.select(key.alias("key"), mark, language(), text())
+    return map_batches(rows, deal, f"{_PACKED}, batch long, place long, owners binary")
 
 
 def _by_cell(languages: np.ndarray, language_index: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -217,24 +229,25 @@ def _vocabulary(tallies: DataFrame, constants: DataFrame, side: int) -> DataFram
     return words.mapInArrow(pack, _PACKED)
 
 
-def _score_cells(batches: Iterator[pa.RecordBatch], unlisted_count: int) -> Iterator[pa.RecordBatch]:
-    """Hold one cell's part of the model at a time, and let the uses of its pairs stream past, however many."""
+def _answer_cells(batches: Iterator[pa.RecordBatch], unlisted_count: int) -> Iterator[pa.RecordBatch]:
+    """Hold one cell's part of the model at a time, and let the questions about its pairs stream past, however many."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, cell in groupby(rows, itemgetter("language", "cell")):
         model = {_CONSTANTS: [], _WORDS: [], _COUNTS: []}
         for part, sent in groupby(cell, itemgetter("part")):
-            if part != _USES:
+            if part != _QUESTIONS:
                 model[part] = list(sent)
-            elif model[_CONSTANTS]:
-                yield from _score_uses(sent, model, unlisted_count)
+                continue
+            answers = _answered(sent, model, unlisted_count) if model[_CONSTANTS] else map(_unanswered, sent)
+            yield from (pa.RecordBatch.from_pylist(held, _ANSWERS) for held in _gathered(answers))
 
 
-def _score_uses(uses: Iterable[dict], model: dict[int, list[dict]], unlisted_count: int) -> Iterator[pa.RecordBatch]:
+def _answered(questions: Iterable[dict], model: dict[int, list[dict]], unlisted_count: int) -> Iterator[dict]:
+    """The rows, with each pair replaced by minus its binary log probability."""
     [constants], runs = model[_CONSTANTS], partial(map, itemgetter("records"))
     discounts, unknown = np.array([0, *constants["pair_discounts"]]), (1, 1, constants["unseen"])
-    tables = _unpacked(runs(model[_WORDS]), np.float64, 4), _unpacked(runs(model[_COUNTS]))
-    words, listed = (table.take(np.argsort(table[0]), axis=1) for table in tables)
-    for held in _gathered(uses):
+    words, listed = _sorted(runs(model.pop(_WORDS)), np.float64, 4), _sorted(runs(model.pop(_COUNTS)), np.int64, 2)
+    for held in _gathered(questions):
         packed = np.frombuffer(b"".join(runs(held)), np.uint8).reshape(-1, _PAIR_BYTES)
         pairs = np.pad(packed, [(0, 0), (0, 8 - _PAIR_BYTES)]).view(np.int64).ravel()
         pairs, index = np.unique(pairs, return_inverse=True)
@@ -242,9 +255,29 @@ def _score_uses(uses: Iterable[dict], model: dict[int, list[dict]], unlisted_cou
         followers, backoff, _ = _looked_up(words, pairs >> WORD_BITS, unknown)
         _, _, lower = _looked_up(words, pairs & _LAST_WORD, unknown)
         bits = -np.log2((counts - discounts[np.minimum(counts, 3)]) / followers + backoff * lower)
-        keys, n_uses = _unpacked(row["owners"] for row in held)
-        sums = [keys, np.add.reduceat(bits[index], offsets_of(n_uses)[:-1]), n_uses]
-        yield pa.record_batch(sums, ["key", "bits", "n_predicted"])
+        ends = np.cumsum([len(run) // _PAIR_BYTES for run in runs(held)])
+        yield from (row | {"records": own.tobytes()} for row, own in zip(held, np.split(bits[index], ends)))
+
+
+def _unanswered(row: dict) -> dict:
+    """Spelt texts pass as they are. The pairs of a language that the model lacks get NaN."""
+    return row if row["owners"] else row | {"records": np.full(len(row["records"]) // _PAIR_BYTES, np.nan).tobytes()}
+
+
+def _score_texts(batch: pa.Table) -> pa.Table:
+    """Add up the answers to one batch, for each of its texts that has any."""
+    *answers, spelt = batch.sort_by("place").to_pylist()
+    bits = np.frombuffer(b"".join(row["records"] for row in answers))
+    if not spelt["owners"] or len(bits) != spelt["place"]:
+        raise SourceError("The texts came in another order when a task was run again. Store them first")
+    keys, n_uses = _unpacked([spelt["owners"]])
+    sums = row_sums(bits[np.frombuffer(spelt["records"], np.min_scalar_type(len(bits)))], offsets_of(n_uses))
+    return pa.table([keys, sums, n_uses], ["key", "bits", "n_predicted"]).filter((n_uses > 0) & ~np.isnan(sums))
+
+
+def _sorted(runs: Iterable[bytes], kind: type, width: int) -> np.ndarray:
+    table = _unpacked(runs, kind, width)
+    return table.take(np.argsort(table[0]), axis=1)
 
 
 def _gathered(uses: Iterable[dict]) -> Iterator[list[dict]]:
