@@ -8,7 +8,9 @@ No text is ever split or shortened. A task needs up to 40 times its longest text
 core takes texts of up to 50 MB.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 from touchline.operators.core.relational import first_per_key
 
 BATCH_SIZE = 2 << 20
+_RETURNED_BYTES = 1 << 20
 _SIZE_OF_A_ROW = 128
 _MAX_BITMAP_BITS = 1 << 26
 
@@ -59,9 +62,13 @@ def unwrapped_with_text(rows: DataFrame, new_text: str) -> DataFrame:
 
 
 def slices(column: pa.Array, size: int = BATCH_SIZE) -> Iterator[slice]:
-    """Cut rows into runs of about ``size`` bytes of text or elements of lists. No row is cut, however long."""
-    lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
-    ends = np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + _SIZE_OF_A_ROW)
+    """Cut rows into runs of about ``size`` bytes of text or elements of lists. No row is cut, however long.
+
+    A column of integers gives each row's size itself.
+    """
+    if not pa.types.is_integer(column.type):
+        column = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+    ends = np.cumsum(column.fill_null(0).to_numpy().astype(np.int64) + _SIZE_OF_A_ROW)
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(column)]
     return (slice(start, end) for start, end in pairwise(cuts) if start < end)
 
@@ -78,13 +85,38 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch[sized_by], size):
-                yield pa.record_batch(list(transform(batch[part])), schema=arrow_schema)
+        for batch in _regrouped(batches, sized_by, size):
+            yield from in_portions(pa.record_batch(list(transform(batch)), schema=arrow_schema))
+        release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _regrouped(batches: Iterable[pa.RecordBatch], sized_by: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``size``, whether they arrive in larger or in smaller ones."""
+    rest = []
+    for batch in filter(len, batches):
+        if rest:
+            [batch] = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()
+        *full, last = slices(batch[sized_by], size)
+        yield from (batch[part] for part in full)
+        rest = [batch[last]]
+    yield from rest
+
+
+def in_portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a result into small batches, because the executor takes in each one whole, outside its heap."""
+    step = max(len(batch) * _RETURNED_BYTES // max(batch.nbytes, 1), 1)
+    return (batch[start : start + step] for start in range(0, len(batch), step))
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would hold it through later jobs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def narrowed_to(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Drop most of the rows whose integer ``key`` is not among the stored ``ids``, so that a join need not move them.
 

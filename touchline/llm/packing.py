@@ -15,7 +15,7 @@ from touchline.llm.arrays import byte_strings, offsets_of, owners, ranges
 from touchline.llm.bin_completion import SPARE_STEPS, pack
 from touchline.llm.bpe import Vocabulary, encode_texts
 from touchline.llm.corpus import map_batches, texts, wrapped
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, workspace
 
 SEQUENCE_LENGTH = 2048
 _POOLS_PER_TASK = 64
@@ -55,7 +55,9 @@ def place_pieces(
     separately, input columns with the two new names are replaced, and an empty table stays empty.
     """
     length, number = F.col("length").cast("long").alias("length"), F.monotonically_increasing_id().alias("number")
-    numbered = materialize(wrapped(pieces, length, number))
+    # Storing the pieces is what encodes their texts, which must reach Python in a workspace's small batches.
+    with workspace(pieces.sparkSession):
+        numbered = materialize(wrapped(pieces, length, number))
     is_partial = F.coalesce(F.col("length").between(1, capacity - 1), F.lit(False))
     is_full = F.col("length") == capacity
     alone = numbered.where(~is_partial).select(

@@ -126,9 +126,10 @@ def compare_blocks(
     lengths = is_exact * size
     for length in rules.lengths:
         ends_alike = own[:, length - 1 : length - 1 + BLOCK] == theirs[:, size - 1 : size - 1 + BLOCK]
-        line, start = np.nonzero(begins_alike & ends_alike & (lengths == 0) & (starts + length <= own_sizes))
-        similar = _are_similar(_taken(own, line, start, length), _taken(theirs, line, start, size), rules.threshold)
-        lengths[line[similar], start[similar]] = length
+        doubtful = np.argwhere(begins_alike & ends_alike & (lengths == 0) & (starts + length <= own_sizes))
+        for line, start in np.array_split(doubtful.T, len(doubtful) // _PASSAGES_AT_ONCE + 1, axis=1):
+            similar = _are_similar(_taken(own, line, start, length), _taken(theirs, line, start, size), rules.threshold)
+            lengths[line[similar], start[similar]] = length
     return lengths, is_exact
 
 

@@ -20,25 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from touchline.llm import passages
 from touchline.llm.arrays import byte_strings, factorize, lists, mix, offsets_of, owners, ranges, unlisted, utf8
-from touchline.llm.corpus import (
-    doc_id,
-    map_batches,
-    narrowed_to,
-    slices,
-    text,
-    text_hash,
-    texts,
-    unwrapped_with_text,
-    wrapped,
-)
+from touchline.llm.corpus import doc_id, map_batches, narrowed_to, text, text_hash, texts, unwrapped_with_text, wrapped
 from touchline.llm.passages import BLOCK, PassageRules, compact_windows
 from touchline.llm.words import folded_words, shingles
-from touchline.operators.core.relational import join_on, union_all
+from touchline.operators.core.relational import first_per_key, join_on, union_all
 from touchline.sources.scratch import Workspace, materialize, workspace
 
 _TEXT_KEY = ["doc_id", "text_hash"]
@@ -47,6 +36,7 @@ _ROLES = ["open", "citable"]
 _LOCATION = "doc_id long, text_hash long, block int, offset int, length int"
 _SPANS = "array<struct<start: long, end: long>>"
 _CUT = "text string, n_removed_words long, passages array<struct<start: long, end: long, source_id: long>>"
+_LISTED_AT_ONCE = 1 << 17
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -77,18 +67,17 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
 def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The wrapped rows, with the struct ``cut`` where a text has repeats."""
-    schema = StructType.fromDDL(_CUT)
-    arrow_type = to_arrow_type(schema)
 
-    def cut(batch: pa.Array, spans: pa.Array) -> pa.Array:
-        cuts = (_cut(batch[part], spans[part], rules.min_words) for part in slices(batch))
-        return pa.concat_arrays([pa.array(values, arrow_type) for values in cuts])
+    def run(batch: pa.RecordBatch) -> tuple:
+        return *batch.select(_TEXT_KEY).columns, _cut(batch["text"], batch["spans"], rules.min_words)
 
-    # Marked as nondeterministic only so that a filter on its result does not make Spark run it twice.
-    cut_once = F.arrow_udf(cut, schema).asNondeterministic()
-    repeating_text = F.when(F.col("spans").isNotNull(), text("row.text"))
-    joined = wrapped(docs, doc_id(), text_hash()).join(_repeated_spans(docs, rules), _TEXT_KEY, "left")
-    return joined.select("doc_id", "row", cut_once(repeating_text, "spans").alias("cut"))
+    spans = _repeated_spans(docs, rules)
+    # The texts are cut now, in small batches. Left to the caller's job, they would reach Python thousands at a time.
+    with workspace(docs.sparkSession):
+        holders = narrowed_to(texts(docs), spans).select("*", text_hash()).join(spans, _TEXT_KEY)
+        different = first_per_key(holders, _TEXT_KEY, "text_hash")
+        cuts = materialize(map_batches(different, run, f"doc_id long, text_hash long, cut struct<{_CUT}>"))
+    return wrapped(docs, doc_id(), text_hash()).join(cuts, _TEXT_KEY, "left").select("doc_id", "row", "cut")
 
 
 def _repeated_spans(docs: DataFrame, rules: PassageRules) -> DataFrame:
@@ -311,7 +300,10 @@ def _search_tiles(tiles: DataFrame, rules: PassageRules) -> DataFrame:
         keys = (members.field(name).take(listed.line[found]) for name in _BLOCK_KEY)
         return *keys, listed.start[found], listed.length[found], sources
 
-    return map_batches(tiles, run, f"{_LOCATION}, source long", "members", 1 << 13)
+    # The search's memory follows the passages that it lists, and a member has anything from one to hundreds.
+    of_member = f"{BLOCK} + {len(rules.lengths)} * bit_count(member.open) + bit_count(member.citable)"
+    sized = tiles.withColumn("size", F.expr(f"aggregate(members, 0L, (total, member) -> total + {of_member})"))
+    return map_batches(sized, run, f"{_LOCATION}, source long", "size", _LISTED_AT_ONCE)
 
 
 def _cut(batch: pa.Array, spans: pa.Array, min_words: int) -> list[dict | None]:

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.errors import SourceError
 from touchline.llm.arrays import factorize, offsets_of, row_sums
-from touchline.llm.corpus import map_batches, text
+from touchline.llm.corpus import in_portions, map_batches, release_freed_memory, text
 from touchline.llm.kneser_ney import GRAM_BITS, Alphabet, discounts_by_count, language, tagged_grams
 from touchline.operators.core.relational import join_on, union_all
 from touchline.sources.scratch import Workspace
@@ -186,7 +186,7 @@ def _count_cells(dealt: DataFrame, unlisted_count: int) -> DataFrame:
         rows = pa.concat_tables(parts, promote_options="default")
         for name in ("cell", "language"):
             rows = rows.add_column(0, name, pa.repeat(cell[name][0], len(rows)))
-        return rows
+        return pa.Table.from_batches([part for batch in rows.to_batches() for part in in_portions(batch)], rows.schema)
 
     schema = f"{_PACKED}, word long, " + ", ".join(f"{name} long" for name in _TALLIES)
     return dealt.groupBy("language", "cell").applyInArrow(count, schema)
@@ -240,6 +240,7 @@ def _answer_cells(batches: Iterator[pa.RecordBatch], unlisted_count: int) -> Ite
                 continue
             answers = _answered(sent, model, unlisted_count) if model[_CONSTANTS] else map(_unanswered, sent)
             yield from (pa.RecordBatch.from_pylist(held, _ANSWERS) for held in _gathered(answers))
+    release_freed_memory()
 
 
 def _answered(questions: Iterable[dict], model: dict[int, list[dict]], unlisted_count: int) -> Iterator[dict]:

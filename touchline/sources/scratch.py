@@ -16,7 +16,7 @@ from touchline.sources.filesystem import StoragePath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 
 
