@@ -1,6 +1,7 @@
 """What a task holds at once does not follow the size of its input. All texts and tokens are made up for the tests."""
 
 import tracemalloc
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import corpus, prose
 from tests.support import frame, in_order, values_of
+from touchline.llm import bin_completion, passages, substring_dedup
 from touchline.llm import corpus as batching
-from touchline.llm import passages, substring_dedup
 from touchline.llm.passages import BLOCK, PassageRules
 from touchline.sources.scratch import workspace
 
@@ -101,3 +102,37 @@ def test_crowded_tiles_are_searched_a_few_at_a_time(spark, monkeypatch):
     found = substring_dedup._search_tiles(tiles.coalesce(1), rules).groupBy("block", "source").count()
     assert values_of(found) == [(tile, tile, n_copies * BLOCK) for tile in range(n_tiles)]
     assert oversized.value == 0
+
+
+def test_a_full_pool_of_pieces_is_packed_in_little_memory():
+    random = Random(2)
+    sizes = [random.randint(60, 300) for _ in range(4096)]
+    tracemalloc.start()
+    try:
+        bins = bin_completion.pack(sizes, 2048)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(size for filling in bins for size in filling) == sorted(sizes)
+    assert max(map(sum, bins)) <= 2048
+    assert len(bins) < len(bin_completion.best_fit(sizes, 2048))
+    assert peak < 10 * MB
+
+
+def test_the_small_table_of_sums_loses_no_filling():
+    random = Random(3)
+    for _ in range(200):
+        largest, *others = sorted((random.randint(1, 20) for _ in range(random.randint(1, 9))), reverse=True)
+        choices = {(largest, *some) for n in range(len(others) + 1) for some in combinations(others, n)}
+        expected = sorted(((sum(sizes), list(sizes)) for sizes in choices if sum(sizes) <= 40), reverse=True)
+        assert list(bin_completion.fillings([*reversed(others), largest], 40)) == [sizes for _, sizes in expected]
+
+
+def test_storing_and_reading_long_rows_leaves_no_large_buffers_outside_the_heap(spark):
+    direct_buffers = getattr(getattr(spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$"), "MODULE$")
+    noise = "array_join(transform(sequence(1, 8192), n -> sha2(concat(id, ' ', n), 256)), '') AS text"
+    before = direct_buffers.getMetricValue(None)
+    with workspace(spark) as work:
+        table = work.store(spark.range(0, 100, 1, 1).selectExpr(noise))
+        assert table.agg(F.sum(F.octet_length("text"))).first()[0] == 50 * MB
+    assert direct_buffers.getMetricValue(None) - before < 20 * MB

@@ -9,6 +9,8 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
 from itertools import count
 
+import numpy as np
+
 SPARE_STEPS = 500
 
 
@@ -79,24 +81,25 @@ def lower_bound(sizes: Sequence[int], capacity: int) -> int:
 
 
 def fillings(left: list[int], capacity: int) -> Iterator[list[int]]:
-    """Every different bin that holds the largest of the sorted items: fullest first, then by largest items."""
-    largest = left[-1]
-    room = capacity - largest
-    items = left[: min(bisect_right(left, room), len(left) - 1)]
-    # Bit s of sums[i] says whether some of the first i items add up to s, so the enumeration meets no dead end.
-    sums, every_sum = [1], (2 << room) - 1
-    for size in items:
-        sums.append(every_sum if sums[-1] == every_sum else (sums[-1] | sums[-1] << size) & every_sum)
-    for target in range(sums[-1].bit_length() - 1, -1, -1):
-        pending = [([largest], target, len(items))]
+    """Every different bin that holds the largest of the sorted items: fullest first, then by largest items.
+
+    The search keeps one of these open for every bin that it has filled, so they hold nothing per item ``left``, not
+    even a copy. That list may change in between, but must be as it was whenever the next filling is asked for.
+    """
+    chosen, room = [left[-1]], capacity - left[-1]
+    n_items = min(bisect_right(left, room), len(left) - 1)
+    needed = _items_needed(left[:n_items], room)
+    for target in range(len(needed) - 1, -1, -1):
+        pending = [(1, target, n_items)]
         while pending:
-            chosen, missing, limit = pending.pop()
+            n_chosen, missing, limit = pending.pop()
+            del chosen[n_chosen:]
             if not missing:
-                yield chosen
-            elif sums[limit := min(limit, bisect_right(items, missing))] >> missing & 1:
-                size = items[limit - 1]
-                pending.append((chosen, missing, bisect_left(items, size)))
-                pending.append(([*chosen, size], missing - size, limit - 1))
+                yield chosen.copy()
+            elif needed[missing] <= (limit := bisect_right(left, missing, 0, limit)):
+                chosen.append(size := left[limit - 1])
+                pending.append((n_chosen, missing, bisect_left(left, size)))
+                pending.append((n_chosen + 1, missing - size, limit - 1))
 
 
 def is_dominated(filling: list[int], left: list[int], capacity: int) -> bool:
@@ -114,6 +117,27 @@ def is_dominated(filling: list[int], left: list[int], capacity: int) -> bool:
     return any(bisect_left(left, low) < bisect_right(left, high) for spans in (larger, as_large) for low, high in spans)
 
 
+def _items_needed(items: list[int], room: int) -> np.ndarray:
+    """For each sum up to the largest that fits, the least n such that some of the first n sorted items add up to it.
+
+    A sum that cannot be made gets more than there are items. With this table the enumeration meets no dead end.
+    """
+    needed = np.full(room + 1, len(items) + 1, np.min_scalar_type(len(items) + 1))
+    needed[0] = n_items = 0
+    # Bit s says whether the sum s is among these.
+    made, unmade = 1, (2 << room) - 2
+    while unmade and n_items < len(items):
+        new = made << items[n_items] & unmade
+        # If an item makes no new sum, nor does another of its size.
+        n_items = n_items + 1 if new else bisect_right(items, items[n_items], n_items)
+        while new:
+            end = new.bit_length()
+            start = (new ^ ((1 << end) - 1)).bit_length()
+            needed[start:end], run = n_items, new >> start << start
+            made, unmade, new = made | run, unmade ^ run, new ^ run
+    return needed[: made.bit_length()]
+
+
 def _put_back(left: list[int], filling: list[int]) -> None:
     for size in filling:
         insort(left, size)

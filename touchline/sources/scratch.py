@@ -17,6 +17,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    # A vectored read passes a whole row group through one native buffer, which each of its many threads then keeps.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    # Parquet's codecs keep native buffers as large as the largest page, whose size is otherwise checked only every 100
+    # to 10,000 rows, however long those are.
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
 }
 
 
@@ -103,8 +109,9 @@ class Workspace:
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A ``Workspace`` in which Spark also frees the shuffles behind a table as soon as the table is stored.
 
-    It also hands Python smaller batches, which an executor holds several times over outside its heap. Those are
-    settings of the session, so this is for jobs that do not run beside others.
+    It also hands Python smaller batches, and reads and writes Parquet in small pieces, because an executor holds both
+    several times over outside its heap. Those are settings of the session, so this is for jobs that do not run beside
+    others.
     """
     with session_settings(spark, _FRUGAL), Workspace(spark) as tables:
         yield tables
