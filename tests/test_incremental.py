@@ -2,16 +2,18 @@
 
 import json
 from datetime import timedelta
+from itertools import chain
 
 from tests.support import START, assert_same_rows, event_log, frame, in_order, log_row, match_row, team_row, values_of
 from touchline import Batch, schemas
 from touchline.operators.feeds.live_feed import in_match_events
 from touchline.operators.model.matches import fact_match
 from touchline.operators.model.standings import STANDING_KEY
-from touchline.plans import maintenance
+from touchline.plans import maintenance, stages
 from touchline.plans.incremental import IncrementalBuild, IncrementalModel
 from touchline.queries import model
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.outputs import OutputFolder
 
 
 def test_a_late_better_source_overrides_and_a_worse_one_only_fills(spark, outputs):
@@ -40,6 +42,50 @@ def test_new_matches_are_not_looked_up_again_or_copied_whole_for_the_standings(s
     assert "stadium" not in KeyedTable(spark, outputs.path("matches_by_group"), ["match_id"]).read().columns
 
 
+def _folders_looked_up(monkeypatch) -> set[str]:
+    """Fills with the ``table/folder`` of every file that a lookup reads from."""
+    folders, lookup = set(), KeyedTable.lookup
+
+    def recording(table, wanted, *args, **options):
+        files = lookup(table, wanted.sparkSession.createDataFrame([], wanted.schema), *args, **options).inputFiles()
+        folders.update("/".join(file.split("/")[-3:-1]) for file in files)
+        return lookup(table, wanted, *args, **options)
+
+    monkeypatch.setattr(KeyedTable, "lookup", recording)
+    return folders
+
+
+def test_an_increment_does_not_look_up_what_it_has_at_hand(spark, outputs, monkeypatch):
+    build, looked_up = IncrementalBuild(outputs), _folders_looked_up(monkeypatch)
+    build.apply(event_log(spark, [match_row("M-1", "A", "B", (2, 1))]), 0)
+    assert not looked_up
+
+    build.apply(event_log(spark, [team_row("A", "Alder"), match_row("M-2", "C", "D", (0, 0), group_id="B")]), 1)
+    for table in ("current_matches", "groups_by_team", "unnamed_sides_by_team"):
+        assert {folder for folder in looked_up if folder.startswith(table)} == {f"{table}/{0:012d}-changes"}
+    assert values_of(build.read("mart_match_center"), "match_id", "home_team_name") == [("M-1", "Alder"), ("M-2", None)]
+    assert values_of(build.read("mart_team_performance"), "team_name") == ["Alder", "B", "C", "D"]
+
+
+def test_odd_rows_and_replayed_increments_leave_what_a_rebuild_gives(spark, outputs):
+    repeated = match_row("M-1", "A", "B", (2, 1))
+    nameless = log_row("MATCH_FINISHED", "?", home_team_id="A", away_team_id=None)
+    increments = [
+        [repeated, repeated, nameless, match_row("M-2", "C", "D", group_id="B"), log_row("TEAM_REGISTERED", "?")],
+        [repeated, team_row("A", None), team_row("C", "Cedar"), log_row("MATCH_FINISHED", "M-1", text="{")],
+        [match_row("M-2", "C", "D", (1, 1), group_id="B")],
+        [team_row("A", "Alder", day=1), team_row("D", "Damson")],
+    ]
+    build = IncrementalBuild(outputs)
+    for number in (0, 0, 1, 2, 3):
+        build.apply(event_log(spark, increments[number]), number)
+    rebuilt = OutputFolder(spark, inputs={"event_log": event_log(spark, chain(*increments))})
+    for stage in (stages.build_canonical_model, stages.build_tournament_state, stages.build_marts):
+        stage(rebuilt)
+    for name in ("state_group_standings", "state_qualification_status", "mart_match_center", "mart_team_performance"):
+        assert_same_rows(build.read(name), rebuilt.read(name))
+
+
 def test_merging_a_batch_into_the_log_again_changes_no_event(spark, outputs):
     log = maintenance.current_log(outputs)
     log.replace(event_log(spark, [log_row("RED_CARD", "E1"), log_row("RED_CARD", "E2")]))

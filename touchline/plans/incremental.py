@@ -91,18 +91,22 @@ class IncrementalModel:
 
     def _derive(self, old_matches: DataFrame, new_matches: DataFrame, renamed: DataFrame, increment: int) -> None:
         left, entered = group_matches(old_matches), group_matches(new_matches)
-        memberships = group_sides(entered).select(*STANDING_KEY).distinct()
-        run_together(
-            self._spark,
-            lambda: self._by_group.upsert(entered.select(*_RANKED_BY), clear=left, version=increment),
-            # A team that has left a group stays listed there, which only ranks that group once more than needed.
-            lambda: self._groups_of_team.upsert(memberships, version=increment),
-        )
-        affected = [self._by_group.keys_changed_in(increment)]
-        if self.standings.version() >= 0:
-            affected.append(self._groups_of_team.lookup(renamed))
-        groups = union_all(rows.select(*GROUP_KEY) for rows in affected)
-        self.standings.refresh(groups, self._by_group, self._rank, increment)
+        self._by_group.upsert(entered.select(*_RANKED_BY), clear=left, version=increment)
+        if self._is_first(increment):
+            standings = group_standings(self._by_group.written_in(increment), self.teams.read(), self._rules)
+            self.standings.upsert(standings, version=increment)
+        else:
+            changed = self._by_group.keys_changed_in(increment)
+            relabelled = self._groups_of_team.lookup(renamed, before=increment)
+            groups = union_all(rows.select(*GROUP_KEY) for rows in (changed, relabelled))
+            self.standings.refresh(groups, self._by_group, self._rank, increment)
+        # Only a group that has standings shows a team's name. A team that has left a group stays listed there, which
+        # only ranks that group once more than needed.
+        self._groups_of_team.upsert(self.standings.written_in(increment).select(*STANDING_KEY), version=increment)
+
+    def _is_first(self, increment: int) -> bool:
+        """Whether the tables hold nothing older, so that there is nothing to look up or to clear."""
+        return self.standings.version(before=increment) < 0
 
     def _rank(self, matches: DataFrame) -> DataFrame:
         return group_standings(matches, self.teams.around(group_sides(matches)), self._rules)
@@ -159,31 +163,33 @@ class IncrementalBuild(IncrementalModel):
 
     def _qualify(self, increment: int) -> None:
         statuses = qualification_status(self.standings.written_in(increment), self._rules)
-        self._qualification.upsert(statuses, clear=self.standings.keys_changed_in(increment), version=increment)
+        ranked_again = None if self._is_first(increment) else self.standings.keys_changed_in(increment)
+        self._qualification.upsert(statuses, clear=ranked_again, version=increment)
 
     def _sum_entries(self, increment: int) -> None:
         """Sum again the record of each team that is in a group that was ranked again, or was in it before."""
         before, after = self.standings.replaced_in(increment), self.standings.written_in(increment)
         self._standings_of_entry.upsert(after, clear=before, version=increment)
-        stale = self._standings_of_entry.keys_changed_in(increment)
-        self._performance.refresh(stale, self._standings_of_entry, team_performance, increment)
+        if self._is_first(increment):
+            self._performance.upsert(team_performance(after), version=increment)
+        else:
+            stale = self._standings_of_entry.keys_changed_in(increment)
+            self._performance.refresh(stale, self._standings_of_entry, team_performance, increment)
 
     def _name_sides(self, new_matches: DataFrame, renamed: DataFrame, increment: int) -> None:
         """Fill in the names of the new matches, and of the older ones that take a name from a renamed team."""
         unnamed = match_sides(new_matches).where("IF(is_home, home_team_name, away_team_name) IS NULL")
         self._unnamed_sides.upsert(unnamed.select("team_id", "match_id").dropna(subset="team_id"), version=increment)
-
-        def write(*parts: DataFrame) -> None:
-            matches = union_all(part.select(*FACT_MATCH.names) for part in parts)
-            self._center.upsert(match_center(matches, self.teams.around(match_sides(matches))), version=increment)
-
-        if self._center.version() < 0:
-            write(new_matches)
+        new_matches = new_matches.select(*FACT_MATCH.names)
+        if self._is_first(increment):
+            self._center.upsert(match_center(new_matches, self.teams.read()), version=increment)
             return
-        listed = self._unnamed_sides.lookup(renamed).select("match_id")
+        # The new matches are at hand, so neither lookup needs what this increment has written.
+        listed = self._unnamed_sides.lookup(renamed, before=increment).select("match_id")
         stale = join_on(listed, new_matches.select("match_id"), ["match_id"], "left_anti", nulls_match=True)
-        with cached(stale), cached(self.matches.lookup(stale).select(*FACT_MATCH.names)) as older:
-            write(new_matches, older)
+        with cached(stale), cached(self.matches.lookup(stale, before=increment).select(*FACT_MATCH.names)) as older:
+            matches = union_all([new_matches, older])
+            self._center.upsert(match_center(matches, self.teams.around(match_sides(matches))), version=increment)
 
 
 def update_standings(stored: KeyedTable, standings: DataFrame, outputs: OutputFolder, batch: Batch) -> DataFrame:

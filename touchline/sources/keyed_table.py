@@ -57,17 +57,20 @@ class KeyedTable:
         self._rewrite_share = rewrite_share
         self._own_folders: list[str] = []
 
-    def version(self) -> int:
-        """The latest complete version; -1 for a table that was never written."""
-        folders = self._live_folders()
+    def version(self, before: int | None = None) -> int:
+        """The latest complete version, or the last one ``before`` a recent version; -1 if there is none."""
+        folders = self._live_folders(before)
         return _version_of(folders[-1]) if folders else -1
 
     def read(self) -> DataFrame:
         return self._assemble(self._live_folders())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose lookup keys occur in ``wanted``, which is read twice."""
-        folders = self._live_folders()
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose lookup keys occur in ``wanted``, which is read twice.
+
+        With ``before``, they are the rows as they stood before that recent version, whose changes are not read.
+        """
+        folders = self._live_folders(before)
         return self._matching(folders, wanted, self._lookup_keys, self._in_buckets_of(wanted, folders))
 
     def around(self, wanted: DataFrame) -> DataFrame:
