staged_workflow_resume: sort the log in smaller tasks

Symptom: Tasks that write or replay the log sort whole JSON payloads, but were sized by compressed bytes and could not divide a file's 128 MB row groups.
Evidence: Over 0.03 GB the largest match task held 105 MB, the largest player task 88 MB and the largest log task 71 MB; nothing spills at that size.
Fix: The raw tables and the log are stored in 4 MB row groups, and the log and model stages read them in a quarter of the session's split size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2559 -> 2699 s, shuffle 4.58 -> 4.63 GB, spill 0.11 -> 0.00 GB, read 4.49 -> 4.81 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 973 -> 419 MB; at 6 GB of input CPU 10536 -> 10117 s, shuffle 34.96 -> 35.20 GB, spill 7.41 -> 1.50 GB, read 26.68 -> 28.95 GB, longest task 55 -> 33 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 2882 -> 2580 s, shuffle 4.70 -> 4.75 GB, spill 0.12 -> 0.00 GB, read 4.52 -> 4.82 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 1040 -> 487 MB.

@@ -1,10 +1,11 @@
 """The stages of a build. Each reads what earlier ones stored and replaces its own outputs, so each can run alone."""
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, DEFAULT_SOURCES, Batch, Rules, SourceLayout
@@ -26,7 +27,9 @@ from touchline.operators.quality.report import (
     with_declared_columns,
 )
 from touchline.plans.concurrency import run_together
+from touchline.session import SPLIT_BYTES, session_settings, split_bytes
 from touchline.sources.files import data_files, write_csv, write_json
+from touchline.sources.layouts import SMALL_ROW_GROUP_BYTES
 from touchline.sources.outputs import OutputFolder
 from touchline.sources.raw import ARCHIVE_TABLES, RawTables, read_source
 from touchline.sources.scratch import Workspace, cached, checkpoint, materialize
@@ -42,6 +45,16 @@ RAW_OUTPUTS = {
 }
 
 
+def _smaller_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each scan task a quarter of the session's usual share, though no less than a row group, for a block.
+
+    Spark sizes those tasks by compressed bytes. A task that writes or replays the log sorts all its rows with their
+    JSON payloads, which are many times larger. This is a setting of the session, which jobs beside the build share.
+    """
+    usual = split_bytes(spark)
+    return session_settings(spark, {SPLIT_BYTES: str(max(usual // 4, min(usual, SMALL_ROW_GROUP_BYTES)))})
+
+
 def store_sources(input_dir: str, outputs: OutputFolder, sources: SourceLayout = DEFAULT_SOURCES) -> RawTables:
     """Store the sources' files as raw tables, so that the files are read, and the documents parsed, only once."""
 
@@ -94,7 +107,8 @@ def build_event_log(raw: RawTables, outputs: OutputFolder, batch: Batch, rules:
     """Write the log of all five sources, and in the same pass set aside the records that have no id."""
     # Readers select by type. Types are unchecked text, so they order the row groups instead of naming folders.
     events = all_events(raw, batch, rules)
-    outputs.write_split("event_log", "unidentified_records", events, F.col("is_valid"), "event_type")
+    with _smaller_splits(outputs.spark):
+        outputs.write_split("event_log", "unidentified_records", events, F.col("is_valid"), "event_type")
     return outputs.read("event_log")
 
 
@@ -114,7 +128,8 @@ def build_audited_log(
 def build_canonical_model(outputs: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
     """Replay the log into teams, players, matches and match events."""
     halves = _build_teams_and_matches, _build_players_and_events
-    run_together(outputs.spark, *[partial(half, outputs, rules) for half in halves])
+    with _smaller_splits(outputs.spark):
+        run_together(outputs.spark, *[partial(half, outputs, rules) for half in halves])
 
 
 def _build_teams_and_matches(outputs: OutputFolder, rules: Rules) -> None:

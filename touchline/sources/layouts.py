@@ -17,6 +17,8 @@ _FOR_LOOKUPS = {
 }
 # At Parquet's usual rate of false hits, every lookup would read one row group in a hundred of the whole table.
 _BLOOM_FILTER = {"parquet.bloom.filter.enabled": True, "parquet.bloom.filter.fpp": 0.0001}
+# A row group is read by a single task, however small the scan's splits are. Parquet's usual one is 128 MB.
+SMALL_ROW_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class TableLayout:
     in which filters compare them, so that Parquet can test them for equality. The files divide the ``order`` among
     themselves, so their statistics rule out all but a few. Each row group has a Bloom filter for each of the ``ids``,
     which are looked up in no particular order. A table that has ids, or ``is_looked_up`` by an order of its writer's
-    own, gets small row groups and pages.
+    own, gets small row groups and pages. One that ``is_split_finely`` among its readers' tasks gets small row groups.
     """
 
     partition_by: Sequence[str] = ()
@@ -35,6 +37,7 @@ class TableLayout:
     order: Sequence[str] = ()
     ids: Sequence[str] = ()
     is_looked_up: bool = False
+    is_split_finely: bool = False
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows as they are dealt to files. The order ends in a row's key, so a large tournament fills several."""
@@ -45,6 +48,8 @@ class TableLayout:
         # Unless this sort comes last, Spark sorts once more by the partitions alone, which loses the order.
         ordered = arranged.sortWithinPartitions(*self.partition_by, *self.order) if self.order else arranged
         writer = ordered.write.partitionBy(*self.partition_by)
+        if self.is_split_finely:
+            writer = writer.option("parquet.block.size", SMALL_ROW_GROUP_BYTES)
         bloom_filters = {f"{option}#{name}": value for name in self.ids for option, value in _BLOOM_FILTER.items()}
         return writer.options(**_FOR_LOOKUPS, **bloom_filters) if self.ids or self.is_looked_up else writer
 

@@ -84,8 +84,12 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table, in its own layout if ``LAYOUTS`` has one, and return it as read back."""
-        write_table(rows, self.path(name), LAYOUTS.get(name, TableLayout(partition_by)))
+        """Write a table, in its own layout if ``LAYOUTS`` has one, and return it as read back.
+
+        The raw tables get small row groups, because each of their rows grows into much larger log rows.
+        """
+        layout = LAYOUTS.get(name, TableLayout(partition_by, is_split_finely=name.startswith("raw/")))
+        write_table(rows, self.path(name), layout)
         self._inputs.pop(name, None)
         return self.read(name)
 
@@ -94,7 +98,8 @@ class OutputFolder:
 
         They are written as two partitions, and the second is then moved. Each task sorts its rows by ``order``.
         """
-        path, rest_path, layout = self.path(name), self.path(rest_name), TableLayout(["part"], order=order)
+        path, rest_path = self.path(name), self.path(rest_name)
+        layout = TableLayout(["part"], order=order, is_split_finely=True)
         parts = rows.withColumn("part", F.when(belongs, name).otherwise(rest_name))
         counts = _write_files(parts, path, layout, F.col("part") == rest_name, F.col("part") == name)
         _write_files(self.spark.read.schema(parts.schema).parquet(path).limit(0), rest_path, layout)
