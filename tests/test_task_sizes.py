@@ -39,6 +39,14 @@ def test_the_model_is_replayed_in_smaller_splits(spark, monkeypatch, usual, smal
     assert _splits_of_the_replay(spark, monkeypatch, stages.build_canonical_model, usual) == {str(smaller)}
 
 
+def test_a_whole_build_replays_in_smaller_splits_and_reports_in_the_usual_ones(spark, monkeypatch):
+    reported = []
+    monkeypatch.setattr(stages, "build_tournament_state", lambda *_: None)
+    monkeypatch.setattr(stages, "build_marts_and_reports", lambda *_: reported.append(spark.conf.get(SPLIT_BYTES)))
+    assert _splits_of_the_replay(spark, monkeypatch, stages.build_from_log, "128m") == {str(32 * MB)}
+    assert reported == ["128m"]
+
+
 def test_repeated_nameless_and_broken_rows_are_replayed_from_a_stored_log(spark, outputs):
     repeated = [match_row("M-1", "A", "B", (2, 1)), team_row("A", None)] * 2
     odd = [log_row("MATCH_SCHEDULED", "?"), log_row("MATCH_FINISHED", "M-1", text="{")]
